@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hearthline import vocabulary as words
-from hearthline.functions.text import first_match, translate
+from hearthline.functions.text import first_match, translate, without_first
 
 POSTAL_CODE = r"[A-Za-z][0-9][A-Za-z][ -]?[0-9][A-Za-z][0-9]"
 
@@ -26,9 +26,7 @@ def postal_code_in(title: Column) -> Column:
 
 def without_postal_code(title: Column, code: Column) -> Column:
     """The title less the first occurrence of ', ' followed by the code."""
-    suffix = F.concat(F.lit(", "), code)
-    start = F.position(suffix, title)
-    return F.when(start > 0, F.overlay(title, F.lit(""), start, F.length(suffix))).otherwise(title)
+    return without_first(title, F.concat(F.lit(", "), code))
 
 
 def unit_in(address: Column) -> Column:

@@ -46,14 +46,14 @@ def parse_scrape_time(text: Column) -> Column:
 def format_scrape_time(time: Column | str) -> Column:
     """The inverse of ``parse_scrape_time``, always with six decimals."""
     seconds = F.unix_seconds(time)
-    return F.format_string(
-        "%s %02d:%02d:%02d.%06d",
-        utc_date(time).cast("string"),
+    clock = F.format_string(
+        " %02d:%02d:%02d.%06d",
         utc_hour(time),
         F.floor(F.pmod(seconds, F.lit(3600)) / 60),
         F.pmod(seconds, F.lit(60)),
         F.pmod(F.unix_micros(time), F.lit(1_000_000)),
     )
+    return F.concat(utc_date(time).cast("string"), clock)
 
 
 def time_of_day(time: Column | str) -> Column:

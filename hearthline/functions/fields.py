@@ -1,16 +1,21 @@
 """The labelled fields of a listing sheet, which come in any order and may repeat.
 
-A line's fields are an array. They are labelled once, and each column then picks the last field
-with its label. All of it runs in the JVM, without exploding or shuffling anything.
+A line's fields are an array, and so are the values read from them: one per wanted label. Working
+on arrays needs no shuffle, and keeps the generated code small enough for the JVM to compile, which
+one expression per column does not.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The labels that listing sheets print, and the columns that they fill.
+from hearthline.functions.text import text_array, using, without_first
+
+# The labels that listing sheets print, and the columns that they fill. A label holds no comma.
 TEXT_LABELS = {
     "Status:": "status",
     "MLS® #": "mls_no",
@@ -57,8 +62,11 @@ OTHER_LABELS = {
     "List Date": "list_date",
 }
 
-# How the store writes the sheet's words for yes, no and nothing.
-STORED_AS = {"Yes": "TRUE", "No": "FALSE", "": None, "N/A": None, "None": None}
+# How sheets say that there is no value.
+NO_VALUE = ["", "N/A", "None"]
+
+# Up to this many labels, searching for each is cheaper than labelling every field.
+FEW_LABELS = 10
 
 
 def label_pattern(labels: Iterable[str]) -> str:
@@ -72,31 +80,35 @@ def has_known_label(field: Column) -> Column:
     return field.rlike(label_pattern([*TEXT_LABELS, *NUMBER_LABELS, *OTHER_LABELS]))
 
 
-def leftmost_labels(fields: Column | str, labels: Iterable[str]) -> Column:
-    """For each field, the label that starts leftmost in it, or an empty text."""
-    pattern = label_pattern(labels)
-    return F.transform(fields, lambda field: F.regexp_extract(field, pattern, 0))
+def mentioning(fields: Column | str, labels: Iterable[Column | str]) -> Column:
+    """The fields that contain any of the labels."""
+    return F.filter(fields, lambda field: reduce(or_, map(field.contains, labels)))
+
 
+def last_containing(fields: Column | str, labels: Iterable[str]) -> Column:
+    """For each label, the last field that contains it anywhere, or null."""
+    return F.transform(text_array(labels), lambda label: F.try_element_at(mentioning(fields, [label]), F.lit(-1)))
 
-def first_labelled(fields: str, labels: str, label: str) -> Column:
-    """The first entry of the array column ``fields`` for which the column ``labels`` holds ``label``."""
-    return F.expr(f"get(`{fields}`, int(array_position(`{labels}`, '{label}')) - 1)")
 
+def last_labelled(fields: Column | str, wanted: Iterable[str], rivals: Iterable[str]) -> Column:
+    """For each wanted label, the last field in which it starts further left than its rivals, or null."""
+    pattern = label_pattern(rivals)
 
-def first_containing(fields: str, label: str) -> Column:
-    """The first entry of the array column ``fields`` that contains ``label`` anywhere."""
-    return F.expr(f"get(filter(`{fields}`, field -> contains(field, '{label}')), 0)")
+    def pick(backwards: Column) -> Column:
+        def by_label(found: Column) -> Column:
+            return F.transform(text_array(wanted), lambda label: F.get(backwards, F.find_in_set(label, found) - 1))
 
+        labels = F.transform(backwards, lambda field: F.regexp_extract(field, pattern, 0))
+        return using(F.concat_ws(",", labels), by_label)
 
-def without_label(field: str, label: str) -> Column:
-    """The column ``field`` less the first occurrence of its label, trimmed."""
-    return F.expr(f"trim(overlay(`{field}`, '', instr(`{field}`, '{label}'), {len(label)}))")
+    return using(F.reverse(fields), pick)
 
 
-def stored_text(value: str) -> Column:
-    """The column ``value`` as the store writes it."""
-    cases = " ".join(f"WHEN '{word}' THEN {repr(stored) if stored else 'NULL'}" for word, stored in STORED_AS.items())
-    return F.expr(f"CASE `{value}` {cases} ELSE `{value}` END")
+def text_values(fields: Column | str, wanted: Collection[str]) -> Column:
+    """For each wanted text label, its value as the store writes it: without the label, and TRUE for 'Yes'."""
+    picked = last_labelled(mentioning(fields, wanted) if len(wanted) <= FEW_LABELS else fields, wanted, TEXT_LABELS)
+    values = F.zip_with(picked, text_array(wanted), lambda field, label: F.trim(without_first(field, label)))
+    return F.transform(values, lambda v: F.when(v == "Yes", "TRUE").when(v == "No", "FALSE").when(~v.isin(NO_VALUE), v))
 
 
 def identifier(text: Column) -> Column:

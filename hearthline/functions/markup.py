@@ -35,6 +35,9 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# A character number this long stands for no character, and Python refuses to read it.
+OVERLONG_ENTITY = re.compile(r"&#[0-9]{600,};?")
+
 
 def page_parts(html: Column | str) -> Column:
     """A struct of the page's raw ``title``, ``description`` and ``fields``; null for those it lacks."""
@@ -57,6 +60,7 @@ def page_title(html: Column | str) -> Column:
 
 def _parts(page: str, last: str | None = None) -> dict:
     """Walk the tags once, up to the end of the first ``last`` element. Unclosed elements end with their parent."""
+    page = OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", page)
     texts: list[str] = []
     spans: dict[str, list[list]] = {"title": [], "div": [], "li": []}
     open_elements: list[tuple[str, list]] = []

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthline.functions.text import using
+
 # How listing sheets write amounts and measures. MONEY stops at cents and after two comma groups.
 MONEY = r"\$\d*,?\d*,*\d+"
 NUMBER = r"\d*,?\d*,*\d+\.*\d*"
@@ -23,8 +25,8 @@ def number_in(text: Column) -> Column:
 
 
 def _read(text: Column, pattern: str) -> Column:
-    digits = F.translate(F.regexp_extract(text, pattern, 0), "$,", "")
-    return F.nullif(digits.try_cast("double"), F.lit(float("inf")))
+    number = F.translate(F.regexp_extract(text, pattern, 0), "$,", "").try_cast("double")
+    return using(number, lambda value: F.when(value < float("inf"), value))
 
 
 def repair_price(price: Column) -> Column:
@@ -33,7 +35,7 @@ def repair_price(price: Column) -> Column:
 
 def update_id(time: Column | str, mls_no: Column) -> Column:
     """The key of a reading: its whole epoch seconds followed by digits 5 to 9 of the listing number."""
-    digits = F.ltrim(mls_no.cast("string"), F.lit("-"))
+    digits = F.replace(mls_no.cast("string"), F.lit("-"))
     return F.concat(F.unix_seconds(time).cast("string"), F.substring(digits, 5, 5)).try_cast("bigint")
 
 

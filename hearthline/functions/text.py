@@ -1,6 +1,7 @@
 """Words, labels and display text."""
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +9,22 @@ from pyspark.sql import functions as F
 ELLIPSIS = "..."
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once per row however often the body refers to it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of texts."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def without_first(text: Column, part: Column) -> Column:
+    """The text less the first occurrence of ``part``, if it has one."""
+    start = F.position(part, text)
+    return F.when(start > 0, F.overlay(text, F.lit(""), start, F.length(part))).otherwise(text)
+
+
 def first_match(text: Column, pattern: str) -> Column:
     """The first match of a pattern, or null."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
@@ -29,11 +46,11 @@ def shorten(text: Column, width: int) -> Column:
     return F.when(F.length(text) > width, cut).otherwise(text)
 
 
-def translate(key: Column, mapping: Mapping[str, object]) -> Column:
+def translate(key: Column, mapping: Mapping[str, str]) -> Column:
     """Look a text up in a small fixed mapping; null if it is not there."""
-    return F.try_element_at(F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair)), key)
+    return F.try_element_at(F.from_json(F.lit(json.dumps(mapping)), "map<string, string>"), key)
 
 
 def rank_in(category: Column, order: Sequence[str]) -> Column:
     """The place of a category in a fixed order, from 1; null if it is not there."""
-    return translate(category, {name: place for place, name in enumerate(order, start=1)})
+    return F.nullifzero(F.array_position(text_array(order), category).cast("int"))

@@ -79,7 +79,7 @@ def search_sites(
         paired = by_tile(tiles).cogroup(by_tile(_open(materialize(chosen), levels.pop(), layout)))
         if not levels:
             return paired.applyInArrow(lambda tile, near: pa.Table.from_batches(_answers(answer, tile, near)), schema)
-        chosen = paired.applyInArrow(lambda tile, near: _choose(tile, near, reach), chosen_schema)
+        chosen = paired.applyInArrow(lambda tile, near: _choose(tile, near.drop_columns("tile"), reach), chosen_schema)
 
 
 def _answers(answer: Answer, places: pa.Table | pa.RecordBatch, sites: pa.Table) -> Iterator[pa.RecordBatch]:

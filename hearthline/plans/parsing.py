@@ -1,61 +1,61 @@
 """From raw scrape lines to typed listing rows.
 
-Each ``with_...`` step adds columns and keeps the others, so Spark computes only those that a query
-goes on to use. Rejected lines pass through with nulls. Only the postal lookup is a join.
+Each ``with_...`` step adds columns and keeps the others, and Spark skips the steps whose columns a
+query does not use. Rejected lines pass through with nulls. Only the postal lookup is a join.
 """
 
+from collections.abc import Collection, Iterable
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions import addresses, fields
 from hearthline.functions.dates import parse_scrape_time, utc_date
 from hearthline.functions.numbers import money_in, number_in, repair_price, update_id
-from hearthline.functions.text import first_match, rank_in
+from hearthline.functions.text import first_match, rank_in, using
 from hearthline.operators.keys import lookup
 from hearthline.vocabulary import LOCATION_BINS
 
 OK, NO_LETTERS, BAD_TIME, NO_TITLE = "ok", "no_letters", "bad_time", "no_title"
 
-# Older files joined cells with commas. These mark the commas that were delimiters, and apply in order.
-DELIMITER_REPAIRS = [
-    (r",(?<=[0-9]{2}\.[0-9]{6},)", "\t"),
-    (r",https", "\thttps"),
-    (r",([A-Z,])", "\t$1"),
-]
+# Older files joined cells with commas. A comma was a delimiter after the time, before a link, and
+# before a capital or another comma; that other comma then is none, unless a link follows it.
+OLD_DELIMITER = r",(?:(?<=[0-9]{2}\.[0-9]{6},)|(?=https)|([A-Z]|,(?!https)))"
 
 # Time, title, link and description come first in a line; labelled fields follow.
 FIXED_CELLS = 4
 
-
-def _cells(raw_line: Column) -> Column:
-    line = F.replace(raw_line, F.lit('"'))
-    for pattern, replacement in DELIMITER_REPAIRS:
-        line = F.regexp_replace(line, pattern, replacement)
-    return F.transform(F.split(line, "\t"), lambda cell: F.trim(cell))
+TEXT_COLUMNS = tuple(fields.TEXT_LABELS.values())
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Repair and split each ``raw_line``. Adds its ``verdict`` and, if that is 'ok', its cells."""
-    # Exploding a single element stops Spark from copying the repairs into every later filter.
-    split = lines.withColumn("_cells", F.explode(F.array(_cells(F.col("raw_line")))))
-    timed = split.withColumn("datetime", parse_scrape_time(F.get("_cells", 0)))
-    title, url, description = (F.expr(f"nullif(get(_cells, {index}), '')") for index in range(1, FIXED_CELLS))
-    verdict = (
-        F.when(~F.col("raw_line").rlike("[A-Za-z]"), NO_LETTERS)
-        .when(F.isnull("datetime"), BAD_TIME)
-        .when(title.isNull(), NO_TITLE)
-        .otherwise(OK)
-    )
-    cells = {
-        "datetime": F.col("datetime"),
-        "title": title,
-        "url": url,
-        "description": description,
-        "field_texts": F.expr(f"array_remove(slice(_cells, {FIXED_CELLS + 1}, size(_cells)), '')"),
-    }
-    ok = F.col("verdict") == OK
-    judged = timed.withColumn("verdict", verdict)
-    return judged.withColumns({name: F.when(ok, cell) for name, cell in cells.items()}).drop("_cells")
+    raw_line = F.col("raw_line")
+
+    def judge(cells: Column, time: Column) -> Column:
+        title, url, description = (F.get(cells, index) for index in range(1, FIXED_CELLS))
+        verdict = (
+            F.when(~raw_line.rlike("[A-Za-z]"), NO_LETTERS)
+            .when(time.isNull(), BAD_TIME)
+            .when(title != "", OK)
+            .otherwise(NO_TITLE)
+        )
+        parts = F.struct(
+            time.alias("datetime"),
+            title.alias("title"),
+            F.when(url != "", url).alias("url"),
+            F.when(description != "", description).alias("description"),
+            F.array_remove(F.slice(cells, FIXED_CELLS + 1, F.size(cells)), "").alias("field_texts"),
+        )
+        return using(verdict, lambda word: F.struct(word.alias("verdict"), F.when(word == OK, parts).alias("_parts")))
+
+    unquoted = F.when(raw_line.contains('"'), F.replace(raw_line, F.lit('"'))).otherwise(raw_line)
+    repaired = F.regexp_replace(unquoted, OLD_DELIMITER, "\t$1")
+    trimmed = F.transform(F.split(repaired, "\t"), lambda cell: F.trim(cell))
+    judged = using(trimmed, lambda cells: using(parse_scrape_time(F.get(cells, 0)), lambda time: judge(cells, time)))
+    # Generating the single row stops Spark from copying the repairs into every later filter.
+    return lines.select("*", F.inline(F.array(judged))).selectExpr("* EXCEPT (_parts)", "_parts.*")
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -66,49 +66,50 @@ def rejected(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("verdict") != OK).select("source_file", "line_id", "verdict", "raw_line")
 
 
-def _with_labelled(lines: DataFrame, labels: dict[str, str]) -> DataFrame:
-    """Put into each label's column the last field in which that label is the leftmost."""
-    backwards = lines.withColumn("_fields", F.reverse("field_texts"))
-    labelled = backwards.withColumn("_labels", fields.leftmost_labels("_fields", labels))
-    picks = {column: fields.first_labelled("_fields", "_labels", label) for label, column in labels.items()}
-    return labelled.withColumns(picks).drop("_fields", "_labels")
-
-
-def with_text_fields(lines: DataFrame) -> DataFrame:
-    """Add one column per text label. The listing number and the parcel id become numbers."""
-    labels = fields.TEXT_LABELS
-    return (
-        _with_labelled(lines, labels)
-        .withColumns({column: fields.without_label(column, label) for label, column in labels.items()})
-        .withColumns({column: fields.stored_text(column) for column in labels.values()})
-        .withColumns({column: fields.identifier(F.col(column)) for column in ["mls_no", "pid"]})
-    )
+def with_text_fields(lines: DataFrame, columns: Collection[str] = TEXT_COLUMNS) -> DataFrame:
+    """Add the columns of the text labels, or only some. The listing number and the parcel id become numbers."""
+    wanted = {label: column for label, column in fields.TEXT_LABELS.items() if column in columns}
+    values = lines.withColumn("_texts", fields.text_values("field_texts", wanted))
+    spread = values.selectExpr("* EXCEPT (_texts)", *_elements("_texts", wanted.values()))
+    return spread.withColumns({name: fields.identifier(F.col(name)) for name in ["mls_no", "pid"] if name in columns})
 
 
 def with_number_fields(lines: DataFrame) -> DataFrame:
     """Add the amounts, measures and the list date, and the days on the market that follow from it."""
-    picked = (
-        _with_labelled(lines, fields.NUMBER_LABELS)
-        .withColumn("_fields", F.reverse("field_texts"))
-        .withColumns({name: fields.first_containing("_fields", label) for label, name in fields.OTHER_LABELS.items()})
+    measured, others = fields.NUMBER_LABELS, fields.OTHER_LABELS
+    place = {column: index for index, column in enumerate(others.values())}
+    picked = lines.withColumn("_fields", fields.mentioning("field_texts", [*measured, *others])).withColumns(
+        {
+            "_measures": F.transform(fields.last_labelled("_fields", measured, measured), number_in),
+            "_others": fields.last_containing("_fields", others),
+        }
     )
-    values = picked.drop("_fields").withColumns(
+    read = picked.withColumns(
         {
-            **{column: number_in(F.col(column)) for column in fields.NUMBER_LABELS.values()},
-            **{column: money_in(F.col(column)) for column in ["price", "assessment", "condo_fee"]},
-            "assessment_year": first_match(F.col("assessment"), r"(?<=\()\d{4}(?=\))").cast("int"),
-            "list_date": first_match(F.col("list_date"), r"20\d\d-\d\d-\d\d").try_cast("date"),
+            "_amounts": F.transform("_others", lambda field: money_in(field)),
+            "assessment_year": first_match(F.get("_others", place["assessment"]), r"(?<=\()\d{4}(?=\))").cast("int"),
+            "list_date": first_match(F.get("_others", place["list_date"]), r"20\d\d-\d\d-\d\d").try_cast("date"),
         }
     )
-    return values.withColumns(
-        {"price": repair_price(F.col("price")), "days_on_market": F.datediff(utc_date("datetime"), "list_date")}
+    derived = {
+        "price": repair_price(F.get("_amounts", place["price"])),
+        "days_on_market": F.datediff(utc_date("datetime"), "list_date"),
+    }
+    return read.withColumns(derived).selectExpr(
+        "* EXCEPT (_fields, _measures, _others, _amounts)",
+        *(f"_amounts[{place[column]}] AS {column}" for column in ["assessment", "condo_fee"]),
+        *_elements("_measures", measured.values()),
     )
 
 
+def _elements(array: str, columns: Iterable[str]) -> list[str]:
+    return [f"{array}[{index}] AS {column}" for index, column in enumerate(columns)]
+
+
 def with_address(lines: DataFrame) -> DataFrame:
     """Split the title into unit, street, city and a normalised postal code, and clean the link."""
     title, code, written = F.col("title"), F.col("_code"), F.col("_written")
-    capitals = F.upper(code)
+    capitals = F.translate(code, ascii_lowercase, ascii_uppercase)
     return (
         lines.withColumn("_code", addresses.postal_code_in(title))
         .withColumn("_written", addresses.without_postal_code(title, code))
@@ -144,9 +145,9 @@ def with_location(listings: DataFrame, postals: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, text_columns: Collection[str] = TEXT_COLUMNS) -> DataFrame:
     """Everything that a line says by itself. Only a rejected line keeps its raw text."""
-    parsed = with_address(with_number_fields(with_text_fields(split_lines(lines))))
+    parsed = with_text_fields(with_number_fields(with_address(split_lines(lines))), {"mls_no", *text_columns})
     return parsed.withColumns(
         {
             "update_id": update_id("datetime", F.col("mls_no")),

@@ -8,7 +8,8 @@ from hearthline.operators.keys import lookup
 from hearthline.operators.ordering import number_within
 from hearthline.plans import parsing
 from hearthline.sources.drop_folder import DONE, IGNORED, PENDING, SCRAPE_FILE, SUPERSEDED
-from hearthline.sources.scratch import materialize
+
+MAX_LISTED_FILES = 1000
 
 
 def file_ledger(lines: DataFrame) -> DataFrame:
@@ -31,11 +32,16 @@ def file_ledger(lines: DataFrame) -> DataFrame:
     )
 
 
-def pending_lines(lines: DataFrame) -> DataFrame:
-    """The lines of the files that still need loading."""
-    # Once the names are written Spark knows how few they are, and does not shuffle the lines to meet them.
-    names = materialize(file_ledger(lines).where(F.col("file_state") == PENDING).select("source_file"))
-    return lookup(lines, names, ["source_file"], "left_semi")
+def pending_lines(lines: DataFrame, ledger: DataFrame, max_listed: int = MAX_LISTED_FILES) -> DataFrame:
+    """The lines of the files that still need loading.
+
+    Usually those are a few, and their names become a filter that reaches the scan. A long backlog is joined.
+    """
+    pending = ledger.where(F.col("file_state") == PENDING).select("source_file")
+    names = [row.source_file for row in pending.take(max_listed + 1)]
+    if len(names) <= max_listed:
+        return lines.where(F.col("source_file").isin(names))
+    return lookup(lines, pending, ["source_file"], "left_semi")
 
 
 def with_archive_ids(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,7 +58,7 @@ def file_quality(lines: DataFrame) -> DataFrame:
     tests |= {f"n_no_{name}": f"verdict = '{parsing.OK}' AND {column} IS NULL" for name, column in needed.items()}
     # Repeats are found by a collision-free digest, so the text of the lines is not shuffled.
     return (
-        parsing.parse_lines(lines.withColumn("digest", F.unhex(F.sha2("raw_line", 256))))
+        parsing.parse_lines(lines.withColumn("digest", F.unhex(F.sha2("raw_line", 256))), ["status"])
         .groupBy("source_file")
         .agg(
             F.expr("count(*) AS n_lines"),

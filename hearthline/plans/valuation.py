@@ -161,14 +161,19 @@ def with_value_scores(rows: DataFrame, prediction: str) -> DataFrame:
 def value_open_listings(store: StoreState, *, exclude_self: bool = False) -> DataFrame:
     """The open rows that the model can value, with ``pred_price``, value scores and what the report shows of them."""
     rows = valuation_rows(*store, attributes=[*MODEL_ATTRIBUTES, *DISPLAY_ATTRIBUTES])
-    rated = materialize(with_local_rates(rows, exclude_self=exclude_self))
-    usual_age = _in_role(rated, "sold").selectExpr("avg(building_age) AS usual_age")
-    features = attach(rated, usual_age, []).selectExpr(
-        "*",
-        "rate * nullif(sqft, 0) AS local_price",
-        "coalesce(building_age, usual_age) AS age",
-        "coalesce(contains(waterfront, 'Access:'), false) AS water_access",
+    rated, aged = side_by_side(
+        rows.sparkSession,
+        lambda: materialize(with_local_rates(rows, exclude_self=exclude_self)),
+        _in_role(rows, "sold").selectExpr("avg(building_age) AS usual_age").first,
+    )
+    features = rated.withColumns(
+        {
+            "local_price": F.expr("rate * nullif(sqft, 0)"),
+            "age": F.coalesce("building_age", F.lit(aged.usual_age)),
+            "water_access": F.expr("coalesce(contains(waterfront, 'Access:'), false)"),
+        }
     )
     model = fit_least_squares(_in_role(features, "sold"), "price", PRICE_TERMS)
     predicted = model.score(_in_role(features, "open"), "pred_price")
-    return with_value_scores(predicted.where(F.col("pred_price") < PREDICTION_LIMIT), "pred_price")
+    shown = materialize(predicted.selectExpr(*ROW_COLUMNS, *DISPLAY_ATTRIBUTES, "pred_price"))
+    return with_value_scores(shown.where(F.col("pred_price") < PREDICTION_LIMIT), "pred_price")

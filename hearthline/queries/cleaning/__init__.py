@@ -57,7 +57,8 @@ def bin_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_property_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of the pending files, each with its stored property id or the next free one."""
-    listings = parsing.accepted(parsing.parse_lines(scrape_files.pending_lines(_lines(spark, data_dir))))
+    lines = scrape_files.pending_lines(_lines(spark, data_dir), scrape_file_ledger(spark, data_dir))
+    listings = parsing.with_text_fields(parsing.with_address(parsing.accepted(parsing.split_lines(lines))), ["mls_no"])
     ids = identity.assign_property_ids(listings, Snapshot(spark, data_dir)["listing_properties"])
     return ids.select("address", "unit", "mls_no", "prop_id", "is_new", "first_file", "n_lines")
 

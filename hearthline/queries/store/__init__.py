@@ -16,13 +16,14 @@ from hearthline.sources.snapshot import Snapshot
 LOAD_REPORT = struct(table_name=TEXT, rows_before=LONG, rows_added=LONG, rows_after=LONG)
 
 
-def _pending_listings(snapshot: Snapshot) -> DataFrame:
-    lines = scrape_files.pending_lines(snapshot.spread("scrape_lines", "line_id"))
-    return parsing.accepted(parsing.parse_lines(lines))
+def _pending_lines(snapshot: Snapshot) -> DataFrame:
+    ledger = scrape_files.file_ledger(snapshot["scrape_lines"])
+    return scrape_files.pending_lines(snapshot.spread("scrape_lines", "line_id"), ledger)
 
 
 def _identified_listings(snapshot: Snapshot) -> DataFrame:
-    located = parsing.with_location(_pending_listings(snapshot), province_postals(snapshot["postal_codes"]))
+    listings = parsing.accepted(parsing.parse_lines(_pending_lines(snapshot)))
+    located = parsing.with_location(listings, province_postals(snapshot["postal_codes"]))
     return identity.with_property_ids(materialize(located), snapshot["listing_properties"])
 
 
@@ -58,7 +59,7 @@ def load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the pending files' readings whose update id is not stored yet, and return those rows."""
     snapshot = Snapshot(spark, data_dir)
     needed = ["source_file", "line_id", "update_id", *identity.IDENTITY, *READING.names]
-    readings = materialize(_pending_listings(snapshot).select(*needed))
+    readings = materialize(parsing.accepted(parsing.parse_lines(_pending_lines(snapshot), ["status"])).select(*needed))
     identified = identity.with_property_ids(readings, snapshot["listing_properties"])
     return load.insert_updates(working_copy(snapshot, "listing_updates"), identified).drop("row_no")
 
@@ -67,7 +68,8 @@ def load_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the pending files' new addresses, append hits and failures, and return the lookups."""
     snapshot = Snapshot(spark, data_dir)
     workspace = working_copy(snapshot, "geocodes", "gazetteer")
-    return load.insert_geocodes(workspace, _pending_listings(snapshot)).drop("source_file")
+    listings = parsing.with_address(parsing.accepted(parsing.split_lines(_pending_lines(snapshot))))
+    return load.insert_geocodes(workspace, listings).drop("source_file")
 
 
 def upsert_properties(spark: SparkSession, data_dir: str) -> DataFrame:

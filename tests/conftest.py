@@ -8,6 +8,10 @@ from hearthline.sources.location import Location
 from hearthline.sources.workspace import Workspace
 
 
+def pytest_addoption(parser):
+    parser.addoption("--snapshot", help="check the queries on this snapshot instead of a corrupted copy of sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
