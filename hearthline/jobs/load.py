@@ -31,14 +31,15 @@ def load_drop_folder(workspace: Workspace, *, reprocess: bool = False) -> Load:
     drop_folder = workspace.drop_folder
     states = drop_folder.states()
     wanted = {PENDING, DONE, SUPERSEDED} if reprocess else {PENDING}
-    load = load_lines(workspace, drop_folder.read([name for name, state in states.items() if state in wanted]))
+    lines = drop_folder.read([name for name, state in states.items() if state in wanted])
+    load = load_lines(workspace, parsing.parse_lines(lines))
     drop_folder.mark_done(name for name, state in states.items() if state == PENDING)
     return load
 
 
 def load_lines(workspace: Workspace, lines: DataFrame) -> Load:
-    """Parse lines of the drop folder once, add what they bring to the store, and log it."""
-    parsed = _parse(workspace, lines)
+    """Add what parsed lines of the drop folder bring to the store, and log it."""
+    parsed = _located(workspace, lines)
     listings = parsing.accepted(parsed)
 
     def insert_listings() -> tuple[DataFrame, DataFrame]:
@@ -50,7 +51,7 @@ def load_lines(workspace: Workspace, lines: DataFrame) -> Load:
         workspace.spark,
         insert_listings,
         lambda: insert_geocodes(workspace, listings),
-        lambda: set_aside_rejects(workspace, parsed),
+        lambda: set_aside_rejects(workspace, with_line_numbers(parsed)),
     )
     counts = (
         added.groupBy("source_file").agg(F.lit(table.name).alias("table_name"), F.expr("count(*) AS rows_added"))
@@ -62,8 +63,9 @@ def load_lines(workspace: Workspace, lines: DataFrame) -> Load:
 def clean_drop_folder(workspace: Workspace) -> DataFrame:
     """The pending files as typed listing rows, with line numbers as ``line_id``. The store is left alone."""
     drop_folder = workspace.drop_folder
-    parsed = _parse(workspace, drop_folder.read(drop_folder.names_in(PENDING)))
-    listings = parsing.accepted(with_line_numbers(parsed))
+    lines = drop_folder.read(drop_folder.names_in(PENDING))
+    parsed = with_line_numbers(_located(workspace, parsing.parse_lines(lines)))
+    listings = parsing.accepted(parsed)
     cleaned, _ = side_by_side(
         workspace.spark,
         lambda: identity.with_property_ids(listings, workspace.properties.read()),
@@ -92,9 +94,10 @@ def insert_geocodes(workspace: Workspace, listings: DataFrame) -> DataFrame:
 
 def set_aside_rejects(workspace: Workspace, parsed: DataFrame) -> DataFrame:
     """Keep each rejected line once, with its file, its line number and the reason."""
-    rejects = parsing.rejected(with_line_numbers(parsed))
+    rejects = parsing.rejected(parsed)
     return workspace.rejected_lines.append(absent_from(rejects, workspace.rejected_lines.read(), REJECTED_LINES.names))
 
 
-def _parse(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    return materialize(parsing.with_location(parsing.parse_lines(lines), workspace.postals.read()))
+def _located(workspace: Workspace, lines: DataFrame) -> DataFrame:
+    """Add the location bins. Parsing is the costly step, so its result is written down for all that follow."""
+    return materialize(parsing.with_location(lines, workspace.postals.read()))

@@ -1,64 +1,77 @@
-"""Collapsing many readings of one thing into its most frequent values.
-
-Spark's ``mode`` keeps a group's distinct values in one task's memory. Here values are counted as
-rows instead, so that a key with very many different readings spreads over the cluster.
-"""
+"""Collapsing many readings of one thing into its most frequent values."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.keys import lookup
+from hearthline.sources.scratch import materialize
 
-def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """How often (``n``) each non-null ``value`` occurs per key and ``position`` in ``columns``."""
-    variants = rows.groupBy(*keys, *columns).agg(F.expr("count(*) AS _copies"))
-    return _count_cells(variants, keys, columns)
+# The most readings of one key whose distinct values a task is asked to hold.
+MAX_HELD_READINGS = 20_000
 
 
-def most_frequent(rows: DataFrame, key: str, columns: Sequence[str], latest: str | None = None) -> DataFrame:
+def most_frequent(
+    rows: DataFrame, key: str, columns: Sequence[str], greatest: Sequence[str] = (), max_held: int = MAX_HELD_READINGS
+) -> DataFrame:
     """One row per key with each column's most frequent non-null value; ties go to the smallest.
 
-    ``latest`` names a further timestamp column, which gets its greatest value.
+    The further columns in ``greatest`` get their greatest value. Spark's ``mode`` holds all distinct
+    values of a key in one task, so for keys with more than ``max_held`` readings the values are
+    counted as rows instead, which spreads them over the cluster. ``rows`` is read several times.
     """
-    # Readings mostly repeat each other, so equal ones are merged before they are cut into cells.
-    newest = [F.max(latest).alias(latest)] if latest else []
-    variants = rows.groupBy(key, *columns).agg(F.expr("count(*) AS _copies"), *newest)
-    # The key is a cell too, so that a key with nothing but nulls keeps its row.
-    cells = [*columns, *([latest] if latest else []), key]
-    slots = _slots(variants, cells)
+    maxima = [F.max(column).alias(column) for column in greatest]
+    modes = [F.expr(f"mode(`{column}`, true) AS `{column}`") for column in columns]
+
+    def in_memory(readings: DataFrame) -> DataFrame:
+        # A key's few readings lie far apart, and weigh less in the shuffle than a table of counts for each.
+        return readings.repartition(key).groupBy(key).agg(*modes, *maxima)
+
+    crowded = rows.groupBy(key).agg(F.expr("count(*) AS _readings"), *maxima).where(F.col("_readings") > max_held)
+    if crowded.isEmpty():
+        return in_memory(rows)
 
-    merit = f"IF(position = {len(columns)}, unix_micros(value.{slots[latest]}), n)" if latest else "n"
+    crowded = materialize(crowded.drop("_readings"))
+    ordinary, hot = (lookup(rows, crowded.select(key), [key], how, nulls_match=True) for how in ["anti", "semi"])
     winners = (
-        _count_cells(variants, [key], cells)
+        value_counts(hot, [key], columns)
         .groupBy(key, "position")
-        .agg(F.expr(f"min(struct(-{merit} AS demerit, value)).value AS value"))
+        .agg(F.expr("min(struct(-n AS rarity, value)).value AS value"))
+        .groupBy(key)
+        .agg(F.expr("map_from_entries(collect_list(struct(position, value))) AS best"))
     )
-    gathered = winners.groupBy(key).agg(F.expr("map_from_entries(collect_list(struct(position, value))) AS best"))
-    picks = (f"best[{position}].{slots[column]} AS `{column}`" for position, column in enumerate(cells[:-1]))
-    return gathered.selectExpr(f"`{key}`", *picks)
+    picks = (f"best[{index}].{slot} AS `{column}`" for index, (column, slot) in enumerate(_slots(rows, columns).items()))
+    counted = lookup(crowded, winners, [key], nulls_match=True).selectExpr(key, *picks, *greatest)
+    return in_memory(ordinary).unionByName(counted)
 
 
-def _slots(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """For each column, the field of a cell's ``value`` that holds it: there is one field per type."""
-    types = dict(rows.dtypes)
-    distinct = sorted({types[column] for column in columns})
-    return {column: f"slot{distinct.index(types[column])}" for column in columns}
-
+def value_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """How often (``n``) each non-null ``value`` occurs per key and ``position`` in ``columns``.
 
-def _count_cells(variants: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Unpivot the columns, and add up the copies of equal cells."""
-    types, slot_of = dict(variants.dtypes), _slots(variants, columns)
+    ``value`` is a struct with one field for each type among the columns, so values keep their own order.
+    """
+    types, slot_of = dict(rows.dtypes), _slots(rows, columns)
     slot_types = {slot: types[column] for column, slot in slot_of.items()}
-    arguments = []
+    cells = []
     for position, column in enumerate(columns):
         held = (f"`{column}`" if slot == slot_of[column] else f"NULL::{kind}" for slot, kind in slot_types.items())
-        arguments += [str(position), *held]
+        cells += [str(position), *held]
     slots = ", ".join(slot_types)
+
+    # Readings mostly repeat each other, so equal ones are merged before they are cut into cells.
+    variants = rows.groupBy(*keys, *columns).agg(F.expr("count(*) AS _copies"))
     return (
-        variants.selectExpr(*keys, "_copies", f"stack({len(columns)}, {', '.join(arguments)}) AS (position, {slots})")
+        variants.selectExpr(*keys, "_copies", f"stack({len(columns)}, {', '.join(cells)}) AS (position, {slots})")
         .where(" OR ".join(f"{slot} IS NOT NULL" for slot in slot_types))
         .groupBy(*keys, "position", *slot_types)
         .agg(F.sum("_copies").alias("n"))
         .selectExpr(*keys, "position", f"struct({slots}) AS value", "n")
     )
+
+
+def _slots(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """For each column, the field of ``value`` that holds it."""
+    types = dict(rows.dtypes)
+    distinct = sorted({types[column] for column in columns})
+    return {column: f"slot{distinct.index(types[column])}" for column in columns}

@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.session import task_count
+
+# A key with this share of a table's rows is hot. There can be no more than its inverse of them.
+HOT_SHARE = 0.02
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep the first row of each key in the given order. Null is a key like any other.
@@ -38,6 +43,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str, *, nulls_match: bool = False
+) -> DataFrame:
+    """A ``lookup`` for unreduced ``rows`` that are cheap to scan, which does not wait for Spark to notice skew.
+
+    One pass over the key columns finds the hot keys. Their rows are dealt over all tasks by the
+    column ``spread_by``, and only their rows of ``table`` are repeated to meet them.
+    """
+    key, salts = F.xxhash64(*keys), 4 * task_count(rows.sparkSession)
+    (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    ways = F.when(key.isin(hot_keys), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``stored``. Null equals null."""
     return lookup(rows, stored.select(*keys).distinct(), keys, "left_anti", nulls_match=True)

@@ -4,7 +4,7 @@ A fit takes in a fixed share of all rows, so pairing rows with the targets of th
 Spark instead condenses the rows to a bounded number of weighted cells, and tasks fit on those.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import combinations_with_replacement
 
@@ -17,7 +17,7 @@ from hearthline.operators.arrays import distances, kth_smallest, matrix, pieces
 from hearthline.schemas import DOUBLE, INT, LONG, struct
 from hearthline.sources.scratch import materialize
 
-MAX_CELLS = 100_000
+MAX_CELLS = 40_000
 
 # How many times finer than the coarsest one the grids are that ``condense`` considers.
 GRID_REFINEMENTS = [2 ** (step / 2) for step in range(8)] + [4**step for step in range(2, 10)]
@@ -108,11 +108,8 @@ def smooth_days(days: DataFrame, keys: Sequence[str], day: str, span: float) ->
 
     def fit_group(group: pa.Table) -> pa.Table:
         at, (n, total) = matrix(group, ["_day"]), matrix(group, ["n", "total"]).T
-        fitted = []
-        for piece in pieces(at, len(at)):
-            apart = distances(piece, at, [1])
-            fitted.append(_fit(piece, at, n, total, apart, span * apart.max(axis=1, keepdims=True)))
-        return group.append_column("fitted", pa.array(np.concatenate(fitted), from_pandas=True))
+        fitted = _fit(at, at, n, total, [1], lambda apart: span * apart.max(axis=1, keepdims=True))
+        return group.append_column("fitted", pa.array(fitted, from_pandas=True))
 
     numbered = days.withColumn("_day", F.unix_date(day))
     return numbered.groupBy(*keys).applyInArrow(fit_group, struct(numbered.schema, fitted=DOUBLE)).drop("_day")
@@ -123,8 +120,8 @@ def _fit_curve(cells: pa.Table, key: str, span: float, points: int) -> pa.Table:
     seconds = [(first + (last - first) * step // (points - 1)) // 1_000_000 for step in range(points)]
     times, (n, total) = matrix(cells, ["micros"]), matrix(cells, ["n", "total"]).T
     fitted = [_fit_nearest(np.array([[second * 1e6]]), times, n, total, [1], span)[0] for second in seconds]
-    columns = {"point_no": np.arange(points, dtype=np.int32), "second": seconds}
-    return pa.table({key: pa.repeat(cells[key][0], points), **columns, "fitted": pa.array(np.array(fitted), from_pandas=True)})
+    labels = {key: pa.repeat(cells[key][0], points), "point_no": np.arange(points, dtype=np.int32)}
+    return pa.table({**labels, "second": seconds, "fitted": pa.array(np.array(fitted), from_pandas=True)})
 
 
 def _trimmed_deviation(values: np.ndarray, n: np.ndarray) -> float:
@@ -146,46 +143,59 @@ def _fit_nearest(
     if wanted < 1:
         return np.full(len(at), np.nan)
 
-    # A target's radius differs from the centre's by no more than their distance. That rules most cells out.
+    # A target's radius differs from the centre's by no more than their distance. So most cells are
+    # out of every target's reach or within it, and only those in a ring between need sorting.
     centre = at.mean(axis=0, keepdims=True)
     from_centre = distances(centre, points, scale)
-    near = (from_centre <= kth_smallest(from_centre, n, [wanted]) + 2.001 * distances(centre, at, scale).max())[0]
-    points, n, total = np.asfortranarray(points[near]), n[near], total[near]
-    fitted = []
-    for piece in pieces(at, len(points)):
-        apart = distances(piece, points, scale)
-        fitted.append(_fit(piece, points, n, total, apart, kth_smallest(apart, n, [wanted])))
-    return np.concatenate(fitted)
+    beyond = (from_centre - kth_smallest(from_centre, n, [wanted]))[0]
+    margin = 2.001 * distances(centre, at, scale).max()
+    core, ring = np.flatnonzero(beyond < -margin), np.flatnonzero(np.abs(beyond) <= margin)
+    ring_n, from_ring = n[ring], wanted - n[core].sum()
+
+    def radius(apart: np.ndarray) -> np.ndarray:
+        return kth_smallest(apart[:, len(core) :], ring_n, [from_ring])
+
+    near = np.concatenate([core, ring])
+    return _fit(at, np.asfortranarray(points[near]), n[near], total[near], scale, radius)
 
 
 def _fit(
-    at: np.ndarray, points: np.ndarray, n: np.ndarray, total: np.ndarray, apart: np.ndarray, radius: np.ndarray
+    at: np.ndarray, points: np.ndarray, n: np.ndarray, total: np.ndarray, scale: Sequence[float], radius: Callable
 ) -> np.ndarray:
-    """The weighted quadratic's value at each target, given its distances to the points; NaN if undetermined."""
-    reach = np.divide(apart, radius, out=np.ones_like(apart), where=apart < radius)
-    closeness = 1 - reach * reach * reach
-    weights = closeness * closeness * closeness * n
-    means = total / n
+    """The weighted quadratic's value at each target, or NaN. ``radius`` tells their reach from their distances."""
 
-    design, at_design = _quadratic_terms(points, at, weights.sum(axis=0))
+    def weights_at(targets: np.ndarray) -> np.ndarray:
+        apart = distances(targets, points, scale)
+        limit = radius(apart)
+        reach = np.divide(apart, limit, out=np.ones_like(apart), where=apart < limit)
+        closeness = 1 - reach * reach * reach
+        return closeness * closeness * closeness * n
+
+    means = total / n
+    design, at_design = _quadratic_terms(points, at, n)
     size = design.shape[1]
-    normal = (weights @ (design[:, :, None] * design[:, None, :]).reshape(len(points), -1)).reshape(-1, size, size)
-    eigenvalues = np.linalg.eigvalsh(normal)
-    enough = np.count_nonzero(weights, axis=1) >= size
-    sound = enough & (eigenvalues[:, 0] * WORST_CONDITION > eigenvalues[:, -1])
+    products = (design[:, :, None] * np.column_stack([design, means])[:, None, :]).reshape(len(points), -1)
+    sums = [(w @ products, np.count_nonzero(w, axis=1)) for w in map(weights_at, pieces(at, len(points)))]
+    equations, carriers = map(np.concatenate, zip(*sums, strict=True))
+    normal, right = np.split(equations.reshape(-1, size, size + 1), [size], axis=2)
 
+    eigenvalues = np.linalg.eigvalsh(normal)
+    sound = (carriers >= size) & (eigenvalues[:, 0] * WORST_CONDITION > eigenvalues[:, -1])
     fitted = np.full(len(at), np.nan)
-    coefficients = np.linalg.solve(normal[sound], (weights @ (design * means[:, None]))[sound, :, None])
-    fitted[sound] = (at_design[sound] * coefficients[:, :, 0]).sum(axis=1)
-    for target in np.flatnonzero(enough & ~sound):
-        design, at_design = _quadratic_terms(points, at[[target]], weights[target])
-        roots = np.sqrt(weights[target])
-        solution, _, rank, _ = np.linalg.lstsq(design * roots[:, None], means * roots, rcond=RANK_TOLERANCE)
-        if rank == size:
-            fitted[target] = at_design[0] @ solution
+    fitted[sound] = (at_design[sound] * np.linalg.solve(normal[sound], right[sound])[:, :, 0]).sum(axis=1)
+    for target in np.flatnonzero((carriers >= size) & ~sound):
+        fitted[target] = _fit_carefully(at[[target]], points, means, weights_at(at[[target]])[0])
     return fitted
 
 
+def _fit_carefully(target: np.ndarray, points: np.ndarray, means: np.ndarray, weights: np.ndarray) -> float:
+    used = weights > 0
+    design, at_design = _quadratic_terms(points[used], target, weights[used])
+    roots = np.sqrt(weights[used])
+    solution, _, rank, _ = np.linalg.lstsq(design * roots[:, None], means[used] * roots, rcond=RANK_TOLERANCE)
+    return at_design[0] @ solution if rank == design.shape[1] else np.nan
+
+
 def _quadratic_terms(points: np.ndarray, at: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All terms up to degree two for the points and the targets, on axes fitted to the weighted points."""
     shares = weights / (weights.sum() or 1.0)

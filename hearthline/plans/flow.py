@@ -92,7 +92,7 @@ def daily_inventory(updates: DataFrame, properties: DataFrame) -> DataFrame:
     steps = closing.withColumn("before", F.lag("status", default="").over(history))
     counted = {"n_for_sale": FOR_SALE, "n_pending": PENDING}
     changes = materialize(
-        market.observations(steps, market.metro_listings(properties))
+        market.of_listings(steps, market.metro_listings(properties))
         .groupBy("obs_date", "loc_bin")
         .agg(*(F.expr(f"count_if(status = '{s}') - count_if(before = '{s}') AS {n}") for n, s in counted.items()))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.components import connected_components
-from hearthline.operators.keys import first_stored, lookup
+from hearthline.operators.keys import first_stored, lookup, salted_lookup
 from hearthline.operators.ordering import number_rows
 from hearthline.sources.scratch import materialize
 
@@ -33,8 +33,9 @@ def assign_property_ids(listings: DataFrame, properties: DataFrame) -> DataFrame
 
 
 def with_property_ids(listings: DataFrame, properties: DataFrame) -> DataFrame:
-    """Add ``prop_id``, ``is_new`` and ``first_file`` to every scraped row. ``listings`` is read twice."""
-    return lookup(listings, assign_property_ids(listings, properties).drop("n_lines"), IDENTITY, nulls_match=True)
+    """Add ``prop_id``, ``is_new`` and ``first_file`` to every scraped row. ``listings`` is read several times."""
+    ids = assign_property_ids(listings, properties).drop("n_lines")
+    return salted_lookup(listings, ids, IDENTITY, "line_id", "inner", nulls_match=True)
 
 
 def link_relistings(properties: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def collapse_properties(listings: DataFrame, last_update: LastUpdate = "latest")
     readings = listings.withColumnRenamed("datetime", "last_update")
     columns = [*ATTRIBUTES.names, "source_file"]
     if last_update == "latest":
-        collapsed = most_frequent(readings, "prop_id", columns, latest="last_update")
+        collapsed = most_frequent(readings, "prop_id", columns, greatest=["last_update"])
     else:
         collapsed = most_frequent(readings, "prop_id", [*columns, "last_update"])
     return collapsed.selectExpr(*PROPERTIES.names)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.addresses import market_area, with_unit
-from hearthline.operators.keys import first_per_key, first_stored, lookup
+from hearthline.operators.keys import first_per_key, first_stored, lookup, salted_lookup
 from hearthline.vocabulary import HOME_TYPES, REST_OF_PROVINCE
 
 # What makes a reading of a listing a new event.
@@ -37,8 +37,13 @@ def with_coordinates(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
 
 
 def observations(updates: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every dated reading of one of the listings, repeats included."""
-    return lookup(updates.where("datetime IS NOT NULL"), listings, ["prop_id"], "inner")
+    """Every dated reading of one of the listings. A featured listing may have a third of them."""
+    return salted_lookup(updates.where("datetime IS NOT NULL"), listings, ["prop_id"], "row_no", "inner")
+
+
+def of_listings(reduced: DataFrame, listings: DataFrame) -> DataFrame:
+    """Like ``observations``, for readings whose repeats have been merged or dropped already."""
+    return lookup(reduced, listings, ["prop_id"], "inner")
 
 
 def events(updates: DataFrame, properties: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def events(updates: DataFrame, properties: DataFrame) -> DataFrame:
     """
     readings = updates.where("datetime IS NOT NULL AND status IS NOT NULL")
     listings = metro_listings(properties).where("prop_type IS NOT NULL")
-    firsts = observations(first_per_key(readings, STATE, ["datetime", "row_no"]), listings)
+    firsts = of_listings(first_per_key(readings, STATE, ["datetime", "row_no"]), listings)
     return firsts.withColumn("unit_address", with_unit(F.col("unit"), F.col("address"))).selectExpr(*EVENT_COLUMNS)
 
 
@@ -60,4 +65,4 @@ def once_per_instant(market_events: DataFrame) -> DataFrame:
 def parcel_states(updates: DataFrame, listings: DataFrame) -> DataFrame:
     """The first stored reading of each status and price of a land parcel, over all of its listings."""
     per_listing = first_per_key(updates.where("datetime IS NOT NULL"), STATE, ["row_no"])
-    return first_per_key(observations(per_listing, listings), ["pid", "status", "price"], ["row_no"])
+    return first_per_key(of_listings(per_listing, listings), ["pid", "status", "price"], ["row_no"])

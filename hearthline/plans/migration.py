@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.numbers import update_id
 from hearthline.operators.collapse import value_counts
-from hearthline.operators.keys import first_per_key, lookup
+from hearthline.operators.keys import first_per_key, salted_lookup
 from hearthline.operators.ordering import number_rows
 from hearthline.plans.loading import collapse_properties
 from hearthline.schemas import ATTRIBUTES, GEOCODES, INT, TEXT, UPDATES, struct
@@ -32,7 +32,8 @@ def with_legacy_ids(legacy: DataFrame) -> DataFrame:
     """Number the flat file's listings from 1 in address order. Its rows come from no scrape file."""
     listings = legacy.select(*LEGACY_IDENTITY).distinct()
     ids = number_rows(listings, [F.asc_nulls_last(column) for column in LEGACY_IDENTITY], "prop_id")
-    return lookup(legacy, ids, LEGACY_IDENTITY, nulls_match=True).withColumn("source_file", F.lit(None).cast(TEXT))
+    numbered = salted_lookup(legacy, ids, LEGACY_IDENTITY, "row_no", "inner", nulls_match=True)
+    return numbered.withColumn("source_file", F.lit(None).cast(TEXT))
 
 
 def legacy_properties(numbered: DataFrame) -> DataFrame:

@@ -5,13 +5,16 @@ that rate, the floor area and a few features into a price, by a linear model tra
 """
 
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.dates import as_utc
 from hearthline.operators.keys import absent_from, lookup
 from hearthline.operators.neighbours import Neighbours
-from hearthline.operators.quantiles import attach, with_robust_z
+from hearthline.operators.quantiles import with_robust_z
 from hearthline.operators.regression import Term, fit_least_squares
 from hearthline.plans import market
 from hearthline.schemas import DOUBLE, FLAG, INT, LONG, struct
@@ -120,7 +123,9 @@ def with_local_rates(rows: DataFrame, percent: int = NEIGHBOUR_PERCENT, *, exclu
     sources = {"neighbours": "means[0]", "postal": "_postal", "area": "_area"}
     source = " ".join(f"WHEN {rate} IS NOT NULL THEN '{name}'" for name, rate in sources.items())
     return rated.withColumnsRenamed({"x": "lon", "y": "lat"}).selectExpr(
-        *rows.columns, f"CASE {source} ELSE 'none' END AS rate_source", f"coalesce({', '.join(sources.values())}) AS rate"
+        *rows.columns,
+        f"CASE {source} ELSE 'none' END AS rate_source",
+        f"coalesce({', '.join(sources.values())}) AS rate",
     )
 
 
@@ -158,9 +163,8 @@ def with_value_scores(rows: DataFrame, prediction: str) -> DataFrame:
     return scored.withColumnRenamed("robust_z", "xsv_z").drop("median", "mad")
 
 
-def value_open_listings(store: StoreState, *, exclude_self: bool = False) -> DataFrame:
-    """The open rows that the model can value, with ``pred_price``, value scores and what the report shows of them."""
-    rows = valuation_rows(*store, attributes=[*MODEL_ATTRIBUTES, *DISPLAY_ATTRIBUTES])
+def predict_open(rows: DataFrame, *, exclude_self: bool = False) -> DataFrame:
+    """Train both stages on the 'sold' rows, and return the 'open' rows with ``pred_price``, which may be null."""
     rated, aged = side_by_side(
         rows.sparkSession,
         lambda: materialize(with_local_rates(rows, exclude_self=exclude_self)),
@@ -174,6 +178,29 @@ def value_open_listings(store: StoreState, *, exclude_self: bool = False) -> Dat
         }
     )
     model = fit_least_squares(_in_role(features, "sold"), "price", PRICE_TERMS)
-    predicted = model.score(_in_role(features, "open"), "pred_price")
+    return model.score(_in_role(features, "open"), "pred_price")
+
+
+def value_open_listings(store: StoreState, *, exclude_self: bool = False) -> DataFrame:
+    """The open rows that the model can value, with ``pred_price``, value scores and what the report shows of them."""
+    rows = valuation_rows(*store, attributes=[*MODEL_ATTRIBUTES, *DISPLAY_ATTRIBUTES])
+    predicted = predict_open(rows, exclude_self=exclude_self)
     shown = materialize(predicted.selectExpr(*ROW_COLUMNS, *DISPLAY_ATTRIBUTES, "pred_price"))
     return with_value_scores(shown.where(F.col("pred_price") < PREDICTION_LIMIT), "pred_price")
+
+
+def backtest(store: StoreState, cutoff: datetime) -> DataFrame:
+    """How well the valuation, trained on the sales before ``cutoff``, predicts the sales from then on.
+
+    There is one row for training with each sale as its own neighbour, and one for leaving it out.
+    """
+    sales = _in_role(valuation_rows(*store, attributes=MODEL_ATTRIBUTES), "sold")
+    rows = sales.withColumn("row_role", F.when(F.col("datetime") < as_utc(cutoff), "sold").otherwise("open"))
+
+    def errors(exclude_self: bool) -> DataFrame:
+        misses = predict_open(rows, exclude_self=exclude_self).selectExpr("pred_price - price AS miss")
+        figures = ["avg(miss) AS bias", "avg(abs(miss)) AS mae", "sqrt(avg(miss * miss)) AS rmse"]
+        return misses.selectExpr(f"{exclude_self} AS exclude_self", "count(*) AS n", "count(miss) AS n_valued", *figures)
+
+    with_self, without_self = side_by_side(rows.sparkSession, partial(errors, False), partial(errors, True))
+    return with_self.unionByName(without_self)

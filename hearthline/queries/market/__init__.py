@@ -32,6 +32,11 @@ def market_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir)
 
 
+def new_market_events(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The events since the start of yesterday, which the report's header counts as new."""
+    return flow.since_yesterday(_events(spark, data_dir), as_of)
+
+
 def daily_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings entering and leaving the market each day, and the net change in inventory."""
     return flow.daily_net_flow(_events(spark, data_dir))
@@ -42,6 +47,11 @@ def daily_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.daily_status_flow(_events(spark, data_dir))
 
 
+def seven_day_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed daily counts of events per status, with a rolling mean over seven calendar days, quiet ones included."""
+    return flow.daily_status_flow(_events(spark, data_dir), width=7, over="days")
+
+
 def weekly_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed weekly counts of entries and exits per status."""
     return flow.weekly_status_flow(_events(spark, data_dir))
@@ -72,6 +82,11 @@ def days_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.days_to_sale(_events(spark, data_dir))
 
 
+def days_to_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days from listing to the first sale, so that a corrected sale price does not count a listing twice."""
+    return sales.days_to_sale(_events(spark, data_dir), first_only=True)
+
+
 def days_to_sale_weekly_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly box-plot figures of the days to sale, on a logarithmic scale."""
     return sales.weekly_box(days_to_sale(spark, data_dir))

@@ -38,6 +38,11 @@ def load_scrape_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, zip(names, before, (added.get(n, 0) for n in names), after, strict=True), LOAD_REPORT)
 
 
+def load_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the drop folder's pending files; return how many rows each file added to each table."""
+    return load.load_drop_folder(working_copy(Snapshot(spark, data_dir), "scrape_lines", *LOAD_TABLES)).rows_added
+
+
 def reprocess_done_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all scrape files again, done or not; return per file what became of its lines."""
     workspace = working_copy(Snapshot(spark, data_dir), "scrape_lines", *LOAD_TABLES)

@@ -1,6 +1,6 @@
 """Valuing unsold homes, by their neighbourhood and by formula."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,11 @@ def value_open_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valued(spark, data_dir).select("row_no", "pid", "price", "pred_price", "xsv", "xsv_pct", "xsv_z")
 
 
+def valuation_backtest(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    """The valuation's error on the last four weeks of sales when it is trained on the sales before them."""
+    return valuation.backtest(Snapshot(spark, data_dir).store_state(), as_of - timedelta(days=days))
+
+
 def listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valued listing as a row of the report's tables."""
     return listing_tables.listing_table(_valued(spark, data_dir))
@@ -92,6 +97,13 @@ def formula_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return formula_models.price_offers(formula_model_features(spark, data_dir))
 
 
+def formula_model_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every modelled row, whatever its status, with the prices that the formula models fit when trained on all."""
+    features = formula_model_features(spark, data_dir)
+    fitted = formula_models.with_predictions(features, training=features)
+    return fitted.select("row_no", "status", "price", "complex_pred", "simple_pred")
+
+
 def formula_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two formula models compared by fit and AIC, trained on sales and on everything."""
     return formula_models.model_quality(formula_model_features(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.sources.location import Location
+from hearthline.sources.scratch import materialize
 
 # The groups are the day, the run number and the ending.
 SCRAPE_FILE = r"listings_([0-9]{8})([0-9]+)\.(csv|done)"
@@ -44,12 +45,13 @@ class DropFolder:
 
     def read(self, names: list[str]) -> DataFrame:
         """The lines of the named files, as ``with_line_places`` gives them."""
-        text = self.location.spark.read.schema("value string").text([(self.location / name).path for name in names])
+        paths = [(self.location / name).path for name in names]
+        text = self.location.spark.read.schema("value string").text(paths, lineSep="\n")
         return with_line_places(_with_origin(text))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of ``.csv`` runs as they arrive. Apply ``with_line_places`` to each batch."""
-        reader = self.location.make_folder().spark.readStream
+        reader = self.location.make_folder().spark.readStream.option("lineSep", "\n")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         text = reader.text(self.location.path, pathGlobFilter="{listings_*.csv,part-*}", recursiveFileLookup=True)
@@ -103,26 +105,25 @@ class DropFolder:
         return {unquote(entry.removeprefix("source_file=")): staging / entry for entry in folders}
 
 
-def with_line_places(text: DataFrame) -> DataFrame:
-    """``source_file``, ``raw_line`` and a ``line_id`` that sorts as the lines lie in their file.
+def with_line_places(lines: DataFrame) -> DataFrame:
+    """Give lines that have not been shuffled yet a ``line_id`` that sorts as they lie in their file.
 
     That is all that loading needs, and it costs no shuffle however the files are split among tasks.
     """
-    return text.selectExpr(
-        "struct(part, split_start, monotonically_increasing_id() AS slot) AS line_id", "source_file", "raw_line"
-    )
+    place = "struct(part, split_start, monotonically_increasing_id() AS slot)"
+    return lines.selectExpr(f"{place} AS line_id", "* EXCEPT (part, split_start)")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
     """Turn the ``line_id`` of all lines read, once they are materialized, into their numbers within the file."""
     placed = lines.withColumn("_split", F.struct("source_file", "line_id.part", "line_id.split_start"))
     so_far = Window.partitionBy("_split.source_file").orderBy("_split")
-    shifts = (
+    shifts = materialize(
         placed.groupBy("_split")
         .agg(F.expr("count(*) AS n"), F.max("line_id.slot").alias("last_slot"))
         .select("_split", (F.sum("n").over(so_far) - F.col("last_slot")).alias("_shift"))
     )
-    return placed.join(shifts, "_split").withColumn("line_id", F.expr("line_id.slot + _shift")).select(*lines.columns)
+    return placed.join(shifts, "_split").withColumn("line_id", F.expr("line_id.slot + _shift")).drop("_split", "_shift")
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
         F.regexp_extract("_metadata.file_path", rf"/({SCRAPE_FILE})(/part-[^/]*)?\z", 1).alias("source_file"),
         F.col("_metadata.file_name").alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("raw_line"),
+        F.expr(r"trim(TRAILING '\r' FROM value)").alias("raw_line"),
     )
 
 

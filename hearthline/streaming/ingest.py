@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.jobs.load import load_lines
 from hearthline.operators.keys import first_stored, lookup
 from hearthline.plans.market import with_coordinates
+from hearthline.plans.parsing import parse_lines
 from hearthline.sources.drop_folder import SUPERSEDED, with_line_places
 from hearthline.sources.tables import APPEND
 from hearthline.sources.workspace import Workspace
@@ -33,4 +34,4 @@ def scrape_ingest(workspace: Workspace, max_files_per_batch: int | None = None)
         return located.drop("row_no", "days_on_market", "osm_id")
 
     folder = workspace.root / "streams" / "scrape_ingest"
-    return StreamJob(drop_folder.stream(max_files_per_batch), folder, handle, appended_readings)
+    return StreamJob(parse_lines(drop_folder.stream(max_files_per_batch)), folder, handle, appended_readings)

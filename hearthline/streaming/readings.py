@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import utc_date
-from hearthline.operators.keys import absent_from, first_per_key, lookup, within_key_range
+from hearthline.operators.keys import absent_from, first_per_key, within_key_range
 from hearthline.operators.ordering import with_preceding_max
 from hearthline.plans import market
 from hearthline.plans.prices import with_plausible_change
@@ -86,7 +86,7 @@ def market_events(readings: DataFrame, folder: Location, properties: DataFrame)
 
     def handle(batch: DataFrame, tag: str) -> None:
         # A stateful stream's own session cannot split skewed joins, so the join runs in the caller's.
-        table.upsert(lookup(materialize(batch, folder.spark), listings, ["prop_id"], "inner"), tag)
+        table.upsert(market.of_listings(materialize(batch, folder.spark), listings), tag)
 
     return StreamJob(sightings, folder, handle, table.read, "update")
 

@@ -25,12 +25,12 @@ def replay_table(
     waiting, inbox = folder / "waiting", (folder / "inbox").make_folder()
     cuts = rows.approxQuantile(arrival, [step / deliveries for step in range(1, deliveries + 1)], 0.01)[:-1]
     delivery = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
-    rows.withColumn("delivery", F.format_string("%06d", delivery)).write.partitionBy("delivery").parquet(waiting.path)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
 
     job = make_job(spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True), folder / "job")
-    for name in waiting.names():
-        if name.startswith("delivery="):
-            (waiting / name).move_to(inbox / name.removeprefix("delivery="))
+    for step in range(deliveries):
+        if (files := waiting / f"delivery={step}").exists():
+            files.move_to(inbox / str(step))
             job.catch_up()
     return job.result()
 

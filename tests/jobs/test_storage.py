@@ -71,6 +71,11 @@ def test_a_large_run_is_written_and_read_by_many_tasks_in_order(spark, folder, c
     assert tuples(with_line_numbers(scratch.materialize(drop.read(names)))) == sorted(lines)
 
 
+def test_lines_end_at_line_feeds_with_or_without_a_carriage_return(workspace):
+    (workspace.drop_folder.location / RUN).write_text("one\r\ntwo\rstill two\nthree")
+    assert tuples(workspace.drop_folder.read([RUN]), "raw_line") == [("one",), ("three",), ("two\rstill two",)]
+
+
 def test_csv_files_keep_every_value(spark, folder):
     # Made-up texts with everything that CSV dialects trip over.
     texts = ["", None, " padded ", 'say "hi", ok', "two\nlines", "dos\r\nline", "cr\r", "back\\slash\\", "NA", "#x", "🏡"]

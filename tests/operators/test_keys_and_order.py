@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.collapse import most_frequent
 from hearthline.operators.components import connected_components
-from hearthline.operators.keys import absent_from, first_per_key, first_stored, lookup, within_key_range
+from hearthline.operators.keys import absent_from, first_per_key, first_stored, lookup, salted_lookup, within_key_range
 from hearthline.operators.ordering import number_rows, number_within, with_previous
 from tests import brute_force
 from tests.builders import frame
@@ -42,6 +42,13 @@ def test_a_hot_key_is_split_even_against_a_table_just_made_unique(spark, configu
     assert "skew=true" in final_plan(lookup(rows, stored, ["k"], how).groupBy("k").avg("payload"))
 
 
+def test_salting_spreads_hot_keys_and_changes_no_row(spark, skewed):
+    names = frame(spark, "key bigint, name string", [(7, "hot"), (None, "none"), (5, "cold")])
+    salted = salted_lookup(skewed, names, ["key"], "place", "left", nulls_match=True)
+    assert_same_rows(salted, lookup(skewed, names, ["key"], nulls_match=True))
+    assert max(n for _, n in tuples(salted.groupBy(F.spark_partition_id()).count())) < 3000 / 4
+
+
 def test_first_per_key_limits_rows_before_the_shuffle(skewed):
     plan = final_plan(first_per_key(skewed, ["key"], ["place"]))
     assert "Partial" in plan.partition("Exchange hashpartitioning")[2]
@@ -69,7 +76,8 @@ def test_previous_values_carry_across_the_blocks_of_a_hot_key(skewed):
     assert_same_rows(with_previous(skewed, ["key"], ["place"], "value", "before"), expected)
 
 
-def test_most_frequent_ignores_nulls_and_gives_ties_to_the_smallest(spark):
+@pytest.mark.parametrize("max_held", [0, 4, 1000])
+def test_most_frequent_ignores_nulls_and_gives_ties_to_the_smallest(spark, max_held):
     random = Random(1)
     choices = [["b", "a", "Z", "", None], [9.0, 10.0, -1.5, None], [utc("2020-01-01"), utc("2020-01-02"), None]]
     rows = [(random.choice([0, random.randrange(60)]), *map(random.choice, choices)) for _ in range(400)]
@@ -84,7 +92,7 @@ def test_most_frequent_ignores_nulls_and_gives_ties_to_the_smallest(spark):
         _, texts, numbers, times = zip(*(row for row in rows if row[0] == key), strict=True)
         expected.append((key, best(texts), best(numbers), max(filter(None, times), default=None)))
     readings = frame(spark, "k bigint, t string, n double, at timestamp", rows)
-    assert tuples(most_frequent(readings, "k", ["t", "n"], latest="at")) == expected
+    assert tuples(most_frequent(readings, "k", ["t", "n"], ["at"], max_held)) == expected
 
 
 @pytest.mark.parametrize("merge_edges", [1, 10_000])

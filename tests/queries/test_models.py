@@ -8,7 +8,7 @@ import pytest
 
 from hearthline.queries.valuation import formula_model_holdout
 from tests import brute_force
-from tests.helpers import as_frame, assert_same_rows
+from tests.helpers import as_frame, assert_same_rows, utc
 
 FORMULAS = {
     "complex": [
@@ -30,6 +30,16 @@ def fit(rows: pd.DataFrame, terms: list[tuple], trains) -> tuple[np.ndarray, int
     return brute_force.least_squares(brute_force.design_matrix(rows, terms), rows.price, trains)
 
 
+def valuation_fit(rows: pd.DataFrame, trains: pd.Series) -> np.ndarray:
+    inputs = rows.assign(
+        local=rows.rate * rows.sqft.replace(0, np.nan),
+        age=rows.building_age.fillna(rows.building_age[trains].mean()),
+        access=rows.waterfront.fillna("").str.contains("Access:"),
+    )
+    terms = [(None, []), ("local", ["style"]), (None, ["garage"]), ("bathrooms", []), ("age", []), ("access", [])]
+    return fit(inputs, terms, trains)[0]
+
+
 @pytest.fixture(scope="module")
 def features(results):
     rows = results.by_sql("formula_model_features")
@@ -40,11 +50,7 @@ def features(results):
 def valued(results):
     rows = results.by_sql("homes_to_value").merge(results.by_sql("neighbour_rates")[["row_no", "rate"]])
     sold = rows.row_role == "sold"
-    rows["local"] = rows.rate * rows.sqft.replace(0, np.nan)
-    rows["age"] = rows.building_age.fillna(rows.building_age[sold].mean())
-    rows["access"] = rows.waterfront.fillna("").str.contains("Access:")
-    terms = [(None, []), ("local", ["style"]), (None, ["garage"]), ("bathrooms", []), ("age", []), ("access", [])]
-    rows["pred_price"] = fit(rows, terms, sold)[0]
+    rows["pred_price"] = valuation_fit(rows, sold)
     rows = brute_force.value_scores(rows[~sold & (rows.pred_price < 1.5e6)], "pred_price")
 
     place = rows.postal_first.map(DISTRICTS).fillna(rows.city)
@@ -78,6 +84,29 @@ def test_valuation(results, valued):
     assert_same_rows(results["value_open_listings"], valued[columns], absolute=1e-4)
 
 
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_backtest(results, exclude_self):
+    rows = results.by_sql("homes_to_value").query("row_role == 'sold'")
+    rows = rows.merge(results.by_sql("valuation_rows")[["row_no", "lat", "lon"]])
+    trains = rows.datetime < utc("2020-08-10 14:00")
+    sales = rows[trains].dropna(subset=["lat", "lon", "per_sqft"])
+    ids, spots, rates = sales.row_no.to_numpy(), sales[["lat", "lon"]].to_numpy(), sales.per_sqft.to_numpy()
+
+    def neighbour_rate(row) -> float:
+        others = (ids != row.row_no) | (not exclude_self)
+        apart = np.linalg.norm((spots[others] - [row.lat, row.lon]) / spots.std(axis=0, ddof=1), axis=1)
+        return brute_force.inverse_distance_mean(apart, rates[others], max(1, trains.sum() * 3 // 100))
+
+    rows["rate"] = rows.dropna(subset=["lat", "lon"]).apply(neighbour_rate, axis=1)
+    for level in (rows.postal_first.fillna(""), rows.area.fillna("")):
+        rows["rate"] = rows.rate.fillna(level.map(rows.per_sqft[trains].groupby(level).mean()))
+    miss = (valuation_fit(rows, trains) - rows.price)[~trains]
+    counts = {"exclude_self": exclude_self, "n": len(miss), "n_valued": miss.count()}
+    errors = {"bias": miss.mean(), "mae": miss.abs().mean(), "rmse": (miss**2).mean() ** 0.5}
+    found = results.frame("valuation_backtest")
+    assert_same_rows(found[found.exclude_self == exclude_self], [counts | errors], rel=1e-7)
+
+
 def test_listing_table(results, valued):
     assert_same_rows(results["listing_table"], valued[SHOWN])
 
@@ -106,6 +135,11 @@ def test_formula_models(results, features):
     assert_same_rows(results["formula_price_models"], brute_force.value_scores(offered, "complex_pred"), 1e-7, 1e-4)
 
 
+def test_formula_models_fitted_to_everything(results, features):
+    fitted = {f"{name}_pred": fit(features, terms, features.row_no.notna())[0] for name, terms in FORMULAS.items()}
+    assert_same_rows(results["formula_model_fitted"], features[["row_no", "status", "price"]].assign(**fitted), 1e-7)
+
+
 def test_formula_model_quality(results, features):
     expected = []
     for name, terms in FORMULAS.items():
