@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     pages = command("add-pages", "append fetched pages for the next daily run", _add_pages)
     pages.add_argument("pages", help="a Parquet file or folder")
 
-    scheduled = command("daily", "extract, retry, load and report", lambda w, o: daily.run_daily(w.spark, w.root, o.as_of))
+    scheduled = command("daily", "extract, retry, load and report", _daily)
     scheduled.add_argument("--as-of", **as_of)
 
     loading = command("load", "load the drop folder into the store", _load)
@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     migration.add_argument("--minimum-rows", type=int, default=migrate.MINIMUM_ROWS)
     migration.add_argument("--null-marker", default=UNUSED_NULL_MARKER, help="a text that stands for null, such as NA")
 
+    command("upsert", "merge the pending files' attributes into the stored properties", _upsert)
     command("audit", "check the store's keys and links", lambda w, _: maintain.audit_store(w))
     command("repair", "remove rows with null or repeated keys", lambda w, _: maintain.repair_keys(w))
     command("refresh-geocodes", "look up addresses without coordinates again", _refresh_geocodes)
@@ -80,6 +81,10 @@ def _add_pages(workspace: Workspace, options: argparse.Namespace) -> None:
     workspace.pages.append(workspace.spark.read.parquet(options.pages))
 
 
+def _daily(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    return daily.run_daily(workspace.spark, workspace.root, options.as_of)
+
+
 def _load(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     return load.load_drop_folder(workspace, reprocess=options.reprocess).rows_added.orderBy("source_file", "table_name")
 
@@ -90,7 +95,12 @@ def _watch(workspace: Workspace, options: argparse.Namespace) -> None:
 
 
 def _migrate(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
-    return migrate.migrate(workspace, options.listings_csv, options.postal_csv, options.minimum_rows, options.null_marker)
+    files = options.listings_csv, options.postal_csv
+    return migrate.migrate(workspace, *files, options.minimum_rows, options.null_marker)
+
+
+def _upsert(workspace: Workspace, _options: argparse.Namespace) -> DataFrame:
+    return maintain.upsert_properties(workspace, load.clean_drop_folder(workspace)).groupBy("merge_action").count()
 
 
 def _refresh_geocodes(workspace: Workspace, _options: argparse.Namespace) -> DataFrame:

@@ -41,7 +41,8 @@ def most_frequent(
         .groupBy(key)
         .agg(F.expr("map_from_entries(collect_list(struct(position, value))) AS best"))
     )
-    picks = (f"best[{index}].{slot} AS `{column}`" for index, (column, slot) in enumerate(_slots(rows, columns).items()))
+    slots = _slots(rows, columns)
+    picks = (f"best[{position}].{slots[column]} AS `{column}`" for position, column in enumerate(columns))
     counted = lookup(crowded, winners, [key], nulls_match=True).selectExpr(key, *picks, *greatest)
     return in_memory(ordinary).unionByName(counted)
 

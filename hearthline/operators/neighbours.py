@@ -41,7 +41,8 @@ class Neighbours:
         """
         schema = "x double, y double, site_x double, site_y double, distance double"
         answer = partial(_nearest_sites, k=k, scale=self.scale)
-        near = search_sites(_places(queries), self.sites, Reach([k], self.scale), answer, schema, self.layout)
+        places = queries.select(*XY).dropna().distinct()
+        near = search_sites(places, self.sites, Reach([k], self.scale), answer, schema, self.layout)
 
         # Points of one site are equally far from everything, so only its k lowest ids can ever be chosen.
         contenders = _numbered(self.points, ["id"], k).selectExpr("x AS site_x", "y AS site_y", "id", "value")
@@ -58,20 +59,20 @@ class Neighbours:
         When k is a share of all points, pairing would be quadratic. So beyond ``layout.shared_sites``
         locations, small groups of distant points count as one heavier point; none is left out.
         """
-        own = F.lit(None).cast("double") if own_value is None else own_value
-        others_here = F.try_divide(F.col("total") - F.coalesce(own, F.lit(0)), F.col("n") - own.isNotNull().cast("int"))
-        placed = lookup(queries, self.sites, XY).select(*queries.columns, others_here.alias("_here"))
+        asking = queries.withColumn("_own", F.lit(None).cast("double") if own_value is None else own_value)
+        places = asking.dropna(subset=XY).groupBy(*XY).agg(F.expr("max(int(_own IS NOT NULL)) AS left_out"))
+        places = places.join(self.sites, XY, "left")
 
         reach = Reach([k + 1 for k in ks], self.scale, BOX_SHARE, BOX_ANGLE)
         schema = "x double, y double, means array<double>"
         answer = partial(_means_around, ks=list(ks), scale=self.scale)
-        around = search_sites(_places(placed.where("_here IS NULL")), self.sites, reach, answer, schema, self.layout)
-        means = F.expr(f"IF(_here IS NULL, means, array_repeat(_here, {len(ks)}))")
-        return lookup(placed, around, XY).withColumn("means", means).drop("_here")
+        alone = places.where("n IS NULL OR n = left_out").select(*XY)
+        around = search_sites(alone, self.sites, reach, answer, schema, self.layout)
 
-
-def _places(queries: DataFrame) -> DataFrame:
-    return queries.select(*XY).where("x IS NOT NULL AND y IS NOT NULL").distinct()
+        known = places.join(around, XY, "left").selectExpr(*XY, "n AS _n", "total AS _total", "means")
+        here = "try_divide(_total - coalesce(_own, 0), _n - int(_own IS NOT NULL))"
+        means = F.expr(f"IF({here} IS NULL, means, array_repeat({here}, {len(ks)}))")
+        return lookup(asking, known, XY).withColumn("means", means).drop("_own", "_n", "_total")
 
 
 def _numbered(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:

@@ -121,7 +121,7 @@ def model_quality(features: DataFrame) -> DataFrame:
     training_sets = {"sold": sales(features), "everything": features}
     trials = list(product(MODELS, training_sets))
     models = side_by_side(spark, *(partial(train, name, training_sets[rows]) for name, rows in trials))
-    figures = [(*trial, model.n, model.rank, model.rmse, model.aic) for trial, model in zip(trials, models, strict=True)]
+    figures = [(*trial, fit.n, fit.rank, fit.rmse, fit.aic) for trial, fit in zip(trials, models, strict=True)]
     return literal_rows(spark, figures, QUALITY_REPORT)
 
 

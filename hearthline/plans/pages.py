@@ -51,13 +51,13 @@ def page_records(pages: DataFrame, site_suffix: str = SITE_SUFFIX) -> DataFrame:
 
     parsed = runs.withColumn("parts", page_parts("html")).drop("html")
     titled = parsed.withColumn("title", clean_title(F.col("parts.title"), site_suffix))
-    judged = titled.join(earliest.selectExpr("fetch_id", "true AS counts"), "fetch_id", "left").withColumn(
+    classed = titled.join(earliest.selectExpr("fetch_id", "true AS counts"), "fetch_id", "left").withColumn(
         "outcome", F.when(F.isnull("counts"), SKIPPED).when(failed_to_load(F.col("title")), FAILED).otherwise(SCRAPED)
     )
 
     scraped = F.col("outcome") == SCRAPED
     cells = F.concat(F.array(format_scrape_time("fetched_at"), "title", "url", "description"), "field_texts")
-    return judged.select(
+    return classed.select(
         "fetch_id",
         "fetched_at",
         "source_file",

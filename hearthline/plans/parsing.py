@@ -5,6 +5,7 @@ query does not use. Rejected lines pass through with nulls. Only the postal look
 """
 
 from collections.abc import Collection, Iterable
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +32,15 @@ TEXT_COLUMNS = tuple(fields.TEXT_LABELS.values())
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Repair and split each ``raw_line``. Adds its ``verdict`` and, if that is 'ok', its cells."""
+    # Generating the single row stops Spark from copying the repairs into every later filter.
+    return lines.select("*", F.inline(F.array(_split_line()))).selectExpr("* EXCEPT (_parts)", "_parts.*")
+
+
+@cache
+def _split_line() -> Column:
     raw_line = F.col("raw_line")
 
-    def judge(cells: Column, time: Column) -> Column:
+    def classify(cells: Column, time: Column) -> Column:
         title, url, description = (F.get(cells, index) for index in range(1, FIXED_CELLS))
         verdict = (
             F.when(~raw_line.rlike("[A-Za-z]"), NO_LETTERS)
@@ -53,9 +60,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     unquoted = F.when(raw_line.contains('"'), F.replace(raw_line, F.lit('"'))).otherwise(raw_line)
     repaired = F.regexp_replace(unquoted, OLD_DELIMITER, "\t$1")
     trimmed = F.transform(F.split(repaired, "\t"), lambda cell: F.trim(cell))
-    judged = using(trimmed, lambda cells: using(parse_scrape_time(F.get(cells, 0)), lambda time: judge(cells, time)))
-    # Generating the single row stops Spark from copying the repairs into every later filter.
-    return lines.select("*", F.inline(F.array(judged))).selectExpr("* EXCEPT (_parts)", "_parts.*")
+    return using(trimmed, lambda cells: using(parse_scrape_time(F.get(cells, 0)), lambda time: classify(cells, time)))
 
 
 def accepted(lines: DataFrame) -> DataFrame:
@@ -76,30 +81,36 @@ def with_text_fields(lines: DataFrame, columns: Collection[str] = TEXT_COLUMNS)
 
 def with_number_fields(lines: DataFrame) -> DataFrame:
     """Add the amounts, measures and the list date, and the days on the market that follow from it."""
+    for columns in _number_steps():
+        lines = lines.withColumns(columns)
+    measures = _elements("_measures", fields.NUMBER_LABELS.values())
+    return lines.selectExpr("* EXCEPT (_fields, _measures, _others, _amounts)", *measures)
+
+
+@cache
+def _number_steps() -> list[dict[str, Column]]:
+    """Columns to add, each step using those before it."""
     measured, others = fields.NUMBER_LABELS, fields.OTHER_LABELS
-    place = {column: index for index, column in enumerate(others.values())}
-    picked = lines.withColumn("_fields", fields.mentioning("field_texts", [*measured, *others])).withColumns(
+    field = {column: F.get("_others", index) for index, column in enumerate(others.values())}
+    amount = {column: F.get("_amounts", index) for index, column in enumerate(others.values())}
+    return [
+        {"_fields": fields.mentioning("field_texts", [*measured, *others])},
         {
             "_measures": F.transform(fields.last_labelled("_fields", measured, measured), number_in),
             "_others": fields.last_containing("_fields", others),
-        }
-    )
-    read = picked.withColumns(
+        },
         {
-            "_amounts": F.transform("_others", lambda field: money_in(field)),
-            "assessment_year": first_match(F.get("_others", place["assessment"]), r"(?<=\()\d{4}(?=\))").cast("int"),
-            "list_date": first_match(F.get("_others", place["list_date"]), r"20\d\d-\d\d-\d\d").try_cast("date"),
-        }
-    )
-    derived = {
-        "price": repair_price(F.get("_amounts", place["price"])),
-        "days_on_market": F.datediff(utc_date("datetime"), "list_date"),
-    }
-    return read.withColumns(derived).selectExpr(
-        "* EXCEPT (_fields, _measures, _others, _amounts)",
-        *(f"_amounts[{place[column]}] AS {column}" for column in ["assessment", "condo_fee"]),
-        *_elements("_measures", measured.values()),
-    )
+            "_amounts": F.transform("_others", lambda text: money_in(text)),
+            "assessment_year": first_match(field["assessment"], r"(?<=\()\d{4}(?=\))").cast("int"),
+            "list_date": first_match(field["list_date"], r"20\d\d-\d\d-\d\d").try_cast("date"),
+        },
+        {
+            "price": repair_price(amount["price"]),
+            "assessment": amount["assessment"],
+            "condo_fee": amount["condo_fee"],
+            "days_on_market": F.datediff(utc_date("datetime"), "list_date"),
+        },
+    ]
 
 
 def _elements(array: str, columns: Iterable[str]) -> list[str]:

@@ -199,8 +199,9 @@ def backtest(store: StoreState, cutoff: datetime) -> DataFrame:
 
     def errors(exclude_self: bool) -> DataFrame:
         misses = predict_open(rows, exclude_self=exclude_self).selectExpr("pred_price - price AS miss")
+        counts = ["count(*) AS n", "count(miss) AS n_valued"]
         figures = ["avg(miss) AS bias", "avg(abs(miss)) AS mae", "sqrt(avg(miss * miss)) AS rmse"]
-        return misses.selectExpr(f"{exclude_self} AS exclude_self", "count(*) AS n", "count(miss) AS n_valued", *figures)
+        return misses.selectExpr(f"{exclude_self} AS exclude_self", *counts, *figures)
 
     with_self, without_self = side_by_side(rows.sparkSession, partial(errors, False), partial(errors, True))
     return with_self.unionByName(without_self)

@@ -6,7 +6,7 @@ WITH repaired AS (
            regexp_replace(before_link, ',([A-Z,])', chr(9) || '\1', 'g') AS line,
            [trim(cell, ' ') FOR cell IN string_split(line, chr(9))] AS cells
     FROM scrape_lines
-), judged AS (
+), classed AS (
     SELECT *,
            CASE WHEN NOT regexp_matches(line, '[A-Za-z]') THEN 'no_letters'
                 WHEN NOT regexp_full_match(cells[1], '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?')
@@ -22,4 +22,4 @@ SELECT line_id, source_file, verdict,
        CASE WHEN verdict = 'ok' THEN nullif(cells[3], '') END AS url,
        CASE WHEN verdict = 'ok' THEN nullif(cells[4], '') END AS description,
        CASE WHEN verdict = 'ok' THEN [cell FOR cell IN cells[5:] IF cell != ''] END AS field_texts
-FROM judged
+FROM classed

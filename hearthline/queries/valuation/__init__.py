@@ -48,7 +48,9 @@ def value_open_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valued(spark, data_dir).select("row_no", "pid", "price", "pred_price", "xsv", "xsv_pct", "xsv_z")
 
 
-def valuation_backtest(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+def valuation_backtest(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = 28
+) -> DataFrame:
     """The valuation's error on the last four weeks of sales when it is trained on the sales before them."""
     return valuation.backtest(Snapshot(spark, data_dir).store_state(), as_of - timedelta(days=days))
 

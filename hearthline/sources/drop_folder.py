@@ -49,13 +49,10 @@ class DropFolder:
         text = self.location.spark.read.schema("value string").text(paths, lineSep="\n")
         return with_line_places(_with_origin(text))
 
-    def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The lines of ``.csv`` runs as they arrive. Apply ``with_line_places`` to each batch."""
-        reader = self.location.make_folder().spark.readStream.option("lineSep", "\n")
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        text = reader.text(self.location.path, pathGlobFilter="{listings_*.csv,part-*}", recursiveFileLookup=True)
-        return _with_origin(text)
+    def stream(self) -> DataFrame:
+        """The lines of ``.csv`` runs as they arrive, each run in one batch. Apply ``with_line_places`` to batches."""
+        reader = self.location.make_folder().spark.readStream.option("pathGlobFilter", "{listings_*.csv,part-*}")
+        return _with_origin(reader.text(self.location.path, lineSep="\n", recursiveFileLookup=True))
 
     def mark_done(self, names: Iterable[str]) -> None:
         for name in names:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self.file_system.listStatus(self.hadoop_path))
 
+    def names_from_last(self, glob: str) -> Iterator[str]:
+        """The matching names in descending order. Only those that are asked for are fetched from the JVM."""
+        entries = self.file_system.globStatus((self / glob).hadoop_path) or []
+        return (entries[index].getPath().getName() for index in reversed(range(len(entries))))
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()

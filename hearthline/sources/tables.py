@@ -7,7 +7,7 @@ Replaced and unfinished folders are left where they are. One job at a time may w
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,7 +49,7 @@ class CommitFolder:
     def live(self) -> list[Commit]:
         """The commits that make up the current state, oldest first."""
         commits = []
-        for commit in filter(Commit.finished, reversed(self._started())):
+        for commit in filter(Commit.finished, self._started()):
             commits.append(commit)
             if commit.kind != APPEND:
                 break
@@ -57,17 +57,17 @@ class CommitFolder:
 
     def version(self) -> int:
         """A number that rises with every finished write."""
-        return next((commit.number for commit in reversed(self._started()) if commit.finished()), 0)
+        return next((commit.number for commit in self._started() if commit.finished()), 0)
 
     def find(self, tag: str) -> Commit | None:
         """The finished write with this tag, even if it has been replaced since."""
-        return next((commit for commit in self._started() if commit.tag == tag and commit.finished()), None)
+        return next((commit for commit in self._started(f".{tag}") if commit.tag == tag and commit.finished()), None)
 
     def commit(self, kind: str, write: Callable[[Location], object], tag: str | None = None) -> Commit:
         """Let ``write`` fill the next folder, unless a write with this tag has already finished."""
         if tag and (earlier := self.find(tag)):
             return earlier
-        number = max((commit.number for commit in self._started()), default=0) + 1
+        number = next((commit.number for commit in self._started()), 0) + 1
         name = f"{number:08d}.{kind}.{tag}" if tag else f"{number:08d}.{kind}"
         if not FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
@@ -76,9 +76,10 @@ class CommitFolder:
         (location / MARKER).write_text("")
         return Commit(number, kind, tag, location)
 
-    def _started(self) -> list[Commit]:
-        matches = filter(None, map(FOLDER_NAME.fullmatch, self.location.names()))
-        return [Commit(int(match[1]), match[2], match[3], self.location / match[0]) for match in matches]
+    def _started(self, ending: str = "") -> Iterator[Commit]:
+        """All writes, finished or not, newest first."""
+        matches = filter(None, map(FOLDER_NAME.fullmatch, self.location.names_from_last(f"[0-9]*{ending}")))
+        return (Commit(int(match[1]), match[2], match[3], self.location / match[0]) for match in matches)
 
 
 class Table(CommitFolder):

@@ -40,5 +40,5 @@ def open_failures(pages: DataFrame, folder: Location) -> StreamJob:
         return quarantine.read().groupBy("url").agg(*map(F.expr, [*figures, "max(last_success) AS last_success"]))
 
     titled = pages.withColumn("title", clean_title(page_title("html")))
-    judged = titled.select("url", "fetched_at", failed_to_load(F.col("title")).alias("failed"))
-    return StreamJob(judged, folder, handle, per_link)
+    outcomes = titled.select("url", "fetched_at", failed_to_load(F.col("title")).alias("failed"))
+    return StreamJob(outcomes, folder, handle, per_link)

@@ -13,7 +13,7 @@ from hearthline.sources.workspace import Workspace
 from hearthline.streaming.job import StreamJob
 
 
-def scrape_ingest(workspace: Workspace, max_files_per_batch: int | None = None) -> StreamJob:
+def scrape_ingest(workspace: Workspace) -> StreamJob:
     """Watch the drop folder and load each pending file once, however old its lines are.
 
     The checkpoint remembers which files were read, so they keep their names. A batch that is
@@ -34,4 +34,4 @@ def scrape_ingest(workspace: Workspace, max_files_per_batch: int | None = None)
         return located.drop("row_no", "days_on_market", "osm_id")
 
     folder = workspace.root / "streams" / "scrape_ingest"
-    return StreamJob(parse_lines(drop_folder.stream(max_files_per_batch)), folder, handle, appended_readings)
+    return StreamJob(parse_lines(drop_folder.stream()), folder, handle, appended_readings)

@@ -71,7 +71,8 @@ def current_listings(readings: DataFrame, folder: Location) -> StreamJob:
 
 def market_events(readings: DataFrame, folder: Location, properties: DataFrame) -> StreamJob:
     """Keep the first and last sight of each status and price, correcting them when an earlier reading arrives."""
-    listings = materialize(market.metro_listings(properties).where("prop_type IS NOT NULL").select("prop_id", "loc_bin"))
+    typed = market.metro_listings(properties).where("prop_type IS NOT NULL")
+    listings = materialize(typed.select("prop_id", "loc_bin"))
     sightings = (
         readings.where("prop_id IS NOT NULL AND datetime IS NOT NULL AND status IS NOT NULL")
         .groupBy(*market.STATE)

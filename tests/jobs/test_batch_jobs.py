@@ -33,7 +33,8 @@ def fetch(time: str, link: int, html: str | None, run_no: int = 0) -> dict:
 
 
 def test_a_load_stopped_at_each_step_ends_with_every_row_once(spark, workspace, stopped_at):
-    workspace.properties.replace(table(spark, "listing_properties", [{"prop_id": 10, "address": ELM, "mls_no": 710012300}]))
+    stored = {"prop_id": 10, "address": ELM, "mls_no": 710012300}
+    workspace.properties.replace(table(spark, "listing_properties", [stored]))
     hit = {"address_norm": f"{ELM}, NS, Canada", "coords": {"lat": 44.6}, "osm_id": 1, "osm_displayname": "Canada"}
     workspace.gazetteer.replace(table(spark, "gazetteer", [hit]))
     drop_files(
@@ -142,7 +143,7 @@ def test_retries_deliver_recoveries_and_archive_each_line_once(spark, workspace,
 
 
 def test_daily_runs_resume_after_stops_and_take_only_new_pages(spark, workspace, stopped_at, capsys):
-    friday = [fetch("2020-09-04 05:00", 1, page()), fetch("2020-09-04 05:01", 2, None), fetch("2020-09-04 05:02", 3, "")]
+    friday = [fetch("2020-09-04 05:00", 1, page()), fetch("2020-09-04 05:01", 2, None), fetch("2020-09-04", 3, "")]
     saturday = [fetch("2020-09-05 05:00", 2, page(UNIT, 710099900)) | {"fetch_id": 4}]
 
     def run(as_of: str) -> list[int]:

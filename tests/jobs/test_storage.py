@@ -78,7 +78,8 @@ def test_lines_end_at_line_feeds_with_or_without_a_carriage_return(workspace):
 
 def test_csv_files_keep_every_value(spark, folder):
     # Made-up texts with everything that CSV dialects trip over.
-    texts = ["", None, " padded ", 'say "hi", ok', "two\nlines", "dos\r\nline", "cr\r", "back\\slash\\", "NA", "#x", "🏡"]
+    texts = ["", None, " padded ", 'say "hi", ok', "two\nlines", "dos\r\nline", "cr\r"]
+    texts += ["back\\slash\\", "NA", "#x", "🏡"]
     schema = struct(text=TEXT, number=DOUBLE, time=TIME)
     rows = frame(spark, schema, [(text, 0.1 + 0.2, utc("2020-03-08 02:30:00.000001")) for text in texts])
     write_csv(rows.repartition(2), (folder / "csv").path)

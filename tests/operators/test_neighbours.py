@@ -32,8 +32,8 @@ def distances_from(points: pd.DataFrame, query) -> np.ndarray:
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_nearest_points_are_exact(spark, layout):
     points = town(600)
-    queries = pd.concat([points[150:260][["x", "y"]], points[150:260][["x", "y"]] + 0.01])
-    queries = pd.concat([queries, pd.DataFrame({"x": [-90.0, None], "y": 50.0})], ignore_index=True).reset_index(names="q")
+    spots, strays = points[150:260][["x", "y"]], pd.DataFrame({"x": [-90.0, None], "y": 50.0})
+    queries = pd.concat([spots, spots + 0.01, strays], ignore_index=True).reset_index(names="q")
     expected = []
     for query in queries.dropna().itertuples():
         nearest = points.assign(distance=distances_from(points, query)).sort_values(["distance", "id"])[:10]
@@ -60,4 +60,5 @@ def test_means_over_merged_distant_points_are_within_half_a_percent(spark):
     for query in as_frame(sales.with_means(from_pandas(spark, queries), ks, own_value=F.col("value"))).itertuples():
         others = (points.id != query.id).to_numpy()
         apart, values = distances_from(points, query)[others], points.value.to_numpy()[others]
-        assert list(query.means) == pytest.approx([brute_force.inverse_distance_mean(apart, values, k) for k in ks], 5e-3)
+        exact = [brute_force.inverse_distance_mean(apart, values, k) for k in ks]
+        assert list(query.means) == pytest.approx(exact, rel=5e-3)

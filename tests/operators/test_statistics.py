@@ -1,4 +1,4 @@
-"""Quantiles, least squares, smoothing and clustering, with the size bounds set low enough to take the large-data path."""
+"""Quantiles, least squares, smoothing and clustering, with size bounds low enough for the large-data paths to run."""
 
 import numpy as np
 import pandas as pd
@@ -48,7 +48,8 @@ def test_robust_scores_are_null_without_spread(spark):
 def test_predictions_exist_exactly_where_training_determines_them(spark):
     # In training, twice is always 2x and spare is always 0.
     schema = "level string, x double, twice double, spare double, y double"
-    training = [(level, x, 2 * x, 0.0, base + 3 * x) for level, base in [("a", 1), ('"b.', 10)] for x in (1.0, 2.0, 4.0)]
+    bases = {"a": 1, '"b.': 10}
+    training = [(level, x, 2 * x, 0.0, base + 3 * x) for level, base in bases.items() for x in (1.0, 2.0, 4.0)]
     terms = [Term(by=("level",)), Term("x"), Term("twice"), Term("spare")]
     model = fit_least_squares(frame(spark, schema, [*training, (None, 1.0, 5.0, 5.0, 5.0)]), "y", terms)
     assert (model.n, model.rank, model.rmse, model.aic) == (6, 3, 0.0, None)
@@ -92,7 +93,8 @@ def test_curves_from_merged_cells_stay_close_despite_a_stray_time(spark, random)
 
 
 def test_a_curve_needs_three_different_times(spark):
-    rows = frame(spark, "k string, t timestamp, v double", [("a", utc(f"2020-01-0{1 + n % 3}"), 1.0) for n in range(30)])
+    readings = [("a", utc(f"2020-01-0{1 + n % 3}"), 1.0) for n in range(30)]
+    rows = frame(spark, "k string, t timestamp, v double", readings)
     assert set(tuples(smooth_curves(rows, "k", "t", "v", 0.75, 5), "fitted")) == {(None,)}
 
 
@@ -104,7 +106,7 @@ def test_elected_medoids_are_nearly_the_best_and_repeatable(spark, random):
     numbers, labels = (traits.mask(random.random(traits.shape) < [0.1, 0.1, 0]) for traits in (numbers, labels))
     rows = from_pandas(spark, pd.concat([numbers, labels], axis=1).reset_index(names="key"))
 
-    population, again = (Population(dealt, "key", list(numbers), list(labels), 64) for dealt in (rows, rows.repartition(3)))
+    population, again = (Population(r, "key", list(numbers), list(labels), 64) for r in (rows, rows.repartition(3)))
     medoids = population.medoids(4)
     assert population.delegates.num_rows <= 64 and sum(population.delegates["weight"].to_pylist()) == 900
     assert medoids["id"] == again.medoids(4)["id"]

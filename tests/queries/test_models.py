@@ -69,7 +69,8 @@ def offers(results, features):
     """The listings still for sale by ``row_no``, and the table of their distances."""
     rows = features[features.row_no.isin(results.by_sql("still_for_sale").row_no)]
     rows = rows.merge(results.by_sql("metro_readings"), on="row_no", suffixes=("", "_stored")).sort_values("row_no")
-    rows = rows.assign(rate=rows.price / rows.sqft_mla.replace(0, np.nan), on_peninsula=rows.loc_bin == "Halifax Peninsula")
+    rows["rate"] = rows.price / rows.sqft_mla.replace(0, np.nan)
+    rows["on_peninsula"] = rows.loc_bin == "Halifax Peninsula"
     numbers = rows[["rate", "bedrooms", "bathrooms", "sqft_mla", "parcel_size", "building_age"]]
     return rows.row_no.to_numpy(), brute_force.gower(numbers, rows[CATEGORIES])
 
@@ -129,7 +130,8 @@ def test_street_watch(results, valued):
 
 
 def test_formula_models(results, features):
-    predictions = {f"{name}_pred": fit(features, terms, features.status == "Sold")[0] for name, terms in FORMULAS.items()}
+    sold = features.status == "Sold"
+    predictions = {f"{name}_pred": fit(features, terms, sold)[0] for name, terms in FORMULAS.items()}
     rows = features[["row_no", "pid", "area", "price"]].assign(**predictions)
     offered = rows[rows.row_no.isin(results.by_sql("still_for_sale").row_no)]
     assert_same_rows(results["formula_price_models"], brute_force.value_scores(offered, "complex_pred"), 1e-7, 1e-4)

@@ -25,7 +25,8 @@ def test_page_records(results, extracted):
 def test_retries(results, extracted):
     day_of = {fetch["fetch_id"]: fetch["fetched_at"].date() for fetch in results.stored("listing_pages")}
     earliest = {(row["url"], day_of[row["fetch_id"]]): row for row in reversed(extracted)}
-    log = Counter((row["failed_on"], row["url"].strip(" ")) for row in results.stored("failed_urls") if not row["archived"])
+    open_lines = [row for row in results.stored("failed_urls") if not row["archived"]]
+    log = Counter((row["failed_on"], row["url"].strip(" ")) for row in open_lines)
     expected = []
     for (day, url), times in log.items():
         route = "cutsheet" if "cutsheet" in url else "property" if "property" in url else "unknown"
@@ -55,7 +56,10 @@ def test_open_failures(results):
 def test_daily_run_loads_the_scraped_records_as_further_files(results, extracted, tmp_path):
     tables = {name: pq.read_table(f"{results.data_dir}/{name}.parquet") for name in TABLES}
     texts = [text for row in extracted if row["record_line"] for text in row["record_line"].split("\n")]
-    lines = [{"line_id": 10**9 + n, "source_file": "listings_209901010.csv", "raw_line": t} for n, t in enumerate(texts)]
+    lines = [
+        {"line_id": number, "source_file": "listings_209901010.csv", "raw_line": text}
+        for number, text in enumerate(texts, start=10**9)
+    ]
     tables["scrape_lines"] = pa.Table.from_pylist(results.stored("scrape_lines") + lines)
     loaded = records(by_sql("load_scrape_files", write_snapshot(tmp_path, tables)))
 

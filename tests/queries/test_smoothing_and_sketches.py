@@ -38,7 +38,8 @@ def test_price_change_curves(results):
         micros = rows.datetime.astype("int64").to_numpy()
         for point_no in range(80):
             second = (int(micros.min()) + int(np.ptp(micros)) * point_no // 79) // 10**6
-            change = brute_force.loess((micros - second * 10**6)[:, None] / 1e6, rows.price_change.values, len(rows) * 3 // 4)
+            offsets = (micros - second * 10**6)[:, None] / 1e6
+            change = brute_force.loess(offsets, rows.price_change.values, len(rows) * 3 // 4)
             expected.append((status, point_no, pd.Timestamp(second, unit="s", tz="UTC"), change))
     columns = ["status", "point_no", "at_time", "smooth_change"]
     assert_same_rows(results["price_change_smooth"], pd.DataFrame(expected, columns=columns), 1e-6, 1e-8)
@@ -77,6 +78,7 @@ def test_estimated_listings_are_within_five_percent(results):
     assert sorted(rows.week_start) == sorted(week.unique())
     for row in rows.itertuples():
         assert row.n_readings == (week == row.week_start).sum()
-        for estimate, seen in [(row.n_listings, week == row.week_start), (row.n_listings_to_date, week <= row.week_start)]:
+        this_week, to_date = week == row.week_start, week <= row.week_start
+        for estimate, seen in [(row.n_listings, this_week), (row.n_listings_to_date, to_date)]:
             true = readings.prop_id[seen].nunique()
             assert abs(estimate - true) <= max(2, 0.05 * true)

@@ -11,6 +11,7 @@ from tests.helpers import all_queries, assert_same_rows, by_sql, records, utc
 from tests.queries.conftest import Results
 
 ANALYSES = [name for name, query in all_queries().items() if query.__module__.endswith(("market", "valuation"))]
+FIXED_ROWS = {"daily_run": 6, "formula_model_quality": 4, "price_surface": 201**2, "valuation_backtest": 2}
 
 
 @pytest.fixture(scope="module")
@@ -22,9 +23,9 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def twins(spark, tmp_path_factory):
     """Two equal homes at one address, of which one is sold."""
-    home = {"address": "1 Elm Street", "loc_bin": "Dartmouth", "prop_type": "Condominium", "list_date": date(2020, 9, 1)}
+    home = {"address": "1 Elm Street", "loc_bin": "Dartmouth", "prop_type": "Condominium"}
     home |= {"sqft_mla": 1000.0, "sqft_tla": 1000.0, "bathrooms": 1.0, "building_age": 5.0, "parcel_size": 1.0}
-    home |= {"style": "Detached", "garage": "TRUE"}
+    home |= {"style": "Detached", "garage": "TRUE", "list_date": date(2020, 9, 1)}
     seen = {"datetime": utc("2020-09-03 10:00:00")}
     rows = {
         "listing_properties": [home | {"prop_id": n, "pid": n, "mls_no": n} for n in (1, 2)],
@@ -41,10 +42,13 @@ def twins(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", all_queries())
 def test_empty_tables(empty, name):
-    if has_sql(name):
+    if name == "migrate_legacy_store":
+        with pytest.raises(ValueError, match="has 0 rows"):
+            empty.frame(name)
+    elif has_sql(name):
         assert_same_rows(empty[name], by_sql(name, empty.data_dir))
     else:
-        assert empty[name].num_rows == {"daily_run": 6, "formula_model_quality": 4, "price_surface": 201**2}.get(name, 0)
+        assert empty[name].num_rows == FIXED_ROWS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", [name for name in ANALYSES if has_sql(name)])
