@@ -5,6 +5,9 @@ in Python, on Arrow batches. Choosing and cleaning what it finds is left to Spar
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Callable
+from functools import cache
 from html import unescape
 
 import pyarrow as pa
@@ -44,7 +47,9 @@ def page_parts(html: Column | str) -> Column:
     arrow_type = to_arrow_type(PAGE_PARTS)
 
     def read_parts(pages: pa.Array) -> pa.Array:
-        return pa.array([_parts(page or "") for page in pages.to_pylist()], arrow_type)
+        # Pages of one site repeat a handful of tags, so a batch reads the classes of each only once.
+        is_wanted = cache(_is_wanted)
+        return pa.array([_parts(page or "", is_wanted) for page in pages.to_pylist()], arrow_type)
 
     return F.arrow_udf(read_parts, PAGE_PARTS)(html)
 
@@ -53,22 +58,27 @@ def page_title(html: Column | str) -> Column:
     """The raw title alone. Reading ends where the title does."""
 
     def read_titles(pages: pa.Array) -> pa.Array:
-        return pa.array([_parts(page or "", last="title")["title"] for page in pages.to_pylist()], pa.string())
+        return pa.array([_parts(page or "", _is_wanted, "title")["title"] for page in pages.to_pylist()], pa.string())
 
     return F.arrow_udf(read_titles, TEXT)(html)
 
 
-def _parts(page: str, last: str | None = None) -> dict:
-    """Walk the tags once, up to the end of the first ``last`` element. Unclosed elements end with their parent."""
+def _parts(page: str, is_wanted: Callable[[str, str], bool], last: str | None = None) -> dict:
+    """Walk the tags once, up to the end of the first ``last`` element. Unclosed elements end with their parent.
+
+    ``texts`` gathers the stretches between tags, and an element is the span of them that it covers.
+    """
     page = OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", page)
     texts: list[str] = []
     spans: dict[str, list[list]] = {"title": [], "div": [], "li": []}
     open_elements: list[tuple[str, list]] = []
-    depth: dict[str, int] = {}
+    depth: dict[str, int] = defaultdict(int)
     position = 0
     for tag in MARKUP.finditer(page):
-        texts.append(unescape(page[position : tag.start()]))
-        position = tag.end()
+        start, end = tag.span()
+        if start > position:
+            texts.append(unescape(page[position:start]))
+        position = end
         _, content, slash, name, attributes = tag.groups()
         if name is None:
             texts.append(content or "")
@@ -76,19 +86,21 @@ def _parts(page: str, last: str | None = None) -> dict:
         name = name.lower()
         if slash:
             closed = None
-            while depth.get(name) and closed != name:
+            while closed != name and depth[name]:
                 closed, span = open_elements.pop()
                 depth[closed] -= 1
                 span[1] = len(texts)
             if closed and closed == last and not depth[closed]:
                 break
         elif name not in VOID_ELEMENTS:
-            span = [len(texts), len(texts) if attributes.endswith("/") else None]
-            if name in spans and _is_wanted(name, attributes):
+            span = [len(texts), None]
+            if name in spans and is_wanted(name, attributes):
                 spans[name].append(span)
-            if span[1] is None:
+            if attributes.endswith("/"):
+                span[1] = len(texts)
+            else:
                 open_elements.append((name, span))
-                depth[name] = depth.get(name, 0) + 1
+                depth[name] += 1
     else:
         texts.append(unescape(page[position:]))
     titles, descriptions, fields = (["".join(texts[start:end]) for start, end in found] for found in spans.values())

@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.plans.migration import province_postals
 from hearthline.session import side_by_side
 from hearthline.sources.scratch import scratch_location
 from hearthline.sources.snapshot import Snapshot
+from hearthline.sources.tables import Table
 from hearthline.sources.workspace import Workspace
 
 STORE_TABLES = ("listing_properties", "listing_updates", "geocodes")
@@ -20,16 +22,12 @@ PLAIN_FILE_NAME = r"\A[A-Za-z0-9][\w.-]{0,200}\z"
 
 
 def restore(workspace: Workspace, snapshot: Snapshot, tables: Sequence[str] = ALL_TABLES) -> Workspace:
-    """Fill a new workspace with the named tables of a snapshot, which is never changed.
+    """Fill a workspace from the named tables of a snapshot, which is never changed.
 
-    The store, the pages and the gazetteer are linked rather than copied.
+    The store, the pages and the gazetteer are linked rather than copied, so the snapshot must stay.
+    Whatever the workspace already has is left alone.
     """
-    linked = {table.name: table for table in [*workspace.store_tables, workspace.pages, workspace.gazetteer]}
-    steps = {name: partial(table.start_from, snapshot.location(name)) for name, table in linked.items()}
-    steps["postal_codes"] = lambda: workspace.postals.replace(province_postals(snapshot["postal_codes"]))
-    steps["scrape_lines"] = partial(_restore_drop_folder, workspace, snapshot)
-    steps["failed_urls"] = partial(_restore_failure_log, workspace, snapshot)
-    side_by_side(workspace.spark, *(steps[name] for name in tables))
+    side_by_side(workspace.spark, *(partial(_restore_table, workspace, snapshot, name) for name in tables))
     return workspace
 
 
@@ -38,12 +36,20 @@ def working_copy(snapshot: Snapshot, *tables: str) -> Workspace:
     return restore(Workspace(snapshot.spark, scratch_location(snapshot.spark, "workspace")), snapshot, tables)
 
 
-def _restore_drop_folder(workspace: Workspace, snapshot: Snapshot) -> None:
-    lines = snapshot["scrape_lines"].where(F.col("source_file").rlike(PLAIN_FILE_NAME))
-    workspace.drop_folder.deliver(lines, renumber=False)
-
-
-def _restore_failure_log(workspace: Workspace, snapshot: Snapshot) -> None:
-    log = snapshot["failed_urls"].selectExpr("*", "NULL::bigint AS fetch_id", "NULL::string AS run")
-    workspace.open_failures.replace(log.where("NOT archived").drop("archived"))
-    workspace.archived_failures.replace(log.where("archived").drop("archived"))
+def _restore_table(workspace: Workspace, snapshot: Snapshot, name: str) -> None:
+    linked = {table.name: table for table in [*workspace.store_tables, workspace.pages, workspace.gazetteer]}
+    if name == "scrape_lines":
+        workspace.drop_folder.deliver(snapshot[name].where(F.col("source_file").rlike(PLAIN_FILE_NAME)), renumber=False)
+    elif name == "postal_codes":
+        _fill(workspace.postals, province_postals(snapshot[name]))
+    elif name == "failed_urls":
+        log = snapshot[name].selectExpr("*", "NULL::bigint AS fetch_id", "NULL::string AS run")
+        _fill(workspace.open_failures, log.where("NOT archived").drop("archived"))
+        _fill(workspace.archived_failures, log.where("archived").drop("archived"))
+    elif not linked[name].version():
+        linked[name].start_from(snapshot.location(name))
+
+
+def _fill(table: Table, rows: DataFrame) -> None:
+    if not table.version():
+        table.replace(rows)

@@ -8,6 +8,8 @@ import pyarrow as pa
 # Distance tables are worked through in pieces of about this many cells, to stay in the CPU cache.
 PIECE_CELLS = 100_000
 
+CURVE_BITS = 31
+
 
 def matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str], dtype: type = float) -> np.ndarray:
     """The columns side by side, one row per row. Null numbers become NaN."""
@@ -26,11 +28,45 @@ def distances(a: np.ndarray, b: np.ndarray, scale: Sequence[float]) -> np.ndarra
     return np.sqrt(sum(np.square((a[:, [axis]] - b[:, axis]) / unit) for axis, unit in enumerate(scale)))
 
 
-def kth_smallest(values: np.ndarray, counts: np.ndarray, ks: Sequence[float]) -> np.ndarray:
-    """Per row and k, the k-th smallest value when column j counts ``counts[j]`` times; the largest if too few."""
-    needed = min(int(max(ks)), values.shape[1])
-    smallest = np.argpartition(values, needed - 1, axis=1)[:, :needed]
-    order = np.take_along_axis(smallest, np.take_along_axis(values, smallest, 1).argsort(axis=1), 1)
+def kth_smallest(values: np.ndarray, counts: np.ndarray, ks: Sequence) -> np.ndarray:
+    """Per row and k, the k-th smallest value when column j counts ``counts[j]`` times; the largest if too few.
+
+    A k is a number, or a column with one number per row.
+    """
+    needed = min(int(np.max(ks)), values.shape[1])
+    if 2 * needed < values.shape[1]:
+        smallest = np.argpartition(values, needed - 1, axis=1)[:, :needed]
+        order = np.take_along_axis(smallest, np.take_along_axis(values, smallest, 1).argsort(axis=1), 1)
+    else:
+        order = values.argsort(axis=1)[:, :needed]
     reached = counts[order].cumsum(axis=1)
     places = np.column_stack([(reached < k).sum(axis=1) for k in ks]).clip(max=needed - 1)
     return np.take_along_axis(values, np.take_along_axis(order, places, 1), 1)
+
+
+def cores_and_rings(
+    group: np.ndarray, points: np.ndarray, counts: np.ndarray, scale: Sequence[float], ks: Sequence[int]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per k, masks of the points that are among the k nearest for all of a group, and of those that may be for some.
+
+    A member's reach differs from that of the group's centre by no more than their distance. So in a
+    tight group only a thin ring of points needs sorting. The ring leaves room to skip one point.
+    """
+    centre = group.mean(axis=0, keepdims=True)
+    apart = distances(centre, points, scale)
+    inner, outer = kth_smallest(apart, counts, [*ks, *(k + 1 for k in ks)]).reshape(2, -1)
+    margin = 2 * distances(centre, group, scale).max() + 1e-9 * outer.max()
+    cores = [apart[0] < radius - margin for radius in inner]
+    return [(core, ~core & (apart[0] <= radius + margin)) for core, radius in zip(cores, outer, strict=True)]
+
+
+def hilbert_positions(points: np.ndarray, low: np.ndarray, high: np.ndarray, scale: Sequence[float]) -> np.ndarray:
+    """How far along a Hilbert curve through the square around ``low`` and ``high`` each point of the plane lies."""
+    step = (((high - low) / scale).max() or 1.0) * np.array(scale) / 2**CURVE_BITS
+    x, y = ((points - low) / step).clip(0, 2**CURVE_BITS - 1).astype(np.int64).T
+    along = np.zeros_like(x)
+    for bit in reversed(range(CURVE_BITS)):
+        right, upper = (x >> bit) & 1, (y >> bit) & 1
+        along = along * 4 + ((3 * right) ^ upper)
+        x, y = np.where(upper, x, y ^ -right), np.where(upper, y, x ^ -right)
+    return along

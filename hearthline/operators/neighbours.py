@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.operators.arrays import distances, kth_smallest, matrix
+from hearthline.operators.arrays import cores_and_rings, distances, kth_smallest
 from hearthline.operators.keys import lookup
-from hearthline.operators.site_search import XY, Layout, Reach, search_sites
+from hearthline.operators.site_search import XY, Layout, Reach, Sites, search_sites
 from hearthline.sources.scratch import materialize
 
 # How coarsely distant points may be merged for a mean. This keeps means well within 1% of exact ones.
@@ -81,29 +81,41 @@ def _numbered(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     return rows.withColumn("neighbour_no", place).where(F.col("neighbour_no") <= k)
 
 
-def _nearest_sites(places: np.ndarray, sites: pa.Table, k: int, scale: Sequence[float]) -> pa.RecordBatch:
+def _nearest_sites(places: np.ndarray, sites: Sites, k: int, scale: Sequence[float]) -> pa.RecordBatch:
     """Pair each place with the sites no further away than its k-th nearest point."""
-    locations = matrix(sites, XY)
+    ((core, ring),) = cores_and_rings(places, sites.locations, sites.n, scale, [k])
+    locations, n = sites.locations[core | ring], sites.n[core | ring]
     apart = distances(places, locations, scale)
-    place, site = np.nonzero(apart <= kth_smallest(apart, sites["n"].to_numpy(), [k]))
+    place, site = np.nonzero(apart <= kth_smallest(apart, n, [k]))
     columns = [*places[place].T, *locations[site].T, apart[place, site]]
     return pa.record_batch(columns, names=[*XY, "site_x", "site_y", "distance"])
 
 
-def _means_around(places: np.ndarray, sites: pa.Table, ks: list[int], scale: Sequence[float]) -> pa.RecordBatch:
-    """The weighted means for each place over the sites other than its own."""
-    sums = matrix(sites, ["n", "total"])
-    n = sums[:, 0]
-    apart = distances(places, matrix(sites, XY), scale)
-    apart[apart == 0] = np.inf
+def _means_around(places: np.ndarray, sites: Sites, ks: list[int], scale: Sequence[float]) -> pa.RecordBatch:
+    """The weighted means for each place, leaving out the single point that may lie exactly there."""
+    zones = cores_and_rings(places, sites.locations, sites.n, scale, ks)
+    near = np.any([core | ring for core, ring in zones], axis=0)
+    sums = np.column_stack([sites.n[near], sites.total[near]])
+    apart = distances(places, np.asfortranarray(sites.locations[near]), scale)
+    own = apart == 0
+    apart[own] = np.inf
     closeness = 1 / apart
+
     means = []
-    for k, radius in zip(ks, kth_smallest(apart, n, ks).T, strict=True):
-        inner = (apart < radius[:, None]).astype(float)
-        tied = (apart == radius[:, None]).astype(float) @ sums
-        tied_share = ((k - inner @ n) / tied[:, 0]).clip(max=1)
-        weight, weighted = ((inner * closeness) @ sums + tied * (tied_share / radius)[:, None]).T
+    for k, (core, ring) in zip(ks, zones, strict=True):
+        core, ring = core[near], ring[near]
+        wanted = k - sums[core, 0].sum() + (own & core).any(axis=1, keepdims=True)
+        weight, weighted = (closeness @ (sums * core[:, None]) + _ring_sums(apart[:, ring], sums[ring], wanted)).T
         means.append(np.divide(weighted, weight, out=np.full(len(places), np.nan), where=weight > 0))
     flat = pa.array(np.column_stack(means).ravel(), from_pandas=True)
     lists = pa.ListArray.from_arrays(np.arange(len(places) + 1) * len(ks), flat)
     return pa.record_batch([*places.T, lists], names=[*XY, "means"])
+
+
+def _ring_sums(apart: np.ndarray, sums: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Per place, count and total over distance, added up for its ``wanted`` nearest points. Ties share."""
+    radius = kth_smallest(apart, sums[:, 0], [wanted])
+    inner = (apart < radius).astype(float)
+    tied = (apart == radius).astype(float) @ sums
+    tied_share = ((wanted - inner @ sums[:, :1]) / tied[:, :1]).clip(max=1)
+    return (inner / apart) @ sums + tied * tied_share / radius

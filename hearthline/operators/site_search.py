@@ -18,16 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.arrays import kth_smallest, matrix, pieces
+from hearthline.operators.arrays import distances, hilbert_positions, kth_smallest, matrix
 from hearthline.operators.ordering import number_rows
 from hearthline.session import side_by_side, task_count
 from hearthline.sources.scratch import materialize
 
 XY = ["x", "y"]
-CURVE_BITS = 31
 
-# Takes the coordinates of some places and the sites that they need, and returns their result rows.
-Answer = Callable[[np.ndarray, pa.Table], pa.RecordBatch]
+# Tasks work on this many neighbouring places at a time.
+GROUP_PLACES = 32
+
+
+class Sites(NamedTuple):
+    """Sites, or boxes that stand in for them, as arrays."""
+
+    locations: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+
+
+# Takes a group of neighbouring places and the sites that they may need, and returns their result rows.
+Answer = Callable[[np.ndarray, Sites], pa.RecordBatch]
 
 
 class Layout(NamedTuple):
@@ -56,9 +67,10 @@ def search_sites(
     places: DataFrame, sites: DataFrame, reach: Reach, answer: Answer, schema: str, layout: Layout
 ) -> DataFrame:
     """Apply ``answer`` to all distinct ``places``, each with the sites within its reach."""
+    answers = partial(_answers, answer, reach.scale)
     few = sites.limit(layout.shared_sites + 1).toArrow()
     if few.num_rows <= layout.shared_sites:
-        return places.mapInArrow(lambda batches: (row for b in batches for row in _answers(answer, b, few)), schema)
+        return places.mapInArrow(lambda batches: (rows for batch in batches for rows in answers(batch, few)), schema)
 
     sites = materialize(sites)
     on_curve = partial(_numbered_on_curve, curve=_curve_through(sites, reach.scale))
@@ -78,30 +90,30 @@ def search_sites(
     while True:
         paired = by_tile(tiles).cogroup(by_tile(_open(materialize(chosen), levels.pop(), layout)))
         if not levels:
-            return paired.applyInArrow(lambda tile, near: pa.Table.from_batches(_answers(answer, tile, near)), schema)
+            return paired.applyInArrow(lambda tile, near: pa.Table.from_batches(answers(tile, near)), schema)
         chosen = paired.applyInArrow(lambda tile, near: _choose(tile, near.drop_columns("tile"), reach), chosen_schema)
 
 
-def _answers(answer: Answer, places: pa.Table | pa.RecordBatch, sites: pa.Table) -> Iterator[pa.RecordBatch]:
-    if sites.num_rows:
-        sites = sites.combine_chunks()
-        yield from (answer(piece, sites) for piece in pieces(matrix(places, XY), sites.num_rows))
+def _answers(
+    answer: Answer, scale: Sequence[float], places: pa.Table | pa.RecordBatch, near: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    if places.num_rows and near.num_rows:
+        sites = Sites(matrix(near, XY), *matrix(near, ["n", "total"]).T)
+        yield pa.concat_batches([answer(group, sites) for group in _groups(places, scale)])
+
+
+def _groups(places: pa.Table | pa.RecordBatch, scale: Sequence[float]) -> list[np.ndarray]:
+    points = matrix(places, XY)
+    ordered = points[hilbert_positions(points, points.min(axis=0), points.max(axis=0), scale).argsort()]
+    return np.split(ordered, range(GROUP_PLACES, len(ordered), GROUP_PLACES))
 
 
 def _curve_through(sites: DataFrame, scale: Sequence[float]) -> Callable:
-    """A column function of x and y: the position along a Hilbert curve through the square that holds the sites."""
-    corner, opposite = np.reshape(sites.selectExpr("min(x)", "min(y)", "max(x)", "max(y)").first(), (2, 2))
-    step = (((opposite - corner) / scale).max() or 1.0) * np.array(scale) / 2**CURVE_BITS
+    """A column function of x and y: the position along the curve through all sites."""
+    low, high = np.reshape(sites.selectExpr("min(x)", "min(y)", "max(x)", "max(y)").first(), (2, 2))
 
     def position(xs: pa.Array, ys: pa.Array) -> pa.Array:
-        cells = (np.column_stack([xs, ys]) - corner) / step
-        x, y = cells.clip(0, 2**CURVE_BITS - 1).astype(np.int64).T
-        along = np.zeros_like(x)
-        for bit in reversed(range(CURVE_BITS)):
-            right, upper = (x >> bit) & 1, (y >> bit) & 1
-            along = along * 4 + ((3 * right) ^ upper)
-            x, y = np.where(upper, x, y ^ -right), np.where(upper, y, x ^ -right)
-        return pa.array(along)
+        return pa.array(hilbert_positions(np.column_stack([xs, ys]), low, high, scale))
 
     return F.arrow_udf(position, "bigint")
 
@@ -139,16 +151,29 @@ def _choose(tile: pa.Table, boxes: pa.Table, reach: Reach) -> pa.Table:
     level, n, magnitude = matrix(boxes, ["level", "n", "magnitude"]).T
     diagonal = np.hypot(*((high - low) / reach.scale).T)
     needed, coarse = np.zeros((2, boxes.num_rows), bool)
-    for places in pieces(matrix(tile, XY), boxes.num_rows):
-        nearest, farthest = _box_distances(places, low, high, reach.scale)
-        # No place has to look further than where k points lie for certain.
-        for k, radius in zip(reach.ks, kth_smallest(farthest, n, reach.ks).T, strict=True):
-            within = nearest <= radius[:, None]
-            usual_magnitude = ((within @ magnitude) / (within @ n)).min()
-            heavy = (n > k * reach.box_share) | (magnitude > k * reach.box_share * usual_magnitude)
-            needed |= within.any(axis=0)
-            coarse |= within.any(axis=0) & heavy
-        coarse |= diagonal >= reach.box_angle * nearest.min(axis=0)
+    for group in _groups(tile, reach.scale):
+        # No place has to look further than where k points lie for certain. If the group is small
+        # against that radius its centre can tell for all of it; otherwise each place is asked.
+        centre = group.mean(axis=0, keepdims=True)
+        slack = 2.001 * distances(centre, group, reach.scale).max()
+        nearest, farthest = _box_distances(centre, low, high, reach.scale)
+        radii = kth_smallest(farthest, n, reach.ks) + slack
+        near = np.flatnonzero(nearest <= radii.max())
+        nearest = nearest[:, near]
+        close = near[diagonal[near] >= reach.box_angle * (nearest[0] - slack)]
+        if 3 * slack > radii.min():
+            nearest, farthest = _box_distances(group, low[near], high[near], reach.scale)
+            radii = kth_smallest(farthest, n[near], reach.ks)
+
+        for k, radius in zip(reach.ks, radii.T, strict=True):
+            within = near[(nearest <= radius[:, None]).any(axis=0)]
+            most = k * reach.box_share
+            usual_magnitude = magnitude[within].sum() / n[within].sum()
+            needed[within] = True
+            coarse[within] |= (n[within] > most) | (magnitude[within] > most * usual_magnitude)
+        close = close[~coarse[close] & (level[close] > 0)]
+        gap = _box_distances(group, low[close], high[close], reach.scale)[0].min(axis=0)
+        coarse[close] = diagonal[close] >= reach.box_angle * gap
     marked = boxes.append_column("opened", pa.array(coarse & (level > 0)))
     return marked.append_column("tile", pa.repeat(tile["tile"][0], boxes.num_rows)).filter(needed)
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.arrays import distances, kth_smallest, matrix, pieces
+from hearthline.operators.arrays import cores_and_rings, distances, kth_smallest, matrix, pieces
 from hearthline.schemas import DOUBLE, INT, LONG, struct
 from hearthline.sources.scratch import materialize
 
@@ -143,13 +143,7 @@ def _fit_nearest(
     if wanted < 1:
         return np.full(len(at), np.nan)
 
-    # A target's radius differs from the centre's by no more than their distance. So most cells are
-    # out of every target's reach or within it, and only those in a ring between need sorting.
-    centre = at.mean(axis=0, keepdims=True)
-    from_centre = distances(centre, points, scale)
-    beyond = (from_centre - kth_smallest(from_centre, n, [wanted]))[0]
-    margin = 2.001 * distances(centre, at, scale).max()
-    core, ring = np.flatnonzero(beyond < -margin), np.flatnonzero(np.abs(beyond) <= margin)
+    core, ring = map(np.flatnonzero, cores_and_rings(at, points, n, scale, [wanted])[0])
     ring_n, from_ring = n[ring], wanted - n[core].sum()
 
     def radius(apart: np.ndarray) -> np.ndarray:

@@ -10,15 +10,16 @@ from hearthline.operators.ordering import number_rows
 from hearthline.plans.loading import collapse_properties
 from hearthline.schemas import ATTRIBUTES, GEOCODES, INT, TEXT, UPDATES, struct
 from hearthline.sources.literal import literal_rows
-from hearthline.vocabulary import PROVINCE, PROVINCE_NUMBER
+from hearthline.vocabulary import PROVINCE, PROVINCES
 
 # What tells listings apart in the flat file. Null equals null.
 LEGACY_IDENTITY = ["address", "mls_no"]
 
 
-def province_postals(postal_codes: DataFrame, province: str = PROVINCE, number: int = PROVINCE_NUMBER) -> DataFrame:
+def province_postals(postal_codes: DataFrame, province: str = PROVINCE) -> DataFrame:
     """One province's rows of the postal file, with codes spaced as listings write them."""
-    return postal_codes.where(F.col("fsa_province") == number).select(
+    numbers = {name: number for number, name in PROVINCES.items()}
+    return postal_codes.where(F.col("fsa_province") == numbers[province]).select(
         F.expr("concat(substring(postal_code, 1, 3), ' ', substring(postal_code, 4, 3)) AS postal_code"),
         "place_name",
         F.lit(province).alias("province"),

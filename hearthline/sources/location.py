@@ -47,9 +47,10 @@ class Location:
         entries = self.file_system.globStatus((self / glob).hadoop_path) or []
         return (entries[index].getPath().getName() for index in reversed(range(len(entries))))
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self.file_system.getContentSummary(self.hadoop_path)
+        return summary.getFileCount(), summary.getLength()
 
     def make_folder(self) -> Location:
         self.file_system.mkdirs(self.hadoop_path)

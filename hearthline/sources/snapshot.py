@@ -53,8 +53,6 @@ class Snapshot:
 
         A table too small to give each core a row group is dealt out first. A large one is not shuffled.
         """
-        rows = self[table]
+        rows, (files, size) = self[table], self.location(table).usage()
         cores = self.spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) < cores and self.location(table).size() < cores * ROW_GROUP_BYTES:
-            return rows.repartition(cores, unique_key)
-        return rows
+        return rows.repartition(cores, unique_key) if max(files, size / ROW_GROUP_BYTES) < cores else rows

@@ -56,7 +56,7 @@ class CommitFolder:
         return commits[::-1]
 
     def version(self) -> int:
-        """A number that rises with every finished write."""
+        """A number that rises with every finished write; 0 before the first."""
         return next((commit.number for commit in self._started() if commit.finished()), 0)
 
     def find(self, tag: str) -> Commit | None:

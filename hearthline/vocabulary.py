@@ -31,6 +31,20 @@ PENINSULA_DISTRICTS = {"B3H": "South End", "B3J": "Downtown", "B3K": "North End"
 # The postal prefixes of the metropolitan area.
 METRO_PREFIX = r"\A(B2[V-Z]|B3[A-Z]|B4[A-G])\z"
 
-# The province covered, and its number in the national postal file.
+# The provinces and territories by their number in the national postal file, and the one that is covered.
+PROVINCES = {
+    10: "NL",
+    11: "PE",
+    12: "NS",
+    13: "NB",
+    24: "QC",
+    35: "ON",
+    46: "MB",
+    47: "SK",
+    48: "AB",
+    59: "BC",
+    60: "YT",
+    61: "NT",
+    62: "NU",
+}
 PROVINCE = "NS"
-PROVINCE_NUMBER = 12

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthline.functions.fields import NUMBER_LABELS, OTHER_LABELS, TEXT_LABELS
 from hearthline.sources.snapshot import TABLES
 from tests.helpers import utc
 
@@ -77,6 +78,15 @@ ODD_LINES = [
     line("3 Fir Lane", 710055700, "2020-09-04 12:00:08", "PID 1234567890123456789", ": x", "Pool", " Dock : No"),
 ]
 
+# Pieces that are joined at random into further made-up, broken lines.
+LINE_PIECES = [
+    *TEXT_LABELS,
+    *NUMBER_LABELS,
+    *OTHER_LABELS,
+    *["\t", ",", " "] * 12,
+    *'https|"|Unit 7 |, |b3h-1a1|B3K2B2|&print=1|Yes|None|:|$|1|250|1,5|.|00.123456|(2019)|2020-02-29|é'.split("|") * 2,
+]
+
 ODD_FILE_NAMES = [
     "listings_202013400.csv",
     "listings_2020090499999999999.csv",
@@ -100,8 +110,9 @@ def write_snapshot(folder: Path, tables: dict[str, pa.Table]) -> str:
 def write_odd_snapshot(source: Path, folder: Path) -> str:
     """A deliberately corrupted copy of a snapshot: nulls, repeated rows and keys, hot keys and broken lines."""
     random = np.random.default_rng(7)
+    jumbled = [f"2020-09-03 08:00:00.{n:06}," + "".join(random.choice(LINE_PIECES, 60)) for n in range(300)]
     extra = {
-        "scrape_lines": [{"source_file": "listings_202009039.csv", "raw_line": text} for text in ODD_LINES]
+        "scrape_lines": [{"source_file": "listings_202009039.csv", "raw_line": text} for text in ODD_LINES + jumbled]
         + [{"source_file": name, "raw_line": line()} for name in ODD_FILE_NAMES],
         "listing_updates": [
             {"prop_id": 1, "datetime": utc(time), "status": "Sold", "price": price}

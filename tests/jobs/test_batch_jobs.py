@@ -10,8 +10,10 @@ from hearthline.jobs import extract, load, maintain
 from hearthline.jobs.daily import run_daily
 from hearthline.jobs.migrate import migrate
 from hearthline.jobs.report import read_report
+from hearthline.jobs.restore import restore
 from hearthline.schemas import FAILURE_LOG, SchemaError
 from hearthline.sources.csv_files import write_csv
+from hearthline.sources.snapshot import Snapshot
 from tests.builders import LINK, frame, line, page, table
 from tests.helpers import tuples, utc
 
@@ -102,6 +104,16 @@ def test_a_repair_rewrites_only_damaged_tables(spark, workspace):
     assert [stored.version() for stored in workspace.store_tables] == [0, 2, 1]
 
 
+def test_restoring_again_undoes_no_work(spark, workspace, data_root):
+    snapshot = Snapshot(spark, str(data_root / "sf0.001"))
+    restore(workspace, snapshot)
+    workspace.geocodes.insert(table(spark, "geocodes", [{"address": ELM}]).drop("row_no"))
+    workspace.drop_folder.mark_done(workspace.drop_folder.names_in("pending"))
+    restore(workspace, snapshot)
+    assert workspace.geocodes.read().count() == snapshot["geocodes"].count() + 1
+    assert workspace.drop_folder.names_in("pending") == []
+
+
 def test_an_audit_names_a_missing_column(spark, workspace, folder):
     table(spark, "geocodes", [{}]).drop("osm_type").write.parquet((folder / "old").path)
     workspace.geocodes.start_from(folder / "old")
