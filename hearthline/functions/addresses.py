@@ -30,10 +30,12 @@ def without_postal_code(title: Column, code: Column) -> Column:
 
 
 def unit_in(address: Column) -> Column:
+    """The digits of the first 'Unit 12' in the address, or null."""
     return first_match(address, r"(?<=Unit )[0-9]+")
 
 
 def without_unit(address: Column) -> Column:
+    """The address of the building, which all of its units share."""
     return F.regexp_replace(address, r"Unit [0-9]+ ", "")
 
 
@@ -55,6 +57,7 @@ def search_text(address: Column) -> Column:
 
 
 def peninsula_district(postal_first: Column) -> Column:
+    """The district that a postal prefix stands for; null off the peninsula."""
     return translate(postal_first, words.PENINSULA_DISTRICTS)
 
 

@@ -30,6 +30,7 @@ def _read(text: Column, pattern: str) -> Column:
 
 
 def repair_price(price: Column) -> Column:
+    """Give back the two digits that a price sometimes loses in scraping."""
     return F.when(price < LOWEST_WHOLE_PRICE, price * 100).otherwise(price)
 
 

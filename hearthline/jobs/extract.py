@@ -34,7 +34,10 @@ def extract_pages(workspace: Workspace, pages: DataFrame, run: str, tag: str | N
 
 
 def extract_new_pages(workspace: Workspace, run: str) -> None:
-    """Extract what was appended to the workspace's pages since the last run. Older pages are not read."""
+    """Extract what was appended to the workspace's pages since the last run. Older pages are not read.
+
+    Append a scrape run's pages together: a repeated fetch is recognised only within one append.
+    """
     extracted = {commit.tag for commit in workspace.fetches.live()}
     for commit in workspace.pages.live():
         tag = f"pages-{commit.number}"

@@ -81,6 +81,7 @@ def _write_market(edition: Location, store: StoreState, as_of: datetime) -> None
 
 
 def _write_valuations(edition: Location, store: StoreState, as_of: datetime, street: str) -> None:
+    """The tables of valued listings, from one run of the valuation."""
     valued = valuation.value_open_listings(store)
     write = partial(_write, edition)
     side_by_side(
@@ -92,6 +93,7 @@ def _write_valuations(edition: Location, store: StoreState, as_of: datetime, str
 
 
 def _header(store: StoreState, events: DataFrame, as_of: datetime) -> DataFrame:
+    """One row: the size of the store, the number of new events, and the report's time in words."""
     moment = F.lit(as_utc(as_of))
     new_events = flow.since_yesterday(events, as_of).selectExpr("count(*) AS new_today")
     return new_events.select(

@@ -72,6 +72,7 @@ def _merge_held(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
 
 
 def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    """Union-find on arrays: hook larger roots onto smaller ones and shorten the paths, until no edge is left."""
     nodes, positions = np.unique(edges, return_inverse=True)
     ends = positions.reshape(edges.shape)
     root = np.arange(len(nodes))

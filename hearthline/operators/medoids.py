@@ -8,7 +8,7 @@ linear. Medoids are chosen among the last ones elected, by their summed distance
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from math import ceil
 from typing import NamedTuple
@@ -94,6 +94,8 @@ class Population:
         )
 
     def _swap_costs_on_all_rows(self, delegates: Traits, chosen: list[int]) -> np.ndarray:
+        """``_swap_costs`` over the whole population, in one pass. Each task sends one sum per possible swap."""
+
         def sum_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             costs = np.zeros(len(chosen) * len(delegates.numbers), np.int64)
             for batch in batches:
@@ -125,7 +127,9 @@ def _elect_delegates(rows: DataFrame, count: int, block_rows: int) -> pa.Table:
     return standing.toArrow().sort_by("id")
 
 
-def _election(seats: int):
+def _election(seats: int) -> Callable[[pa.Table], pa.Table]:
+    """A function that reduces a block to its most central rows, each weighted by the rows nearest to it."""
+
     def elect(block: pa.Table) -> pa.Table:
         block = block.drop_columns("block").sort_by("id")
         traits, weights = Traits.of(block), block["weight"].to_numpy()
@@ -155,7 +159,8 @@ def _swap_costs(apart: np.ndarray, weights: np.ndarray, chosen: list[int]) -> np
     return np.array([weights @ np.minimum(units, rest.min(axis=1, initial=np.inf, keepdims=True)) for rest in staying])
 
 
-def _swap_while_better(chosen: list[int], swap_costs) -> list[int]:
+def _swap_while_better(chosen: list[int], swap_costs: Callable[[list[int]], np.ndarray]) -> list[int]:
+    """Make the best swap of a medoid for another candidate until none gains enough."""
     while True:
         costs = swap_costs(chosen)
         place, candidate = np.unravel_index(costs.argmin(), costs.shape)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.arrays import cores_and_rings, distances, kth_smallest
 from hearthline.operators.keys import lookup
 from hearthline.operators.site_search import XY, Layout, Reach, Sites, search_sites
+from hearthline.session import side_by_side
 from hearthline.sources.scratch import materialize
 
 # How coarsely distant points may be merged for a mean. This keeps means well within 1% of exact ones.
@@ -29,10 +30,12 @@ class Neighbours:
         self.points = points
         self.layout = layout
         spreads = [f"IF(min({axis}) < max({axis}), stddev_samp({axis}), 1D)" for axis in XY]
-        self.count, *self.scale = points.selectExpr("count(*)", *spreads).first()
-        self.sites = points.groupBy(*XY).agg(
+        sites = points.groupBy(*XY).agg(
             F.expr("count(*) AS n"), F.expr("sum(value) AS total"), F.expr("sum(abs(value)) AS magnitude")
         )
+        self.sites, (self.count, *self.scale) = side_by_side(
+            points.sparkSession, partial(materialize, sites), points.selectExpr("count(*)", *spreads).first
+        )
 
     def nearest(self, queries: DataFrame, k: int) -> DataFrame:
         """Join each query that has ``x`` and ``y`` to exactly its k nearest points; ties go to the lower id.
@@ -61,7 +64,7 @@ class Neighbours:
         """
         asking = queries.withColumn("_own", F.lit(None).cast("double") if own_value is None else own_value)
         places = asking.dropna(subset=XY).groupBy(*XY).agg(F.expr("max(int(_own IS NOT NULL)) AS left_out"))
-        places = places.join(self.sites, XY, "left")
+        places = materialize(places.join(self.sites, XY, "left"))
 
         reach = Reach([k + 1 for k in ks], self.scale, BOX_SHARE, BOX_ANGLE)
         schema = "x double, y double, means array<double>"

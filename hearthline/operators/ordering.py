@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.operators.keys import lookup
+from hearthline.session import task_count
 from hearthline.sources.scratch import materialize
 
 # monotonically_increasing_id() is the partition's number times this, plus the row's place in it.
@@ -52,7 +53,9 @@ def with_preceding_max(
         .select(*keys, "_block", F.max("_greatest").over(earlier_blocks).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    inside = blocks.withColumn(name, F.max(value).over(earlier_rows))
+    # Hashing could send several blocks of a hot key to one task, so blocks go to tasks by their number.
+    dealt = blocks.repartitionById(task_count(rows.sparkSession), "_block")
+    inside = dealt.withColumn(name, F.max(value).over(earlier_rows))
     joined = lookup(inside, F.broadcast(carried), [*keys, "_block"], nulls_match=True)
     return joined.withColumn(name, F.greatest(name, "_carried")).drop("_block", "_carried")
 

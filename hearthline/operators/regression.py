@@ -36,6 +36,7 @@ class Term(NamedTuple):
 
     @property
     def factor(self) -> str:
+        """What the coefficient multiplies, in SQL."""
         return f"double(`{self.value}`)" if self.value else "1D"
 
 
@@ -56,10 +57,12 @@ class LinearModel:
 
     @property
     def rmse(self) -> float | None:
+        """The training error; None unless there are more rows than parameters."""
         return math.sqrt(self.rss / self.n) if self.n > self.rank else None
 
     @property
     def aic(self) -> float | None:
+        """Akaike's criterion for normal errors; None for a perfect fit."""
         if not self.rmse:
             return None
         return self.n * math.log(2 * math.pi * self.rss / self.n) + self.n + 2 * (self.rank + 1)

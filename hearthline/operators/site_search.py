@@ -66,13 +66,12 @@ class Reach(NamedTuple):
 def search_sites(
     places: DataFrame, sites: DataFrame, reach: Reach, answer: Answer, schema: str, layout: Layout
 ) -> DataFrame:
-    """Apply ``answer`` to all distinct ``places``, each with the sites within its reach."""
+    """Apply ``answer`` to all distinct ``places``, each with those of the stored ``sites`` within its reach."""
     answers = partial(_answers, answer, reach.scale)
-    few = sites.limit(layout.shared_sites + 1).toArrow()
-    if few.num_rows <= layout.shared_sites:
+    if sites.count() <= layout.shared_sites:
+        few = sites.toArrow()
         return places.mapInArrow(lambda batches: (rows for batch in batches for rows in answers(batch, few)), schema)
 
-    sites = materialize(sites)
     on_curve = partial(_numbered_on_curve, curve=_curve_through(sites, reach.scale))
     tiles, levels = side_by_side(
         sites.sparkSession,
@@ -81,10 +80,9 @@ def search_sites(
     )
     top = levels.pop()
     top_boxes, chosen_schema = top.toArrow(), top.selectExpr("*", "true AS opened", "0L AS tile").schema
-    tasks = task_count(sites.sparkSession)
 
     def by_tile(rows: DataFrame):
-        return rows.repartition(tasks, "tile").groupBy("tile")
+        return rows.repartition(task_count(rows.sparkSession), "tile").groupBy("tile")
 
     chosen = by_tile(tiles).applyInArrow(lambda tile: _choose(tile, top_boxes, reach), chosen_schema)
     while True:
@@ -145,44 +143,58 @@ def _open(chosen: DataFrame, children: DataFrame, layout: Layout) -> DataFrame:
     return chosen.where("NOT opened").drop("opened").unionByName(opened.drop("parent"))
 
 
-def _choose(tile: pa.Table, boxes: pa.Table, reach: Reach) -> pa.Table:
-    """The boxes that some place of the tile may reach, marking those that are too coarse for it."""
-    low, high = matrix(boxes, ["x0", "y0"]), matrix(boxes, ["x1", "y1"])
-    level, n, magnitude = matrix(boxes, ["level", "n", "magnitude"]).T
-    diagonal = np.hypot(*((high - low) / reach.scale).T)
-    needed, coarse = np.zeros((2, boxes.num_rows), bool)
+class Boxes(NamedTuple):
+    """The corners of boxes, and the scale of the axes."""
+
+    low: np.ndarray
+    high: np.ndarray
+    scale: Sequence[float]
+
+    def only(self, chosen: np.ndarray) -> "Boxes":
+        return Boxes(self.low[chosen], self.high[chosen], self.scale)
+
+    def distances_from(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """From each place to the nearest and to the farthest point of each box."""
+        nearest = farthest = 0.0
+        for low, high, at, unit in zip(self.low.T, self.high.T, places.T, self.scale, strict=True):
+            before, beyond = (low - at[:, None]) / unit, (at[:, None] - high) / unit
+            nearest = nearest + np.square(np.maximum(before, beyond).clip(min=0))
+            farthest = farthest + np.square(np.minimum(before, beyond))
+        return np.sqrt(nearest), np.sqrt(farthest)
+
+
+def _choose(tile: pa.Table, offered: pa.Table, reach: Reach) -> pa.Table:
+    """The boxes that some place of the tile may reach. Those too heavy or too close to stand in are ``opened``."""
+    boxes = Boxes(matrix(offered, ["x0", "y0"]), matrix(offered, ["x1", "y1"]), reach.scale)
+    level, n, magnitude = matrix(offered, ["level", "n", "magnitude"]).T
+    diagonal = np.hypot(*((boxes.high - boxes.low) / reach.scale).T)
+    needed, opened = np.zeros((2, offered.num_rows), bool)
     for group in _groups(tile, reach.scale):
-        # No place has to look further than where k points lie for certain. If the group is small
-        # against that radius its centre can tell for all of it; otherwise each place is asked.
-        centre = group.mean(axis=0, keepdims=True)
-        slack = 2.001 * distances(centre, group, reach.scale).max()
-        nearest, farthest = _box_distances(centre, low, high, reach.scale)
-        radii = kth_smallest(farthest, n, reach.ks) + slack
-        near = np.flatnonzero(nearest <= radii.max())
-        nearest = nearest[:, near]
-        close = near[diagonal[near] >= reach.box_angle * (nearest[0] - slack)]
-        if 3 * slack > radii.min():
-            nearest, farthest = _box_distances(group, low[near], high[near], reach.scale)
-            radii = kth_smallest(farthest, n[near], reach.ks)
-
-        for k, radius in zip(reach.ks, radii.T, strict=True):
-            within = near[(nearest <= radius[:, None]).any(axis=0)]
-            most = k * reach.box_share
-            usual_magnitude = magnitude[within].sum() / n[within].sum()
+        least_gap, reached = _reached(group, boxes, n, reach.ks)
+        for k, within in zip(reach.ks, reached, strict=True):
+            most, usual_magnitude = k * reach.box_share, magnitude[within].sum() / n[within].sum()
             needed[within] = True
-            coarse[within] |= (n[within] > most) | (magnitude[within] > most * usual_magnitude)
-        close = close[~coarse[close] & (level[close] > 0)]
-        gap = _box_distances(group, low[close], high[close], reach.scale)[0].min(axis=0)
-        coarse[close] = diagonal[close] >= reach.box_angle * gap
-    marked = boxes.append_column("opened", pa.array(coarse & (level > 0)))
-    return marked.append_column("tile", pa.repeat(tile["tile"][0], boxes.num_rows)).filter(needed)
-
-
-def _box_distances(places: np.ndarray, low: np.ndarray, high: np.ndarray, scale: Sequence[float]) -> tuple:
-    """From each place to the nearest and to the farthest point of each box."""
-    nearest = farthest = 0.0
-    for axis, unit in enumerate(scale):
-        before, beyond = (low[:, axis] - places[:, [axis]]) / unit, (places[:, [axis]] - high[:, axis]) / unit
-        nearest = nearest + np.square(np.maximum(before, beyond).clip(min=0))
-        farthest = farthest + np.square(np.minimum(before, beyond))
-    return np.sqrt(nearest), np.sqrt(farthest)
+            opened[within] |= (n[within] > most) | (magnitude[within] > most * usual_magnitude)
+        doubtful = needed & ~opened & (level > 0) & (diagonal >= reach.box_angle * least_gap)
+        gap = boxes.only(doubtful).distances_from(group)[0].min(axis=0)
+        opened[doubtful] = diagonal[doubtful] >= reach.box_angle * gap
+    marked = offered.append_column("opened", pa.array(opened & (level > 0)))
+    return marked.append_column("tile", pa.repeat(tile["tile"][0], offered.num_rows)).filter(needed)
+
+
+def _reached(group: np.ndarray, boxes: Boxes, n: np.ndarray, ks: Sequence[int]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A lower bound of the group's distance from each box, and per k the boxes that it may reach.
+
+    No place has to look further than where k points lie for certain. If the group is small against
+    that radius its centre can tell for all of it; otherwise each place is asked.
+    """
+    centre = group.mean(axis=0, keepdims=True)
+    slack = 2.001 * distances(centre, group, boxes.scale).max()
+    from_centre, farthest = boxes.distances_from(centre)
+    radii = kth_smallest(farthest, n, ks) + slack
+    near = np.flatnonzero(from_centre <= radii.max())
+    nearest = from_centre[:, near]
+    if 3 * slack > radii.min():
+        nearest, farthest = boxes.only(near).distances_from(group)
+        radii = kth_smallest(farthest, n[near], ks)
+    return from_centre[0] - slack, [near[(nearest <= radius[:, None]).any(axis=0)] for radius in radii.T]

@@ -5,7 +5,6 @@ Spark instead condenses the rows to a bounded number of weighted cells, and task
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -17,6 +16,7 @@ from hearthline.operators.arrays import cores_and_rings, distances, kth_smallest
 from hearthline.schemas import DOUBLE, INT, LONG, struct
 from hearthline.sources.scratch import materialize
 
+# Up to this many different spots a fit is exact.
 MAX_CELLS = 40_000
 
 # How many times finer than the coarsest one the grids are that ``condense`` considers.
@@ -94,8 +94,7 @@ def smooth_curves(
     """
     cells = condense(rows.withColumn("micros", F.unix_micros(time)), [key], ["micros"], value, max_cells)
     schema = struct(rows.select(key).schema, point_no=INT, second=LONG, fitted=DOUBLE)
-    fit = partial(_fit_curve, key=key, span=span, points=points)
-    curves = cells.groupBy(key).applyInArrow(lambda group: fit(group), schema)
+    curves = cells.groupBy(key).applyInArrow(lambda group: _fit_curve(group, key, span, points), schema)
     return curves.select(key, "point_no", F.timestamp_seconds("second").alias("at_time"), "fitted")
 
 
@@ -116,6 +115,7 @@ def smooth_days(days: DataFrame, keys: Sequence[str], day: str, span: float) ->
 
 
 def _fit_curve(cells: pa.Table, key: str, span: float, points: int) -> pa.Table:
+    """One key's curve. The times are spaced in whole numbers, so none slips into the second before."""
     first, last = int(cells["low_micros"].to_numpy().min()), int(cells["high_micros"].to_numpy().max())
     seconds = [(first + (last - first) * step // (points - 1)) // 1_000_000 for step in range(points)]
     times, (n, total) = matrix(cells, ["micros"]), matrix(cells, ["n", "total"]).T

@@ -96,6 +96,7 @@ def _with_height(features: DataFrame) -> DataFrame:
 
 
 def train(model_name: str, features: DataFrame) -> LinearModel:
+    """Fit the 'complex' or the 'simple' model on the given rows."""
     return fit_least_squares(_with_height(features), "price", MODELS[model_name])
 
 

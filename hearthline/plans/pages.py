@@ -31,6 +31,7 @@ def _squeeze(text: Column) -> Column:
 
 
 def clean_title(raw_title: Column, site_suffix: str = SITE_SUFFIX) -> Column:
+    """The title without the site's name, which leaves the address."""
     return _trim(F.replace(raw_title, F.lit(site_suffix)))
 
 

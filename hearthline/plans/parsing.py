@@ -38,6 +38,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 @cache
 def _split_line() -> Column:
+    """A struct of the verdict and the cells. Building so large an expression is slow, so it is kept."""
     raw_line = F.col("raw_line")
 
     def classify(cells: Column, time: Column) -> Column:
@@ -64,10 +65,12 @@ def _split_line() -> Column:
 
 
 def accepted(lines: DataFrame) -> DataFrame:
+    """The lines that describe a listing."""
     return lines.where(F.col("verdict") == OK)
 
 
 def rejected(lines: DataFrame) -> DataFrame:
+    """The other lines, with where they stand and why they were rejected."""
     return lines.where(F.col("verdict") != OK).select("source_file", "line_id", "verdict", "raw_line")
 
 

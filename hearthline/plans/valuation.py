@@ -98,6 +98,14 @@ def area_mean_rates(rows: DataFrame) -> DataFrame:
     )
 
 
+def rate_scores(rows: DataFrame) -> DataFrame:
+    """Each row's price per square foot as a robust z score among the rows of its role and area."""
+    peers = ["row_role", "area"]
+    rates = materialize(rows.select("row_no", *peers, "per_sqft").where("per_sqft IS NOT NULL"))
+    scores = ["median AS median_rate", "mad AS mad_rate", "robust_z AS rate_z"]
+    return with_robust_z(rates, peers, "per_sqft").selectExpr(*rates.columns, *scores)
+
+
 def nearest_comparables(rows: DataFrame, k: int = 10) -> DataFrame:
     """The k nearest sales of every open row that has coordinates."""
     pairs = _located_sales(rows).nearest(_on_plane(_in_role(rows, "open")), k)

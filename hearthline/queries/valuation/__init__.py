@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators.quantiles import with_robust_z
 from hearthline.plans import formula_models, listing_tables, valuation
 from hearthline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
@@ -77,10 +76,7 @@ def street_watch_listings(spark: SparkSession, data_dir: str, street: str = list
 
 def robust_rate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each home's price per square foot is in its area, with no model and little sway from outliers."""
-    rates = _unlocated_rows(spark, data_dir).where("per_sqft IS NOT NULL")
-    return with_robust_z(rates, ["row_role", "area"], "per_sqft").selectExpr(
-        "row_no", "row_role", "area", "per_sqft", "median AS median_rate", "mad AS mad_rate", "robust_z AS rate_z"
-    )
+    return valuation.rate_scores(_unlocated_rows(spark, data_dir))
 
 
 def formula_model_features(spark: SparkSession, data_dir: str) -> DataFrame:

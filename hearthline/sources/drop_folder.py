@@ -21,7 +21,7 @@ SCRAPE_FILE = r"listings_([0-9]{8})([0-9]+)\.(csv|done)"
 
 PENDING, DONE, SUPERSEDED, IGNORED = "pending", "done", "superseded", "ignored"
 
-MAX_FILE_BYTES = 256 * 2**20
+MAX_FILE_BYTES = 128 * 2**20
 
 
 class DropFolder:
@@ -55,6 +55,7 @@ class DropFolder:
         return _with_origin(reader.text(self.location.path, lineSep="\n", recursiveFileLookup=True))
 
     def mark_done(self, names: Iterable[str]) -> None:
+        """Rename pending files to ``.done``."""
         for name in names:
             (self.location / name).move_to(self.location / _done(name))
 
@@ -124,6 +125,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
+    """Each line with its run's name, and the part file and the split of it that the line was read from."""
     return text.select(
         F.regexp_extract("_metadata.file_path", rf"/({SCRAPE_FILE})(/part-[^/]*)?\z", 1).alias("source_file"),
         F.col("_metadata.file_name").alias("part"),

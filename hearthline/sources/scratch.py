@@ -54,6 +54,7 @@ def _process_folder(spark: SparkSession) -> Location:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on one machine can do without naming it."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

@@ -97,9 +97,11 @@ class Table(CommitFolder):
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add rows, unless a write with this tag has finished before."""
         return self._write(APPEND, rows, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Make ``rows``, which may be computed from the table itself, its whole content."""
         return self._write(FULL, rows, tag)
 
     def start_from(self, source: Location) -> None:

@@ -112,7 +112,8 @@ def price_alerts(readings: DataFrame, folder: Location) -> StreamJob:
             .selectExpr(*PRICED_READING.names, "before.price AS previous_price")
         )
         alerts.append(with_plausible_change(accepted).where("price_change != 0"), tag)
-        last_prices.upsert(first_per_key(accepted, ["prop_id"], [F.desc("datetime")]).drop("previous_price"), tag)
+        newest = first_per_key(sequence, ["prop_id"], [F.desc("datetime"), "arrived", "row_no"])
+        last_prices.upsert(newest.where("arrived").drop("arrived"), tag)
 
     usable = readings.where("prop_id IS NOT NULL AND datetime IS NOT NULL AND price > 0")
     return StreamJob(usable.select(*PRICED_READING.names), folder, handle, alerts.read)

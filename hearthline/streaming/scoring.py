@@ -23,6 +23,7 @@ def save_model(model: LinearModel, location: Location) -> None:
 
 
 def load_model(location: Location) -> LinearModel:
+    """The newest model in a folder of models."""
     versions = CommitFolder(location).live()
     if not versions:
         raise FileNotFoundError(f"no model has been saved in {location}")

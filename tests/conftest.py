@@ -21,7 +21,8 @@ def spark():
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # Each task gets two attempts, so that tests can make the first one fail.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

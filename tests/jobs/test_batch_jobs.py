@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from hearthline.cli import main
 from hearthline.jobs import extract, load, maintain
 from hearthline.jobs.daily import run_daily
 from hearthline.jobs.migrate import migrate
@@ -154,7 +153,7 @@ def test_retries_deliver_recoveries_and_archive_each_line_once(spark, workspace,
     assert [record.split("\t")[2] for record in dropped(workspace)["listings_202009040.csv"]] == [f"{LINK}/1"]
 
 
-def test_daily_runs_resume_after_stops_and_take_only_new_pages(spark, workspace, stopped_at, capsys):
+def test_daily_runs_resume_after_stops_and_take_only_new_pages(spark, workspace, stopped_at):
     friday = [fetch("2020-09-04 05:00", 1, page()), fetch("2020-09-04 05:01", 2, None), fetch("2020-09-04", 3, "")]
     saturday = [fetch("2020-09-05 05:00", 2, page(UNIT, 710099900)) | {"fetch_id": 4}]
 
@@ -174,5 +173,5 @@ def test_daily_runs_resume_after_stops_and_take_only_new_pages(spark, workspace,
     assert sorted(dropped(workspace)) == ["listings_202009040.done", "listings_202009050.done"]
     assert tuples(workspace.archived_failures.read(), "url") == [(f"{LINK}/2",)]
     assert tuples(workspace.open_failures.read(), "url") == [(f"{LINK}/3",)]
-    main(["show", workspace.root.path, "header"])
-    assert "very early in the morning on Saturday September 5, 2020" in capsys.readouterr().out
+    header = tuples(read_report(workspace, "header"))
+    assert header == [(2, 2, 2, "very early in the morning on Saturday September 5, 2020")]

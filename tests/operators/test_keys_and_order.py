@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from hearthline.operators.collapse import most_frequent
@@ -66,6 +67,16 @@ def test_numbers_have_no_gaps_and_follow_the_order(skewed):
     assert_same_rows(numbered, skewed.selectExpr("*", "row_number() OVER (ORDER BY key NULLS LAST, place) AS n"))
 
 
+def test_numbers_stay_whole_when_tasks_fail_and_are_retried(skewed):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    numbered = number_rows(skewed.mapInArrow(fail_first_attempt, skewed.schema), ["place"], "n")
+    assert_same_rows(numbered, skewed.selectExpr("*", "row_number() OVER (ORDER BY place) AS n"))
+
+
 def test_numbers_start_again_for_each_key(skewed):
     expected = skewed.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY place) AS n")
     assert_same_rows(number_within(skewed, ["key"], ["place"], "n"), expected)
@@ -73,7 +84,9 @@ def test_numbers_start_again_for_each_key(skewed):
 
 def test_previous_values_carry_across_the_blocks_of_a_hot_key(skewed):
     expected = skewed.selectExpr("*", "lag(value) OVER (PARTITION BY key ORDER BY place) AS before")
-    assert_same_rows(with_previous(skewed, ["key"], ["place"], "value", "before"), expected)
+    lagged = with_previous(skewed, ["key"], ["place"], "value", "before")
+    assert_same_rows(lagged, expected)
+    assert max(n for _, n in tuples(lagged.groupBy(F.spark_partition_id()).agg(F.count("before")))) < 3000 / 5
 
 
 @pytest.mark.parametrize("max_held", [0, 4, 1000])

@@ -1,10 +1,9 @@
 """Column functions on literal values."""
 
 from datetime import date
+from random import Random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hearthline.functions import addresses, dates, fields, markup, numbers, text
@@ -99,11 +98,10 @@ MARKUP_PIECES = """<div>|</div>|<DIV class="row-fluid printsmall">|<div class='r
 |&amp;|&lt;b&gt;|&nbsp;|&#x27;|<!-- <li class="row">no</li> -->|<!DOCTYPE html>|<script>'</li>'</script>""".split("|")
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.randoms(use_true_random=True))
-def test_page_parts_agree_with_the_standard_parser(spark, random):
+def test_page_parts_agree_with_the_standard_parser(spark):
+    random = Random(5)
     heads = ["", "<title>A &amp; B</title>", "<TITLE></TITLE><title>second</title>"]
-    pages = [random.choice(heads) + "".join(random.choices(MARKUP_PIECES, k=size // 5)) for size in range(200)]
+    pages = [random.choice(heads) + "".join(random.choices(MARKUP_PIECES, k=size // 25)) for size in range(1000)]
     rows = frame(spark, "html string", [(html,) for html in [*pages, None]])
     for row in records(rows.withColumns({"parts": markup.page_parts("html"), "title": markup.page_title("html")})):
         assert row["parts"] == brute_force.page_parts(row["html"]), row["html"]
