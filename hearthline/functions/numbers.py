@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hearthline.functions.text import using
+from hearthline.functions.text import first_match, using
 
 # How listing sheets write amounts and measures. MONEY stops at cents and after two comma groups.
 MONEY = r"\$\d*,?\d*,*\d+"
@@ -25,8 +25,9 @@ def number_in(text: Column) -> Column:
 
 
 def _read(text: Column, pattern: str) -> Column:
-    number = F.translate(F.regexp_extract(text, pattern, 0), "$,", "").try_cast("double")
-    return using(number, lambda value: F.when(value < float("inf"), value))
+    """No match becomes null before the cast, because a cast that fails costs an exception in the JVM."""
+    digits = F.replace(F.replace(first_match(text, pattern), F.lit(",")), F.lit("$"))
+    return using(digits.try_cast("double"), lambda value: F.when(value < float("inf"), value))
 
 
 def repair_price(price: Column) -> Column:
