@@ -5,6 +5,7 @@ anywhere is simply run again.
 """
 
 from functools import reduce
+from itertools import repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from hearthline.schemas import GEOCODES, REJECTED_LINES
 from hearthline.session import side_by_side
 from hearthline.sources.drop_folder import DONE, PENDING, SUPERSEDED, with_line_numbers
 from hearthline.sources.scratch import materialize
+from hearthline.sources.tables import Table
 from hearthline.sources.workspace import Workspace
 
 
@@ -42,22 +44,19 @@ def load_lines(workspace: Workspace, lines: DataFrame) -> Load:
     parsed = _located(workspace, lines)
     listings = parsing.accepted(parsed)
 
-    def insert_listings() -> tuple[DataFrame, DataFrame]:
+    def insert_listings() -> None:
         # Properties go first: no stored reading may carry an id that a later load could give away.
         identified = identity.with_property_ids(listings, workspace.properties.read())
-        return insert_properties(workspace, identified), insert_updates(workspace, identified)
+        insert_properties(workspace, identified)
+        insert_updates(workspace, identified)
 
-    (properties, updates), geocodes, _ = side_by_side(
+    side_by_side(
         workspace.spark,
         insert_listings,
         lambda: insert_geocodes(workspace, listings),
         lambda: set_aside_rejects(workspace, with_line_numbers(parsed)),
     )
-    counts = (
-        added.groupBy("source_file").agg(F.lit(table.name).alias("table_name"), F.expr("count(*) AS rows_added"))
-        for table, added in zip(workspace.store_tables, [properties, updates, geocodes], strict=True)
-    )
-    return Load(parsed, workspace.loads.append(reduce(DataFrame.unionByName, counts)))
+    return Load(parsed, _log_additions(workspace, listings))
 
 
 def clean_drop_folder(workspace: Workspace) -> DataFrame:
@@ -98,6 +97,23 @@ def set_aside_rejects(workspace: Workspace, parsed: DataFrame) -> DataFrame:
     return workspace.rejected_lines.append(absent_from(rejects, workspace.rejected_lines.read(), REJECTED_LINES.names))
 
 
+def _log_additions(workspace: Workspace, listings: DataFrame) -> DataFrame:
+    """Log per file and table the rows appended since the last entry, and so those of a stopped load too.
+
+    An entry's tag holds the versions of the tables that it covers. An address counts for its first file.
+    """
+    tables, last_entry = workspace.store_tables, workspace.loads.latest()
+    covered = map(int, last_entry.tag.split("-")) if last_entry and last_entry.tag else repeat(0)
+    properties, updates, geocodes = map(Table.appended_after, tables, covered)
+    geocodes = geocodes.join(listings.groupBy("address").agg(F.min("source_file").alias("source_file")), "address")
+    counts = (
+        added.groupBy("source_file").agg(F.lit(table.name).alias("table_name"), F.expr("count(*) AS rows_added"))
+        for table, added in zip(tables, [properties, updates, geocodes], strict=True)
+    )
+    versions = "-".join(str(table.version()) for table in tables)
+    return workspace.loads.append(reduce(DataFrame.unionByName, counts), versions)
+
+
 def _located(workspace: Workspace, lines: DataFrame) -> DataFrame:
     """Add the location bins. Parsing is the costly step, so its result is written down for all that follow."""
     return materialize(parsing.with_location(lines, workspace.postals.read()))

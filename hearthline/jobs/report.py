@@ -41,10 +41,10 @@ def build_report(workspace: Workspace, as_of: datetime, street: str = listing_ta
 
 def read_report(workspace: Workspace, table: str) -> DataFrame:
     """One table of the latest finished edition."""
-    editions = workspace.report.live()
-    if not editions:
+    edition = workspace.report.latest()
+    if edition is None:
         raise FileNotFoundError(f"no report has been built in {workspace.root}")
-    return workspace.spark.read.parquet((editions[-1].location / table).path)
+    return workspace.spark.read.parquet((edition.location / table).path)
 
 
 def _write(edition: Location, name: str, plan: Callable[..., DataFrame], *arguments: object) -> DataFrame:

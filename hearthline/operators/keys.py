@@ -10,6 +10,9 @@ from hearthline.session import task_count
 # A key with this share of a table's rows is hot. There can be no more than its inverse of them.
 HOT_SHARE = 0.02
 
+# Salts are hashed to tasks, and several for each task even out the collisions.
+SALTS_PER_TASK = 4
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep the first row of each key in the given order. Null is a key like any other.
@@ -29,7 +32,7 @@ def first_stored(table: DataFrame, key: str) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that holds each key once, keeping one copy of the key columns.
+    """Join ``rows`` to a ``table`` that holds each key once or a few times, keeping one copy of the keys.
 
     The comparison is always the null-safe one, and null keys are taken out of ``table`` unless they
     are to match. That matters for skew: Spark splits a hot join partition only if both sides come
@@ -44,16 +47,26 @@ def lookup(
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str, *, nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str,
+    *,
+    nulls_match: bool = False,
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``lookup`` for unreduced ``rows`` that are cheap to scan, which does not wait for Spark to notice skew.
+    """A ``lookup`` on keys that are known to run hot, which does not wait for Spark to notice the skew.
 
-    One pass over the key columns finds the hot keys. Their rows are dealt over all tasks by the
-    column ``spread_by``, and only their rows of ``table`` are repeated to meet them.
+    One pass over the key columns finds the hot keys: of ``rows``, or of the table ``hot_in`` that they
+    come from, if that is cheaper to read. Their rows are dealt over all tasks by the column
+    ``spread_by``, and only their rows of ``table`` are repeated to meet them.
     """
-    key, salts = F.xxhash64(*keys), 4 * task_count(rows.sparkSession)
-    (hot_keys,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    ways = F.when(key.isin(hot_keys), salts).otherwise(1)
+    # Equal keys must hash alike on both sides, so both are hashed in the same types.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    (hot_keys,) = (rows if hot_in is None else hot_in).select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    hot = F.array_contains(F.from_json(F.lit(str(hot_keys)), "array<bigint>"), key)
+    ways = F.when(hot, SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return lookup(salted, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.operators.arrays import cores_and_rings, distances, kth_smallest
-from hearthline.operators.keys import lookup
+from hearthline.operators.keys import salted_lookup
 from hearthline.operators.site_search import XY, Layout, Reach, Sites, search_sites
 from hearthline.session import side_by_side
 from hearthline.sources.scratch import materialize
@@ -23,7 +23,7 @@ class Neighbours:
     """Searches among ``points``, which have a unique ``id`` and non-null ``x``, ``y`` and ``value``.
 
     Distance is Euclidean after dividing each axis by the points' standard deviation on it.
-    ``points`` and the queries are read several times and should be cheap to read.
+    Queries have an id of their own as their first column. They and the points are read several times.
     """
 
     def __init__(self, points: DataFrame, layout: Layout = Layout()):
@@ -50,9 +50,11 @@ class Neighbours:
         # Points of one site are equally far from everything, so only its k lowest ids can ever be chosen.
         contenders = _numbered(self.points, ["id"], k).selectExpr("x AS site_x", "y AS site_y", "id", "value")
         pairs = near.join(contenders, ["site_x", "site_y"]).drop("site_x", "site_y")
-        return queries.join(materialize(_numbered(pairs, ["distance", "id"], k)), XY)
+        return salted_lookup(queries, _numbered(pairs, ["distance", "id"], k), XY, queries.columns[0], "inner")
 
-    def with_means(self, queries: DataFrame, ks: Sequence[int], own_value: Column | None = None) -> DataFrame:
+    def with_means(
+        self, queries: DataFrame, ks: Sequence[int], own_value: Column | None = None, box_share: float = BOX_SHARE
+    ) -> DataFrame:
         """Add the array ``means``: for each k, the mean value of the k nearest points, weighted by 1 / distance.
 
         Points tied at the k-th distance share the remaining places. If some points lie exactly at
@@ -60,13 +62,13 @@ class Neighbours:
         out by giving its ``own_value``. Means are null without coordinates or other points.
 
         When k is a share of all points, pairing would be quadratic. So beyond ``layout.shared_sites``
-        locations, small groups of distant points count as one heavier point; none is left out.
+        locations, distant groups of at most ``box_share`` of k count as one heavier point; none is left out.
         """
         asking = queries.withColumn("_own", F.lit(None).cast("double") if own_value is None else own_value)
         places = asking.dropna(subset=XY).groupBy(*XY).agg(F.expr("max(int(_own IS NOT NULL)) AS left_out"))
         places = materialize(places.join(self.sites, XY, "left"))
 
-        reach = Reach([k + 1 for k in ks], self.scale, BOX_SHARE, BOX_ANGLE)
+        reach = Reach([k + 1 for k in ks], self.scale, box_share, BOX_ANGLE)
         schema = "x double, y double, means array<double>"
         answer = partial(_means_around, ks=list(ks), scale=self.scale)
         alone = places.where("n IS NULL OR n = left_out").select(*XY)
@@ -75,7 +77,8 @@ class Neighbours:
         known = places.join(around, XY, "left").selectExpr(*XY, "n AS _n", "total AS _total", "means")
         here = "try_divide(_total - coalesce(_own, 0), _n - int(_own IS NOT NULL))"
         means = F.expr(f"IF({here} IS NULL, means, array_repeat({here}, {len(ks)}))")
-        return lookup(asking, known, XY).withColumn("means", means).drop("_own", "_n", "_total")
+        answered = salted_lookup(asking, known, XY, queries.columns[0], "left")
+        return answered.withColumn("means", means).drop("_own", "_n", "_total")
 
 
 def _numbered(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:

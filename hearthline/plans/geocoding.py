@@ -25,12 +25,11 @@ def look_up(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def new_geocodes(listings: DataFrame, geocodes: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Look up the scraped addresses that were never looked up, noting the first file that has each.
+    """Look up the scraped addresses that were never looked up.
 
     A stored failure counts as looked up, so an address that cannot be found is not tried every day.
     """
-    addresses = listings.groupBy("address").agg(F.min("source_file").alias("source_file"))
-    return look_up(absent_from(addresses, geocodes, ["address"]), gazetteer)
+    return look_up(absent_from(listings.select("address").distinct(), geocodes, ["address"]), gazetteer)
 
 
 def refreshed_geocodes(properties: DataFrame, geocodes: DataFrame, gazetteer: DataFrame) -> DataFrame:

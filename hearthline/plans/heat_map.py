@@ -51,7 +51,7 @@ class Lattice(NamedTuple):
 
 def located_rates(store: StoreState, lattice: Lattice) -> DataFrame:
     """Every reading with a geocode on the lattice and a believable price per square foot of total area."""
-    located = market.with_coordinates(market.metro_listings(store.properties), store.geocodes)
+    located = market.with_coordinates(market.metro_listings(store.properties), store.properties, store.geocodes)
     listings = located.where(f"osm_id IS NOT NULL AND {lattice.holds()}")
     rates = market.observations(store.updates, listings).withColumn("rate", F.try_divide("price", "sqft_tla"))
     return rates.where(F.col("rate") < IMPLAUSIBLE_RATE).select("prop_id", "lon", "lat", "rate")

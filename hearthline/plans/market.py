@@ -31,9 +31,10 @@ def homes(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("prop_type").isin(HOME_TYPES))
 
 
-def with_coordinates(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Add the stored geocode of each row's address, even if that is a failed lookup."""
-    return lookup(rows, first_stored(geocodes, "address").select("address", "lat", "lon", "osm_id"), ["address"])
+def with_coordinates(rows: DataFrame, properties: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Add the stored geocode, even a failed one, to rows about properties. A tower's address is shared by many."""
+    places = first_stored(geocodes, "address").select("address", "lat", "lon", "osm_id")
+    return salted_lookup(rows, places, ["address"], "prop_id", "left", hot_in=properties)
 
 
 def observations(updates: DataFrame, listings: DataFrame) -> DataFrame:

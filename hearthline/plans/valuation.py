@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import as_utc
-from hearthline.operators.keys import absent_from, lookup
+from hearthline.operators.keys import lookup, salted_lookup
 from hearthline.operators.neighbours import Neighbours
 from hearthline.operators.quantiles import with_robust_z
 from hearthline.operators.regression import Term, fit_least_squares
@@ -28,6 +28,9 @@ from hearthline.vocabulary import FOR_SALE, SOLD
 NEIGHBOUR_PERCENT = 3
 TUNING_PERCENTS = (1, 2, 3, 5, 10)
 
+# Tuning reports only mean errors, in which those from merging distant sales cancel, so it may merge more of them.
+TUNING_BOX_SHARE = 1 / 40
+
 PRICE_TERMS = [
     Term(by=("garage",)),
     Term("local_price", by=("style",)),
@@ -58,7 +61,7 @@ def valuation_rows(
     readings = updates.where(F.col("status").isin(FOR_SALE, SOLD) & (F.col("price") < PRICE_LIMIT))
     states = market.parcel_states(readings, listings)
     if geocodes is not None:
-        states, attributes = market.with_coordinates(states, geocodes), ["lat", "lon", *attributes]
+        states, attributes = market.with_coordinates(states, properties, geocodes), ["lat", "lon", *attributes]
     rows = materialize(
         states.withColumn("row_role", F.when(F.col("status") == SOLD, "sold").otherwise("open"))
         .withColumn("sqft", F.expr("coalesce((sqft_mla + sqft_tla) / 2, sqft_mla, sqft_tla)"))
@@ -67,7 +70,8 @@ def valuation_rows(
     )
     # With the roles as constants, a later filter on one of them removes the other branch from the plan.
     sold, asking = (_in_role(rows, role).withColumn("row_role", F.lit(role)) for role in ["sold", "open"])
-    return sold.unionByName(absent_from(asking, sold, ["pid"]))
+    unsold = salted_lookup(asking, sold.select("pid").distinct(), ["pid"], "row_no", "left_anti", nulls_match=True)
+    return sold.unionByName(unsold)
 
 
 def _in_role(rows: DataFrame, role: str) -> DataFrame:
@@ -153,7 +157,7 @@ def tune_neighbour_share(rows: DataFrame, percents: Sequence[int] = TUNING_PERCE
         for index, (percent, k) in enumerate(zip(percents, ks, strict=True))
     )
     return (
-        sales.with_means(sales.points, ks, own_value=F.col("value"))
+        sales.with_means(sales.points, ks, F.col("value"), TUNING_BOX_SHARE)
         .selectExpr(f"array_sort(array({', '.join(trials)})) AS trials")
         .selectExpr("posexplode(trials) AS (place, trial)")
         .selectExpr("trial.*", "place = 0 AS is_best")

@@ -23,7 +23,7 @@ def market_report(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 def market_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading in the metropolitan area with its property and its coordinates."""
     store = Snapshot(spark, data_dir).store_state()
-    listings = market.with_coordinates(market.metro_listings(store.properties), store.geocodes)
+    listings = market.with_coordinates(market.metro_listings(store.properties), store.properties, store.geocodes)
     return market.observations(store.updates, listings).selectExpr(*market.OBSERVATION_COLUMNS)
 
 

@@ -74,7 +74,7 @@ def load_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     workspace = working_copy(snapshot, "geocodes", "gazetteer")
     listings = parsing.with_address(parsing.accepted(parsing.split_lines(_pending_lines(snapshot))))
-    return load.insert_geocodes(workspace, listings).drop("source_file")
+    return load.insert_geocodes(workspace, listings)
 
 
 def upsert_properties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,9 +55,13 @@ class CommitFolder:
                 break
         return commits[::-1]
 
+    def latest(self) -> Commit | None:
+        return next(filter(Commit.finished, self._started()), None)
+
     def version(self) -> int:
         """A number that rises with every finished write; 0 before the first."""
-        return next((commit.number for commit in self._started() if commit.finished()), 0)
+        latest = self.latest()
+        return latest.number if latest else 0
 
     def find(self, tag: str) -> Commit | None:
         """The finished write with this tag, even if it has been replaced since."""
@@ -96,6 +100,10 @@ class Table(CommitFolder):
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def appended_after(self, version: int) -> DataFrame:
+        """The rows of the appends since that version, as far as no full write has merged them."""
+        return self.read([commit for commit in self.live() if commit.kind == APPEND and commit.number > version])
+
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, unless a write with this tag has finished before."""
         return self._write(APPEND, rows, tag)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.jobs.load import load_lines
-from hearthline.operators.keys import first_stored, lookup
+from hearthline.operators.keys import first_stored, salted_lookup
 from hearthline.plans.market import with_coordinates
 from hearthline.plans.parsing import parse_lines
 from hearthline.sources.drop_folder import SUPERSEDED, with_line_places
-from hearthline.sources.tables import APPEND
 from hearthline.sources.workspace import Workspace
 from hearthline.streaming.job import StreamJob
 
@@ -28,10 +27,11 @@ def scrape_ingest(workspace: Workspace) -> StreamJob:
         load_lines(workspace, with_line_places(batch.where(pending)))
 
     def appended_readings() -> DataFrame:
-        updates = workspace.updates.read([commit for commit in workspace.updates.live() if commit.kind == APPEND])
-        places = first_stored(workspace.properties.read(), "prop_id").select("prop_id", "address", "unit", "loc_bin")
-        located = with_coordinates(lookup(updates, places, ["prop_id"]), workspace.geocodes.read())
-        return located.drop("row_no", "days_on_market", "osm_id")
+        updates = workspace.updates.appended_after(0)
+        _, properties, geocodes = workspace.store_state()
+        places = with_coordinates(first_stored(properties, "prop_id"), properties, geocodes)
+        shown = places.select("prop_id", "address", "unit", "loc_bin", "lat", "lon")
+        return salted_lookup(updates, shown, ["prop_id"], "row_no", "left").drop("row_no", "days_on_market")
 
     folder = workspace.root / "streams" / "scrape_ingest"
     return StreamJob(parse_lines(drop_folder.stream()), folder, handle, appended_readings)

@@ -24,10 +24,10 @@ def save_model(model: LinearModel, location: Location) -> None:
 
 def load_model(location: Location) -> LinearModel:
     """The newest model in a folder of models."""
-    versions = CommitFolder(location).live()
-    if not versions:
+    newest = CommitFolder(location).latest()
+    if newest is None:
         raise FileNotFoundError(f"no model has been saved in {location}")
-    return LinearModel.from_json((versions[-1].location / MODEL_FILE).read_text())
+    return LinearModel.from_json((newest.location / MODEL_FILE).read_text())
 
 
 def price_scoring(readings: DataFrame, folder: Location, properties: DataFrame, saved_model: Location) -> StreamJob:

@@ -59,6 +59,12 @@ def test_a_load_stopped_at_each_step_ends_with_every_row_once(spark, workspace,
     assert tuples(store.updates, "prop_id", "price") == [(10, 400_000), (11, 390_000), (11, 400_000)]
     assert tuples(store.geocodes, "address", "lat") == [(ELM, 44.6), ("9 Oak Road, Dartmouth", None)]
     assert [prop_id for _, prop_id in tuples(store.properties, "row_no", "prop_id")] == [10, 11]
+    assert tuples(workspace.loads.read()) == [
+        ("listings_202009040.csv", "geocodes", 2),
+        ("listings_202009040.csv", "listing_properties", 1),
+        ("listings_202009040.csv", "listing_updates", 2),
+        ("listings_2020090410.csv", "listing_updates", 1),
+    ]
     assert tuples(workspace.rejected_lines.read()) == [("listings_202009040.csv", 2, "bad_time", "junk")]
     assert {name for name in dropped(workspace) if name.endswith(".csv")} == {"listings.csv", "listings_202009030.csv"}
 

@@ -43,8 +43,9 @@ def test_a_hot_key_is_split_even_against_a_table_just_made_unique(spark, configu
     assert "skew=true" in final_plan(lookup(rows, stored, ["k"], how).groupBy("k").avg("payload"))
 
 
-def test_salting_spreads_hot_keys_and_changes_no_row(spark, skewed):
-    names = frame(spark, "key bigint, name string", [(7, "hot"), (None, "none"), (5, "cold")])
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_salting_spreads_hot_keys_and_changes_no_row(spark, skewed, key_type):
+    names = frame(spark, f"key {key_type}, name string", [(7, "hot"), (None, "none"), (5, "cold")])
     salted = salted_lookup(skewed, names, ["key"], "place", "left", nulls_match=True)
     assert_same_rows(salted, lookup(skewed, names, ["key"], nulls_match=True))
     assert max(n for _, n in tuples(salted.groupBy(F.spark_partition_id()).count())) < 3000 / 4
