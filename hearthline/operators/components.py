@@ -29,7 +29,9 @@ def connected_components(links: DataFrame, merge_edges: int = MERGE_EDGES) -> Da
     edges = ends.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root")
     merge = partial(_merge_held, limit=merge_edges)
     while True:
-        edges = materialize(edges.distinct().mapInArrow(merge, "node bigint, root bigint"))
+        # Ranges keep a node's edges together, and whole chains if their ids rise, yet still split a hot node.
+        dealt = edges.distinct().repartitionByRange("node", "root")
+        edges = materialize(dealt.mapInArrow(merge, "node bigint, root bigint"))
         if _only_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges)))

@@ -22,6 +22,7 @@ OK, NO_LETTERS, BAD_TIME, NO_TITLE = "ok", "no_letters", "bad_time", "no_title"
 
 # Older files joined cells with commas. A comma was a delimiter after the time, before a link, and
 # before a capital or another comma; that other comma then is none, unless a link follows it.
+# Scanning a line is the costly part of repairing it, so one pattern covers all three cases.
 OLD_DELIMITER = r",(?:(?<=[0-9]{2}\.[0-9]{6},)|(?=https)|([A-Z]|,(?!https)))"
 
 # Time, title, link and description come first in a line; labelled fields follow.
