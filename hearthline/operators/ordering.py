@@ -24,6 +24,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     slotted = materialize(ordered.withColumn("_slot", F.monotonically_increasing_id()))
     block = f"int(_slot DIV {PARTITION_STRIDE})"
+    # One count per shuffle partition is all that leaves the cluster.
     sizes = dict(slotted.groupBy(F.expr(block)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     first_of_block = f"array({', '.join(f'{start}L' for start in starts)})[{block}]"

@@ -139,6 +139,7 @@ def latest_histories(events: DataFrame, panels: int = 20) -> DataFrame:
     """The price histories of the most recently listed parcels that sold. ``events`` is read twice."""
     latest = sold_parcels(events).orderBy(F.desc("sold_list_date"), F.desc("last_event"), F.desc("pid")).limit(panels)
     numbered = latest.withColumn("panel_no", F.row_number().over(Window.orderBy("last_event", "pid")))
+    # The limit above bounds what is broadcast.
     shown = lookup(events.where("price < 1000000"), F.broadcast(numbered), ["pid"], "inner", nulls_match=True)
     return first_per_key(shown, ["pid", "unit_address", "status", "price"], ["datetime", "row_no"]).select(
         "row_no", "panel_no", "pid", "first_address", utc_date("datetime").alias("obs_date"), "status", "price"

@@ -4,9 +4,10 @@ from dataclasses import replace
 
 import pytest
 
+from hearthline.plans.formula_models import train
 from hearthline.schemas import LONG, struct
 from hearthline.sources.snapshot import TABLES
-from hearthline.streaming import failures, readings
+from hearthline.streaming import failures, readings, scoring
 from hearthline.streaming.ingest import scrape_ingest
 from hearthline.streaming.job import StreamJob, UpsertTable
 from tests.builders import frame, line, page, table
@@ -87,6 +88,22 @@ def test_alerts_survive_a_stop_between_their_two_writes(inbox, folder, stopped_a
     assert tuples(job.result(), "row_no", "previous_price") == [(2, 100.0), (6, 900.0)]
 
 
+def test_readings_are_scored_once_and_by_the_newest_saved_model(spark, inbox, folder):
+    for rate in (100.0, 200.0):
+        sales = [("Dartmouth", area, 0, rate * area) for area in (1000.0, 2000.0)]
+        model = train("simple", frame(spark, "area string, sqft_tla double, storey int, price double", sales))
+        scoring.save_model(model, folder / "models")
+    home = {"prop_id": 1, "loc_bin": "Dartmouth", "prop_type": "Condominium", "sqft_tla": 1500.0}
+    properties = table(spark, "listing_properties", [home, home | {"prop_id": 2, "loc_bin": "HRM, Other"}])
+
+    job = scoring.price_scoring(inbox.stream, folder / "job", properties, folder / "models")
+    inbox.add(reading(1, 9, 280_000.0))
+    stop_after_writing(job)
+    inbox.add(reading(2, 1, 280_000.0) | {"prop_id": 2}, reading(3, 9, 900_000.0))
+    job.catch_up()
+    assert tuples(job.result(), "row_no", "pred_price") == [(1, pytest.approx(300_000)), (2, None)]
+
+
 def test_a_late_success_clears_only_earlier_failures(folder, stopped_at):
     inbox = Inbox(folder, "listing_pages")
     job = failures.open_failures(inbox.stream, folder / "job")
