@@ -5,7 +5,7 @@ only one value per block is handed on to the next. The blocks are written to scr
 that both passes see the same ones even if executors are lost in between.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +43,25 @@ def with_preceding_max(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the key's earlier rows, null for its first."""
+    return _with_preceding(rows, keys, order, value, name, F.max, F.greatest)
+
+
+def with_preceding_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Add the column ``name``: the sum of ``value`` over the key's earlier rows, zero for its first."""
+    return _with_preceding(rows, keys, order, value, name, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
+def _with_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: Column,
+    name: str,
+    aggregate: Callable[..., Column],
+    combine: Callable[[str, str], Column],
+) -> DataFrame:
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -50,18 +69,29 @@ def with_preceding_max(
     # Only one key can continue across each block boundary, so this has fewer rows than there are blocks.
     carried = (
         blocks.groupBy(*keys, "_block")
-        .agg(F.max(value).alias("_greatest"))
-        .select(*keys, "_block", F.max("_greatest").over(earlier_blocks).alias("_carried"))
+        .agg(aggregate(value).alias("_of_block"))
+        .select(*keys, "_block", aggregate("_of_block").over(earlier_blocks).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
     # Hashing could send several blocks of a hot key to one task, so blocks go to tasks by their number.
     dealt = blocks.repartitionById(task_count(rows.sparkSession), "_block")
-    inside = dealt.withColumn(name, F.max(value).over(earlier_rows))
+    inside = dealt.withColumn(name, aggregate(value).over(earlier_rows))
     joined = lookup(inside, F.broadcast(carried), [*keys, "_block"], nulls_match=True)
-    return joined.withColumn(name, F.greatest(name, "_carried")).drop("_block", "_carried")
+    return joined.withColumn(name, combine(name, "_carried")).drop("_block", "_carried")
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the column ``name``: ``lag(column)`` within each key, along an ascending order without ties."""
     latest = with_preceding_max(rows, keys, order, F.struct(*order, column), name)
     return latest.withColumn(name, F.col(name)[column])
+
+
+def count_at_most(bounds: Sequence[int], value: Column) -> Column:
+    """How many of the ascending whole numbers ``bounds`` are at most ``value``, by binary search; 0 for null."""
+    listed = F.from_json(F.lit(str(list(bounds))), "array<bigint>")
+    steps = F.array(*(F.lit(2**power) for power in range(len(bounds).bit_length(), -1, -1)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= value, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -49,10 +49,12 @@ class Snapshot:
         return StoreState(*self.updates_and_properties(), self["geocodes"])
 
     def spread(self, table: str, unique_key: str) -> DataFrame:
-        """Read a table for costly per-row work.
+        """Read a table for costly per-row work."""
+        return spread_over_cores(self[table], self.location(table), unique_key)
 
-        A table too small to give each core a row group is dealt out first. A large one is not shuffled.
-        """
-        rows, (files, size) = self[table], self.location(table).usage()
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, unique_key) if max(files, size / ROW_GROUP_BYTES) < cores else rows
+
+def spread_over_cores(rows: DataFrame, stored_at: Location, unique_key: str) -> DataFrame:
+    """Deal out a table that is too small to give each core a row group. A large one is not shuffled."""
+    files, size = stored_at.usage()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, unique_key) if max(files, size / ROW_GROUP_BYTES) < cores else rows
