@@ -50,7 +50,7 @@ def train_quality_model(
     return QualityModel(projection, _embed(weights, projection), table[label].to_numpy().astype(float))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 5) -> DataFrame:
     """Add ``score``: the mean label of a text's nearest labelled documents, weighted by their cosines.
 
     Every text is compared with every labelled vector. Documents tied with the last neighbour vote too,
