@@ -5,11 +5,13 @@ of its text, and estimates from such sketches are exact. Sketches are comparable
 with the same k and width. Everything here is built from Spark's own functions.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.functions.text import using
+
 SKETCH_SIZE = 128
 SHINGLE_WORDS = 5
 LARGEST_HASH = 2**63 - 1
@@ -30,7 +32,7 @@ def sketch(text: Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS) -> Co
         starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - width, F.lit(0)))
         return F.when(F.size(hashes) == 0, hashes).otherwise(F.transform(starts, starting_at))
 
-    return _smallest(_once(F.transform(words, lambda word: F.xxhash64(word)), shingles), k)
+    return _smallest(using(F.transform(words, lambda word: F.xxhash64(word)), shingles), k)
 
 
 def merge(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
@@ -59,7 +61,7 @@ def resemblance(a: Column, b: Column, k: int = SKETCH_SIZE) -> Column:
     def share(union: Column) -> Column:
         return F.try_divide(F.size(F.array_intersect(F.array_intersect(a, b), union)), F.size(union))
 
-    return F.when(a == b, 1.0).otherwise(_once(merge(a, b, k), share))
+    return F.when(a == b, 1.0).otherwise(using(merge(a, b, k), share))
 
 
 def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
@@ -91,8 +93,3 @@ def from_hex(text: Column) -> Column:
 
 def _smallest(hashes: Column, k: int) -> Column:
     return F.slice(F.sort_array(F.array_distinct(hashes)), 1, k)
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once per row. Inside a lambda it would be computed for each element."""
-    return F.transform(F.array(value), use)[0]
