@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, by a rank file in the format of the tiktoken library."""
 
-from array import array
+import struct
 from base64 import b64decode
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import chain
 
@@ -13,7 +13,15 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from hearthline.llm.rank_queue import merge_pairs
-from hearthline.llm.words import as_lists, map_pieces, offsets_of, recall, with_text_columns
+from hearthline.llm.words import (
+    as_lists,
+    encode_words,
+    index_words,
+    map_pieces,
+    offsets_of,
+    raw_bytes,
+    with_text_columns,
+)
 from hearthline.sources.location import Location
 
 # GPT-2's pre-tokens: contractions, runs of letters, digits or symbols with one leading space, and white space.
@@ -22,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Pre-tokens share a queue in runs of this many, which keeps its buckets busy and its memory in the CPU cache.
 QUEUE_PRE_TOKENS = 4096
 
+OUTPUT_TYPES = {"token_ids": "array<int>", "token_bytes": "binary", "decoded": "binary"}
+
 
 def read_ranks(spark: SparkSession, rank_file: str) -> dict[bytes, int]:
     """Read lines of a token in Base64 and its rank, which is also its id. Every single byte must be a token."""
@@ -32,50 +42,46 @@ def read_ranks(spark: SparkSession, rank_file: str) -> dict[bytes, int]:
     return ranks
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add ``token_ids``: the ids of each match of ``pattern`` in ``text``, without special tokens.
+def encode(
+    docs: DataFrame, ranks: Mapping[bytes, int], outputs: Sequence[str] = ("token_ids",), pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Encode each match of ``pattern`` in ``text``, without special tokens, and add the ``outputs``.
 
-    Null and empty texts have no ids. Of equal pairs the leftmost merges first.
+    These may be ``token_ids``, the same as little-endian unsigned 32-bit ``token_bytes``, and the bytes
+    that are ``decoded`` from the ids again. Null and empty texts have no ids. Of equal pairs the leftmost merges first.
     """
-    # Each Python worker loads a broadcast once, so the second dictionary serves it as a memo from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), {}))
-    types = {"token_ids": "array<int>"}
-    return with_text_columns(docs, lambda texts: [_encode_texts(texts, pattern, *shared.value)], types)
-
-
-def decode(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
-    """The bytes that an array of ids stands for; null if the array is null or holds a null or unknown id."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+    # Each Python worker loads a broadcast once, so the list serves it as a memo from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), _tokens_by_id(ranks), []))
 
-    def join_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        return _join_items(lists, tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    def encode_texts(texts: pa.Array) -> list[pa.Array]:
+        known_ranks, tokens, memo = shared.value
+        matches = pa.array(map(regex.compile(pattern).findall, texts.fill_null("").to_pylist()), pa.list_(pa.string()))
+        packed = encode_words(index_words(matches), memo, partial(_encode_pre_tokens, ranks=known_ranks))
+        data, bounds = raw_bytes(packed)
+        ids = as_lists(bounds // 4, data.view("<i4"))
+        encoded = {"token_ids": ids, "token_bytes": packed}
+        return [_join_tokens(ids, tokens) if name == "decoded" else encoded[name] for name in outputs]
 
-    return map_pieces(token_ids, join_tokens, "binary")
+    return with_text_columns(docs, encode_texts, {name: OUTPUT_TYPES[name] for name in outputs})
 
 
-def pack_ids(token_ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit numbers; null if the array is null or holds a null."""
+def decode(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
+    """The bytes that an array of ids stands for; null if the array is null or holds a null or unknown id."""
+    return map_pieces(token_ids, partial(_join_tokens, tokens=_tokens_by_id(ranks)), "binary")
 
-    def join_ids(lists: pa.Array) -> pa.Array:
-        return _join_items(lists, lists.flatten().cast(pa.uint32()).view(pa.binary(4)).cast(pa.binary()))
 
-    return map_pieces(token_ids, join_ids, "binary")
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    """Each id's bytes, and a last null that stands for unknown ids."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
 
-def _join_items(lists: pa.Array, items: pa.Array) -> pa.Array:
-    """Join the byte strings ``items``, which stand for the items of ``lists``, list by list."""
+def _join_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    unknown = len(tokens) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
     offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-    return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(offsets, items), b""), None)
-
-
-def _encode_texts(texts: pa.Array, pattern: str, ranks: dict[bytes, int], memo: dict[str, bytes]) -> pa.Array:
-    matches = list(map(regex.compile(pattern).findall, texts.fill_null("").to_pylist()))
-    known = recall(set(chain.from_iterable(matches)), memo, partial(_encode_pre_tokens, ranks=ranks))
-    ids = [np.frombuffer(b"".join(map(known.__getitem__, found)), np.intc) for found in matches]
-    return as_lists(offsets_of(list(map(len, ids))), np.concatenate(ids))
+    return pc.if_else(lists.is_valid(), pc.binary_join(as_lists(offsets, parts), b""), None)
 
 
 def _encode_pre_tokens(pre_tokens: list[str], ranks: dict[bytes, int]) -> list[bytes]:
@@ -84,4 +90,4 @@ def _encode_pre_tokens(pre_tokens: list[str], ranks: dict[bytes, int]) -> list[b
     merged = chain.from_iterable(merge_pairs(run, ranks, n_ranks) for run in runs)
     # A pre-token that is a token stands for itself, even if no chain of merges leads to it.
     whole_or_merged = ([ranks[whole]] if whole in ranks else ids for whole, ids in zip(raw, merged, strict=True))
-    return [array("i", ids).tobytes() for ids in whole_or_merged]
+    return [struct.pack(f"<{len(ids)}I", *ids) for ids in whole_or_merged]

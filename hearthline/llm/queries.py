@@ -94,12 +94,11 @@ def deduplicated_line_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: the number of its byte-level tokens, and digests of their ids and of what they decode to."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS, tokenizer_dir))
-    ids = F.col("token_ids")
-    return byte_bpe.encode(read_documents(spark, data_dir), ranks).select(
+    return byte_bpe.encode(read_documents(spark, data_dir), ranks, ["token_bytes", "decoded"]).selectExpr(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.pack_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(ids, ranks), 256).alias("decoded_sha256"),
+        "length(token_bytes) DIV 4 AS n_tokens",
+        "sha2(token_bytes, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 

@@ -17,6 +17,9 @@ PIECE_BYTES = 2 * 2**20
 # What a row counts besides its text, so that a piece of short texts has a bounded number of rows.
 ROW_BYTES = 512
 
+# What a Python worker remembers of words and their token ids: about a million of them.
+MEMO_BYTES = 32 * 2**20
+
 # A Python worker remembers the token ids of this many strings, of at most this length: about 100 MB.
 MEMO_STRINGS = 600_000
 MEMO_STRING_LENGTH = 32
@@ -41,16 +44,18 @@ def letter_words(texts: pa.Array) -> Words:
     # Matches are slow, so the pattern only takes the rare separators and a table takes those of ASCII.
     data, bounds = raw_bytes(pc.replace_substring_regex(lowered, r"[^\x00-\x7F\pL\pM]", " "))
     spaced = data.tobytes().translate(bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)))
-    buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(spaced)
-    return split_words(pa.StringArray.from_buffers(len(texts), *buffers))
+    return split_words(from_raw_bytes(spaced, bounds))
 
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space: the space, and tab to carriage return. A null text has no words."""
-    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    return index_words(pc.ascii_split_whitespace(texts.fill_null("")))
+
+
+def index_words(lists: pa.ListArray) -> Words:
+    """Number the distinct strings of some lists, leaving out empty ones."""
     encoded = lists.flatten().dictionary_encode()
     codes, offsets = encoded.indices.to_numpy(), offsets_of(pc.list_value_length(lists).to_numpy())
-    # White space at either end of a text leaves an empty string, which is no word.
     blank = pc.index(encoded.dictionary, "").as_py()
     if blank < 0:
         return Words(offsets, codes, encoded.dictionary)
@@ -76,6 +81,10 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined, np.uint8), offsets_of(pc.binary_length(raw).to_numpy())
 
 
+def from_raw_bytes(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every process."""
     raw = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -124,6 +133,26 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], Sequence],
     return docs.drop(*types).select("*", F.inline(F.array(fields)))
 
 
+def encode_words(words: Words, memo: list[pa.RecordBatch], encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+    """Each text's words, encoded and joined. Only distinct words that are not in ``memo`` go through ``encode``.
+
+    When the memo is full its newer half is forgotten: frequent words are met early, and so they stay.
+    """
+    known = pa.Table.from_batches(memo, pa.schema({"word": words.vocabulary.type, "encoded": pa.binary()}))
+    places = pc.index_in(known["word"], words.vocabulary)
+    found = places.drop_null().to_numpy()
+    missing = np.delete(np.arange(len(words.vocabulary)), found)
+    new_words = words.vocabulary.take(missing)
+    new = pa.record_batch([new_words, encode(new_words.to_pylist())], known.schema)
+    encoded = pa.concat_arrays([*known["encoded"].filter(places.is_valid()).chunks, new["encoded"]])
+    if len(new):
+        memo.append(new)
+    if known.nbytes + new.nbytes > MEMO_BYTES:
+        del memo[len(memo) // 2 :]
+    in_order = encoded.take(np.argsort(np.concatenate([found, missing]))[words.codes])
+    return pc.binary_join(as_lists(words.offsets, in_order), b"")
+
+
 def recall(strings: Iterable[str], memo: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> dict:
     """The encoding of each of some distinct strings. Only those that are not in ``memo`` go through ``encode``.
 

@@ -32,13 +32,13 @@ def test_pieces_cover_all_rows_in_order_and_stay_small():
 
 
 def test_the_memo_is_bounded_and_keeps_the_strings_that_came_first(monkeypatch):
-    monkeypatch.setattr(words, "MEMO_STRINGS", 4)
-    memo, asked = {}, []
+    monkeypatch.setattr(words, "MEMO_BYTES", 40)
+    memo, asked = [], []
 
     def encode(strings: list[str]) -> list[bytes]:
         asked.extend(strings)
         return [string.upper().encode() for string in strings]
 
-    words.recall("ab", memo, encode)
-    assert list(words.recall("bcdea", memo, encode).values()) == [b"B", b"C", b"D", b"E", b"A"]
-    assert (asked, list(memo)) == (list("abcde"), ["a", "b"])
+    for texts, expected in [(["a b a"], [b"ABA"]), (["b c", None, "d e a"], [b"BC", b"", b"DEA"]), (["a"], [b"A"])]:
+        assert words.encode_words(words.split_words(pa.array(texts)), memo, encode).to_pylist() == expected
+    assert (asked, pa.Table.from_batches(memo)["word"].to_pylist()) == (list("abcde"), ["a", "b"])
