@@ -48,10 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its byte-level ``token_ids``, and tell whether they decode to it again."""
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS))
-    ids = F.col("token_ids")
-    round_trip = byte_bpe.decode(ids, ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    figures = [F.size(ids).cast("bigint").alias("n_tokens"), round_trip.alias("round_trip")]
-    return byte_bpe.encode(docs, ranks).select("doc_id", "lang", "source", ids, *figures)
+    encoded = byte_bpe.encode(docs, ranks, ["token_ids", "decoded"])
+    figures = ["bigint(size(token_ids)) AS n_tokens", "decoded = binary(coalesce(text, '')) AS round_trip"]
+    return encoded.selectExpr("doc_id", "lang", "source", "token_ids", *figures)
 
 
 STAGES = [
