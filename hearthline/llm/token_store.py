@@ -8,6 +8,7 @@ so files left behind by failed or repeated tasks are never read.
 Tasks open the files through PyArrow, so the folder must be one that all executors can reach that way.
 """
 
+import os
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate, chain, pairwise
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
 from hearthline.llm.seekable import FrameReader, FrameWriter
-from hearthline.llm.words import PIECE_BYTES, as_lists, recall, split_words, text_pieces
+from hearthline.llm.words import PIECE_BYTES, encode_words, from_raw_bytes, raw_bytes, split_words, text_pieces
 from hearthline.operators.ordering import count_at_most
 from hearthline.sources.literal import literal_rows
 from hearthline.sources.location import Location
@@ -36,12 +37,16 @@ STORED_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, token_bytes bina
 WORDS_PER_CALL = 256
 WORD_SEPARATOR = "\t"
 
+# Takes texts and returns the packed ids of each.
+Encoder = Callable[[pa.Array], list[bytes]]
+
 
 def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
     """Encode each text with a ``tokenizers`` file, append ``end_id``, and store the ids in ``doc_id`` order.
 
-    No other special token is added. ``by_word`` encodes each distinct word only once. That is several times
-    faster, and gives the same ids if the tokenizer drops white space and never merges across it.
+    No other special token is added. ``by_word`` encodes each distinct word only once, which is several times
+    faster. It gives the same ids if the tokenizer lower-cases, drops white space, and never merges across
+    white space or from a letter to a punctuation mark.
 
     A null text is empty. Rows without an id cannot be asked for and are left out. Rows that share an id
     are all stored, in the order of their texts. No rows make an empty store. An existing store is refused.
@@ -50,7 +55,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     store = Location(spark, folder)
     if (store / "manifest").exists():
         raise FileExistsError(folder)
-    # Each Python worker loads a broadcast once, so the dictionary serves it as a memo from task to task.
+    # Each Python worker loads a broadcast once, so the dictionary keeps its encoder from task to task.
     shared = spark.sparkContext.broadcast((Location(spark, tokenizer_file).read_text(), {}))
     write = partial(_write_file, uri=_uri(store.make_folder()), shared=shared, end_id=end_id, by_word=by_word)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").where("doc_id IS NOT NULL")
@@ -92,12 +97,10 @@ def _write_file(
     first = next(batches, None)
     if first is None:
         return
-    definition, memo = shared.value
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
-    encode = _word_encoder(tokenizer, id_type, memo) if by_word else _text_encoder(tokenizer, id_type)
+    definition, loaded = shared.value
+    if not loaded:
+        loaded["encoder"] = _load_encoder(definition, end_id, by_word)
+    encode, id_type = loaded["encoder"]
     ending = np.array([end_id], id_type).tobytes()
 
     name, doc_ids, size = f"tokens-{uuid4().hex}.zst", [], 0
@@ -114,7 +117,17 @@ def _write_file(
     yield pa.record_batch([[value] for value in entry], names=["first_id", "file", "id_bytes", "n_docs", "n_tokens"])
 
 
-def _text_encoder(tokenizer: Tokenizer, id_type: np.dtype) -> Callable[[pa.Array], list[bytes]]:
+def _load_encoder(definition: str, end_id: int, by_word: bool) -> tuple[Encoder, np.dtype]:
+    # A task has one core, and each thread of the tokenizer would keep memory of its own.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    id_type = np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
+    return (_word_encoder if by_word else _text_encoder)(tokenizer, id_type), id_type
+
+
+def _text_encoder(tokenizer: Tokenizer, id_type: np.dtype) -> Encoder:
     def encode(texts: pa.Array) -> list[bytes]:
         encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]
@@ -122,11 +135,14 @@ def _text_encoder(tokenizer: Tokenizer, id_type: np.dtype) -> Callable[[pa.Array
     return encode
 
 
-def _word_encoder(tokenizer: Tokenizer, id_type: np.dtype, memo: dict) -> Callable[[pa.Array], list[bytes]]:
+def _word_encoder(tokenizer: Tokenizer, id_type: np.dtype) -> Encoder:
+    # Case matters in an added token, and to whether a letter and a combining mark are composed.
+    added = (rf"|(?i:\Q{token.content}\E)" for token in tokenizer.get_added_tokens_decoder().values())
+    delicate, memo = r"\pM" + "".join(added), []
     tokenizer.add_tokens([AddedToken(WORD_SEPARATOR, normalized=False)])
     separator = tokenizer.token_to_id(WORD_SEPARATOR)
 
-    def encode_words(words: list[str]) -> list[bytes]:
+    def encode_each(words: list[str]) -> list[bytes]:
         runs = (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
         joined = [WORD_SEPARATOR.join([*run, ""]) for run in runs]
         encodings = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
@@ -136,14 +152,20 @@ def _word_encoder(tokenizer: Tokenizer, id_type: np.dtype, memo: dict) -> Callab
         return [packed[before + width : end] for before, end in pairwise([-width, *ends])]
 
     def encode(texts: pa.Array) -> list[bytes]:
-        words = split_words(texts)
-        known = recall(words.vocabulary.to_numpy(zero_copy_only=False), memo, encode_words)
-        in_order = pa.array(list(known.values()), pa.binary()).take(words.codes)
-        return pc.binary_join(as_lists(words.offsets, in_order), b"").to_pylist()
+        plain = pc.if_else(pc.match_substring_regex(texts, delicate), texts, _fewer_spellings(texts))
+        return encode_words(split_words(plain), memo, encode_each).to_pylist()
 
     return encode
 
 
+def _fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Lower-case A to Z and part these letters from a following full stop or comma, which halves the distinct words."""
+    data, bounds = raw_bytes(pc.ascii_lower(texts))
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    cuts = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    return from_raw_bytes(np.insert(data, cuts, ord(" ")), bounds + np.searchsorted(cuts, bounds))
+
+
 def _serve_requests(requests: Iterator[pa.RecordBatch], uri: str, files: list[dict]) -> Iterator[pa.RecordBatch]:
     file_system, path = FileSystem.from_uri(uri)
     for batch in requests:

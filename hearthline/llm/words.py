@@ -20,10 +20,6 @@ ROW_BYTES = 512
 # What a Python worker remembers of words and their token ids: about a million of them.
 MEMO_BYTES = 32 * 2**20
 
-# A Python worker remembers the token ids of this many strings, of at most this length: about 100 MB.
-MEMO_STRINGS = 600_000
-MEMO_STRING_LENGTH = 32
-
 
 class Words(NamedTuple):
     """The words of some texts: those of text i are ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
@@ -151,18 +147,3 @@ def encode_words(words: Words, memo: list[pa.RecordBatch], encode: Callable[[lis
         del memo[len(memo) // 2 :]
     in_order = encoded.take(np.argsort(np.concatenate([found, missing]))[words.codes])
     return pc.binary_join(as_lists(words.offsets, in_order), b"")
-
-
-def recall(strings: Iterable[str], memo: dict[str, bytes], encode: Callable[[list[str]], list[bytes]]) -> dict:
-    """The encoding of each of some distinct strings. Only those that are not in ``memo`` go through ``encode``.
-
-    When the memo is full its newer half is forgotten: frequent words are met early, and so they stay.
-    """
-    found = {string: memo.get(string) for string in strings}
-    missing = [string for string, encoded in found.items() if encoded is None]
-    found.update(zip(missing, encode(missing), strict=True))
-    memo.update((string, found[string]) for string in missing if len(string) <= MEMO_STRING_LENGTH)
-    if len(memo) > MEMO_STRINGS:
-        while len(memo) > MEMO_STRINGS // 2:
-            memo.popitem()
-    return found

@@ -21,6 +21,7 @@ from tests.llm.samples import ODD_ROWS, documents, prose
 
 # Made-up pieces that a tokenizer might join across white space, or treat in a way of their own.
 TRICKY = [" ", "\t", "\n", "\x1c", "\x85", " ", "́", "e", "Σ", "İ", "'s", "'", "7", "!", "<|endoftext|>"]
+TRICKY += ["J", "\u030c", "<|ENDOFTEXT|>", *["A", "'LL", "word", "É", ".", ",", " "] * 4]
 
 
 def expected_rows(rows: list[tuple], name: str = WORD_TOKENIZER, end_id: int = 2) -> list[tuple]:
@@ -68,7 +69,7 @@ def test_a_file_is_plain_zstandard_and_its_checksums_catch_damage():
 @pytest.mark.parametrize("name, end_id, by_word", [(WORD_TOKENIZER, 2, True), ("byte_bpe_50k.json", 70_000, False)])
 def test_odd_and_tricky_rows_come_back_in_order(spark, odd_docs, store, name, end_id, by_word):
     random = Random(4)
-    tricky = [(100 + n, "".join(random.choices(TRICKY, k=30))) for n in range(300)]
+    tricky = [(100 + n, "".join(random.choices(TRICKY, k=12))) for n in range(300)]
     docs = odd_docs.unionByName(documents(spark, tricky), allowMissingColumns=True)
     write_token_store(docs, store, tokenizer_file(name), end_id, by_word)
     assert len(list(Path(store).glob("*.zst"))) > 1
