@@ -36,7 +36,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Labels other than 0 and 1 are ignored. Where an id repeats, its highest label and its least text count.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias(label))
-    chosen = present_in(known, docs, ["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    usable = materialize(present_in(known, docs, ["doc_id"]))
+    # Hashes that are far too high to be chosen are dropped first, or every task would send its own lowest ones.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    chosen = usable.where(draw * usable.count() <= 2 * max_rows + 100).orderBy(draw, "doc_id").limit(max_rows)
     # The limit bounds the broadcast, which spares the other documents a shuffle.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return materialize(first_per_key(texts, ["doc_id"], ["text"]))
