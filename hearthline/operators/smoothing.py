@@ -1,7 +1,7 @@
-"""Local quadratic regression with tricube weights (Cleveland's loess), as curves and as surfaces.
+"""Local quadratic regression with tricube weights (Cleveland's loess), over a plane and over calendar days.
 
-A fit takes in a fixed share of all rows, so pairing rows with the targets of the fit cannot scale.
-Spark instead condenses the rows to a bounded number of weighted cells, and tasks fit on those.
+A fit takes in a fixed share of all rows, so pairing rows with thousands of targets cannot scale.
+Spark instead condenses the rows to the cells of a fixed grid, or to days, and tasks fit on those.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -13,14 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.arrays import cores_and_rings, distances, kth_smallest, matrix, pieces
-from hearthline.schemas import DOUBLE, INT, LONG, struct
-from hearthline.sources.scratch import materialize
-
-# Up to this many different spots a fit is exact.
-MAX_CELLS = 40_000
-
-# How many times finer than the coarsest one the grids are that ``condense`` considers.
-GRID_REFINEMENTS = [2 ** (step / 2) for step in range(8)] + [4**step for step in range(2, 10)]
+from hearthline.schemas import DOUBLE, struct
 
 # The share of rows at each end that is ignored when the spread of a surface's axis is measured.
 TRIMMED_SHARE = 0.1
@@ -30,48 +23,38 @@ WORST_CONDITION = 1e8
 RANK_TOLERANCE = 1e-10
 
 
-def condense(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], value: str, max_cells: int) -> DataFrame:
-    """At most about ``max_cells`` cells with the count ``n`` and ``total`` value of all rows.
+def condense(rows: DataFrame, axes: Sequence[str], value: str, cell_width: float) -> DataFrame:
+    """The occupied cells of a grid, each at the centre of its rows and with their count ``n`` and ``total`` value.
 
-    Rows at one spot always merge, which loses nothing. If that leaves too many, they merge on the
-    finest grid that is few enough, and a cell lies at its rows' centre. ``low_`` and ``high_`` plus
-    the name of an axis give each cell's extent.
+    ``low_`` and ``high_`` plus the name of an axis give the extent of a cell's rows.
     """
-    spots = materialize(rows.groupBy(*keys, *axes).agg(F.expr("count(*) AS n"), F.sum(value).alias("total")))
-    count, *extents = spots.selectExpr("count(*)", *(f"double(max({axis}) - min({axis}))" for axis in axes)).first()
-    if count <= max_cells:
-        return spots.selectExpr("*", *(f"{axis} AS {end}_{axis}" for axis in axes for end in ["low", "high"]))
-
-    coarsest = max(1, int(max_cells ** (1 / len(axes))) // 2)
-    grid = [f"floor({axis} / {extent or 1.0}D * steps)" for axis, extent in zip(axes, extents, strict=True)]
-    tried = spots.withColumn("steps", F.explode(F.lit([float(coarsest * finer) for finer in GRID_REFINEMENTS])))
-    occupied = tried.groupBy("steps").agg(F.expr(f"approx_count_distinct(xxhash64({', '.join([*keys, *grid])}))"))
-    steps = max((steps for steps, cells in occupied.collect() if cells <= max_cells), default=coarsest)
-
-    merged = ["sum(n) AS n", "sum(total) AS total"]
+    merged = ["count(*) AS n", f"sum({value}) AS total"]
     for axis in axes:
-        merged += [f"sum(n * double({axis})) / sum(n) AS {axis}"]
+        merged += [f"IF(min({axis}) = max({axis}), min({axis}), avg({axis})) AS {axis}"]
         merged += [f"min({axis}) AS low_{axis}", f"max({axis}) AS high_{axis}"]
-    cells = spots.withColumn("steps", F.lit(steps)).groupBy(*keys, F.expr(f"array({', '.join(grid)}) AS cell"))
-    return cells.agg(*map(F.expr, merged)).drop("cell")
+    grid = {f"cell_{axis}": F.floor(F.col(axis) / cell_width) for axis in axes}
+    return rows.withColumns(grid).groupBy(*grid).agg(*map(F.expr, merged)).drop(*grid)
 
 
 def smooth_surface(
-    rows: DataFrame, targets: DataFrame, axes: Sequence[str], value: str, span: float, max_cells: int = MAX_CELLS
+    rows: DataFrame, targets: DataFrame, axes: Sequence[str], value: str, span: float, cell_width: float
 ) -> DataFrame:
-    """Add ``fitted`` to the targets: the fit over the nearest ``span`` of the rows.
+    """Add ``fitted`` to the targets: the fit over the nearest ``span`` of the rows, merged in cells of that width.
 
     Each axis is divided by its trimmed standard deviation. The result is null outside the rows'
     bounding box and where they do not determine it. Targets that lie close together should share
     a whole number in the column ``patch``: they then share the search for their cells.
+
+    The cells are broadcast, so the rows must lie in a region whose size bounds their number.
     """
-    cells = rows.sparkSession.sparkContext.broadcast(condense(rows, [], axes, value, max_cells).toArrow())
+    cells = condense(rows, axes, value, cell_width).toArrow()
+    low = matrix(cells, [f"low_{axis}" for axis in axes]).min(axis=0, initial=np.inf)
+    high = matrix(cells, [f"high_{axis}" for axis in axes]).max(axis=0, initial=-np.inf)
+    scale = [_trimmed_deviation(*matrix(cells, [axis, "n"]).T) for axis in axes]
+    shared = rows.sparkSession.sparkContext.broadcast((matrix(cells, axes), *matrix(cells, ["n", "total"]).T))
 
     def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points, (n, total) = matrix(cells.value, axes), matrix(cells.value, ["n", "total"]).T
-        low = matrix(cells.value, [f"low_{axis}" for axis in axes]).min(axis=0, initial=np.inf)
-        high = matrix(cells.value, [f"high_{axis}" for axis in axes]).max(axis=0, initial=-np.inf)
-        scale = [_trimmed_deviation(values, n) for values in points.T]
+        points, n, total = shared.value
         for batch in batches:
             at, patches = matrix(batch, axes), batch["patch"].to_numpy()
             covered = ((at >= low) & (at <= high)).all(axis=1)
@@ -84,20 +67,6 @@ def smooth_surface(
     return targets.mapInArrow(fit_batches, struct(targets.schema, fitted=DOUBLE))
 
 
-def smooth_curves(
-    rows: DataFrame, key: str, time: str, value: str, span: float, points: int, max_cells: int = MAX_CELLS
-) -> DataFrame:
-    """Per key, the fit over the nearest ``span`` of its rows at evenly spaced whole seconds.
-
-    Returns the key, ``point_no``, ``at_time`` and ``fitted``, which is null where fewer than three
-    different times carry weight.
-    """
-    cells = condense(rows.withColumn("micros", F.unix_micros(time)), [key], ["micros"], value, max_cells)
-    schema = struct(rows.select(key).schema, point_no=INT, second=LONG, fitted=DOUBLE)
-    curves = cells.groupBy(key).applyInArrow(lambda group: _fit_curve(group, key, span, points), schema)
-    return curves.select(key, "point_no", F.timestamp_seconds("second").alias("at_time"), "fitted")
-
-
 def smooth_days(days: DataFrame, keys: Sequence[str], day: str, span: float) -> DataFrame:
     """Add ``fitted`` to one row per group and day with that day's ``n`` and ``total``.
 
@@ -114,16 +83,6 @@ def smooth_days(days: DataFrame, keys: Sequence[str], day: str, span: float) ->
     return numbered.groupBy(*keys).applyInArrow(fit_group, struct(numbered.schema, fitted=DOUBLE)).drop("_day")
 
 
-def _fit_curve(cells: pa.Table, key: str, span: float, points: int) -> pa.Table:
-    """One key's curve. The times are spaced in whole numbers, so none slips into the second before."""
-    first, last = int(cells["low_micros"].to_numpy().min()), int(cells["high_micros"].to_numpy().max())
-    seconds = [(first + (last - first) * step // (points - 1)) // 1_000_000 for step in range(points)]
-    times, (n, total) = matrix(cells, ["micros"]), matrix(cells, ["n", "total"]).T
-    fitted = [_fit_nearest(np.array([[second * 1e6]]), times, n, total, [1], span)[0] for second in seconds]
-    labels = {key: pa.repeat(cells[key][0], points), "point_no": np.arange(points, dtype=np.int32)}
-    return pa.table({**labels, "second": seconds, "fitted": pa.array(np.array(fitted), from_pandas=True)})
-
-
 def _trimmed_deviation(values: np.ndarray, n: np.ndarray) -> float:
     """The standard deviation of weighted values without the lowest and highest ones; 1 if there is none."""
     order = values.argsort()

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import as_utc, utc_date
 from hearthline.functions.numbers import significant
+from hearthline.operators.curves import smooth_curves
 from hearthline.operators.ordering import with_previous
 from hearthline.operators.quantiles import MAD_SCALE, attach
-from hearthline.operators.smoothing import smooth_curves, smooth_days
+from hearthline.operators.smoothing import smooth_days
 from hearthline.plans import market
 from hearthline.plans.sales import QUANTILE_ACCURACY
 from hearthline.sources.scratch import materialize
