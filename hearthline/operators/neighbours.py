@@ -52,23 +52,21 @@ class Neighbours:
         pairs = near.join(contenders, ["site_x", "site_y"]).drop("site_x", "site_y")
         return salted_lookup(queries, _numbered(pairs, ["distance", "id"], k), XY, queries.columns[0], "inner")
 
-    def with_means(
-        self, queries: DataFrame, ks: Sequence[int], own_value: Column | None = None, box_share: float = BOX_SHARE
-    ) -> DataFrame:
+    def with_means(self, queries: DataFrame, ks: Sequence[int], own_value: Column | None = None) -> DataFrame:
         """Add the array ``means``: for each k, the mean value of the k nearest points, weighted by 1 / distance.
 
         Points tied at the k-th distance share the remaining places. If some points lie exactly at
         the query, the result is their plain mean. A query that is one of the points leaves itself
         out by giving its ``own_value``. Means are null without coordinates or other points.
 
-        When k is a share of all points, pairing would be quadratic. So beyond ``layout.shared_sites``
-        locations, distant groups of at most ``box_share`` of k count as one heavier point; none is left out.
+        When k is a share of all points, pairing would be quadratic. So a distant group that
+        has at most ``BOX_SHARE`` of the k points and of their value counts as one heavier point; none is left out.
         """
         asking = queries.withColumn("_own", F.lit(None).cast("double") if own_value is None else own_value)
         places = asking.dropna(subset=XY).groupBy(*XY).agg(F.expr("max(int(_own IS NOT NULL)) AS left_out"))
         places = materialize(places.join(self.sites, XY, "left"))
 
-        reach = Reach([k + 1 for k in ks], self.scale, box_share, BOX_ANGLE)
+        reach = Reach([k + 1 for k in ks], self.scale, BOX_SHARE, BOX_ANGLE)
         schema = "x double, y double, means array<double>"
         answer = partial(_means_around, ks=list(ks), scale=self.scale)
         alone = places.where("n IS NULL OR n = left_out").select(*XY)

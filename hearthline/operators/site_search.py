@@ -3,24 +3,27 @@
 A site is a distinct location with the count ``n``, the ``total`` and the ``magnitude`` (summed
 absolute value) of its points, so a tower with a third of all sales is one row.
 
-Few enough sites are simply sent to every task. Otherwise they are ordered along a Hilbert curve
-and packed into nested boxes of equal counts, as in a Hilbert R-tree, and the places are cut into
-tiles along the same curve. Each tile starts with the top boxes. Level by level it drops those out
-of reach, keeps small distant ones as single points, and joins the rest to their children.
+The sites are ordered along a Hilbert curve and packed into nested boxes of equal counts, as in a
+Hilbert R-tree, and the places are cut into tiles along the same curve. Each tile starts with the top
+boxes. Level by level it drops those out of reach, keeps small distant ones as single points, and
+joins the rest to their children. No site ever leaves the cluster.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthline.operators.arrays import distances, hilbert_positions, kth_smallest, matrix
 from hearthline.operators.ordering import number_rows
 from hearthline.session import side_by_side, task_count
+from hearthline.sources.literal import literal_rows
 from hearthline.sources.scratch import materialize
 
 XY = ["x", "y"]
@@ -44,7 +47,6 @@ Answer = Callable[[np.ndarray, Sites], pa.RecordBatch]
 class Layout(NamedTuple):
     """The size bounds of a search."""
 
-    shared_sites: int = 16_384
     top_boxes: int = 2048
     fan_out: int = 16
     tile_places: int = 512
@@ -68,15 +70,15 @@ def search_sites(
 ) -> DataFrame:
     """Apply ``answer`` to all distinct ``places``, each with those of the stored ``sites`` within its reach."""
     answers = partial(_answers, answer, reach.scale)
-    if sites.count() <= layout.shared_sites:
-        few = sites.toArrow()
-        return places.mapInArrow(lambda batches: (rows for batch in batches for rows in answers(batch, few)), schema)
+    count, *corners = sites.selectExpr("count(*)", "min(x)", "min(y)", "max(x)", "max(y)").first()
+    if not count:
+        return literal_rows(sites.sparkSession, [], StructType.fromDDL(schema))
 
-    on_curve = partial(_numbered_on_curve, curve=_curve_through(sites, reach.scale))
+    on_curve = partial(_numbered_on_curve, curve=_curve_through(*np.reshape(corners, (2, 2)), reach.scale))
     tiles, levels = side_by_side(
         sites.sparkSession,
         lambda: on_curve(places).selectExpr(f"id DIV {layout.tile_places} AS tile", *XY),
-        lambda: _pack(on_curve(sites), layout),
+        lambda: _pack(on_curve(sites), count, layout),
     )
     top = levels.pop()
     top_boxes, chosen_schema = top.toArrow(), top.selectExpr("*", "true AS opened", "0L AS tile").schema
@@ -106,9 +108,8 @@ def _groups(places: pa.Table | pa.RecordBatch, scale: Sequence[float]) -> list[n
     return np.split(ordered, range(GROUP_PLACES, len(ordered), GROUP_PLACES))
 
 
-def _curve_through(sites: DataFrame, scale: Sequence[float]) -> Callable:
-    """A column function of x and y: the position along the curve through all sites."""
-    low, high = np.reshape(sites.selectExpr("min(x)", "min(y)", "max(x)", "max(y)").first(), (2, 2))
+def _curve_through(low: np.ndarray, high: np.ndarray, scale: Sequence[float]) -> Callable:
+    """A column function of x and y: the position along the curve through the box between two corners."""
 
     def position(xs: pa.Array, ys: pa.Array) -> pa.Array:
         return pa.array(hilbert_positions(np.column_stack([xs, ys]), low, high, scale))
@@ -121,18 +122,17 @@ def _numbered_on_curve(rows: DataFrame, curve: Callable) -> DataFrame:
     return numbered.withColumn("id", F.col("id") - 1).drop("along")
 
 
-def _pack(sites: DataFrame, layout: Layout) -> list[DataFrame]:
+def _pack(sites: DataFrame, count: int, layout: Layout) -> list[DataFrame]:
     """The boxes of every level, from the sites up to a level small enough to send to every task."""
     corners = ["x AS x0", "y AS y0", "x AS x1", "y AS y1"]
     levels = [sites.selectExpr("id", "0 AS level", *XY, *corners, "n", "total", "magnitude")]
     merged = ["max(level) + 1 AS level", "sum(n * x) / sum(n) AS x", "sum(n * y) / sum(n) AS y"]
     merged += ["min(x0) AS x0", "min(y0) AS y0", "max(x1) AS x1", "max(y1) AS y1"]
     merged += ["sum(n) AS n", "sum(total) AS total", "sum(magnitude) AS magnitude"]
-    boxes = sites.count()
-    while len(levels) == 1 or boxes > layout.top_boxes:
+    while len(levels) == 1 or count > layout.top_boxes:
         parents = levels[-1].groupBy(F.expr(f"id DIV {layout.fan_out} AS id"))
         levels.append(materialize(parents.agg(*map(F.expr, merged))))
-        boxes /= layout.fan_out
+        count = ceil(count / layout.fan_out)
     return levels
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import as_utc
-from hearthline.operators.keys import lookup, salted_lookup
+from hearthline.operators.keys import first_stored, lookup, salted_lookup
 from hearthline.operators.neighbours import Neighbours
 from hearthline.operators.quantiles import with_robust_z
 from hearthline.operators.regression import Term, fit_least_squares
@@ -28,9 +28,6 @@ from hearthline.vocabulary import FOR_SALE, SOLD
 NEIGHBOUR_PERCENT = 3
 TUNING_PERCENTS = (1, 2, 3, 5, 10)
 
-# Tuning reports only mean errors, in which those from merging distant sales cancel, so it may merge more of them.
-TUNING_BOX_SHARE = 1 / 40
-
 PRICE_TERMS = [
     Term(by=("garage",)),
     Term("local_price", by=("style",)),
@@ -157,7 +154,7 @@ def tune_neighbour_share(rows: DataFrame, percents: Sequence[int] = TUNING_PERCE
         for index, (percent, k) in enumerate(zip(percents, ks, strict=True))
     )
     return (
-        sales.with_means(sales.points, ks, F.col("value"), TUNING_BOX_SHARE)
+        sales.with_means(sales.points, ks, F.col("value"))
         .selectExpr(f"array_sort(array({', '.join(trials)})) AS trials")
         .selectExpr("posexplode(trials) AS (place, trial)")
         .selectExpr("trial.*", "place = 0 AS is_best")
@@ -194,11 +191,17 @@ def predict_open(rows: DataFrame, *, exclude_self: bool = False) -> DataFrame:
 
 
 def value_open_listings(store: StoreState, *, exclude_self: bool = False) -> DataFrame:
-    """The open rows that the model can value, with ``pred_price``, value scores and what the report shows of them."""
-    rows = valuation_rows(*store, attributes=[*MODEL_ATTRIBUTES, *DISPLAY_ATTRIBUTES])
+    """The open rows that the model can value, with ``prop_id``, ``pred_price`` and value scores."""
+    rows = valuation_rows(*store, attributes=["prop_id", *MODEL_ATTRIBUTES])
     predicted = predict_open(rows, exclude_self=exclude_self)
-    shown = materialize(predicted.selectExpr(*ROW_COLUMNS, *DISPLAY_ATTRIBUTES, "pred_price"))
-    return with_value_scores(shown.where(F.col("pred_price") < PREDICTION_LIMIT), "pred_price")
+    narrow = materialize(predicted.selectExpr(*ROW_COLUMNS, "prop_id", "pred_price"))
+    return with_value_scores(narrow.where(F.col("pred_price") < PREDICTION_LIMIT), "pred_price")
+
+
+def listings_to_show(store: StoreState) -> DataFrame:
+    """The valued listings with the attributes that the report shows, which join only now."""
+    shown = first_stored(store.properties, "prop_id").select("prop_id", *DISPLAY_ATTRIBUTES)
+    return market.of_listings(value_open_listings(store), shown)
 
 
 def backtest(store: StoreState, cutoff: datetime) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Neighbour searches against brute force, with the sites shared and with the sites packed into boxes."""
+"""Neighbour searches against brute force, with the default boxes and with several levels of small ones."""
 
 import numpy as np
 import pandas as pd
@@ -11,7 +11,7 @@ from tests import brute_force
 from tests.builders import frame, from_pandas
 from tests.helpers import as_frame, assert_same_rows, tuples
 
-LAYOUTS = {"shared": Layout(), "boxes": Layout(shared_sites=3, top_boxes=8, fan_out=8, tile_places=16)}
+LAYOUTS = {"default": Layout(), "deep": Layout(top_boxes=8, fan_out=8, tile_places=16)}
 
 
 def town(count: int) -> pd.DataFrame:
@@ -53,10 +53,11 @@ def test_tied_points_share_the_last_places(spark, layout):
     assert tuples(points.with_means(queries, [1, 6]), "x", "means") == [(0, [25, 40]), (1, [10, 10]), (None, None)]
 
 
-def test_means_over_merged_distant_points_are_within_half_a_percent(spark):
-    points, ks = town(60_000), [600, 6000]
+@pytest.mark.parametrize("layout", [Layout(), Layout(top_boxes=700, fan_out=8, tile_places=4)])
+def test_means_over_merged_distant_points_are_within_half_a_percent(spark, layout):
+    points, ks = town(60_000), [600, 6000, 15_000]
     queries = pd.concat([points[19_990:20_150], points[-3:]])
-    sales = Neighbours(from_pandas(spark, points), Layout(shared_sites=100, top_boxes=700, fan_out=8, tile_places=4))
+    sales = Neighbours(from_pandas(spark, points), layout)
     for query in as_frame(sales.with_means(from_pandas(spark, queries), ks, own_value=F.col("value"))).itertuples():
         others = (points.id != query.id).to_numpy()
         apart, values = distances_from(points, query)[others], points.value.to_numpy()[others]
