@@ -1,7 +1,8 @@
-"""A two-dimensional map on which similar rows lie close together.
+"""A two-dimensional map on which similar rows lie close together: Kohonen's batch self-organising map.
 
-t-SNE (van der Maaten and Hinton) is quadratic, so it lays out only a population's delegates. They
-are the landmarks by which tasks then place every row, at a fixed cost per row.
+The map is a square grid of prototypes. In each pass every row finds its nearest prototype, and Spark
+sums the rows of each. A prototype then becomes the mean of the rows around it on the grid, within a
+radius that shrinks from pass to pass. All rows shape the map, and only those sums leave the cluster.
 """
 
 from collections.abc import Iterator
@@ -10,74 +11,70 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hearthline.operators.arrays import distances
 from hearthline.operators.medoids import Population, Traits, nearest_medoids
 
-# Roughly how many landmarks attract a landmark, and how many attract a row.
-LANDMARK_PERPLEXITY = 30.0
-ROW_PERPLEXITY = 5.0
-ROW_LANDMARKS = 16
+SIDE = 16
+RADII = np.geomspace(5, 1, 16)
+GRID = np.indices((SIDE, SIDE), dtype=float).reshape(2, -1).T
 
-LAYOUT_STEPS = 200
-EXAGGERATED_STEPS = 50
-PLACING_STEPS = 8
+# A trait is coded in this many places: a number fills them from the left, and a text marks one by its hash.
+CODE_PLACES = 32
 
+# A row lies among the prototypes around its nearest one, whose weights fall by e for this much more distance.
+PLACING_SOFTNESS = 0.03
+PLACING_RADIUS = 2.0
 
-def similarity_map(population: Population, medoids: pa.Table) -> DataFrame:
+
+def fit_map(population: Population) -> np.ndarray:
+    """The prototypes, by point of the grid, trait and place of the code."""
+    prototypes = np.random.default_rng(0).random((len(GRID), len(population.rows.columns) - 1, CODE_PLACES)) / 100
+    for radius in RADII:
+        prototypes = _refit(population, prototypes, radius)
+    return prototypes
+
+
+def place_on_map(population: Population, prototypes: np.ndarray, medoids: pa.Table) -> DataFrame:
     """Each row's ``id``, its place ``x``, ``y``, its nearest ``medoid`` and the ``distance`` to that."""
-    landmarks = Traits.of(population.delegates)
-    layout = _lay_out(landmarks.distances_to(landmarks))
 
     def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = _place(Traits.of(batch).distances_to(landmarks), layout).T
+            apart = _distances(Traits.of(batch), prototypes)
+            closeness = np.exp((apart.min(axis=1, keepdims=True) - apart) / PLACING_SOFTNESS)
+            weights = closeness * _kernel(PLACING_RADIUS)[apart.argmin(axis=1)]
+            x, y = (weights @ GRID).T / weights.sum(axis=1)
             yield nearest_medoids(batch, medoids).append_column("x", pa.array(x)).append_column("y", pa.array(y))
 
     return population.rows.mapInArrow(place_batches, "id bigint, medoid bigint, distance double, x double, y double")
 
 
-def _affinities(apart: np.ndarray, perplexity: float) -> np.ndarray:
-    """Per row, Gaussian weights that add up to 1, with the width found by bisection for the given perplexity."""
-    excess = apart**2 - (apart**2).min(axis=1, keepdims=True)
-    log_sharpness, step = np.full((len(apart), 1), 6.0), 6.0
-    for _ in range(12):
-        scaled = excess * np.exp(log_sharpness)
-        weights = np.exp(-scaled)
-        total = weights.sum(axis=1, keepdims=True)
-        entropy = np.log(total) + (weights * scaled).sum(axis=1, keepdims=True) / total
-        log_sharpness, step = log_sharpness + step * np.sign(entropy - np.log(perplexity)), step / 2
-    return weights / total
-
-
-def _lay_out(apart: np.ndarray) -> np.ndarray:
-    """Places for the landmarks. Starting from classical scaling makes the result repeatable."""
-    count = len(apart)
-    if count < 3:
-        return np.eye(2)[:count]
-    centring = np.eye(count) - 1 / count
-    layout = np.linalg.eigh(-centring @ apart**2 @ centring)[1][:, -2:].astype(np.float32)
-
-    others = ~np.eye(count, dtype=bool)
-    attraction = np.zeros((count, count), np.float32)
-    attraction[others] = _affinities(apart[others].reshape(count, -1), min(LANDMARK_PERPLEXITY, count / 3)).ravel()
-    attraction = (attraction + attraction.T) / (2 * count)
-
-    velocity = np.zeros_like(layout)
-    for step in range(LAYOUT_STEPS):
-        x, y = layout.T
-        kernel = others / (1 + np.square(x[:, None] - x) + np.square(y[:, None] - y))
-        pull = ((4 if step < EXAGGERATED_STEPS else 1) * attraction - kernel / kernel.sum()) * kernel
-        velocity = 0.8 * velocity + count / 4 * (pull @ layout - pull.sum(axis=1, keepdims=True) * layout)
-        layout += velocity
-    return layout.astype(float)
-
-
-def _place(apart: np.ndarray, layout: np.ndarray) -> np.ndarray:
-    """Start each row on its nearest landmark, and let it settle among those that attract it."""
-    nearest = apart.argsort(axis=1, kind="stable")[:, :ROW_LANDMARKS]
-    perplexity = min(ROW_PERPLEXITY, 1 + len(layout) / 100)
-    attraction, anchors = _affinities(np.take_along_axis(apart, nearest, 1), perplexity), layout[nearest]
-    places = anchors[:, 0]
-    for _ in range(PLACING_STEPS):
-        pull = attraction / (1 + np.square(anchors - places[:, None]).sum(axis=2))
-        places = (pull[:, :, None] * anchors).sum(axis=1) / pull.sum(axis=1, keepdims=True)
-    return places
+def _refit(population: Population, prototypes: np.ndarray, radius: float) -> np.ndarray:
+    def sums_per_prototype(traits: Traits) -> np.ndarray:
+        nearest = _distances(traits, prototypes).round(9).argmin(axis=1)
+        codes, known = _codes(traits)
+        return np.eye(len(GRID))[nearest].T @ np.dstack([codes, known]).reshape(len(known), -1)
+
+    sums = population.total(sums_per_prototype, (*prototypes.shape[:2], CODE_PLACES + 1))
+    around = np.tensordot(_kernel(radius), sums, 1)
+    return np.divide(around[..., :-1], around[..., -1:], out=np.zeros_like(prototypes), where=around[..., -1:] > 0)
+
+
+def _kernel(radius: float) -> np.ndarray:
+    return np.exp(-0.5 * distances(GRID, GRID, [radius, radius]) ** 2)
+
+
+def _codes(traits: Traits) -> tuple[np.ndarray, np.ndarray]:
+    """Zeros and ones by row, trait and place, which are all zero for an unknown trait; and which traits are known."""
+    places = np.arange(CODE_PLACES)
+    filled = traits.numbers[..., None] * CODE_PLACES > places + 0.5
+    marked = traits.labels[..., None] % CODE_PLACES == places
+    return np.hstack([filled, marked]).astype(float), ~np.isnan(np.hstack(traits))
+
+
+def _distances(traits: Traits, prototypes: np.ndarray) -> np.ndarray:
+    """Mean squared differences from each prototype over the known traits, scaled like Gower's distance."""
+    codes, known = _codes(traits)
+    weights = np.repeat([1 / CODE_PLACES, 1 / 2], [traits.numbers.shape[1], traits.labels.shape[1]])
+    squares = (codes.sum(axis=2) @ weights)[:, None] + (known * weights) @ np.square(prototypes).sum(axis=2).T
+    products = np.tensordot(codes * weights[:, None], prototypes, ([1, 2], [1, 2]))
+    return (squares - 2 * products) / known.sum(axis=1, keepdims=True).clip(min=1)

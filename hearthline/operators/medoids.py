@@ -1,16 +1,15 @@
 """Clustering rows with numeric and text traits around medoids, by Gower's distance.
 
-Comparing all rows with each other is quadratic. Following Guha et al., "Clustering Data Streams",
-rows are dealt into small blocks, every block elects the rows that stand best for it, and the
-elected are dealt again until one block is left. So every row is a candidate, and the work is
-linear. Medoids are chosen among the last ones elected, by their summed distance to all rows.
+Comparing all rows with each other is quadratic. Following Ng and Han's CLARANS, each pass draws new
+candidates from all rows, and Spark sums over all rows what every swap of a medoid for a candidate
+would cost. The best swap is made, until several passes in a row find none that is worth it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from math import ceil
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.arrays import matrix, pieces
-from hearthline.session import task_count
 from hearthline.sources.scratch import materialize
 
-BLOCK_ROWS = 400
-
-# A block elects at least one in this many of its rows.
-STRONGEST_REDUCTION = 16
+# The candidates of a pass, and the passes without a swap that end the search.
+CANDIDATES = 256
+IDLE_PASSES = 2
 
 # A swap of medoids must lower the summed distance by this share to be worth another pass.
 LEAST_GAIN = 0.002
@@ -35,7 +32,7 @@ COST_UNITS = 1_000_000
 
 
 class Traits(NamedTuple):
-    """Rows as arrays: numbers divided by their range, and hashes of texts. Unknown ones are NaN."""
+    """Rows as arrays: numbers as shares of their range, and hashes of texts. Unknown ones are NaN."""
 
     numbers: np.ndarray
     labels: np.ndarray
@@ -63,28 +60,38 @@ class Traits(NamedTuple):
 
 
 class Population:
-    """Rows prepared for comparison, with the at most ``block_rows`` ``delegates`` that stand for them."""
+    """Rows prepared for comparison, each with its unique key as ``id``."""
 
-    def __init__(
-        self, rows: DataFrame, key: str, numbers: Sequence[str], labels: Sequence[str], block_rows: int = BLOCK_ROWS
-    ):
+    def __init__(self, rows: DataFrame, key: str, numbers: Sequence[str], labels: Sequence[str]):
         # A double holds 53 bits of a text's hash exactly.
         hashed = (f"IF({name} IS NULL, NULL, double(xxhash64({name}) >> 11)) AS label_{name}" for name in labels)
         stored = materialize(rows.selectExpr(f"{key} AS id", *numbers, *hashed))
-        count, *ranges = stored.selectExpr("count(*)", *(f"max({name}) - min({name})" for name in numbers)).first()
-        scaled = {f"number_{name}": F.col(name) / (extent or 1.0) for name, extent in zip(numbers, ranges, strict=True)}
+        ranges = stored.selectExpr(*(f"array(min({name}), max({name}) - min({name}))" for name in numbers)).first()
+        scaled = {
+            f"number_{name}": (F.col(name) - (least or 0.0)) / (extent or 1.0)
+            for name, (least, extent) in zip(numbers, ranges, strict=True)
+        }
         self.rows = stored.withColumns(scaled).drop(*numbers)
-        self.delegates = _elect_delegates(self.rows, count, block_rows)
 
-    def medoids(self, k: int) -> pa.Table:
+    def medoids(self, k: int, candidates: int = CANDIDATES) -> pa.Table:
         """The k rows (all, if fewer) with a low summed distance from every row to its nearest one, by id."""
-        if self.delegates.num_rows <= k:
-            return self.delegates
-        traits, weights = Traits.of(self.delegates), self.delegates["weight"].to_numpy()
-        apart = traits.distances_to(traits)
-        chosen = _swap_while_better(_choose_greedily(apart, weights, k), partial(_swap_costs, apart, weights))
-        chosen = _swap_while_better(chosen, partial(self._swap_costs_on_all_rows, traits))
-        return self.delegates.take(sorted(chosen))
+        drawn = self._draw(0, max(candidates, k + 1), [])
+        if drawn.num_rows <= k:
+            return drawn.sort_by("id")
+        # The first draw's own medoids are a start that saves most passes.
+        apart = Traits.of(drawn).distances_to(Traits.of(drawn))
+        chosen = _choose_greedily(apart, k)
+        while better := _best_swap(_swap_costs(apart, chosen), chosen):
+            chosen = better
+
+        medoids, current, idle = drawn.take(chosen), list(range(k)), 0
+        for draw in count(1):
+            pool = pa.concat_tables([medoids, self._draw(draw, candidates, medoids["id"].to_pylist())])
+            costs = self.total(partial(_costs_of_rows, pool=Traits.of(pool), chosen=current), (k, pool.num_rows))
+            better = _best_swap(costs, current)
+            medoids, idle = (pool.take(better), 0) if better else (medoids, idle + 1)
+            if idle == IDLE_PASSES:
+                return medoids.sort_by("id")
 
     def assign(self, medoids: pa.Table) -> DataFrame:
         """Each row's ``id``, its nearest ``medoid`` and the exact ``distance`` to it."""
@@ -93,18 +100,22 @@ class Population:
             "id bigint, medoid bigint, distance double",
         )
 
-    def _swap_costs_on_all_rows(self, delegates: Traits, chosen: list[int]) -> np.ndarray:
-        """``_swap_costs`` over the whole population, in one pass. Each task sends one sum per possible swap."""
+    def total(self, figures: Callable[[Traits], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """The sum over all batches of rows of an array of whole numbers. Each task sends one such array."""
 
-        def sum_costs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            costs = np.zeros(len(chosen) * len(delegates.numbers), np.int64)
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(np.prod(shape), np.int64)
             for batch in batches:
-                apart = Traits.of(batch).distances_to(delegates)
-                costs += _swap_costs(apart, np.ones(len(apart)), chosen).ravel().astype(np.int64)
-            yield pa.record_batch({"swap": np.arange(len(costs)), "cost": costs})
+                sums += figures(Traits.of(batch)).ravel().astype(np.int64)
+            yield pa.record_batch({"cell": np.flatnonzero(sums), "figure": sums[sums != 0]})
+
+        cells, sums = self.rows.mapInArrow(add_up, "cell bigint, figure bigint").groupBy("cell").sum("figure").toArrow()
+        return np.bincount(cells.to_numpy(), sums.to_numpy(), np.prod(shape)).reshape(shape)
 
-        sums = self.rows.mapInArrow(sum_costs, "swap bigint, cost bigint").groupBy("swap").sum("cost")
-        return np.reshape([cost for _, cost in sorted(sums.collect())], (len(chosen), -1))
+    def _draw(self, number: int, size: int, taken: list[int]) -> pa.Table:
+        """Rows chosen by a hash of their id and the draw's number, so that partitioning plays no part."""
+        others = self.rows.where(~F.col("id").isin(taken))
+        return others.orderBy(F.xxhash64(F.lit(number), "id"), "id").limit(size).toArrow()
 
 
 def nearest_medoids(rows: pa.RecordBatch, medoids: pa.Table) -> pa.RecordBatch:
@@ -115,55 +126,31 @@ def nearest_medoids(rows: pa.RecordBatch, medoids: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"id": rows["id"], "medoid": medoids["id"].to_numpy()[nearest], "distance": distance})
 
 
-def _elect_delegates(rows: DataFrame, count: int, block_rows: int) -> pa.Table:
-    """Reduce the rows to one block. A delegate's ``weight`` is the number of rows that it stands for."""
-    standing = rows.withColumn("weight", F.lit(1.0))
-    while count > block_rows:
-        blocks = ceil(count / block_rows)
-        seats = max(1, block_rows // min(blocks, STRONGEST_REDUCTION))
-        dealt = standing.withColumn("block", F.expr(f"pmod(xxhash64(id, {blocks}), {blocks})"))
-        grouped = dealt.repartition(min(blocks, task_count(rows.sparkSession)), "block").groupBy("block")
-        standing, count = grouped.applyInArrow(_election(seats), standing.schema), blocks * seats
-    return standing.toArrow().sort_by("id")
-
-
-def _election(seats: int) -> Callable[[pa.Table], pa.Table]:
-    """A function that reduces a block to its most central rows, each weighted by the rows nearest to it."""
-
-    def elect(block: pa.Table) -> pa.Table:
-        block = block.drop_columns("block").sort_by("id")
-        traits, weights = Traits.of(block), block["weight"].to_numpy()
-        apart = traits.distances_to(traits)
-        elected = _choose_greedily(apart, weights, min(seats, block.num_rows))
-        votes = np.bincount(apart[:, elected].argmin(axis=1), weights, len(elected))
-        return block.drop_columns("weight").take(elected).append_column("weight", pa.array(votes))
-
-    return elect
-
-
-def _choose_greedily(apart: np.ndarray, weights: np.ndarray, k: int) -> list[int]:
-    """Add, k times, the row that lowers the weighted sum of distances most."""
+def _choose_greedily(apart: np.ndarray, k: int) -> list[int]:
+    """Add, k times, the row that lowers the sum of distances most."""
     chosen, nearest = [], np.full((len(apart), 1), np.inf)
     for _ in range(k):
-        costs = weights @ np.minimum(apart, nearest)
+        costs = np.minimum(apart, nearest).sum(axis=0)
         costs[chosen] = np.inf
         chosen.append(int(costs.argmin()))
         nearest = np.minimum(nearest, apart[:, chosen[-1:]])
     return chosen
 
 
-def _swap_costs(apart: np.ndarray, weights: np.ndarray, chosen: list[int]) -> np.ndarray:
+def _costs_of_rows(rows: Traits, pool: Traits, chosen: list[int]) -> np.ndarray:
+    return _swap_costs(rows.distances_to(pool), chosen)
+
+
+def _swap_costs(apart: np.ndarray, chosen: list[int]) -> np.ndarray:
     """The summed distance after replacing each chosen column of ``apart`` by each of its columns."""
     units = np.rint(apart * COST_UNITS)
     staying = (units[:, chosen[:place] + chosen[place + 1 :]] for place in range(len(chosen)))
-    return np.array([weights @ np.minimum(units, rest.min(axis=1, initial=np.inf, keepdims=True)) for rest in staying])
+    return np.array([np.minimum(units.T, rest.min(axis=1, initial=np.inf)).sum(axis=1) for rest in staying])
 
 
-def _swap_while_better(chosen: list[int], swap_costs: Callable[[list[int]], np.ndarray]) -> list[int]:
-    """Make the best swap of a medoid for another candidate until none gains enough."""
-    while True:
-        costs = swap_costs(chosen)
-        place, candidate = np.unravel_index(costs.argmin(), costs.shape)
-        if costs[place, candidate] >= costs[0, chosen[0]] * (1 - LEAST_GAIN):
-            return chosen
-        chosen = [*chosen[:place], int(candidate), *chosen[place + 1 :]]
+def _best_swap(costs: np.ndarray, chosen: list[int]) -> list[int] | None:
+    """The choice after the cheapest swap, or None if that gains too little."""
+    place, candidate = np.unravel_index(costs.argmin(), costs.shape)
+    if costs[place, candidate] >= costs[0, chosen[0]] * (1 - LEAST_GAIN):
+        return None
+    return [*chosen[:place], int(candidate), *chosen[place + 1 :]]

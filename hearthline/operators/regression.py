@@ -1,32 +1,42 @@
 """Least squares in one pass, with predictions only where the training rows determine them.
 
-Spark sums the cross products per combination of category levels, and only those sums leave the
-cluster. Spark ML would need further passes to index the categories, and when terms are collinear
-or a level was never seen it gives one of many equally good answers without saying so.
+Spark sums the cross products per combination of category levels. The category with the most levels
+is *absorbed*: tasks eliminate the coefficients of each of its levels, so only the equations of the
+other coefficients leave the cluster, and a column of free text can be a category. Spark ML would
+need further passes to index the categories, and when terms are collinear or a level was never seen
+it gives one of many equally good answers without saying so.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A model beyond these sizes has a free-text column for a category, and is refused.
-MAX_LEVEL_COMBINATIONS = 100_000
-MAX_COEFFICIENTS = 4096
+from hearthline.operators.keys import lookup
+from hearthline.sources.location import Location
+from hearthline.sources.scratch import materialize
 
 # Relative sizes below which an eigenvalue, a residual, or a row's undetermined part is floating-point noise.
 RANK_TOLERANCE = 1e-11
 RESIDUAL_TOLERANCE = 1e-12
 DOUBT_TOLERANCE = 1e-7
 
+LEAVES = "map<string, array<double>>"
+LEVEL_COLUMNS = f"_level string, _leaves {LEAVES}"
+
+# Stands for the target among the names of coefficients, after all of which it sorts.
+TARGET = "target"
+
 
 class Term(NamedTuple):
     """A slope for the column ``value``, or an intercept without one, for each level of the columns ``by``."""
@@ -39,18 +49,25 @@ class Term(NamedTuple):
         """What the coefficient multiplies, in SQL."""
         return f"double(`{self.value}`)" if self.value else "1D"
 
+    def name(self, index: int) -> str:
+        """The name of a row's coefficient if this is the term with that index, in SQL."""
+        parts = [f"'{index}'", *map(_level, self.by)]
+        return f"to_json(array({', '.join(parts)}))"
+
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted model.
+    """A fitted model. ``levels`` has the leaves of each level of the ``absorbed`` column, and ``shared`` the others.
 
-    ``weights`` has one entry per term, nested by level. Its leaves hold the coefficient, two random
-    directions in which the coefficients could move without changing the fit, and the term's unit.
-    A prediction is determined exactly if such a move does not change it either.
+    A leaf holds a coefficient, two random directions in which the coefficients could move without
+    changing the fit, and the term's unit. A prediction is determined exactly if such a move does not
+    change it either.
     """
 
     terms: list[Term]
-    weights: list
+    absorbed: str | None
+    shared: dict[str, list[float]]
+    levels: DataFrame
     n: int
     rank: int
     rss: float
@@ -69,13 +86,10 @@ class LinearModel:
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column ``name``; null if an input is null or training leaves it open."""
-        leaves = {}
-        for index, (term, weights) in enumerate(zip(self.terms, self.weights, strict=True)):
-            shape = "map<string, " * len(term.by) + "array<double>" + ">" * len(term.by)
-            leaf = F.from_json(F.lit(json.dumps(weights)), shape)
-            for column in term.by:
-                leaf = F.try_element_at(leaf, F.expr(f"string(`{column}`)"))
-            leaves[f"_weights{index}"] = leaf
+        shared, leaves = F.from_json(F.lit(json.dumps(self.shared)), LEAVES), {}
+        for index, term in enumerate(self.terms):
+            known = F.col("_leaves") if self.absorbed in term.by else shared
+            leaves[f"_leaf{index}"] = F.try_element_at(known, F.expr(term.name(index)))
 
         def total(place: int, wrap: str = "") -> str:
             pairs = zip(self.terms, leaves, strict=True)
@@ -83,54 +97,90 @@ class LinearModel:
 
         determined = f"abs({total(1)}) + abs({total(2)}) <= {DOUBT_TOLERANCE} * ({total(3, 'abs')})"
         prediction = F.expr(f"IF({_complete(self.terms)} AND {determined}, {total(0)}, NULL)")
-        return rows.withColumns(leaves).withColumn(name, prediction).drop(*leaves)
+        joined = lookup(rows.withColumn("_level", F.expr(_level(self.absorbed))), materialize(self.levels), ["_level"])
+        return joined.withColumns(leaves).withColumn(name, prediction).drop(*leaves, "_level", "_leaves")
 
-    def to_json(self) -> str:
-        return json.dumps(asdict(self))
+    def save(self, folder: Location) -> None:
+        self.levels.write.parquet((folder / "levels").path)
+        (folder / "model.json").write_text(json.dumps(vars(self) | {"levels": None}))
 
     @classmethod
-    def from_json(cls, text: str) -> LinearModel:
-        saved = json.loads(text)
-        return cls(**{**saved, "terms": [Term(value, tuple(by)) for value, by in saved["terms"]]})
+    def load(cls, folder: Location) -> LinearModel:
+        saved = json.loads((folder / "model.json").read_text())
+        levels = folder.spark.read.schema(LEVEL_COLUMNS).parquet((folder / "levels").path)
+        return cls(**saved | {"terms": [Term(value, tuple(by)) for value, by in saved["terms"]], "levels": levels})
 
 
 def fit_least_squares(rows: DataFrame, target: str, terms: Sequence[Term]) -> LinearModel:
     """Fit ``target`` on the terms. Rows with a null input do not train."""
-    response = Term(target)
     categories = sorted({column for term in terms for column in term.by})
-    factors = list(dict.fromkeys(term.factor for term in [Term(), *terms, response]))
-    sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
-    cells = (
-        rows.where(_complete([*terms, response]))
-        .groupBy(*(F.expr(f"string(`{column}`)").alias(column) for column in categories))
-        .agg(F.expr(f"array({sums}) AS _sums"))
-        .where("_sums[0] > 0")
-        .take(MAX_LEVEL_COMBINATIONS + 1)
+    pairs = combinations_with_replacement([term.factor for term in [*terms, Term(target)]], 2)
+    cells = materialize(
+        rows.where(_complete([*terms, Term(target)]))
+        .groupBy(*categories)
+        .agg(F.expr("count(*) AS _n"), F.array(*(F.expr(f"sum({a} * {b})") for a, b in pairs)).alias("_sums"))
+        .where("_n > 0")
     )
-    levels = [[(index, *(cell[column] for column in term.by)) for index, term in enumerate(terms)] for cell in cells]
-    places = {level: place for place, level in enumerate(sorted({level for cell in levels for level in cell}))}
-    if len(cells) > MAX_LEVEL_COMBINATIONS or len(places) > MAX_COEFFICIENTS:
-        raise ValueError(f"too many distinct values in {', '.join(categories)} for one coefficient each")
-
-    # The last row and column of ``products`` belong to the target.
-    products = np.zeros((len(places) + 1, len(places) + 1))
-    used = [factors.index(term.factor) for term in [*terms, response]]
-    for cell, cell_levels in zip(cells, levels, strict=True):
-        block = np.zeros((len(factors), len(factors)))
-        block[np.triu_indices(len(factors))] = cell["_sums"]
-        at = [*(places[level] for level in cell_levels), len(places)]
-        products[np.ix_(at, at)] += (block + np.triu(block, 1).T)[np.ix_(used, used)]
-
-    leaves, rank, rss = _solve(products)
-    nested: dict = {}
-    for level, place in places.items():
-        if place in leaves:
-            branch = nested
-            for step in level[:-1]:
-                branch = branch.setdefault(step, {})
-            branch[level[-1]] = leaves[place]
-    weights = [nested.get(index, {} if term.by else []) for index, term in enumerate(terms)]
-    return LinearModel(list(terms), weights, int(sum(cell["_sums"][0] for cell in cells)), rank, rss)
+    absorbed = _most_varied(cells, categories)
+    names = F.array(*(F.expr(term.name(index)) for index, term in enumerate(terms)), F.lit(TARGET))
+    by_level = cells.select(F.expr(_level(absorbed)).alias("_level"), names.alias("names"), "_n", "_sums")
+    own_terms = [absorbed in term.by for term in terms] + [False]
+
+    def per_level(work: Callable[[Level], pa.Table], columns: str) -> DataFrame:
+        return by_level.groupBy("_level").applyInArrow(lambda table: work(Level(table, own_terms)), columns)
+
+    shares = per_level(Level.remainder, "a string, b string, left double, whole double, n bigint, rank bigint")
+    remainder = shares.groupBy("a", "b").sum().toDF(*shares.columns).toArrow()
+    shared, rank, rss = _solve(remainder)
+    n, own_rank = (int(remainder[column].to_numpy().sum()) for column in ("n", "rank"))
+    levels = per_level(lambda level: level.leaves(shared), LEVEL_COLUMNS)
+    return LinearModel(list(terms), absorbed, shared, levels, n, rank + own_rank, rss)
+
+
+class Level:
+    """The normal equations of one level's rows, in its ``own`` coefficients and the ``others``, the target last."""
+
+    def __init__(self, cells: pa.Table, own_terms: list[bool]):
+        self.cells, size = cells, len(own_terms)
+        listed = pc.list_flatten(cells["names"]).to_numpy().reshape(-1, size)
+        names, places = np.unique(listed, return_inverse=True)
+        blocks, (upper, right) = np.zeros((len(cells), size, size)), np.triu_indices(size)
+        sums = pc.list_flatten(cells["_sums"]).to_numpy().reshape(len(cells), -1)
+        blocks[:, upper, right] = blocks[:, right, upper] = sums
+        products = np.zeros((len(names), len(names)))
+        np.add.at(products, (places[:, :, None], places[:, None, :]), blocks)
+
+        others = np.setdiff1d(places, places[:, own_terms])
+        own = np.setdiff1d(np.flatnonzero(products.diagonal()), others)
+        self.own, self.others, self.whole = names[own], names[others], products[np.ix_(others, others)]
+        self.units = products.diagonal()[own] ** -0.5
+        self.root, self.free = _inverse_root(products[np.ix_(own, own)], self.units)
+        self.coupling = self.root.T @ products[np.ix_(own, others)]
+
+    def remainder(self) -> pa.Table:
+        """The products of the other coefficients: whole, and what is left after eliminating the own ones."""
+        a, b = np.triu_indices(len(self.others))
+        left, once = self.whole - self.coupling.T @ self.coupling, a == len(self.others) - 1
+        entries = {"a": self.others[a], "b": self.others[b], "left": left[a, b], "whole": self.whole[a, b]}
+        return pa.table(entries | {"n": once * self.cells["_n"].to_numpy().sum(), "rank": once * self.root.shape[1]})
+
+    def leaves(self, shared: dict[str, list[float]]) -> pa.Table:
+        """The leaves of the own coefficients, by substituting those of the others."""
+        known = [shared.get(name, [0.0] * 3)[:3] for name in self.others[:-1]]
+        solved = -self.root @ (self.coupling @ np.array([*known, [-1.0, 0.0, 0.0]]))
+        solved[:, 1:] += self.free @ np.random.default_rng(1).standard_normal((self.free.shape[1], 2))
+        entries = list(zip(self.own, np.column_stack([solved, self.units]).tolist(), strict=True))
+        leaves = pa.array([entries], pa.map_(pa.string(), pa.list_(pa.float64())))
+        return pa.table({"_level": self.cells["_level"][:1], "_leaves": leaves})
+
+
+def _level(column: str | None) -> str:
+    return f"string(`{column}`)" if column else "''"
+
+
+def _most_varied(cells: DataFrame, categories: list[str]) -> str | None:
+    counts = cells.agg(*map(F.approx_count_distinct, categories)).first() if len(categories) > 1 else [0]
+    return max(zip(counts, categories or [None], strict=True))[1]
 
 
 def _complete(terms: Sequence[Term]) -> str:
@@ -139,18 +189,27 @@ def _complete(terms: Sequence[Term]) -> str:
     return " AND ".join(f"`{column}` IS NOT NULL" for column in sorted(columns)) or "true"
 
 
-def _solve(products: np.ndarray) -> tuple[dict[int, list[float]], int, float]:
-    """The leaf of every coefficient whose term is not always zero, the rank, and the residual sum of squares."""
-    active = np.flatnonzero(np.diag(products)[:-1] > 0)
-    unit = np.diag(products)[active] ** -0.5
-    eigenvalues, directions = np.linalg.eigh(products[np.ix_(active, active)] * np.outer(unit, unit))
-    fixed = eigenvalues > RANK_TOLERANCE * eigenvalues.max(initial=0)
-
-    along = directions[:, fixed].T @ (products[active, -1] * unit)
-    coefficients = directions[:, fixed] @ (along / eigenvalues[fixed])
-    free = directions[:, ~fixed] @ np.random.default_rng(0).standard_normal((int((~fixed).sum()), 2))
-    leaves = np.column_stack([coefficients, free, np.ones(len(active))]) * unit[:, None]
-
-    rss = float(products[-1, -1] - along @ (along / eigenvalues[fixed]))
-    exact_fit = rss <= RESIDUAL_TOLERANCE * products[-1, -1]
-    return dict(zip(active.tolist(), leaves.tolist(), strict=True)), int(fixed.sum()), 0.0 if exact_fit else rss
+def _inverse_root(products: np.ndarray, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A matrix R of full rank for which R Rᵀ inverts the products, and the directions that they leave free."""
+    eigenvalues, directions = np.linalg.eigh(products * np.outer(units, units))
+    fixed, directions = eigenvalues > RANK_TOLERANCE * eigenvalues.max(initial=1), directions * units[:, None]
+    return directions[:, fixed] / np.sqrt(eigenvalues[fixed]), directions[:, ~fixed]
+
+
+def _solve(remainder: pa.Table) -> tuple[dict[str, list[float]], int, float]:
+    """The leaf of every shared coefficient whose term is not always zero, their rank, and the residual squares."""
+    if not len(remainder):
+        return {}, 0, 0.0
+    names, (a, b) = np.unique([remainder["a"].to_numpy(), remainder["b"].to_numpy()], return_inverse=True)
+    left, squares = np.zeros((len(names), len(names))), np.zeros(len(names))
+    left[a, b] = left[b, a] = remainder["left"].to_numpy()
+    squares[a[a == b]] = remainder["whole"].to_numpy()[a == b]
+
+    active = np.flatnonzero(squares[:-1])
+    units = squares[active] ** -0.5
+    root, free = _inverse_root(left[np.ix_(active, active)], units)
+    along = root.T @ left[active, -1]
+    moves = free @ np.random.default_rng(0).standard_normal((free.shape[1], 2))
+    leaves = dict(zip(names[active], np.column_stack([root @ along, moves, units]).tolist(), strict=True))
+    rss = float(left[-1, -1] - along @ along)
+    return leaves, root.shape[1], 0.0 if rss <= RESIDUAL_TOLERANCE * squares[-1] else rss

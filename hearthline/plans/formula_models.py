@@ -1,5 +1,6 @@
 """Two price models that need no coordinates, a detailed and a simple one, and the kinds of home on offer."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import product
 from math import floor
@@ -7,14 +8,14 @@ from math import floor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.embedding import similarity_map
+from hearthline.operators.embedding import fit_map, place_on_map
 from hearthline.operators.keys import first_per_key, lookup
 from hearthline.operators.medoids import Population
 from hearthline.operators.ordering import number_rows
 from hearthline.operators.regression import LinearModel, Term, fit_least_squares
 from hearthline.plans import market
 from hearthline.plans.valuation import with_value_scores
-from hearthline.schemas import DOUBLE, INT, LONG, TEXT, struct
+from hearthline.schemas import DOUBLE, FLAG, INT, LONG, TEXT, struct
 from hearthline.session import side_by_side
 from hearthline.sources.literal import literal_rows
 from hearthline.sources.scratch import materialize
@@ -22,13 +23,20 @@ from hearthline.vocabulary import CONDOMINIUM, FOR_SALE, PENINSULA, SOLD
 
 PRICE_LIMIT = 750_000
 
+# The weight of the main living area against the total one, and the percentages that tuning tries.
+MLA_WEIGHT = 0.5
+TUNING_WEIGHTS = (0, 25, 50, 75, 100)
+
+# The blend of both areas beyond that of a small home, for a weight. An area of zero is unknown.
+BLENDED_AREA = """CASE WHEN sqft_mla = 0 THEN sqft_tla
+                       WHEN sqft_tla = 0 THEN sqft_mla
+                       ELSE greatest({0}D * sqft_mla + (1 - {0}D) * sqft_tla - 750, 0) END"""
+
 # The model inputs, as expressions over a reading and its property.
 FEATURES = {
     "area": "area",
     "sqft_tla": "sqft_tla",
-    "sqft_dummy": """CASE WHEN sqft_mla = 0 THEN sqft_tla
-                          WHEN sqft_tla = 0 THEN sqft_mla
-                          ELSE greatest((sqft_mla + sqft_tla) / 2 - 750, 0) END""",
+    "sqft_dummy": BLENDED_AREA.format(MLA_WEIGHT),
     "style_bin": """CASE WHEN style = 'Condo Apartment' THEN 'Apartment'
                          WHEN style IN ('Townhouse', 'Condo Townhouse', 'Semi-Detached') THEN 'Shared Wall'
                          ELSE 'Detached' END""",
@@ -64,16 +72,20 @@ TEXT_TRAITS = """city lot_size prop_type building_style heating land_features wa
 KINDS_OF_HOME = 4
 
 QUALITY_REPORT = struct(model_name=TEXT, trained_on=TEXT, n=LONG, n_params=INT, rmse=DOUBLE, aic=DOUBLE)
+TUNING_REPORT = struct(mla_weight_pct=INT, n=LONG, n_params=INT, rmse=DOUBLE, aic=DOUBLE, is_best=FLAG)
 
 
-def model_features(updates: DataFrame, properties: DataFrame, extras: dict[str, str] | None = None) -> DataFrame:
+def model_features(
+    updates: DataFrame, properties: DataFrame, extras: dict[str, str] | None = None, mla_weight: float = MLA_WEIGHT
+) -> DataFrame:
     """The model inputs for each status and price of a home's parcel, with any ``extras`` beside them.
 
     A missing building age becomes the mean of the known ones.
     """
     listings = market.metro_listings(properties).where("sqft_mla IS NOT NULL AND sqft_tla IS NOT NULL")
     states = market.homes(market.parcel_states(updates.where(F.col("price") < PRICE_LIMIT), listings))
-    derived = (f"{expression} AS {name}" for name, expression in (FEATURES | (extras or {})).items())
+    columns = FEATURES | {"sqft_dummy": BLENDED_AREA.format(mla_weight)} | (extras or {})
+    derived = (f"{expression} AS {name}" for name, expression in columns.items())
     rows = materialize(states.selectExpr("row_no", "pid", "mls_no", "datetime", "status", "price", *derived))
     return rows.withColumn("building_age", F.coalesce("building_age", rows.agg(F.avg("building_age")).scalar()))
 
@@ -126,6 +138,20 @@ def model_quality(features: DataFrame) -> DataFrame:
     return literal_rows(spark, figures, QUALITY_REPORT)
 
 
+def tune_area_weight(updates: DataFrame, properties: DataFrame, percents: Sequence[int] = TUNING_WEIGHTS) -> DataFrame:
+    """The detailed model's fit to sales for several weights of the main living area. Ties go to the lower weight.
+
+    The store is read once for all of them.
+    """
+    spark = updates.sparkSession
+    sold = sales(model_features(updates, properties, {"sqft_mla": "sqft_mla"}))
+    blends = (sold.withColumn("sqft_dummy", F.expr(BLENDED_AREA.format(percent / 100))) for percent in percents)
+    fits = dict(zip(percents, side_by_side(spark, *(partial(train, "complex", rows) for rows in blends)), strict=True))
+    _, best = min(((fit.rmse, percent) for percent, fit in fits.items() if fit.rmse is not None), default=(0, None))
+    figures = [(percent, fit.n, fit.rank, fit.rmse, fit.aic, percent == best) for percent, fit in fits.items()]
+    return literal_rows(spark, figures, TUNING_REPORT)
+
+
 def holdout(features: DataFrame, fraction: float = 0.8, seed: int = 0) -> DataFrame:
     """Train on exactly that fraction of the asking and sale prices, and predict the rest.
 
@@ -161,7 +187,7 @@ def listing_clusters(updates: DataFrame, properties: DataFrame, kinds: int = KIN
 def listing_map(updates: DataFrame, properties: DataFrame, kinds: int = KINDS_OF_HOME) -> DataFrame:
     """Each listing still for sale on a map of similarity, with its cluster numbered from 1."""
     homes = _homes_on_offer(updates, properties)
-    medoids = homes.medoids(kinds)
+    medoids, prototypes = side_by_side(updates.sparkSession, partial(homes.medoids, kinds), partial(fit_map, homes))
     cluster = F.array_position(F.lit(medoids["id"].to_pylist()).cast("array<bigint>"), F.col("medoid"))
-    placed = similarity_map(homes, medoids).withColumn("cluster", cluster.cast("int"))
+    placed = place_on_map(homes, prototypes, medoids).withColumn("cluster", cluster.cast("int"))
     return placed.selectExpr("id AS row_no", "x", "y", "cluster", "medoid AS medoid_row_no")

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.plans import formula_models, listing_tables, valuation
+from hearthline.plans.formula_models import MLA_WEIGHT
 from hearthline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
 
@@ -13,7 +14,7 @@ def _unlocated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valuation.value_open_listings(Snapshot(spark, data_dir).store_state())
+    return valuation.listings_to_show(Snapshot(spark, data_dir).store_state())
 
 
 def valuation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def tune_neighbour_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_open_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted sale price of every unsold listing, and how far its asking price is off."""
-    return _valued(spark, data_dir).select("row_no", "pid", "price", "pred_price", "xsv", "xsv_pct", "xsv_z")
+    valued = valuation.value_open_listings(Snapshot(spark, data_dir).store_state())
+    return valued.select("row_no", "pid", "price", "pred_price", "xsv", "xsv_pct", "xsv_z")
 
 
 def valuation_backtest(
@@ -79,9 +81,9 @@ def robust_rate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.rate_scores(_unlocated_rows(spark, data_dir))
 
 
-def formula_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def formula_model_features(spark: SparkSession, data_dir: str, mla_weight: float = MLA_WEIGHT) -> DataFrame:
     """The inputs of the formula models: blended area, style group, storey, capped assessment and filled gaps."""
-    return formula_models.model_features(*Snapshot(spark, data_dir).updates_and_properties())
+    return formula_models.model_features(*Snapshot(spark, data_dir).updates_and_properties(), mla_weight=mla_weight)
 
 
 def still_for_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +92,9 @@ def still_for_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.select("row_no", "pid", "mls_no", "datetime", "price", "area", "last_event")
 
 
-def formula_price_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def formula_price_models(spark: SparkSession, data_dir: str, mla_weight: float = MLA_WEIGHT) -> DataFrame:
     """The listings still for sale, priced by a detailed and a simple model trained on sales."""
-    return formula_models.price_offers(formula_model_features(spark, data_dir))
+    return formula_models.price_offers(formula_model_features(spark, data_dir, mla_weight))
 
 
 def formula_model_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,9 +104,14 @@ def formula_model_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select("row_no", "status", "price", "complex_pred", "simple_pred")
 
 
-def formula_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def formula_model_quality(spark: SparkSession, data_dir: str, mla_weight: float = MLA_WEIGHT) -> DataFrame:
     """The two formula models compared by fit and AIC, trained on sales and on everything."""
-    return formula_models.model_quality(formula_model_features(spark, data_dir))
+    return formula_models.model_quality(formula_model_features(spark, data_dir, mla_weight))
+
+
+def tune_area_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detailed model's fit to sales for five weights between the main and the total living area."""
+    return formula_models.tune_area_weight(*Snapshot(spark, data_dir).updates_and_properties())
 
 
 def formula_model_holdout(spark: SparkSession, data_dir: str, fraction: float = 0.8, seed: int = 0) -> DataFrame:

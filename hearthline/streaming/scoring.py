@@ -14,12 +14,11 @@ from hearthline.streaming.job import StreamJob
 from hearthline.vocabulary import FOR_SALE
 
 SCORED_READINGS = struct(row_no=LONG, prop_id=LONG, area=TEXT, price=DOUBLE, pred_price=DOUBLE)
-MODEL_FILE = "model.json"
 
 
 def save_model(model: LinearModel, location: Location) -> None:
     """Save a model as the newest in a folder of models."""
-    CommitFolder(location).commit(FULL, lambda version: (version / MODEL_FILE).write_text(model.to_json()))
+    CommitFolder(location).commit(FULL, model.save)
 
 
 def load_model(location: Location) -> LinearModel:
@@ -27,7 +26,7 @@ def load_model(location: Location) -> LinearModel:
     newest = CommitFolder(location).latest()
     if newest is None:
         raise FileNotFoundError(f"no model has been saved in {location}")
-    return LinearModel.from_json((newest.location / MODEL_FILE).read_text())
+    return LinearModel.load(newest.location)
 
 
 def price_scoring(readings: DataFrame, folder: Location, properties: DataFrame, saved_model: Location) -> StreamJob:

@@ -1,15 +1,19 @@
-"""Quantiles, least squares, smoothing and clustering, with size bounds low enough for the large-data paths to run."""
+"""Quantiles, least squares, smoothing and clustering, against plain versions in NumPy."""
+
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.operators.embedding import similarity_map
+from hearthline.operators.curves import smooth_curves
+from hearthline.operators.embedding import fit_map, place_on_map
 from hearthline.operators.medoids import Population
 from hearthline.operators.quantiles import exact_quantile, with_robust_z
 from hearthline.operators.regression import LinearModel, Term, fit_least_squares
-from hearthline.operators.smoothing import condense, smooth_curves, smooth_surface
+from hearthline.operators.smoothing import smooth_surface
+from hearthline.plans.heat_map import CELLS_PER_STEP
 from tests import brute_force
 from tests.builders import frame, from_pandas
 from tests.helpers import as_frame, tuples, utc
@@ -45,7 +49,7 @@ def test_robust_scores_are_null_without_spread(spark):
     assert scored[-2] == (6, 5, 0, None)
 
 
-def test_predictions_exist_exactly_where_training_determines_them(spark):
+def test_predictions_exist_exactly_where_training_determines_them(spark, folder):
     # In training, twice is always 2x and spare is always 0.
     schema = "level string, x double, twice double, spare double, y double"
     bases = {"a": 1, '"b.': 10}
@@ -56,40 +60,48 @@ def test_predictions_exist_exactly_where_training_determines_them(spark):
 
     asked = [("a", 7.0, 14.0, 0.0, 22.0), ('"b.', 0.0, 0.0, 0.0, 10.0), ("a", 7.0, 14.001, 0.0, None)]
     asked += [("a", 7.0, 14.0, 1.0, None), ("new", 7.0, 14.0, 0.0, None), ("a", None, 14.0, 0.0, None)]
-    saved = LinearModel.from_json(model.to_json())
-    assert saved == model
+    model.save(folder / "model")
+    saved = LinearModel.load(folder / "model")
+    assert replace(saved, levels=None) == replace(model, levels=None)
     for wanted, predicted in tuples(saved.score(frame(spark, schema, asked), "p"), "y", "p"):
         assert predicted == pytest.approx(wanted)
 
 
-def test_a_free_text_category_is_refused(spark):
-    with pytest.raises(ValueError, match="too many distinct values"):
-        fit_least_squares(spark.range(5000), "id", [Term(by=("id",))])
+@pytest.mark.parametrize("free_text", ["style", "garage"])
+def test_five_thousand_levels_are_eliminated_in_the_cluster(spark, free_text):
+    levels = {"style": "id % 3", "garage": "id % 3"} | {free_text: "id DIV 6"}
+    rows = spark.range(30_000).selectExpr("id", *(f"{level} AS {name}" for name, level in levels.items()))
+    rows = rows.selectExpr("*", "pmod(hash(id), 1000) AS x").selectExpr("*", "(2 + style) * x + 7 * garage + 1 AS y")
+    model = fit_least_squares(rows.where("id % 6 > 0"), "y", [Term(by=("garage",)), Term("x", by=("style",))])
+    assert (model.absorbed, len(model.shared), model.n, model.rank) == (free_text, 3, 25_000, 5003)
+    assert model.score(rows, "p").where("abs(p / y - 1) < 1e-6").count() == 30_000
 
 
-def test_a_surface_from_merged_cells_stays_close_to_the_exact_one(spark, random):
-    towns = random.normal(size=(6, 2))[random.integers(0, 6, 20_000)] + random.normal(size=(20_000, 2)) * 0.4
-    points = np.vstack([towns, np.repeat(towns[:1], 10_000, axis=0)])
-    values = 300 + 40 * np.sin(points).sum(axis=1) + random.normal(size=len(points)) * 30
-    targets = random.uniform(*np.quantile(towns, [0.01, 0.99], axis=0), size=(150, 2))
+def test_a_surface_over_a_hundred_thousand_spots_keeps_its_tolerance(spark, random):
+    towns = random.normal(size=(6, 2))[random.integers(0, 6, 100_000)] + random.normal(size=(100_000, 2)) * 0.4
+    points = np.vstack([towns, np.repeat(towns[:1], 50_000, axis=0)]) * 0.04
+    values = 300 + 40 * np.sin(points / 0.04).sum(axis=1) + random.normal(size=len(points)) * 30
+    targets = random.uniform(*np.quantile(points, [0.01, 0.99], axis=0), size=(100, 2))
     rows = from_pandas(spark, pd.DataFrame(np.column_stack([points, values]), columns=["x", "y", "v"]))
 
-    cells = as_frame(condense(rows, [], ["x", "y"], "v", 8000))
-    assert 2000 < len(cells) < 9000 and cells.n.sum() == len(points)
-
-    asked = from_pandas(spark, pd.DataFrame(targets, columns=["x", "y"])).withColumn("patch", F.floor("x"))
-    fitted = as_frame(smooth_surface(rows, asked, ["x", "y"], "v", 0.1, max_cells=8000))
+    asked = from_pandas(spark, pd.DataFrame(targets, columns=["x", "y"]).reset_index(names="patch"))
+    fitted = as_frame(smooth_surface(rows, asked, ["x", "y"], "v", 0.1, 0.002 / CELLS_PER_STEP))
     exact = brute_force.surface(points, values, fitted[["x", "y"]].values)
     assert np.isclose(fitted.fitted, exact, rtol=0.02, equal_nan=True).mean() >= 0.97
 
 
-def test_curves_from_merged_cells_stay_close_despite_a_stray_time(spark, random):
-    seconds = np.append(1.59e9 + random.uniform(0, 1e7, 20_000).round(), 1.58e9)
-    values = 0.02 * np.sin(seconds / 3e6) + random.normal(size=len(seconds)) * 0.05
-    rows = from_pandas(spark, pd.DataFrame({"k": "a", "s": seconds, "v": values}))
-    curve = as_frame(smooth_curves(rows.withColumn("t", F.timestamp_seconds("s")), "k", "t", "v", 0.75, 20, 4000))
-    exact = [brute_force.loess((seconds - at.timestamp())[:, None], values, 15_000) for at in curve["at_time"]]
-    np.testing.assert_allclose(curve.fitted, exact, atol=1e-4)
+@pytest.mark.usefixtures("many_partitions")
+def test_a_small_curve_of_two_short_runs_stays_exact_beside_a_large_one(spark, random):
+    runs = 1.595e9 + np.repeat([0, 86_400], 20) + random.uniform(0, 240, 40).round()
+    times = {"few": runs, "many": np.append(1.59e9 + random.uniform(0, 1.3e7, 60_000).round(), 1.58e9)}
+    rows = pd.concat(pd.DataFrame({"k": k, "s": s, "v": random.normal(size=len(s)) * 0.05}) for k, s in times.items())
+    timed = from_pandas(spark, rows).withColumn("t", F.timestamp_seconds("s"))
+    curves = as_frame(smooth_curves(timed, "k", "t", "v", 0.75, 40))
+    assert len(curves) == 80 and curves.fitted.notna().all()
+    for key, curve in curves.groupby("k"):
+        values, nearest = rows.v[rows.k == key].values, len(times[key]) * 3 // 4
+        exact = [brute_force.loess((times[key] - at.timestamp())[:, None], values, nearest) for at in curve["at_time"]]
+        np.testing.assert_allclose(curve.fitted, exact, rtol=1e-7, atol=1e-7)
 
 
 def test_a_curve_needs_three_different_times(spark):
@@ -99,19 +111,18 @@ def test_a_curve_needs_three_different_times(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_elected_medoids_are_nearly_the_best_and_repeatable(spark, random):
+def test_medoids_are_nearly_the_best_and_the_map_keeps_kinds_together(spark, random):
     kind = random.choice(4, 900, p=[0.55, 0.25, 0.15, 0.05])
     numbers = pd.DataFrame({"a": kind + random.normal(size=900) * 0.3, "b": random.random(900), "constant": 1.0})
     labels = pd.DataFrame({name: np.where(random.random(900) < 0.8, kind, 9).astype(str) for name in "pqr"})
     numbers, labels = (traits.mask(random.random(traits.shape) < [0.1, 0.1, 0]) for traits in (numbers, labels))
     rows = from_pandas(spark, pd.concat([numbers, labels], axis=1).reset_index(names="key"))
 
-    population, again = (Population(r, "key", list(numbers), list(labels), 64) for r in (rows, rows.repartition(3)))
-    medoids = population.medoids(4)
-    assert population.delegates.num_rows <= 64 and sum(population.delegates["weight"].to_pylist()) == 900
-    assert medoids["id"] == again.medoids(4)["id"]
+    population, again = (Population(r, "key", list(numbers), list(labels)) for r in (rows, rows.repartition(3)))
+    medoids = population.medoids(4, candidates=64)
+    assert medoids["id"] == again.medoids(4, candidates=64)["id"]
 
-    placed = as_frame(similarity_map(population, medoids)).sort_values("id")
+    placed = as_frame(place_on_map(population, fit_map(population), medoids)).sort_values("id")
     assert placed.distance.sum() <= 1.05 * brute_force.best_medoid_cost(brute_force.gower(numbers, labels), 4, 3)
     places = placed[["x", "y"]].to_numpy()
     next_door = (np.linalg.norm(places[:, None] - places, axis=2) + np.diag(np.full(900, np.inf))).argmin(axis=1)

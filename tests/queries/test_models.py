@@ -154,6 +154,20 @@ def test_formula_model_quality(results, features):
     assert_same_rows(results["formula_model_quality"], pd.DataFrame(expected))
 
 
+def test_area_weights(results, features):
+    areas = results.by_sql("metro_readings")[["row_no", "sqft_mla"]]
+    sold, expected = features[features.status == "Sold"].merge(areas), []
+    for percent in range(0, 101, 25):
+        blend = (percent / 100 * sold.sqft_mla + (1 - percent / 100) * sold.sqft_tla - 750).clip(lower=0)
+        rows = sold.assign(sqft_dummy=blend.where(sold.sqft_mla * sold.sqft_tla != 0, sold.sqft_dummy))
+        predictions, rank = fit(rows, FORMULAS["complex"], rows.row_no.notna())
+        errors = (rows.price - predictions).dropna()
+        n, variance = len(errors), (errors**2).mean()
+        expected.append((percent, n, rank, variance**0.5, n * np.log(2 * np.pi * variance) + n + 2 * (rank + 1)))
+    table = pd.DataFrame(expected, columns=["mla_weight_pct", "n", "n_params", "rmse", "aic"])
+    assert_same_rows(results["tune_area_weight"], table.assign(is_best=table.index == table.rmse.argmin()))
+
+
 def test_holdout_trains_on_exactly_its_share_and_predicts_the_rest(results, features):
     split = results.frame("formula_model_holdout")
     rows = features[features.status.isin(["For Sale", "Sold"])].merge(split[["row_no", "split_set"]], how="left")

@@ -12,6 +12,7 @@ from tests.queries.conftest import Results
 
 ANALYSES = [name for name, query in all_queries().items() if query.__module__.endswith(("market", "valuation"))]
 FIXED_ROWS = {"daily_run": 6, "formula_model_quality": 4, "price_surface": 201**2, "valuation_backtest": 2}
+FIXED_ROWS |= {"tune_area_weight": 5}
 
 
 @pytest.fixture(scope="module")
