@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from hearthline.jobs import daily, load, maintain, migrate, report, restore
+from hearthline.jobs import daily, load, maintain, migrate, rebuild, report, restore
 from hearthline.plans.listing_tables import WATCHED_STREET
 from hearthline.session import build_session
 from hearthline.sources.csv_files import UNUSED_NULL_MARKER
+from hearthline.sources.scratch import use_local_folder
 from hearthline.sources.snapshot import Snapshot
 from hearthline.sources.workspace import Workspace
 from hearthline.streaming.ingest import scrape_ingest
@@ -19,6 +20,7 @@ SHOWN_ROWS = 200
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    use_local_folder(f"{options.workspace}/scratch")
     summary = options.run(Workspace(build_session(options.master), options.workspace), options)
     if isinstance(summary, DataFrame):
         summary.show(SHOWN_ROWS, truncate=False)
@@ -49,6 +51,7 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = command("load", "load the drop folder into the store", _load)
     loading.add_argument("--reprocess", action="store_true", help="also read the files that are marked done")
+    loading.add_argument("--no-geocode", dest="geocode", action="store_false", help="leave new addresses for a refresh")
 
     watching = command("watch", "load scrape files as they arrive", _watch)
     watching.add_argument("--every", help="such as '1 minute'; without it, load what is there and stop")
@@ -66,6 +69,13 @@ def _parser() -> argparse.ArgumentParser:
     migration.add_argument("--minimum-rows", type=int, default=migrate.MINIMUM_ROWS)
     migration.add_argument("--null-marker", default=UNUSED_NULL_MARKER, help="a text that stands for null, such as NA")
 
+    rebuilding = command("rebuild", "recover a lost store in a new workspace from its raw sources", _rebuild)
+    rebuilding.add_argument("snapshot", help="a folder with the flat file, postal codes, scrape lines and gazetteer")
+
+    backfill = command("backfill", "add columns for new field labels and fill them from all scrape files", _backfill)
+    backfill.add_argument("--label", nargs=2, action="append", required=True, metavar=("LABEL", "COLUMN"))
+
+    command("compact", "merge each table's appends into one write", lambda w, _: maintain.compact(w))
     command("upsert", "merge the pending files' attributes into the stored properties", _upsert)
     command("audit", "check the store's keys and links", lambda w, _: maintain.audit_store(w))
     command("repair", "remove rows with null or repeated keys", lambda w, _: maintain.repair_keys(w))
@@ -86,7 +96,17 @@ def _daily(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 
 def _load(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
-    return load.load_drop_folder(workspace, reprocess=options.reprocess).rows_added.orderBy("source_file", "table_name")
+    loaded = load.load_drop_folder(workspace, reprocess=options.reprocess, geocode=options.geocode)
+    return loaded.rows_added.orderBy("source_file", "table_name")
+
+
+def _rebuild(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    return rebuild.rebuild_store(workspace, Snapshot(workspace.spark, options.snapshot)).groupBy("loc_bin").count()
+
+
+def _backfill(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    labels = dict(options.label)
+    return maintain.backfill_labels(workspace, labels).agg(dict.fromkeys(labels.values(), "count"))
 
 
 def _watch(workspace: Workspace, options: argparse.Namespace) -> None:

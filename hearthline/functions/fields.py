@@ -71,9 +71,9 @@ FEW_LABELS = 10
 
 def label_pattern(labels: Iterable[str]) -> str:
     """A pattern for the leftmost of the labels. Checking the first letter spares most positions the list."""
-    escaped = [re.escape(label) for label in labels]
-    initials = "".join(sorted({label[0] for label in escaped}))
-    return f"(?=[{initials}])(?:{'|'.join(escaped)})"
+    listed = list(labels)
+    initials = "".join(sorted({re.escape(label[0]) for label in listed}))
+    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, listed))})"
 
 
 def has_known_label(field: Column) -> Column:
@@ -105,8 +105,10 @@ def last_labelled(fields: Column | str, wanted: Iterable[str], rivals: Iterable[
 
 
 def text_values(fields: Column | str, wanted: Collection[str]) -> Column:
-    """For each wanted text label, its value as the store writes it: without the label, and TRUE for 'Yes'."""
-    picked = last_labelled(mentioning(fields, wanted) if len(wanted) <= FEW_LABELS else fields, wanted, TEXT_LABELS)
+    """For each wanted text label, known or new, its value as stored: without the label, and TRUE for 'Yes'."""
+    # Of two labels that start at the same place, the longer one counts.
+    rivals = sorted(dict.fromkeys([*TEXT_LABELS, *wanted]), key=len, reverse=True)
+    picked = last_labelled(mentioning(fields, wanted) if len(wanted) <= FEW_LABELS else fields, wanted, rivals)
     values = F.zip_with(picked, text_array(wanted), lambda field, label: F.trim(without_first(field, label)))
     return F.transform(values, lambda v: F.when(v == "Yes", "TRUE").when(v == "No", "FALSE").when(~v.isin(NO_VALUE), v))
 

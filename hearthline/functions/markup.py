@@ -1,115 +1,123 @@
 """Reading the title, description and fields out of a listing page.
 
-Nested and unclosed elements need a stack, which Spark's expressions lack, so this one step runs
-in Python, on Arrow batches. Choosing and cleaning what it finds is left to Spark.
+Spark's own regular expressions read every *ordinary* page: one whose wanted elements are closed and
+hold only text, common entities and properly nested inline tags. Any other page needs a stack of open
+elements, which expressions lack, and only its HTML goes to Python.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
 from html import unescape
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
+from hearthline.functions.tag_stack import (
+    ATTRIBUTES,
+    DESCRIPTION_CLASSES,
+    FIELD_CLASS,
+    VOID_ELEMENTS,
+    is_wanted,
+    read_parts,
+)
+from hearthline.functions.text import using
 from hearthline.schemas import TEXT, struct
 
 PAGE_PARTS = struct(title=TEXT, description=TEXT, fields=ArrayType(TEXT))
 
-# The classes by which a listing page marks its description and its fields.
-DESCRIPTION_CLASSES = ["row-fluid", "printsmall"]
-FIELD_CLASS = "row"
-
-# HTML elements that never have content.
-VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-# The quantifiers are possessive and every branch may end with the page, so matching stays linear.
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    rf"|(?P<raw>script|style)(?=[\s>]){ATTRIBUTES}(?:>|\Z)(?P<content>.*?)(?:</(?P=raw)\s*>|\Z)"
-    rf"|(?P<slash>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?:>|\Z)"
-    r"|[!?/][^>]*+(?:>|\Z))",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
-)
-ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# The entities of ordinary pages. The ampersand is last, so that decoding it cannot make another.
+ENTITIES = ["&nbsp;", "&reg;", "&quot;", "&#x27;", "&#39;", "&lt;", "&gt;", "&amp;"]
+INLINE_ELEMENTS = "a b em font i p small span strong sub sup u".split()
+INLINE_DEPTH = 3
+
+COMMENT = r"<!--(?>.*?-->)"
+PLAIN_ATTRIBUTE = r"""[\w:-]++(?:=(?:"[^"<>]*+"|'[^'<>]*+'|[\w-]++))?+"""
+PLAIN_TAG_END = rf"(?:\s++{PLAIN_ATTRIBUTE})*+\s*+"
+TITLE, DESCRIPTION, FIELD = "title", "div", "li"
 
-# A character number this long stands for no character, and Python refuses to read it.
-OVERLONG_ENTITY = re.compile(r"&#[0-9]{600,};?")
 
+def with_page_parts(pages: DataFrame, *, title_only: bool = False) -> DataFrame:
+    """Replace ``html`` by the raw ``parts`` of an ordinary page, or else by ``odd_html``. See ``resolved_parts``."""
+    # Generating the single row stops Spark from copying the patterns into every later expression.
+    return pages.select("*", F.inline(F.array(_read_natively(title_only)))).drop("html")
 
-def page_parts(html: Column | str) -> Column:
-    """A struct of the page's raw ``title``, ``description`` and ``fields``; null for those it lacks."""
-    arrow_type = to_arrow_type(PAGE_PARTS)
 
-    def read_parts(pages: pa.Array) -> pa.Array:
+def resolved_parts(wanted: Column | None = None, *, title_only: bool = False) -> Column:
+    """After ``with_page_parts``: a struct of ``title``, ``description`` and ``fields``, null where a page has none.
+
+    Odd pages are parsed only in the rows that are ``wanted``.
+    """
+    arrow_type, last = to_arrow_type(PAGE_PARTS), TITLE if title_only else None
+
+    def read_odd_pages(pages: pa.Array) -> pa.Array:
         # Pages of one site repeat a handful of tags, so a batch reads the classes of each only once.
-        is_wanted = cache(_is_wanted)
-        return pa.array([_parts(page or "", is_wanted) for page in pages.to_pylist()], arrow_type)
+        remembered = cache(is_wanted)
+        distinct = pages.dictionary_encode()
+        parts = [read_parts(page, remembered, last) for page in distinct.dictionary.to_pylist()]
+        return pa.array(parts, arrow_type).take(distinct.indices)
+
+    html = F.col("odd_html") if wanted is None else F.when(wanted, F.col("odd_html"))
+    return F.coalesce("parts", F.arrow_udf(read_odd_pages, PAGE_PARTS)(html))
+
+
+def _read_natively(title_only: bool) -> Column:
+    def classify(elements: Column) -> Column:
+        def named(name: str) -> Column:
+            return F.filter(elements, lambda element: F.lower(F.substring(element, 2, len(name))) == name)
 
-    return F.arrow_udf(read_parts, PAGE_PARTS)(html)
+        parts = F.struct(
+            _text(F.get(named(TITLE), 0)).alias("title"),
+            _text(F.get(named(DESCRIPTION), 0)).alias("description"),
+            F.transform(named(FIELD), _text).alias("fields"),
+        )
+        odd = F.array_contains(elements, "")
+        return F.struct(F.when(~odd, parts).alias("parts"), F.when(odd, F.col("html")).alias("odd_html"))
 
+    return using(F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_next_element(title_only)), 1), classify)
 
-def page_title(html: Column | str) -> Column:
-    """The raw title alone. Reading ends where the title does."""
 
-    def read_titles(pages: pa.Array) -> pa.Array:
-        return pa.array([_parts(page or "", _is_wanted, "title")["title"] for page in pages.to_pylist()], pa.string())
+def _text(element: Column) -> Column:
+    def decoded(text: Column) -> Column:
+        replaced = reduce(lambda so_far, code: F.replace(so_far, F.lit(code), F.lit(unescape(code))), ENTITIES, text)
+        return F.when(text.contains("&"), replaced).otherwise(text)
 
-    return F.arrow_udf(read_titles, TEXT)(html)
+    return using(F.regexp_replace(element, rf"(?s){COMMENT}|<[/a-zA-Z][^>]*+>", ""), decoded)
 
 
-def _parts(page: str, is_wanted: Callable[[str, str], bool], last: str | None = None) -> dict:
-    """Walk the tags once, up to the end of the first ``last`` element. Unclosed elements end with their parent.
+def _next_element(title_only: bool) -> str:
+    """A pattern that skips to the next tag which may be wanted. Its first group is the element if that is ordinary.
 
-    ``texts`` gathers the stretches between tags, and an element is the span of them that it covers.
+    Otherwise the group is empty, and the match takes the rest of the page.
     """
-    page = OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", page)
-    texts: list[str] = []
-    spans: dict[str, list[list]] = {"title": [], "div": [], "li": []}
-    open_elements: list[tuple[str, list]] = []
-    depth: dict[str, int] = defaultdict(int)
-    position = 0
-    for tag in MARKUP.finditer(page):
-        start, end = tag.span()
-        if start > position:
-            texts.append(unescape(page[position:start]))
-        position = end
-        _, content, slash, name, attributes = tag.groups()
-        if name is None:
-            texts.append(content or "")
-            continue
-        name = name.lower()
-        if slash:
-            closed = None
-            while closed != name and depth[name]:
-                closed, span = open_elements.pop()
-                depth[closed] -= 1
-                span[1] = len(texts)
-            if closed and closed == last and not depth[closed]:
-                break
-        elif name not in VOID_ELEMENTS:
-            span = [len(texts), None]
-            if name in spans and is_wanted(name, attributes):
-                spans[name].append(span)
-            if attributes.endswith("/"):
-                span[1] = len(texts)
-            else:
-                open_elements.append((name, span))
-                depth[name] += 1
-    else:
-        texts.append(unescape(page[position:]))
-    titles, descriptions, fields = (["".join(texts[start:end]) for start, end in found] for found in spans.values())
-    return {"title": next(iter(titles), None), "description": next(iter(descriptions), None), "fields": fields}
-
-
-def _is_wanted(name: str, attributes: str) -> bool:
-    if name == "title":
-        return True
-    values = ("".join(value) for key, *value in ATTRIBUTE.findall(attributes) if key.lower() == "class")
-    classes = unescape(next(values, "")).split()
-    return FIELD_CLASS in classes if name == "li" else classes == DESCRIPTION_CLASSES
+    suspects, openers = [rf"{TITLE}(?![^\s/>])"], [TITLE]
+    if not title_only:
+        classes = {
+            DESCRIPTION: r"\s++".join(DESCRIPTION_CLASSES),
+            FIELD: rf"(?:[\w -]*? )??{FIELD_CLASS}(?: [\w -]*+)?+",
+        }
+        for name, mark in [(DESCRIPTION, DESCRIPTION_CLASSES[-1]), (FIELD, FIELD_CLASS)]:
+            value = rf""""{classes[name]}"|'{classes[name]}'""" + (f"|{mark}" if name == FIELD else "")
+            openers.append(rf"{name}(?:\s++(?!class){PLAIN_ATTRIBUTE})*+\s++class=(?-i:{value})")
+            harmless = rf"(?={PLAIN_TAG_END}>)(?![^>]*?(?:&|(?<![\w-]){mark}(?![\w-])))"
+            suspects.append(rf"{name}(?![^\s/>])(?!{harmless})")
+    skipped = [
+        r"[^<]++",
+        r"<!--.*?(?:-->|\z)",
+        *(rf"<{raw}(?=[\s>]){ATTRIBUTES}(?:>|\z).*?(?:</{raw}\s*+>|\z)" for raw in ("script", "style")),
+        rf"<(?!{'|'.join(suspects)})(?:/?[a-z][^\s/>]*+{ATTRIBUTES}>?|[!?/][^>]*+>?)?",
+    ]
+    element = rf"<(?=(?<name>[a-z]++))(?>{'|'.join(openers)}){PLAIN_TAG_END}>{_content(INLINE_DEPTH)}</\k<name>>"
+    start = r"\A" if title_only else r"\G"
+    return rf"(?is){start}(?>{'|'.join(skipped)})*+(?:({element})|<.*+)"
+
+
+def _content(depth: int) -> str:
+    """A pattern for what an ordinary element holds, with inline elements nested that deep."""
+    void = rf"<(?:{'|'.join(sorted(VOID_ELEMENTS))}){PLAIN_TAG_END}/?>"
+    choices = [r"[^<&]++", f"(?-i:{'|'.join(ENTITIES)})", r"[<&](?=\s)", COMMENT]
+    if depth:
+        opener = rf"<(?<inline{depth}>{'|'.join(INLINE_ELEMENTS)}){PLAIN_TAG_END}>"
+        choices.append(rf"{opener}{_content(depth - 1)}</\k<inline{depth}>>")
+    return f"(?>(?!</)(?:{'|'.join([*choices, void])}))*+"

@@ -27,7 +27,7 @@ def without_first(text: Column, part: Column) -> Column:
 
 def first_match(text: Column, pattern: str) -> Column:
     """The first match of a pattern, or null."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+    return F.regexp_substr(text, F.lit(pattern))
 
 
 def tokens(text: Column | str) -> Column:

@@ -6,43 +6,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import utc_date
-from hearthline.operators.keys import absent_from, lookup
+from hearthline.operators.keys import absent_from, lookup, within_key_ranges
 from hearthline.plans import pages as plans
 from hearthline.schemas import FAILURE_LOG, FETCH_LOG
 from hearthline.session import side_by_side
 from hearthline.sources.scratch import materialize
 from hearthline.sources.workspace import Workspace
 
+# Starts the tag of a write to the fetch log. The version of the pages that it covers follows.
+COVERED = "pages-"
+
 
 def extract_pages(workspace: Workspace, pages: DataFrame, run: str, tag: str | None = None) -> DataFrame:
     """Deliver the pages' records as one scrape file per run, log the failed links, and return the records.
 
-    ``run`` labels the log rows. ``tag`` names this set of pages; by default the run has only one.
-    The fetch log is written last, so finding the tag there means that all of the work is done.
+    ``run`` labels the log rows. Pages that the fetch log has are left out, and a link that it has for
+    the same scrape run is skipped. That log is written last, so a stopped extraction is simply repeated.
     """
-    records = materialize(plans.page_records(pages))
+    read_before = None
+    if workspace.fetches.version():
+        log = workspace.fetches.read()
+        logged = materialize(within_key_ranges(log, pages, "fetch_id").select("fetch_id"))
+        unread = materialize(absent_from(pages.drop("html"), logged, ["fetch_id"]))
+        pages = absent_from(within_key_ranges(pages, unread, "fetch_id"), logged, ["fetch_id"])
+        files = [name for (name,) in plans.with_run_file(unread).select("source_file").distinct().collect()]
+        read_before = log.where(F.col("source_file").isin(files))
+
+    records = materialize(plans.page_records(pages, read_before))
     labelled = records.withColumns({"run": F.lit(run), "failed_on": utc_date("fetched_at")})
     failures = labelled.where(F.col("outcome") == plans.FAILED).select(*FAILURE_LOG.names)
-    tag = f"extract-{tag or run}"
     side_by_side(
         workspace.spark,
         lambda: workspace.drop_folder.deliver(plans.record_lines(records)),
-        lambda: workspace.open_failures.append(failures, tag),
+        lambda: workspace.open_failures.append(absent_from(failures, workspace.open_failures.read(), ["fetch_id"])),
     )
     workspace.fetches.append(labelled.select(*FETCH_LOG.names), tag)
     return records
 
 
 def extract_new_pages(workspace: Workspace, run: str) -> None:
-    """Extract what was appended to the workspace's pages since the last run. Older pages are not read.
+    """Extract the workspace's pages that the fetch log lacks, however they were appended or compacted.
 
-    Append a scrape run's pages together: a repeated fetch is recognised only within one append.
+    The log's last tag only saves reading the writes that it covers.
     """
-    extracted = {commit.tag for commit in workspace.fetches.live()}
-    for commit in workspace.pages.live():
-        tag = f"pages-{commit.number}"
-        if f"extract-{tag}" not in extracted:
-            extract_pages(workspace, workspace.pages.read([commit]), run, tag)
+    last_entry = workspace.fetches.latest()
+    covered = int(last_entry.tag.rpartition("-")[2]) if last_entry and COVERED in (last_entry.tag or "") else 0
+    if newer := [commit for commit in workspace.pages.live() if commit.number > covered]:
+        extract_pages(workspace, workspace.pages.read(newer), run, f"{COVERED}{newer[-1].number}")
 
 
 def retry_failures(workspace: Workspace, pages: DataFrame, run: str) -> DataFrame:

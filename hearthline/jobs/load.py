@@ -4,6 +4,7 @@ Every write adds only keys that are absent, and files are marked done last. A lo
 anywhere is simply run again.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.keys import absent_from, within_key_range
+from hearthline.operators.keys import absent_from, within_key_ranges
 from hearthline.plans import geocoding, identity, loading, parsing
 from hearthline.schemas import GEOCODES, REJECTED_LINES
 from hearthline.session import side_by_side
@@ -20,6 +21,9 @@ from hearthline.sources.scratch import materialize
 from hearthline.sources.tables import Table
 from hearthline.sources.workspace import Workspace
 
+# Is shown the new readings just before they are stored, after which a repeated load could not tell them any more.
+Announce = Callable[[DataFrame], object]
+
 
 class Load(NamedTuple):
     """What a load read, and how many rows each file added to each table."""
@@ -28,18 +32,23 @@ class Load(NamedTuple):
     rows_added: DataFrame
 
 
-def load_drop_folder(workspace: Workspace, *, reprocess: bool = False) -> Load:
-    """Load the pending files and mark them done. ``reprocess`` reads the files marked done as well."""
+def load_drop_folder(workspace: Workspace, *, reprocess: bool = False, geocode: bool = True) -> Load:
+    """Load the pending files and mark them done. ``reprocess`` reads the files marked done as well.
+
+    Without ``geocode`` new addresses are not looked up, nor stored as failures; a later refresh finds them.
+    """
     drop_folder = workspace.drop_folder
     states = drop_folder.states()
     wanted = {PENDING, DONE, SUPERSEDED} if reprocess else {PENDING}
     lines = drop_folder.read([name for name, state in states.items() if state in wanted])
-    load = load_lines(workspace, parsing.parse_lines(lines))
+    load = load_lines(workspace, parsing.parse_lines(lines), geocode=geocode)
     drop_folder.mark_done(name for name, state in states.items() if state == PENDING)
     return load
 
 
-def load_lines(workspace: Workspace, lines: DataFrame) -> Load:
+def load_lines(
+    workspace: Workspace, lines: DataFrame, *, geocode: bool = True, announce: Announce | None = None
+) -> Load:
     """Add what parsed lines of the drop folder bring to the store, and log it."""
     parsed = _located(workspace, lines)
     listings = parsing.accepted(parsed)
@@ -48,12 +57,12 @@ def load_lines(workspace: Workspace, lines: DataFrame) -> Load:
         # Properties go first: no stored reading may carry an id that a later load could give away.
         identified = identity.with_property_ids(listings, workspace.properties.read())
         insert_properties(workspace, identified)
-        insert_updates(workspace, identified)
+        insert_updates(workspace, identified, announce)
 
     side_by_side(
         workspace.spark,
         insert_listings,
-        lambda: insert_geocodes(workspace, listings),
+        lambda: geocode and insert_geocodes(workspace, listings),
         lambda: set_aside_rejects(workspace, with_line_numbers(parsed)),
     )
     return Load(parsed, _log_additions(workspace, listings))
@@ -78,10 +87,13 @@ def insert_properties(workspace: Workspace, listings: DataFrame) -> DataFrame:
     return workspace.properties.insert(loading.new_properties(listings))
 
 
-def insert_updates(workspace: Workspace, listings: DataFrame) -> DataFrame:
+def insert_updates(workspace: Workspace, listings: DataFrame, announce: Announce | None = None) -> DataFrame:
     """Store the new readings among listings that carry their ids, and return them."""
-    stored = within_key_range(workspace.updates.read(), listings, "update_id")
-    return workspace.updates.insert(loading.new_updates(listings, stored))
+    stored = within_key_ranges(workspace.updates.read(), listings, "update_id")
+    fresh = loading.new_updates(listings, stored)
+    if announce:
+        announce(fresh := materialize(fresh))
+    return workspace.updates.insert(fresh)
 
 
 def insert_geocodes(workspace: Workspace, listings: DataFrame) -> DataFrame:
@@ -103,6 +115,9 @@ def _log_additions(workspace: Workspace, listings: DataFrame) -> DataFrame:
     An entry's tag holds the versions of the tables that it covers. An address counts for its first file.
     """
     tables, last_entry = workspace.store_tables, workspace.loads.latest()
+    versions = "-".join(str(table.version()) for table in tables)
+    if last_entry and last_entry.tag == versions:
+        return workspace.loads.read([])
     covered = map(int, last_entry.tag.split("-")) if last_entry and last_entry.tag else repeat(0)
     properties, updates, geocodes = map(Table.appended_after, tables, covered)
     geocodes = geocodes.join(listings.groupBy("address").agg(F.min("source_file").alias("source_file")), "address")
@@ -110,7 +125,6 @@ def _log_additions(workspace: Workspace, listings: DataFrame) -> DataFrame:
         added.groupBy("source_file").agg(F.lit(table.name).alias("table_name"), F.expr("count(*) AS rows_added"))
         for table, added in zip(tables, [properties, updates, geocodes], strict=True)
     )
-    versions = "-".join(str(table.version()) for table in tables)
     return workspace.loads.append(reduce(DataFrame.unionByName, counts), versions)
 
 

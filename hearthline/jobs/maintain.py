@@ -1,5 +1,6 @@
-"""Jobs that are run on demand to check, repair or refresh the store."""
+"""Jobs that are run on demand to check, repair, refresh, widen or compact the store."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from hearthline.operators.keys import first_stored
 from hearthline.plans import audit, geocoding, loading
 from hearthline.schemas import FLAG, LONG, TEXT, struct
 from hearthline.session import side_by_side
+from hearthline.sources.drop_folder import DONE, PENDING, SUPERSEDED
 from hearthline.sources.literal import literal_rows
 from hearthline.sources.scratch import materialize
 from hearthline.sources.workspace import StoreTable, Workspace
@@ -56,6 +58,27 @@ def refresh_geocodes(workspace: Workspace) -> DataFrame:
     return lookups
 
 
+def backfill_labels(workspace: Workspace, labels: Mapping[str, str]) -> DataFrame:
+    """Give the stored properties a column for each new text label, filled from all scrape files, and return them.
+
+    ``labels`` maps labels to column names. Later loads leave these columns null, and another backfill fills them.
+    """
+    table, drop_folder = workspace.properties, workspace.drop_folder
+    if taken := {name.lower() for name in labels.values()} & {"row_no", *table.declared.names}:
+        raise ValueError(f"{table.name} has the column(s) {', '.join(sorted(taken))} already")
+    lines = drop_folder.read(drop_folder.names_in(PENDING, DONE, SUPERSEDED))
+    return table.widen(loading.with_label_columns(table.read(), lines, labels))
+
+
+def compact(workspace: Workspace) -> DataFrame:
+    """Merge the many appends of each growing table into one write, and report how many there were."""
+    logs = [workspace.fetches, workspace.archived_failures, workspace.retries, workspace.rejected_lines]
+    tables = [workspace.pages, *workspace.store_tables, *logs]
+    writes = side_by_side(workspace.spark, *(table.compact for table in tables))
+    report = [(table.name, count) for table, count in zip(tables, writes, strict=True)]
+    return literal_rows(workspace.spark, report, struct(table_name=TEXT, writes_before=LONG))
+
+
 def _numbered(table: StoreTable, rows: DataFrame) -> DataFrame:
     """Changed rows keep their place in the order of insertion; inserted ones come last."""
     return rows.withColumn("row_no", F.coalesce("row_no", table.fresh_row_no()))

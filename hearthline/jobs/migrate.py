@@ -39,14 +39,21 @@ def migrate(
     if legacy_rows <= minimum_rows:
         raise ValueError(f"{listings_csv} has {legacy_rows} rows; a migration needs more than {minimum_rows}")
 
-    numbered = migration.with_legacy_ids(legacy)
-    postals, properties, updates, geocodes = workspace.postals, *workspace.store_tables
-    report = side_by_side(
-        spark,
-        lambda: (postals.name, postal_rows, postals.replace(migration.province_postals(postal_codes)).count()),
-        lambda: (properties.name, legacy_rows, properties.rebuild(migration.legacy_properties(numbered)).count()),
-        lambda: (updates.name, legacy_rows, updates.rebuild(migration.legacy_updates(numbered)).count()),
-        lambda: (geocodes.name, legacy_rows, geocodes.rebuild(migration.legacy_geocodes(legacy)).count()),
-    )
+    written = replace_store(workspace, legacy, postal_codes)
     workspace.drop_folder.mark_done(workspace.drop_folder.names_in(PENDING))
+    report = zip(written, [postal_rows, *[legacy_rows] * 3], written.values(), strict=True)
     return literal_rows(spark, report, MIGRATION_REPORT)
+
+
+def replace_store(workspace: Workspace, legacy: DataFrame, postal_codes: DataFrame) -> dict[str, int]:
+    """Write the postals and the three stored tables from the flat file's rows, and return their sizes by name."""
+    numbered = materialize(migration.with_legacy_ids(legacy))
+    postals, properties, updates, geocodes = workspace.postals, *workspace.store_tables
+    sizes = side_by_side(
+        workspace.spark,
+        lambda: (postals.name, postals.replace(migration.province_postals(postal_codes)).count()),
+        lambda: (properties.name, properties.rebuild(migration.legacy_properties(numbered)).count()),
+        lambda: (updates.name, updates.rebuild(migration.legacy_updates(numbered)).count()),
+        lambda: (geocodes.name, geocodes.rebuild(migration.legacy_geocodes(numbered)).count()),
+    )
+    return dict(sizes)

@@ -18,7 +18,7 @@ LOAD_TABLES = (*STORE_TABLES, "gazetteer", "postal_codes")
 ALL_TABLES = (*LOAD_TABLES, "scrape_lines", "listing_pages", "failed_urls")
 
 # Names come from the data. One that is no plain file name could lead out of the folder, and is no scrape file.
-PLAIN_FILE_NAME = r"\A[A-Za-z0-9][\w.-]{0,200}\z"
+PLAIN_FILE_NAME = r"\A[A-Za-z0-9][\w.-]*\z"
 
 
 def restore(workspace: Workspace, snapshot: Snapshot, tables: Sequence[str] = ALL_TABLES) -> Workspace:

@@ -1,6 +1,8 @@
 """Choosing and joining rows by key."""
 
 from collections.abc import Sequence
+from itertools import pairwise
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +15,14 @@ HOT_SHARE = 0.02
 # Salts are hashed to tasks, and several for each task even out the collisions.
 SALTS_PER_TASK = 4
 
+# Whole numbers of one length that start with the same digits, this many, form a stretch. For update ids,
+# which start with epoch seconds, that is a little over a day. A scan is given at most so many ranges.
+STRETCH_DIGITS = 5
+MAX_SCAN_RANGES = 64
+
+# The hot keys of each DataFrame that is still in use, so that a job looks for them once per table.
+_hot_hashes: WeakKeyDictionary[DataFrame, dict[str, list[int]]] = WeakKeyDictionary()
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep the first row of each key in the given order. Null is a key like any other.
@@ -64,8 +74,11 @@ def salted_lookup(
     """
     # Equal keys must hash alike on both sides, so both are hashed in the same types.
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    (hot_keys,) = (rows if hot_in is None else hot_in).select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
-    hot = F.array_contains(F.from_json(F.lit(str(hot_keys)), "array<bigint>"), key)
+    source = rows if hot_in is None else hot_in
+    found = _hot_hashes.setdefault(source, {})
+    if str(key) not in found:
+        (found[str(key)],) = source.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    hot = F.array_contains(F.from_json(F.lit(str(found[str(key)])), "array<bigint>"), key)
     ways = F.when(hot, SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), ways))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -82,11 +95,18 @@ def present_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, stored.select(*keys).distinct(), keys, "left_semi", nulls_match=True)
 
 
-def within_key_range(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows between the lowest and the highest incoming key: the only ones that can clash.
+def within_key_ranges(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose whole-number key lies in a stretch that the incoming keys touch: all that can clash.
 
-    The bounds reach the Parquet scan. Where keys rise with time, as update ids do, a day's load
-    skips nearly all of the history instead of shuffling it.
+    The ranges reach the Parquet scan. Where keys rise with time, a day's load therefore reads a day
+    of the history, and a late reading or a shorter id adds only a range of its own.
     """
-    low, high = incoming.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(F.lit(low), F.lit(high)))
+    stretch = f"length(`{key}`), left(`{key}`, {STRETCH_DIGITS})"
+    spans = incoming.dropna(subset=key).groupBy(F.expr(f"struct({stretch})")).agg(F.min(key), F.max(key))
+    ranges = sorted((low, high) for _, low, high in spans.collect())
+    if not ranges:
+        return stored.limit(0)
+    gaps = sorted(((end, start) for (_, end), (start, _) in pairwise(ranges)), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([ranges[0][0], ranges[-1][1], *(end for gap in gaps[: MAX_SCAN_RANGES - 1] for end in gap)])
+    wanted = (f"`{key}` BETWEEN {low}L AND {high}L" for low, high in zip(ends[::2], ends[1::2], strict=True))
+    return stored.where(" OR ".join(wanted))

@@ -42,3 +42,21 @@ def refreshed_geocodes(properties: DataFrame, geocodes: DataFrame, gazetteer: Da
     lacking = lookup(addresses, stored, ["address"]).where("lat IS NULL OR lon IS NULL").select("address", "row_no")
     action = "CASE WHEN row_no IS NULL THEN 'inserted' WHEN matched THEN 'updated' ELSE 'kept' END"
     return look_up(lacking, gazetteer).withColumn("merge_action", F.expr(action))
+
+
+def awaiting_lookup(
+    properties: DataFrame, geocodes: DataFrame, new_properties: DataFrame, new_updates: DataFrame
+) -> DataFrame:
+    """The addresses that were never looked up: their stored rows, and the rows and readings that a load added."""
+    waiting = absent_from(properties.where("address IS NOT NULL"), geocodes, ["address"])
+    marked = waiting.join(new_properties.selectExpr("row_no", "true AS is_new"), "row_no", "left")
+    listings = marked.groupBy("address", "prop_id").agg(F.expr("count(*) AS n"), F.expr("count(is_new) AS n_new"))
+    return (
+        lookup(listings, new_updates.groupBy("prop_id").count(), ["prop_id"])
+        .groupBy("address")
+        .agg(
+            F.sum("n").alias("n_properties"),
+            F.sum("n_new").alias("n_new_properties"),
+            F.zeroifnull(F.sum("count")).alias("n_new_updates"),
+        )
+    )

@@ -1,14 +1,18 @@
 """The rows that scraped listings add to, or change in, the store."""
 
+from collections.abc import Mapping
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.fields import text_values
 from hearthline.operators.collapse import most_frequent
 from hearthline.operators.keys import absent_from, first_per_key, first_stored, lookup
-from hearthline.plans.parsing import OK
+from hearthline.plans.identity import IDENTITY
+from hearthline.plans.parsing import OK, accepted, split_lines, with_address, with_text_fields
 from hearthline.schemas import ATTRIBUTES, PROPERTIES, UPDATES
+from hearthline.sources.scratch import materialize
 
 LastUpdate = Literal["latest", "most_frequent"]
 
@@ -53,7 +57,18 @@ def merge_properties(incoming: DataFrame, properties: DataFrame) -> DataFrame:
     changes = incoming.where("merge_action != 'kept'").alias("incoming")
     both = first_stored(properties, "prop_id").alias("stored").join(changes, "prop_id", "full")
     values = (f"coalesce(incoming.{name}, stored.{name}) AS {name}" for name in PROPERTIES.names[1:])
-    return both.selectExpr("row_no", "prop_id", *values)
+    added_columns = (f"stored.`{name}`" for name in properties.columns if name not in ["row_no", *PROPERTIES.names])
+    return both.selectExpr("row_no", "prop_id", *values, *added_columns)
+
+
+def with_label_columns(properties: DataFrame, lines: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """Add a column for each new text label, with its most frequent value among the raw lines of the same listing."""
+    columns = list(labels.values())
+    listings = with_text_fields(with_address(accepted(split_lines(lines))), ["mls_no"])
+    read = listings.select(F.struct(*IDENTITY).alias("listing"), text_values("field_texts", labels).alias("values"))
+    values = materialize(read).select("listing", *(F.col("values")[n].alias(name) for n, name in enumerate(columns)))
+    best = most_frequent(values.dropna(how="all", subset=columns), "listing", columns).select("listing.*", *columns)
+    return lookup(properties.drop(*columns), best, IDENTITY, nulls_match=True)
 
 
 def line_outcomes(lines: DataFrame, updates: DataFrame) -> DataFrame:

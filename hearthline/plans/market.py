@@ -37,14 +37,25 @@ def with_coordinates(rows: DataFrame, properties: DataFrame, geocodes: DataFrame
     return salted_lookup(rows, places, ["address"], "prop_id", "left", hot_in=properties)
 
 
+def with_places(updates: DataFrame, properties: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """All the readings, each with its property's address, unit, listing number, location bin and coordinates."""
+    places = with_coordinates(first_stored(properties, "prop_id"), properties, geocodes)
+    shown = places.select("prop_id", "address", "unit", "mls_no", "loc_bin", "lat", "lon")
+    return salted_lookup(updates, shown, ["prop_id"], "row_no", "left")
+
+
 def observations(updates: DataFrame, listings: DataFrame) -> DataFrame:
     """Every dated reading of one of the listings. A featured listing may have a third of them."""
-    return salted_lookup(updates.where("datetime IS NOT NULL"), listings, ["prop_id"], "row_no", "inner")
+    dated = updates.where("datetime IS NOT NULL")
+    return salted_lookup(dated, listings, ["prop_id"], "row_no", "inner", hot_in=updates)
 
 
 def of_listings(reduced: DataFrame, listings: DataFrame) -> DataFrame:
-    """Like ``observations``, for readings whose repeats have been merged or dropped already."""
-    return lookup(reduced, listings, ["prop_id"], "inner")
+    """Like ``observations``, for readings whose repeats have been merged or dropped already.
+
+    No listing is hot any more, so the join can reuse the shuffle that made the listings unique.
+    """
+    return reduced.join(listings, "prop_id")
 
 
 def events(updates: DataFrame, properties: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import format_scrape_time, utc_date
-from hearthline.functions.markup import page_parts
-from hearthline.operators.keys import first_per_key, lookup
+from hearthline.functions.markup import resolved_parts, with_page_parts
+from hearthline.operators.keys import absent_from, first_per_key, lookup
+from hearthline.sources.scratch import materialize
 
 SCRAPED, FAILED, SKIPPED = "scraped", "failed", "skipped"
 RECOVERED, FAILED_AGAIN, NOT_FETCHED, UNROUTABLE = "recovered", "failed_again", "not_fetched", "unroutable"
@@ -40,20 +41,28 @@ def failed_to_load(title: Column) -> Column:
     return title.isNull() | (F.length(title) <= LONGEST_STUB_TITLE) | (title == BLANK_TITLE)
 
 
-def page_records(pages: DataFrame, site_suffix: str = SITE_SUFFIX) -> DataFrame:
+def with_run_file(fetches: DataFrame) -> DataFrame:
+    """Add the ``source_file`` of each fetch's scrape run."""
+    day = F.date_format(utc_date("fetched_at"), "yyyyMMdd")
+    return fetches.withColumn("source_file", F.format_string("listings_%s%d.csv", day, "run_no"))
+
+
+def page_records(pages: DataFrame, read_before: DataFrame | None = None, site_suffix: str = SITE_SUFFIX) -> DataFrame:
     """One row per fetch with its outcome and, if it was scraped, its parts and its tab-joined record.
 
-    Within a run only a link's earliest fetch counts. That is settled on the narrow columns, and
-    pages are parsed where they are read, so the HTML itself is never shuffled.
+    Within a run only a link's earliest fetch counts, and none if the run and link are in ``read_before``.
+    That is settled on the narrow columns. Only the few skipped ids are joined to the parsed pages.
     """
-    day = F.date_format(utc_date("fetched_at"), "yyyyMMdd")
-    runs = pages.withColumn("source_file", F.format_string("listings_%s%d.csv", day, "run_no"))
-    earliest = first_per_key(runs, ["source_file", "url"], ["fetched_at", "fetch_id"])
-
-    parsed = runs.withColumn("parts", page_parts("html")).drop("html")
-    titled = parsed.withColumn("title", clean_title(F.col("parts.title"), site_suffix))
-    classed = titled.join(earliest.selectExpr("fetch_id", "true AS counts"), "fetch_id", "left").withColumn(
-        "outcome", F.when(F.isnull("counts"), SKIPPED).when(failed_to_load(F.col("title")), FAILED).otherwise(SCRAPED)
+    runs, visit = with_run_file(pages), ["source_file", "url"]
+    counted = first_per_key(runs, visit, ["fetched_at", "fetch_id"])
+    if read_before is not None:
+        counted = absent_from(counted, read_before, visit)
+    skipped = materialize(runs.join(counted, "fetch_id", "left_anti").selectExpr("fetch_id", "true AS skipped"))
+
+    wanted = F.isnull("skipped")
+    parsed = with_page_parts(runs).join(skipped, "fetch_id", "left").withColumn("parts", resolved_parts(wanted))
+    classed = parsed.withColumn("title", clean_title(F.col("parts.title"), site_suffix)).withColumn(
+        "outcome", F.when(~wanted, SKIPPED).when(failed_to_load(F.col("title")), FAILED).otherwise(SCRAPED)
     )
 
     scraped = F.col("outcome") == SCRAPED

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.jobs import rebuild
 from hearthline.jobs.migrate import migrate
 from hearthline.jobs.restore import working_copy
 from hearthline.plans import migration
@@ -23,6 +24,12 @@ def migrate_legacy_store(spark: SparkSession, data_dir: str, minimum_rows: int =
     return migrate(workspace, listings_csv, postal_csv, minimum_rows)
 
 
+def rebuild_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover a lost store from the flat file and all scrape files; return its readings with their places."""
+    snapshot = Snapshot(spark, data_dir)
+    return rebuild.rebuild_store(working_copy(snapshot), snapshot)
+
+
 def migrate_postals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the province's postal table from the national file, and return it."""
     snapshot = Snapshot(spark, data_dir)

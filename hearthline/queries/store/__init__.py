@@ -1,10 +1,12 @@
 """Loading, checking and repairing a working copy of the store."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.jobs import load, maintain
 from hearthline.jobs.restore import LOAD_TABLES, STORE_TABLES, working_copy
-from hearthline.plans import identity, loading, parsing, scrape_files
+from hearthline.plans import geocoding, identity, loading, parsing, scrape_files
 from hearthline.plans.migration import province_postals
 from hearthline.schemas import GEOCODE, LONG, PROPERTIES, READING, TEXT, struct
 from hearthline.session import side_by_side
@@ -15,6 +17,9 @@ from hearthline.sources.snapshot import Snapshot
 
 LOAD_REPORT = struct(table_name=TEXT, rows_before=LONG, rows_added=LONG, rows_after=LONG)
 
+# Labels that listing sheets print but the load does not read, and the columns that a backfill gives them.
+NEW_LABELS = {"Listing Size:": "listing_size", "Zoning:": "zoning"}
+
 
 def _pending_lines(snapshot: Snapshot) -> DataFrame:
     ledger = scrape_files.file_ledger(snapshot["scrape_lines"])
@@ -43,6 +48,20 @@ def load_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_drop_folder(working_copy(Snapshot(spark, data_dir), "scrape_lines", *LOAD_TABLES)).rows_added
 
 
+def load_without_geocoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pending files with no gazetteer at hand; return the stored addresses that await their first lookup."""
+    workspace = working_copy(Snapshot(spark, data_dir), "scrape_lines", "postal_codes", *STORE_TABLES)
+    load.load_drop_folder(workspace, geocode=False)
+    added = (table.appended_after(0) for table in (workspace.properties, workspace.updates))
+    return geocoding.awaiting_lookup(workspace.properties.read(), workspace.geocodes.read(), *added)
+
+
+def backfill_new_labels(spark: SparkSession, data_dir: str, labels: Mapping[str, str] = NEW_LABELS) -> DataFrame:
+    """Widen the stored properties by the labels that the load misses, and return each row's new values."""
+    workspace = working_copy(Snapshot(spark, data_dir), "scrape_lines", "listing_properties")
+    return maintain.backfill_labels(workspace, labels).select("row_no", "prop_id", *labels.values())
+
+
 def reprocess_done_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all scrape files again, done or not; return per file what became of its lines."""
     workspace = working_copy(Snapshot(spark, data_dir), "scrape_lines", *LOAD_TABLES)

@@ -1,13 +1,14 @@
 """The drop folder, through which scrape runs hand their records to the load.
 
-A run is a headerless text file named ``listings_`` + yyyyMMdd + run number + ``.csv``, renamed to
-``.done`` once it is loaded. A run too large for one task is a folder of that name with ordered parts.
+A run is headerless text named ``listings_`` + yyyyMMdd + run number + ``.csv``, and renamed to ``.done``
+once it is loaded. The library always writes it as Spark writes text: a folder of that name with ordered
+parts, so that many tasks can share a run. Plain files that other tools put there are read just the same.
 """
 
 import re
 from collections.abc import Iterable
+from hashlib import sha256
 from itertools import count
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Window
@@ -21,16 +22,16 @@ SCRAPE_FILE = r"listings_([0-9]{8})([0-9]+)\.(csv|done)"
 
 PENDING, DONE, SUPERSEDED, IGNORED = "pending", "done", "superseded", "ignored"
 
-MAX_FILE_BYTES = 128 * 2**20
+PART_BYTES = 128 * 2**20
 
 
 class DropFolder:
     """Lists, reads, delivers and marks scrape files. ``outbox`` holds deliveries on their way in."""
 
-    def __init__(self, location: Location, outbox: Location, max_file_bytes: int = MAX_FILE_BYTES):
+    def __init__(self, location: Location, outbox: Location, part_bytes: int = PART_BYTES):
         self.location = location
         self.outbox = outbox
-        self.max_file_bytes = max_file_bytes
+        self.part_bytes = part_bytes
 
     def states(self) -> dict[str, str]:
         """The state of every name in the folder. A file is superseded if its ``.done`` namesake is there too."""
@@ -65,11 +66,11 @@ class DropFolder:
         A file appears whole or not at all, and none is ever overwritten: if its run number is taken,
         loaded or not, it gets the day's next free one. Each file passes through a folder of the outbox
         named after its content. The emptied folder stays as a receipt, so that delivering the same
-        file again does nothing. ``lines`` is read twice.
+        file again does nothing. ``lines`` is read several times. A name that the file system refuses is an error.
         """
         sizes, receipts = {}, {}
         for name, size, digest in _describe_files(lines):
-            sizes[name], receipts[name] = size, self.outbox / f"{name}-{size}-{digest}"
+            sizes[name], receipts[name] = size, self.outbox / f"{_alias(name)}-{size}-{digest}"
         unwritten = {name: sizes[name] for name, receipt in receipts.items() if not receipt.exists()}
         if unwritten:
             for name, folder in self._write(lines, unwritten).items():
@@ -78,29 +79,22 @@ class DropFolder:
         delivered, present = [], set(self.location.make_folder().names())
         for name, receipt in sorted(receipts.items()):
             content = receipt / "content=lines"
-            if parts := content.names():
+            if content.exists():
                 free_name = _free_name(name, present, set(receipts)) if renumber else name
-                (content / parts[0] if len(parts) == 1 else content).move_to(self.location / free_name)
+                content.move_to(self.location / free_name)
                 delivered.append(free_name)
                 present.add(free_name)
         return delivered
 
     def _write(self, lines: DataFrame, sizes: dict[str, int]) -> dict[str, Location]:
-        """Write the files into the outbox: small ones by one task each, large ones by many."""
-        lines = lines.where(F.col("source_file").isin(*sizes))
-        large = [name for name, size in sizes.items() if size > self.max_file_bytes]
-        tasks = self.location.spark.sparkContext.defaultParallelism + sum(sizes.values()) // self.max_file_bytes
-        if large:
-            cut = F.when(F.col("source_file").isin(*large), F.col("line_id"))
-            dealt = lines.repartitionByRange(tasks, "source_file", cut)
-        else:
-            dealt = lines.repartition(tasks, "source_file")
+        """Write the runs into the outbox, cut into ranges of lines of about equal size."""
+        tasks = self.location.spark.sparkContext.defaultParallelism + sum(sizes.values()) // self.part_bytes
+        named = lines.where(F.col("source_file").isin(*sizes)).withColumn("run", F.sha2("source_file", 256))
+        ordered = named.repartitionByRange(tasks, "run", "line_id").sortWithinPartitions("run", "line_id")
         staging = self.outbox / f"_writing-{uuid4().hex}"
-        ordered = dealt.sortWithinPartitions("source_file", "line_id")
-        text = ordered.selectExpr("source_file", "'lines' AS content", "raw_line")
-        text.write.partitionBy("source_file", "content").text(staging.path)
-        folders = [entry for entry in staging.names() if entry.startswith("source_file=")]
-        return {unquote(entry.removeprefix("source_file=")): staging / entry for entry in folders}
+        text = ordered.selectExpr("run", "'lines' AS content", "raw_line")
+        text.write.partitionBy("run", "content").text(staging.path)
+        return {name: staging / f"run={_alias(name)}" for name in sizes}
 
 
 def with_line_places(lines: DataFrame) -> DataFrame:
@@ -140,6 +134,11 @@ def _describe_files(lines: DataFrame) -> list:
     return lines.groupBy("source_file").agg(*figures).collect()
 
 
+def _alias(name: str) -> str:
+    """What stands for a run's name in the outbox, where a long one would leave no room for the rest."""
+    return sha256(name.encode()).hexdigest()
+
+
 def _done(name: str) -> str:
     return f"{name.rpartition('.')[0]}.done"
 

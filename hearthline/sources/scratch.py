@@ -4,7 +4,6 @@ Intermediate results are written there as Parquet. Unlike cached blocks they out
 that made them, and later steps get column pruning and true sizes to plan their joins with.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,6 +16,12 @@ from hearthline.sources.location import Location
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 _process_folders: dict[str, str] = {}
+_local_folders: list[str] = []
+
+
+def use_local_folder(folder: str) -> None:
+    """Name the scratch folder of sessions that run on this machine alone and have no ``spark.checkpoint.dir``."""
+    _local_folders.append(folder)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -54,12 +59,7 @@ def _process_folder(spark: SparkSession) -> Location:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine can do without naming it."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not is_local(spark):
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured and not (_local_folders and is_local(spark)):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="hearthline-"))
-    return context.getCheckpointDir()
+    return configured or _local_folders[-1]

@@ -3,14 +3,17 @@
 Every write goes to a new numbered folder, and counts only once a marker file lies in it. A table
 is its latest full write plus the appends after it. Readers therefore see a write wholly or not at
 all, on object stores too, and a DataFrame keeps describing the state in which it was read.
-Replaced and unfinished folders are left where they are. One job at a time may write a table.
+Replaced and unfinished folders are left where they are, and an append without rows leaves none.
+One job at a time may write a table.
 """
 
+import json
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.schemas import require_columns
@@ -34,6 +37,13 @@ class Commit(NamedTuple):
     def finished(self) -> bool:
         return (self.location / MARKER).exists()
 
+    def finish(self, **notes: object) -> None:
+        (self.location / MARKER).write_text(json.dumps(notes))
+
+    def notes(self) -> dict:
+        """What the writer noted in the marker to save later scans. A stop may have left it empty."""
+        return json.loads((self.location / MARKER).read_text() or "{}")
+
     def data_path(self) -> str:
         return (self.location / LINK_TARGET).read_text() if self.kind == LINK else self.location.path
 
@@ -71,14 +81,17 @@ class CommitFolder:
         """Let ``write`` fill the next folder, unless a write with this tag has already finished."""
         if tag and (earlier := self.find(tag)):
             return earlier
+        commit = self._next(kind, tag)
+        write(commit.location)
+        commit.finish()
+        return commit
+
+    def _next(self, kind: str, tag: str | None) -> Commit:
         number = next((commit.number for commit in self._started()), 0) + 1
         name = f"{number:08d}.{kind}.{tag}" if tag else f"{number:08d}.{kind}"
         if not FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a tag may hold only letters, digits, '_' and '-': {tag!r}")
-        location = self.location / name
-        write(location)
-        (location / MARKER).write_text("")
-        return Commit(number, kind, tag, location)
+        return Commit(number, kind, tag, self.location / name)
 
     def _started(self, ending: str = "") -> Iterator[Commit]:
         """All writes, finished or not, newest first."""
@@ -87,11 +100,19 @@ class CommitFolder:
 
 
 class Table(CommitFolder):
-    """A table with a declared schema. Writes check the columns first and return the rows as stored."""
+    """A table with a declared schema. Writes check the columns first and return the rows as stored.
+
+    Each file is written in the order of ``sorted_by``, so that scans for a range of it skip the rest.
+    """
 
-    def __init__(self, location: Location, schema: StructType):
+    def __init__(self, location: Location, schema: StructType, sorted_by: str | None = None):
         super().__init__(location)
-        self.schema = schema
+        self._schema = schema
+        self.sorted_by = sorted_by
+
+    @property
+    def schema(self) -> StructType:
+        return self._schema
 
     def read(self, commits: list[Commit] | None = None) -> DataFrame:
         """The table as it is now, or only the given commits. A table never written is empty."""
@@ -112,6 +133,14 @@ class Table(CommitFolder):
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         return self._write(FULL, rows, tag)
 
+    def compact(self) -> int:
+        """Merge the table's writes into one, and return how many there were."""
+        commits = self.live()
+        if len(commits) > 1:
+            rows = self.read(commits)
+            self.replace(rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows)
+        return len(commits)
+
     def start_from(self, source: Location) -> None:
         """Make this table a working copy of existing Parquet data, without copying or ever changing it."""
         target = source.file_system.makeQualified(source.hadoop_path).toString()
@@ -120,9 +149,28 @@ class Table(CommitFolder):
     def check_files(self) -> None:
         """Fail if stored files lack a declared column, which ``read`` would fill with nulls."""
         for commit in self.live():
-            require_columns(self.name, self.spark.read.parquet(commit.data_path()).columns, self.schema.names)
+            require_columns(self.name, self.spark.read.parquet(commit.data_path()).columns, self._schema.names)
 
-    def _write(self, kind: str, rows: DataFrame, tag: str | None) -> DataFrame:
-        require_columns(self.name, rows.columns, self.schema.names, exactly=True)
-        typed = rows.to(self.schema)
-        return self.read([self.commit(kind, lambda location: typed.write.parquet(location.path), tag)])
+    def _write(self, kind: str, rows: DataFrame, tag: str | None, *notes: Column) -> DataFrame:
+        """Write and commit the rows, with some aggregates of them as the commit's notes."""
+        schema = self.schema
+        require_columns(self.name, rows.columns, schema.names, exactly=True)
+        if tag and (earlier := self.find(tag)):
+            return self.read([earlier])
+        commit = self._next(kind, tag)
+        stored = self._fill(commit, rows, schema)
+        if kind == FULL:
+            commit.finish()
+            return stored
+        figures = stored.agg(F.count("*").alias("rows"), *notes).first()
+        if not figures.rows:
+            # The folder was made just above and holds no row.
+            commit.location.file_system.delete(commit.location.hadoop_path, True)
+            return self.read([])
+        commit.finish(**figures.asDict())
+        return stored
+
+    def _fill(self, commit: Commit, rows: DataFrame, schema: StructType) -> DataFrame:
+        typed = rows.to(schema)
+        (typed.sortWithinPartitions(self.sorted_by) if self.sorted_by else typed).write.parquet(commit.location.path)
+        return self.spark.read.schema(schema).parquet(commit.location.path)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline import schemas
-from hearthline.schemas import ROW_NO, require_columns, struct
+from hearthline.schemas import ROW_NO, TEXT, require_columns, struct
 from hearthline.sources.drop_folder import DropFolder
 from hearthline.sources.location import Location
-from hearthline.sources.tables import CommitFolder, Table
+from hearthline.sources.tables import APPEND, FULL, Commit, CommitFolder, Table
 
 # The columns without which a property is not stored. Its other attributes may be left out.
 REQUIRED_PROPERTY_COLUMNS = [
@@ -29,6 +29,9 @@ REQUIRED_PROPERTY_COLUMNS = [
     "loc_bin",
 ]
 
+# The file in which each write to a widened table lists the columns beyond the declared ones.
+ADDED_COLUMNS = "_ADDED_COLUMNS"
+
 
 class StoreState(NamedTuple):
     """The three stored tables at one moment."""
@@ -41,27 +44,66 @@ class StoreState(NamedTuple):
 class StoreTable(Table):
     """A table of the store. It has an intended key, and ``row_no`` records the order of insertion."""
 
-    def __init__(self, location: Location, declared: StructType, key: str, required: list[str] | None = None):
-        super().__init__(location, struct(ROW_NO, declared))
+    def __init__(
+        self,
+        location: Location,
+        declared: StructType,
+        key: str,
+        required: list[str] | None = None,
+        sorted_by: str | None = None,
+    ):
+        super().__init__(location, struct(ROW_NO, declared), sorted_by)
         self.declared = declared
         self.key = key
         self.required = required or declared.names
 
+    @property
+    def schema(self) -> StructType:
+        """The declared columns, and the text columns that ``widen`` has added."""
+        latest = self.latest()
+        listed = latest and latest.location / ADDED_COLUMNS
+        added = listed.read_text().splitlines() if listed and listed.exists() else []
+        return struct(self._schema, **dict.fromkeys(added, TEXT))
+
     def insert(self, rows: DataFrame) -> DataFrame:
         """Append rows with the declared columns, numbering them after all stored rows."""
-        require_columns(self.name, rows.columns, self.required)
-        left_out = {f.name: F.lit(None).cast(f.dataType) for f in self.declared if f.name not in rows.columns}
-        return self.append(rows.withColumns({**left_out, "row_no": self.fresh_row_no()}))
+        numbered = self._completed(rows).withColumn("row_no", self.fresh_row_no())
+        return self._write(APPEND, numbered, None, F.max("row_no").alias("last_row_no"))
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
         """Replace the table by rows with the declared columns, numbering them from the start."""
-        return self.replace(rows.withColumn("row_no", F.monotonically_increasing_id() + 1))
+        return self.replace(self._completed(rows).withColumn("row_no", F.monotonically_increasing_id() + 1))
+
+    def widen(self, rows: DataFrame) -> DataFrame:
+        """Replace the table by rows with further text columns, which it keeps from then on."""
+        schema = self.schema
+        require_columns(self.name, rows.columns, schema.names)
+        commit = self._next(FULL, None)
+        stored = self._fill(commit, rows, struct(schema, **{n: TEXT for n in rows.columns if n not in schema.names}))
+        commit.finish()
+        return stored
 
     def fresh_row_no(self) -> Column:
-        """Unique numbers above all stored ones. They have gaps, so tasks need not coordinate."""
-        highest = self.read().agg(F.max("row_no")).scalar()
+        """Unique numbers above all stored ones. They have gaps, so tasks need not coordinate.
+
+        An insert notes its last number, so the table is scanned for it only after a rewrite.
+        """
+        latest = self.latest()
+        noted = latest and latest.notes().get("last_row_no")
+        highest = self.read().agg(F.max("row_no")).scalar() if noted is None else F.lit(noted).cast("bigint")
         return F.coalesce(highest, F.lit(0)) + 1 + F.monotonically_increasing_id()
 
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        require_columns(self.name, rows.columns, self.required)
+        left_out = [field for field in self.schema if field.name not in rows.columns]
+        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in left_out})
+
+    def _fill(self, commit: Commit, rows: DataFrame, schema: StructType) -> DataFrame:
+        stored = super()._fill(commit, rows, schema)
+        if added := schema.names[len(self._schema) :]:
+            (commit.location / ADDED_COLUMNS).write_text("\n".join(added))
+        return stored
+
 
 class Workspace:
     """Names everything that the jobs read and write under one root folder."""
@@ -78,16 +120,17 @@ class Workspace:
         self.properties = StoreTable(
             store / "listing_properties", schemas.PROPERTIES, "prop_id", REQUIRED_PROPERTY_COLUMNS
         )
-        self.updates = StoreTable(store / "listing_updates", schemas.UPDATES, "update_id")
+        self.updates = StoreTable(store / "listing_updates", schemas.UPDATES, "update_id", sorted_by="update_id")
         self.geocodes = StoreTable(store / "geocodes", schemas.GEOCODES, "address")
         self.postals = Table(store / "postals", schemas.POSTALS)
         self.store_tables = [self.properties, self.updates, self.geocodes]
 
-        self.fetches = Table(logs / "fetches", schemas.FETCH_LOG)
+        self.fetches = Table(logs / "fetches", schemas.FETCH_LOG, sorted_by="fetch_id")
         self.open_failures = Table(logs / "open_failures", schemas.FAILURE_LOG)
         self.archived_failures = Table(logs / "archived_failures", schemas.FAILURE_LOG)
         self.retries = Table(logs / "retries", schemas.RETRY_LOG)
         self.rejected_lines = Table(logs / "rejected_lines", schemas.REJECTED_LINES)
+        self.orphaned_updates = Table(logs / "orphaned_updates", struct(ROW_NO, schemas.UPDATES))
         self.loads = Table(logs / "loads", schemas.LOAD_LOG)
 
         self.report = CommitFolder(self.root / "report")

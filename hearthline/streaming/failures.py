@@ -3,42 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.markup import page_title
+from hearthline.functions.markup import resolved_parts, with_page_parts
 from hearthline.operators.keys import lookup
 from hearthline.plans.pages import clean_title, failed_to_load
-from hearthline.schemas import TEXT, TIME, struct
+from hearthline.schemas import LONG, TEXT, TIME, struct
+from hearthline.session import side_by_side
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
-from hearthline.sources.tables import Table
 from hearthline.streaming.job import StreamJob, UpsertTable
 
 SUCCESSES = struct(url=TEXT, last_success=TIME)
-QUARANTINE = struct(SUCCESSES, fetched_at=TIME)
+QUARANTINE = struct(url=TEXT, fetched_at=TIME, n_open=LONG)
 
 
 def open_failures(pages: DataFrame, folder: Location) -> StreamJob:
     """Quarantine failed fetches until their link has a success at the same time or later.
 
-    A success that arrives late may clear only some of a link's failures, so each stays a row of its
-    own. Cleared ones never come back, which keeps the quarantine small enough to rewrite each time.
+    A success that arrives late may clear only some of a link's failures, so the quarantine has a row
+    for each link and time. A batch writes only the rows that it changes.
     """
     successes = UpsertTable(folder / "successes", SUCCESSES, ["url"])
-    quarantine = Table(folder / "quarantine", QUARANTINE)
+    quarantine = UpsertTable(folder / "quarantine", QUARANTINE, ["url", "fetched_at"], alive="n_open > 0")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        fetches = materialize(batch)
-        loaded = fetches.where("NOT failed").selectExpr("url", "fetched_at AS last_success")
-        times = successes.read(among=loaded).unionByName(loaded)
-        successes.upsert(times.groupBy("url").agg(F.max("last_success").alias("last_success")), tag)
-
-        failures = quarantine.read().drop("last_success").unionByName(fetches.where("failed").drop("failed"))
-        compared = lookup(failures, successes.read(among=failures), ["url"])
-        quarantine.replace(compared.where("last_success IS NULL OR last_success < fetched_at"), tag)
+        fetches = materialize(batch, folder.spark)
+        links = fetches.select("url")
+        known = successes.read(among=links).withColumn("before", F.col("last_success"))
+        loaded = fetches.where("NOT failed").selectExpr("url", "fetched_at AS last_success", "NULL AS before")
+        latest = (F.max(column).alias(column) for column in ["last_success", "before"])
+        times = materialize(known.unionByName(loaded).groupBy("url").agg(*latest))
+
+        held = quarantine.read(among=links).withColumn("n_before", F.col("n_open"))
+        failed = fetches.where("failed").selectExpr("url", "fetched_at", "1L AS n_open", "0L AS n_before")
+        counts = held.unionByName(failed).groupBy("url", "fetched_at").sum().toDF(*held.columns)
+        still_open = F.expr("IF(last_success >= fetched_at, 0, n_open)")
+        judged = lookup(counts, times, ["url"]).withColumn("n_open", still_open)
+        side_by_side(
+            folder.spark,
+            lambda: successes.upsert(times.where("NOT last_success <=> before").drop("before"), tag),
+            lambda: quarantine.upsert(judged.where("n_open != n_before").select(*QUARANTINE.names), tag),
+        )
 
     def per_link() -> DataFrame:
-        figures = ["count(*) AS n_open", "min(fetched_at) AS first_failed", "max(fetched_at) AS last_failed"]
-        return quarantine.read().groupBy("url").agg(*map(F.expr, [*figures, "max(last_success) AS last_success"]))
+        figures = ["sum(n_open) AS n_open", "min(fetched_at) AS first_failed", "max(fetched_at) AS last_failed"]
+        return quarantine.read().groupBy("url").agg(*map(F.expr, figures)).join(successes.read(), "url", "left")
 
-    titled = pages.withColumn("title", clean_title(page_title("html")))
+    parsed = with_page_parts(pages, title_only=True).withColumn("parts", resolved_parts(title_only=True))
+    titled = parsed.withColumn("title", clean_title(F.col("parts.title")))
     outcomes = titled.select("url", "fetched_at", failed_to_load(F.col("title")).alias("failed"))
     return StreamJob(outcomes, folder, handle, per_link)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.jobs.load import load_lines
-from hearthline.operators.keys import first_stored, salted_lookup
-from hearthline.plans.market import with_coordinates
+from hearthline.plans.market import with_places
 from hearthline.plans.parsing import parse_lines
+from hearthline.schemas import LONG, struct
 from hearthline.sources.drop_folder import SUPERSEDED, with_line_places
+from hearthline.sources.tables import Table
 from hearthline.sources.workspace import Workspace
 from hearthline.streaming.job import StreamJob
 
@@ -16,22 +17,22 @@ def scrape_ingest(workspace: Workspace) -> StreamJob:
     """Watch the drop folder and load each pending file once, however old its lines are.
 
     The checkpoint remembers which files were read, so they keep their names. A batch that is
-    repeated after a stop adds only absent keys. The result is the appended readings, each with the
-    address and the coordinates that the store has for it.
+    repeated after a stop adds only absent keys. The result is the readings that this stream added,
+    each with the address and the coordinates that the store has for it. The stream keeps a list of their
+    ids, so other loads and rewrites of the store do not change which they are.
     """
-    drop_folder = workspace.drop_folder
+    drop_folder, folder = workspace.drop_folder, workspace.root / "streams" / "scrape_ingest"
+    added = Table(folder / "added", struct(update_id=LONG))
 
-    def handle(batch: DataFrame, _tag: str) -> None:
+    def handle(batch: DataFrame, tag: str) -> None:
         name = F.col("source_file")
         pending = name.endswith(".csv") & ~name.isin(drop_folder.names_in(SUPERSEDED))
-        load_lines(workspace, with_line_places(batch.where(pending)))
+        lines = with_line_places(batch.where(pending))
+        load_lines(workspace, lines, announce=lambda readings: added.append(readings.select("update_id"), tag))
 
     def appended_readings() -> DataFrame:
-        updates = workspace.updates.appended_after(0)
-        _, properties, geocodes = workspace.store_state()
-        places = with_coordinates(first_stored(properties, "prop_id"), properties, geocodes)
-        shown = places.select("prop_id", "address", "unit", "loc_bin", "lat", "lon")
-        return salted_lookup(updates, shown, ["prop_id"], "row_no", "left").drop("row_no", "days_on_market")
+        updates, properties, geocodes = workspace.store_state()
+        readings = updates.join(added.read(), "update_id", "left_semi")
+        return with_places(readings, properties, geocodes).drop("row_no", "days_on_market", "mls_no")
 
-    folder = workspace.root / "streams" / "scrape_ingest"
     return StreamJob(parse_lines(drop_folder.stream()), folder, handle, appended_readings)

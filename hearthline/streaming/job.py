@@ -49,17 +49,23 @@ class UpsertTable:
 
     A batch appends only the rows that it changed, and readers take each key's latest. Once in
     ``max_appends`` batches the table is rewritten, so that reading stays proportional to its keys.
+    A row that fails the condition ``alive`` deletes its key.
     """
 
-    def __init__(self, location: Location, schema: StructType, keys: Sequence[str], max_appends: int = 20):
+    def __init__(
+        self, location: Location, schema: StructType, keys: Sequence[str], max_appends: int = 20, alive: str = "true"
+    ):
         nullable = {field.name: field.dataType for field in schema}
         self.log = Table(location, struct(**nullable, _version=LONG))
         self.keys = keys
         self.max_appends = max_appends
+        self.alive = alive
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``among``."""
-        versions = self.log.read() if among is None else present_in(self.log.read(), among, self.keys)
+        """The current rows, or only those that match ``among`` in the key columns that it has."""
+        versions = self.log.read()
+        if among is not None:
+            versions = present_in(versions, among, [key for key in self.keys if key in among.columns])
         return self._latest(versions).drop("_version")
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
@@ -68,10 +74,10 @@ class UpsertTable:
         if self.log.find(tag):
             # A repeated batch is computed all the same, because that is when Spark saves the stream's state.
             rows.write.format("noop").mode("append").save()
-        elif len(self.log.live()) > self.max_appends:
-            self.log.replace(self._latest(self.log.read().unionByName(stamped)), tag)
         else:
             self.log.append(stamped, tag)
+        if len(self.log.live()) > self.max_appends + 1:
+            self.log.replace(self._latest(self.log.read()))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc("_version")])
+        return first_per_key(versions, self.keys, [F.desc("_version")]).where(self.alive)

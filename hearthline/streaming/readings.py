@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import utc_date
-from hearthline.operators.keys import absent_from, first_per_key, within_key_range
+from hearthline.operators.keys import absent_from, first_per_key, within_key_ranges
 from hearthline.operators.ordering import with_preceding_max
 from hearthline.plans import market
 from hearthline.plans.prices import with_plausible_change
@@ -32,12 +32,12 @@ def unique_readings(readings: DataFrame, folder: Location) -> StreamJob:
     """Pass on the first reading of every update id, and drop those without one.
 
     The output is its own memory of the ids seen. Keeping them all as streaming state would make
-    that as large as the history, whereas a batch reads only the stretch of ids that it touches.
+    that as large as the history, whereas a batch reads only the stretches of ids that it touches.
     """
-    output = Table(folder / "readings", UNIQUE_READINGS)
+    output = Table(folder / "readings", UNIQUE_READINGS, sorted_by="update_id")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        seen = within_key_range(output.read(), batch, "update_id")
+        seen = within_key_ranges(output.read(), batch, "update_id")
         output.append(absent_from(first_per_key(batch, ["update_id"], ["row_no"]), seen, ["update_id"]), tag)
 
     return StreamJob(readings.where("update_id IS NOT NULL"), folder, handle, output.read)

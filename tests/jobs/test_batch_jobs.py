@@ -8,12 +8,13 @@ import pytest
 from hearthline.jobs import extract, load, maintain
 from hearthline.jobs.daily import run_daily
 from hearthline.jobs.migrate import migrate
+from hearthline.jobs.rebuild import rebuild_store
 from hearthline.jobs.report import read_report
 from hearthline.jobs.restore import restore
 from hearthline.schemas import FAILURE_LOG, SchemaError
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.snapshot import Snapshot
-from tests.builders import LINK, frame, line, page, table
+from tests.builders import LINK, frame, line, page, table, write_snapshot
 from tests.helpers import tuples, utc
 
 ELM, UNIT = "5 Elm Street, Halifax", "Unit 3 9 Oak Road, Dartmouth, B2Y 1A1"
@@ -26,7 +27,9 @@ def drop_files(workspace, files: dict[str, list[str]]) -> None:
 
 
 def dropped(workspace) -> dict[str, list[str]]:
-    return {file.name: file.read_text().splitlines() for file in Path(workspace.drop_folder.location.path).glob("l*")}
+    folder = Path(workspace.drop_folder.location.path)
+    runs = {run.name: sorted(run.glob("part-*")) or [run] for run in folder.glob("l*")}
+    return {name: "".join(part.read_text() for part in parts).splitlines() for name, parts in runs.items()}
 
 
 def fetch(time: str, link: int, html: str | None, run_no: int = 0) -> dict:
@@ -70,6 +73,82 @@ def test_a_load_stopped_at_each_step_ends_with_every_row_once(spark, workspace,
 
     backfill = load.load_drop_folder(workspace, reprocess=True)
     assert tuples(backfill.rows_added, "source_file", "rows_added") == [("listings_202009030.csv", 1)] * 3
+    versions = [stored.version() for stored in workspace.store_tables]
+    assert load.load_drop_folder(workspace, reprocess=True).rows_added.isEmpty()
+    assert [stored.version() for stored in workspace.store_tables] == versions
+
+
+def test_a_load_without_geocoding_leaves_its_addresses_to_a_refresh(workspace):
+    drop_files(workspace, {"listings_202009040.csv": [line()]})
+    added = load.load_drop_folder(workspace, geocode=False).rows_added
+    assert tuples(added, "table_name") == [("listing_properties",), ("listing_updates",)]
+    assert not workspace.geocodes.location.exists()
+    assert tuples(maintain.refresh_geocodes(workspace), "address", "merge_action") == [(ELM, "inserted")]
+
+
+def test_backfilled_columns_appear_at_once_and_survive_later_writes(spark, workspace, stopped_at):
+    stored, properties = {"prop_id": 1, "address": ELM, "mls_no": 710012300, "roof": "Slate"}, workspace.properties
+    properties.replace(table(spark, "listing_properties", [stored, stored | {"prop_id": None}, {"prop_id": 2}]))
+    fields = ["Zoning: R2", "Zoning: R2\tZoning: R1", "Roof: Zoning: R0", "Zoning: N/A\tType of Dock: Yes"]
+    drop_files(workspace, {"listings_202009040.done": [line() + field for field in fields]})
+    labels = {"Zoning:": "zoning", "Type of Dock:": "dock"}
+
+    with stopped_at("_COMMITTED"):
+        maintain.backfill_labels(workspace, labels)
+    assert "zoning" not in properties.read().columns
+    expected = [(1, "Slate", "R1", "TRUE"), (2, "Slate", "R1", "TRUE"), (3, None, None, None)]
+    for _ in range(2):
+        assert tuples(maintain.backfill_labels(workspace, labels), "row_no", "roof", "zoning", "dock") == expected
+
+    properties.insert(table(spark, "listing_properties", [{"prop_id": 3}]).drop("row_no"))
+    newer = table(spark, "listing_properties", [{"prop_id": 1}]).withColumnRenamed("last_update", "datetime")
+    maintain.upsert_properties(workspace, newer)
+    assert tuples(properties.read(), "prop_id", "zoning") == [(1, "R1"), (2, None), (3, None)]
+    with pytest.raises(ValueError, match="roof"):
+        maintain.backfill_labels(workspace, {"Top:": "Roof"})
+
+
+def test_a_rebuild_resumes_after_stops_and_sets_orphaned_readings_aside(spark, workspace, tmp_path, stopped_at):
+    read = {"datetime": utc("2020-05-01"), "address": ELM, "mls_no": 710012300, "price": 1.0, "lat": 44.0}
+    files = {"listings_202009040.done": line(), "listings_202009041.csv": line(UNIT, 710099900)}
+    rows = {
+        "legacy_listings": [read, read | {"address": None, "mls_no": 710055500}],
+        "scrape_lines": [{"source_file": name, "raw_line": text} for name, text in files.items()],
+    }
+    tables = {name: table(spark, name, content).toArrow() for name, content in rows.items()}
+    sources = Snapshot(spark, write_snapshot(tmp_path / "sources", tables))
+    for step in ["migrated", "listings_202009041.done"]:
+        with stopped_at(step):
+            rebuild_store(workspace, sources)
+    assert tuples(rebuild_store(workspace, sources), "prop_id", "price", "source_file", "lat") == [
+        (1, 1, None, 44),
+        (1, 400_000, "listings_202009040.done", 44),
+        (2, 400_000, "listings_202009041.csv", None),
+    ]
+    assert tuples(workspace.orphaned_updates.read(), "prop_id") == [(2,)]
+
+
+def test_a_rebuild_refuses_a_workspace_that_has_a_store(spark, workspace):
+    workspace.geocodes.replace(table(spark, "geocodes", [{}]))
+    with pytest.raises(FileExistsError):
+        rebuild_store(workspace, Snapshot(spark, "never read"))
+
+
+def test_pages_are_extracted_once_however_they_are_appended_and_compacted(spark, workspace):
+    def add_and_extract(run: str, fetches: dict[int, dict]) -> None:
+        workspace.pages.append(table(spark, "listing_pages", [row | {"fetch_id": n} for n, row in fetches.items()]))
+        if run == "after-compaction":
+            assert ("listing_pages", 3) in tuples(maintain.compact(workspace))
+        extract.extract_new_pages(workspace, run)
+
+    good, broken = fetch("2020-09-04 05:00", 1, page()), fetch("2020-09-04 05:00", 2, None)
+    add_and_extract("first", {1: good, 5: broken})
+    add_and_extract("second", {3: good, 4: broken, 5: broken})
+    add_and_extract("after-compaction", {2: good | {"run_no": 1}})
+    outcomes = [outcome for _, outcome in tuples(workspace.fetches.read(), "fetch_id", "outcome")]
+    assert outcomes == ["scraped", "scraped", "skipped", "skipped", "failed"]
+    assert tuples(workspace.open_failures.read(), "fetch_id") == [(5,)]
+    assert [len(lines) for lines in dropped(workspace).values()] == [1, 1]
 
 
 def test_an_upsert_fills_and_replaces_values_but_never_by_null(spark, workspace, stopped_at):

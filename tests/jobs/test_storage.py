@@ -1,16 +1,20 @@
 """Tables, the drop folder, CSV files and scratch space."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
+from hearthline.jobs.restore import restore
 from hearthline.schemas import DOUBLE, LONG, POSTAL_CODES, SCRAPE_LINES, TEXT, TIME, SchemaError, struct
 from hearthline.sources import scratch
 from hearthline.sources.csv_files import read_csv, write_csv
 from hearthline.sources.drop_folder import DropFolder, with_line_numbers
+from hearthline.sources.snapshot import Snapshot
 from hearthline.sources.tables import Table
-from tests.builders import frame
-from tests.helpers import tuples, utc
+from tests.builders import frame, write_snapshot
+from tests.helpers import final_plan, tuples, utc
+from tests.jobs.test_batch_jobs import dropped
 
 RUN = "listings_202009040.csv"
 
@@ -35,6 +39,21 @@ def test_a_tagged_write_happens_once(spark, folder):
     assert tuples(table.append(spark.range(5, 9), "first")) == tuples(table.read()) == [(0,)]
 
 
+def test_an_append_without_rows_leaves_nothing(spark, folder):
+    table = Table(folder / "numbers", struct(id=LONG))
+    table.append(spark.range(2))
+    assert table.append(spark.range(5).where("hash(id) = 0"), "nothing").isEmpty()
+    assert table.location.names() == ["00000001.append"]
+
+
+def test_inserts_are_sorted_by_id_and_numbered_without_reading_the_table(spark, workspace):
+    updates = workspace.updates
+    first = updates.insert(frame(spark, updates.declared, [{"update_id": n} for n in (3, 1, 2)]).coalesce(1))
+    assert [row.update_id for row in first.collect()] == [1, 2, 3]
+    next_number = spark.range(1).coalesce(1).select(updates.fresh_row_no())
+    assert "Scan" not in final_plan(next_number) and next_number.first()[0] == 4
+
+
 def test_writes_must_have_the_declared_columns(spark, workspace):
     updates = frame(spark, workspace.updates.declared, [])
     with pytest.raises(SchemaError, match="listing_updates lacks .* price"):
@@ -57,15 +76,26 @@ def test_deliveries_overwrite_nothing_and_are_not_repeated(spark, workspace, sto
     drop.mark_done([RUN])
     assert drop.deliver(first) == []
     assert drop.deliver(second) == ["listings_202009041.csv"]
-    files = {file.name: file.read_text() for file in Path(drop.location.path).glob("listings*")}
-    assert files == {"listings_202009040.done": "a\nb\n", "listings_202009041.csv": "other\nb\n"}
+    assert dropped(workspace) == {"listings_202009040.done": ["a", "b"], "listings_202009041.csv": ["other", "b"]}
 
 
-def test_a_large_run_is_written_and_read_by_many_tasks_in_order(spark, folder, configure):
-    drop = DropFolder(folder / "drop", folder / "outbox", max_file_bytes=2000)
+def test_a_long_name_is_restored_and_one_too_long_for_the_file_system_is_an_error(spark, workspace, tmp_path):
+    def restore_run(name: str) -> None:
+        lines = {"scrape_lines": frame(spark, SCRAPE_LINES, [(1, name, "a line")]).toArrow()}
+        restore(workspace, Snapshot(spark, write_snapshot(tmp_path / str(len(name)), lines)), ["scrape_lines"])
+
+    restore_run(long_name := f"listings_{'2' * 235}.csv")
+    assert tuples(workspace.drop_folder.read([long_name]), "source_file", "raw_line") == [(long_name, "a line")]
+    with pytest.raises(Exception, match="could not move|too long"):
+        restore_run(f"listings_{'2' * 300}.csv")
+
+
+def test_runs_of_any_size_are_folders_that_many_tasks_write_and_read_in_order(spark, folder, configure):
+    drop = DropFolder(folder / "drop", folder / "outbox", part_bytes=2000)
     lines = [(n, RUN, f"line {n}" * (n % 7)) for n in range(1, 1001)] + [(1, "listings_2020090410.csv", "alone")]
     names = drop.deliver(frame(spark, SCRAPE_LINES, lines).repartition(4))
-    assert len((drop.location / RUN).names()) > 1
+    large, small = ((drop.location / name).names() for name in names)
+    assert len(large) > 1 and all(part.startswith("part-") for part in large + small)
 
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     assert tuples(with_line_numbers(scratch.materialize(drop.read(names)))) == sorted(lines)
@@ -102,3 +132,13 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_scope_releases_only_its_o
     assert all(shared.removeprefix("file:") in file for file in kept.inputFiles())
     assert not any(Path(file.removeprefix("file://")).exists() for file in passing)
     assert kept.count() == 3
+
+
+def test_a_session_without_a_scratch_folder_is_told_so(monkeypatch):
+    def session(master: str) -> SimpleNamespace:
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+
+    for master, local_folders in [("local[2]", []), ("yarn", ["/only/on/this/machine"])]:
+        monkeypatch.setattr(scratch, "_local_folders", local_folders)
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            scratch.scratch_location(session(master), "rows")

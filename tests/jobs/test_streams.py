@@ -118,6 +118,21 @@ def test_a_late_success_clears_only_earlier_failures(folder, stopped_at):
     assert tuples(job.result(), "n_open", "first_failed", "last_success") == [(1, utc("2020-09-03"), utc("2020-09-02"))]
 
 
+def test_a_batch_of_fetches_writes_only_the_links_that_it_changes(spark, folder):
+    def written() -> list[int]:
+        quarantine = folder / "job" / "quarantine"
+        return [spark.read.parquet((quarantine / name).path).count() for name in quarantine.names()]
+
+    inbox = Inbox(folder, "listing_pages")
+    job = failures.open_failures(inbox.stream, folder / "job")
+    broken = [fetch("2020-09-01", link, "") for link in range(5)]
+    for batch in [broken, [fetch("2020-09-02", 9, page())], [fetch("2020-09-02", 0, page()), broken[1]]]:
+        inbox.add(*batch)
+        job.catch_up()
+    assert written() == [5, 2]
+    assert tuples(job.result(), "n_open") == [(1,), (1,), (1,), (2,)]
+
+
 def test_watching_the_drop_folder_loads_each_file_once(workspace, stopped_at):
     job = scrape_ingest(workspace)
     superseded = {"listings_202009030.csv": [line("1 Skipped Street", 1)], "listings_202009030.done": [line()]}
@@ -131,6 +146,10 @@ def test_watching_the_drop_folder_loads_each_file_once(workspace, stopped_at):
     assert tuples(job.result(), "prop_id", "unit") == [(1, "3")]
     assert tuples(workspace.rejected_lines.read(), "line_id", "verdict") == [(2, "bad_time")]
 
+    workspace.updates.insert(table(workspace.spark, "listing_updates", [reading(0, 1, 1.0, 7)]).drop("row_no"))
+    assert workspace.updates.compact() == 2
+    assert tuples(job.result(), "prop_id", "unit") == [(1, "3")]
+
 
 def test_an_upsert_table_is_compacted_now_and_then(spark, folder):
     schema = struct(k=LONG, v=LONG)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.collapse import most_frequent
 from hearthline.operators.components import connected_components
-from hearthline.operators.keys import absent_from, first_per_key, first_stored, lookup, salted_lookup, within_key_range
-from hearthline.operators.ordering import number_rows, number_within, with_previous
+from hearthline.operators.keys import absent_from, first_per_key, first_stored, lookup, salted_lookup, within_key_ranges
+from hearthline.operators.ordering import count_at_most, number_rows, number_within, with_preceding_sum, with_previous
 from tests import brute_force
 from tests.builders import frame
 from tests.helpers import assert_same_rows, final_plan, tuples, utc
@@ -56,11 +56,35 @@ def test_first_per_key_limits_rows_before_the_shuffle(skewed):
     assert "Partial" in plan.partition("Exchange hashpartitioning")[2]
 
 
-def test_the_range_of_incoming_keys_reaches_the_scan(spark, tmp_path):
-    spark.range(100).write.parquet(str(tmp_path / "ids"))
+def test_a_short_id_and_a_late_reading_add_only_ranges_of_their_own_to_the_scan(spark, tmp_path):
+    hours = spark.range(1_586_000_000, 1_599_000_000, 3600)
+    hours.selectExpr("explode(array(id * 100000 + 12300, id * 10 + 7)) AS id").write.parquet(str(tmp_path / "ids"))
     stored = spark.read.parquet(str(tmp_path / "ids"))
-    assert "GreaterThanOrEqual(id,40)" in final_plan(within_key_range(stored, spark.range(40, 43), "id"))
-    assert within_key_range(stored, spark.range(0), "id").isEmpty()
+    ids = [15_989_996_007, 158_600_360_012_300, 159_899_240_012_300, 159_899_960_012_300]
+    touched = within_key_ranges(stored, frame(spark, "id bigint", [(id,) for id in [*ids, None]]), "id")
+    assert tuples(touched) == sorted((id,) for id in [*ids, 159_899_600_012_300])
+    assert "PushedFilters: [Or(Or(And(GreaterThanOrEqual(id,15989996007)" in final_plan(touched)
+    assert within_key_ranges(stored, stored, "id").count() == stored.count()
+    assert within_key_ranges(stored, spark.range(0), "id").isEmpty()
+
+
+def test_hot_keys_are_looked_for_once_per_table(spark, skewed, monkeypatch):
+    names = frame(spark, "key bigint, name string", [(7, "hot")])
+    first = salted_lookup(skewed, names, ["key"], "place", "inner")
+    monkeypatch.delattr(type(skewed), "freqItems")
+    assert_same_rows(salted_lookup(skewed.where("true"), names, ["key"], "place", "inner", hot_in=skewed), first)
+
+
+def test_running_sums_carry_across_the_blocks_of_a_hot_key(skewed):
+    earlier = "PARTITION BY key ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    expected = skewed.selectExpr("*", f"coalesce(sum(value) OVER ({earlier}), 0) AS before")
+    assert_same_rows(with_preceding_sum(skewed, ["key"], ["place"], F.col("value"), "before"), expected)
+
+
+@pytest.mark.parametrize("bounds", [[], [3], [-1, 2, 3, 7], list(range(0, 18, 2))])
+def test_bounds_are_counted_by_binary_search(spark, bounds):
+    counted = spark.range(-2, 20).withColumn("n", count_at_most(bounds, F.col("id")))
+    assert tuples(counted) == [(value, sum(bound <= value for bound in bounds)) for value in range(-2, 20)]
 
 
 def test_numbers_have_no_gaps_and_follow_the_order(skewed):

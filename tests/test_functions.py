@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from hearthline.functions import addresses, dates, fields, markup, numbers, text
+from hearthline.functions import addresses, dates, fields, markup, numbers, tag_stack, text
 from tests import brute_force
 from tests.builders import frame
 from tests.helpers import records, utc
@@ -96,20 +96,56 @@ def test_function(spark, case):
 MARKUP_PIECES = """<div>|</div>|<DIV class="row-fluid printsmall">|<div class='row-fluid'>|<ul>|</ul>|</li>|</LI >|<li>
 |<li class=row>|<li data-x="a>b" CLASS='odd row'>|<li class="arrow">|<li class="row"/>|<br>|<b>|</b>|</p>|a < b|text
 |&amp;|&lt;b&gt;|&nbsp;|&#x27;|<!-- <li class="row">no</li> -->|<!DOCTYPE html>|<script>'</li>'</script>""".split("|")
+ORDINARY_PIECES = "a < b|x & y|&amp;lt;|&nbsp;|&#x27;|<br/>|<b>b</b>|<P id='1'><i>i</i></p>|<!-- </li> -->".split("|")
+DOUBTFUL_PIECES = """&|&amp|&AMP;|&eacute;|<|<b>|</b>|<b/>|<!--|<li class=row>|<a href=/x/>y</a>""".split("|")
+OPENERS = """li class="row"|LI data-k='1' CLASS='wide row'|li class="row-fluid"|li class="a" class="row"|li id="row"
+|li class="r&#111;w"|li class="a\trow"|li class=rows|li class=Row|li classes="x" class="row" hidden|link class="row"
+|div class="row-fluid  printsmall"|div class='printsmall'|div class="ROW-FLUID printsmall"
+|title|titles""".replace("\n", "").split("|")
+
+
+def read_pages(spark, pages: list, *, title_only: bool = False) -> list[dict]:
+    rows = frame(spark, "page string, html string", [(html, html) for html in pages])
+    read = markup.with_page_parts(rows, title_only=title_only)
+    return records(read.withColumn("parts", markup.resolved_parts(title_only=title_only)))
 
 
 def test_page_parts_agree_with_the_standard_parser(spark):
     random = Random(5)
     heads = ["", "<title>A &amp; B</title>", "<TITLE></TITLE><title>second</title>"]
     pages = [random.choice(heads) + "".join(random.choices(MARKUP_PIECES, k=size // 25)) for size in range(1000)]
-    rows = frame(spark, "html string", [(html,) for html in [*pages, None]])
-    for row in records(rows.withColumns({"parts": markup.page_parts("html"), "title": markup.page_title("html")})):
-        assert row["parts"] == brute_force.page_parts(row["html"]), row["html"]
-        assert row["title"] == row["parts"]["title"]
+    for row in read_pages(spark, [*pages, None]):
+        assert row["parts"] == brute_force.page_parts(row["page"]), row["page"]
+    for row in read_pages(spark, [*pages, None], title_only=True):
+        assert (row["parts"]["title"], row["odd_html"]) == (brute_force.page_parts(row["page"])["title"], None)
+
+
+def test_expressions_and_the_tag_stack_agree_on_nearly_ordinary_pages(spark):
+    random = Random(6)
+
+    def element() -> str:
+        opener = random.choice(OPENERS + ["title", "li class=row", 'div class="row-fluid printsmall"'] * 6)
+        content = random.choices(ORDINARY_PIECES * 9 + DOUBTFUL_PIECES, k=3)
+        return f"<{opener}>{''.join(content)}</{opener.split()[0]}>{random.choice(MARKUP_PIECES) * random.randrange(2)}"
+
+    pages = [element() + element() for _ in range(3000)]
+    rows = read_pages(spark, pages)
+    assert 0.2 < sum(row["odd_html"] is None for row in rows) / len(rows) < 0.8
+    for row, titled in zip(rows, read_pages(spark, pages, title_only=True), strict=True):
+        assert row["parts"] == tag_stack.read_parts(row["page"], tag_stack.is_wanted), row["page"]
+        assert titled["parts"]["title"] == row["parts"]["title"], row["page"]
+
+
+def test_the_site_s_pages_and_unwanted_ones_never_reach_python(spark, data_root):
+    pages = spark.read.parquet(str(data_root / "sf0.01" / "listing_pages.parquet"))
+    assert markup.with_page_parts(pages).where("odd_html IS NOT NULL").isEmpty()
+    unclosed = markup.with_page_parts(frame(spark, "html string", [("<title>Never closed",)]))
+    assert unclosed.select(markup.resolved_parts(wanted=F.lit(False))).first()[0] is None
 
 
 def test_hostile_pages_neither_fail_nor_take_long(spark):
     # Made-up pages that are slow or fatal for a careless parser.
     pages = ["<a " * 50_000, "<!--" * 50_000, "<b>" * 50_000 + "</i>" * 50_000, '<a x="' * 50_000, f"&#{'9' * 9000};"]
-    rows = frame(spark, "html string", [(f"<title>kept</title>{html}",) for html in pages])
-    assert {row["title"] for row in records(rows.select(markup.page_parts("html").title.alias("title")))} == {"kept"}
+    pages += [f"<li class=row>{'<b>x</b>&amp;' * 50_000}</li>", "<li a " * 50_000, f'<li class="{"a " * 50_000}">']
+    rows = read_pages(spark, [f"<title>kept</title>{html}" for html in pages])
+    assert {row["parts"]["title"] for row in rows} == {"kept"}
