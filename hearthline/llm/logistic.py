@@ -39,17 +39,17 @@ class SparseRows(NamedTuple):
         rows = (np.cumsum(chosen) - 1)[self.rows[kept]]
         return self._make([rows, self.columns[kept], self.values[kept], (int(chosen.sum()), self.shape[1])])
 
-    def only_columns(self, chosen: np.ndarray) -> Self:
-        """The same shape, with zeros outside the columns that a mask chooses."""
-        kept = chosen[self.columns]
-        return self._make([self.rows[kept], self.columns[kept], self.values[kept], self.shape])
+    def scaled(self, factors: np.ndarray) -> Self:
+        """Each column times its factor, without the entries that become zero."""
+        values = self.values * factors[self.columns]
+        return self._make([self.rows[values != 0], self.columns[values != 0], values[values != 0], self.shape])
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
 
-def fit_logistic(inputs: SparseRows, target: np.ndarray, ridge: float = 0.3) -> np.ndarray:
+def fit_logistic(inputs: SparseRows, target: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """The weights that minimise the log loss plus ``ridge / 2`` times their squares, by truncated Newton steps."""
     weights, backwards = np.zeros(inputs.shape[1]), inputs.transposed()
 

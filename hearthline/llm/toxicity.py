@@ -32,6 +32,9 @@ STEM_LENGTHS = (4, 6)
 # A term is telling if it occurs in this many standard deviations more documents of a category than chance explains.
 MIN_EXCESS = 4.0
 
+# The intercept and earlier categories are scaled like a reliable term.
+CHAIN_SCALE = 3.0
+
 # Term counts are divided by the square root of this plus the number of words.
 LENGTH_PRIOR = 100
 
@@ -59,7 +62,7 @@ def train_toxicity_chain(
     return fit_chain(sample.withColumns(marks), [*marks, "toxic"])
 
 
-def fit_chain(sample: DataFrame, categories: Sequence[str], max_terms: int = 4096, folds: int = 4) -> ToxicityChain:
+def fit_chain(sample: DataFrame, categories: Sequence[str], max_terms: int = 8192, folds: int = 4) -> ToxicityChain:
     """Fit a chain to a bounded ``sample`` with ``text`` and a 0/1 column per category.
 
     Spark counts all terms and picks at most ``max_terms``, and only the counts of those leave the cluster.
@@ -114,11 +117,16 @@ def _excess(hits, holders, rate: float):
 
 
 def _fit_link(inputs: SparseRows, target: np.ndarray, n_terms: int) -> np.ndarray:
-    """Fit on the terms that are telling among these very rows, so that the choice does not leak other folds' marks."""
+    """Fit on the terms that are telling among these very rows, so that the choice does not leak other folds' marks.
+
+    Terms are scaled by their log odds ratio (Wang and Manning), so the ridge spares rare but reliable ones.
+    """
     holders, hits = (np.bincount(inputs.columns, marks, inputs.shape[1]) for marks in (None, target[inputs.rows]))
-    used = _excess(hits, holders, target.sum() / max(len(target), 1)) >= MIN_EXCESS
-    used[n_terms:] = True
-    return fit_logistic(inputs.only_columns(used), target)
+    rate = (target.sum() + 0.5) / (len(target) + 1)
+    odds_ratio = (hits + rate) / (holders - hits + 1 - rate) * (1 - rate) / rate
+    scale = np.log(odds_ratio) * (_excess(hits, holders, rate) >= MIN_EXCESS)
+    scale[n_terms:] = CHAIN_SCALE
+    return scale * fit_logistic(inputs.scaled(scale), target)
 
 
 def _telling_terms(rows: DataFrame, n_categories: int, max_terms: int) -> pa.Array:
