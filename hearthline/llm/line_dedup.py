@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthline.functions.text import using
 from hearthline.llm.corpus import keep_only_result
 from hearthline.llm.cuckoo import CuckooFilter
 from hearthline.operators.keys import absent_from, lookup, present_in, salted_lookup
@@ -101,15 +102,9 @@ class LineIndex:
         """
         drops = keep_only_result(docs.sparkSession, lambda: self._dropped_lines(docs))
         rows = docs.select(_version().alias("version"), F.struct("*").alias("row"))
-        joined = lookup(rows, drops.hint("shuffle_hash"), ["version"]).withColumn("lines", _split(F.col("row.text")))
-        kept = "array_join(transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n]), '\\n')"
-        row = (
-            F.col("row")
-            .withField("text", F.expr(f"IF(dropped IS NULL, row.text, {kept})"))
-            .withField("n_lines", F.expr("bigint(size(lines))"))
-            .withField("n_dropped", F.expr("bigint(coalesce(array_size(dropped), 0))"))
-        )
-        return joined.select(row.alias("row")).select("row.*")
+        joined = lookup(rows, drops.hint("shuffle_hash"), ["version"])
+        # Generating the single row stops Spark from rebuilding the text again for a later filter.
+        return joined.select(F.inline(F.array(using(_split(F.col("row.text")), _without_dropped))))
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         """The lines whose keys are long enough to count."""
@@ -166,6 +161,18 @@ def _new_terms(references: DataFrame) -> DataFrame:
     return references.selectExpr(*KEY, "1L AS n_docs", "doc_id AS keeper", "0L AS before")
 
 
+def _without_dropped(lines: Column) -> Column:
+    """The struct ``row`` without those of its lines whose numbers are in ``dropped``."""
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+    kept = F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+    return (
+        F.col("row")
+        .withField("text", F.when(F.isnull("dropped"), F.col("row.text")).otherwise(kept))
+        .withField("n_lines", F.size(lines).cast("bigint"))
+        .withField("n_dropped", F.zeroifnull(F.array_size("dropped")).cast("bigint"))
+    )
+
+
 def _split(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 

@@ -78,6 +78,13 @@ def test_odd_rows_keep_their_columns_and_a_repeated_row_is_one_document(spark, o
     assert len(rows) == 14 and rows[1:3] == [(1, None, 1, 0), (2, "", 1, 0)]
 
 
+def test_a_text_of_very_many_lines_takes_linear_time_even_under_a_filter(spark):
+    footer = "A footer that every page shows"
+    rows = [(1, f"kept\n{footer}\n" * 100_000), (2, footer), (3, footer)]
+    cleaned = drop_repeated_lines(documents(spark, rows)).where("text != ''")
+    assert tuples(cleaned, *RESULT) == [(1, "kept\n" * 100_000, 200_001, 100_000), (3, footer, 1, 0)]
+
+
 def test_no_documents_have_no_lines(no_docs):
     assert drop_repeated_lines(no_docs).isEmpty()
 
