@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.words import letter_words, offsets_of, raw_bytes, text_pieces, with_text_columns
+from hearthline.llm.words import (
+    from_raw_bytes,
+    letter_words,
+    offsets_of,
+    piece_slices,
+    raw_bytes,
+    text_pieces,
+    with_text_columns,
+)
 from hearthline.operators.keys import lookup
 from hearthline.sources.scratch import materialize, scratch_scope
 
@@ -24,6 +32,8 @@ LONGEST_NGRAM = 4
 # The relative frequency that a language needs for a word or n-gram to be known, and that it gets otherwise.
 MIN_FREQUENCY, UNSEEN_FREQUENCY = 1e-6, 1e-7
 
+COUNT_COLUMNS = "lang string, feature string, n bigint"
+
 
 class LanguageModel(NamedTuple):
     """The languages, and a table for words and then for each n-gram length from the longest down.
@@ -43,9 +53,9 @@ def train_language_model(docs: DataFrame, max_entries: int = 1_000_000) -> Langu
     """
     with scratch_scope(docs.sparkSession):
         labelled = docs.select("lang", "text").dropna()
-        partial_counts = labelled.mapInArrow(_count_words, "lang string, feature string, n bigint")
-        words = materialize(partial_counts.groupBy("lang", "feature").agg(F.sum("n").alias("n")))
-        counts = words.withColumn("level", F.lit(0)).unionByName(materialize(_count_ngrams(words)))
+        words = _summed(labelled.mapInArrow(_count_words, COUNT_COLUMNS))
+        ngrams = _summed(words.mapInArrow(_count_ngrams, f"{COUNT_COLUMNS}, level bigint"))
+        counts = words.withColumn("level", F.lit(0)).unionByName(ngrams)
         totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")))
         shares = lookup(counts, totals, ["lang", "level"], "inner").withColumn("share", F.col("n") / F.col("total"))
         known = shares.where(F.col("share") >= MIN_FREQUENCY).orderBy(F.desc("share"), "level", "lang", "feature")
@@ -74,6 +84,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_columns(docs, lambda texts: _identify(texts, LanguageModel(*shared.value)), types)
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return materialize(counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n")))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batch.sort_by("lang") for batch in batches):
         words, languages = letter_words(piece["text"]), piece["lang"].dictionary_encode()
@@ -83,17 +97,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["lang", "feature", "n"])
 
 
-def _count_ngrams(words: DataFrame) -> DataFrame:
-    """Counts of the n-grams of words with a space on either side, from the counts of the words."""
-    return (
-        words.selectExpr("lang", "n", "concat(' ', feature, ' ') AS padded")
-        .withColumn("width", F.expr(f"explode(sequence(1, least({LONGEST_NGRAM}, length(padded))))"))
-        .withColumn("start", F.expr("explode(sequence(1, length(padded) - width + 1))"))
-        .selectExpr("lang", "n", f"{LONGEST_NGRAM} + 1 - width AS level", "substring(padded, start, width) AS feature")
-        .groupBy("lang", "level", "feature")
-        .agg(F.sum("n").alias("n"))
-        .where("feature != ' '")
-    )
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of n-grams from counts of words. The space alone says nothing."""
+    for words in (batch[rows] for batch in batches for rows in piece_slices(batch["feature"])):
+        for level in range(1, LONGEST_NGRAM + 1):
+            owners, features = _ngrams(words["feature"], LONGEST_NGRAM + 1 - level)
+            found = pa.table(words.drop_columns("feature").take(owners).append_column("feature", features))
+            groups = found.filter(pc.not_equal(features, " ")).group_by(["lang", "feature"], use_threads=False)
+            counts = groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+            yield from counts.append_column("level", pa.repeat(level, len(counts))).to_batches()
 
 
 def _identify(texts: pa.Array, model: LanguageModel) -> list:
@@ -134,8 +146,7 @@ def _ngrams(words: pa.Array, width: int) -> tuple[np.ndarray, pa.Array]:
     padded = pc.binary_join_element_wise("", words, "", " ")
     data, _ = raw_bytes(padded)
     # In UTF-8, every byte that is not of the form 10xxxxxx starts a character.
-    bounds = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)).astype(np.int32)
-    characters = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+    characters = from_raw_bytes(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)))
     lengths = pc.utf8_length(padded).to_numpy()
     owners = np.repeat(np.arange(len(words)), lengths)
     starts = np.flatnonzero(np.arange(len(owners)) + width <= offsets_of(lengths)[owners + 1])

@@ -57,6 +57,11 @@ def test_ties_and_unknown_scripts_go_to_the_first_language(spark):
     assert tuples(found, "doc_id", "lang_pred", "score") == [(1, "mm", 0.5), (2, "mm", 0)]
 
 
+def test_a_word_of_a_million_letters_takes_linear_time(spark):
+    model = train_language_model(documents(spark, [(1, "東京" * 500_000, "cc"), (2, "bade", "aa")]))
+    assert tuples(identify_languages(documents(spark, [(1, "京東" * 500_000)]), model), "lang_pred") == [("cc",)]
+
+
 def test_the_model_is_bounded(spark):
     model = train_language_model(documents(spark, [(1, prose(Random(2), 500), "aa")]), max_entries=30)
     assert sum(map(len, model.levels)) == 30
