@@ -70,7 +70,7 @@ def containment(part: Column, whole: Column, k: int = SKETCH_SIZE) -> Column:
     Only hashes up to the last of a full sketch can be looked up in it. Null if ``part`` has none that small.
     """
     horizon = F.coalesce(F.get(whole, k - 1), F.lit(LARGEST_HASH))
-    comparable = F.array_size(F.filter(part, lambda value: value <= horizon))
+    comparable = using(horizon, lambda limit: F.array_size(F.filter(part, lambda value: value <= limit)))
     shared = F.array_size(F.array_intersect(part, whole))
     return F.when(F.array_size(part) == 0, 1.0).otherwise(F.try_divide(shared, comparable))
 
