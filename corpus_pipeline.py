@@ -24,8 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without letters, and those for which no language is likelier than all others together.
 
     The languages are learned from the documents that have a ``lang``. The others get the predicted one.
+    If no language can be learned, no document can be judged, and all are kept.
     """
-    identified = identify_languages(docs, train_language_model(docs)).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.select(*DOCUMENT_COLUMNS)
+    identified = identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
