@@ -36,6 +36,11 @@ def test_each_stage_s_decisions_reach_the_next(spark, odd_docs, no_docs):
     assert sorted(encoded.doc_id) == sorted(mixed.doc_id) and encoded.round_trip.all()
 
 
+def test_a_corpus_without_language_labels_is_not_thrown_away(spark):
+    docs = documents(spark, [(1, "some text"), (2, None)])
+    assert corpus_pipeline.keep_known_languages(spark, docs, "never read").count() == 2
+
+
 def test_no_documents_pass_through_every_stage(spark, no_docs):
     assert all(kept.isEmpty() for kept in stage_results(spark, no_docs).values())
 
