@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.addresses import market_area, with_unit
-from hearthline.operators.keys import first_per_key, first_stored, lookup, salted_lookup
+from hearthline.operators.keys import first_per_key, first_stored, salted_lookup
 from hearthline.vocabulary import HOME_TYPES, REST_OF_PROVINCE
 
 # What makes a reading of a listing a new event.
