@@ -61,10 +61,12 @@ def top_k(
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
     shards = max(math.ceil(candidates.count() / shard_rows), spark.sparkContext.defaultParallelism)
     blocks = max(math.ceil(queries.count() / block_queries), 1)
+    tasks = min(task_count(spark), blocks * shards)
 
     def by_cell(rows: DataFrame, cells: str):
-        placed = rows.withColumn("cell", F.expr(f"explode({cells})"))
-        return placed.repartition(task_count(spark), "cell").groupBy("cell")
+        # Cells are equally heavy, so they go to the tasks in turn. Hashing would give some tasks several.
+        placed = rows.withColumn("cell", F.expr(f"explode({cells})")).withColumn("task", F.expr(f"int(cell % {tasks})"))
+        return placed.repartitionById(tasks, "task").groupBy("task", "cell")
 
     block, shard = f"pmod(xxhash64(vec_id), {blocks})", f"pmod(xxhash64(vec_id), {shards})"
     asked = by_cell(queries, f"sequence({block} * {shards}, ({block} + 1) * {shards} - 1)")
