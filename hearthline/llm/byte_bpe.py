@@ -49,6 +49,7 @@ def encode(
 
     These may be ``token_ids``, the same as little-endian unsigned 32-bit ``token_bytes``, and the bytes
     that are ``decoded`` from the ids again. Null and empty texts have no ids. Of equal pairs the leftmost merges first.
+    Letters and numbers are those of the Unicode version that the ``regex`` package has.
     """
     # Each Python worker loads a broadcast once, so the list serves it as a memo from task to task.
     shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), _tokens_by_id(ranks), []))
