@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.session import task_count
 
 # A key with this share of a table's rows is hot. There can be no more than its inverse of them.
-HOT_SHARE = 0.02
+HOT_SHARE = 0.01
 
 # Salts are hashed to tasks, and several for each task even out the collisions.
 SALTS_PER_TASK = 4
