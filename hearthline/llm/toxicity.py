@@ -29,8 +29,10 @@ CATEGORY_WORDS = {
 # A word also counts as its first letters, which catches its inflections.
 STEM_LENGTHS = (4, 6)
 
-# A term is telling if it occurs in this many standard deviations more documents of a category than chance explains.
+# A term is telling if it occurs in this many standard deviations more documents of a category than chance
+# explains, and multiplies the category's odds by this much. Words that only tell the language do not.
 MIN_EXCESS = 4.0
+MIN_ODDS_RATIO = 4.0
 
 # The intercept and earlier categories are scaled like a reliable term.
 CHAIN_SCALE = 3.0
@@ -62,15 +64,18 @@ def train_toxicity_chain(
     return fit_chain(sample.withColumns(marks), [*marks, "toxic"])
 
 
-def fit_chain(sample: DataFrame, categories: Sequence[str], max_terms: int = 8192, folds: int = 4) -> ToxicityChain:
+def fit_chain(
+    sample: DataFrame, categories: Sequence[str], max_terms: int = 8192, max_counts: int = 2_000_000, folds: int = 4
+) -> ToxicityChain:
     """Fit a chain to a bounded ``sample`` with ``text`` and a 0/1 column per category.
 
-    Spark counts all terms and picks at most ``max_terms``, and only the counts of those leave the cluster.
+    Spark counts all terms, and only the counts of the most telling leave the cluster: of at most ``max_terms``
+    terms, and at most ``max_counts`` pairs of a term and a document.
     Folds follow a hash of the text, so copies cannot vouch for each other. Rows with a null mark are ignored.
     """
     marks = F.array(*(F.col(category).cast("double") for category in categories)).alias("marks")
     rows = sample.dropna(subset=list(categories)).select("text", F.xxhash64("text").alias("hash"), marks)
-    terms = _telling_terms(rows, len(categories), max_terms)
+    terms = _telling_terms(rows, len(categories), max_terms, max_counts)
     described = with_text_columns(rows, partial(_as_lists, terms=terms), {"at": "array<int>", "value": "array<double>"})
     table = described.drop("text").toArrow().sort_by("hash")
     at, value, targets = (pc.list_flatten(table[name]).to_numpy() for name in ("at", "value", "marks"))
@@ -116,6 +121,15 @@ def _excess(hits, holders, rate: float):
     return (hits - holders * rate) / (holders * rate * (1 - rate) + 0.1) ** 0.5
 
 
+def _odds_ratio(hits, holders, rate: float):
+    """The odds of a hit among a term's holders, and one more average document, over the odds among all."""
+    return (hits + rate) / (holders - hits + 1 - rate) * (1 - rate) / rate
+
+
+def _is_telling(hits, holders, rate: float):
+    return (_excess(hits, holders, rate) >= MIN_EXCESS) & (_odds_ratio(hits, holders, rate) >= MIN_ODDS_RATIO)
+
+
 def _fit_link(inputs: SparseRows, target: np.ndarray, n_terms: int) -> np.ndarray:
     """Fit on the terms that are telling among these very rows, so that the choice does not leak other folds' marks.
 
@@ -123,22 +137,22 @@ def _fit_link(inputs: SparseRows, target: np.ndarray, n_terms: int) -> np.ndarra
     """
     holders, hits = (np.bincount(inputs.columns, marks, inputs.shape[1]) for marks in (None, target[inputs.rows]))
     rate = (target.sum() + 0.5) / (len(target) + 1)
-    odds_ratio = (hits + rate) / (holders - hits + 1 - rate) * (1 - rate) / rate
-    scale = np.log(odds_ratio) * (_excess(hits, holders, rate) >= MIN_EXCESS)
+    scale = np.log(_odds_ratio(hits, holders, rate)) * _is_telling(hits, holders, rate)
     scale[n_terms:] = CHAIN_SCALE
     return scale * fit_logistic(inputs.scaled(scale), target)
 
 
-def _telling_terms(rows: DataFrame, n_categories: int, max_terms: int) -> pa.Array:
+def _telling_terms(rows: DataFrame, n_categories: int, max_terms: int, max_counts: int) -> pa.Array:
     numbers = range(n_categories)
-    rates = rows.agg(*(F.zeroifnull(F.avg(F.col("marks")[number])) for number in numbers)).first()
+    rates = rows.agg(*(F.expr(f"(count_if(marks[{n}] = 1) + 0.5D) / (count(*) + 1)") for n in numbers)).first()
     sums = ["holders", *(f"hits_{number}" for number in numbers)]
     columns = ", ".join(["term string", *(f"{name} double" for name in sums)])
     counts = rows.mapInArrow(partial(_count_holders, names=sums), columns)
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
-    excess = F.array_max(F.array(*(_excess(F.col(f"hits_{n}"), F.col("holders"), rates[n]) for n in numbers)))
-    best = totals.where(excess >= MIN_EXCESS).orderBy(excess.desc(), "term").limit(max_terms)
-    return pa.array([row.term for row in best.collect()], pa.string())
+    evidence = [(F.col(f"hits_{number}"), F.col("holders"), rates[number]) for number in numbers]
+    excess = F.array_max(F.array(*(F.when(_is_telling(*figures), _excess(*figures)) for figures in evidence)))
+    best = totals.where(excess.isNotNull()).orderBy(excess.desc(), "term").limit(max_terms).toArrow()
+    return best["term"].combine_chunks().filter(best["holders"].to_numpy().cumsum() <= max_counts)
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
