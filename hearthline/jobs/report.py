@@ -82,7 +82,7 @@ def _write_market(edition: Location, store: StoreState, as_of: datetime) -> None
 
 def _write_valuations(edition: Location, store: StoreState, as_of: datetime, street: str) -> None:
     """The tables of valued listings, from one run of the valuation."""
-    valued = materialize(valuation.listings_to_show(store))
+    valued = valuation.listings_to_show(store)
     write = partial(_write, edition)
     side_by_side(
         edition.spark,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.arrays import cores_and_rings, distances, kth_smallest
 from hearthline.operators.keys import salted_lookup
-from hearthline.operators.site_search import XY, Layout, Reach, Sites, search_sites
+from hearthline.operators.site_search import XY, Extent, Layout, Reach, Sites, search_sites
 from hearthline.session import side_by_side
 from hearthline.sources.scratch import materialize
 
@@ -33,9 +33,11 @@ class Neighbours:
         sites = points.groupBy(*XY).agg(
             F.expr("count(*) AS n"), F.expr("sum(value) AS total"), F.expr("sum(abs(value)) AS magnitude")
         )
-        self.sites, (self.count, *self.scale) = side_by_side(
-            points.sparkSession, partial(materialize, sites), points.selectExpr("count(*)", *spreads).first
+        figures = points.selectExpr("count(*)", "array(min(x), min(y), max(x), max(y))", *spreads)
+        self.sites, (self.count, corners, *self.scale) = side_by_side(
+            points.sparkSession, partial(materialize, sites), figures.first
         )
+        self.extent = Extent(self.count, corners)
 
     def nearest(self, queries: DataFrame, k: int) -> DataFrame:
         """Join each query that has ``x`` and ``y`` to exactly its k nearest points; ties go to the lower id.
@@ -45,7 +47,7 @@ class Neighbours:
         schema = "x double, y double, site_x double, site_y double, distance double"
         answer = partial(_nearest_sites, k=k, scale=self.scale)
         places = queries.select(*XY).dropna().distinct()
-        near = search_sites(places, self.sites, Reach([k], self.scale), answer, schema, self.layout)
+        near = search_sites(places, self.sites, self.extent, Reach([k], self.scale), answer, schema, self.layout)
 
         # Points of one site are equally far from everything, so only its k lowest ids can ever be chosen.
         contenders = _numbered(self.points, ["id"], k).selectExpr("x AS site_x", "y AS site_y", "id", "value")
@@ -70,7 +72,7 @@ class Neighbours:
         schema = "x double, y double, means array<double>"
         answer = partial(_means_around, ks=list(ks), scale=self.scale)
         alone = places.where("n IS NULL OR n = left_out").select(*XY)
-        around = search_sites(alone, self.sites, reach, answer, schema, self.layout)
+        around = search_sites(alone, self.sites, self.extent, reach, answer, schema, self.layout)
 
         known = places.join(around, XY, "left").selectExpr(*XY, "n AS _n", "total AS _total", "means")
         here = "try_divide(_total - coalesce(_own, 0), _n - int(_own IS NOT NULL))"

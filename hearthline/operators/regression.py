@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
@@ -34,6 +34,12 @@ DOUBT_TOLERANCE = 1e-7
 LEAVES = "map<string, array<double>>"
 LEVEL_COLUMNS = f"_level string, _leaves {LEAVES}"
 
+# A level's ``own`` coefficients: their ``leaves`` if the ``others`` were zero, and the ``slopes`` by which they fall as
+# those rise. The ``remainder`` has the products of the others: whole, and what is left after the elimination.
+ELIMINATED_COLUMNS = """_level string, own array<string>, others array<string>,
+    leaves array<array<double>>, slopes array<array<double>>,
+    remainder array<struct<a: string, b: string, left: double, whole: double, n: bigint, rank: bigint>>"""
+
 # Stands for the target among the names of coefficients, after all of which it sorts.
 TARGET = "target"
 
@@ -97,8 +103,9 @@ class LinearModel:
 
         determined = f"abs({total(1)}) + abs({total(2)}) <= {DOUBT_TOLERANCE} * ({total(3, 'abs')})"
         prediction = F.expr(f"IF({_complete(self.terms)} AND {determined}, {total(0)}, NULL)")
-        joined = lookup(rows.withColumn("_level", F.expr(_level(self.absorbed))), materialize(self.levels), ["_level"])
-        return joined.withColumns(leaves).withColumn(name, prediction).drop(*leaves, "_level", "_leaves")
+        if self.absorbed:
+            rows = lookup(rows.withColumn("_level", F.expr(_level(self.absorbed))), self.levels, ["_level"])
+        return rows.withColumns(leaves).withColumn(name, prediction).drop(*leaves, "_level", "_leaves")
 
     def save(self, folder: Location) -> None:
         self.levels.write.parquet((folder / "levels").path)
@@ -115,71 +122,74 @@ def fit_least_squares(rows: DataFrame, target: str, terms: Sequence[Term]) -> Li
     """Fit ``target`` on the terms. Rows with a null input do not train."""
     categories = sorted({column for term in terms for column in term.by})
     pairs = combinations_with_replacement([term.factor for term in [*terms, Term(target)]], 2)
-    cells = materialize(
-        rows.where(_complete([*terms, Term(target)]))
-        .groupBy(*categories)
-        .agg(F.expr("count(*) AS _n"), F.array(*(F.expr(f"sum({a} * {b})") for a, b in pairs)).alias("_sums"))
+    training = rows.where(_complete([*terms, Term(target)]))
+    absorbed = _most_varied(training, categories)
+    own_terms = [absorbed in term.by for term in terms] + [False]
+    names = ", ".join(term.name(index) for index, term in enumerate(terms))
+    eliminated = materialize(
+        training.groupBy(*categories)
+        .agg(F.expr("count(*) AS _n"), F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in pairs)}) AS _sums"))
         .where("_n > 0")
+        .selectExpr(f"{_level(absorbed)} AS _level", f"array({names}, '{TARGET}') AS names", "_n", "_sums")
+        .groupBy("_level")
+        .applyInArrow(lambda cells: _eliminate(cells, own_terms), ELIMINATED_COLUMNS)
     )
-    absorbed = _most_varied(cells, categories)
-    names = F.array(*(F.expr(term.name(index)) for index, term in enumerate(terms)), F.lit(TARGET))
-    by_level = cells.select(F.expr(_level(absorbed)).alias("_level"), names.alias("names"), "_n", "_sums")
-    own_terms = [absorbed in term.by for term in terms] + [False]
+    remainder = eliminated.selectExpr("inline(remainder)")
+    totals = remainder.groupBy("a", "b").sum().toDF(*remainder.columns).toArrow()
+    shared, rank, rss = _solve(totals)
+    n, own_rank = (int(totals[column].to_numpy().sum()) for column in ("n", "rank"))
+    return LinearModel(list(terms), absorbed, shared, _substitute(eliminated, shared), n, rank + own_rank, rss)
+
+
+def _eliminate(cells: pa.Table, own_terms: list[bool]) -> pa.Table:
+    """Solve one level's normal equations for its own coefficients, in terms of the others."""
+    size = len(own_terms)
+    names, places = np.unique(pc.list_flatten(cells["names"]).to_numpy().reshape(-1, size), return_inverse=True)
+    blocks, (upper, right) = np.zeros((len(cells), size, size)), np.triu_indices(size)
+    blocks[:, upper, right] = blocks[:, right, upper] = np.stack(cells["_sums"].to_numpy())
+    products = np.zeros((len(names), len(names)))
+    np.add.at(products, (places[:, :, None], places[:, None, :]), blocks)
+
+    others = np.setdiff1d(places, places[:, own_terms])
+    own = np.setdiff1d(np.flatnonzero(products.diagonal()), others)
+    units = products.diagonal()[own] ** -0.5
+    root, free = _inverse_root(products[np.ix_(own, own)], units)
+    coupling, whole = root.T @ products[np.ix_(own, others)], products[np.ix_(others, others)]
+    moves = free @ np.random.default_rng(1).standard_normal((free.shape[1], 2))
+    leaves, slopes = np.column_stack([root @ coupling[:, -1], moves, units]), root @ coupling[:, :-1]
+
+    a, b = np.triu_indices(len(others))
+    left, once = whole - coupling.T @ coupling, a == len(others) - 1
+    entries = {"a": names[others[a]], "b": names[others[b]], "left": left[a, b], "whole": whole[a, b]}
+    entries |= {"n": once * cells["_n"].to_numpy().sum(), "rank": once * root.shape[1]}
+    texts, matrix = pa.list_(pa.string()), pa.list_(pa.list_(pa.float64()))
+    return pa.table(
+        {
+            "_level": cells["_level"][:1],
+            "own": pa.array([names[own].tolist()], texts),
+            "others": pa.array([names[others[:-1]].tolist()], texts),
+            "leaves": pa.array([leaves.tolist()], matrix),
+            "slopes": pa.array([slopes.tolist()], matrix),
+            "remainder": pa.ListArray.from_arrays([0, len(a)], pa.record_batch(entries).to_struct_array()),
+        }
+    )
+
 
-    def per_level(work: Callable[[Level], pa.Table], columns: str) -> DataFrame:
-        return by_level.groupBy("_level").applyInArrow(lambda table: work(Level(table, own_terms)), columns)
-
-    shares = per_level(Level.remainder, "a string, b string, left double, whole double, n bigint, rank bigint")
-    remainder = shares.groupBy("a", "b").sum().toDF(*shares.columns).toArrow()
-    shared, rank, rss = _solve(remainder)
-    n, own_rank = (int(remainder[column].to_numpy().sum()) for column in ("n", "rank"))
-    levels = per_level(lambda level: level.leaves(shared), LEVEL_COLUMNS)
-    return LinearModel(list(terms), absorbed, shared, levels, n, rank + own_rank, rss)
-
-
-class Level:
-    """The normal equations of one level's rows, in its ``own`` coefficients and the ``others``, the target last."""
-
-    def __init__(self, cells: pa.Table, own_terms: list[bool]):
-        self.cells, size = cells, len(own_terms)
-        listed = pc.list_flatten(cells["names"]).to_numpy().reshape(-1, size)
-        names, places = np.unique(listed, return_inverse=True)
-        blocks, (upper, right) = np.zeros((len(cells), size, size)), np.triu_indices(size)
-        sums = pc.list_flatten(cells["_sums"]).to_numpy().reshape(len(cells), -1)
-        blocks[:, upper, right] = blocks[:, right, upper] = sums
-        products = np.zeros((len(names), len(names)))
-        np.add.at(products, (places[:, :, None], places[:, None, :]), blocks)
-
-        others = np.setdiff1d(places, places[:, own_terms])
-        own = np.setdiff1d(np.flatnonzero(products.diagonal()), others)
-        self.own, self.others, self.whole = names[own], names[others], products[np.ix_(others, others)]
-        self.units = products.diagonal()[own] ** -0.5
-        self.root, self.free = _inverse_root(products[np.ix_(own, own)], self.units)
-        self.coupling = self.root.T @ products[np.ix_(own, others)]
-
-    def remainder(self) -> pa.Table:
-        """The products of the other coefficients: whole, and what is left after eliminating the own ones."""
-        a, b = np.triu_indices(len(self.others))
-        left, once = self.whole - self.coupling.T @ self.coupling, a == len(self.others) - 1
-        entries = {"a": self.others[a], "b": self.others[b], "left": left[a, b], "whole": self.whole[a, b]}
-        return pa.table(entries | {"n": once * self.cells["_n"].to_numpy().sum(), "rank": once * self.root.shape[1]})
-
-    def leaves(self, shared: dict[str, list[float]]) -> pa.Table:
-        """The leaves of the own coefficients, by substituting those of the others."""
-        known = [shared.get(name, [0.0] * 3)[:3] for name in self.others[:-1]]
-        solved = -self.root @ (self.coupling @ np.array([*known, [-1.0, 0.0, 0.0]]))
-        solved[:, 1:] += self.free @ np.random.default_rng(1).standard_normal((self.free.shape[1], 2))
-        entries = list(zip(self.own, np.column_stack([solved, self.units]).tolist(), strict=True))
-        leaves = pa.array([entries], pa.map_(pa.string(), pa.list_(pa.float64())))
-        return pa.table({"_level": self.cells["_level"][:1], "_leaves": leaves})
+def _substitute(eliminated: DataFrame, shared: dict[str, list[float]]) -> DataFrame:
+    """The leaves of each level, once the shared ones are known."""
+    pull = "aggregate(zip_with(slope, others, (s, other) -> s * coalesce(known[other][i], 0)), 0D, (a, b) -> a + b)"
+    leaves = f"zip_with(leaves, slopes, (leaf, slope) -> transform(leaf, (x, i) -> IF(i < 3, x - {pull}, x)))"
+    known = eliminated.withColumn("known", F.from_json(F.lit(json.dumps(shared)), LEAVES))
+    return known.selectExpr("_level", f"map_from_arrays(own, {leaves}) AS _leaves")
 
 
 def _level(column: str | None) -> str:
     return f"string(`{column}`)" if column else "''"
 
 
-def _most_varied(cells: DataFrame, categories: list[str]) -> str | None:
-    counts = cells.agg(*map(F.approx_count_distinct, categories)).first() if len(categories) > 1 else [0]
+def _most_varied(rows: DataFrame, categories: list[str]) -> str | None:
+    rough_counts = (F.approx_count_distinct(column, 0.2) for column in categories)
+    counts = rows.agg(*rough_counts).first() if len(categories) > 1 else [0]
     return max(zip(counts, categories or [None], strict=True))[1]
 
 

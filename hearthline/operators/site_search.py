@@ -52,6 +52,13 @@ class Layout(NamedTuple):
     tile_places: int = 512
 
 
+class Extent(NamedTuple):
+    """A bound on the number of sites, and their least x and y followed by their greatest."""
+
+    count: int
+    corners: Sequence[float]
+
+
 class Reach(NamedTuple):
     """What a place needs: its ``ks`` nearest points, with every axis divided by its ``scale``.
 
@@ -66,29 +73,28 @@ class Reach(NamedTuple):
 
 
 def search_sites(
-    places: DataFrame, sites: DataFrame, reach: Reach, answer: Answer, schema: str, layout: Layout
+    places: DataFrame, sites: DataFrame, extent: Extent, reach: Reach, answer: Answer, schema: str, layout: Layout
 ) -> DataFrame:
     """Apply ``answer`` to all distinct ``places``, each with those of the stored ``sites`` within its reach."""
     answers = partial(_answers, answer, reach.scale)
-    count, *corners = sites.selectExpr("count(*)", "min(x)", "min(y)", "max(x)", "max(y)").first()
-    if not count:
+    if not extent.count:
         return literal_rows(sites.sparkSession, [], StructType.fromDDL(schema))
 
-    on_curve = partial(_numbered_on_curve, curve=_curve_through(*np.reshape(corners, (2, 2)), reach.scale))
+    on_curve = partial(_numbered_on_curve, curve=_curve_through(*np.reshape(extent.corners, (2, 2)), reach.scale))
     tiles, levels = side_by_side(
         sites.sparkSession,
-        lambda: on_curve(places).selectExpr(f"id DIV {layout.tile_places} AS tile", *XY),
-        lambda: _pack(on_curve(sites), count, layout),
+        lambda: on_curve(places).selectExpr(f"int(id DIV {layout.tile_places}) AS tile", *XY),
+        lambda: _pack(on_curve(sites), extent.count, layout),
     )
     top = levels.pop()
-    top_boxes, chosen_schema = top.toArrow(), top.selectExpr("*", "true AS opened", "0L AS tile").schema
+    top_boxes, chosen_schema = top.toArrow(), top.selectExpr("*", "true AS opened", "0 AS tile").schema
 
     def by_tile(rows: DataFrame):
-        return rows.repartition(task_count(rows.sparkSession), "tile").groupBy("tile")
+        return rows.repartitionById(task_count(rows.sparkSession), "tile").groupBy("tile")
 
     chosen = by_tile(tiles).applyInArrow(lambda tile: _choose(tile, top_boxes, reach), chosen_schema)
     while True:
-        paired = by_tile(tiles).cogroup(by_tile(_open(materialize(chosen), levels.pop(), layout)))
+        paired = by_tile(tiles).cogroup(by_tile(_open(chosen, levels.pop(), layout)))
         if not levels:
             return paired.applyInArrow(lambda tile, near: pa.Table.from_batches(answers(tile, near)), schema)
         chosen = paired.applyInArrow(lambda tile, near: _choose(tile, near.drop_columns("tile"), reach), chosen_schema)
@@ -138,9 +144,11 @@ def _pack(sites: DataFrame, count: int, layout: Layout) -> list[DataFrame]:
 
 def _open(chosen: DataFrame, children: DataFrame, layout: Layout) -> DataFrame:
     """Each tile's boxes, with the opened ones replaced by their children."""
-    parents = chosen.where("opened").selectExpr("tile", "id AS parent")
-    opened = parents.join(children.withColumn("parent", F.expr(f"id DIV {layout.fan_out}")), "parent")
-    return chosen.where("NOT opened").drop("opened").unionByName(opened.drop("parent"))
+    box = f"struct({', '.join(children.columns)})"
+    # A box that stays closed gets a negative key, which no child has.
+    parents = chosen.selectExpr("tile", "IF(opened, id, -1 - tile) AS parent", f"{box} AS box")
+    families = children.selectExpr(f"id DIV {layout.fan_out} AS parent", f"{box} AS child")
+    return parents.join(families, "parent", "left").selectExpr("inline(array(coalesce(child, box)))", "tile")
 
 
 class Boxes(NamedTuple):

@@ -109,7 +109,9 @@ def rate_scores(rows: DataFrame) -> DataFrame:
 
 def nearest_comparables(rows: DataFrame, k: int = 10) -> DataFrame:
     """The k nearest sales of every open row that has coordinates."""
-    pairs = _located_sales(rows).nearest(_on_plane(_in_role(rows, "open")), k)
+    unsold = _on_plane(_in_role(rows, "open")).select("row_no", "x", "y")
+    sales, homes = side_by_side(rows.sparkSession, partial(_located_sales, rows), partial(materialize, unsold))
+    pairs = sales.nearest(homes, k)
     return pairs.selectExpr("row_no", "neighbour_no", "id AS sold_row_no", "distance", "value AS sold_per_sqft")
 
 
@@ -118,14 +120,15 @@ def with_local_rates(rows: DataFrame, percent: int = NEIGHBOUR_PERCENT, *, exclu
 
     A sale is its own nearest neighbour unless ``exclude_self`` is set.
     """
-    sales, sold_count, means = side_by_side(
+    homes, sales, sold_count, means = side_by_side(
         rows.sparkSession,
+        lambda: materialize(_on_plane(rows)),
         lambda: _located_sales(rows),
         _in_role(rows, "sold").count,
         lambda: materialize(area_mean_rates(rows)),
     )
     own_rate = F.expr("IF(row_role = 'sold', per_sqft, NULL)") if exclude_self else None
-    rated = sales.with_means(_on_plane(rows), [_neighbour_count(sold_count, percent, sales.count)], own_rate)
+    rated = sales.with_means(homes, [_neighbour_count(sold_count, percent, sales.count)], own_rate)
     for level, key in {"postal": "postal_first", "area": "area"}.items():
         fallback = means.where(F.col("area_level") == level).selectExpr(f"area_name AS {key}", f"mean_rate AS _{level}")
         rated = lookup(rated, fallback, [key], nulls_match=True)
