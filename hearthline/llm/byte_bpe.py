@@ -1,9 +1,10 @@
 """Byte-level BPE: texts to token ids and back, by a rank file in the format of the tiktoken library."""
 
 import struct
+import sys
 from base64 import b64decode
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import chain
 
 import numpy as np
@@ -27,6 +28,9 @@ from hearthline.sources.location import Location
 # GPT-2's pre-tokens: contractions, runs of letters, digits or symbols with one leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A code point that no version of Unicode will ever assign.
+NONCHARACTER = "\uffff"
+
 # Pre-tokens share a queue in runs of this many, which keeps its buckets busy and its memory in the CPU cache.
 QUEUE_PRE_TOKENS = 4096
 
@@ -49,14 +53,15 @@ def encode(
 
     These may be ``token_ids``, the same as little-endian unsigned 32-bit ``token_bytes``, and the bytes
     that are ``decoded`` from the ids again. Null and empty texts have no ids. Of equal pairs the leftmost merges first.
-    Letters and numbers are those of the Unicode version that the ``regex`` package has.
+    Letters and numbers are those that Arrow knows: Unicode 16 in PyArrow 23, as in tiktoken 0.14.
     """
     # Each Python worker loads a broadcast once, so the list serves it as a memo from task to task.
     shared = docs.sparkSession.sparkContext.broadcast((dict(ranks), _tokens_by_id(ranks), []))
+    too_new = _too_new_characters()
 
     def encode_texts(texts: pa.Array) -> list[pa.Array]:
         known_ranks, tokens, memo = shared.value
-        matches = pa.array(map(regex.compile(pattern).findall, texts.fill_null("").to_pylist()), pa.list_(pa.string()))
+        matches = _pre_tokens(texts.fill_null(""), pattern, too_new)
         packed = encode_words(index_words(matches), memo, partial(_encode_pre_tokens, ranks=known_ranks))
         data, bounds = raw_bytes(packed)
         ids = as_lists(bounds // 4, data.view("<i4"))
@@ -71,6 +76,29 @@ def decode(token_ids: Column, ranks: Mapping[bytes, int]) -> Column:
     return map_pieces(token_ids, partial(_join_tokens, tokens=_tokens_by_id(ranks)), "binary")
 
 
+@cache
+def _too_new_characters() -> str:
+    """A character class of the code points that are letters or numbers to the ``regex`` package but not to Arrow."""
+    found = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    unknown = found.filter(pc.invert(pc.or_(pc.utf8_is_alpha(found), pc.utf8_is_numeric(found))))
+    points = np.sort([ord(character) for character in [NONCHARACTER, *unknown.to_pylist()]])
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
+def _pre_tokens(texts: pa.Array, pattern: str, too_new: str) -> pa.Array:
+    """Each text's matches of ``pattern``, to which characters of the class ``too_new`` look unassigned."""
+    splitter = regex.compile(pattern)
+
+    def split(text: str, needs_mask: bool) -> list[str]:
+        if not needs_mask:
+            return splitter.findall(text)
+        return [text[slice(*match.span())] for match in splitter.finditer(regex.sub(too_new, NONCHARACTER, text))]
+
+    masked = pc.match_substring_regex(texts, too_new)
+    return pa.array(map(split, texts.to_pylist(), masked.to_pylist()), pa.list_(pa.string()))
+
+
 def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
     """Each id's bytes, and a last null that stands for unknown ids."""
     by_id = {rank: token for token, rank in ranks.items()}

@@ -1,10 +1,12 @@
 """The rank queue against plain merging, and encoding against the tiktoken library."""
 
 import struct
+import sys
 from hashlib import sha256
 from random import Random
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -65,6 +67,17 @@ def test_odd_tricky_and_very_long_texts_encode_like_the_library_and_decode_again
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_every_code_point_falls_in_the_same_class_as_in_the_library(spark):
+    # In this made-up vocabulary a character merges with the "a", "1" or "!" before it if they share a pre-token.
+    tokens = [lead + bytes([byte]) for lead in (b"", b"a", b"1", b"!") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    library = tiktoken.Encoding("leads", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]|\uffff", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f"a{c}\n1{c}\n!{c}\n" for c in characters[start::64]) for start in range(64)]
+    found = tuples(byte_bpe.encode(documents(spark, list(enumerate(texts))), ranks), "doc_id", "token_ids")
+    assert [n for n, ids in found if list(ids) == library.encode_ordinary(texts[n])] == list(range(64))
+
+
 def test_null_and_unknown_ids_decode_to_null(spark, ranks):
     lists = [[ranks[b"a"], ranks[b"\xff"]], [], None, [None], [len(ranks)], [10**9], [-1]]
     rows = frame(spark, "n int, ids array<int>", list(enumerate(lists)))
