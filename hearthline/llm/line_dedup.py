@@ -32,6 +32,9 @@ TABLES = {
     "filters": "shard bigint, slots binary",
 }
 
+# Shards are split before they hold more frequent keys than this on average.
+SHARD_KEYS = 500_000
+
 # The most lines that meet a filter at a time.
 PROBE_LINES = 1_000_000
 
@@ -42,6 +45,7 @@ class LineRule(NamedTuple):
     min_chars: int
     min_docs: int
     shards: int
+    shard_keys: int = SHARD_KEYS
 
 
 @dataclass(frozen=True)
@@ -58,10 +62,21 @@ class LineIndex:
     filters: DataFrame
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_chars: int = 20, min_docs: int = 3, shards: int | None = None) -> Self:
-        """A task holds one shard's frequent keys. By default there are as many shards as shuffle partitions."""
+    def empty(
+        cls,
+        spark: SparkSession,
+        min_chars: int = 20,
+        min_docs: int = 3,
+        shards: int | None = None,
+        shard_keys: int = SHARD_KEYS,
+    ) -> Self:
+        """An index of no documents, by default with as many shards as shuffle partitions.
+
+        A task holds one shard's frequent keys, so the shards double whenever they would average over ``shard_keys``.
+        """
         tables = {name: literal_rows(spark, [], StructType.fromDDL(columns)) for name, columns in TABLES.items()}
-        return cls(LineRule(min_chars, max(min_docs, 1), shards or task_count(spark)), **tables)
+        rule = LineRule(min_chars, max(min_docs, 1), shards or task_count(spark), max(shard_keys, 1))
+        return cls(rule, **tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -129,9 +144,19 @@ class LineIndex:
         counts = materialize(terms.groupBy(*KEY).agg(*sums))
         least = self.rule.min_docs
         states = counts.selectExpr("key", f"before >= {least} AS was", f"n_docs >= {least} AS now").where("was OR now")
-        shards = self._sharded(states).groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        roomy = self._with_room_for(states.count())
+        shards = roomy._sharded(states).groupBy("shard").cogroup(roomy.filters.groupBy("shard"))
         filters = materialize(shards.applyInArrow(_update_filter, TABLES["filters"]))
-        return replace(self, references=references, counts=counts.where("n_docs > 0").drop("before"), filters=filters)
+        return replace(roomy, references=references, counts=counts.where("n_docs > 0").drop("before"), filters=filters)
+
+    def _with_room_for(self, n_keys: int) -> Self:
+        """This index, or one with more shards and no filters, which are then built anew from the exact counts."""
+        shards = self.rule.shards
+        while n_keys > shards * self.rule.shard_keys:
+            shards *= 2
+        if shards == self.rule.shards:
+            return self
+        return replace(self, rule=self.rule._replace(shards=shards), filters=self.filters.limit(0))
 
     def _dropped_lines(self, docs: DataFrame) -> DataFrame:
         """Each ``version`` of a document that loses lines, with their numbers."""

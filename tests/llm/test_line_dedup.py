@@ -68,6 +68,16 @@ def test_insertions_and_deletions_give_the_results_of_counting_anew(spark, tmp_p
     assert emptied.counts.isEmpty() and emptied.references.isEmpty() and fingerprints_held(emptied) == 0
 
 
+def test_shards_double_as_frequent_keys_arrive_and_deletion_still_undoes_them(spark):
+    rows = [(n, "\n".join(f"Line {line} of the chapter {n // 3}" for line in range(10))) for n in range(90)]
+    everything, later = documents(spark, rows), documents(spark, rows[9:])
+    small = LineIndex.empty(spark, shards=1, shard_keys=50).insert(documents(spark, rows[:9]))
+    grown = small.insert(later)
+    assert (small.rule.shards, grown.rule.shards, grown.filters.count(), fingerprints_held(grown)) == (1, 8, 8, 300)
+    assert tuples(grown.apply(everything), *RESULT) == without_repeated_lines(rows, rows)
+    assert fingerprints_held(grown.delete(later)) == fingerprints_held(small) == 30
+
+
 def test_odd_rows_keep_their_columns_and_a_repeated_row_is_one_document(spark, odd_docs):
     twice = "The same row comes twice, word for word"
     more = documents(spark, [(7, f"{LONG_TEXT}\n{twice}"), (8, LONG_TEXT), (None, LONG_TEXT), (7, "other\ntext")])
