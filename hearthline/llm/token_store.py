@@ -9,9 +9,10 @@ Tasks open the files through PyArrow, so the folder must be one that all executo
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, groupby, pairwise
+from operator import itemgetter
 from uuid import uuid4
 
 import numpy as np
@@ -25,7 +26,15 @@ from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
 from hearthline.llm.seekable import FrameReader, FrameWriter
-from hearthline.llm.words import PIECE_BYTES, encode_words, from_raw_bytes, raw_bytes, split_words, text_pieces
+from hearthline.llm.words import (
+    PIECE_BYTES,
+    ROW_BYTES,
+    encode_words,
+    from_raw_bytes,
+    raw_bytes,
+    split_words,
+    text_pieces,
+)
 from hearthline.operators.ordering import count_at_most
 from hearthline.sources.literal import literal_rows
 from hearthline.sources.location import Location
@@ -33,6 +42,9 @@ from hearthline.sources.location import Location
 FILE_COLUMNS = "first_id bigint, file string, id_bytes int, n_docs bigint, n_tokens bigint"
 STORED_COLUMNS = "doc_id bigint, start bigint, n_tokens bigint, token_bytes binary"
 
+# A file takes about this much text. Each row counts ``ROW_BYTES`` more, which bounds the seek table too.
+FILE_TEXT_BYTES = 2**30
+
 # Words go to the tokenizer this many at a time, joined by a character that no word holds.
 WORDS_PER_CALL = 256
 WORD_SEPARATOR = "\t"
@@ -41,12 +53,19 @@ WORD_SEPARATOR = "\t"
 Encoder = Callable[[pa.Array], list[bytes]]
 
 
-def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
+def write_token_store(
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    by_word: bool = False,
+    file_text_bytes: int = FILE_TEXT_BYTES,
+) -> None:
     """Encode each text with a ``tokenizers`` file, append ``end_id``, and store the ids in ``doc_id`` order.
 
     No other special token is added. ``by_word`` encodes each distinct word only once, which is several times
     faster. It gives the same ids if the tokenizer lower-cases, drops white space, and never merges across
-    white space or from a letter to a punctuation mark.
+    white space or from a letter to a punctuation mark. A task starts a new file after about ``file_text_bytes``.
 
     A null text is empty. Rows without an id cannot be asked for and are left out. Rows that share an id
     are all stored, in the order of their texts. No rows make an empty store. An existing store is refused.
@@ -57,11 +76,12 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         raise FileExistsError(folder)
     # Each Python worker loads a broadcast once, so the dictionary keeps its encoder from task to task.
     shared = spark.sparkContext.broadcast((Location(spark, tokenizer_file).read_text(), {}))
-    write = partial(_write_file, uri=_uri(store.make_folder()), shared=shared, end_id=end_id, by_word=by_word)
+    uri = _uri(store.make_folder())
+    write = partial(_write_files, uri=uri, shared=shared, end_id=end_id, by_word=by_word, limit=file_text_bytes)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").where("doc_id IS NOT NULL")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
-    # One row per task is all that leaves the cluster.
+    # One row per file is all that leaves the cluster.
     files = sorted(ordered.mapInArrow(write, FILE_COLUMNS).collect())
     starts = accumulate((file.n_tokens for file in files), initial=0)
     entries = [(*file, start) for file, start in zip(files, starts, strict=False)]
@@ -91,30 +111,49 @@ def _uri(folder: Location) -> str:
     return folder.file_system.makeQualified(folder.hadoop_path).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
-def _write_file(
-    batches: Iterator[pa.RecordBatch], uri: str, shared: Broadcast, end_id: int, by_word: bool
+def _write_files(
+    batches: Iterator[pa.RecordBatch], uri: str, shared: Broadcast, end_id: int, by_word: bool, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
-    definition, loaded = shared.value
-    if not loaded:
-        loaded["encoder"] = _load_encoder(definition, end_id, by_word)
-    encode, id_type = loaded["encoder"]
-    ending = np.array([end_id], id_type).tobytes()
+    for _, numbered in groupby(_number_files(text_pieces(batches), limit), itemgetter(0)):
+        definition, loaded = shared.value
+        if not loaded:
+            loaded["encoder"] = _load_encoder(definition, end_id, by_word)
+        yield _write_file(map(itemgetter(1), numbered), uri, end_id, *loaded["encoder"])
+
+
+def _number_files(pieces: Iterable[pa.RecordBatch], limit: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Ordered rows with the number of their file. A full file still takes the remaining rows of its last id."""
+    number, filled, last_id = 0, 0, None
+    for piece in pieces:
+        if filled and filled >= limit:
+            repeats = int(piece["doc_id"].to_numpy().searchsorted(last_id, side="right"))
+            if repeats:
+                yield number, piece[:repeats]
+            if repeats == len(piece):
+                continue
+            number, filled, piece = number + 1, 0, piece[repeats:]
+        yield number, piece
+        filled += pc.sum(pc.binary_length(piece["text"])).as_py() + ROW_BYTES * len(piece)
+        last_id = piece["doc_id"][-1].as_py()
 
+
+def _write_file(
+    pieces: Iterable[pa.RecordBatch], uri: str, end_id: int, encode: Encoder, id_type: np.dtype
+) -> pa.RecordBatch:
+    """Write one file and return its entry for the manifest."""
+    ending = np.array([end_id], id_type).tobytes()
     name, doc_ids, size = f"tokens-{uuid4().hex}.zst", [], 0
     file_system, path = FileSystem.from_uri(uri)
     with file_system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=PIECE_BYTES) as stream:
         frames = FrameWriter(stream)
-        for piece in text_pieces(chain([first], batches)):
+        for piece in pieces:
             doc_ids += piece["doc_id"].to_pylist()
             for packed in encode(piece["text"]):
                 frames.add(packed + ending)
                 size += len(packed) + len(ending)
         frames.finish(np.array(doc_ids, "<i8").tobytes())
     entry = [doc_ids[0], name, np.int32(id_type.itemsize), len(doc_ids), size // id_type.itemsize]
-    yield pa.record_batch([[value] for value in entry], names=["first_id", "file", "id_bytes", "n_docs", "n_tokens"])
+    return pa.record_batch([[value] for value in entry], names=["first_id", "file", "id_bytes", "n_docs", "n_tokens"])
 
 
 def _load_encoder(definition: str, end_id: int, by_word: bool) -> tuple[Encoder, np.dtype]:

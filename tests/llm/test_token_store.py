@@ -65,6 +65,15 @@ def test_a_file_is_plain_zstandard_and_its_checksums_catch_damage():
             FrameReader(io.BytesIO(cut_short))
 
 
+def test_a_task_starts_new_files_but_never_between_rows_of_one_id(spark, configure, rows, store):
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = [(doc_id // 20, text) for doc_id, text in rows]
+    write_token_store(documents(spark, rows), store, tokenizer_file(WORD_TOKENIZER), 2, file_text_bytes=20_000)
+    assert 5 < len(list(Path(store).glob("*.zst"))) <= 20
+    assert tuples(read_token_store(spark, store)) == expected_rows(rows)
+    assert tuples(read_token_store(spark, store, spark.range(20).toDF("doc_id"))) == expected_rows(rows)
+
+
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("name, end_id, by_word", [(WORD_TOKENIZER, 2, True), ("byte_bpe_50k.json", 70_000, False)])
 def test_odd_and_tricky_rows_come_back_in_order(spark, odd_docs, store, name, end_id, by_word):
@@ -90,14 +99,14 @@ def test_only_the_wanted_frames_are_read(spark, rows, store):
 
 
 def test_files_of_lost_tasks_do_not_count(spark, rows, store, monkeypatch):
-    write_file = token_store._write_file
+    write_files = token_store._write_files
 
     def lose_first_attempt(batches, **options):
-        yield from write_file(batches, **options)
+        yield from write_files(batches, **options)
         if TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost by the test")
 
-    monkeypatch.setattr(token_store, "_write_file", lose_first_attempt)
+    monkeypatch.setattr(token_store, "_write_files", lose_first_attempt)
     write_token_store(documents(spark, rows), store, tokenizer_file(WORD_TOKENIZER), 2, by_word=True)
     assert len(list(Path(store).glob("*.zst"))) == 2 * spark.read.parquet(f"{store}/manifest").count()
     assert tuples(read_token_store(spark, store)) == expected_rows(rows)
