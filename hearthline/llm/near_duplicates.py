@@ -10,6 +10,9 @@ Pairs of documents never become rows, and no bucket is capped:
 3. A bucket that still holds several classes may hide further links. Its members outside the largest
    class are compared with all its members by their sketches, in blocks, and visit the tiles in which
    they have a likely partner.
+4. Where those members fill more than one block, that comparison would be quadratic. So first the
+   shingles that only one class has are counted, in linear time, and documents with too many of them
+   to reach the threshold leave the bucket. That settles pages which share no more than a template.
 """
 
 from functools import partial
@@ -23,7 +26,7 @@ from xxhash import xxh3_128_digest
 
 from hearthline.llm.corpus import keep_only_result
 from hearthline.llm.odd_sketch import Similarity, band_keys, min_hashes, odd_sketches, shingle_sets, sketch_distances
-from hearthline.llm.words import as_lists, offsets_of, raw_bytes, with_text_columns
+from hearthline.llm.words import as_lists, map_pieces, offsets_of, raw_bytes, with_text_columns
 from hearthline.operators.components import connected_components
 from hearthline.operators.keys import first_per_key, lookup, salted_lookup
 from hearthline.session import task_count
@@ -33,6 +36,9 @@ from hearthline.sources.scratch import materialize
 TILE_DOCS = 512
 SHINGLES_PER_DOC = 1024
 
+# A block of sketches stands for as many documents as this many tiles.
+TILES_PER_BLOCK = 2
+
 SKETCH_COLUMNS = {"n_shingles": "bigint", "digest": "binary", "bands": "array<bigint>", "sketch": "binary"}
 
 
@@ -70,7 +76,8 @@ def _classify(texts: DataFrame, similarity: Similarity, tile_docs: int) -> DataF
     early = connected_components(materialize(_confirmed_links(_first_meetings(residents), similarity)))
 
     labelled = materialize(_with_root(residents.select("doc_id", "tile", "load"), early, "label"))
-    visits = _likely_visits(members, labelled, originals, similarity, tile_docs)
+    rivals = _rivals(members, labelled, residents, similarity, tile_docs)
+    visits = _likely_visits(rivals, originals, similarity, tile_docs)
     late = materialize(_confirmed_links(_later_meetings(visits, labelled, residents), similarity))
 
     roots = connected_components(materialize(copies.drop("digest").where("node != root")).union(early).union(late))
@@ -101,21 +108,58 @@ def _first_meetings(residents: DataFrame) -> DataFrame:
     return places.selectExpr("place AS meeting", "place != tile AS visitor", "doc_id AS label", "text")
 
 
-def _likely_visits(
-    members: DataFrame, labelled: DataFrame, originals: DataFrame, similarity: Similarity, tile_docs: int
+def _rivals(
+    members: DataFrame, labelled: DataFrame, residents: DataFrame, similarity: Similarity, tile_docs: int
 ) -> DataFrame:
-    """Each ``doc_id`` with the other tiles where a document of another class has a shared band and a close sketch."""
+    """The members of buckets that may still hide a link between classes, with their bucket's ``largest`` class."""
     placed = materialize(lookup(members.select("bucket", "doc_id"), labelled.drop("load"), ["doc_id"], "inner"))
     classes = placed.groupBy("bucket", "label").agg(
         F.count("*").alias("size"), F.min("tile").alias("low"), F.max("tile").alias("high")
     )
-    contested = classes.groupBy("bucket").agg(
-        F.expr("max_by(label, struct(size, label)) AS largest"), F.expr("count(*) > 1 AND min(low) < max(high) AS open")
+    buckets = classes.groupBy("bucket").agg(
+        F.expr("max_by(label, struct(size, label)) AS largest"),
+        F.expr("count(*) > 1 AND min(low) < max(high) AS open"),
+        (F.sum("size") - F.max("size") > TILES_PER_BLOCK * tile_docs).alias("crowded"),
     )
-    rivals = lookup(placed, contested.where("open"), ["bucket"], "inner")
+    contested = materialize(buckets.where("open"))
+    few, many = (lookup(placed, contested.where(kind), ["bucket"], "inner") for kind in ("NOT crowded", "crowded"))
+    if contested.where("crowded").isEmpty():
+        return few
+    return few.unionByName(_able_to_link(materialize(many), residents, similarity))
+
+
+def _able_to_link(rivals: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The rivals without those that provably reach the threshold with no other class in their bucket.
+
+    Two documents of different classes have only ``shared`` shingles in common, and their union holds the
+    ``private`` ones of both. A partner has at least as many of those as the least in the bucket.
+    """
+    texts = lookup(residents.select("doc_id", "text"), rivals.select("doc_id", "label").distinct(), ["doc_id"], "inner")
+    counted = materialize(lookup(rivals, _shingle_census(texts.distinct(), similarity), ["doc_id"], "inner"))
+    least = counted.groupBy("bucket").agg(F.min("private").alias("least"))
+    possible = similarity.reached(F.col("shared"), F.col("shared") + F.col("private") + F.col("least"))
+    return lookup(counted, least, ["bucket"], "inner").where(possible).select(*rivals.columns)
+
+
+def _shingle_census(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many of each document's shingles are ``shared`` with another class, and how many are ``private`` to its own.
+
+    A document with several texts gets the figures that are most in favour of a link.
+    """
+    shingles = map_pieces("text", partial(_shingle_lists, similarity), "array<bigint>")
+    sets = materialize(texts.select("doc_id", "label", F.xxhash64("text").alias("version"), shingles.alias("shingles")))
+    held = sets.select("doc_id", "version", "label", F.explode("shingles").alias("shingle"))
+    spread = materialize(held.groupBy("shingle").agg(F.expr("min(label) < max(label) AS spread")).where("spread"))
+    marked = salted_lookup(held.drop("label"), spread, ["shingle"], "doc_id", "left")
+    counts = marked.groupBy("doc_id", "version").agg(F.count("spread").alias("shared"), F.count("*").alias("size"))
+    return counts.groupBy("doc_id").agg(F.max("shared").alias("shared"), F.expr("min(size - shared) AS private"))
+
+
+def _likely_visits(rivals: DataFrame, originals: DataFrame, similarity: Similarity, tile_docs: int) -> DataFrame:
+    """Each ``doc_id`` with the other tiles where a document of another class has a shared band and a close sketch."""
     sketched = lookup(rivals, originals.select("doc_id", "sketch"), ["doc_id"], "inner")
     sides = sketched.withColumn("visitor", F.expr("explode(array_distinct(array(false, label != largest)))"))
-    blocks = _pair_blocks(sides.withColumn("load", F.lit(0.5 / tile_docs)), "bucket")
+    blocks = _pair_blocks(sides.withColumn("load", F.lit(1 / (TILES_PER_BLOCK * tile_docs))), "bucket")
     return _in_meetings(blocks, partial(_close_sketches, similarity), "doc_id bigint, tile bigint").distinct()
 
 
@@ -164,6 +208,11 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> list:
     ]
 
 
+def _shingle_lists(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts, similarity.width)
+    return as_lists(offsets_of([len(shingles) for shingles in sets]), np.concatenate(sets).view(np.int64))
+
+
 def _host_count(meeting: pa.Table) -> int:
     return int((~meeting["visitor"].to_numpy()).sum())
 

@@ -58,7 +58,8 @@ class Similarity(NamedTuple):
         max_distance = SKETCH_BITS / 2 * (1 - one) + TOLERANCE * (math.sqrt(max(variance, 0)) + 1)
         return cls(width, Fraction(str(threshold)).limit_denominator(), bands_needed(length), length, int(max_distance))
 
-    def reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def reached(self, shared, union):
+        """Whether sets with an intersection and a union of these sizes are linked; for arrays or columns."""
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
 
