@@ -11,20 +11,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.llm.corpus import keep_only_result
+from hearthline.llm.language_joins import identity, text_gains
 from hearthline.llm.words import (
-    from_raw_bytes,
+    character_ngrams,
+    has_letter,
     letter_words,
-    offsets_of,
     piece_slices,
-    raw_bytes,
     text_pieces,
     with_text_columns,
 )
 from hearthline.operators.keys import lookup
-from hearthline.sources.scratch import materialize, scratch_scope
+from hearthline.sources.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -32,56 +33,59 @@ LONGEST_NGRAM = 4
 # The relative frequency that a language needs for a word or n-gram to be known, and that it gets otherwise.
 MIN_FREQUENCY, UNSEEN_FREQUENCY = 1e-6, 1e-7
 
+# Gains are whole numbers, this many to a nat. Their sums are then exact, so ties do not depend on the plan.
+GAIN_UNITS = 2**24
+
+# The largest model that is broadcast, and what an entry counts besides its feature and language.
+BROADCAST_BYTES = 48 * 2**20
+ENTRY_BYTES = 24
+
 COUNT_COLUMNS = "lang string, feature string, n bigint"
+RESULT_COLUMNS = {"lang_pred": "string", "score": "double"}
 
 
 class LanguageModel(NamedTuple):
-    """The languages, and a table for words and then for each n-gram length from the longest down.
+    """The languages in alphabetical order, and the ``entries`` of all that they know, which take ``n_bytes``.
 
-    A table has each ``feature`` once, with the numbers of the ``languages`` that know it and its
-    ``gains`` there: its log frequency above that of something unseen.
+    An entry has a ``feature``, a ``lang``, and its ``gain`` there: its log frequency above that of something
+    unseen. Its ``level`` is 0 for a word, 1 for the longest n-grams, and rises as they get shorter.
     """
 
     languages: list[str]
-    levels: list[pa.Table]
+    entries: DataFrame
+    n_bytes: int
 
 
-def train_language_model(docs: DataFrame, max_entries: int = 1_000_000) -> LanguageModel:
-    """Count the words and n-grams of all documents whose ``lang`` is not null.
-
-    Of all pairs of a language and a known feature, the model keeps the ``max_entries`` most frequent.
-    """
-    with scratch_scope(docs.sparkSession):
-        labelled = docs.select("lang", "text").dropna()
-        words = _summed(labelled.mapInArrow(_count_words, COUNT_COLUMNS))
-        ngrams = _summed(words.mapInArrow(_count_ngrams, f"{COUNT_COLUMNS}, level bigint"))
-        counts = words.withColumn("level", F.lit(0)).unionByName(ngrams)
-        totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")))
-        shares = lookup(counts, totals, ["lang", "level"], "inner").withColumn("share", F.col("n") / F.col("total"))
-        known = shares.where(F.col("share") >= MIN_FREQUENCY).orderBy(F.desc("share"), "level", "lang", "feature")
-        gain = F.log(F.col("share") / UNSEEN_FREQUENCY).alias("gain")
-        entries = known.limit(max_entries).select("level", "feature", "lang", gain).toArrow()
-
-    languages = pc.unique(entries["lang"]).sort()
-    entries = entries.append_column("number", pc.index_in(entries["lang"], languages))
+def train_language_model(docs: DataFrame) -> LanguageModel:
+    """Count the words and n-grams of all documents whose ``lang`` is not null. The model lies in scratch space."""
+    entries = keep_only_result(docs.sparkSession, lambda: _known_features(docs.select("lang", "text").dropna()))
+    size = F.sum(F.octet_length("feature") + F.octet_length("lang") + ENTRY_BYTES)
+    sizes = dict(entries.groupBy("lang").agg(size).collect())
+    return LanguageModel(sorted(sizes), entries, sum(sizes.values()))
 
-    def table(level: int) -> pa.Table:
-        grouped = entries.filter(pc.field("level") == level).group_by("feature", use_threads=False)
-        listed = grouped.aggregate([("number", "list"), ("gain", "list")])
-        return listed.rename_columns({"number_list": "languages", "gain_list": "gains"})
 
-    return LanguageModel(languages.to_pylist(), [table(level) for level in range(LONGEST_NGRAM + 1)])
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Add ``lang_pred`` and ``score``: the likeliest language, and its probability for the text's average word.
 
     Ties go to the first language in alphabetical order, and so does a text of which nothing is known, with
     score 0. A null text, a text without a letter, and any text if no language was learned, is ``und`` with score 0.
+
+    A model of up to ``broadcast_bytes`` is sent to every task. A larger one is joined, with the same results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
-    types = {"lang_pred": "string", "score": "double"}
-    return with_text_columns(docs, lambda texts: _identify(texts, LanguageModel(*shared.value)), types)
+    if model.n_bytes > broadcast_bytes:
+        return _identify_by_joins(docs, model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, _level_tables(model)))
+    return with_text_columns(docs, lambda texts: _identify(texts, *shared.value), RESULT_COLUMNS)
+
+
+def _known_features(labelled: DataFrame) -> DataFrame:
+    words = _summed(labelled.mapInArrow(_count_words, COUNT_COLUMNS))
+    ngrams = _summed(words.mapInArrow(_count_ngrams, f"{COUNT_COLUMNS}, level bigint"))
+    counts = words.withColumn("level", F.lit(0)).unionByName(ngrams)
+    totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")))
+    shares = lookup(counts, totals, ["lang", "level"], "inner").withColumn("share", F.col("n") / F.col("total"))
+    gain = F.rint(F.log(F.col("share") / UNSEEN_FREQUENCY) * GAIN_UNITS).cast("bigint")
+    return shares.where(F.col("share") >= MIN_FREQUENCY).select("level", "feature", "lang", gain.alias("gain"))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -101,53 +105,74 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Counts of n-grams from counts of words. The space alone says nothing."""
     for words in (batch[rows] for batch in batches for rows in piece_slices(batch["feature"])):
         for level in range(1, LONGEST_NGRAM + 1):
-            owners, features = _ngrams(words["feature"], LONGEST_NGRAM + 1 - level)
+            owners, features = character_ngrams(words["feature"], LONGEST_NGRAM + 1 - level)
             found = pa.table(words.drop_columns("feature").take(owners).append_column("feature", features))
             groups = found.filter(pc.not_equal(features, " ")).group_by(["lang", "feature"], use_threads=False)
             counts = groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
             yield from counts.append_column("level", pa.repeat(level, len(counts))).to_batches()
 
 
-def _identify(texts: pa.Array, model: LanguageModel) -> list:
-    if not model.languages:
+def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    verdicts = keep_only_result(docs.sparkSession, lambda: _text_verdicts(docs, model))
+    rows = docs.drop(*RESULT_COLUMNS).select(identity("text").alias("text_id"), F.struct("*").alias("row"))
+    language = F.coalesce("lang_pred", F.lit(UNDETERMINED)).alias("lang_pred")
+    return lookup(rows, verdicts, ["text_id"]).select("row.*", language, F.zeroifnull("score").alias("score"))
+
+
+def _text_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    best = F.expr("array_min(transform(gains, total -> named_struct('loss', -total.gain, 'lang', total.lang)))")
+
+    def odds(gain: Column) -> Column:
+        return F.exp((gain + F.col("best.loss")) / (F.col("n_words") * GAIN_UNITS))
+
+    unlisted = (len(model.languages) - F.size("gains")) * odds(F.lit(0))
+    score = 1 / F.aggregate(F.sort_array("gains"), unlisted, lambda so_far, total: so_far + odds(total["gain"]))
+    language = F.coalesce("best.lang", F.lit(model.languages[0]))
+    texts = text_gains(docs, model.entries, LONGEST_NGRAM).withColumn("best", best)
+    return texts.select("text_id", language.alias("lang_pred"), score.alias("score"))
+
+
+def _level_tables(model: LanguageModel) -> list[pa.Table]:
+    """Per level: each ``feature`` once, with the numbers of the ``languages`` that know it and its ``gains`` there."""
+    entries = model.entries.toArrow()
+    entries = entries.append_column("number", pc.index_in(entries["lang"], pa.array(model.languages, pa.string())))
+
+    def table(level: int) -> pa.Table:
+        grouped = entries.filter(pc.field("level") == level).group_by("feature", use_threads=False)
+        listed = grouped.aggregate([("number", "list"), ("gain", "list")])
+        return listed.rename_columns({"number_list": "languages", "gain_list": "gains"})
+
+    return [table(level) for level in range(LONGEST_NGRAM + 1)]
+
+
+def _identify(texts: pa.Array, languages: list[str], levels: list[pa.Table]) -> list:
+    if not languages:
         return [pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts))]
     words = letter_words(texts)
-    owners, gains = words.owners, _word_gains(words.vocabulary, model)
+    owners, gains = words.owners, _word_gains(words.vocabulary, len(languages), levels)
     means = np.array([np.bincount(owners, gain[words.codes], len(texts)) for gain in gains.T], float)
-    means /= np.maximum(np.diff(words.offsets), 1)
-    best = means.max(axis=0)
-    has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
+    means /= np.maximum(np.diff(words.offsets), 1) * GAIN_UNITS
+    best, judged = means.max(axis=0), has_letter(texts)
     scores = np.where(best > 0, 1 / np.exp(means - best).sum(axis=0), 0.0)
-    names = pa.array(model.languages).take(means.argmax(axis=0))
-    return [pc.if_else(has_letter, names, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)]
+    names = pa.array(languages).take(means.argmax(axis=0))
+    return [pc.if_else(judged, names, UNDETERMINED), pc.if_else(judged, scores, 0.0)]
 
 
-def _word_gains(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
+def _word_gains(vocabulary: pa.Array, n_languages: int, levels: list[pa.Table]) -> np.ndarray:
     """One row per word with its gain in each language, at the first level that knows anything of it."""
-    gains = np.zeros((len(vocabulary), len(model.languages)))
+    gains = np.zeros((len(vocabulary), n_languages))
     unscored = np.arange(len(vocabulary))
-    for level, table in enumerate(model.levels):
+    for level, table in enumerate(levels):
         words = vocabulary.take(unscored)
-        owners, features = _ngrams(words, LONGEST_NGRAM + 1 - level) if level else (unscored, words)
+        owners, features = character_ngrams(words, LONGEST_NGRAM + 1 - level) if level else (unscored, words)
         places = pc.index_in(features, table["feature"])
         owners, entries = owners[places.is_valid().to_numpy(zero_copy_only=False)], table.take(places.drop_null())
         known = np.bincount(owners, minlength=len(unscored))
         owners = np.repeat(owners, pc.list_value_length(entries["gains"]).to_numpy())
         languages, values = (pc.list_flatten(entries[name]).to_numpy() for name in ("languages", "gains"))
-        np.add.at(gains.ravel(), unscored[owners] * gains.shape[1] + languages, values / known[owners])
+        np.add.at(gains.ravel(), unscored[owners] * n_languages + languages, values.astype(float))
+        gains[unscored] = np.rint(gains[unscored] / np.maximum(known, 1)[:, None])
         unscored = unscored[known == 0]
         if not len(unscored):
             break
     return gains
-
-
-def _ngrams(words: pa.Array, width: int) -> tuple[np.ndarray, pa.Array]:
-    """All runs of ``width`` characters in the words with a space on either side, and the word that each is from."""
-    padded = pc.binary_join_element_wise("", words, "", " ")
-    data, _ = raw_bytes(padded)
-    # In UTF-8, every byte that is not of the form 10xxxxxx starts a character.
-    characters = from_raw_bytes(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)))
-    lengths = pc.utf8_length(padded).to_numpy()
-    owners = np.repeat(np.arange(len(words)), lengths)
-    starts = np.flatnonzero(np.arange(len(owners)) + width <= offsets_of(lengths)[owners + 1])
-    return owners[starts], pc.binary_join_element_wise(*(characters.take(starts + step) for step in range(width)), "")

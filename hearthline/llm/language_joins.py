@@ -1,0 +1,80 @@
+"""Word-first backoff by joins, for a language model that is too large to broadcast.
+
+Each distinct text is split once and each distinct word is scored once. Texts and words travel as
+128-bit hashes, so a very long one is not repeated beside each of its parts. Frequent words and
+n-grams are salted.
+"""
+
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hearthline.llm.words import as_lists, character_ngrams, has_letter, letter_words, map_pieces, with_text_columns
+from hearthline.operators.keys import absent_from, first_per_key, lookup, salted_lookup
+from hearthline.sources.scratch import materialize
+
+BAG_COLUMNS = {"bag": "array<struct<word: string, uses: bigint>>", "n_words": "bigint", "has_letter": "boolean"}
+
+
+def identity(column: str) -> Column:
+    """Sixteen bytes that stand for a text or a word. Null counts as empty."""
+    return F.unhex(F.substring(F.sha2(F.coalesce(column, F.lit("")), 256), 1, 32))
+
+
+def text_gains(docs: DataFrame, entries: DataFrame, longest_ngram: int) -> DataFrame:
+    """For each distinct text with a letter: its ``text_id``, ``n_words``, and ``gains`` summed over its words.
+
+    ``gains`` lists the ``lang`` and ``gain`` of the languages that know anything of the text; null if none does.
+    """
+    texts = first_per_key(docs.select(identity("text").alias("text_id"), "text"), ["text_id"], [F.length("text")])
+    bags = materialize(with_text_columns(texts, _bags, BAG_COLUMNS).where("has_letter").drop("text"))
+    uses = bags.select("text_id", F.inline("bag")).withColumn("word_id", identity("word"))
+    words = _word_gains(uses.select("word_id", "word").distinct(), entries, longest_ngram)
+    scored = salted_lookup(uses.drop("word"), words, ["word_id"], "text_id", "inner")
+    return lookup(bags.select("text_id", "n_words"), _add_up(scored, "text_id").drop("known"), ["text_id"])
+
+
+def _word_gains(unscored: DataFrame, entries: DataFrame, longest_ngram: int) -> DataFrame:
+    """Each word's mean ``gains`` at the first level that knows anything of it."""
+    mean = "transform(gains, total -> named_struct('lang', total.lang, 'gain', bigint(rint(total.gain / known))))"
+    levels = []
+    for level in range(longest_ngram + 1):
+        unscored = materialize(unscored)
+        ngrams = map_pieces("word", partial(_ngram_lists, width=longest_ngram + 1 - level), "array<string>")
+        features = unscored.select("word_id", (F.explode(ngrams) if level else F.col("word")).alias("feature"))
+        uses = materialize(features.groupBy("word_id", "feature").agg(F.count("*").alias("uses")))
+        known = entries.where(F.col("level") == level).groupBy("feature").agg(_listed_gains())
+        totals = _add_up(salted_lookup(uses, known, ["feature"], "word_id", "inner"), "word_id")
+        levels.append(materialize(totals.selectExpr("word_id", f"{mean} AS gains")))
+        unscored = absent_from(unscored, levels[-1], ["word_id"])
+    return reduce(DataFrame.union, levels)
+
+
+def _add_up(parts: DataFrame, key: str) -> DataFrame:
+    """Per key: the ``gains`` of its parts times their ``uses``, and as ``known`` the sum of those uses."""
+    terms = parts.select(key, "uses", F.posexplode("gains").alias("place", "term"))
+    sums = terms.groupBy(key, F.col("term.lang").alias("lang")).agg(
+        F.expr("sum(uses * term.gain) AS gain"), F.expr("sum(IF(place = 0, uses, 0)) AS known")
+    )
+    return sums.groupBy(key).agg(_listed_gains(), F.sum("known").alias("known"))
+
+
+def _listed_gains() -> Column:
+    """At most one item per language."""
+    return F.collect_list(F.struct("lang", "gain")).alias("gains")
+
+
+def _bags(texts: pa.Array) -> list:
+    words = letter_words(texts)
+    pairs, uses = np.unique(words.owners << 32 | words.codes, return_counts=True)
+    items = pa.StructArray.from_arrays([words.vocabulary.take(pairs & 0xFFFFFFFF), uses], names=["word", "uses"])
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+    return [as_lists(offsets, items), np.diff(words.offsets), has_letter(texts)]
+
+
+def _ngram_lists(words: pa.Array, width: int) -> pa.Array:
+    owners, ngrams = character_ngrams(words, width)
+    return as_lists(np.searchsorted(owners, np.arange(len(words) + 1)), ngrams)

@@ -43,6 +43,22 @@ def letter_words(texts: pa.Array) -> Words:
     return split_words(from_raw_bytes(spaced, bounds))
 
 
+def has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+
+
+def character_ngrams(words: pa.Array, width: int) -> tuple[np.ndarray, pa.Array]:
+    """All runs of ``width`` characters in the words with a space on either side, and the word that each is from."""
+    padded = pc.binary_join_element_wise("", words, "", " ")
+    data, _ = raw_bytes(padded)
+    # In UTF-8, every byte that is not of the form 10xxxxxx starts a character.
+    characters = from_raw_bytes(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data)))
+    lengths = pc.utf8_length(padded).to_numpy()
+    owners = np.repeat(np.arange(len(words)), lengths)
+    starts = np.flatnonzero(np.arange(len(owners)) + width <= offsets_of(lengths)[owners + 1])
+    return owners[starts], pc.binary_join_element_wise(*(characters.take(starts + step) for step in range(width)), "")
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space: the space, and tab to carriage return. A null text has no words."""
     return index_words(pc.ascii_split_whitespace(texts.fill_null("")))

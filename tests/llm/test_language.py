@@ -62,9 +62,29 @@ def test_a_word_of_a_million_letters_takes_linear_time(spark):
     assert tuples(identify_languages(documents(spark, [(1, "京東" * 500_000)]), model), "lang_pred") == [("cc",)]
 
 
-def test_the_model_is_bounded(spark):
-    model = train_language_model(documents(spark, [(1, prose(Random(2), 500), "aa")]), max_entries=30)
-    assert sum(map(len, model.levels)) == 30
+def test_the_model_keeps_all_that_a_language_knows_and_counts_its_bytes(spark):
+    text = f"{prose(Random(2), 500)} {'lo' * 50_000}"
+    model = train_language_model(documents(spark, [(1, text, "aa")]))
+    widths = enumerate([0, 4, 3, 2, 1])
+    known = {(level, found) for level, width in widths for word in text.split() for found in features(word, width)}
+    assert tuples(model.entries, "level", "feature") == sorted(known)
+    assert model.n_bytes > sum(len(feature) for _, feature in known) > 100_000
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_model_too_large_to_broadcast_is_joined_with_the_same_results(spark, odd_docs):
+    random = Random(3)
+    training = [(n, prose(random, 40, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 2)]
+    model = train_language_model(documents(spark, [*training, (7, "tie", "zz"), (8, "tie", "mm")]))
+    texts = [prose(random, 6, f"{syllables} zz a q") for syllables in [*SYLLABLES.values()] * 20]
+    texts += ["tie TIE ties", "עברית", "\u0301", "ки東" * 200_000]
+    docs = odd_docs.unionByName(documents(spark, list(enumerate(texts, 100))), allowMissingColumns=True)
+    sent, joined = identify_languages(docs, model), identify_languages(docs, model, broadcast_bytes=0)
+    assert joined.dtypes == sent.dtypes
+    expected, found = (tuples(rows, "doc_id", "lang_pred", "score") for rows in (sent, joined))
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], abs=1e-12)
+    assert {row[1] for row in found} == {*SYLLABLES, "mm", "und"}
 
 
 def test_texts_without_letters_are_undetermined(odd_docs):
