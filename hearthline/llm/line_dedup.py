@@ -7,6 +7,7 @@ and only the hits are joined with the exact counts. The counts tell when a key e
 filter, so deleting documents gives the same results as never having inserted them.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple, Self
@@ -95,9 +96,7 @@ class LineIndex:
 
         Rows that share an id are one document. To change a text, delete its document first.
         """
-        held = self._lines(docs).select("doc_id", *KEY).where("doc_id IS NOT NULL").distinct()
-        added = materialize(absent_from(held, self.references, ["doc_id"]))
-        return self._recount(self.references.unionByName(added), self._old_terms().unionByName(_new_terms(added)))
+        return self._with_lines(self._lines(docs))
 
     def delete(self, docs: DataFrame) -> Self:
         """Forget the documents with these values of ``doc_id``. No text is needed, and unknown ids are ignored."""
@@ -115,11 +114,21 @@ class LineIndex:
         Lines end at ``\\n``. A null or empty text is one empty line and stays as it is. A text that loses
         all its lines becomes empty. The documents need not be in the index; one without an id is no keeper.
         """
-        drops = keep_only_result(docs.sparkSession, lambda: self._dropped_lines(docs))
-        rows = docs.select(_version().alias("version"), F.struct("*").alias("row"))
-        joined = lookup(rows, drops.hint("shuffle_hash"), ["version"])
-        # Generating the single row stops Spark from rebuilding the text again for a later filter.
-        return joined.select(F.inline(F.array(using(_split(F.col("row.text")), _without_dropped))))
+        return _rewrite(docs, lambda: self._dropped_lines(materialize(self._lines(docs))))
+
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``insert(docs).apply(docs)``, hashing each line only once and not keeping the new index."""
+
+        def find_drops() -> DataFrame:
+            lines = materialize(self._lines(docs))
+            return self._with_lines(lines)._dropped_lines(lines)
+
+        return _rewrite(docs, find_drops)
+
+    def _with_lines(self, lines: DataFrame) -> Self:
+        held = lines.select("doc_id", *KEY).where("doc_id IS NOT NULL").distinct()
+        added = materialize(absent_from(held, self.references, ["doc_id"]))
+        return self._recount(self.references.unionByName(added), self._old_terms().unionByName(_new_terms(added)))
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         """The lines whose keys are long enough to count."""
@@ -158,9 +167,9 @@ class LineIndex:
             return self
         return replace(self, rule=self.rule._replace(shards=shards), filters=self.filters.limit(0))
 
-    def _dropped_lines(self, docs: DataFrame) -> DataFrame:
+    def _dropped_lines(self, lines: DataFrame) -> DataFrame:
         """Each ``version`` of a document that loses lines, with their numbers."""
-        hits = materialize(self._probe(materialize(self._lines(docs))))
+        hits = materialize(self._probe(lines))
         frequent = self.counts.where(F.col("n_docs") >= self.rule.min_docs)
         losing = salted_lookup(hits, frequent, KEY, "version", "inner").where("NOT doc_id <=> keeper")
         return losing.groupBy("version").agg(F.collect_set("line_no").alias("dropped"))
@@ -179,7 +188,16 @@ class LineIndex:
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Index the documents and apply the index to them. See ``LineIndex.apply``."""
-    return LineIndex.empty(docs.sparkSession, min_chars, min_docs).insert(docs).apply(docs)
+    return LineIndex.empty(docs.sparkSession, min_chars, min_docs).deduplicate(docs)
+
+
+def _rewrite(docs: DataFrame, find_drops: Callable[[], DataFrame]) -> DataFrame:
+    """The documents without the lines that ``find_drops`` lists for each ``version``."""
+    drops = keep_only_result(docs.sparkSession, find_drops)
+    rows = docs.select(_version().alias("version"), F.struct("*").alias("row"))
+    joined = lookup(rows, drops.hint("shuffle_hash"), ["version"])
+    # Generating the single row stops Spark from rebuilding the text again for a later filter.
+    return joined.select(F.inline(F.array(using(_split(F.col("row.text")), _without_dropped))))
 
 
 def _new_terms(references: DataFrame) -> DataFrame:

@@ -78,6 +78,13 @@ def test_shards_double_as_frequent_keys_arrive_and_deletion_still_undoes_them(sp
     assert fingerprints_held(grown.delete(later)) == fingerprints_held(small) == 30
 
 
+def test_a_batch_is_deduplicated_against_the_index_and_itself_without_entering_it(spark):
+    rows = [(n, f"A footer that every page shows\nThe heading of chapter {n // 3}\npage {n}") for n in range(7)]
+    index = LineIndex.empty(spark).insert(documents(spark, rows[:2]))
+    assert tuples(index.deduplicate(documents(spark, rows[1:])), *RESULT) == without_repeated_lines(rows[1:], rows)
+    assert index.references.count() == 4
+
+
 def test_odd_rows_keep_their_columns_and_a_repeated_row_is_one_document(spark, odd_docs):
     twice = "The same row comes twice, word for word"
     more = documents(spark, [(7, f"{LONG_TEXT}\n{twice}"), (8, LONG_TEXT), (None, LONG_TEXT), (7, "other\ntext")])
