@@ -1,8 +1,10 @@
-"""Logistic regression on a bounded sample of sparse rows."""
+"""Logistic regression on a bounded sample of sparse rows, which lie in this process or in the cluster."""
 
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark import RDD
 
 NEWTON_STEPS = 25
 GRADIENT_STEPS = 30
@@ -25,8 +27,16 @@ class SparseRows(NamedTuple):
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
-    def transposed(self) -> Self:
-        return self._replace(rows=self.columns, columns=self.rows, shape=self.shape[::-1])
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.columns, self.values * row_weights[self.rows], self.shape[1])
+
+    def holders(self, row_weights: np.ndarray) -> np.ndarray:
+        """Per column, the summed weights of the rows that have an entry in it."""
+        return np.bincount(self.columns, row_weights[self.rows], self.shape[1])
+
+    def gram_times(self, row_weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """The matrix of the columns' weighted inner products, times ``vector``."""
+        return self.column_sums(row_weights * self.times(vector))
 
     def with_column(self, values: np.ndarray) -> Self:
         height, width = self.shape
@@ -45,39 +55,93 @@ class SparseRows(NamedTuple):
         return self._make([self.rows[values != 0], self.columns[values != 0], values[values != 0], self.shape])
 
 
+class SpreadRows(NamedTuple):
+    """What ``SparseRows`` does, for entries that stay in the cluster. Only sums per row or column leave it.
+
+    Each of the ``parts`` is the numbers of some rows and their ``SparseRows``. The matrix consists of the
+    rows that the mask ``chosen`` names, with each column times its one of the ``factors``.
+    """
+
+    parts: RDD
+    chosen: np.ndarray
+    factors: np.ndarray
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return int(self.chosen.sum()), len(self.factors)
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        scaled, height = weights * self.factors, len(self.chosen)
+        return self._sum(lambda numbers, part: np.bincount(numbers, part.times(scaled), height))[self.chosen]
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        padded = self._padded(row_weights)
+        return self.factors * self._sum(lambda numbers, part: part.column_sums(padded[numbers]))
+
+    def holders(self, row_weights: np.ndarray) -> np.ndarray:
+        padded = self._padded(row_weights)
+        return (self.factors != 0) * self._sum(lambda numbers, part: part.holders(padded[numbers]))
+
+    def gram_times(self, row_weights: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        padded, scaled = self._padded(row_weights), vector * self.factors
+        return self.factors * self._sum(lambda numbers, part: part.gram_times(padded[numbers], scaled))
+
+    def with_column(self, values: np.ndarray) -> Self:
+        padded = self._padded(values)
+        parts = self.parts.map(lambda pair: (pair[0], pair[1].with_column(padded[pair[0]])))
+        return self._replace(parts=parts, factors=np.append(self.factors, 1.0))
+
+    def where(self, chosen: np.ndarray) -> Self:
+        return self._replace(chosen=self._padded(chosen))
+
+    def scaled(self, factors: np.ndarray) -> Self:
+        return self._replace(factors=self.factors * factors)
+
+    def _padded(self, values: np.ndarray) -> np.ndarray:
+        """The values of the chosen rows, with zeros for the others."""
+        padded = np.zeros(len(self.chosen), values.dtype)
+        padded[self.chosen] = values
+        return padded
+
+    def _sum(self, compute: Callable[[np.ndarray, SparseRows], np.ndarray]) -> np.ndarray:
+        return self.parts.map(lambda pair: compute(*pair)).reduce(np.add)
+
+
+Rows = SparseRows | SpreadRows
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
 
-def fit_logistic(inputs: SparseRows, target: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def fit_logistic(inputs: Rows, target: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """The weights that minimise the log loss plus ``ridge / 2`` times their squares, by truncated Newton steps."""
-    weights, backwards = np.zeros(inputs.shape[1]), inputs.transposed()
+    margins, weights = map(np.zeros, inputs.shape)
 
-    def loss(candidate: np.ndarray) -> float:
-        margins = inputs.times(candidate)
+    def loss(candidate: np.ndarray, margins: np.ndarray) -> float:
         return np.logaddexp(0.0, margins).sum() - (margins * target).sum() + ridge / 2 * candidate @ candidate
 
     for _ in range(NEWTON_STEPS):
-        fitted = sigmoid(inputs.times(weights))
-        gradient = backwards.times(fitted - target) + ridge * weights
+        fitted = sigmoid(margins)
+        gradient = inputs.column_sums(fitted - target) + ridge * weights
         step = _newton_step(inputs, fitted * (1 - fitted), ridge, gradient)
         if gradient @ step < 1e-4:
             break
-        before = loss(weights)
-        while loss(weights - step) > before:
-            step /= 2
-        weights = weights - step
+        before, shift = loss(weights, margins), inputs.times(step)
+        while loss(weights - step, margins - shift) > before:
+            step, shift = step / 2, shift / 2
+        weights, margins = weights - step, margins - shift
     return weights
 
 
-def _newton_step(inputs: SparseRows, curvature: np.ndarray, ridge: float, gradient: np.ndarray) -> np.ndarray:
+def _newton_step(inputs: Rows, curvature: np.ndarray, ridge: float, gradient: np.ndarray) -> np.ndarray:
     """By conjugate gradients, a vector that the Hessian takes to within a tenth of ``gradient``."""
     solution, residual, direction = np.zeros_like(gradient), gradient, gradient
     for _ in range(GRADIENT_STEPS):
         error = residual @ residual
         if error <= 0.01 * (gradient @ gradient):
             break
-        image = inputs.transposed().times(curvature * inputs.times(direction)) + ridge * direction
+        image = inputs.gram_times(curvature, direction) + ridge * direction
         length = error / (direction @ image)
         solution, residual = solution + length * direction, residual - length * image
         direction = residual + residual @ residual / error * direction

@@ -5,19 +5,23 @@ own. In training those probabilities come from models that did not see the docum
 ones would be too good, and later links would learn to trust them too much.
 """
 
+import pickle
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.corpus import labelled_sample
-from hearthline.llm.logistic import SparseRows, fit_logistic, sigmoid
+from hearthline.llm.logistic import Rows, SparseRows, SpreadRows, fit_logistic, sigmoid
 from hearthline.llm.words import as_lists, letter_words, text_pieces, with_text_columns
+from hearthline.sources.scratch import materialize, scratch_scope
 
 # Words that tell which kind of abuse a document holds once it is known to be toxic. They only
 # divide the labels. What predicts each kind is learned.
@@ -40,6 +44,9 @@ CHAIN_SCALE = 3.0
 # Term counts are divided by the square root of this plus the number of words.
 LENGTH_PRIOR = 100
 
+# The most pairs of a term and a text that are collected for the fit. More than that stay in the cluster.
+COLLECTED_COUNTS = 2_000_000
+
 
 class ToxicityChain(NamedTuple):
     """``weights[i]`` has a weight for each term, then the intercept, then one for each category before the i-th."""
@@ -65,32 +72,35 @@ def train_toxicity_chain(
 
 
 def fit_chain(
-    sample: DataFrame, categories: Sequence[str], max_terms: int = 8192, max_counts: int = 2_000_000, folds: int = 4
+    sample: DataFrame, categories: Sequence[str], collected_counts: int = COLLECTED_COUNTS, folds: int = 4
 ) -> ToxicityChain:
-    """Fit a chain to a bounded ``sample`` with ``text`` and a 0/1 column per category.
+    """Fit a chain to all telling terms of a bounded ``sample`` with ``text`` and a 0/1 column per category.
+
+    Rows with a null mark are ignored. Copies of a text count once, with their highest marks, so they neither
+    make its ordinary words look telling nor vouch for each other across folds.
 
-    Spark counts all terms, and only the counts of the most telling leave the cluster: of at most ``max_terms``
-    terms, and at most ``max_counts`` pairs of a term and a document.
-    Folds follow a hash of the text, so copies cannot vouch for each other. Rows with a null mark are ignored.
+    Up to ``collected_counts`` pairs of a term and a text are collected. If there are more, Spark sums
+    the gradients instead, which is slower and fits the same model.
     """
-    marks = F.array(*(F.col(category).cast("double") for category in categories)).alias("marks")
-    rows = sample.dropna(subset=list(categories)).select("text", F.xxhash64("text").alias("hash"), marks)
-    terms = _telling_terms(rows, len(categories), max_terms, max_counts)
-    described = with_text_columns(rows, partial(_as_lists, terms=terms), {"at": "array<int>", "value": "array<double>"})
-    table = described.drop("text").toArrow().sort_by("hash")
-    at, value, targets = (pc.list_flatten(table[name]).to_numpy() for name in ("at", "value", "marks"))
-    inputs = SparseRows(pc.list_parent_indices(table["at"]).to_numpy(), at, value, (len(table), len(terms)))
-    fold = table["hash"].to_numpy() % folds
-
-    inputs, weights = inputs.with_column(np.ones(len(table))), []
-    for target in targets.reshape(-1, len(categories)).T:
-        weights.append(_fit_link(inputs, target, len(terms)))
-        if len(weights) < len(categories):
-            inputs = inputs.with_column(out_of_fold(inputs, target, fold, len(terms)))
+    marks = F.array(*(F.max(F.col(category).cast("double")) for category in categories)).alias("marks")
+    distinct = sample.dropna(subset=list(categories)).groupBy("text").agg(marks)
+    with scratch_scope(sample.sparkSession):
+        rows = materialize(distinct.withColumns({"hash": F.xxhash64("text"), "id": F.monotonically_increasing_id()}))
+        terms, n_counts = _telling_terms(rows, len(categories))
+        table = rows.drop("text").toArrow().sort_by("hash")
+        targets = pc.list_flatten(table["marks"]).to_numpy().reshape(-1, len(categories)).T
+        fold = table["hash"].to_numpy() % folds
+
+        with _term_counts(rows, table["id"].combine_chunks(), terms, collect=n_counts <= collected_counts) as counts:
+            inputs, weights = counts.with_column(np.ones(len(table))), []
+            for target in targets:
+                weights.append(_fit_link(inputs, target, len(terms)))
+                if len(weights) < len(categories):
+                    inputs = inputs.with_column(out_of_fold(inputs, target, fold, len(terms)))
     return ToxicityChain(tuple(categories), terms, tuple(weights))
 
 
-def out_of_fold(inputs: SparseRows, target: np.ndarray, fold: np.ndarray, n_terms: int) -> np.ndarray:
+def out_of_fold(inputs: Rows, target: np.ndarray, fold: np.ndarray, n_terms: int) -> np.ndarray:
     """Each row's probability by a model that was fitted on the other folds."""
     probabilities = np.empty(len(target))
     for unseen in (fold == number for number in np.unique(fold)):
@@ -130,19 +140,20 @@ def _is_telling(hits, holders, rate: float):
     return (_excess(hits, holders, rate) >= MIN_EXCESS) & (_odds_ratio(hits, holders, rate) >= MIN_ODDS_RATIO)
 
 
-def _fit_link(inputs: SparseRows, target: np.ndarray, n_terms: int) -> np.ndarray:
+def _fit_link(inputs: Rows, target: np.ndarray, n_terms: int) -> np.ndarray:
     """Fit on the terms that are telling among these very rows, so that the choice does not leak other folds' marks.
 
     Terms are scaled by their log odds ratio (Wang and Manning), so the ridge spares rare but reliable ones.
     """
-    holders, hits = (np.bincount(inputs.columns, marks, inputs.shape[1]) for marks in (None, target[inputs.rows]))
+    holders, hits = inputs.holders(np.ones(len(target))), inputs.holders(target)
     rate = (target.sum() + 0.5) / (len(target) + 1)
     scale = np.log(_odds_ratio(hits, holders, rate)) * _is_telling(hits, holders, rate)
     scale[n_terms:] = CHAIN_SCALE
     return scale * fit_logistic(inputs.scaled(scale), target)
 
 
-def _telling_terms(rows: DataFrame, n_categories: int, max_terms: int, max_counts: int) -> pa.Array:
+def _telling_terms(rows: DataFrame, n_categories: int) -> tuple[pa.Array, int]:
+    """Every term that tells some category, and the number of pairs of such a term and a text that holds it."""
     numbers = range(n_categories)
     rates = rows.agg(*(F.expr(f"(count_if(marks[{n}] = 1) + 0.5D) / (count(*) + 1)") for n in numbers)).first()
     sums = ["holders", *(f"hits_{number}" for number in numbers)]
@@ -150,9 +161,34 @@ def _telling_terms(rows: DataFrame, n_categories: int, max_terms: int, max_count
     counts = rows.mapInArrow(partial(_count_holders, names=sums), columns)
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
     evidence = [(F.col(f"hits_{number}"), F.col("holders"), rates[number]) for number in numbers]
-    excess = F.array_max(F.array(*(F.when(_is_telling(*figures), _excess(*figures)) for figures in evidence)))
-    best = totals.where(excess.isNotNull()).orderBy(excess.desc(), "term").limit(max_terms).toArrow()
-    return best["term"].combine_chunks().filter(best["holders"].to_numpy().cumsum() <= max_counts)
+    tells_any = F.array_contains(F.array(*(_is_telling(*figures) for figures in evidence)), True)
+    telling = totals.where(tells_any).select("term", "holders").toArrow().sort_by("term")
+    return telling["term"].combine_chunks(), int(telling["holders"].to_numpy().sum())
+
+
+@contextmanager
+def _term_counts(rows: DataFrame, ids: pa.Array, terms: pa.Array, collect: bool) -> Iterator[Rows]:
+    """The features of the rows in the order of ``ids``: collected, or kept on the executors' disks for the block."""
+    if collect:
+        columns = {"at": "array<int>", "value": "array<double>"}
+        table = with_text_columns(rows, partial(_as_lists, terms=terms), columns).select("id", *columns).toArrow()
+        table = table.take(pc.index_in(ids, table["id"]))
+        at, value = (pc.list_flatten(table[name]).to_numpy() for name in columns)
+        yield SparseRows(pc.list_parent_indices(table["at"]).to_numpy(), at, value, (len(ids), len(terms)))
+        return
+    packed = rows.mapInArrow(partial(_packed_parts, ids=ids, terms=terms), "part binary")
+    parts = packed.rdd.map(lambda row: pickle.loads(row.part)).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield SpreadRows(parts.mapValues(lambda part: SparseRows(*part)), np.ones(len(ids), bool), np.ones(len(terms)))
+    finally:
+        parts.unpersist()
+
+
+def _packed_parts(batches: Iterator[pa.RecordBatch], ids: pa.Array, terms: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Per piece, its row numbers and features. They are plain tuples, as workers need not have this package."""
+    for piece in text_pieces(batches):
+        part = pc.index_in(piece["id"], ids).to_numpy(), tuple(_features(piece["text"], terms))
+        yield pa.record_batch([[pickle.dumps(part)]], names=["part"])
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:

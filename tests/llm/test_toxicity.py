@@ -1,6 +1,7 @@
 """The classifier chain. The abusive texts are made up for the tests."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hearthline.llm.queries import toxicity_scores
 from hearthline.llm.toxicity import fit_chain, out_of_fold, score_toxicity, train_toxicity_chain
 from tests.builders import frame
 from tests.helpers import as_frame, tuples
-from tests.llm.samples import documents, prose
+from tests.llm.samples import documents, edited, prose
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -53,6 +54,42 @@ def test_a_later_category_learns_from_the_probability_of_an_earlier_one(spark):
     assert calm == pytest.approx((0, 1), abs=0.1) and angry == pytest.approx((1, 0), abs=0.1)
 
 
+@pytest.mark.parametrize("edits", [0, 3], ids=["copies", "near copies"])
+def test_one_toxic_text_in_a_third_of_the_rows_does_not_crowd_out_abusive_words(spark, edits):
+    # A made-up rant of random letters, with about 9,000 words and stems.
+    random, insults = Random(5), {0: " you idiot", 1: " you moron"}
+    words = ["".join(random.choices(ascii_lowercase, k=8)) for _ in range(3000)]
+    rows = [(n, prose(random, 20) + insults.get(n % 10, "")) for n in range(250)]
+    rows += [(n, edited(random, " ".join(words), edits)) for n in range(250, 350)]
+    labels = frame(spark, LABELS, [(n, int(n >= 250 or n % 10 in insults)) for n in range(50, 350)])
+    chain = train_toxicity_chain(documents(spark, rows), labels)
+    unseen = tuples(score_toxicity(documents(spark, rows[:50]), chain), "doc_id", "p_toxic")
+    assert [n for n, probability in unseen if probability > 0.5] == [n for n in range(50) if n % 10 in insults]
+    terms = set(chain.terms.to_pylist())
+    assert {"idiot", "moron"} <= terms and len(terms.intersection(words)) == (len(words) if edits else 0)
+
+
+def test_copies_of_a_text_count_once_with_their_highest_mark(spark):
+    random = Random(6)
+    rows = [(prose(random, 20) + " grrr" * (n % 10 == 0), n % 10 == 0) for n in range(200)]
+    samples = rows, rows + [rows[0]] * 100 + [(rows[10][0], False)]
+    plain, copied = (fit_chain(frame(spark, "text string, rude boolean", sample), ["rude"]) for sample in samples)
+    assert copied.terms == plain.terms
+    np.testing.assert_array_equal(copied.weights, plain.weights)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_counts_too_many_to_collect_are_summed_by_spark_to_the_same_chain(spark):
+    random = Random(7)
+    marks = [(n % 10 == 0, n % 10 < 2) for n in range(200)]
+    rows = [(prose(random, 20) + " grrr" * rude + " pfff" * cross, rude, cross) for rude, cross in marks]
+    sample = frame(spark, "text string, rude boolean, cross boolean", [*rows, (None, False, False)])
+    collected = fit_chain(sample, ["rude", "cross"], folds=2)
+    summed = fit_chain(sample, ["rude", "cross"], 0, folds=2)
+    assert summed.terms == collected.terms and "pfff" in summed.terms.to_pylist()
+    np.testing.assert_allclose(np.concatenate(summed.weights), np.concatenate(collected.weights), atol=1e-6)
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_root):
     folder = data_root / "sf0.1"
     scores = as_frame(toxicity_scores(spark, str(folder)))
