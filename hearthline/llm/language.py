@@ -2,7 +2,7 @@
 
 A word that any language knows is scored by its log frequency in each language. Any other word is
 scored by the mean over its longest known n-grams. A language that lacks the word or n-gram gets a
-fixed low frequency. A text's score is the mean over its words, which are its lower-cased runs of letters.
+frequency below all counted ones. A text's score is the mean over its words, which are its lower-cased runs of letters.
 """
 
 from collections.abc import Iterator
@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.corpus import keep_only_result
@@ -25,13 +25,14 @@ from hearthline.llm.words import (
     with_text_columns,
 )
 from hearthline.operators.keys import lookup
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 
-# The relative frequency that a language needs for a word or n-gram to be known, and that it gets otherwise.
-MIN_FREQUENCY, UNSEEN_FREQUENCY = 1e-6, 1e-7
+# What a language has not seen gets this relative frequency or, if that is lower, that of this count in the
+# largest language. So a single sighting speaks for its language, however large the corpus is.
+UNSEEN_FREQUENCY, UNSEEN_COUNT = 1e-7, 0.1
 
 # Gains are whole numbers, this many to a nat. Their sums are then exact, so ties do not depend on the plan.
 GAIN_UNITS = 2**24
@@ -40,6 +41,9 @@ GAIN_UNITS = 2**24
 BROADCAST_BYTES = 48 * 2**20
 ENTRY_BYTES = 24
 
+# Of a larger model the commonest words are broadcast, up to this share of those bytes. All others are joined.
+COMMON_WORDS_SHARE = 0.25
+
 COUNT_COLUMNS = "lang string, feature string, n bigint"
 RESULT_COLUMNS = {"lang_pred": "string", "score": "double"}
 
@@ -59,8 +63,7 @@ class LanguageModel(NamedTuple):
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Count the words and n-grams of all documents whose ``lang`` is not null. The model lies in scratch space."""
     entries = keep_only_result(docs.sparkSession, lambda: _known_features(docs.select("lang", "text").dropna()))
-    size = F.sum(F.octet_length("feature") + F.octet_length("lang") + ENTRY_BYTES)
-    sizes = dict(entries.groupBy("lang").agg(size).collect())
+    sizes = _bytes_by(entries, "lang")
     return LanguageModel(sorted(sizes), entries, sum(sizes.values()))
 
 
@@ -73,19 +76,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_bytes: i
     A model of up to ``broadcast_bytes`` is sent to every task. A larger one is joined, with the same results.
     """
     if model.n_bytes > broadcast_bytes:
-        return _identify_by_joins(docs, model)
+        return _identify_by_joins(docs, model, int(broadcast_bytes * COMMON_WORDS_SHARE))
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, _level_tables(model)))
     return with_text_columns(docs, lambda texts: _identify(texts, *shared.value), RESULT_COLUMNS)
 
 
+def _bytes_by(entries: DataFrame, column: str) -> dict:
+    size = F.sum(F.octet_length("feature") + F.octet_length("lang") + ENTRY_BYTES)
+    return dict(entries.groupBy(column).agg(size).collect())
+
+
 def _known_features(labelled: DataFrame) -> DataFrame:
     words = _summed(labelled.mapInArrow(_count_words, COUNT_COLUMNS))
     ngrams = _summed(words.mapInArrow(_count_ngrams, f"{COUNT_COLUMNS}, level bigint"))
     counts = words.withColumn("level", F.lit(0)).unionByName(ngrams)
-    totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")))
+    unseen = F.least(F.lit(UNSEEN_FREQUENCY), UNSEEN_COUNT / F.max("total").over(Window.partitionBy("level")))
+    totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")).withColumn("unseen", unseen))
     shares = lookup(counts, totals, ["lang", "level"], "inner").withColumn("share", F.col("n") / F.col("total"))
-    gain = F.rint(F.log(F.col("share") / UNSEEN_FREQUENCY) * GAIN_UNITS).cast("bigint")
-    return shares.where(F.col("share") >= MIN_FREQUENCY).select("level", "feature", "lang", gain.alias("gain"))
+    gain = F.rint(F.log(F.col("share") / F.col("unseen")) * GAIN_UNITS).cast("bigint")
+    return shares.select("level", "feature", "lang", gain.alias("gain"))
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -112,14 +121,25 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from counts.append_column("level", pa.repeat(level, len(counts))).to_batches()
 
 
-def _identify_by_joins(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    verdicts = keep_only_result(docs.sparkSession, lambda: _text_verdicts(docs, model))
+def _identify_by_joins(docs: DataFrame, model: LanguageModel, common_bytes: int) -> DataFrame:
+    verdicts = keep_only_result(docs.sparkSession, lambda: _text_verdicts(docs, model, common_bytes))
     rows = docs.drop(*RESULT_COLUMNS).select(identity("text").alias("text_id"), F.struct("*").alias("row"))
     language = F.coalesce("lang_pred", F.lit(UNDETERMINED)).alias("lang_pred")
     return lookup(rows, verdicts, ["text_id"]).select("row.*", language, F.zeroifnull("score").alias("score"))
 
 
-def _text_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def _common_words(model: LanguageModel, max_bytes: int) -> pa.Table:
+    """The level table of the most frequent words that fit into ``max_bytes``, each with all languages that know it."""
+    band = F.floor(F.max("gain").over(Window.partitionBy("feature")) / GAIN_UNITS)
+    with scratch_scope(model.entries.sparkSession):
+        words = materialize(model.entries.where("level = 0").withColumn("band", band))
+        sizes = _bytes_by(words, "band")
+        fitting = [low for low in sizes if sum(sizes[other] for other in sizes if other >= low) <= max_bytes]
+        return _level_tables(model._replace(entries=words.where(F.col("band").isin(fitting))))[0]
+
+
+def _text_verdicts(docs: DataFrame, model: LanguageModel, common_bytes: int) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast((len(model.languages), [_common_words(model, common_bytes)]))
     best = F.expr("array_min(transform(gains, total -> named_struct('loss', -total.gain, 'lang', total.lang)))")
 
     def odds(gain: Column) -> Column:
@@ -128,8 +148,10 @@ def _text_verdicts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unlisted = (len(model.languages) - F.size("gains")) * odds(F.lit(0))
     score = 1 / F.aggregate(F.sort_array("gains"), unlisted, lambda so_far, total: so_far + odds(total["gain"]))
     language = F.coalesce("best.lang", F.lit(model.languages[0]))
-    texts = text_gains(docs, model.entries, LONGEST_NGRAM).withColumn("best", best)
-    return texts.select("text_id", language.alias("lang_pred"), score.alias("score"))
+    texts = text_gains(
+        docs, model.entries, LONGEST_NGRAM, model.languages, lambda words: _word_gains(words, *shared.value)
+    )
+    return texts.withColumn("best", best).select("text_id", language.alias("lang_pred"), score.alias("score"))
 
 
 def _level_tables(model: LanguageModel) -> list[pa.Table]:
@@ -139,7 +161,8 @@ def _level_tables(model: LanguageModel) -> list[pa.Table]:
 
     def table(level: int) -> pa.Table:
         grouped = entries.filter(pc.field("level") == level).group_by("feature", use_threads=False)
-        listed = grouped.aggregate([("number", "list"), ("gain", "list")])
+        # The chunks are slices of one buffer, which would be pickled whole for each of them.
+        listed = grouped.aggregate([("number", "list"), ("gain", "list")]).combine_chunks()
         return listed.rename_columns({"number_list": "languages", "gain_list": "gains"})
 
     return [table(level) for level in range(LONGEST_NGRAM + 1)]

@@ -1,10 +1,11 @@
 """Word-first backoff by joins, for a language model that is too large to broadcast.
 
-Each distinct text is split once and each distinct word is scored once. Texts and words travel as
-128-bit hashes, so a very long one is not repeated beside each of its parts. Frequent words and
-n-grams are salted.
+Common words are summed where their text lies, so only the other words are shuffled. Each distinct
+unknown word is scored once. Texts and unknown words travel as 128-bit hashes, so a very long one
+is not repeated beside each of its parts. Frequent words and n-grams are salted.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 import numpy as np
@@ -16,7 +17,14 @@ from hearthline.llm.words import as_lists, character_ngrams, has_letter, letter_
 from hearthline.operators.keys import absent_from, first_per_key, lookup, salted_lookup
 from hearthline.sources.scratch import materialize
 
-BAG_COLUMNS = {"bag": "array<struct<word: string, uses: bigint>>", "n_words": "bigint", "has_letter": "boolean"}
+BAG_COLUMNS = {
+    "common": "array<struct<lang: string, gain: bigint>>",
+    "bag": "array<struct<word: string, uses: bigint>>",
+    "n_words": "bigint",
+    "has_letter": "boolean",
+}
+
+WordGains = Callable[[pa.Array], np.ndarray]
 
 
 def identity(column: str) -> Column:
@@ -24,28 +32,42 @@ def identity(column: str) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(column, F.lit("")), 256), 1, 32))
 
 
-def text_gains(docs: DataFrame, entries: DataFrame, longest_ngram: int) -> DataFrame:
+def text_gains(
+    docs: DataFrame, entries: DataFrame, longest_ngram: int, languages: list[str], common_gains: WordGains
+) -> DataFrame:
     """For each distinct text with a letter: its ``text_id``, ``n_words``, and ``gains`` summed over its words.
 
     ``gains`` lists the ``lang`` and ``gain`` of the languages that know anything of the text; null if none does.
+    ``common_gains`` gives words a row with their gain in each of the ``languages``, or zeros to have them joined.
     """
-    texts = first_per_key(docs.select(identity("text").alias("text_id"), "text"), ["text_id"], [F.length("text")])
-    bags = materialize(with_text_columns(texts, _bags, BAG_COLUMNS).where("has_letter").drop("text"))
-    uses = bags.select("text_id", F.inline("bag")).withColumn("word_id", identity("word"))
-    words = _word_gains(uses.select("word_id", "word").distinct(), entries, longest_ngram)
-    scored = salted_lookup(uses.drop("word"), words, ["word_id"], "text_id", "inner")
-    return lookup(bags.select("text_id", "n_words"), _add_up(scored, "text_id").drop("known"), ["text_id"])
+    texts = docs.select(identity("text").alias("text_id"), "text")
+    split = with_text_columns(texts, partial(_bags, languages=languages, common_gains=common_gains), BAG_COLUMNS)
+    bags = materialize(first_per_key(split.where("has_letter").drop("text"), ["text_id"], ["n_words"]))
+
+    words = entries.where("level = 0").selectExpr("feature AS word", "lang", "gain")
+    joined = salted_lookup(bags.select("text_id", F.inline("bag")), words, ["word"], "text_id", "left")
+    uses = materialize(joined.withColumn("word", F.expr("IF(lang IS NULL, word, NULL)")))
+    unknown = uses.where("lang IS NULL").select("text_id", "uses", "word", identity("word").alias("word_id"))
+    guesses = _word_gains(unknown.select("word_id", "word").distinct(), entries, longest_ngram)
+    guessed = salted_lookup(unknown.drop("word"), guesses, ["word_id"], "text_id", "inner")
+
+    parts = [
+        bags.select("text_id", F.lit(1).alias("uses"), F.inline("common")),
+        uses.where("lang IS NOT NULL").drop("word"),
+        guessed.select("text_id", "uses", F.inline("gains")),
+    ]
+    sums = reduce(DataFrame.unionByName, parts).groupBy("text_id", "lang").agg(F.expr("sum(uses * gain) AS gain"))
+    return lookup(bags.select("text_id", "n_words"), sums.groupBy("text_id").agg(_listed_gains()), ["text_id"])
 
 
 def _word_gains(unscored: DataFrame, entries: DataFrame, longest_ngram: int) -> DataFrame:
-    """Each word's mean ``gains`` at the first level that knows anything of it."""
+    """Each word's mean ``gains`` at the first level of n-grams that knows anything of it."""
     mean = "transform(gains, total -> named_struct('lang', total.lang, 'gain', bigint(rint(total.gain / known))))"
     levels = []
-    for level in range(longest_ngram + 1):
+    for level in range(1, longest_ngram + 1):
         unscored = materialize(unscored)
         ngrams = map_pieces("word", partial(_ngram_lists, width=longest_ngram + 1 - level), "array<string>")
-        features = unscored.select("word_id", (F.explode(ngrams) if level else F.col("word")).alias("feature"))
-        uses = materialize(features.groupBy("word_id", "feature").agg(F.count("*").alias("uses")))
+        uses = materialize(unscored.select("word_id", F.explode(ngrams).alias("feature"), F.lit(1).alias("uses")))
         known = entries.where(F.col("level") == level).groupBy("feature").agg(_listed_gains())
         totals = _add_up(salted_lookup(uses, known, ["feature"], "word_id", "inner"), "word_id")
         levels.append(materialize(totals.selectExpr("word_id", f"{mean} AS gains")))
@@ -67,12 +89,19 @@ def _listed_gains() -> Column:
     return F.collect_list(F.struct("lang", "gain")).alias("gains")
 
 
-def _bags(texts: pa.Array) -> list:
+def _bags(texts: pa.Array, languages: list[str], common_gains: WordGains) -> list:
     words = letter_words(texts)
-    pairs, uses = np.unique(words.owners << 32 | words.codes, return_counts=True)
+    owners, gains = words.owners, common_gains(words.vocabulary)
+    sums = np.array([np.bincount(owners, gain[words.codes], len(texts)) for gain in gains.T], np.int64).T
+    rows, numbers = np.nonzero(sums)
+    totals = pa.StructArray.from_arrays([pa.array(languages).take(numbers), sums[rows, numbers]], ["lang", "gain"])
+    common = as_lists(np.searchsorted(rows, np.arange(len(texts) + 1)), totals)
+
+    left = ~gains.any(axis=1)[words.codes]
+    pairs, uses = np.unique(owners[left] << 32 | words.codes[left], return_counts=True)
     items = pa.StructArray.from_arrays([words.vocabulary.take(pairs & 0xFFFFFFFF), uses], names=["word", "uses"])
     offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return [as_lists(offsets, items), np.diff(words.offsets), has_letter(texts)]
+    return [common, as_lists(offsets, items), np.diff(words.offsets), has_letter(texts)]
 
 
 def _ngram_lists(words: pa.Array, width: int) -> pa.Array:
