@@ -11,8 +11,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.llm import byte_bpe, fingerprints
+from hearthline.llm import byte_bpe, fingerprints, word_bpe
 from hearthline.llm.corpus import held_out, read_documents, read_table
+from hearthline.llm.fill_in_middle import fill_in_middle, restore
 from hearthline.llm.language import identify_languages, train_language_model
 from hearthline.llm.line_dedup import drop_repeated_lines
 from hearthline.llm.max_score import quantise, top_k
@@ -106,3 +107,28 @@ def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 100, the ten others with the highest quantised inner product."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantise(F.col("embedding")).alias("weights"))
     return top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: the number of its word-level tokens, and digests of their ids and of what they decode to."""
+    vocabulary = word_bpe.read_vocabulary(spark, tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return word_bpe.encode(read_documents(spark, data_dir), vocabulary, ["token_ids", "decoded"]).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(array_join(token_ids::array<string>, ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how it is cut for infilling, and digests of the example and of the text restored from that."""
+    examples = fill_in_middle(read_documents(spark, data_dir))
+    return examples.withColumn("restored", restore(F.col("output"), F.col("form"))).selectExpr(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        "sha2(output, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )

@@ -24,7 +24,7 @@ ODD_ROWS = [
 
 CLASHING_NAMES = """score lang_pred token_ids n_lines n_dropped n_tokens p_toxic row version lines dropped key shard
     block epoch weight count tile label digest bands sketch root node hash terms quality toxic kept _salt _place
-    _twin_doc_id start position guest""".split()
+    _twin_doc_id start position guest n form output prefix_chars decoded depth turn_key slab path place""".split()
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
