@@ -56,3 +56,22 @@ def top_k(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
         scored = sorted((-sum(query[t] * weights.get(t, 0) for t in query), vec_id) for vec_id, weights in others)
         results += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(scored[:k], 1)]
     return sorted(results)
+
+
+def trie_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    """The columns of a trie's nodes and the ids that end at each, for conversations of (role, text) turns."""
+    members, children = defaultdict(list), defaultdict(list)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    for path in filter(None, members):
+        children[path[:-1]].append(path)
+    leaves, saved, nodes = {}, {}, []
+    for path in sorted(members, key=len, reverse=True):
+        ids, below = members[path], children[path]
+        leaves[path] = sum(leaves[child] for child in below) or 1
+        saved[path] = sum(saved[child] for child in below) + (len(ids) - 1) * len(path[-1][1] if path else "")
+        parent = members[path[:-1]][0] if path else None
+        ends = [conv_id for conv_id in ids if len(conversations[conv_id]) == len(path)]
+        nodes.append((ids[0], len(path), parent, len(ids), len(below), leaves[path], saved[path], ends))
+    return sorted(nodes)
