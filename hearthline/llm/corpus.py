@@ -14,6 +14,9 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The most narrow rows of which one task is asked to build a hash table.
+HASHED_ROWS = 500_000
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -45,6 +48,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     return materialize(first_per_key(texts, ["doc_id"], ["text"]))
 
 
+def hashed_if_small(table: DataFrame, max_rows: int = HASHED_ROWS) -> DataFrame:
+    """Mark a written table with unique keys to be joined by hashing, which spares the other side's texts a sort.
+
+    A hash table cannot spill, so this is done only if a task's share is small. Otherwise Spark sorts and merges.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash") if table.count() <= max_rows * partitions else table
+
+
 def keep_only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Run a job of many steps and return its rows from scratch space, releasing all else that it wrote.
 

@@ -6,29 +6,23 @@ frequency below all counted ones. A text's score is the mean over its words, whi
 """
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.corpus import keep_only_result
-from hearthline.llm.language_joins import identity, text_gains
-from hearthline.llm.words import (
-    character_ngrams,
-    has_letter,
-    letter_words,
-    piece_slices,
-    text_pieces,
-    with_text_columns,
-)
+from hearthline.functions.text import text_array
+from hearthline.llm.corpus import hashed_if_small, keep_only_result
+from hearthline.llm.language_gains import LONGEST_NGRAM, text_gains
+from hearthline.llm.words import character_ngrams, letter_words, piece_slices, text_pieces
 from hearthline.operators.keys import lookup
-from hearthline.sources.scratch import materialize, scratch_scope
+from hearthline.sources.scratch import materialize
 
 UNDETERMINED = "und"
-LONGEST_NGRAM = 4
 
 # What a language has not seen gets this relative frequency or, if that is lower, that of this count in the
 # largest language. So a single sighting speaks for its language, however large the corpus is.
@@ -37,77 +31,90 @@ UNSEEN_FREQUENCY, UNSEEN_COUNT = 1e-7, 0.1
 # Gains are whole numbers, this many to a nat. Their sums are then exact, so ties do not depend on the plan.
 GAIN_UNITS = 2**24
 
-# The largest model that is broadcast, and what an entry counts besides its feature and language.
-BROADCAST_BYTES = 48 * 2**20
-ENTRY_BYTES = 24
+# So many bytes of the commonest words are sent to every task, and as many of the commonest n-grams.
+COMMON_BYTES = 4 * 2**20
 
-# Of a larger model the commonest words are broadcast, up to this share of those bytes. All others are joined.
-COMMON_WORDS_SHARE = 0.25
-
-COUNT_COLUMNS = "lang string, feature string, n bigint"
-RESULT_COLUMNS = {"lang_pred": "string", "score": "double"}
+COUNT_COLUMNS = "lang int, feature string, n bigint, level bigint"
 
 
 class LanguageModel(NamedTuple):
-    """The languages in alphabetical order, and the ``entries`` of all that they know, which take ``n_bytes``.
+    """The languages in alphabetical order, and the ``entries`` of all that any of them knows.
 
-    An entry has a ``feature``, a ``lang``, and its ``gain`` there: its log frequency above that of something
-    unseen. Its ``level`` is 0 for a word, 1 for the longest n-grams, and rises as they get shorter.
+    An entry has a ``feature``, its count ``n``, and ``gains``: per language, its log frequency above that of
+    something unseen. Its ``level`` is 0 for a word, 1 for the longest n-grams, and rises as they get shorter.
     """
 
     languages: list[str]
     entries: DataFrame
-    n_bytes: int
 
 
 def train_language_model(docs: DataFrame) -> LanguageModel:
-    """Count the words and n-grams of all documents whose ``lang`` is not null. The model lies in scratch space."""
-    entries = keep_only_result(docs.sparkSession, lambda: _known_features(docs.select("lang", "text").dropna()))
-    sizes = _bytes_by(entries, "lang")
-    return LanguageModel(sorted(sizes), entries, sum(sizes.values()))
+    """Count the words and n-grams of all documents whose ``lang`` is not null. The model lies in scratch space.
 
+    Repeated rows count as often as they occur. A language whose texts have no word is not learned.
+    """
+    labels = sorted(lang for (lang,) in docs.select("lang").dropna().distinct().collect())
+    number = (F.array_position(text_array(labels), F.col("lang")) - 1).cast("int")
+    labelled = docs.dropna(subset=["lang", "text"]).select(number.alias("lang"), "text")
+    counted = keep_only_result(docs.sparkSession, partial(_count_features, labelled, len(labels)))
 
-def identify_languages(docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Add ``lang_pred`` and ``score``: the likeliest language, and its probability for the text's average word.
+    by_language = counted.select("level", F.posexplode("counts")).groupBy("level", "pos").sum("col")
+    totals = np.zeros((LONGEST_NGRAM + 1, len(labels)))
+    for level, lang, total in by_language.collect():
+        totals[level, lang] = total
+    unseen = np.minimum(UNSEEN_FREQUENCY, UNSEEN_COUNT / totals.max(axis=1, initial=1))
 
-    Ties go to the first language in alphabetical order, and so does a text of which nothing is known, with
-    score 0. A null text, a text without a letter, and any text if no language was learned, is ``und`` with score 0.
+    def gain(lang: int) -> str:
+        unseen_counts = ", ".join(f"{count}D" for count in totals[:, lang] * unseen)
+        odds = f"try_divide(counts[{lang}], array({unseen_counts})[int(level)])"
+        return f"bigint(zeroifnull(rint(ln({odds}) * {GAIN_UNITS})))"
 
-    A model of up to ``broadcast_bytes`` is sent to every task. A larger one is joined, with the same results.
-    """
-    if model.n_bytes > broadcast_bytes:
-        return _identify_by_joins(docs, model, int(broadcast_bytes * COMMON_WORDS_SHARE))
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, _level_tables(model)))
-    return with_text_columns(docs, lambda texts: _identify(texts, *shared.value), RESULT_COLUMNS)
+    learned = np.flatnonzero(totals[0])
+    figures = ["aggregate(counts, 0L, (a, b) -> a + b) AS n", f"array({', '.join(map(gain, learned))}) AS gains"]
+    return LanguageModel([labels[lang] for lang in learned], counted.selectExpr("level", "feature", *figures))
 
 
-def _bytes_by(entries: DataFrame, column: str) -> dict:
-    size = F.sum(F.octet_length("feature") + F.octet_length("lang") + ENTRY_BYTES)
-    return dict(entries.groupBy(column).agg(size).collect())
+def identify_languages(docs: DataFrame, model: LanguageModel, common_bytes: int = COMMON_BYTES) -> DataFrame:
+    """Add ``lang_pred`` and ``score``: the likeliest language, and its probability for the text's average word.
+
+    Ties go to the first language in alphabetical order, and so does a text of which nothing is known, with
+    score 0. A null text, a text without a letter, and any text if no language was learned, is ``und`` with
+    score 0. Repeated rows get the same result, and a very long text takes time and memory in proportion to
+    its length. ``common_bytes`` bounds what is broadcast, and has no bearing on the results.
+    """
+    defaults = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
+    if not model.languages:
+        return docs.drop(*defaults).withColumns(defaults)
+    keys = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
+    verdicts = keep_only_result(docs.sparkSession, partial(_verdicts, docs.select(*keys, "text"), model, common_bytes))
+    rows = docs.drop(*defaults).select(*keys, F.struct("*").alias("row"))
+    judged = lookup(rows, hashed_if_small(verdicts), ["id_hash", "text_hash"])
+    return judged.select("row.*", *(F.coalesce(name, default).alias(name) for name, default in defaults.items()))
 
 
-def _known_features(labelled: DataFrame) -> DataFrame:
-    words = _summed(labelled.mapInArrow(_count_words, COUNT_COLUMNS))
-    ngrams = _summed(words.mapInArrow(_count_ngrams, f"{COUNT_COLUMNS}, level bigint"))
-    counts = words.withColumn("level", F.lit(0)).unionByName(ngrams)
-    unseen = F.least(F.lit(UNSEEN_FREQUENCY), UNSEEN_COUNT / F.max("total").over(Window.partitionBy("level")))
-    totals = materialize(counts.groupBy("lang", "level").agg(F.sum("n").alias("total")).withColumn("unseen", unseen))
-    shares = lookup(counts, totals, ["lang", "level"], "inner").withColumn("share", F.col("n") / F.col("total"))
-    gain = F.rint(F.log(F.col("share") / F.col("unseen")) * GAIN_UNITS).cast("bigint")
-    return shares.select("level", "feature", "lang", gain.alias("gain"))
+def _verdicts(texts: DataFrame, model: LanguageModel, common_bytes: int) -> DataFrame:
+    summed = text_gains(texts, model.entries, len(model.languages), common_bytes)
+    language = F.element_at(text_array(model.languages), F.expr("int(array_position(gains, best))"))
+    odds = f"aggregate(gains, 0D, (so_far, gain) -> so_far + exp((gain - best) / (n_words * {GAIN_UNITS})))"
+    verdict = [language.alias("lang_pred"), F.expr(f"IF(best > 0, 1 / {odds}, 0) AS score")]
+    return summed.withColumn("best", F.array_max("gains")).select("id_hash", "text_hash", *verdict).distinct()
 
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return materialize(counts.groupBy(*counts.drop("n").columns).agg(F.sum("n").alias("n")))
+def _count_features(labelled: DataFrame, n_languages: int) -> DataFrame:
+    """One row per ``level`` and ``feature`` with its ``counts`` in the languages."""
+    sums = ", ".join(f"sum(IF(lang = {lang}, n, 0))" for lang in range(n_languages))
+    counts = F.expr(f"array({sums})::array<bigint> AS counts")
+    words = materialize(labelled.mapInArrow(_count_words, COUNT_COLUMNS).groupBy("level", "feature").agg(counts))
+    known = words.selectExpr("posexplode(counts) AS (lang, n)", "feature").where("n > 0")
+    return words.union(known.mapInArrow(_count_ngrams, COUNT_COLUMNS).groupBy("level", "feature").agg(counts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batch.sort_by("lang") for batch in batches):
-        words, languages = letter_words(piece["text"]), piece["lang"].dictionary_encode()
-        pairs = languages.indices.to_numpy().astype(np.int64)[words.owners] << 32 | words.codes
-        pairs, counts = np.unique(pairs, return_counts=True)
-        columns = [languages.dictionary.take(pairs >> 32), words.vocabulary.take(pairs & 0xFFFFFFFF), counts]
-        yield pa.record_batch(columns, names=["lang", "feature", "n"])
+        words, languages = letter_words(piece["text"]), piece["lang"].to_numpy().astype(np.int64)
+        pairs, counts = np.unique(languages[words.owners] << 32 | words.codes, return_counts=True)
+        columns = [(pairs >> 32).astype(np.int32), words.vocabulary.take(pairs & 0xFFFFFFFF), counts]
+        yield pa.record_batch([*columns, np.zeros_like(counts)], names=["lang", "feature", "n", "level"])
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,83 +126,3 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             groups = found.filter(pc.not_equal(features, " ")).group_by(["lang", "feature"], use_threads=False)
             counts = groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
             yield from counts.append_column("level", pa.repeat(level, len(counts))).to_batches()
-
-
-def _identify_by_joins(docs: DataFrame, model: LanguageModel, common_bytes: int) -> DataFrame:
-    verdicts = keep_only_result(docs.sparkSession, lambda: _text_verdicts(docs, model, common_bytes))
-    rows = docs.drop(*RESULT_COLUMNS).select(identity("text").alias("text_id"), F.struct("*").alias("row"))
-    language = F.coalesce("lang_pred", F.lit(UNDETERMINED)).alias("lang_pred")
-    return lookup(rows, verdicts, ["text_id"]).select("row.*", language, F.zeroifnull("score").alias("score"))
-
-
-def _common_words(model: LanguageModel, max_bytes: int) -> pa.Table:
-    """The level table of the most frequent words that fit into ``max_bytes``, each with all languages that know it."""
-    band = F.floor(F.max("gain").over(Window.partitionBy("feature")) / GAIN_UNITS)
-    with scratch_scope(model.entries.sparkSession):
-        words = materialize(model.entries.where("level = 0").withColumn("band", band))
-        sizes = _bytes_by(words, "band")
-        fitting = [low for low in sizes if sum(sizes[other] for other in sizes if other >= low) <= max_bytes]
-        return _level_tables(model._replace(entries=words.where(F.col("band").isin(fitting))))[0]
-
-
-def _text_verdicts(docs: DataFrame, model: LanguageModel, common_bytes: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((len(model.languages), [_common_words(model, common_bytes)]))
-    best = F.expr("array_min(transform(gains, total -> named_struct('loss', -total.gain, 'lang', total.lang)))")
-
-    def odds(gain: Column) -> Column:
-        return F.exp((gain + F.col("best.loss")) / (F.col("n_words") * GAIN_UNITS))
-
-    unlisted = (len(model.languages) - F.size("gains")) * odds(F.lit(0))
-    score = 1 / F.aggregate(F.sort_array("gains"), unlisted, lambda so_far, total: so_far + odds(total["gain"]))
-    language = F.coalesce("best.lang", F.lit(model.languages[0]))
-    texts = text_gains(
-        docs, model.entries, LONGEST_NGRAM, model.languages, lambda words: _word_gains(words, *shared.value)
-    )
-    return texts.withColumn("best", best).select("text_id", language.alias("lang_pred"), score.alias("score"))
-
-
-def _level_tables(model: LanguageModel) -> list[pa.Table]:
-    """Per level: each ``feature`` once, with the numbers of the ``languages`` that know it and its ``gains`` there."""
-    entries = model.entries.toArrow()
-    entries = entries.append_column("number", pc.index_in(entries["lang"], pa.array(model.languages, pa.string())))
-
-    def table(level: int) -> pa.Table:
-        grouped = entries.filter(pc.field("level") == level).group_by("feature", use_threads=False)
-        # The chunks are slices of one buffer, which would be pickled whole for each of them.
-        listed = grouped.aggregate([("number", "list"), ("gain", "list")]).combine_chunks()
-        return listed.rename_columns({"number_list": "languages", "gain_list": "gains"})
-
-    return [table(level) for level in range(LONGEST_NGRAM + 1)]
-
-
-def _identify(texts: pa.Array, languages: list[str], levels: list[pa.Table]) -> list:
-    if not languages:
-        return [pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts))]
-    words = letter_words(texts)
-    owners, gains = words.owners, _word_gains(words.vocabulary, len(languages), levels)
-    means = np.array([np.bincount(owners, gain[words.codes], len(texts)) for gain in gains.T], float)
-    means /= np.maximum(np.diff(words.offsets), 1) * GAIN_UNITS
-    best, judged = means.max(axis=0), has_letter(texts)
-    scores = np.where(best > 0, 1 / np.exp(means - best).sum(axis=0), 0.0)
-    names = pa.array(languages).take(means.argmax(axis=0))
-    return [pc.if_else(judged, names, UNDETERMINED), pc.if_else(judged, scores, 0.0)]
-
-
-def _word_gains(vocabulary: pa.Array, n_languages: int, levels: list[pa.Table]) -> np.ndarray:
-    """One row per word with its gain in each language, at the first level that knows anything of it."""
-    gains = np.zeros((len(vocabulary), n_languages))
-    unscored = np.arange(len(vocabulary))
-    for level, table in enumerate(levels):
-        words = vocabulary.take(unscored)
-        owners, features = character_ngrams(words, LONGEST_NGRAM + 1 - level) if level else (unscored, words)
-        places = pc.index_in(features, table["feature"])
-        owners, entries = owners[places.is_valid().to_numpy(zero_copy_only=False)], table.take(places.drop_null())
-        known = np.bincount(owners, minlength=len(unscored))
-        owners = np.repeat(owners, pc.list_value_length(entries["gains"]).to_numpy())
-        languages, values = (pc.list_flatten(entries[name]).to_numpy() for name in ("languages", "gains"))
-        np.add.at(gains.ravel(), unscored[owners] * n_languages + languages, values.astype(float))
-        gains[unscored] = np.rint(gains[unscored] / np.maximum(known, 1)[:, None])
-        unscored = unscored[known == 0]
-        if not len(unscored):
-            break
-    return gains

@@ -62,36 +62,36 @@ def test_a_word_of_a_million_letters_takes_linear_time(spark):
     assert tuples(identify_languages(documents(spark, [(1, "京東" * 500_000)]), model), "lang_pred") == [("cc",)]
 
 
-def test_the_model_keeps_all_that_a_language_knows_and_counts_its_bytes(spark):
+def test_the_model_keeps_all_that_a_language_knows(spark):
     text = f"{prose(Random(2), 500)} {'lo' * 50_000}"
     model = train_language_model(documents(spark, [(1, text, "aa")]))
     widths = enumerate([0, 4, 3, 2, 1])
     known = {(level, found) for level, width in widths for word in text.split() for found in features(word, width)}
     assert tuples(model.entries, "level", "feature") == sorted(known)
-    assert model.n_bytes > sum(len(feature) for _, feature in known) > 100_000
 
 
 def test_a_word_seen_once_among_twelve_million_still_counts_for_its_language(spark):
     common = spark.range(12).selectExpr("'zz' AS lang", "repeat('ba ', 1000000) AS text")
     rare = documents(spark, [(1, "kilo mude", "zz"), (2, "kilos mude", "aa")]).select("lang", "text")
     model = train_language_model(common.union(rare))
-    words = tuples(model.entries.where("level = 0 AND gain > 0"), "feature", "lang")
+    gains = model.entries.where("level = 0").selectExpr("feature", "posexplode(gains)").where("col > 0")
+    words = [(word, model.languages[number]) for word, number in tuples(gains, "feature", "pos")]
     assert words == [("ba", "zz"), ("kilo", "zz"), ("kilos", "aa"), ("mude", "aa"), ("mude", "zz")]
     (verdict,) = tuples(identify_languages(documents(spark, [(1, "kilo")]), model), "lang_pred", "score")
     assert verdict == pytest.approx(("zz", 10 / 11))
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("limit", [0, 8000], ids=["all words joined", "common words sent"])
-def test_a_model_too_large_to_broadcast_is_joined_with_the_same_results(spark, odd_docs, limit):
+@pytest.mark.parametrize("limit", [0, 1500], ids=["everything joined", "common features sent"])
+def test_results_do_not_depend_on_how_much_of_the_model_is_broadcast(spark, odd_docs, limit):
     random = Random(3)
     training = [(n, prose(random, 40, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES] * 2)]
     model = train_language_model(documents(spark, [*training, (7, "tie", "zz"), (8, "tie", "mm")]))
     texts = [prose(random, 6, f"{syllables} zz a q") for syllables in [*SYLLABLES.values()] * 20]
     texts += ["tie TIE ties", "עברית", "\u0301", "ки東" * 200_000]
     docs = odd_docs.unionByName(documents(spark, list(enumerate(texts, 100))), allowMissingColumns=True)
-    sent, joined = identify_languages(docs, model), identify_languages(docs, model, broadcast_bytes=limit)
-    assert model.n_bytes > limit and joined.dtypes == sent.dtypes
+    sent, joined = identify_languages(docs, model), identify_languages(docs, model, common_bytes=limit)
+    assert model.entries.where("level = 0").count() * 24 > limit and joined.dtypes == sent.dtypes
     expected, found = (tuples(rows, "doc_id", "lang_pred", "score") for rows in (sent, joined))
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], abs=1e-12)
