@@ -9,15 +9,20 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.llm.corpus import hashed_if_small
 from hearthline.operators.keys import lookup, salted_lookup
 from hearthline.operators.ordering import with_preceding_sum
 from hearthline.sources.scratch import materialize
 
 BISECTION_STEPS = 50
 
+# The order in which a source offers its documents.
+QUEUE_ORDER = ["epoch", "turn", "block", "doc_id"]
+
 
 class Recipe(NamedTuple):
     """What a mixture should be like.
@@ -89,13 +94,14 @@ def draw_mixture(docs: DataFrame, recipe: Recipe = Recipe(), tokens: str | None
     """One row for each time that a document is drawn; sorting by ``position`` gives the training order.
 
     A source's documents are hashed into blocks, and each ``epoch`` (from 0) passes through them in a new
-    permutation until the source's budget is spent. The last block is cut between two documents, so a
-    source is never over its budget, and short of it by less than one document. ``position`` runs from
-    0 to about 1 for every source, which interleaves them evenly.
+    permutation until the source's budget is spent. In the last epoch a document that no longer fits, such as
+    a very long one, is skipped, and each later one that does is drawn and marked ``fills_gap``. So a source
+    is never over its budget, and short of it by less than any document that it left out. ``position`` runs
+    from 0 to about 1 for every source, which interleaves them evenly.
 
     Tokens are words, unless ``tokens`` names a column of counts. Null texts and counts are zero
-    tokens, and a source without any is not drawn. A null source is a source. Rows with the same id
-    and source, null or not, are one document. An empty table gives no rows.
+    tokens, which fill no gap, and a source without any is not drawn. A null source is a source. Rows with
+    the same id and source, null or not, are one document. An empty table gives no rows.
     """
     size = F.col(tokens) if tokens else F.regexp_count("text", F.lit(r"\S+"))
     counted = docs.select("doc_id", "source", F.greatest(size, F.lit(0)).cast("bigint").alias("n_tokens"))
@@ -108,18 +114,45 @@ def draw_mixture(docs: DataFrame, recipe: Recipe = Recipe(), tokens: str | None
         .withColumn("block", F.pmod(F.xxhash64(seed, "doc_id"), F.ceil(F.col("tokens") / recipe.block_tokens)))
         .withColumn("epoch", F.expr("explode(sequence(0, int((budget - 1) DIV tokens)))"))
         .withColumn("turn", F.xxhash64(seed, "source", "epoch", "block"))
+        .withColumn("fills_gap", F.lit(False))
     )
-    order = ["epoch", "turn", "block", "doc_id"]
-    queued = with_preceding_sum(passes, ["source"], order, F.col("n_tokens"), "spent")
+    queued = materialize(with_preceding_sum(passes, ["source"], QUEUE_ORDER, F.col("n_tokens"), "spent"))
+    drawn = queued.where("spent + n_tokens <= budget").unionByName(_gap_fillers(queued))
     position = (F.col("epoch") + F.col("turn") / 2.0**64 + 0.5) * F.col("tokens") / F.col("budget")
-    described = ["doc_id", "source", "n_tokens", "epoch", "block", "weight", "exponent"]
-    return queued.where("spent + n_tokens <= budget").select(*described, position.alias("position"))
+    # Fillers come from far down the queue, so they are placed by the tokens before them.
+    position = F.when(F.col("fills_gap"), F.col("spent") / F.col("budget")).otherwise(position)
+    described = ["doc_id", "source", "n_tokens", "epoch", "block", "weight", "exponent", "fills_gap"]
+    return drawn.select(*described, position.alias("position"))
+
+
+def _gap_fillers(queued: DataFrame) -> DataFrame:
+    """The documents that still fit, one after another, behind the first of their source that did not.
+
+    The gap is smaller than that one document, and of each size only as many can matter as fit into it
+    together. So the candidates that meet in one task are bounded by a document, not by the source.
+    """
+    misfits = queued.where("budget BETWEEN spent AND spent + n_tokens - 1").selectExpr("source", "budget - spent gap")
+    behind = queued.where("spent > budget AND n_tokens > 0")
+    small = salted_lookup(behind, misfits, ["source"], "doc_id", "inner", nulls_match=True).where("n_tokens <= gap")
+    alike = with_preceding_sum(small, ["source", "n_tokens"], QUEUE_ORDER, F.col("n_tokens"), "of_its_size")
+
+    def fill(candidates: pa.Table) -> pa.Table:
+        ordered = candidates.sort_by("spent")
+        gap, budget, taken = ordered["gap"][0].as_py(), ordered["budget"][0].as_py(), {}
+        for place, size in enumerate(ordered["n_tokens"].to_pylist()):
+            if size <= gap:
+                taken[place], gap = budget - gap, gap - size
+        places, spent = np.array([[*taken], [*taken.values()]])
+        return ordered.take(places).drop_columns("spent").append_column("spent", pa.array(spent))
+
+    fillers = alike.where("of_its_size + n_tokens <= gap").groupBy("source").applyInArrow(fill, alike.schema)
+    return fillers.withColumn("fills_gap", F.lit(True)).select(*queued.columns)
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe = Recipe(), tokens: str | None = None) -> DataFrame:
     """The rows of ``docs``, each as often as ``draw_mixture`` draws it."""
     keys = ["doc_id", "source"]
-    copies = draw_mixture(docs, recipe, tokens).groupBy(*keys).count()
+    copies = materialize(draw_mixture(docs, recipe, tokens).groupBy(*keys).count())
     rows = docs.select(*keys, F.struct("*").alias("row"))
-    matched = lookup(rows, copies.hint("shuffle_hash"), keys, "inner", nulls_match=True)
+    matched = lookup(rows, hashed_if_small(copies), keys, "inner", nulls_match=True)
     return matched.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")

@@ -4,9 +4,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline.llm.mixing import Recipe, draw_mixture, mix_documents, solve_temperature
 from hearthline.llm.queries import temperature_mixture
+from tests.builders import frame
 from tests.helpers import as_frame, assert_same_rows, tuples
 from tests.llm.samples import documents
 
@@ -53,8 +55,9 @@ def test_each_source_spends_its_budget_in_whole_epochs_and_whole_blocks(spark):
         assert rows.n_tokens[rows.position < 0.5].sum() / budget == pytest.approx(0.5, abs=0.15)
     assert drawn.groupby("source").epoch.max().to_dict() == {"hot": 0, "middle": 1, "none": 3}
 
-    # Only the last block is cut, and every epoch has an order of its own.
-    blocks = drawn[drawn.source == "none"].groupby(["epoch", "block"]).position.agg(["size", "first"])
+    # Before the last gap is filled only one block is cut, and every epoch has an order of its own.
+    assert drawn[drawn.fills_gap].groupby("source").n_tokens.sum().max() < 40
+    blocks = drawn.query("source == 'none' & ~fills_gap").groupby(["epoch", "block"]).position.agg(["size", "first"])
     assert (blocks["size"][3] < blocks["size"][0][blocks["size"][3].index]).sum() <= 1
     assert list(blocks["first"][0].argsort()) != list(blocks["first"][1].argsort())
 
@@ -62,6 +65,33 @@ def test_each_source_spends_its_budget_in_whole_epochs_and_whole_blocks(spark):
     assert tuples(draw_mixture(docs, recipe._replace(seed=1)), "doc_id") != tuples(mixture, "doc_id")
 
 
+def test_draws_equal_those_of_walking_through_the_permutations(spark):
+    random = Random(3)
+    sizes = {n: int(random.paretovariate(0.9)) for n in range(900)}
+    docs = frame(spark, "doc_id bigint, source string, n bigint", [(n, f"s{n**2 % 16}", sizes[n]) for n in sizes])
+    recipe = Recipe(budget_share=0.9, target_entropy=1.0, max_epochs=99.0, block_tokens=200)
+    totals = dict(tuples(docs.groupBy("source").sum("n")))
+    budget, expected = round(0.9 * sum(totals.values()) / len(totals)), []
+    for source, total in totals.items():
+        passes = docs.where(F.col("source") == source).selectExpr(
+            "doc_id",
+            f"explode(sequence(0, {(budget - 1) // total})) AS epoch",
+            f"pmod(xxhash64(0, doc_id), {-(-total // 200)}) AS block",
+        )
+        left = budget
+        for epoch, *_, doc_id in tuples(passes.selectExpr("epoch", f"xxhash64(0, '{source}', epoch, block)", "doc_id")):
+            if sizes[doc_id] <= left:
+                expected.append((doc_id, epoch))
+                left -= sizes[doc_id]
+    assert tuples(draw_mixture(docs, recipe, tokens="n"), "doc_id", "epoch") == sorted(expected)
+
+
+def test_a_text_longer_than_the_budget_does_not_starve_its_source(spark):
+    rows = [(n, "w " * 100, "en", "mixed" if n < 200 else "plain") for n in range(1400)]
+    drawn = draw_mixture(documents(spark, [*rows, (5000, "w " * 100_000, "en", "mixed")]))
+    assert tuples(drawn.groupBy("source").sum("n_tokens")) == [("mixed", 20_000), ("plain", 96_000)]
+
+
 def test_odd_rows_are_drawn_with_all_their_columns(odd_docs):
     twice = mix_documents(odd_docs, Recipe(budget_share=2.0, target_entropy=0.0))
     assert_same_rows(twice, odd_docs.union(odd_docs))
