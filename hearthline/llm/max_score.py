@@ -27,18 +27,22 @@ BLOCK_QUERIES = 4096
 # Where a shard's windows start. The first is small, since it is scored in full to find a threshold.
 WINDOW_STARTS = (0, 512, 4096)
 
-# Below this squared length, no score or bound that the search adds up overflows 64 bits.
-MAX_SQUARED_LENGTH = 2**61
+# A task computes in 64 bits if no score or bound can reach the first size, and else in Python's integers,
+# which is slower. No product of two vectors of doubles reaches the second.
+NARROW_SUM, WIDE_SUM = 2**61, 2**2100
 
 
 def quantise(embedding: Column, scale: int = 1024) -> Column:
-    """A dense vector as the map from each position to ``floor(scale * x)``.
+    """A dense vector as the map from each position to ``floor(scale * x)``, which a double holds exactly at any size.
 
-    Null if the vector is null, or a component is null, not finite or too large for 64 bits.
+    Null if the vector is null, or a scaled component is null or not finite.
     """
     scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    entries = F.transform(scaled, lambda x, position: F.struct(position.alias("term"), F.floor(x).alias("weight")))
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**63), F.map_from_entries(entries))
+
+    def entry(x: Column, position: Column) -> Column:
+        return F.struct(position.alias("term"), F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x).alias("weight"))
+
+    return F.when(F.forall(scaled, lambda x: F.abs(x) < math.inf), F.map_from_entries(F.transform(scaled, entry)))
 
 
 def top_k(
@@ -51,11 +55,13 @@ def top_k(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's k best candidates, or all if there are fewer.
 
-    Both tables have ``vec_id`` and the map ``weights``. Ties go to the smaller id. A missing term weighs zero,
-    and zero and negative scores count. ``exclude_self`` leaves out candidates with the query's id.
+    Both tables have ``vec_id`` and the map ``weights``, of integers or whole doubles. Ties go to the smaller id.
+    A missing term weighs zero, and zero and negative scores count. ``exclude_self`` leaves out candidates with
+    the query's id.
 
-    Rows with a null id, map or weight take no part, nor do those whose squared length reaches 2 ** 61.
-    Repeated rows count as often as they occur, and queries that share an id share one ranking.
+    Rows with a null id, map or weight take no part. Vectors of any size do, and only a returned score that
+    does not fit 64 bits is an error. Repeated rows count as often as they occur, and queries that share an
+    id share one ranking.
     """
     spark = candidates.sparkSession
     queries, candidates = materialize(_usable(queries)), materialize(_usable(candidates))
@@ -73,25 +79,26 @@ def top_k(
     offered = by_cell(candidates, f"sequence({shard}, {blocks * shards - 1}L, {shards}L)")
     found = asked.cogroup(offered).applyInArrow(
         lambda some_queries, one_shard: _search_shard(some_queries, one_shard, k, exclude_self),
-        "query_id bigint, vec_id bigint, score bigint",
+        "query_id bigint, vec_id bigint, score bigint, overflow int",
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), F.desc("overflow"), "vec_id"))
+    too_large = "raise_error(format_string('the score of %d for query %d overflows 64 bits', vec_id, query_id))"
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.selectExpr("query_id", "rank", "vec_id", f"IF(overflow = 0, score, {too_large}) AS score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    terms, weights = (part("weights").cast("array<bigint>") for part in (F.map_keys, F.map_values))
-    rows = vectors.select(F.col("vec_id").cast("bigint"), terms.alias("terms"), weights.alias("weights"))
-    squared_length = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
-    return rows.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
+    terms = F.map_keys("weights").cast("array<bigint>").alias("terms")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), terms, F.map_values("weights").alias("weights"))
+    return rows.where(F.col("vec_id").isNotNull() & F.forall("weights", lambda weight: weight.isNotNull()))
 
 
 class Postings:
     """An inverted index of some vectors: for each term, the ascending rows in which it has a weight."""
 
-    def __init__(self, vectors: pa.Table):
+    def __init__(self, vectors: pa.Table, wide: bool = False):
         self.ids = vectors["vec_id"].to_numpy()
-        starts, terms, weights = _entries(vectors)
+        starts, terms, weights = _entries(vectors, wide)
         rows = np.repeat(np.arange(len(vectors)), np.diff(starts))
         order = np.flatnonzero(weights)
         order = order[np.argsort(terms[order], kind="stable")]
@@ -112,7 +119,7 @@ class Postings:
         reach = list(accumulate(bounds[order].tolist(), initial=0))
         non_essential = max(bisect_right(reach, threshold) - 1, 0)
 
-        rows, scores = np.arange(len(self.ids)), np.zeros(len(self.ids), np.int64)
+        rows, scores = np.arange(len(self.ids)), np.zeros(len(self.ids), self._weights.dtype)
         for slot, weight in query[non_essential:]:
             holders, values = self.traverse(slot)
             scores[holders] += weight * values
@@ -137,21 +144,28 @@ class Postings:
         return self._weights[places] * (self._rows[places] == rows)
 
 
-def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each vector's entries start, and all terms and weights."""
+def _entries(vectors: pa.Table, wide: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each vector's entries start, and all terms and weights. ``wide`` weights are Python's integers."""
     starts = offsets_of(pc.list_value_length(vectors["terms"]).to_numpy())
-    return starts, pc.list_flatten(vectors["terms"]).to_numpy(), pc.list_flatten(vectors["weights"]).to_numpy()
+    terms, weights = (pc.list_flatten(vectors[name]).to_numpy() for name in ("terms", "weights"))
+    return starts, terms, np.array([*map(int, weights.tolist())], object) if wide else weights.astype(np.int64)
+
+
+def _needs_wide_integers(queries: pa.Table, shard: pa.Table) -> bool:
+    asked, offered = (np.abs(pc.list_flatten(side["weights"]).to_numpy(), dtype=float) for side in (queries, shard))
+    most_terms = pc.list_value_length(queries["terms"]).to_numpy().max(initial=1)
+    return asked.max(initial=1) >= NARROW_SUM / offered.max(initial=1) / most_terms
 
 
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> pa.Table:
     # Ids rise from window to window, so a later candidate must beat the threshold and not just meet it.
-    shard = shard.sort_by("vec_id")
+    shard, wide = shard.sort_by("vec_id"), _needs_wide_integers(queries, shard)
     cuts = [*(start for start in WINDOW_STARTS if start < len(shard)), len(shard)]
-    windows = [Postings(shard[start:stop]) for start, stop in pairwise(cuts)]
-    starts, terms, weights = _entries(queries)
-    found = [np.empty((3, 0), np.int64)]
+    windows = [Postings(shard[start:stop], wide) for start, stop in pairwise(cuts)]
+    starts, terms, weights = _entries(queries, wide)
+    found = [np.empty((3, 0), weights.dtype)]
     for query_id, (start, stop) in zip(queries["vec_id"].to_pylist(), pairwise(starts), strict=True):
-        best, threshold = found[0], -2 * MAX_SQUARED_LENGTH
+        best, threshold = found[0], -2 * (WIDE_SUM if wide else NARROW_SUM)
         for window in windows:
             ids, scores = window.beating(terms[start:stop], weights[start:stop], threshold)
             better = np.array([np.full(len(ids), query_id), ids, scores])
@@ -160,4 +174,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, exclude_self: bool
             if best.shape[1] == k:
                 threshold = int(best[2, -1])
         found.append(best)
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+    query_ids, ids, scores = np.hstack(found)
+    fitting = scores.clip(-(2**63), 2**63 - 1)
+    columns = [*np.array([query_ids, ids, fitting], np.int64), np.sign(scores - fitting).astype(np.int32)]
+    return pa.table(columns, names=["query_id", "vec_id", "score", "overflow"])

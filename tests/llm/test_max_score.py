@@ -52,13 +52,23 @@ def test_a_weak_term_is_probed_only_for_the_holders_of_a_strong_one():
 
 def test_odd_vectors_take_no_part_and_zero_and_negative_scores_count(spark):
     rows = [(0, [1.0, -0.0001]), (1, [-1.0]), (2, []), (3, [0.0, 1.0, 5.0]), (3, [0.0, 1.0, 5.0]), (None, [9.0])]
-    rows += [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [math.inf]), (8, [1e30]), (9, [1e10])]
+    rows += [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [math.inf])]
     embeddings = with_clashing_columns(frame(spark, "vec_id bigint, embedding array<float>", rows))
     vectors = embeddings.withColumn("weights", quantise(F.col("embedding")))
     found = tuples(top_k(vectors.where("vec_id = 0 OR vec_id > 3"), vectors))
     assert found == [(0, 1, 2, 0), (0, 2, 3, -1024), (0, 3, 3, -1024), (0, 4, 1, -(1024**2))]
 
 
+def test_very_long_vectors_are_scored_exactly_and_only_a_returned_overflow_is_an_error(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e6, 0.0]), (2, [3.0, 1e30]), (3, [-1e30, 0.0]), (4, [0.5, 0.0])]
+    embeddings = frame(spark, "vec_id bigint, embedding array<float>", rows)
+    vectors = embeddings.withColumn("weights", quantise(F.col("embedding")))
+    found = tuples(top_k(vectors.where("vec_id = 0"), vectors, k=3), "rank", "vec_id", "score")
+    assert found == [(1, 1, 2_097_152_000_000), (2, 2, 3 * 1024**2), (3, 4, 1024**2 // 2)]
+    with pytest.raises(Exception, match="score of 3 for query 0 overflows"):
+        top_k(vectors.where("vec_id = 0"), vectors, k=4).collect()
+
+
 def test_a_query_may_find_itself_and_an_empty_side_gives_nothing(spark):
     one, none = frame(spark, VECTORS, [(1, {5: 3})]), frame(spark, VECTORS, [])
     assert tuples(top_k(one, one, exclude_self=False)) == [(1, 1, 1, 9)]
