@@ -5,31 +5,22 @@ own. In training those probabilities come from models that did not see the docum
 ones would be too good, and later links would learn to trust them too much.
 """
 
-import pickle
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.corpus import labelled_sample
-from hearthline.llm.logistic import Rows, SparseRows, SpreadRows, fit_logistic, sigmoid
+from hearthline.llm.logistic import SparseRows, fit_logistic, sigmoid
 from hearthline.llm.words import as_lists, letter_words, text_pieces, with_text_columns
 from hearthline.sources.scratch import materialize, scratch_scope
 
-# Words that tell which kind of abuse a document holds once it is known to be toxic. They only
-# divide the labels. What predicts each kind is learned.
-CATEGORY_WORDS = {
-    "insult": ("clown", "coward", "creep", "fool", "idiot", "imbecile", "jerk", "liar", "loser", "moron", "scum"),
-    "contempt": ("disgusting", "dumb", "garbage", "pathetic", "stupid", "trash", "ugly", "useless", "worthless"),
-}
-
 # A word also counts as its first letters, which catches its inflections.
 STEM_LENGTHS = (4, 6)
 
@@ -44,8 +35,12 @@ CHAIN_SCALE = 3.0
 # Term counts are divided by the square root of this plus the number of words.
 LENGTH_PRIOR = 100
 
-# The most pairs of a term and a text that are collected for the fit. More than that stay in the cluster.
-COLLECTED_COUNTS = 2_000_000
+# The default bound on a sample's pairs of a telling term and a text. So many bytes of terms count as one more pair.
+MAX_COUNTS = 2_000_000
+BYTES_PER_COUNT = 24
+
+FOLDS = 4
+CLUSTER_STEPS = 20
 
 
 class ToxicityChain(NamedTuple):
@@ -56,51 +51,97 @@ class ToxicityChain(NamedTuple):
     weights: tuple[np.ndarray, ...]
 
 
+class TrainingSet(NamedTuple):
+    """The ``counts`` of ``terms`` in some texts, a row of 0/1 ``targets`` per category, and a hash of each text."""
+
+    terms: pa.Array
+    counts: SparseRows
+    targets: np.ndarray
+    hashes: np.ndarray
+
+
 def train_toxicity_chain(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, words: Mapping[str, Sequence[str]] = CATEGORY_WORDS
+    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_counts: int = MAX_COUNTS, kinds: int = 3
 ) -> ToxicityChain:
-    """Learn from at most ``max_rows`` documents that are labelled only as ``toxic`` or not.
+    """Learn from a sample of the documents that are labelled only as ``toxic`` or not.
 
-    The categories are those of ``words``, then ``other`` for toxic texts with none of these words, then ``toxic``.
+    ``max_rows`` and ``max_counts`` bound the sample; see ``training_set``. Its toxic texts are clustered by their
+    telling terms into the categories ``kind_1``, ``kind_2`` ..., largest first. The last category is ``toxic``.
+    Labels that have categories of their own go to ``fit_chain`` instead.
     """
-    sample = labelled_sample(docs, labels, "toxic", max_rows)
-    toxic, text = F.col("toxic") == 1, F.lower(F.coalesce("text", F.lit("")))
-    patterns = {category: r"\b(" + "|".join(rf"\Q{word}\E" for word in words[category]) + r")\b" for category in words}
-    marks = {category: toxic & text.rlike(pattern) for category, pattern in patterns.items()}
-    marks["other"] = toxic & ~text.rlike("|".join(patterns.values()))
-    return fit_chain(sample.withColumns(marks), [*marks, "toxic"])
+    rows = training_set(labelled_sample(docs, labels, "toxic", max_rows), ["toxic"], max_counts)
+    toxic = rows.targets[0] == 1
+    marks = np.zeros((kinds, len(toxic)))
+    marks[cluster_rows(rows.counts.where(toxic), kinds), toxic] = 1
+    categories = [*(f"kind_{number}" for number in range(1, kinds + 1)), "toxic"]
+    return _fit_links(rows._replace(targets=np.vstack([marks, rows.targets])), categories)
 
 
-def fit_chain(
-    sample: DataFrame, categories: Sequence[str], collected_counts: int = COLLECTED_COUNTS, folds: int = 4
-) -> ToxicityChain:
-    """Fit a chain to all telling terms of a bounded ``sample`` with ``text`` and a 0/1 column per category.
+def fit_chain(sample: DataFrame, categories: Sequence[str], max_counts: int = MAX_COUNTS) -> ToxicityChain:
+    """Fit a chain to a bounded ``sample`` with ``text`` and a 0/1 column per category. See ``training_set``."""
+    return _fit_links(training_set(sample, categories, max_counts), categories)
 
-    Rows with a null mark are ignored. Copies of a text count once, with their highest marks, so they neither
-    make its ordinary words look telling nor vouch for each other across folds.
 
-    Up to ``collected_counts`` pairs of a term and a text are collected. If there are more, Spark sums
-    the gradients instead, which is slower and fits the same model.
+def training_set(sample: DataFrame, categories: Sequence[str], max_counts: int = MAX_COUNTS) -> TrainingSet:
+    """All terms that tell a category in a sample, and their counts in its whole texts.
+
+    Rows with a null mark are ignored. Copies of a text count once, with their highest marks, so they neither
+    make its ordinary words look telling nor vouch for each other across folds. Where very long texts make
+    more than ``max_counts`` pairs of a term and a text, the sample is halved by a hash until they fit. That
+    bounds the memory of the fit and the size of the chain, and no text in the sample loses a term.
     """
     marks = F.array(*(F.max(F.col(category).cast("double")) for category in categories)).alias("marks")
     distinct = sample.dropna(subset=list(categories)).groupBy("text").agg(marks)
+    size = f"zeroifnull(sum(holders + octet_length(term) / {BYTES_PER_COUNT}))"
+    columns = {"at": "array<int>", "value": "array<double>"}
     with scratch_scope(sample.sparkSession):
-        rows = materialize(distinct.withColumns({"hash": F.xxhash64("text"), "id": F.monotonically_increasing_id()}))
-        terms, n_counts = _telling_terms(rows, len(categories))
-        table = rows.drop("text").toArrow().sort_by("hash")
-        targets = pc.list_flatten(table["marks"]).to_numpy().reshape(-1, len(categories)).T
-        fold = table["hash"].to_numpy() % folds
-
-        with _term_counts(rows, table["id"].combine_chunks(), terms, collect=n_counts <= collected_counts) as counts:
-            inputs, weights = counts.with_column(np.ones(len(table))), []
-            for target in targets:
-                weights.append(_fit_link(inputs, target, len(terms)))
-                if len(weights) < len(categories):
-                    inputs = inputs.with_column(out_of_fold(inputs, target, fold, len(terms)))
-    return ToxicityChain(tuple(categories), terms, tuple(weights))
-
-
-def out_of_fold(inputs: Rows, target: np.ndarray, fold: np.ndarray, n_terms: int) -> np.ndarray:
+        hashed = materialize(distinct.withColumn("hash", F.xxhash64("text")))
+        for halvings in count():
+            rows = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= 0.5**halvings)
+            telling = materialize(_telling_terms(rows, len(categories)))
+            if telling.selectExpr(size).first()[0] <= max_counts:
+                break
+        terms = telling.select("term").toArrow().sort_by("term")["term"].combine_chunks()
+        counted = with_text_columns(rows, partial(_as_lists, terms=terms), columns)
+        table = counted.drop("text").toArrow().sort_by("hash")
+    at, value, targets = (pc.list_flatten(table[name]).to_numpy() for name in [*columns, "marks"])
+    counts = SparseRows(pc.list_parent_indices(table["at"]).to_numpy(), at, value, (len(table), len(terms)))
+    return TrainingSet(terms, counts, targets.reshape(-1, len(categories)).T, table["hash"].to_numpy())
+
+
+def cluster_rows(rows: SparseRows, clusters: int) -> np.ndarray:
+    """Each row's cluster by spherical k-means, numbered from the largest. Rows that are all alike fill only one.
+
+    The first centre is the most typical row, and each further one the most typical among those unlike all before it.
+    """
+    if not len(rows.values):
+        return np.zeros(rows.shape[0], int)
+    units = rows._replace(values=rows.values / np.sqrt(np.bincount(rows.rows, rows.values**2))[rows.rows])
+
+    def cosines_to(members: np.ndarray) -> np.ndarray:
+        centre = units.column_sums(members.astype(float))
+        return units.times(centre / (np.linalg.norm(centre) or 1)).round(9)
+
+    numbers, cosines = np.arange(rows.shape[0]), np.zeros((clusters, rows.shape[0]))
+    typical = cosines_to(numbers >= 0)
+    for cluster in range(clusters):
+        cosines[cluster] = cosines_to(numbers == (typical * (1 - cosines.max(axis=0)) ** 2).argmax())
+    for _ in range(CLUSTER_STEPS):
+        nearest = cosines.argmax(axis=0)
+        cosines = np.array([cosines_to(nearest == cluster) for cluster in range(clusters)])
+    return np.argsort(np.argsort(-np.bincount(nearest, minlength=clusters), kind="stable"))[nearest]
+
+
+def _fit_links(rows: TrainingSet, categories: Sequence[str]) -> ToxicityChain:
+    inputs, weights = rows.counts.with_column(np.ones(len(rows.hashes))), []
+    for target in rows.targets:
+        weights.append(_fit_link(inputs, target, len(rows.terms)))
+        if len(weights) < len(categories):
+            inputs = inputs.with_column(out_of_fold(inputs, target, rows.hashes % FOLDS, len(rows.terms)))
+    return ToxicityChain(tuple(categories), rows.terms, tuple(weights))
+
+
+def out_of_fold(inputs: SparseRows, target: np.ndarray, fold: np.ndarray, n_terms: int) -> np.ndarray:
     """Each row's probability by a model that was fitted on the other folds."""
     probabilities = np.empty(len(target))
     for unseen in (fold == number for number in np.unique(fold)):
@@ -113,12 +154,15 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """Add ``p_<category>`` for each category of the chain.
 
     A text without telling terms, such as a null or empty one, gets what the intercepts give. A chain
-    that learned from no document gives 0.5 throughout.
+    that learned from no document gives 0.5 throughout, and that tie counts as clean. Repeated rows get the
+    same probabilities, and a very long text takes time and memory in proportion to its length.
     """
+    shared = docs.sparkSession.sparkContext.broadcast((chain.terms, chain.weights))
 
     def probabilities(texts: pa.Array) -> list[np.ndarray]:
-        inputs, columns = _features(texts, chain.terms), [np.ones(len(texts))]
-        for weights in chain.weights:
+        terms, links = shared.value
+        inputs, columns = _features(texts, terms), [np.ones(len(texts))]
+        for weights in links:
             inputs = inputs.with_column(columns[-1])
             columns.append(sigmoid(inputs.times(weights)))
         return columns[1:]
@@ -140,7 +184,7 @@ def _is_telling(hits, holders, rate: float):
     return (_excess(hits, holders, rate) >= MIN_EXCESS) & (_odds_ratio(hits, holders, rate) >= MIN_ODDS_RATIO)
 
 
-def _fit_link(inputs: Rows, target: np.ndarray, n_terms: int) -> np.ndarray:
+def _fit_link(inputs: SparseRows, target: np.ndarray, n_terms: int) -> np.ndarray:
     """Fit on the terms that are telling among these very rows, so that the choice does not leak other folds' marks.
 
     Terms are scaled by their log odds ratio (Wang and Manning), so the ridge spares rare but reliable ones.
@@ -152,8 +196,8 @@ def _fit_link(inputs: Rows, target: np.ndarray, n_terms: int) -> np.ndarray:
     return scale * fit_logistic(inputs.scaled(scale), target)
 
 
-def _telling_terms(rows: DataFrame, n_categories: int) -> tuple[pa.Array, int]:
-    """Every term that tells some category, and the number of pairs of such a term and a text that holds it."""
+def _telling_terms(rows: DataFrame, n_categories: int) -> DataFrame:
+    """Every ``term`` that tells some category, and the number of its ``holders``."""
     numbers = range(n_categories)
     rates = rows.agg(*(F.expr(f"(count_if(marks[{n}] = 1) + 0.5D) / (count(*) + 1)") for n in numbers)).first()
     sums = ["holders", *(f"hits_{number}" for number in numbers)]
@@ -162,33 +206,7 @@ def _telling_terms(rows: DataFrame, n_categories: int) -> tuple[pa.Array, int]:
     totals = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in sums))
     evidence = [(F.col(f"hits_{number}"), F.col("holders"), rates[number]) for number in numbers]
     tells_any = F.array_contains(F.array(*(_is_telling(*figures) for figures in evidence)), True)
-    telling = totals.where(tells_any).select("term", "holders").toArrow().sort_by("term")
-    return telling["term"].combine_chunks(), int(telling["holders"].to_numpy().sum())
-
-
-@contextmanager
-def _term_counts(rows: DataFrame, ids: pa.Array, terms: pa.Array, collect: bool) -> Iterator[Rows]:
-    """The features of the rows in the order of ``ids``: collected, or kept on the executors' disks for the block."""
-    if collect:
-        columns = {"at": "array<int>", "value": "array<double>"}
-        table = with_text_columns(rows, partial(_as_lists, terms=terms), columns).select("id", *columns).toArrow()
-        table = table.take(pc.index_in(ids, table["id"]))
-        at, value = (pc.list_flatten(table[name]).to_numpy() for name in columns)
-        yield SparseRows(pc.list_parent_indices(table["at"]).to_numpy(), at, value, (len(ids), len(terms)))
-        return
-    packed = rows.mapInArrow(partial(_packed_parts, ids=ids, terms=terms), "part binary")
-    parts = packed.rdd.map(lambda row: pickle.loads(row.part)).persist(StorageLevel.DISK_ONLY)
-    try:
-        yield SpreadRows(parts.mapValues(lambda part: SparseRows(*part)), np.ones(len(ids), bool), np.ones(len(terms)))
-    finally:
-        parts.unpersist()
-
-
-def _packed_parts(batches: Iterator[pa.RecordBatch], ids: pa.Array, terms: pa.Array) -> Iterator[pa.RecordBatch]:
-    """Per piece, its row numbers and features. They are plain tuples, as workers need not have this package."""
-    for piece in text_pieces(batches):
-        part = pc.index_in(piece["id"], ids).to_numpy(), tuple(_features(piece["text"], terms))
-        yield pa.record_batch([[pickle.dumps(part)]], names=["part"])
+    return totals.where(tells_any).select("term", "holders")
 
 
 def _count_holders(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """The classifier chain. The abusive texts are made up for the tests."""
 
+from collections import Counter
 from random import Random
 from string import ascii_lowercase
 
@@ -8,7 +9,7 @@ import pytest
 
 from hearthline.llm.logistic import SparseRows, fit_logistic, sigmoid
 from hearthline.llm.queries import toxicity_scores
-from hearthline.llm.toxicity import fit_chain, out_of_fold, score_toxicity, train_toxicity_chain
+from hearthline.llm.toxicity import fit_chain, out_of_fold, score_toxicity, train_toxicity_chain, training_set
 from tests.builders import frame
 from tests.helpers import as_frame, tuples
 from tests.llm.samples import documents, edited, prose
@@ -20,16 +21,20 @@ def sparse(dense: np.ndarray) -> SparseRows:
     return SparseRows(*np.nonzero(dense), dense[dense != 0], dense.shape)
 
 
+def newton(dense: np.ndarray, target: np.ndarray) -> np.ndarray:
+    exact = np.zeros(dense.shape[1])
+    for _ in range(50):
+        fitted = sigmoid(dense @ exact)
+        hessian = dense.T * (fitted * (1 - fitted)) @ dense + np.eye(len(exact))
+        exact -= np.linalg.solve(hessian, dense.T @ (fitted - target) + exact)
+    return exact
+
+
 def test_the_fit_reaches_the_minimum_of_its_loss():
     random = np.random.default_rng(1)
     dense = random.normal(size=(500, 12)) * (random.random((500, 12)) < 0.4) * np.geomspace(0.1, 30, 12)
     target = (random.random(500) < sigmoid(dense @ random.normal(size=12) / 5)).astype(float)
-    exact = np.zeros(12)
-    for _ in range(50):
-        fitted = sigmoid(dense @ exact)
-        hessian = dense.T * (fitted * (1 - fitted)) @ dense + np.eye(12)
-        exact -= np.linalg.solve(hessian, dense.T @ (fitted - target) + exact)
-    np.testing.assert_allclose(fit_logistic(sparse(dense), target, ridge=1.0), exact, atol=0.02)
+    np.testing.assert_allclose(fit_logistic(sparse(dense), target, ridge=1.0), newton(dense, target), atol=0.02)
 
 
 def test_a_row_s_own_mark_never_shapes_its_out_of_fold_probability():
@@ -78,16 +83,55 @@ def test_copies_of_a_text_count_once_with_their_highest_mark(spark):
     np.testing.assert_array_equal(copied.weights, plain.weights)
 
 
-@pytest.mark.usefixtures("many_partitions")
-def test_counts_too_many_to_collect_are_summed_by_spark_to_the_same_chain(spark):
+def test_a_sample_with_too_many_counts_loses_whole_texts_and_no_term(spark):
     random = Random(7)
-    marks = [(n % 10 == 0, n % 10 < 2) for n in range(200)]
-    rows = [(prose(random, 20) + " grrr" * rude + " pfff" * cross, rude, cross) for rude, cross in marks]
-    sample = frame(spark, "text string, rude boolean, cross boolean", [*rows, (None, False, False)])
-    collected = fit_chain(sample, ["rude", "cross"], folds=2)
-    summed = fit_chain(sample, ["rude", "cross"], 0, folds=2)
-    assert summed.terms == collected.terms and "pfff" in summed.terms.to_pylist()
-    np.testing.assert_allclose(np.concatenate(summed.weights), np.concatenate(collected.weights), atol=1e-6)
+    rows = [(prose(random, 20) + " grrr pfff" * (n % 10 == 0), n % 10 == 0) for n in range(1000)]
+    sample = frame(spark, "text string, rude boolean", rows)
+    whole, bounded = training_set(sample, ["rude"]), training_set(sample, ["rude"], max_counts=200)
+    assert len(bounded.counts.values) <= 200 < len(whole.counts.values) and set(bounded.hashes) < set(whole.hashes)
+    abusive = [place for place, term in enumerate(bounded.terms.to_pylist()) if term[:4] in ("grrr", "pfff")]
+    assert list(bounded.counts.holders(bounded.targets[0])[abusive]) == [bounded.targets.sum()] * 6
+
+
+def test_kinds_of_abuse_are_learned_from_the_texts(spark):
+    random, kinds = Random(8), ["grrr snarl hiss", "pfff meh bleh", "zonk clonk bonk"]
+    planted = [0] * 60 + [1] * 45 + [2] * 30
+    abuse = {n: " ".join(random.sample(kinds[kind].split(), 2)) for n, kind in enumerate(planted)}
+    rows = [(n, f"{prose(random, 20)} {abuse.get(n, '')}") for n in range(900)]
+    labels = frame(spark, LABELS, [(n, int(n in abuse)) for n, _ in rows])
+    chain = train_toxicity_chain(documents(spark, rows), labels)
+    scored = score_toxicity(documents(spark, list(enumerate([*kinds, "bade kilo"]))), chain)
+    found = np.array(tuples(scored, "doc_id", "p_kind_1", "p_kind_2", "p_kind_3", "p_toxic"))[:, 1:].round()
+    assert found.tolist() == [[1, 0, 0, 1], [0, 1, 0, 1], [0, 0, 1, 1], [0, 0, 0, 0]]
+
+
+def test_probabilities_equal_those_of_a_plain_dense_chain(spark):
+    def counts(text: str) -> dict[str, float]:
+        forms = Counter(form for word in text.split() for form in (word, f"{word[:4]}4", f"{word[:6]}6"))
+        return {form: n * (100 / (100 + len(text.split()))) ** 0.5 for form, n in forms.items()}
+
+    def link(dense: np.ndarray, target: np.ndarray) -> np.ndarray:
+        rate, holders, hits = (target.sum() + 0.5) / (len(target) + 1), (dense > 0).sum(axis=0), target @ (dense > 0)
+        odds = (hits + rate) / (holders - hits + 1 - rate) * (1 - rate) / rate
+        telling = (hits - holders * rate >= 4 * np.sqrt(holders * rate * (1 - rate) + 0.1)) & (odds >= 4)
+        scale = np.where(np.arange(dense.shape[1]) < len(terms), np.log(odds) * telling, 3.0)
+        return scale * newton(dense * scale, target)
+
+    random = Random(9)
+    marks = np.array([[n % 10 == 0, n % 10 < 2] for n in range(400)])
+    texts = [prose(random, 20) + " grrr" * int(rude) + " pfffth" * int(cross and not rude) for rude, cross in marks]
+    rows = [(n, text, *marks[n].tolist()) for n, text in enumerate(texts)]
+    sample = frame(spark, "doc_id bigint, text string, rude boolean, cross boolean", rows)
+    chain = fit_chain(sample, ["rude", "cross"])
+    terms, folds = chain.terms.to_pylist(), np.array(tuples(sample.selectExpr("doc_id", "xxhash64(text)")))[:, 1] % 4
+
+    dense = np.array([[*(counts(text).get(term, 0) for term in terms), 1] for text in texts])
+    rude, cross = marks.T.astype(float)
+    unseen = sum((folds == n) * sigmoid(dense @ link(dense[folds != n], rude[folds != n])) for n in range(4))
+    first = sigmoid(dense @ link(dense, rude))
+    second = sigmoid(np.column_stack([dense, first]) @ link(np.column_stack([dense, unseen]), cross))
+    found = np.array(tuples(score_toxicity(sample, chain), "doc_id", "p_rude", "p_cross"))
+    np.testing.assert_allclose(found[:, 1:], np.column_stack([first, second]), atol=0.005)
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_root):
@@ -104,8 +148,8 @@ def test_odd_rows_are_all_scored_and_blank_ones_are_clean(spark, odd_docs):
     docs = odd_docs.unionByName(documents(spark, rows), allowMissingColumns=True)
     labels = frame(spark, LABELS, [(1, 0), (5, 0), (5, None), (None, 1), *((n, int("idiot" in t)) for n, t in rows)])
     scored = as_frame(score_toxicity(docs, train_toxicity_chain(docs, labels)))
-    assert len(scored) == 210 and (scored.p_contempt < 0.1).all()
-    for category in (scored.p_insult, scored.p_toxic):
+    assert len(scored) == 210 and (scored.p_kind_2 < 0.1).all()
+    for category in (scored.p_kind_1, scored.p_toxic):
         assert list(category > 0.5) == list(scored.text.str.contains("idiot", na=False))
 
 
