@@ -1,10 +1,9 @@
-"""Local quadratic regression with tricube weights (Cleveland's loess), over a plane and over calendar days.
+"""Local quadratic regression with tricube weights (Cleveland's loess) over calendar days.
 
-A fit takes in a fixed share of all rows, so pairing rows with thousands of targets cannot scale.
-Spark instead condenses the rows to the cells of a fixed grid, or to days, and tasks fit on those.
+Spark condenses the rows to days, which loses nothing, and tasks fit on those.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -12,61 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.arrays import cores_and_rings, distances, kth_smallest, matrix, pieces
+from hearthline.operators.arrays import distances, matrix, pieces
 from hearthline.schemas import DOUBLE, struct
 
-# The share of rows at each end that is ignored when the spread of a surface's axis is measured.
-TRIMMED_SHARE = 0.1
-
 # Normal equations conditioned worse than this are solved again from the rows, which loses fewer digits.
 WORST_CONDITION = 1e8
 RANK_TOLERANCE = 1e-10
 
 
-def condense(rows: DataFrame, axes: Sequence[str], value: str, cell_width: float) -> DataFrame:
-    """The occupied cells of a grid, each at the centre of its rows and with their count ``n`` and ``total`` value.
-
-    ``low_`` and ``high_`` plus the name of an axis give the extent of a cell's rows.
-    """
-    merged = ["count(*) AS n", f"sum({value}) AS total"]
-    for axis in axes:
-        merged += [f"IF(min({axis}) = max({axis}), min({axis}), avg({axis})) AS {axis}"]
-        merged += [f"min({axis}) AS low_{axis}", f"max({axis}) AS high_{axis}"]
-    grid = {f"cell_{axis}": F.floor(F.col(axis) / cell_width) for axis in axes}
-    return rows.withColumns(grid).groupBy(*grid).agg(*map(F.expr, merged)).drop(*grid)
-
-
-def smooth_surface(
-    rows: DataFrame, targets: DataFrame, axes: Sequence[str], value: str, span: float, cell_width: float
-) -> DataFrame:
-    """Add ``fitted`` to the targets: the fit over the nearest ``span`` of the rows, merged in cells of that width.
-
-    Each axis is divided by its trimmed standard deviation. The result is null outside the rows'
-    bounding box and where they do not determine it. Targets that lie close together should share
-    a whole number in the column ``patch``: they then share the search for their cells.
-
-    The cells are broadcast, so the rows must lie in a region whose size bounds their number.
-    """
-    cells = condense(rows, axes, value, cell_width).toArrow()
-    low = matrix(cells, [f"low_{axis}" for axis in axes]).min(axis=0, initial=np.inf)
-    high = matrix(cells, [f"high_{axis}" for axis in axes]).max(axis=0, initial=-np.inf)
-    scale = [_trimmed_deviation(*matrix(cells, [axis, "n"]).T) for axis in axes]
-    shared = rows.sparkSession.sparkContext.broadcast((matrix(cells, axes), *matrix(cells, ["n", "total"]).T))
-
-    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points, n, total = shared.value
-        for batch in batches:
-            at, patches = matrix(batch, axes), batch["patch"].to_numpy()
-            covered = ((at >= low) & (at <= high)).all(axis=1)
-            fitted = np.full(len(at), np.nan)
-            for patch in np.unique(patches[covered]):
-                chosen = covered & (patches == patch)
-                fitted[chosen] = _fit_nearest(at[chosen], points, n, total, scale, span)
-            yield batch.append_column("fitted", pa.array(fitted, from_pandas=True))
-
-    return targets.mapInArrow(fit_batches, struct(targets.schema, fitted=DOUBLE))
-
-
 def smooth_days(days: DataFrame, keys: Sequence[str], day: str, span: float) -> DataFrame:
     """Add ``fitted`` to one row per group and day with that day's ``n`` and ``total``.
 
@@ -83,35 +35,6 @@ def smooth_days(days: DataFrame, keys: Sequence[str], day: str, span: float) ->
     return numbered.groupBy(*keys).applyInArrow(fit_group, struct(numbered.schema, fitted=DOUBLE)).drop("_day")
 
 
-def _trimmed_deviation(values: np.ndarray, n: np.ndarray) -> float:
-    """The standard deviation of weighted values without the lowest and highest ones; 1 if there is none."""
-    order = values.argsort()
-    cut = np.ceil(np.round(n.sum() * TRIMMED_SHARE, 6))
-    kept = np.diff(np.concatenate([[0], n[order].cumsum()]).clip(cut, n.sum() - cut))
-    if len(np.unique(values[order][kept > 0])) < 2:
-        return 1.0
-    offsets = values[order] - np.average(values[order], weights=kept)
-    return float(np.sqrt(kept @ offsets**2 / (kept.sum() - 1)))
-
-
-def _fit_nearest(
-    at: np.ndarray, points: np.ndarray, n: np.ndarray, total: np.ndarray, scale: Sequence[float], span: float
-) -> np.ndarray:
-    """Fit at targets that lie close together, each out to the distance within which ``span`` of the rows lie."""
-    wanted = np.floor(np.round(n.sum() * span, 6))
-    if wanted < 1:
-        return np.full(len(at), np.nan)
-
-    core, ring = map(np.flatnonzero, cores_and_rings(at, points, n, scale, [wanted])[0])
-    ring_n, from_ring = n[ring], wanted - n[core].sum()
-
-    def radius(apart: np.ndarray) -> np.ndarray:
-        return kth_smallest(apart[:, len(core) :], ring_n, [from_ring])
-
-    near = np.concatenate([core, ring])
-    return _fit(at, np.asfortranarray(points[near]), n[near], total[near], scale, radius)
-
-
 def _fit(
     at: np.ndarray, points: np.ndarray, n: np.ndarray, total: np.ndarray, scale: Sequence[float], radius: Callable
 ) -> np.ndarray:

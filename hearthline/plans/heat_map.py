@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.smoothing import smooth_surface
+from hearthline.operators.surface import smooth_surface
 from hearthline.plans import market
 from hearthline.sources.workspace import StoreState
 
@@ -17,13 +17,6 @@ IMPLAUSIBLE_RATE = 1000
 PLAUSIBLE_FIT = (100, 750)
 BAND_WIDTH = 50
 
-# Nodes are fitted in squares with this many on a side.
-PATCH_SIDE = 8
-
-# Readings merge in cells of which this many fit between two nodes. On the default lattice a cell is
-# about 20 by 28 metres, and there can be no more than 1,601 by 1,601 of them.
-CELLS_PER_STEP = 8
-
 
 class Lattice(NamedTuple):
     """Nodes from a south-west corner, in whole millionths of a degree so that binning is exact."""
@@ -77,11 +70,9 @@ def cell_rates(store: StoreState, lattice: Lattice = Lattice()) -> DataFrame:
 
 def price_surface(store: StoreState, lattice: Lattice = Lattice(), span: float = SPAN) -> DataFrame:
     """The smoothed rate at every node, and its contour band. Both are null where the fit is not believable."""
-    patch = f"ix DIV {PATCH_SIDE} * {lattice.side} + iy DIV {PATCH_SIDE} AS patch"
-    nodes = lattice.nodes(store.updates.sparkSession).selectExpr("*", patch)
-    cell_width = lattice.step / 1e6 / CELLS_PER_STEP
+    nodes = lattice.nodes(store.updates.sparkSession)
     return (
-        smooth_surface(located_rates(store, lattice), nodes, ["lon", "lat"], "rate", span, cell_width)
+        smooth_surface(located_rates(store, lattice), nodes, ["lon", "lat"], "rate", span)
         .withColumn("per_sqft", F.when(F.col("fitted").between(*PLAUSIBLE_FIT), F.col("fitted")))
         .selectExpr("ix", "iy", "lon", "lat", "per_sqft", f"int(floor(per_sqft / {BAND_WIDTH}) * {BAND_WIDTH}) AS band")
     )
