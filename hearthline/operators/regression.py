@@ -1,10 +1,11 @@
-"""Least squares in one pass, with predictions only where the training rows determine them.
+"""Least squares in one pass over the rows, with predictions only where the training rows determine them.
 
 Spark sums the cross products per combination of category levels. The category with the most levels
 is *absorbed*: tasks eliminate the coefficients of each of its levels, so only the equations of the
-other coefficients leave the cluster, and a column of free text can be a category. Spark ML would
-need further passes to index the categories, and when terms are collinear or a level was never seen
-it gives one of many equally good answers without saying so.
+other coefficients leave the cluster, and a column of free text can be a category. If those others
+are many too, all equations stay in the cluster as a sparse table and are solved by iteration, to the
+same predictions. Spark ML would hold every coefficient on the driver, and when terms are collinear
+or a level was never seen it gives one of many equally good answers without saying so.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.keys import lookup
+from hearthline.operators import sparse_solver
+from hearthline.operators.keys import lookup, salted_lookup
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
 
@@ -30,6 +32,10 @@ from hearthline.sources.scratch import materialize
 RANK_TOLERANCE = 1e-11
 RESIDUAL_TOLERANCE = 1e-12
 DOUBT_TOLERANCE = 1e-7
+ITERATED_DOUBT_TOLERANCE = 1e-5
+
+# About the most coefficients that are solved as one dense system, in a task or on the driver.
+MAX_DENSE = 256
 
 LEAVES = "map<string, array<double>>"
 LEVEL_COLUMNS = f"_level string, _leaves {LEAVES}"
@@ -65,6 +71,8 @@ class Term(NamedTuple):
 class LinearModel:
     """A fitted model. ``levels`` has the leaves of each level of the ``absorbed`` column, and ``shared`` the others.
 
+    A model that was solved by iteration has no ``rank``, and its ``levels`` have each coefficient of a category.
+
     A leaf holds a coefficient, two random directions in which the coefficients could move without
     changing the fit, and the term's unit. A prediction is determined exactly if such a move does not
     change it either.
@@ -75,37 +83,45 @@ class LinearModel:
     shared: dict[str, list[float]]
     levels: DataFrame
     n: int
-    rank: int
+    rank: int | None
     rss: float
 
     @property
     def rmse(self) -> float | None:
         """The training error; None unless there are more rows than parameters."""
-        return math.sqrt(self.rss / self.n) if self.n > self.rank else None
+        return math.sqrt(self.rss / self.n) if self.n > (self.rank or 0) else None
 
     @property
     def aic(self) -> float | None:
-        """Akaike's criterion for normal errors; None for a perfect fit."""
-        if not self.rmse:
+        """Akaike's criterion for normal errors; None for a perfect fit, and without a rank."""
+        if not self.rmse or self.rank is None:
             return None
         return self.n * math.log(2 * math.pi * self.rss / self.n) + self.n + 2 * (self.rank + 1)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as the column ``name``; null if an input is null or training leaves it open."""
-        shared, leaves = F.from_json(F.lit(json.dumps(self.shared)), LEAVES), {}
+        shared, leaves, joined = F.from_json(F.lit(json.dumps(self.shared)), LEAVES), {}, {}
         for index, term in enumerate(self.terms):
-            known = F.col("_leaves") if self.absorbed in term.by else shared
+            level = self._level_of(index, term)
+            known = F.col(joined.setdefault(level, f"_leaves{index}")) if level else shared
             leaves[f"_leaf{index}"] = F.try_element_at(known, F.expr(term.name(index)))
 
         def total(place: int, wrap: str = "") -> str:
             pairs = zip(self.terms, leaves, strict=True)
             return " + ".join(f"{wrap}(IF({t.factor} = 0, 0D, {t.factor} * get({leaf}, {place})))" for t, leaf in pairs)
 
-        determined = f"abs({total(1)}) + abs({total(2)}) <= {DOUBT_TOLERANCE} * ({total(3, 'abs')})"
+        tolerance = ITERATED_DOUBT_TOLERANCE if self.rank is None else DOUBT_TOLERANCE
+        determined = f"abs({total(1)}) + abs({total(2)}) <= {tolerance} * ({total(3, 'abs')})"
         prediction = F.expr(f"IF({_complete(self.terms)} AND {determined}, {total(0)}, NULL)")
-        if self.absorbed:
-            rows = lookup(rows.withColumn("_level", F.expr(_level(self.absorbed))), self.levels, ["_level"])
-        return rows.withColumns(leaves).withColumn(name, prediction).drop(*leaves, "_level", "_leaves")
+        for level, column in joined.items():
+            rows = lookup(rows.withColumn("_level", F.expr(level)), self.levels.toDF("_level", column), ["_level"])
+        return rows.withColumns(leaves).withColumn(name, prediction).drop(*leaves, "_level", *joined.values())
+
+    def _level_of(self, index: int, term: Term) -> str | None:
+        """The key, in SQL, under which ``levels`` has a row's coefficient for a term; None if that is shared."""
+        if self.rank is None:
+            return term.name(index) if term.by else None
+        return _level(self.absorbed) if self.absorbed in term.by else None
 
     def save(self, folder: Location) -> None:
         self.levels.write.parquet((folder / "levels").path)
@@ -118,22 +134,26 @@ class LinearModel:
         return cls(**saved | {"terms": [Term(value, tuple(by)) for value, by in saved["terms"]], "levels": levels})
 
 
-def fit_least_squares(rows: DataFrame, target: str, terms: Sequence[Term]) -> LinearModel:
+def fit_least_squares(rows: DataFrame, target: str, terms: Sequence[Term], max_dense: int = MAX_DENSE) -> LinearModel:
     """Fit ``target`` on the terms. Rows with a null input do not train."""
     categories = sorted({column for term in terms for column in term.by})
     pairs = combinations_with_replacement([term.factor for term in [*terms, Term(target)]], 2)
     training = rows.where(_complete([*terms, Term(target)]))
-    absorbed = _most_varied(training, categories)
-    own_terms = [absorbed in term.by for term in terms] + [False]
+    levels = _rough_level_counts(training, categories)
+    absorbed = max(reversed(categories), key=levels.get, default=None)
     names = ", ".join(term.name(index) for index, term in enumerate(terms))
-    eliminated = materialize(
+    cells = (
         training.groupBy(*categories)
         .agg(F.expr("count(*) AS _n"), F.expr(f"array({', '.join(f'sum({a} * {b})' for a, b in pairs)}) AS _sums"))
         .where("_n > 0")
         .selectExpr(f"{_level(absorbed)} AS _level", f"array({names}, '{TARGET}') AS names", "_n", "_sums")
-        .groupBy("_level")
-        .applyInArrow(lambda cells: _eliminate(cells, own_terms), ELIMINATED_COLUMNS)
     )
+    if sum(math.prod(levels[column] for column in term.by if column != absorbed) for term in terms) > max_dense:
+        return _fit_by_iteration(cells, list(terms))
+
+    own_terms = [absorbed in term.by for term in terms] + [False]
+    by_level = cells.groupBy("_level").applyInArrow(lambda level: _eliminate(level, own_terms), ELIMINATED_COLUMNS)
+    eliminated = materialize(by_level)
     remainder = eliminated.selectExpr("inline(remainder)")
     totals = remainder.groupBy("a", "b").sum().toDF(*remainder.columns).toArrow()
     shared, rank, rss = _solve(totals)
@@ -141,6 +161,40 @@ def fit_least_squares(rows: DataFrame, target: str, terms: Sequence[Term]) -> Li
     return LinearModel(list(terms), absorbed, shared, _substitute(eliminated, shared), n, rank + own_rank, rss)
 
 
+def _fit_by_iteration(cells: DataFrame, terms: list[Term]) -> LinearModel:
+    """Solve the sparse normal equations, which have an entry only for coefficients that meet in some row.
+
+    Two further systems have the images of random vectors as their right sides. What their solutions fail
+    to recover of those vectors are the directions that the training rows leave free.
+    """
+    places = enumerate(combinations_with_replacement(range(len(terms) + 1), 2))
+    listed = ", ".join(f"struct(names[{a}] AS a, names[{b}] AS b, _sums[{at}] AS value)" for at, (a, b) in places)
+    summed = cells.selectExpr("_n", f"inline(array({listed}))").groupBy("a", "b").sum("value", "_n")
+    products = materialize(summed.toDF("a", "b", "value", "n"))
+    between = products.where(f"b != '{TARGET}' AND value != 0").drop("n")
+    units = between.where("a = b").selectExpr("a", "pow(value, -0.5) AS unit")
+    scaled = salted_lookup(between, units, ["a"], "b", "inner")
+    scaled = salted_lookup(scaled, units.toDF("b", "other_unit"), ["b"], "a", "inner", hot_in=between)
+    both_ways = "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))"
+    entries = materialize(scaled.selectExpr(both_ways, "value * unit * other_unit AS value"))
+
+    draws = ", ".join(f"xxhash64(a, {seed}) / {2.0**63}D" for seed in (1, 2))
+    with_target = units.join(products.where(f"b = '{TARGET}'"), "a")
+    probed = with_target.selectExpr("a", "unit", "value * unit AS pull", f"array({draws}) AS probes")
+    images = sparse_solver.times(entries, probed, "probes", 2)
+    sides = materialize(probed.join(images, "a").withColumn("right", F.array_prepend("image", F.col("pull"))))
+    leaf = "array(unit * solution[0], unit * (probes[0] - solution[1]), unit * (probes[1] - solution[2]), unit) AS leaf"
+    solved = sides.join(sparse_solver.solve(entries, sides, 3), "a")
+    leaves = materialize(solved.selectExpr("a", leaf, "pull * solution[0] AS explained"))
+
+    plain = [F.expr(term.name(index)) for index, term in enumerate(terms) if not term.by]
+    shared = dict(leaves.where(F.col("a").isin(plain)).select("a", "leaf").collect())
+    squares, n = products.where(f"a = '{TARGET}'").select("value", "n").first() or (0.0, 0)
+    rss = squares - (leaves.agg(F.sum("explained")).first()[0] or 0.0)
+    levels = leaves.selectExpr("a AS _level", "map(a, leaf) AS _leaves")
+    return LinearModel(terms, None, shared, levels, n, None, 0.0 if rss <= RESIDUAL_TOLERANCE * squares else rss)
+
+
 def _eliminate(cells: pa.Table, own_terms: list[bool]) -> pa.Table:
     """Solve one level's normal equations for its own coefficients, in terms of the others."""
     size = len(own_terms)
@@ -187,10 +241,10 @@ def _level(column: str | None) -> str:
     return f"string(`{column}`)" if column else "''"
 
 
-def _most_varied(rows: DataFrame, categories: list[str]) -> str | None:
-    rough_counts = (F.approx_count_distinct(column, 0.2) for column in categories)
-    counts = rows.agg(*rough_counts).first() if len(categories) > 1 else [0]
-    return max(zip(counts, categories or [None], strict=True))[1]
+def _rough_level_counts(rows: DataFrame, categories: list[str]) -> dict[str, int]:
+    """A single category is absorbed whatever its size, so it is not counted."""
+    rough_counts = (F.approx_count_distinct(column, 0.2).alias(column) for column in categories)
+    return rows.agg(*rough_counts).first().asDict() if len(categories) > 1 else dict.fromkeys(categories, 1)
 
 
 def _complete(terms: Sequence[Term]) -> str:

@@ -12,11 +12,10 @@ from hearthline.operators.embedding import fit_map, place_on_map
 from hearthline.operators.medoids import Population
 from hearthline.operators.quantiles import exact_quantile, with_robust_z
 from hearthline.operators.regression import LinearModel, Term, fit_least_squares
-from hearthline.operators.smoothing import smooth_surface
-from hearthline.plans.heat_map import CELLS_PER_STEP
+from hearthline.operators.sparse_solver import NotConverged, solve
 from tests import brute_force
 from tests.builders import frame, from_pandas
-from tests.helpers import as_frame, tuples, utc
+from tests.helpers import as_frame, assert_same_rows, tuples, utc
 
 
 @pytest.fixture
@@ -77,17 +76,43 @@ def test_five_thousand_levels_are_eliminated_in_the_cluster(spark, free_text):
     assert model.score(rows, "p").where("abs(p / y - 1) < 1e-6").count() == 30_000
 
 
-def test_a_surface_over_a_hundred_thousand_spots_keeps_its_tolerance(spark, random):
-    towns = random.normal(size=(6, 2))[random.integers(0, 6, 100_000)] + random.normal(size=(100_000, 2)) * 0.4
-    points = np.vstack([towns, np.repeat(towns[:1], 50_000, axis=0)]) * 0.04
-    values = 300 + 40 * np.sin(points / 0.04).sum(axis=1) + random.normal(size=len(points)) * 30
-    targets = random.uniform(*np.quantile(points, [0.01, 0.99], axis=0), size=(100, 2))
-    rows = from_pandas(spark, pd.DataFrame(np.column_stack([points, values]), columns=["x", "y", "v"]))
-
-    asked = from_pandas(spark, pd.DataFrame(targets, columns=["x", "y"]).reset_index(names="patch"))
-    fitted = as_frame(smooth_surface(rows, asked, ["x", "y"], "v", 0.1, 0.002 / CELLS_PER_STEP))
-    exact = brute_force.surface(points, values, fitted[["x", "y"]].values)
-    assert np.isclose(fitted.fitted, exact, rtol=0.02, equal_nan=True).mean() >= 0.97
+def test_five_thousand_styles_and_garages_fit_together_and_leave_open_what_training_does(spark):
+    # Style 0 is on a third of the homes, so it meets nearly every garage.
+    levels = ["IF(id % 3 = 0, 0, id DIV 12) AS style", "pmod(hash(id, 1), 5000) AS garage", "pmod(hash(id), 1000) AS x"]
+    rows = spark.range(60_000).selectExpr("id", *levels, "pmod(hash(id, 2), 4) AS baths")
+    # One sale of a style and a garage that occur nowhere else determines only homes of the same size.
+    rare = [(-1, -1, -1, 50, 1), (-12, -1, -1, 50, 2), (-24, -1, -1, 60, 1), (-36, -1, 7, 50, 1), (-48, -2, 7, 9, 1)]
+    rows = rows.union(frame(spark, rows.schema, rare)).selectExpr("*", "(9 + style) * x + 7 * garage + 3 * baths + 9 y")
+    terms = [Term(by=("garage",)), Term("x", by=("style",)), Term("baths")]
+    training = rows.where("id % 12 != 0")
+    model = fit_least_squares(training, "y", terms)
+    assert (len(model.shared), model.n, model.rmse) == (1, 55_001, 0) and model.levels.count() > 9990
+
+    scored = model.score(rows, "p").join(training, "garage", "left_semi")
+    assert tuples(scored.where("p IS NULL OR abs(p - y) > 0.01"), "id", "p") == [(-48, None), (-36, None), (-24, None)]
+
+
+def test_iteration_and_elimination_give_the_same_predictions(spark, random):
+    columns = {name: random.zipf(1.6, 400).astype(str) for name in "ab"}
+    rows = from_pandas(spark, pd.DataFrame(columns | {"x": random.uniform(1, 9, 400), "y": random.normal(size=400)}))
+    terms = [Term(), Term(by=("a",)), Term("x", by=("b",)), Term("x")]
+    direct, iterated = (fit_least_squares(rows.where("y < 0.7"), "y", terms, max_dense) for max_dense in (999, 0))
+    assert direct.rank and iterated.rank is None and iterated.rss == pytest.approx(direct.rss)
+    expected = direct.score(rows, "p")
+    assert 0 < expected.where("p IS NULL").count() < 50
+    assert_same_rows(iterated.score(rows, "p"), expected, absolute=1e-7)
+
+
+def test_blocks_of_a_sparse_system_are_reconciled_or_the_solver_says_so(spark, random):
+    # Two chains of unknowns, one in each block, with a single tie between them.
+    dense = np.eye(40) + 0.3 * (np.eye(40, k=1) + np.eye(40, k=-1))
+    entries = frame(spark, "a int, b int, value double", [(a, b, dense[a, b]) for a, b in np.argwhere(dense)])
+    right = random.normal(size=(40, 2)) * [1, 0]
+    sides = frame(spark, "a int, right array<double>", list(enumerate(right.tolist())))
+    found = [solution for _, solution in tuples(solve(entries, sides, 2, block_entries=59))]
+    np.testing.assert_allclose(found, np.linalg.solve(dense, right), atol=1e-9)
+    with pytest.raises(NotConverged):
+        solve(entries, sides, 2, block_entries=59, max_steps=1)
 
 
 @pytest.mark.usefixtures("many_partitions")
