@@ -1,13 +1,21 @@
 """Valuing unsold homes, by their neighbourhood and by formula."""
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.jobs import models
+from hearthline.jobs.restore import working_copy
 from hearthline.plans import formula_models, listing_tables, valuation
 from hearthline.plans.formula_models import MLA_WEIGHT
 from hearthline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
+PRICE_FORMULAS = {
+    "complex": "price ~ area * (sqft_dummy + style_bin) + bathrooms + is_condo:(log2(storey + 1) + parcel_size)",
+    "assessed": "log2(price) ~ area + style_bin:assessment_k + sqft_dummy * building_age + condo_fee + agent_key",
+}
+
 
 def _unlocated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.valuation_rows(*Snapshot(spark, data_dir).updates_and_properties())
@@ -104,6 +112,13 @@ def formula_model_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select("row_no", "status", "price", "complex_pred", "simple_pred")
 
 
+def fit_price_formulas(spark: SparkSession, data_dir: str, formulas: Mapping[str, str] = PRICE_FORMULAS) -> DataFrame:
+    """Fit the named formulas on sales and save them; return every modelled row's prediction by the loaded copies."""
+    workspace, features = working_copy(Snapshot(spark, data_dir)), formula_model_features(spark, data_dir)
+    models.fit_formulas(workspace, features, formulas)
+    return models.predict_with_saved(workspace, features, list(formulas))
+
+
 def formula_model_quality(spark: SparkSession, data_dir: str, mla_weight: float = MLA_WEIGHT) -> DataFrame:
     """The two formula models compared by fit and AIC, trained on sales and on everything."""
     return formula_models.model_quality(formula_model_features(spark, data_dir, mla_weight))

@@ -30,6 +30,22 @@ def fit(rows: pd.DataFrame, terms: list[tuple], trains) -> tuple[np.ndarray, int
     return brute_force.least_squares(brute_force.design_matrix(rows, terms), rows.price, trains)
 
 
+def test_the_saved_formulas_predict_like_dense_fits(results):
+    rows = results.by_sql("formula_model_features")
+    rows = rows.assign(height=np.log2(rows.storey + 1), aged_area=rows.sqft_dummy * rows.building_age)
+    assessed = [(None, ["area"]), ("assessment_k", ["style_bin"]), (None, ["agent_key"])]
+    assessed += [(number, []) for number in ("sqft_dummy", "building_age", "aged_area", "condo_fee")]
+    targets = {"complex": rows.price, "assessed": np.log2(rows.price.where(rows.price > 0))}
+    expected = []
+    for name, terms in {"complex": FORMULAS["complex"], "assessed": assessed}.items():
+        design = brute_force.design_matrix(rows, terms)
+        trained = (rows.status == "Sold") & targets[name].notna() & ~np.isnan(design[:, 0])
+        predicted, _ = brute_force.least_squares(design, targets[name], trained)
+        figures = {"trained": trained, "actual": targets[name], "predicted": predicted}
+        expected.append(pd.DataFrame({"model_name": name, "row_no": rows.row_no} | figures))
+    assert_same_rows(results["fit_price_formulas"], pd.concat(expected), rel=1e-6)
+
+
 def valuation_fit(rows: pd.DataFrame, trains: pd.Series) -> np.ndarray:
     inputs = rows.assign(
         local=rows.rate * rows.sqft.replace(0, np.nan),
