@@ -23,17 +23,18 @@ def migrate(
     postal_csv: str,
     minimum_rows: int = MINIMUM_ROWS,
     null_marker: str = UNUSED_NULL_MARKER,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Replace the store's four tables by the content of the two CSV files, and report the row counts.
 
     Both files are read through before anything is written. The flat file already holds what was
-    scraped so far, so the files waiting in the drop folder are marked done.
+    scraped so far, so the files waiting in the drop folder are marked done. See ``read_csv`` for the options.
     """
     spark = workspace.spark
     legacy, postal_codes = side_by_side(
         spark,
-        lambda: materialize(read_csv(spark, listings_csv, LEGACY_LISTINGS, null_marker)),
-        lambda: materialize(read_csv(spark, postal_csv, POSTAL_CODES, null_marker)),
+        lambda: materialize(read_csv(spark, listings_csv, LEGACY_LISTINGS, null_marker, multi_line)),
+        lambda: materialize(read_csv(spark, postal_csv, POSTAL_CODES, null_marker, multi_line)),
     )
     legacy_rows, postal_rows = side_by_side(spark, legacy.count, postal_codes.count)
     if legacy_rows <= minimum_rows:

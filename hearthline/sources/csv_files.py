@@ -25,9 +25,15 @@ def snake_case(header: str) -> str:
     return "_".join(re.findall(r"[^\W_]+", spaced)).lower()
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, null_marker: str = UNUSED_NULL_MARKER) -> DataFrame:
-    """Read the declared columns, found by their headers in snake case. A cell of the wrong type is an error."""
-    options = {**DIALECT, "multiLine": True, "nullValue": null_marker, "mode": "FAILFAST"}
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, null_marker: str = UNUSED_NULL_MARKER, multi_line: bool = True
+) -> DataFrame:
+    """Read the declared columns, found by their headers in snake case. A cell of the wrong type is an error.
+
+    A file whose cells may hold line breaks is read by one task. Turn ``multi_line`` off to declare that
+    none does, and many tasks share a large file.
+    """
+    options = {**DIALECT, "multiLine": multi_line, "nullValue": null_marker, "mode": "FAILFAST"}
     headers = [snake_case(header) for header in spark.read.options(**options).csv(path).columns]
     require_columns(path, headers, schema.names)
     in_file = struct(**{name: schema[name].dataType if name in schema.names else TEXT for name in headers})
