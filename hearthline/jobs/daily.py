@@ -32,7 +32,7 @@ def run_daily(spark: SparkSession, folder: object, as_of: datetime) -> DataFrame
     report.build_report(workspace, as_of)
 
     outcome = F.col("outcome")
-    fetches = workspace.fetches.read().where(F.col("run") == run)
+    fetches = extract.fetches_of_run(workspace, run)
     measures = {
         "pages_scraped": fetches.where(outcome == SCRAPED),
         "pages_failed": fetches.where(outcome == FAILED),

@@ -1,5 +1,6 @@
 """Extracting fetched pages into the drop folder, and working through the failure log."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,27 +14,29 @@ from hearthline.session import side_by_side
 from hearthline.sources.scratch import materialize
 from hearthline.sources.workspace import Workspace
 
-# Starts the tag of a write to the fetch log. The version of the pages that it covers follows.
-COVERED = "pages-"
+# Stands in the tag of a write to the fetch log between its run and the version of the pages that it covers.
+COVERED = "-pages-"
 
 
 def extract_pages(workspace: Workspace, pages: DataFrame, run: str, tag: str | None = None) -> DataFrame:
     """Deliver the pages' records as one scrape file per run, log the failed links, and return the records.
 
     ``run`` labels the log rows. Pages that the fetch log has are left out, and a link that it has for
-    the same scrape run is skipped. That log is written last, so a stopped extraction is simply repeated.
+    the same scrape run is skipped. Only the pages' own days of that log are read. It is written last, so a
+    stopped extraction is simply repeated.
     """
     read_before = None
     if workspace.fetches.version():
-        log = workspace.fetches.read()
+        runs = plans.with_run_file(pages).select(utc_date("fetched_at"), "source_file").distinct().collect()
+        log = _fetches_on(workspace, {day for day, _ in runs})
         logged = materialize(within_key_ranges(log, pages, "fetch_id").select("fetch_id"))
-        unread = materialize(absent_from(pages.drop("html"), logged, ["fetch_id"]))
+        unread = materialize(absent_from(pages.select("fetch_id"), logged, ["fetch_id"]))
         pages = absent_from(within_key_ranges(pages, unread, "fetch_id"), logged, ["fetch_id"])
-        files = [name for (name,) in plans.with_run_file(unread).select("source_file").distinct().collect()]
-        read_before = log.where(F.col("source_file").isin(files))
+        read_before = log.where(F.col("source_file").isin([name for _, name in runs]))
 
     records = materialize(plans.page_records(pages, read_before))
-    labelled = records.withColumns({"run": F.lit(run), "failed_on": utc_date("fetched_at")})
+    day = utc_date("fetched_at")
+    labelled = records.withColumns({"run": F.lit(run), "failed_on": day, "fetched_on": day})
     failures = labelled.where(F.col("outcome") == plans.FAILED).select(*FAILURE_LOG.names)
     side_by_side(
         workspace.spark,
@@ -52,7 +55,12 @@ def extract_new_pages(workspace: Workspace, run: str) -> None:
     last_entry = workspace.fetches.latest()
     covered = int(last_entry.tag.rpartition("-")[2]) if last_entry and COVERED in (last_entry.tag or "") else 0
     if newer := [commit for commit in workspace.pages.live() if commit.number > covered]:
-        extract_pages(workspace, workspace.pages.read(newer), run, f"{COVERED}{newer[-1].number}")
+        extract_pages(workspace, workspace.pages.read(newer), run, f"{run}{COVERED}{newer[-1].number}")
+
+
+def fetches_of_run(workspace: Workspace, run: str) -> DataFrame:
+    """What ``extract_new_pages`` has logged for a run, read from its own writes alone."""
+    return workspace.fetches.read(workspace.fetches.tagged(f"{run}{COVERED}*"))
 
 
 def retry_failures(workspace: Workspace, pages: DataFrame, run: str) -> DataFrame:
@@ -74,15 +82,20 @@ def retry_extracted(workspace: Workspace, run: str, today: date) -> DataFrame:
     """Settle the open failures against the fetch log, and return the outcomes.
 
     The records of recovered pages are in the drop folder already. A link that has not been fetched
-    again stays in the open log until its retry day is over.
+    again stays in the open log until its retry day is over. Only the retry days of the fetch log are read.
     """
     due = plans.retries_due(_workable(workspace, run))
-    attempts = plans.fetches_for(due, workspace.fetches.read())
+    retry_days = [day for (day,) in due.select("retry_on").distinct().collect()]
+    attempts = plans.fetches_for(due, _fetches_on(workspace, retry_days))
     outcomes = workspace.retries.append(plans.retry_outcomes(due, attempts), f"retry-{run}")
     _settle_log(workspace, outcomes.where((F.col("outcome") != plans.NOT_FETCHED) | (F.col("retry_on") < today)), run)
     return outcomes
 
 
+def _fetches_on(workspace: Workspace, days: Iterable[date]) -> DataFrame:
+    return workspace.fetches.read().where(F.col("fetched_on").isin(list(days)))
+
+
 def _workable(workspace: Workspace, run: str) -> DataFrame:
     """The open log as the run found it: what the run logs itself is for the next one."""
     return workspace.open_failures.read().where(~F.col("run").eqNullSafe(run))

@@ -1,7 +1,7 @@
 """Loading the drop folder into the store.
 
-Every write adds only keys that are absent, and files are marked done last. A load that stops
-anywhere is simply run again.
+The new rows of all three tables are written and checked before any of them counts. Every write adds
+only keys that are absent, and files are marked done last. A load that stops anywhere is simply run again.
 """
 
 from collections.abc import Callable
@@ -12,13 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.jobs.expectations import FillCheck, require_filled
 from hearthline.operators.keys import absent_from, within_key_ranges
 from hearthline.plans import geocoding, identity, loading, parsing
 from hearthline.schemas import GEOCODES, REJECTED_LINES
 from hearthline.session import side_by_side
-from hearthline.sources.drop_folder import DONE, PENDING, SUPERSEDED, with_line_numbers
+from hearthline.sources.drop_folder import PENDING, with_line_numbers
 from hearthline.sources.scratch import materialize
-from hearthline.sources.tables import Table
+from hearthline.sources.tables import Draft, Table
 from hearthline.sources.workspace import Workspace
 
 # Is shown the new readings just before they are stored, after which a repeated load could not tell them any more.
@@ -26,46 +27,66 @@ Announce = Callable[[DataFrame], object]
 
 
 class Load(NamedTuple):
-    """What a load read, and how many rows each file added to each table."""
+    """What a load read, how many rows each file added to each table, and the checks that it passed."""
 
     lines: DataFrame
     rows_added: DataFrame
+    checks: list[FillCheck]
 
 
-def load_drop_folder(workspace: Workspace, *, reprocess: bool = False, geocode: bool = True) -> Load:
-    """Load the pending files and mark them done. ``reprocess`` reads the files marked done as well.
+def load_drop_folder(
+    workspace: Workspace, *, reprocess: bool = False, geocode: bool = True, min_filled_pct: int = 0
+) -> Load:
+    """Load the pending files and mark them done. ``reprocess`` reads the done and archived files as well.
 
     Without ``geocode`` new addresses are not looked up, nor stored as failures; a later refresh finds them.
+    Unless each required column of the new properties and readings is filled in ``min_filled_pct`` percent
+    of them, ``LoadBlocked`` is raised, no stored table changes and no file is marked.
     """
     drop_folder = workspace.drop_folder
-    states = drop_folder.states()
-    wanted = {PENDING, DONE, SUPERSEDED} if reprocess else {PENDING}
-    lines = drop_folder.read([name for name, state in states.items() if state in wanted])
-    load = load_lines(workspace, parsing.parse_lines(lines), geocode=geocode)
-    drop_folder.mark_done(name for name, state in states.items() if state == PENDING)
+    pending = drop_folder.names_in(PENDING)
+    lines = drop_folder.read_all() if reprocess else drop_folder.read(pending)
+    load = load_lines(workspace, parsing.parse_lines(lines), geocode=geocode, min_filled_pct=min_filled_pct)
+    drop_folder.mark_done(pending)
     return load
 
 
 def load_lines(
-    workspace: Workspace, lines: DataFrame, *, geocode: bool = True, announce: Announce | None = None
+    workspace: Workspace,
+    lines: DataFrame,
+    *,
+    geocode: bool = True,
+    min_filled_pct: int = 0,
+    announce: Announce | None = None,
 ) -> Load:
     """Add what parsed lines of the drop folder bring to the store, and log it."""
-    parsed = _located(workspace, lines)
+    if not 0 <= min_filled_pct <= 100:
+        raise ValueError(f"min_filled_pct must lie between 0 and 100, not {min_filled_pct}")
+    spark, parsed = workspace.spark, _located(workspace, lines)
     listings = parsing.accepted(parsed)
 
-    def insert_listings() -> None:
-        # Properties go first: no stored reading may carry an id that a later load could give away.
+    def draft_listings() -> list[Draft]:
         identified = identity.with_property_ids(listings, workspace.properties.read())
-        insert_properties(workspace, identified)
-        insert_updates(workspace, identified, announce)
-
-    side_by_side(
-        workspace.spark,
-        insert_listings,
-        lambda: geocode and insert_geocodes(workspace, listings),
+        return side_by_side(
+            spark,
+            lambda: workspace.properties.draft(loading.new_properties(identified)),
+            lambda: workspace.updates.draft(_new_updates(workspace, identified)),
+        )
+
+    (properties, updates), geocodes, _ = side_by_side(
+        spark,
+        draft_listings,
+        lambda: geocode and workspace.geocodes.draft(_new_geocodes(workspace, listings).select(*GEOCODES.names)),
         lambda: set_aside_rejects(workspace, with_line_numbers(parsed)),
     )
-    return Load(parsed, _log_additions(workspace, listings))
+    # Properties go first: no stored reading may carry an id that a later load could give away.
+    drafts = [properties, updates, geocodes] if geocode else [properties, updates]
+    checks = require_filled({workspace.properties: properties, workspace.updates: updates}, min_filled_pct, drafts)
+    if announce:
+        announce(workspace.updates.read([updates.commit]))
+    for draft in drafts:
+        draft.publish()
+    return Load(parsed, _log_additions(workspace, listings), checks)
 
 
 def clean_drop_folder(workspace: Workspace) -> DataFrame:
@@ -87,26 +108,35 @@ def insert_properties(workspace: Workspace, listings: DataFrame) -> DataFrame:
     return workspace.properties.insert(loading.new_properties(listings))
 
 
-def insert_updates(workspace: Workspace, listings: DataFrame, announce: Announce | None = None) -> DataFrame:
+def insert_updates(workspace: Workspace, listings: DataFrame) -> DataFrame:
     """Store the new readings among listings that carry their ids, and return them."""
-    stored = within_key_ranges(workspace.updates.read(), listings, "update_id")
-    fresh = loading.new_updates(listings, stored)
-    if announce:
-        announce(fresh := materialize(fresh))
-    return workspace.updates.insert(fresh)
+    return workspace.updates.insert(_new_updates(workspace, listings))
 
 
 def insert_geocodes(workspace: Workspace, listings: DataFrame) -> DataFrame:
     """Look up the listings' new addresses, store hits and failures alike, and return the lookups."""
-    lookups = materialize(geocoding.new_geocodes(listings, workspace.geocodes.read(), workspace.gazetteer.read()))
+    lookups = materialize(_new_geocodes(workspace, listings))
     workspace.geocodes.insert(lookups.selectExpr(*GEOCODES.names))
     return lookups
 
 
 def set_aside_rejects(workspace: Workspace, parsed: DataFrame) -> DataFrame:
-    """Keep each rejected line once, with its file, its line number and the reason."""
+    """Keep each rejected line once, with its file, its line number and the reason.
+
+    Only earlier rejects in the range of these files' names are read.
+    """
     rejects = parsing.rejected(parsed)
-    return workspace.rejected_lines.append(absent_from(rejects, workspace.rejected_lines.read(), REJECTED_LINES.names))
+    names = rejects.agg(F.min("source_file"), F.max("source_file")).first()
+    earlier = workspace.rejected_lines.read().where(F.col("source_file").between(*names))
+    return workspace.rejected_lines.append(absent_from(rejects, earlier, REJECTED_LINES.names))
+
+
+def _new_updates(workspace: Workspace, listings: DataFrame) -> DataFrame:
+    return loading.new_updates(listings, within_key_ranges(workspace.updates.read(), listings, "update_id"))
+
+
+def _new_geocodes(workspace: Workspace, listings: DataFrame) -> DataFrame:
+    return geocoding.new_geocodes(listings, workspace.geocodes.read(), workspace.gazetteer.read())
 
 
 def _log_additions(workspace: Workspace, listings: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from hearthline.operators.keys import first_stored
 from hearthline.plans import audit, geocoding, loading
 from hearthline.schemas import FLAG, LONG, TEXT, struct
 from hearthline.session import side_by_side
-from hearthline.sources.drop_folder import DONE, PENDING, SUPERSEDED
 from hearthline.sources.literal import literal_rows
 from hearthline.sources.scratch import materialize
 from hearthline.sources.workspace import StoreTable, Workspace
@@ -66,8 +65,7 @@ def backfill_labels(workspace: Workspace, labels: Mapping[str, str]) -> DataFram
     table, drop_folder = workspace.properties, workspace.drop_folder
     if taken := {name.lower() for name in labels.values()} & {"row_no", *table.declared.names}:
         raise ValueError(f"{table.name} has the column(s) {', '.join(sorted(taken))} already")
-    lines = drop_folder.read(drop_folder.names_in(PENDING, DONE, SUPERSEDED))
-    return table.widen(loading.with_label_columns(table.read(), lines, labels))
+    return table.widen(loading.with_label_columns(table.read(), drop_folder.read_all(), labels))
 
 
 def compact(workspace: Workspace) -> DataFrame:

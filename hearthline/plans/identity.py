@@ -22,8 +22,11 @@ def assign_property_ids(listings: DataFrame, properties: DataFrame) -> DataFrame
     the same ids as loading them one by one in name order.
     """
     stored = properties.where("prop_id IS NOT NULL")
-    known = stored.groupBy(*IDENTITY).agg(F.min("prop_id").alias("prop_id"))
-    seen = listings.groupBy(*IDENTITY).agg(F.min("source_file").alias("first_file"), F.expr("count(*) AS n_lines"))
+    figures = [F.min("source_file").alias("first_file"), F.expr("count(*) AS n_lines")]
+    seen = materialize(listings.groupBy(*IDENTITY).agg(*figures))
+    # A day's identities are few enough for Spark to broadcast, and then only their stored rows are shuffled.
+    candidates = lookup(stored, seen.select(*IDENTITY), IDENTITY, "left_semi", nulls_match=True)
+    known = candidates.groupBy(*IDENTITY).agg(F.min("prop_id").alias("prop_id"))
     matched = lookup(seen, known, IDENTITY, nulls_match=True).withColumn("is_new", F.isnull("prop_id"))
 
     new_ones_first = [F.desc("is_new"), "first_file", *map(F.asc_nulls_last, IDENTITY)]

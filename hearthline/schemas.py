@@ -104,7 +104,7 @@ POSTAL_CODES = struct(postal_code=TEXT, place_name=TEXT, fsa_province=INT, latit
 LEXICON = struct(word=TEXT, sentiment=TEXT)
 
 # The logs that jobs keep in a workspace. ``run`` labels the scheduled run that wrote the row.
-FETCH_LOG = struct(fetch_id=LONG, fetched_at=TIME, source_file=TEXT, url=TEXT, outcome=TEXT, run=TEXT)
+FETCH_LOG = struct(fetch_id=LONG, fetched_at=TIME, source_file=TEXT, url=TEXT, outcome=TEXT, run=TEXT, fetched_on=DATE)
 FAILURE_LOG = struct(url=TEXT, failed_on=DATE, fetch_id=LONG, run=TEXT)
 RETRY_LOG = struct(failed_on=DATE, url=TEXT, times_logged=LONG, retry_on=DATE, route=TEXT, fetch_id=LONG, outcome=TEXT)
 REJECTED_LINES = struct(source_file=TEXT, line_id=LONG, verdict=TEXT, raw_line=TEXT)

@@ -3,6 +3,9 @@
 A run is headerless text named ``listings_`` + yyyyMMdd + run number + ``.csv``, and renamed to ``.done``
 once it is loaded. The library always writes it as Spark writes text: a folder of that name with ordered
 parts, so that many tasks can share a run. Plain files that other tools put there are read just the same.
+
+A folder that is drained keeps no loaded runs. They pass in numbered batches through an *intake* folder beside
+it, which a stream reads, and on into an *archive*.
 """
 
 import re
@@ -14,6 +17,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.schemas import LONG, TEXT, struct
+from hearthline.sources.literal import literal_rows
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
 
@@ -24,6 +29,9 @@ PENDING, DONE, SUPERSEDED, IGNORED = "pending", "done", "superseded", "ignored"
 
 PART_BYTES = 128 * 2**20
 
+# A stream would otherwise pass over files that are a week older than the newest that it has seen.
+ANY_AGE = "36500d"
+
 
 class DropFolder:
     """Lists, reads, delivers and marks scrape files. ``outbox`` holds deliveries on their way in."""
@@ -32,6 +40,7 @@ class DropFolder:
         self.location = location
         self.outbox = outbox
         self.part_bytes = part_bytes
+        self.intake, self.archive = (Location(location.spark, f"{location}-{use}") for use in ("intake", "archive"))
 
     def states(self) -> dict[str, str]:
         """The state of every name in the folder. A file is superseded if its ``.done`` namesake is there too."""
@@ -46,14 +55,49 @@ class DropFolder:
 
     def read(self, names: list[str]) -> DataFrame:
         """The lines of the named files, as ``with_line_places`` gives them."""
-        paths = [(self.location / name).path for name in names]
-        text = self.location.spark.read.schema("value string").text(paths, lineSep="\n")
-        return with_line_places(_with_origin(text))
+        return self._read([self.location / name for name in names])
+
+    def read_all(self) -> DataFrame:
+        """The lines of all runs, whether pending, done, superseded or archived."""
+        in_folder = [self.location / name for name in self.names_in(PENDING, DONE, SUPERSEDED)]
+        return self._read(in_folder + self._drained_runs())
+
+    def stream(self, folder: Location | None = None) -> DataFrame:
+        """The lines of ``.csv`` runs as they arrive here or in ``folder``, each run in one batch.
 
-    def stream(self) -> DataFrame:
-        """The lines of ``.csv`` runs as they arrive, each run in one batch. Apply ``with_line_places`` to batches."""
-        reader = self.location.make_folder().spark.readStream.option("pathGlobFilter", "{listings_*.csv,part-*}")
-        return _with_origin(reader.text(self.location.path, lineSep="\n", recursiveFileLookup=True))
+        Apply ``with_line_places`` to the batches.
+        """
+        folder = (folder or self.location).make_folder()
+        reader = folder.spark.readStream.options(pathGlobFilter="{listings_*.csv,part-*}", maxFileAge=ANY_AGE)
+        return _with_origin(reader.text(folder.path, lineSep="\n", recursiveFileLookup=True))
+
+    def admit(self, max_files: int) -> Location | None:
+        """The batch in the intake: one that a stop left there, or else the first pending runs by name, if any."""
+        if unfinished := self.intake.names():
+            return self.intake / unfinished[0]
+        if not (names := self.names_in(PENDING)[:max_files]):
+            return None
+        batch = (self.intake / f"{int(next(self.archive.names_from_last('[0-9]*'), 0)) + 1:08d}").make_folder()
+        for name in names:
+            (self.location / name).move_to(batch / name)
+        return batch
+
+    def archive_batch(self, batch: Location) -> None:
+        """Move all runs of an admitted batch to the archive at once."""
+        batch.move_to(self.archive.make_folder() / batch.name)
+
+    def inventory(self) -> DataFrame:
+        """Every ``source_file`` here or in the archive with its ``n_lines``, and its ``batch_no`` if it is archived."""
+        spark = self.location.spark
+        places = {(name, None): self.location / name for name in self.location.names()}
+        for number in self.archive.names():
+            places |= {(name, int(number)): self.archive / number / name for name in (self.archive / number).names()}
+        text = spark.read.schema("value string").text([place.path for place in places.values()], lineSep="\n")
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        counts = text.groupBy(F.regexp_extract(path, r"([^/]+/[^/]+)(/part-[^/]*)?\z", 1).alias("place")).count()
+        listed = [(*file, "/".join(place.path.split("/")[-2:])) for file, place in places.items()]
+        files = literal_rows(spark, listed, struct(source_file=TEXT, batch_no=LONG, place=TEXT))
+        return files.join(counts, "place", "left").selectExpr("source_file", "zeroifnull(count) AS n_lines", "batch_no")
 
     def mark_done(self, names: Iterable[str]) -> None:
         """Rename pending files to ``.done``."""
@@ -76,7 +120,7 @@ class DropFolder:
             for name, folder in self._write(lines, unwritten).items():
                 folder.move_to(receipts[name])
 
-        delivered, present = [], set(self.location.make_folder().names())
+        delivered, present = [], {*self.location.make_folder().names(), *(run.name for run in self._drained_runs())}
         for name, receipt in sorted(receipts.items()):
             content = receipt / "content=lines"
             if content.exists():
@@ -86,6 +130,14 @@ class DropFolder:
                 present.add(free_name)
         return delivered
 
+    def _drained_runs(self) -> list[Location]:
+        batches = [folder / number for folder in (self.archive, self.intake) for number in folder.names()]
+        return [batch / name for batch in batches for name in batch.names()]
+
+    def _read(self, runs: list[Location]) -> DataFrame:
+        text = self.location.spark.read.schema("value string").text([run.path for run in runs], lineSep="\n")
+        return with_line_places(_with_origin(text))
+
     def _write(self, lines: DataFrame, sizes: dict[str, int]) -> dict[str, Location]:
         """Write the runs into the outbox, cut into ranges of lines of about equal size."""
         tasks = self.location.spark.sparkContext.defaultParallelism + sum(sizes.values()) // self.part_bytes

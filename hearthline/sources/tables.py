@@ -12,11 +12,12 @@ import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.schemas import require_columns
+from hearthline.session import task_count
 from hearthline.sources.literal import literal_rows
 from hearthline.sources.location import Location
 
@@ -48,6 +49,25 @@ class Commit(NamedTuple):
         return (self.location / LINK_TARGET).read_text() if self.kind == LINK else self.location.path
 
 
+class Draft(NamedTuple):
+    """Rows that are written but not yet part of their table, and the ``figures`` that were measured in writing them."""
+
+    commit: Commit
+    figures: dict
+
+    def publish(self) -> list[Commit]:
+        """Make the rows count, and return their commit unless it is an append without rows."""
+        if self.commit.kind == APPEND and not self.figures["rows"]:
+            self.discard()
+            return []
+        self.commit.finish(last_row_no=self.figures.get("last_row_no"))
+        return [self.commit]
+
+    def discard(self) -> None:
+        """Remove the folder that this very write made."""
+        self.commit.location.file_system.delete(self.commit.location.hadoop_path, True)
+
+
 class CommitFolder:
     """A folder of numbered, all-or-nothing writes."""
 
@@ -75,7 +95,11 @@ class CommitFolder:
 
     def find(self, tag: str) -> Commit | None:
         """The finished write with this tag, even if it has been replaced since."""
-        return next((commit for commit in self._started(f".{tag}") if commit.tag == tag and commit.finished()), None)
+        return next(iter(self.tagged(tag)), None)
+
+    def tagged(self, glob: str) -> list[Commit]:
+        """Like ``find``, for all tags that match a pattern with ``*``."""
+        return [commit for commit in self._started(f".*.{glob}") if commit.finished()]
 
     def commit(self, kind: str, write: Callable[[Location], object], tag: str | None = None) -> Commit:
         """Let ``write`` fill the next folder, unless a write with this tag has already finished."""
@@ -103,12 +127,16 @@ class Table(CommitFolder):
     """A table with a declared schema. Writes check the columns first and return the rows as stored.
 
     Each file is written in the order of ``sorted_by``, so that scans for a range of it skip the rest.
+    A log is partitioned by the date column ``dated_by``, so that a filter on it opens only those days' files.
     """
 
-    def __init__(self, location: Location, schema: StructType, sorted_by: str | None = None):
+    def __init__(
+        self, location: Location, schema: StructType, sorted_by: str | None = None, dated_by: str | None = None
+    ):
         super().__init__(location)
         self._schema = schema
         self.sorted_by = sorted_by
+        self.dated_by = dated_by
 
     @property
     def schema(self) -> StructType:
@@ -117,9 +145,12 @@ class Table(CommitFolder):
     def read(self, commits: list[Commit] | None = None) -> DataFrame:
         """The table as it is now, or only the given commits. A table never written is empty."""
         paths = [commit.data_path() for commit in (self.live() if commits is None else commits)]
+        schema = self.schema
         if not paths:
-            return literal_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return literal_rows(self.spark, [], schema)
+        # Each write has partition folders of its own, which Spark would otherwise take for a conflict.
+        rows = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+        return rows.select(*schema.names) if self.dated_by else rows
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows of the appends since that version, as far as no full write has merged them."""
@@ -151,26 +182,20 @@ class Table(CommitFolder):
         for commit in self.live():
             require_columns(self.name, self.spark.read.parquet(commit.data_path()).columns, self._schema.names)
 
-    def _write(self, kind: str, rows: DataFrame, tag: str | None, *notes: Column) -> DataFrame:
-        """Write and commit the rows, with some aggregates of them as the commit's notes."""
-        schema = self.schema
-        require_columns(self.name, rows.columns, schema.names, exactly=True)
+    def _write(self, kind: str, rows: DataFrame, tag: str | None) -> DataFrame:
         if tag and (earlier := self.find(tag)):
             return self.read([earlier])
-        commit = self._next(kind, tag)
-        stored = self._fill(commit, rows, schema)
-        if kind == FULL:
-            commit.finish()
-            return stored
-        figures = stored.agg(F.count("*").alias("rows"), *notes).first()
-        if not figures.rows:
-            # The folder was made just above and holds no row.
-            commit.location.file_system.delete(commit.location.hadoop_path, True)
-            return self.read([])
-        commit.finish(**figures.asDict())
-        return stored
-
-    def _fill(self, commit: Commit, rows: DataFrame, schema: StructType) -> DataFrame:
-        typed = rows.to(schema)
-        (typed.sortWithinPartitions(self.sorted_by) if self.sorted_by else typed).write.parquet(commit.location.path)
-        return self.spark.read.schema(schema).parquet(commit.location.path)
+        return self.read(self._draft(kind, rows, self.schema, tag).publish())
+
+    def _draft(self, kind: str, rows: DataFrame, schema: StructType, tag: str | None, *measures: Column) -> Draft:
+        """Write the rows into the next folder, counting and measuring them as they pass."""
+        require_columns(self.name, rows.columns, schema.names, exactly=True)
+        commit, observation, arranged = self._next(kind, tag), Observation(), rows.to(schema)
+        order = [column for column in (self.dated_by, self.sorted_by) if column]
+        if self.dated_by:
+            # Ranges give a day few files, and still share out a day with a full crawl.
+            arranged = arranged.repartitionByRange(task_count(self.spark), *order)
+        arranged = arranged.sortWithinPartitions(*order) if order else arranged
+        observed = arranged.observe(observation, F.count("*").alias("rows"), *measures)
+        observed.write.parquet(commit.location.path, partitionBy=self.dated_by)
+        return Draft(commit, observation.get)

@@ -10,7 +10,7 @@ from hearthline import schemas
 from hearthline.schemas import ROW_NO, TEXT, require_columns, struct
 from hearthline.sources.drop_folder import DropFolder
 from hearthline.sources.location import Location
-from hearthline.sources.tables import APPEND, FULL, Commit, CommitFolder, Table
+from hearthline.sources.tables import APPEND, FULL, CommitFolder, Draft, Table
 
 # The columns without which a property is not stored. Its other attributes may be left out.
 REQUIRED_PROPERTY_COLUMNS = [
@@ -29,9 +29,6 @@ REQUIRED_PROPERTY_COLUMNS = [
     "loc_bin",
 ]
 
-# The file in which each write to a widened table lists the columns beyond the declared ones.
-ADDED_COLUMNS = "_ADDED_COLUMNS"
-
 
 class StoreState(NamedTuple):
     """The three stored tables at one moment."""
@@ -56,19 +53,27 @@ class StoreTable(Table):
         self.declared = declared
         self.key = key
         self.required = required or declared.names
+        self._file_schemas: dict[int, StructType] = {}
 
     @property
     def schema(self) -> StructType:
-        """The declared columns, and the text columns that ``widen`` has added."""
-        latest = self.latest()
-        listed = latest and latest.location / ADDED_COLUMNS
-        added = listed.read_text().splitlines() if listed and listed.exists() else []
-        return struct(self._schema, **dict.fromkeys(added, TEXT))
+        """The declared columns, and any that the Parquet files of the last rewrite have besides."""
+        base = next((commit for commit in self.live() if commit.kind == FULL), None)
+        if base is None:
+            return self._schema
+        if base.number not in self._file_schemas:
+            self._file_schemas[base.number] = self.spark.read.parquet(base.data_path()).schema
+        return self._file_schemas[base.number]
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows for appending, numbered after all stored ones. Its figures count each required column's values."""
+        numbered = self._completed(rows).withColumn("row_no", self.fresh_row_no())
+        filled = (F.count(name).alias(name) for name in self.required)
+        return self._draft(APPEND, numbered, self.schema, None, F.max("row_no").alias("last_row_no"), *filled)
 
     def insert(self, rows: DataFrame) -> DataFrame:
-        """Append rows with the declared columns, numbering them after all stored rows."""
-        numbered = self._completed(rows).withColumn("row_no", self.fresh_row_no())
-        return self._write(APPEND, numbered, None, F.max("row_no").alias("last_row_no"))
+        """Append rows with the declared columns, and return them as stored."""
+        return self.read(self.draft(rows).publish())
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
         """Replace the table by rows with the declared columns, numbering them from the start."""
@@ -78,10 +83,8 @@ class StoreTable(Table):
         """Replace the table by rows with further text columns, which it keeps from then on."""
         schema = self.schema
         require_columns(self.name, rows.columns, schema.names)
-        commit = self._next(FULL, None)
-        stored = self._fill(commit, rows, struct(schema, **{n: TEXT for n in rows.columns if n not in schema.names}))
-        commit.finish()
-        return stored
+        wider = struct(schema, **{name: TEXT for name in rows.columns if name not in schema.names})
+        return self.read(self._draft(FULL, rows, wider, None).publish())
 
     def fresh_row_no(self) -> Column:
         """Unique numbers above all stored ones. They have gaps, so tasks need not coordinate.
@@ -98,12 +101,6 @@ class StoreTable(Table):
         left_out = [field for field in self.schema if field.name not in rows.columns]
         return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in left_out})
 
-    def _fill(self, commit: Commit, rows: DataFrame, schema: StructType) -> DataFrame:
-        stored = super()._fill(commit, rows, schema)
-        if added := schema.names[len(self._schema) :]:
-            (commit.location / ADDED_COLUMNS).write_text("\n".join(added))
-        return stored
-
 
 class Workspace:
     """Names everything that the jobs read and write under one root folder."""
@@ -125,11 +122,11 @@ class Workspace:
         self.postals = Table(store / "postals", schemas.POSTALS)
         self.store_tables = [self.properties, self.updates, self.geocodes]
 
-        self.fetches = Table(logs / "fetches", schemas.FETCH_LOG, sorted_by="fetch_id")
+        self.fetches = Table(logs / "fetches", schemas.FETCH_LOG, sorted_by="fetch_id", dated_by="fetched_on")
         self.open_failures = Table(logs / "open_failures", schemas.FAILURE_LOG)
-        self.archived_failures = Table(logs / "archived_failures", schemas.FAILURE_LOG)
+        self.archived_failures = Table(logs / "archived_failures", schemas.FAILURE_LOG, "url", dated_by="failed_on")
         self.retries = Table(logs / "retries", schemas.RETRY_LOG)
-        self.rejected_lines = Table(logs / "rejected_lines", schemas.REJECTED_LINES)
+        self.rejected_lines = Table(logs / "rejected_lines", schemas.REJECTED_LINES, sorted_by="source_file")
         self.orphaned_updates = Table(logs / "orphaned_updates", struct(ROW_NO, schemas.UPDATES))
         self.loads = Table(logs / "loads", schemas.LOAD_LOG)
 

@@ -1,5 +1,6 @@
 """What the batch jobs leave in a workspace, also when they are stopped and run again."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from hearthline.jobs import extract, load, maintain
 from hearthline.jobs.daily import run_daily
+from hearthline.jobs.expectations import LoadBlocked
 from hearthline.jobs.migrate import migrate
 from hearthline.jobs.rebuild import rebuild_store
 from hearthline.jobs.report import read_report
@@ -15,9 +17,10 @@ from hearthline.schemas import FAILURE_LOG, SchemaError
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.snapshot import Snapshot
 from tests.builders import LINK, frame, line, page, table, write_snapshot
-from tests.helpers import tuples, utc
+from tests.helpers import final_plan, tuples, utc
 
 ELM, UNIT = "5 Elm Street, Halifax", "Unit 3 9 Oak Road, Dartmouth, B2Y 1A1"
+POSTAL = {"postal_code": "B3H 1A1", "place_name": "Halifax"}
 
 
 def drop_files(workspace, files: dict[str, list[str]]) -> None:
@@ -78,6 +81,41 @@ def test_a_load_stopped_at_each_step_ends_with_every_row_once(spark, workspace,
     assert [stored.version() for stored in workspace.store_tables] == versions
 
 
+def test_a_failed_expectation_blocks_all_tables_and_names_its_columns(workspace):
+    # Made-up lines of a changed layout, in which the price has lost its label.
+    lines = [line(mls=710010000 + n).replace("Price:", "Asking" if n else "Price:") for n in range(4)]
+    drop_files(workspace, {"listings_202009040.csv": [f"{text}PID 7\tList Date 2020-09-01" for text in lines]})
+    workspace.postals.replace(frame(workspace.spark, workspace.postals.schema, [POSTAL]))
+    with pytest.raises(LoadBlocked, match=r"fill listing_updates\.price \(1 of 4\)$"):
+        load.load_drop_folder(workspace, min_filled_pct=26)
+    assert [stored.location.names() for stored in workspace.store_tables] == [[], [], []]
+    assert list(dropped(workspace)) == ["listings_202009040.csv"]
+
+    checks = load.load_drop_folder(workspace, min_filled_pct=25).checks
+    assert len(checks) == 20 and {check.n_rows for check in checks} == {4}
+    assert [stored.read().count() for stored in workspace.store_tables] == [4, 4, 1]
+    assert {check.n_rows for check in load.load_drop_folder(workspace, min_filled_pct=100).checks} == {0}
+
+
+def test_a_day_s_run_opens_only_its_own_and_its_retry_days_of_the_fetch_log(spark, workspace):
+    history = [fetch(f"2020-09-0{day} 05:00", day // 2, None if day == 4 else page()) for day in range(1, 7)]
+    workspace.pages.append(table(spark, "listing_pages", history))
+    extract.extract_new_pages(workspace, "earlier")
+    # The other days' files are deliberately corrupted, so opening one would fail the run.
+    others = list(Path(workspace.fetches.location.path).glob("*/fetched_on=2020-09-0[1-4]/*.parquet"))
+    for file in others:
+        file.write_text("no longer Parquet")
+
+    again = fetch("2020-09-06 06:00", 3, page()) | {"fetch_id": 7}
+    workspace.pages.append(table(spark, "listing_pages", [again]))
+    extract.extract_new_pages(workspace, "today")
+    assert tuples(extract.retry_extracted(workspace, "today", date(2020, 9, 6)), "outcome") == [("recovered",)]
+    assert len(others) == 4 and tuples(extract.fetches_of_run(workspace, "today"), "outcome") == [("skipped",)]
+    plan = final_plan(workspace.fetches.read().where("fetched_on = '2020-09-05'"))
+    assert re.search(r"PartitionFilters: \[[^]]*fetched_on", plan)
+    assert list(Path(workspace.archived_failures.location.path).glob("*/failed_on=2020-09-04"))
+
+
 def test_a_load_without_geocoding_leaves_its_addresses_to_a_refresh(workspace):
     drop_files(workspace, {"listings_202009040.csv": [line()]})
     added = load.load_drop_folder(workspace, geocode=False).rows_added

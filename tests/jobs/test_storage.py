@@ -124,6 +124,24 @@ def test_csv_columns_are_found_by_their_headers_in_snake_case(spark, tmp_path):
         read_csv(spark, str(file), struct(altitude=DOUBLE))
 
 
+def test_many_tasks_share_a_file_whose_cells_are_declared_single_lines(spark, tmp_path, configure):
+    file = tmp_path / "large.csv"
+    file.write_text("Row No,Text\n" + "".join(f'{n},"say ""hi"", {n}"\n' for n in range(5000)))
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    whole, shared = (read_csv(spark, str(file), struct(row_no=LONG, text=TEXT), multi_line=on) for on in (True, False))
+    assert tuples(shared) == tuples(whole) and shared.selectExpr("spark_partition_id()").distinct().count() > 10
+
+
+def test_an_append_is_counted_in_the_job_that_writes_it(spark, folder):
+    spark.sparkContext.setJobGroup(folder.name, "an append")
+    try:
+        Table(folder / "numbers", struct(id=LONG)).append(spark.range(9))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder.name)) == 1
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_a_scope_releases_only_its_own(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scratch_scope(spark):
