@@ -85,6 +85,13 @@ def salted_lookup(
     return lookup(salted, repeated, [*keys, "_salt"], how, nulls_match=nulls_match).drop("_salt")
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The non-null values of a column that more than ``HOT_SHARE`` of the rows have, in ascending order."""
+    (candidates,) = rows.select(key).dropna().freqItems([key], HOT_SHARE).first()
+    counts = dict(rows.groupBy(F.when(F.col(key).isin(candidates), F.col(key))).count().collect())
+    return sorted(value for value in candidates if counts[value] > HOT_SHARE * sum(counts.values()))
+
+
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``stored``. Null equals null."""
     return lookup(rows, stored.select(*keys).distinct(), keys, "left_anti", nulls_match=True)

@@ -1,14 +1,15 @@
 """Loading, checking and repairing a working copy of the store."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.jobs import load, maintain
+from hearthline.jobs import load, maintain, publish
+from hearthline.jobs.expectations import FILL_CHECKS, LoadBlocked
 from hearthline.jobs.restore import LOAD_TABLES, STORE_TABLES, working_copy
 from hearthline.plans import geocoding, identity, loading, parsing, scrape_files
 from hearthline.plans.migration import province_postals
-from hearthline.schemas import GEOCODE, LONG, PROPERTIES, READING, TEXT, struct
+from hearthline.schemas import FLAG, GEOCODE, INT, LONG, PROPERTIES, READING, TEXT, struct
 from hearthline.session import side_by_side
 from hearthline.sources.drop_folder import IGNORED
 from hearthline.sources.literal import literal_rows
@@ -16,6 +17,7 @@ from hearthline.sources.scratch import materialize
 from hearthline.sources.snapshot import Snapshot
 
 LOAD_REPORT = struct(table_name=TEXT, rows_before=LONG, rows_added=LONG, rows_after=LONG)
+GUARDED_LOAD_REPORT = struct(struct(min_filled_pct=INT), FILL_CHECKS, committed=FLAG, rows_after=LONG)
 
 # Labels that listing sheets print but the load does not read, and the columns that a backfill gives them.
 NEW_LABELS = {"Listing Size:": "listing_size", "Zoning:": "zoning"}
@@ -43,6 +45,25 @@ def load_scrape_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, zip(names, before, (added.get(n, 0) for n in names), after, strict=True), LOAD_REPORT)
 
 
+def load_with_expectations(spark: SparkSession, data_dir: str, attempts: Sequence[int] = (100, 50)) -> DataFrame:
+    """Attempt the load once for each required percentage of filled values; return every check and what came of it."""
+    workspace, report = working_copy(Snapshot(spark, data_dir), "scrape_lines", *LOAD_TABLES), []
+    for percent in attempts:
+        try:
+            checks, committed = load.load_drop_folder(workspace, min_filled_pct=percent).checks, True
+        except LoadBlocked as blocked:
+            checks, committed = blocked.checks, False
+        sizes = {table.name: table.read().count() for table in (workspace.properties, workspace.updates)}
+        report += [(percent, *check, committed, sizes[check.table_name]) for check in checks]
+    return literal_rows(spark, report, GUARDED_LOAD_REPORT)
+
+
+def publish_listing_histories(spark: SparkSession, data_dir: str, prefix: str = publish.PREFIX) -> DataFrame:
+    """Publish the store as bucketed tables; return from them each listing's history from first asking price to sale."""
+    publish.publish_store(working_copy(Snapshot(spark, data_dir), "listing_properties", "listing_updates"), prefix)
+    return publish.published_histories(spark, prefix)
+
+
 def load_rows_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the drop folder's pending files; return how many rows each file added to each table."""
     return load.load_drop_folder(working_copy(Snapshot(spark, data_dir), "scrape_lines", *LOAD_TABLES)).rows_added
