@@ -1,14 +1,15 @@
 """The streaming jobs, each run over a replay of the snapshot. They return the job's table at the end."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.jobs.restore import LOAD_TABLES, working_copy
-from hearthline.plans import formula_models
+from hearthline.jobs.restore import LOAD_TABLES, PLAIN_FILE_NAME, working_copy
+from hearthline.plans import formula_models, scrape_files
 from hearthline.sources.scratch import scratch_location
 from hearthline.sources.snapshot import Snapshot
-from hearthline.streaming import failures, ingest, readings, scoring
+from hearthline.streaming import alerts, closing, failures, ingest, readings, scoring
 from hearthline.streaming.replay import replay_files, replay_table
 
 
@@ -19,6 +20,30 @@ def stream_scrape_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_files(scraper.drop_folder, loader.drop_folder, ingest.scrape_ingest(loader))
 
 
+def stream_drain_drop_folder(spark: SparkSession, data_dir: str, max_files: int = 10) -> DataFrame:
+    """Work off the pending files in bounded batches and archive them; return what became of every file.
+
+    A name that no file can have, such as one with a slash, is reported with the lines that the snapshot gives it.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    drained = ingest.drain_drop_folder(working_copy(snapshot, "scrape_lines", *LOAD_TABLES), max_files)
+    before = scrape_files.file_ledger(snapshot["scrape_lines"]).withColumnRenamed("n_lines", "given_lines")
+    return before.join(drained, "source_file", "left").selectExpr(
+        "source_file",
+        "file_state",
+        "batch_no IS NOT NULL AS archived",
+        f"IF(source_file RLIKE r'{PLAIN_FILE_NAME}', n_lines, given_lines) AS n_lines",
+        "zeroifnull(n_updates_added) AS n_updates_added",
+        "batch_no",
+    )
+
+
+def stream_close_days(spark: SparkSession, data_dir: str, delay: timedelta = closing.DELAY) -> DataFrame:
+    """Publish each day's figures once, with bounded state, and account for replayed and late readings."""
+    updates = Snapshot(spark, data_dir)["listing_updates"]
+    return replay_table(updates, "row_no", partial(closing.close_days, delay=delay))
+
+
 def stream_update_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each reading once, dropping null and replayed update ids."""
     return replay_table(Snapshot(spark, data_dir)["listing_updates"], "row_no", readings.unique_readings)
@@ -42,7 +67,7 @@ def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a reading changes a listing's price."""
-    return replay_table(Snapshot(spark, data_dir)["listing_updates"], "row_no", readings.price_alerts)
+    return replay_table(Snapshot(spark, data_dir)["listing_updates"], "row_no", alerts.price_alerts)
 
 
 def stream_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,54 +1,58 @@
-"""Keeping the links that still need a retry as fetched pages stream in."""
+"""Keeping the links that still need a retry as fetched pages stream in.
+
+What must be remembered of every link, its last success, lives in Spark's state store, and a batch touches
+only that of its own links. The quarantine holds nothing but open failures. They are rows of their own
+rather than a list in a link's state, since one dead link may have a third of all fetches.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.markup import resolved_parts, with_page_parts
-from hearthline.operators.keys import lookup
+from hearthline.operators.keys import salted_lookup
 from hearthline.plans.pages import clean_title, failed_to_load
-from hearthline.schemas import LONG, TEXT, TIME, struct
-from hearthline.session import side_by_side
+from hearthline.schemas import TEXT, TIME, struct
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
-from hearthline.streaming.job import StreamJob, UpsertTable
+from hearthline.sources.tables import Table
+from hearthline.streaming.job import StreamJob
 
-SUCCESSES = struct(url=TEXT, last_success=TIME)
-QUARANTINE = struct(url=TEXT, fetched_at=TIME, n_open=LONG)
+QUARANTINE = struct(url=TEXT, fetched_at=TIME, last_success=TIME)
 
 
 def open_failures(pages: DataFrame, folder: Location) -> StreamJob:
     """Quarantine failed fetches until their link has a success at the same time or later.
 
     A success that arrives late may clear only some of a link's failures, so the quarantine has a row
-    for each link and time. A batch writes only the rows that it changes.
+    for each failed fetch. A batch appends to it, and rewrites it only if a link in it has a newer success.
     """
-    successes = UpsertTable(folder / "successes", SUCCESSES, ["url"])
-    quarantine = UpsertTable(folder / "quarantine", QUARANTINE, ["url", "fetched_at"], alive="n_open > 0")
+    quarantine = Table(folder / "quarantine", QUARANTINE)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        fetches = materialize(batch, folder.spark)
-        links = fetches.select("url")
-        known = successes.read(among=links).withColumn("before", F.col("last_success"))
-        loaded = fetches.where("NOT failed").selectExpr("url", "fetched_at AS last_success", "NULL AS before")
-        latest = (F.max(column).alias(column) for column in ["last_success", "before"])
-        times = materialize(known.unionByName(loaded).groupBy("url").agg(*latest))
-
-        held = quarantine.read(among=links).withColumn("n_before", F.col("n_open"))
-        failed = fetches.where("failed").selectExpr("url", "fetched_at", "1L AS n_open", "0L AS n_before")
-        counts = held.unionByName(failed).groupBy("url", "fetched_at").sum().toDF(*held.columns)
-        still_open = F.expr("IF(last_success >= fetched_at, 0, n_open)")
-        judged = lookup(counts, times, ["url"]).withColumn("n_open", still_open)
-        side_by_side(
-            folder.spark,
-            lambda: successes.upsert(times.where("NOT last_success <=> before").drop("before"), tag),
-            lambda: quarantine.upsert(judged.where("n_open != n_before").select(*QUARANTINE.names), tag),
-        )
+        rows = materialize(batch, folder.spark)
+        successes = rows.where("latest IS NOT NULL").select("url", "latest")
+        failed = rows.where("failed").selectExpr("url", "fetched_at", "NULL::timestamp AS last_success")
+        sides = failed, quarantine.read()
+        new, held = (salted_lookup(side, successes, ["url"], "fetched_at", "left") for side in sides)
+        if held.where("latest IS NOT NULL AND NOT latest <=> last_success").isEmpty():
+            quarantine.append(_still_open(new), tag)
+        else:
+            quarantine.replace(_still_open(held.union(new)), tag)
 
     def per_link() -> DataFrame:
-        figures = ["sum(n_open) AS n_open", "min(fetched_at) AS first_failed", "max(fetched_at) AS last_failed"]
-        return quarantine.read().groupBy("url").agg(*map(F.expr, figures)).join(successes.read(), "url", "left")
+        figures = ["count(*) AS n_open", "min(fetched_at) AS first_failed", "max(fetched_at) AS last_failed"]
+        return quarantine.read().groupBy("url").agg(*map(F.expr, [*figures, "max(last_success) AS last_success"]))
 
     parsed = with_page_parts(pages, title_only=True).withColumn("parts", resolved_parts(title_only=True))
     titled = parsed.withColumn("title", clean_title(F.col("parts.title")))
+    # Both branches read this one shuffle, so that pages are parsed once.
     outcomes = titled.select("url", "fetched_at", failed_to_load(F.col("title")).alias("failed"))
-    return StreamJob(outcomes, folder, handle, per_link)
+    outcomes = outcomes.repartition("url", "fetched_at")
+    last_successes = outcomes.groupBy("url").agg(F.expr("max(IF(failed, NULL, fetched_at)) AS latest"))
+    return StreamJob(outcomes.unionByName(last_successes, allowMissingColumns=True), folder, handle, per_link, "update")
+
+
+def _still_open(failures: DataFrame) -> DataFrame:
+    """The failures that their link's ``latest`` success, or the last one known before, does not clear."""
+    current = failures.selectExpr("url", "fetched_at", "coalesce(latest, last_success) AS last_success")
+    return current.where("last_success IS NULL OR last_success < fetched_at")

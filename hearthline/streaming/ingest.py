@@ -1,4 +1,4 @@
-"""Loading scrape files into the store as they arrive."""
+"""Loading scrape files into the store as they arrive, or working off a backlog of them in bounded batches."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.jobs.load import load_lines
 from hearthline.plans.market import with_places
 from hearthline.plans.parsing import parse_lines
-from hearthline.schemas import LONG, struct
+from hearthline.schemas import LONG, TEXT, struct
 from hearthline.sources.drop_folder import SUPERSEDED, with_line_places
 from hearthline.sources.tables import Table
 from hearthline.sources.workspace import Workspace
@@ -36,3 +36,32 @@ def scrape_ingest(workspace: Workspace) -> StreamJob:
         return with_places(readings, properties, geocodes).drop("row_no", "days_on_market", "mls_no")
 
     return StreamJob(parse_lines(drop_folder.stream()), folder, handle, appended_readings)
+
+
+def drain_drop_folder(workspace: Workspace, max_files: int = 10) -> DataFrame:
+    """Load all pending runs in name order, at most ``max_files`` to a batch, and archive each batch once it is stored.
+
+    The stream watches the intake folder, to which whole runs are admitted. Spark's own bound per trigger
+    would count the parts of a run and go by their age, and its own archiving leaves the last batch behind.
+    After a stop, call this again: the batch in the intake is finished first, and adds only absent keys.
+
+    The result has every file of the folder and its archive, with its lines and the readings that draining added.
+    """
+    if max_files < 1:
+        raise ValueError(f"a batch needs at least one file, not {max_files}")
+    drop_folder, folder = workspace.drop_folder, workspace.root / "streams" / "drain"
+    added = Table(folder / "added", struct(source_file=TEXT, n_updates_added=LONG, batch_no=LONG))
+
+    def handle(lines: DataFrame, tag: str) -> None:
+        figures = [F.expr("count(*) AS n_updates_added"), F.lit(int(batch.name)).alias("batch_no")]
+
+        def note(readings: DataFrame) -> None:
+            added.append(readings.groupBy("source_file").agg(*figures), tag)
+
+        load_lines(workspace, with_line_places(lines), announce=note)
+
+    job = StreamJob(parse_lines(drop_folder.stream(drop_folder.intake)), folder, handle, added.read)
+    while batch := drop_folder.admit(max_files):
+        job.catch_up()
+        drop_folder.archive_batch(batch)
+    return drop_folder.inventory().join(job.result(), ["source_file", "batch_no"], "left").fillna(0, "n_updates_added")

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hearthline.operators.keys import first_per_key, present_in
+from hearthline.operators.keys import first_per_key
 from hearthline.schemas import LONG, struct
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import scratch_scope
 from hearthline.sources.tables import Table
 
+# A log of changes is compacted beyond this many writes, so that reading it stays in proportion to its keys.
+MAX_CHANGE_WRITES = 20
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -44,40 +47,34 @@ class StreamJob:
             self.handle_batch(batch, f"batch-{number}")
 
 
-class UpsertTable:
-    """A table with one current row per key.
+def append_output(table: Table, batch: DataFrame, tag: str) -> None:
+    """Append a stateful stream's batch once. A repeated one is still computed, as that is when Spark saves state."""
+    if table.find(tag):
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.append(batch, tag)
+
 
-    A batch appends only the rows that it changed, and readers take each key's latest. Once in
-    ``max_appends`` batches the table is rewritten, so that reading stays proportional to its keys.
-    A row that fails the condition ``alive`` deletes its key.
+class ChangeLog:
+    """The output of a streaming aggregation in update mode: a batch appends the rows that it changed.
+
+    No stream reads it back. ``current`` takes each key's latest row, and ``compact`` drops the others.
     """
 
-    def __init__(
-        self, location: Location, schema: StructType, keys: Sequence[str], max_appends: int = 20, alive: str = "true"
-    ):
-        nullable = {field.name: field.dataType for field in schema}
-        self.log = Table(location, struct(**nullable, _version=LONG))
+    def __init__(self, location: Location, schema: StructType, keys: Sequence[str]):
+        self.table = Table(location, struct(**{field.name: field.dataType for field in schema}, change_no=LONG))
         self.keys = keys
-        self.max_appends = max_appends
-        self.alive = alive
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``among`` in the key columns that it has."""
-        versions = self.log.read()
-        if among is not None:
-            versions = present_in(versions, among, [key for key in self.keys if key in among.columns])
-        return self._latest(versions).drop("_version")
-
-    def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Make ``rows``, which hold each key once, the current ones."""
-        stamped = rows.withColumn("_version", F.lit(self.log.version() + 1))
-        if self.log.find(tag):
-            # A repeated batch is computed all the same, because that is when Spark saves the stream's state.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.log.append(stamped, tag)
-        if len(self.log.live()) > self.max_appends + 1:
-            self.log.replace(self._latest(self.log.read()))
-
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.keys, [F.desc("_version")]).where(self.alive)
+
+    def append(self, changed: DataFrame, tag: str) -> None:
+        append_output(self.table, changed.withColumn("change_no", F.lit(self.table.version() + 1)), tag)
+        if len(self.table.live()) > MAX_CHANGE_WRITES:
+            self.compact()
+
+    def current(self) -> DataFrame:
+        return self._latest().drop("change_no")
+
+    def compact(self) -> None:
+        self.table.replace(self._latest())
+
+    def _latest(self) -> DataFrame:
+        return first_per_key(self.table.read(), self.keys, [F.desc("change_no")])

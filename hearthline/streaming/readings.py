@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import utc_date
 from hearthline.operators.keys import absent_from, first_per_key, within_key_ranges
-from hearthline.operators.ordering import with_preceding_max
 from hearthline.plans import market
-from hearthline.plans.prices import with_plausible_change
 from hearthline.schemas import DOUBLE, LONG, READING, TEXT, TIME, struct
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
 from hearthline.sources.tables import Table
-from hearthline.streaming.job import StreamJob, UpsertTable
+from hearthline.streaming.job import ChangeLog, StreamJob
 from hearthline.vocabulary import FOR_SALE
 
 UNIQUE_READINGS = struct(struct(update_id=LONG, row_no=LONG, prop_id=LONG), READING, source_file=TEXT)
 EVENTS = struct(
     row_no=LONG, prop_id=LONG, status=TEXT, price=DOUBLE, loc_bin=TEXT, first_seen=TIME, last_seen=TIME, n_readings=LONG
 )
-PRICED_READING = struct(row_no=LONG, prop_id=LONG, datetime=TIME, status=TEXT, price=DOUBLE)
-PRICE_ALERTS = struct(PRICED_READING, previous_price=DOUBLE, price_change=DOUBLE)
 
 
 def unique_readings(readings: DataFrame, folder: Location) -> StreamJob:
@@ -52,8 +48,8 @@ def status_counts(readings: DataFrame, folder: Location) -> StreamJob:
         .groupBy("period_kind", "period_start", "status")
         .agg(F.expr("count(*) AS n"))
     )
-    table = UpsertTable(folder / "counts", counts.schema, ["period_kind", "period_start", "status"])
-    return StreamJob(counts, folder, table.upsert, table.read, "update")
+    table = ChangeLog(folder / "counts", counts.schema, ["period_kind", "period_start", "status"])
+    return StreamJob(counts, folder, table.append, table.current, "update")
 
 
 def current_listings(readings: DataFrame, folder: Location) -> StreamJob:
@@ -65,8 +61,8 @@ def current_listings(readings: DataFrame, folder: Location) -> StreamJob:
         .selectExpr("prop_id", "latest.*", f"latest.status = '{FOR_SALE}' AS is_open", "first_seen")
         .select("prop_id", "row_no", "datetime", "status", "price", "is_open", "first_seen")
     )
-    table = UpsertTable(folder / "listings", listings.schema, ["prop_id"])
-    return StreamJob(listings, folder, table.upsert, table.read, "update")
+    table = ChangeLog(folder / "listings", listings.schema, ["prop_id"])
+    return StreamJob(listings, folder, table.append, table.current, "update")
 
 
 def market_events(readings: DataFrame, folder: Location, properties: DataFrame) -> StreamJob:
@@ -83,37 +79,10 @@ def market_events(readings: DataFrame, folder: Location, properties: DataFrame)
         )
         .select(*market.STATE, "earliest.*", "last_seen", "n_readings")
     )
-    table = UpsertTable(folder / "events", EVENTS, market.STATE)
+    table = ChangeLog(folder / "events", EVENTS, market.STATE)
 
     def handle(batch: DataFrame, tag: str) -> None:
         # A stateful stream's own session cannot split skewed joins, so the join runs in the caller's.
-        table.upsert(market.of_listings(materialize(batch, folder.spark), listings), tag)
+        table.append(market.of_listings(materialize(batch, folder.spark), listings), tag)
 
-    return StreamJob(sightings, folder, handle, table.read, "update")
-
-
-def price_alerts(readings: DataFrame, folder: Location) -> StreamJob:
-    """Append an alert whenever a listing's newest reading changes its price by a believable step.
-
-    A reading counts only if it is later than all of the listing's readings that arrived before it,
-    so no alert is ever withdrawn.
-    """
-    alerts = Table(folder / "alerts", PRICE_ALERTS)
-    last_prices = UpsertTable(folder / "last_prices", PRICED_READING, ["prop_id"])
-
-    def handle(batch: DataFrame, tag: str) -> None:
-        known = last_prices.read(among=batch).withColumn("arrived", F.lit(False))
-        sequence = known.unionByName(batch.withColumn("arrived", F.lit(True)))
-        # Of the readings with the latest time so far, the one that arrived first is the one that counted.
-        standing = F.expr("struct(datetime, NOT arrived AS known, ~row_no AS earliness, price)")
-        accepted = (
-            with_preceding_max(sequence, ["prop_id"], ["arrived", "row_no"], standing, "before")
-            .where("arrived AND (before IS NULL OR datetime > before.datetime)")
-            .selectExpr(*PRICED_READING.names, "before.price AS previous_price")
-        )
-        alerts.append(with_plausible_change(accepted).where("price_change != 0"), tag)
-        newest = first_per_key(sequence, ["prop_id"], [F.desc("datetime"), "arrived", "row_no"])
-        last_prices.upsert(newest.where("arrived").drop("arrived"), tag)
-
-    usable = readings.where("prop_id IS NOT NULL AND datetime IS NOT NULL AND price > 0")
-    return StreamJob(usable.select(*PRICED_READING.names), folder, handle, alerts.read)
+    return StreamJob(sightings, folder, handle, table.current, "update")

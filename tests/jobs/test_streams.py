@@ -1,15 +1,17 @@
 """Streaming jobs that are stopped in the middle of a batch, and get late and repeated rows."""
 
+import os
 from dataclasses import replace
 
 import pytest
 
 from hearthline.plans.formula_models import train
-from hearthline.schemas import LONG, struct
+from hearthline.schemas import LONG, SCRAPE_LINES, struct
 from hearthline.sources.snapshot import TABLES
-from hearthline.streaming import failures, readings, scoring
-from hearthline.streaming.ingest import scrape_ingest
-from hearthline.streaming.job import StreamJob, UpsertTable
+from hearthline.sources.tables import Table
+from hearthline.streaming import alerts, closing, failures, readings, scoring
+from hearthline.streaming.ingest import drain_drop_folder, scrape_ingest
+from hearthline.streaming.job import ChangeLog, StreamJob
 from tests.builders import frame, line, page, table
 from tests.helpers import tuples, utc
 from tests.jobs.test_batch_jobs import UNIT, drop_files, fetch
@@ -42,6 +44,11 @@ def stop_after_writing(job: StreamJob) -> None:
         replace(job, handle_batch=handle).catch_up()
 
 
+def state_of(folder, operator: int = 0):
+    """What Spark's state store holds for one stateful step of the job in a folder."""
+    return folder.spark.read.format("statestore").option("operatorId", operator).load((folder / "checkpoint").path)
+
+
 @pytest.fixture
 def inbox(folder):
     return Inbox(folder, "listing_updates")
@@ -78,14 +85,60 @@ def test_a_late_reading_corrects_the_event_but_not_the_current_state(spark, inbo
     assert tuples(current.result(), "row_no", "first_seen") == [(1, utc("2020-06-03"))]
 
 
-def test_alerts_survive_a_stop_between_their_two_writes(inbox, folder, stopped_at):
-    job = readings.price_alerts(inbox.stream, folder / "job")
+def test_alerts_survive_stops_before_and_after_their_write(inbox, folder, stopped_at):
+    job = alerts.price_alerts(inbox.stream, folder / "job")
     inbox.add(reading(1, 1, 100.0), reading(2, 5, 90.0), reading(3, 5, 80.0))
-    with stopped_at("last_prices"):
+    with stopped_at("job/alerts"):
+        job.catch_up()
+    stop_after_writing(job)
+    inbox.add(reading(4, 2, 70.0), reading(5, 5, 60.0), reading(6, 6, 99.0), reading(7, 7, 900.0), reading(8, 8, 990.0))
+    job.catch_up()
+    assert tuples(job.result(), "row_no", "previous_price") == [(2, 100.0), (6, 90.0), (8, 900.0)]
+    assert tuples(state_of(job.folder), "value.groupState.price") == [([990.0],)]
+
+
+def test_a_featured_listing_reaches_its_state_as_one_row_per_task(spark, inbox, folder, monkeypatch):
+    swap = alerts._swap_last_prices
+
+    def bounded(block, arrivals, state):
+        frames = list(arrivals)
+        assert sum((readings.prop_id == 1).sum() for readings in frames) <= 8
+        return swap(block, iter(frames), state)
+
+    monkeypatch.setattr(alerts, "_swap_last_prices", bounded)
+    columns = ["IF(id % 3 = 0, 1, id + 1) AS prop_id", "timestamp_seconds(id) AS datetime", "100D + id % 2 AS price"]
+    spark.range(30_000, numPartitions=8).selectExpr("id AS row_no", *columns).write.mode("append").parquet(inbox.path)
+    job = alerts.price_alerts(inbox.stream, folder / "job")
+    job.catch_up()
+    assert job.result().count() == 9999
+    assert state_of(job.folder).selectExpr("max(size(value.groupState.price))").first()[0] == 171
+
+
+def test_days_close_once_across_stops_and_their_ids_are_forgotten(spark, inbox, folder, stopped_at):
+    def remembered_ids() -> list[int]:
+        keys = state_of(folder / "job" / "closer", operator=1).where("NOT key.is_tally")
+        return [update_id for (update_id,) in tuples(keys, "key.id")]
+
+    def days() -> list[tuple]:
+        return [(day.day, *figures) for day, _, *figures in tuples(job.result())]
+
+    job = closing.close_days(inbox.stream, folder / "job")
+    inbox.add(reading(1, 1, 10.0, 70), reading(2, 1, 99.0, 70), reading(3, 2, 20.0, 71), reading(4, 8, 1.0, 72))
+    with stopped_at("job/newest"):
+        job.catch_up()
+    # A replay from an earlier batch, a reading exactly seven days old, and one that is late within its batch.
+    inbox.add(reading(5, 2, 99.0, 71), reading(6, 1, 9.0, 73), reading(7, 10, 1.0, 74), reading(8, 3, 9.0, 75))
+    with stopped_at("job/closed"):
         job.catch_up()
-    inbox.add(reading(4, 2, 70.0), reading(5, 6, 900.0), reading(6, 7, 990.0))
     job.catch_up()
-    assert tuples(job.result(), "row_no", "previous_price") == [(2, 100.0), (6, 900.0)]
+    assert days() == [(1, 1, 1, 1, 10.0), (2, 1, 1, 0, 20.0)] and remembered_ids() == [70, 71, 72, 74]
+
+    inbox.add(reading(9, 30, 1.0, 76), reading(10, 2, 9.0, 71))
+    job.catch_up()
+    assert days()[1:] == [(2, 1, 1, 1, 20.0), (3, 0, 0, 1, None), (8, 1, 0, 0, 1.0), (10, 1, 0, 0, 1.0)]
+    assert remembered_ids() == [76]
+    closed = Table(folder / "job" / "closed", closing.CLOSED_DAYS)
+    assert [closed.read([commit]).count() for commit in closed.live()] == [2, 2]
 
 
 def test_readings_are_scored_once_and_by_the_newest_saved_model(spark, inbox, folder):
@@ -118,19 +171,54 @@ def test_a_late_success_clears_only_earlier_failures(folder, stopped_at):
     assert tuples(job.result(), "n_open", "first_failed", "last_success") == [(1, utc("2020-09-03"), utc("2020-09-02"))]
 
 
-def test_a_batch_of_fetches_writes_only_the_links_that_it_changes(spark, folder):
-    def written() -> list[int]:
-        quarantine = folder / "job" / "quarantine"
-        return [spark.read.parquet((quarantine / name).path).count() for name in quarantine.names()]
-
+def test_the_quarantine_is_rewritten_only_when_a_link_in_it_recovers(folder):
     inbox = Inbox(folder, "listing_pages")
     job = failures.open_failures(inbox.stream, folder / "job")
-    broken = [fetch("2020-09-01", link, "") for link in range(5)]
-    for batch in [broken, [fetch("2020-09-02", 9, page())], [fetch("2020-09-02", 0, page()), broken[1]]]:
+    broken = [fetch("2020-09-01", link, "") for link in range(6)]
+    for batch in [broken[:5], [fetch("2020-09-02", 5, page()), broken[1]], [fetch("2020-09-02", 0, page()), broken[5]]]:
         inbox.add(*batch)
-        job.catch_up()
-    assert written() == [5, 2]
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    quarantine = Table(folder / "job" / "quarantine", failures.QUARANTINE)
+    written = [(commit.kind, quarantine.read([commit]).count()) for commit in quarantine.tagged("batch-*")]
+    assert written[::-1] == [("append", 5), ("append", 1), ("full", 5)]
     assert tuples(job.result(), "n_open") == [(1,), (1,), (1,), (2,)]
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated, query.lastProgress.numInputRows) == (6, 2, 2)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_dead_link_with_a_third_of_the_fetches_is_spread_over_tasks(spark, folder):
+    inbox = Inbox(folder, "listing_pages")
+    fetches = spark.range(30_000).selectExpr("timestamp_seconds(id) fetched_at", "string(IF(id % 3 = 0, 0, id)) url")
+    fetches.write.mode("append").parquet(inbox.path)
+    job = failures.open_failures(inbox.stream, folder / "job")
+    job.catch_up()
+    dead = Table(folder / "job" / "quarantine", failures.QUARANTINE).read().where("url = '0'")
+    assert max(n for _, n in dead.groupBy("_metadata.file_name").count().collect()) < 3000
+    assert tuples(job.result().where("url = '0'"), "n_open") == [(10_000,)]
+
+
+def test_a_backlog_is_drained_in_whole_runs_and_archived_only_once_stored(spark, workspace, stopped_at):
+    drop_folder, names = workspace.drop_folder, [f"listings_20200904{run}.csv" for run in (0, 1, 10, 2)]
+    crawl = [(n, names[1], line(time=f"2020-09-04 13:00:{n:02}")) for n in range(40)]
+    drop_folder.deliver(frame(spark, SCRAPE_LINES, crawl))
+    drop_files(workspace, {names[0]: [line(), ""], names[2]: [], names[3]: [line(), line(UNIT, 710099900)]})
+    drop_files(workspace, {"listings_202009030.done": [line()], "left + alone.txt": ["a", "b"]})
+    # The last run is years older than the others, which must neither put it first nor hide it.
+    os.utime((drop_folder.location / names[3]).path, (1e9, 1e9))
+    assert len((drop_folder.location / names[1]).names()) > 2
+
+    for step in ["store/listing_updates", "drop-archive/"]:
+        with stopped_at(step):
+            drain_drop_folder(workspace, max_files=2)
+        assert drop_folder.archive.names() == []
+    expected = [("left + alone.txt", None, 2, 0), ("listings_202009030.done", None, 1, 0)]
+    expected += zip(names, [1, 1, 2, 2], [2, 40, 0, 2], [1, 40, 0, 1], strict=True)
+    for _ in range(2):
+        assert tuples(drain_drop_folder(workspace, max_files=2)) == expected
+    assert workspace.updates.read().count() == 42 and drop_folder.read_all().count() == 45
+    assert drop_folder.deliver(frame(spark, SCRAPE_LINES, [(1, names[0], "more")])) == ["listings_202009043.csv"]
 
 
 def test_watching_the_drop_folder_loads_each_file_once(workspace, stopped_at):
@@ -151,10 +239,11 @@ def test_watching_the_drop_folder_loads_each_file_once(workspace, stopped_at):
     assert tuples(job.result(), "prop_id", "unit") == [(1, "3")]
 
 
-def test_an_upsert_table_is_compacted_now_and_then(spark, folder):
+def test_a_log_of_changes_is_compacted_now_and_then(spark, folder, monkeypatch):
+    monkeypatch.setattr("hearthline.streaming.job.MAX_CHANGE_WRITES", 3)
     schema = struct(k=LONG, v=LONG)
-    current = UpsertTable(folder / "current", schema, ["k"], max_appends=2)
+    log = ChangeLog(folder / "current", schema, ["k"])
     for step in range(5):
-        current.upsert(frame(spark, schema, [(None, step), (step // 2, step)]), f"batch-{step}")
-    assert tuples(current.read()) == [(0, 1), (1, 3), (2, 4), (None, 4)]
-    assert len(current.log.live()) == 2
+        log.append(frame(spark, schema, [(None, step), (step // 2, step)]), f"batch-{step}")
+    assert tuples(log.current()) == [(0, 1), (1, 3), (2, 4), (None, 4)]
+    assert len(log.table.live()) == 2
