@@ -6,14 +6,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from hearthline.jobs import daily, load, maintain, migrate, rebuild, report, restore
+from hearthline.jobs import daily, load, maintain, migrate, models, publish, rebuild, report, restore
+from hearthline.plans.formula_models import model_features
 from hearthline.plans.listing_tables import WATCHED_STREET
 from hearthline.session import build_session
 from hearthline.sources.csv_files import UNUSED_NULL_MARKER
 from hearthline.sources.scratch import use_local_folder
 from hearthline.sources.snapshot import Snapshot
 from hearthline.sources.workspace import Workspace
-from hearthline.streaming.ingest import scrape_ingest
+from hearthline.streaming.ingest import drain_drop_folder, scrape_ingest
 
 SHOWN_ROWS = 200
 
@@ -52,6 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     loading = command("load", "load the drop folder into the store", _load)
     loading.add_argument("--reprocess", action="store_true", help="also read the files that are marked done")
     loading.add_argument("--no-geocode", dest="geocode", action="store_false", help="leave new addresses for a refresh")
+    loading.add_argument("--min-filled-pct", type=int, default=0, help="store nothing if a required column is emptier")
+
+    draining = command("drain", "load a backlog in bounded batches and archive it", _drain)
+    draining.add_argument("--max-files", type=int, default=10, help="the most scrape runs in one batch")
 
     watching = command("watch", "load scrape files as they arrive", _watch)
     watching.add_argument("--every", help="such as '1 minute'; without it, load what is there and stop")
@@ -63,11 +68,23 @@ def _parser() -> argparse.ArgumentParser:
     showing = command("show", "print the first rows of a report table", lambda w, o: report.read_report(w, o.table))
     showing.add_argument("table", help="such as daily_net_flow")
 
+    publishing = command("publish", "publish the store as bucketed tables, and show listing histories", _publish)
+    publishing.add_argument("--prefix", default=publish.PREFIX, help="starts the tables' names, as in 'market.'")
+    publishing.add_argument("--buckets", type=int, help="by default the number of shuffle partitions")
+
+    fitting = command("fit", "fit price models from formulas on the sales, and save them", _fit)
+    fitting.add_argument("--model", nargs=2, action="append", required=True, metavar=("NAME", "FORMULA"))
+
+    predicting = command("predict", "write every modelled listing's predictions by saved models", _predict)
+    predicting.add_argument("output", help="a new Parquet folder")
+    predicting.add_argument("names", nargs="+")
+
     migration = command("migrate", "replace the store by the content of two CSV files", _migrate)
     migration.add_argument("listings_csv")
     migration.add_argument("postal_csv")
     migration.add_argument("--minimum-rows", type=int, default=migrate.MINIMUM_ROWS)
     migration.add_argument("--null-marker", default=UNUSED_NULL_MARKER, help="a text that stands for null, such as NA")
+    migration.add_argument("--single-line", action="store_true", help="no cell has a line break, so tasks share a file")
 
     rebuilding = command("rebuild", "recover a lost store in a new workspace from its raw sources", _rebuild)
     rebuilding.add_argument("snapshot", help="a folder with the flat file, postal codes, scrape lines and gazetteer")
@@ -96,8 +113,29 @@ def _daily(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 
 def _load(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
-    loaded = load.load_drop_folder(workspace, reprocess=options.reprocess, geocode=options.geocode)
-    return loaded.rows_added.orderBy("source_file", "table_name")
+    settings = {name: getattr(options, name) for name in ("reprocess", "geocode", "min_filled_pct")}
+    return load.load_drop_folder(workspace, **settings).rows_added.orderBy("source_file", "table_name")
+
+
+def _drain(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    return drain_drop_folder(workspace, options.max_files).orderBy("batch_no", "source_file", ascending=False)
+
+
+def _publish(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    publish.publish_store(workspace, options.prefix, options.buckets)
+    return publish.published_histories(workspace.spark, options.prefix)
+
+
+def _features(workspace: Workspace) -> DataFrame:
+    return model_features(workspace.updates.read(), workspace.properties.read())
+
+
+def _fit(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    return models.fit_formulas(workspace, _features(workspace), dict(options.model))
+
+
+def _predict(workspace: Workspace, options: argparse.Namespace) -> None:
+    models.predict_with_saved(workspace, _features(workspace), options.names).write.parquet(options.output)
 
 
 def _rebuild(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
@@ -116,7 +154,7 @@ def _watch(workspace: Workspace, options: argparse.Namespace) -> None:
 
 def _migrate(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
     files = options.listings_csv, options.postal_csv
-    return migrate.migrate(workspace, *files, options.minimum_rows, options.null_marker)
+    return migrate.migrate(workspace, *files, options.minimum_rows, options.null_marker, not options.single_line)
 
 
 def _upsert(workspace: Workspace, _options: argparse.Namespace) -> DataFrame:
