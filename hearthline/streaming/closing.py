@@ -8,7 +8,6 @@ replays, forgets their ids in time, and gives out each day's window once. Nothin
 
 from datetime import timedelta
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from hearthline.session import side_by_side
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
 from hearthline.sources.tables import Table
-from hearthline.streaming.job import StreamJob, append_output
+from hearthline.streaming.job import Handover, StreamJob, append_output
 
 DELAY = timedelta(days=7)
 
@@ -53,8 +52,8 @@ def close_days(readings: DataFrame, folder: Location, delay: timedelta = DELAY)
     usable = readings.dropna(subset=["update_id", "datetime", "status"])
     late = Table(folder / "late", usable.schema)
     newest = Table(folder / "newest", struct(micros=LONG))
-    handover = (folder / "handover").make_folder()
-    closer = _closer(handover, folder / "closer", Table(folder / "closed", CLOSED_DAYS), delay)
+    handover = Handover(folder / "handover", HANDED_ON)
+    closer = _closer(handover.stream, folder / "closer", Table(folder / "closed", CLOSED_DAYS), delay)
 
     def handle(batch: DataFrame, tag: str) -> None:
         if newest.find(tag):
@@ -66,7 +65,7 @@ def close_days(readings: DataFrame, folder: Location, delay: timedelta = DELAY)
         side_by_side(
             spark,
             lambda: late.append(judged.where("is_late").select(*usable.columns), tag),
-            lambda: _hand_on(judged.where("NOT is_late"), handover, tag),
+            lambda: handover.put(_candidates_and_tallies(judged.where("NOT is_late")), tag),
         )
         # The closer takes each batch by itself, so the first arrival of an id is the one that it keeps.
         closer.catch_up()
@@ -85,23 +84,16 @@ def close_days(readings: DataFrame, folder: Location, delay: timedelta = DELAY)
     return StreamJob(usable, folder, handle, figures)
 
 
-def _hand_on(timely: DataFrame, handover: Location, tag: str) -> None:
-    """Make a batch's timely readings appear in the closer's input, all at once and only once."""
-    if (handover / tag).exists():
-        return
+def _candidates_and_tallies(timely: DataFrame) -> DataFrame:
     dated = timely.withColumn("obs_date", utc_date("datetime"))
     firsts = first_per_key(dated, ["update_id", "obs_date"], ["row_no"])
     candidates = firsts.selectExpr("update_id AS id", "false AS is_tally", *HANDED_ON.names[2:-1], "0L AS n_timely")
     counts = ["min(row_no) AS id", "true AS is_tally", "max(micros) AS micros", "count(*) AS n_timely"]
     tallies = dated.groupBy("obs_date", "status").agg(*map(F.expr, counts))
-    # Spark passes over names that start with an underscore.
-    hidden = handover / f"_{uuid4().hex}"
-    candidates.unionByName(tallies, allowMissingColumns=True).write.parquet(hidden.path)
-    hidden.move_to(handover / tag)
+    return candidates.unionByName(tallies, allowMissingColumns=True)
 
 
-def _closer(handover: Location, folder: Location, closed: Table, delay: timedelta) -> StreamJob:
-    handed_on = folder.spark.readStream.schema(HANDED_ON).parquet(handover.path, recursiveFileLookup=True)
+def _closer(handed_on: DataFrame, folder: Location, closed: Table, delay: timedelta) -> StreamJob:
     figures = ["count_if(NOT is_tally) AS n_accepted", "sum(n_timely) AS n_timely", "avg(price) AS mean_price"]
     days = (
         handed_on.withColumn("clock", F.timestamp_micros(F.col("micros") + CLOCK_DAYS * DAY_MICROS))

@@ -15,7 +15,7 @@ from hearthline.schemas import TEXT, TIME, struct
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
 from hearthline.sources.tables import Table
-from hearthline.streaming.job import StreamJob
+from hearthline.streaming.job import Handover, StreamJob
 
 QUARANTINE = struct(url=TEXT, fetched_at=TIME, last_success=TIME)
 
@@ -26,6 +26,21 @@ def open_failures(pages: DataFrame, folder: Location) -> StreamJob:
     A success that arrives late may clear only some of a link's failures, so the quarantine has a row
     for each failed fetch. A batch appends to it, and rewrites it only if a link in it has a newer success.
     """
+    parsed = with_page_parts(pages, title_only=True).withColumn("parts", resolved_parts(title_only=True))
+    titled = parsed.withColumn("title", clean_title(F.col("parts.title")))
+    outcomes = titled.select("url", "fetched_at", failed_to_load(F.col("title")).alias("failed"))
+    # The keeper reads its input twice, so it is handed the outcomes rather than the pages.
+    handover = Handover(folder / "outcomes", outcomes.schema)
+    keeper = _keeper(handover.stream, folder / "keeper")
+
+    def handle(batch: DataFrame, tag: str) -> None:
+        handover.put(batch, tag)
+        keeper.catch_up()
+
+    return StreamJob(outcomes, folder, handle, keeper.result)
+
+
+def _keeper(outcomes: DataFrame, folder: Location) -> StreamJob:
     quarantine = Table(folder / "quarantine", QUARANTINE)
 
     def handle(batch: DataFrame, tag: str) -> None:
@@ -43,13 +58,9 @@ def open_failures(pages: DataFrame, folder: Location) -> StreamJob:
         figures = ["count(*) AS n_open", "min(fetched_at) AS first_failed", "max(fetched_at) AS last_failed"]
         return quarantine.read().groupBy("url").agg(*map(F.expr, [*figures, "max(last_success) AS last_success"]))
 
-    parsed = with_page_parts(pages, title_only=True).withColumn("parts", resolved_parts(title_only=True))
-    titled = parsed.withColumn("title", clean_title(F.col("parts.title")))
-    # Both branches read this one shuffle, so that pages are parsed once.
-    outcomes = titled.select("url", "fetched_at", failed_to_load(F.col("title")).alias("failed"))
-    outcomes = outcomes.repartition("url", "fetched_at")
     last_successes = outcomes.groupBy("url").agg(F.expr("max(IF(failed, NULL, fetched_at)) AS latest"))
-    return StreamJob(outcomes.unionByName(last_successes, allowMissingColumns=True), folder, handle, per_link, "update")
+    both = outcomes.where("failed").unionByName(last_successes, allowMissingColumns=True)
+    return StreamJob(both, folder, handle, per_link, "update")
 
 
 def _still_open(failures: DataFrame) -> DataFrame:

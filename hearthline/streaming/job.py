@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,22 @@ class StreamJob:
             self.handle_batch(batch, f"batch-{number}")
 
 
+class Handover:
+    """A folder through which the batches of one stream become the input of another."""
+
+    def __init__(self, folder: Location, schema: StructType):
+        self.folder = folder.make_folder()
+        self.stream = folder.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
+
+    def put(self, rows: DataFrame, tag: str) -> None:
+        """Make a batch's rows appear all at once, and only once."""
+        if not (self.folder / tag).exists():
+            # Spark passes over names that start with an underscore.
+            hidden = self.folder / f"_{uuid4().hex}"
+            rows.write.parquet(hidden.path)
+            hidden.move_to(self.folder / tag)
+
+
 def append_output(table: Table, batch: DataFrame, tag: str) -> None:
     """Append a stateful stream's batch once. A repeated one is still computed, as that is when Spark saves state."""
     if table.find(tag):

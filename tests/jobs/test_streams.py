@@ -179,12 +179,11 @@ def test_the_quarantine_is_rewritten_only_when_a_link_in_it_recovers(folder):
         inbox.add(*batch)
         query = job.start(availableNow=True)
         query.awaitTermination()
-    quarantine = Table(folder / "job" / "quarantine", failures.QUARANTINE)
+    quarantine = Table(folder / "job" / "keeper" / "quarantine", failures.QUARANTINE)
     written = [(commit.kind, quarantine.read([commit]).count()) for commit in quarantine.tagged("batch-*")]
     assert written[::-1] == [("append", 5), ("append", 1), ("full", 5)]
     assert tuples(job.result(), "n_open") == [(1,), (1,), (1,), (2,)]
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsTotal, state.numRowsUpdated, query.lastProgress.numInputRows) == (6, 2, 2)
+    assert (state_of(folder / "job" / "keeper").count(), query.lastProgress.numInputRows) == (6, 2)
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -194,7 +193,7 @@ def test_a_dead_link_with_a_third_of_the_fetches_is_spread_over_tasks(spark, fol
     fetches.write.mode("append").parquet(inbox.path)
     job = failures.open_failures(inbox.stream, folder / "job")
     job.catch_up()
-    dead = Table(folder / "job" / "quarantine", failures.QUARANTINE).read().where("url = '0'")
+    dead = Table(folder / "job" / "keeper" / "quarantine", failures.QUARANTINE).read().where("url = '0'")
     assert max(n for _, n in dead.groupBy("_metadata.file_name").count().collect()) < 3000
     assert tuples(job.result().where("url = '0'"), "n_open") == [(10_000,)]
 
