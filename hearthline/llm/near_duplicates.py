@@ -10,13 +10,14 @@ Pairs of documents never become rows, and no bucket is capped:
 3. A bucket that still holds several classes may hide further links. Its members outside the largest
    class are compared with all its members by their sketches, in blocks, and visit the tiles in which
    they have a likely partner.
-4. Where those members fill more than one block, that comparison would be quadratic. So first the
-   shingles that only one class has are counted, in linear time, and documents with too many of them
-   to reach the threshold leave the bucket. That settles pages which share no more than a template.
+4. Where those members are many, as among pages of one template, that comparison would be quadratic.
+   Such buckets are first split by an exact filter on their rarest shingles; see ``crowds``.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from hearthline.llm.corpus import keep_only_result
+from hearthline.llm.corpus import hashed_if_small, keep_only_result
+from hearthline.llm.crowds import crowded_buckets, regroup
 from hearthline.llm.odd_sketch import Similarity, band_keys, min_hashes, odd_sketches, shingle_sets, sketch_distances
-from hearthline.llm.words import as_lists, map_pieces, offsets_of, raw_bytes, with_text_columns
+from hearthline.llm.words import as_lists, offsets_of, raw_bytes, with_text_columns
 from hearthline.operators.components import connected_components
-from hearthline.operators.keys import first_per_key, lookup, salted_lookup
+from hearthline.operators.keys import first_per_key, lookup, present_in, salted_lookup
 from hearthline.session import task_count
 from hearthline.sources.scratch import materialize
 
@@ -51,6 +53,7 @@ def near_duplicate_classes(
     ``threshold``. No false link is made, and one right at the threshold is missed about once in ten million.
     See ``shingle_sets`` for short texts. Null and empty texts are linked with nothing. Rows that share an
     id are one document with several texts. Rows without an id are kept, with a null ``component_id``.
+    A very long text takes time and memory in proportion to its length, and fills a tile by itself.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return keep_only_result(docs.sparkSession, partial(_classify, texts, Similarity.of(width, threshold), tile_docs))
@@ -60,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """The rows of the document with the smallest id in each class."""
     dropped = near_duplicate_classes(docs, width, threshold).where("NOT kept").select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return lookup(rows, dropped.hint("shuffle_hash"), ["doc_id"], "left_anti").select("row.*")
+    return lookup(rows, hashed_if_small(dropped), ["doc_id"], "left_anti").select("row.*")
 
 
 def _classify(texts: DataFrame, similarity: Similarity, tile_docs: int) -> DataFrame:
@@ -72,11 +75,11 @@ def _classify(texts: DataFrame, similarity: Similarity, tile_docs: int) -> DataF
 
     load = ((1 + F.col("n_shingles") / SHINGLES_PER_DOC) / tile_docs).alias("load")
     members = materialize(_shared_buckets(originals.select("doc_id", load, F.explode("bands").alias("bucket"))))
-    residents = materialize(lookup(texts, _assign_tiles(members).hint("shuffle_hash"), ["doc_id"], "inner"))
+    residents = materialize(lookup(texts, hashed_if_small(materialize(_assign_tiles(members))), ["doc_id"], "inner"))
     early = connected_components(materialize(_confirmed_links(_first_meetings(residents), similarity)))
 
     labelled = materialize(_with_root(residents.select("doc_id", "tile", "load"), early, "label"))
-    rivals = _rivals(members, labelled, residents, similarity, tile_docs)
+    rivals = _rivals(members, labelled, residents, similarity)
     visits = _likely_visits(rivals, originals, similarity, tile_docs)
     late = materialize(_confirmed_links(_later_meetings(visits, labelled, residents), similarity))
 
@@ -92,7 +95,7 @@ def _with_root(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
 def _shared_buckets(postings: DataFrame) -> DataFrame:
     """The members of buckets with several documents, each with its bucket's smallest id as ``leader``."""
     spans = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    return lookup(postings, spans.where("size > 1").drop("size").hint("shuffle_hash"), ["bucket"], "inner")
+    return lookup(postings, hashed_if_small(materialize(spans.where("size > 1").drop("size"))), ["bucket"], "inner")
 
 
 def _assign_tiles(members: DataFrame) -> DataFrame:
@@ -108,59 +111,40 @@ def _first_meetings(residents: DataFrame) -> DataFrame:
     return places.selectExpr("place AS meeting", "place != tile AS visitor", "doc_id AS label", "text")
 
 
-def _rivals(
-    members: DataFrame, labelled: DataFrame, residents: DataFrame, similarity: Similarity, tile_docs: int
-) -> DataFrame:
-    """The members of buckets that may still hide a link between classes, with their bucket's ``largest`` class."""
-    placed = materialize(lookup(members.select("bucket", "doc_id"), labelled.drop("load"), ["doc_id"], "inner"))
-    classes = placed.groupBy("bucket", "label").agg(
+def _rivals(members: DataFrame, labelled: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets that may still hide a link, each with its ``side`` and its bucket's ``largest`` one.
+
+    Members of one side need not be compared: they are of one class, or have been regrouped to meet elsewhere.
+    """
+    sides = labelled.drop("load").withColumn("side", F.col("label"))
+    placed = materialize(lookup(members.select("bucket", "doc_id"), sides, ["doc_id"], "inner"))
+    rivals = materialize(_contested(placed))
+    crowded = crowded_buckets(rivals)
+    if crowded.isEmpty():
+        return rivals
+    regrouped, buckets = regroup(materialize(present_in(rivals, crowded, ["bucket"])), residents, similarity)
+    marked = lookup(rivals.drop("largest"), regrouped.withColumn("moved", F.lit(True)), ["doc_id"])
+    old = marked.withColumn("side", F.expr("IF(moved, NULL, side)")).drop("moved")
+    return _contested(materialize(old.unionByName(lookup(buckets, sides, ["doc_id"], "inner"))))
+
+
+def _contested(placed: DataFrame) -> DataFrame:
+    sides = placed.groupBy("bucket", "side").agg(
         F.count("*").alias("size"), F.min("tile").alias("low"), F.max("tile").alias("high")
     )
-    buckets = classes.groupBy("bucket").agg(
-        F.expr("max_by(label, struct(size, label)) AS largest"),
-        F.expr("count(*) > 1 AND min(low) < max(high) AS open"),
-        (F.sum("size") - F.max("size") > TILES_PER_BLOCK * tile_docs).alias("crowded"),
+    buckets = sides.groupBy("bucket").agg(
+        F.expr("max(struct(size, side)).side AS largest"), F.expr("count(*) > 1 AND min(low) < max(high) AS open")
     )
-    contested = materialize(buckets.where("open"))
-    few, many = (lookup(placed, contested.where(kind), ["bucket"], "inner") for kind in ("NOT crowded", "crowded"))
-    if contested.where("crowded").isEmpty():
-        return few
-    return few.unionByName(_able_to_link(materialize(many), residents, similarity))
-
-
-def _able_to_link(rivals: DataFrame, residents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The rivals without those that provably reach the threshold with no other class in their bucket.
-
-    Two documents of different classes have only ``shared`` shingles in common, and their union holds the
-    ``private`` ones of both. A partner has at least as many of those as the least in the bucket.
-    """
-    texts = lookup(residents.select("doc_id", "text"), rivals.select("doc_id", "label").distinct(), ["doc_id"], "inner")
-    counted = materialize(lookup(rivals, _shingle_census(texts.distinct(), similarity), ["doc_id"], "inner"))
-    least = counted.groupBy("bucket").agg(F.min("private").alias("least"))
-    possible = similarity.reached(F.col("shared"), F.col("shared") + F.col("private") + F.col("least"))
-    return lookup(counted, least, ["bucket"], "inner").where(possible).select(*rivals.columns)
-
-
-def _shingle_census(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """How many of each document's shingles are ``shared`` with another class, and how many are ``private`` to its own.
-
-    A document with several texts gets the figures that are most in favour of a link.
-    """
-    shingles = map_pieces("text", partial(_shingle_lists, similarity), "array<bigint>")
-    sets = materialize(texts.select("doc_id", "label", F.xxhash64("text").alias("version"), shingles.alias("shingles")))
-    held = sets.select("doc_id", "version", "label", F.explode("shingles").alias("shingle"))
-    spread = materialize(held.groupBy("shingle").agg(F.expr("min(label) < max(label) AS spread")).where("spread"))
-    marked = salted_lookup(held.drop("label"), spread, ["shingle"], "doc_id", "left")
-    counts = marked.groupBy("doc_id", "version").agg(F.count("spread").alias("shared"), F.count("*").alias("size"))
-    return counts.groupBy("doc_id").agg(F.max("shared").alias("shared"), F.expr("min(size - shared) AS private"))
+    return lookup(placed, buckets.where("open").drop("open"), ["bucket"], "inner")
 
 
 def _likely_visits(rivals: DataFrame, originals: DataFrame, similarity: Similarity, tile_docs: int) -> DataFrame:
     """Each ``doc_id`` with the other tiles where a document of another class has a shared band and a close sketch."""
     sketched = lookup(rivals, originals.select("doc_id", "sketch"), ["doc_id"], "inner")
-    sides = sketched.withColumn("visitor", F.expr("explode(array_distinct(array(false, label != largest)))"))
+    sides = sketched.withColumn("visitor", F.expr("explode(array_distinct(array(false, NOT side <=> largest)))"))
     blocks = _pair_blocks(sides.withColumn("load", F.lit(1 / (TILES_PER_BLOCK * tile_docs))), "bucket")
-    return _in_meetings(blocks, partial(_close_sketches, similarity), "doc_id bigint, tile bigint").distinct()
+    needed = blocks.select("meeting", "visitor", "doc_id", "label", "tile", "sketch")
+    return _in_meetings(needed, partial(_close_sketches, similarity), "doc_id bigint, tile bigint").distinct()
 
 
 def _later_meetings(visits: DataFrame, labelled: DataFrame, residents: DataFrame) -> DataFrame:
@@ -193,8 +177,19 @@ def _confirmed_links(meetings: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_meetings(rows: DataFrame, work: partial, columns: str) -> DataFrame:
-    dealt = rows.repartition(task_count(rows.sparkSession), "meeting")
-    return dealt.groupBy("meeting").applyInArrow(lambda table: work(table.sort_by("visitor")), columns)
+    """Apply ``work`` to each meeting, hosts first. Most are tiny, so they reach Python in shared batches."""
+
+    def hold_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in groupby(chain.from_iterable(map(_cut_at_meetings, batches)), itemgetter(0)):
+            yield from work(pa.Table.from_batches([part for _, part in parts])).to_batches()
+
+    dealt = rows.repartition(task_count(rows.sparkSession), "meeting").sortWithinPartitions("meeting", "visitor")
+    return dealt.mapInArrow(hold_meetings, columns)
+
+
+def _cut_at_meetings(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    meetings, starts = np.unique(batch["meeting"].to_numpy(), return_index=True)
+    return zip(meetings, (batch[start:stop] for start, stop in pairwise([*starts, len(batch)])), strict=True)
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> list:
@@ -208,11 +203,6 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> list:
     ]
 
 
-def _shingle_lists(similarity: Similarity, texts: pa.Array) -> pa.Array:
-    sets = shingle_sets(texts, similarity.width)
-    return as_lists(offsets_of([len(shingles) for shingles in sets]), np.concatenate(sets).view(np.int64))
-
-
 def _host_count(meeting: pa.Table) -> int:
     return int((~meeting["visitor"].to_numpy()).sum())
 
@@ -241,12 +231,12 @@ def _link_labels(similarity: Similarity, meeting: pa.Table) -> pa.Table:
     before = meeting["label"].to_numpy()
     labels = before.copy()
     for row, (start, stop) in enumerate(pairwise(starts)):
-        partners = close[row] & (labels[:hosts] != labels[row])
-        if partners.any():
+        partners = np.flatnonzero(close[row] & (labels[:hosts] != labels[row]))
+        if len(partners):
             held = np.zeros(len(universe), bool)
             held[numbers[start:stop]] = True
-            shared = np.add.reduceat(held[numbers[: starts[hosts]]], starts[:hosts], dtype=np.int64)
-            partners &= similarity.reached(shared, sizes[:hosts] + sizes[row] - shared)
-            joined = np.append(labels[:hosts][partners], labels[row])
+            shared = np.array([np.count_nonzero(held[numbers[starts[n] : starts[n + 1]]]) for n in partners])
+            linked = partners[similarity.reached(shared, sizes[partners] + sizes[row] - shared)]
+            joined = np.append(labels[linked], labels[row])
             labels[np.isin(labels, joined)] = joined.min()
     return pa.table({"node": before[before != labels], "root": labels[before != labels]})
