@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mixture, in five stages.
 
 A stage is a function of (spark, docs, sf_dir). All but the last return the columns of ``documents``,
-and each works only on what the stage before it kept.
+and each works only on what the stage before it kept. Every stage drops any further columns, reads texts
+whole however long they are, and turns an empty table into an empty table.
 """
 
 from functools import partial
@@ -24,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without letters, and those for which no language is likelier than all others together.
 
     The languages are learned from the documents that have a ``lang``. The others get the predicted one.
-    If no language can be learned, no document can be judged, and all are kept.
+    If no language can be learned, no document can be judged, and all are kept. Null and empty texts have no
+    letters. A tie between two languages is just enough to stay, and repeated rows stay or go together.
     """
     model = train_language_model(docs)
     if not model.languages:
@@ -34,23 +36,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that three or more documents share from all but the last. Documents that this leaves blank go."""
+    """Remove lines that three or more documents share from all but the last. Documents that this leaves blank go.
+
+    Null and empty texts lose nothing and stay. Repeated rows count as one document, and are cleaned alike.
+    """
     cleaned = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles have a similarity of 0.8 or more."""
+    """Keep the first of each group of documents whose five-word shingles have a similarity of 0.8 or more.
+
+    Null and empty texts, and rows without an id, resemble nothing and stay. Repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources: large ones lose documents, and those of small ones may be repeated."""
+    """Even out the sources: large ones lose documents, and those of small ones may be repeated.
+
+    A null source is a source, and null texts have no tokens. Repeated rows are drawn together. A text that is
+    longer than what is left of its source's budget is passed over for those that fit.
+    """
     return mix_documents(docs).select(*DOCUMENT_COLUMNS)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level ``token_ids``, and tell whether they decode to it again."""
+    """Replace each text by its byte-level ``token_ids``, and tell whether they decode to it again.
+
+    Null and empty texts have no ids, and every row is encoded, repeated or not.
+    """
     ranks = byte_bpe.read_ranks(spark, tokenizer_file(BYTE_RANKS))
     encoded = byte_bpe.encode(docs, ranks, ["token_ids", "decoded"])
     figures = ["bigint(size(token_ids)) AS n_tokens", "decoded = binary(coalesce(text, '')) AS round_trip"]

@@ -21,6 +21,7 @@ def sketch(text: Column, k: int = SKETCH_SIZE, width: int = SHINGLE_WORDS) -> Co
     """The sketch of a whole text, whose words are lower-cased and separated by ASCII white space.
 
     A text of fewer than ``width`` words is one shingle. A null text or one without words has the empty sketch.
+    A very long text holds all its hashes in memory while they are sorted.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"\S+"), 0)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.functions.text import using
-from hearthline.llm.corpus import keep_only_result
+from hearthline.llm.corpus import hashed_if_small, keep_only_result
 from hearthline.llm.cuckoo import CuckooFilter
 from hearthline.operators.keys import absent_from, lookup, present_in, salted_lookup
 from hearthline.session import task_count
@@ -113,6 +113,7 @@ class LineIndex:
 
         Lines end at ``\\n``. A null or empty text is one empty line and stays as it is. A text that loses
         all its lines becomes empty. The documents need not be in the index; one without an id is no keeper.
+        A very long text is split in one task, with memory in proportion to its length.
         """
         return _rewrite(docs, lambda: self._dropped_lines(materialize(self._lines(docs))))
 
@@ -195,7 +196,7 @@ def _rewrite(docs: DataFrame, find_drops: Callable[[], DataFrame]) -> DataFrame:
     """The documents without the lines that ``find_drops`` lists for each ``version``."""
     drops = keep_only_result(docs.sparkSession, find_drops)
     rows = docs.select(_version().alias("version"), F.struct("*").alias("row"))
-    joined = lookup(rows, drops.hint("shuffle_hash"), ["version"])
+    joined = lookup(rows, hashed_if_small(drops), ["version"])
     # Generating the single row stops Spark from rebuilding the text again for a later filter.
     return joined.select(F.inline(F.array(using(_split(F.col("row.text")), _without_dropped))))
 

@@ -55,7 +55,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 5) ->
 
     Every text is compared with every labelled vector. Documents tied with the last neighbour vote too,
     and only positive cosines count. A text without a vote, such as a null or empty one, gets the mean
-    of all labels, or 0.5 if there are none.
+    of all labels, or 0.5 if there are none, so a filter should drop blank texts by itself. A very long text
+    takes time and memory in proportion to its length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -69,6 +69,7 @@ def write_token_store(
 
     A null text is empty. Rows without an id cannot be asked for and are left out. Rows that share an id
     are all stored, in the order of their texts. No rows make an empty store. An existing store is refused.
+    A very long text is one frame, and takes memory in proportion to its length.
     """
     spark = docs.sparkSession
     store = Location(spark, folder)

@@ -5,7 +5,7 @@ from random import Random
 import corpus_pipeline
 from hearthline.llm.corpus import read_table
 from hearthline.sources.scratch import materialize
-from tests.helpers import as_frame
+from tests.helpers import as_frame, tuples
 from tests.llm.samples import documents, edited, prose
 
 FOOTER = "bade kilo muna peri sotu bade kilo"
@@ -36,6 +36,17 @@ def test_each_stage_s_decisions_reach_the_next(spark, odd_docs, no_docs):
     assert sorted(encoded.doc_id) == sorted(mixed.doc_id) and encoded.round_trip.all()
 
 
+def test_odd_rows_and_a_long_text_pass_through_every_stage(spark, odd_docs):
+    results = {name: stage(spark, odd_docs, "never read") for name, stage in corpus_pipeline.STAGES}
+    ids = {name: [doc_id for (doc_id,) in tuples(kept, "doc_id")] for name, kept in results.items()}
+    everyone = [doc_id for (doc_id,) in tuples(odd_docs, "doc_id")]
+    assert ids["language_id"] == [-(2**63), 4, 5, 5, 6, None]
+    assert ids["line_dedup"] == ids["near_dedup"] == ids["byte_bpe"] == everyone
+    # The long text holds nearly all words, and so does not fit into four fifths of them.
+    assert 6 not in ids["mix_sources"] and {4, 5, None} <= set(ids["mix_sources"])
+    assert set(tuples(results["byte_bpe"], "round_trip")) == {(True,)}
+
+
 def test_a_corpus_without_language_labels_is_not_thrown_away(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     assert corpus_pipeline.keep_known_languages(spark, docs, "never read").count() == 2

@@ -1,7 +1,11 @@
 """The neighbour vote against a plain version, and its accuracy on documents that it did not learn from."""
 
+from random import Random
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from hearthline.llm import quality
 from hearthline.llm.corpus import labelled_sample
@@ -9,7 +13,7 @@ from hearthline.llm.quality import score_quality, train_quality_model, vote
 from hearthline.llm.queries import quality_scores
 from tests.builders import frame
 from tests.helpers import as_frame, tuples
-from tests.llm.samples import documents
+from tests.llm.samples import documents, prose
 
 LABELS = "doc_id bigint, quality int"
 
@@ -29,6 +33,33 @@ def test_tied_neighbours_all_vote_and_opposite_ones_do_not():
     assert vote(np.array([[1.0, 0]]), vectors, labels, 99).tolist() == [0.75]
 
 
+def test_scores_equal_those_of_a_plain_decomposition_and_all_cosines(spark):
+    def weights(text: str) -> np.ndarray:
+        counts, last_use = np.zeros(quality.TERMS), {}
+        for place, word in enumerate(text.split()):
+            shape = int(quality._shapes(pa.array([word]))[0] % 256)
+            distance = min((place - last_use.get(word, place)).bit_length(), 15)
+            counts[[xxh3_64_intdigest(word.encode()) % 224, 224 + shape, 479 + min(len(word), 16), 496 + distance]] += 1
+            last_use[word] = place
+        return np.sqrt(counts)
+
+    def unit(rows: np.ndarray) -> np.ndarray:
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    random = Random(1)
+    texts = [prose(random, 40, "ba de ki lo " + "BUY! 7 " * (n % 3)) for n in range(120)]
+    marks, terms = np.array([int(n % 3 == 0 or n % 7 == 0) for n in range(80)]), np.array([*map(weights, texts)])
+    terms *= 1 + np.log(81 / (1 + (terms[:80] > 0).sum(axis=0)))
+    points = np.round(unit(terms @ np.linalg.svd(unit(terms[:80]))[2][:8].T) * quality.GRID) / quality.GRID
+    cosines = points @ points[:80].T
+    votes = cosines * (cosines >= np.sort(cosines, axis=1)[:, [-5]])
+
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_quality_model(docs, frame(spark, LABELS, list(enumerate(marks.tolist()))), dimensions=8)
+    found = np.array(tuples(score_quality(docs, model), "doc_id", "score"))[:, 1]
+    np.testing.assert_allclose(found, votes @ marks / votes.sum(axis=1), atol=1e-3)
+
+
 def test_held_out_documents_are_classified_well(spark, corpus_dir, run_sql):
     scores = as_frame(quality_scores(spark, corpus_dir))
     assert len(scores) == 1000 and scores.score.between(0, 1).all()
