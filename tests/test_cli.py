@@ -18,6 +18,11 @@ def test_a_day_in_the_life_of_a_workspace(spark, data_root, tmp_path, capsys, mo
     assert "|inserted|" in run("upsert")
     run("watch")
     assert "listing_updates" not in run("load")
+    assert ".done|NULL|" in run("drain", "--max-files", 5)
+    assert "|sale_to_ask|" in run("publish", "--prefix", "from_cli_")
+    assert "|mine|" in run("fit", "--model", "mine", "price ~ sqft_tla")
+    run("predict", tmp_path / "predictions", "mine")
+    assert not spark.read.parquet(str(tmp_path / "predictions")).where("predicted > 0").isEmpty()
     assert "|true|" in run("repair")
     assert re.search(r"\|listing_updates\|repeated_key\|\d+\|0\|true\|", run("audit"))
     assert "|kept|false|" in run("refresh-geocodes")
