@@ -49,11 +49,11 @@ class Cell:
 
 
 def nearest_in_box(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return _length(np.maximum(low - at, at - high).clip(min=0))
+    return _length(*(at[..., axis] - at[..., axis].clip(low[..., axis], high[..., axis]) for axis in range(2)))
 
 
 def farthest_in_box(at: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return _length(np.maximum(at - low, high - at))
+    return _length(*(np.maximum(at[..., axis] - low[..., axis], high[..., axis] - at[..., axis]) for axis in range(2)))
 
 
 def along_curve(sites: DataFrame, low: np.ndarray, high: np.ndarray) -> DataFrame:
@@ -97,8 +97,8 @@ def kth_distances(sites: DataFrame, at: np.ndarray, k: int, coarse_run: int) ->
         )
 
 
-def _length(offsets: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(offsets[..., 0]) + np.square(offsets[..., 1]))
+def _length(across: np.ndarray, up: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.square(across) + np.square(up))
 
 
 def _first_brackets(shared: Broadcast, k: int, bands: int, cells: pa.Table) -> pa.Table:
@@ -110,14 +110,16 @@ def _first_brackets(shared: Broadcast, k: int, bands: int, cells: pa.Table) -> p
         centre = patch.mean(axis=0)
         apart = measure(centre, low, high)
         radius = kth_smallest(apart[None], n, [k]).item()
-        margin = 2 * _length(patch - centre).max() + 1e-9 * radius
+        margin = 2 * _length(*(patch - centre).T).max() + 1e-9 * radius
         ring, inside = np.abs(apart - radius) <= margin, radius - apart > margin
         return kth_smallest(measure(patch[:, None], low[ring], high[ring]), n[ring], [k - n[inside].sum()])[:, 0]
 
     targets = np.array_split(np.arange(len(shared.value)), bands)[cells["band"][0].as_py()]
+    # Cells of single sites have only one side.
+    measures = [nearest_in_box, farthest_in_box] if (low < high).any() else [farthest_in_box]
     ends = np.zeros((2, len(targets)))
     for patch in (slice(start, start + PATCH_TARGETS) for start in range(0, len(targets), PATCH_TARGETS)):
-        ends[:, patch] = [kth(shared.value[targets[patch]], measure) for measure in (nearest_in_box, farthest_in_box)]
+        ends[:, patch] = [kth(shared.value[targets[patch]], measure) for measure in measures]
     return pa.table([targets, *ends], names=["target", "low", "high"])
 
 

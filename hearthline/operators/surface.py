@@ -56,14 +56,16 @@ def smooth_surface(
     place = [F.col(axis).cast("double").alias(name) for axis, name in zip(axes, "xy", strict=True)]
     loads = [F.count("*").alias("n"), F.sum(F.col(value).cast("double")).alias("total")]
     sites = materialize(rows.dropna(subset=[*axes, value]).groupBy(*place).agg(*loads))
-    n_sites, n_rows, *corners = sites.selectExpr("count(*)", "sum(n)", "min(x)", "min(y)", "max(x)", "max(y)").first()
-    low, high = np.array(corners, float).reshape(2, 2)
+    marks = [mark.format(axis) for mark in ("min({})", "percentile_approx({}, 0.5, 99)", "max({})") for axis in "xy"]
+    n_sites, n_rows, *places = sites.selectExpr("count(*)", "sum(n)", *marks).first()
+    low, middle, high = np.array(places, float).reshape(3, 2)
     at = np.unique(matrix(targets.select(*place).toArrow(), ["x", "y"]), axis=0)
     at, nearest = at[((at >= low) & (at <= high)).all(axis=1)], math.floor(round((n_rows or 0) * span, 6))
     if nearest < 1 or not len(at):
         return targets.withColumn("fitted", F.lit(None).cast("double"))
 
-    ordered, scale = side_by_side(spark, partial(along_curve, sites, low, high), partial(_spreads, sites, n_rows))
+    steps = partial(along_curve, sites, low, high), partial(_spreads, sites, n_rows, middle)
+    ordered, scale = side_by_side(spark, *steps)
     scaled = ordered.withColumns({axis: F.col(axis) / unit for axis, unit in zip("xy", scale, strict=True)})
     at = at[hilbert_positions(at, low, high, scale).argsort()]
     radii = kth_distances(scaled, at / scale, min(nearest, n_rows), math.ceil(n_sites / coarse_cells))
@@ -75,15 +77,14 @@ def smooth_surface(
     return targets.join(fits, list(axes), "left").select(*targets.columns, "fitted")
 
 
-def _spreads(sites: DataFrame, n_rows: int) -> list[float]:
+def _spreads(sites: DataFrame, n_rows: int, middle: np.ndarray) -> list[float]:
     """The standard deviation of each axis without its lowest and highest rows; 1 if there is none."""
     cut = math.ceil(round(n_rows * TRIMMED_SHARE, 6))
     values = sites.selectExpr("posexplode(array(x, y)) AS (axis, value)", "x", "y", "n")
     ranked = with_preceding_sum(values, ["axis"], ["value", "x", "y"], F.col("n"), "before")
     kept = ranked.withColumn("n", F.expr(f"least(before + n, {n_rows - cut}) - greatest(before, {cut})")).where("n > 0")
     # Deviations from a middle value keep their digits when they are squared.
-    middles = values.groupBy("axis").agg(F.percentile_approx("value", 0.5, 100).alias("middle"))
-    offsets = kept.join(middles, "axis").withColumn("offset", F.expr("value - middle"))
+    offsets = kept.withColumn("offset", F.col("value") - F.get(F.lit(middle.tolist()), "axis"))
     variance = "try_divide(sum(n * offset * offset) - pow(sum(n * offset), 2) / sum(n), sum(n) - 1)"
     found = dict(offsets.groupBy("axis").agg(F.expr(f"IF(min(value) < max(value), {variance}, 0)")).collect())
     return [math.sqrt(max(found.get(axis, 0), 0)) or 1.0 for axis in range(2)]
