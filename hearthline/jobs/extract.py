@@ -43,7 +43,7 @@ def extract_pages(workspace: Workspace, pages: DataFrame, run: str, tag: str | N
         lambda: workspace.drop_folder.deliver(plans.record_lines(records)),
         lambda: workspace.open_failures.append(absent_from(failures, workspace.open_failures.read(), ["fetch_id"])),
     )
-    workspace.fetches.append(labelled.select(*FETCH_LOG.names), tag)
+    workspace.fetches.log(labelled.select(*FETCH_LOG.names), tag)
     return records
 
 
@@ -114,5 +114,5 @@ def _settle_log(workspace: Workspace, outcomes: DataFrame, run: str) -> None:
         "url", F.col("retry_on").alias("failed_on"), "fetch_id", F.lit(run).alias("run")
     )
     waiting = lines.where(~worked).select(*FAILURE_LOG.names)
-    workspace.archived_failures.append(lines.where(worked).select(*FAILURE_LOG.names), f"retry-{run}")
+    workspace.archived_failures.log(lines.where(worked).select(*FAILURE_LOG.names), f"retry-{run}")
     workspace.open_failures.replace(waiting.unionByName(absent_from(failed_again, log, ["fetch_id"])), f"retry-{run}")

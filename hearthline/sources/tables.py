@@ -158,11 +158,15 @@ class Table(CommitFolder):
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows, unless a write with this tag has finished before."""
-        return self._write(APPEND, rows, tag)
+        return self.read(self._write(APPEND, rows, tag))
+
+    def log(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Like ``append``, without listing the written files to return their rows."""
+        self._write(APPEND, rows, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
-        return self._write(FULL, rows, tag)
+        return self.read(self._write(FULL, rows, tag))
 
     def compact(self) -> int:
         """Merge the table's writes into one, and return how many there were."""
@@ -182,10 +186,10 @@ class Table(CommitFolder):
         for commit in self.live():
             require_columns(self.name, self.spark.read.parquet(commit.data_path()).columns, self._schema.names)
 
-    def _write(self, kind: str, rows: DataFrame, tag: str | None) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, tag: str | None) -> list[Commit]:
         if tag and (earlier := self.find(tag)):
-            return self.read([earlier])
-        return self.read(self._draft(kind, rows, self.schema, tag).publish())
+            return [earlier]
+        return self._draft(kind, rows, self.schema, tag).publish()
 
     def _draft(self, kind: str, rows: DataFrame, schema: StructType, tag: str | None, *measures: Column) -> Draft:
         """Write the rows into the next folder, counting and measuring them as they pass."""
