@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.arrays import hilbert_positions, matrix, pieces
 from hearthline.operators.cells import COARSE_CELLS, Cell, along_curve, farthest_in_box, kth_distances, nearest_in_box
-from hearthline.operators.ordering import with_preceding_sum
+from hearthline.operators.trimming import extent_of, trimmed_deviations
 from hearthline.session import side_by_side
 from hearthline.sources.scratch import materialize
 
@@ -43,32 +43,44 @@ SUMS = [*(f"weight_{a}{b}" for a, b in PRODUCTS), *(f"value_{a}{b}" for a, b in
 
 
 def smooth_surface(
-    rows: DataFrame, targets: DataFrame, axes: Sequence[str], value: str, span: float, coarse_cells: int = COARSE_CELLS
+    rows: DataFrame,
+    targets: DataFrame,
+    axes: Sequence[str],
+    value: str,
+    span: float,
+    *,
+    count: str | None = None,
+    coarse_cells: int = COARSE_CELLS,
 ) -> DataFrame:
     """Add ``fitted`` to the targets: the fit over exactly the nearest ``span`` of the rows.
 
-    Each axis is divided by its trimmed standard deviation, and rows with a null are ignored. The result is
-    null outside the rows' bounding box and where they do not determine it. The targets' places are
-    broadcast, so they must be bounded in number, as the nodes of a map are. ``coarse_cells`` has no
-    bearing on the result.
+    A row stands for as many as its column ``count`` says, if one is named. Each axis is divided by its trimmed
+    standard deviation, and rows with a null are ignored. The result is null outside the rows' bounding box and
+    where they do not determine it. The targets' places are broadcast, so they must be bounded in number, as
+    the nodes of a map are. ``coarse_cells`` has no bearing on the result.
     """
     spark = rows.sparkSession
     place = [F.col(axis).cast("double").alias(name) for axis, name in zip(axes, "xy", strict=True)]
-    loads = [F.count("*").alias("n"), F.sum(F.col(value).cast("double")).alias("total")]
-    sites = materialize(rows.dropna(subset=[*axes, value]).groupBy(*place).agg(*loads))
-    marks = [mark.format(axis) for mark in ("min({})", "percentile_approx({}, 0.5, 99)", "max({})") for axis in "xy"]
-    n_sites, n_rows, *places = sites.selectExpr("count(*)", "sum(n)", *marks).first()
-    low, middle, high = np.array(places, float).reshape(3, 2)
-    at = np.unique(matrix(targets.select(*place).toArrow(), ["x", "y"]), axis=0)
-    at, nearest = at[((at >= low) & (at <= high)).all(axis=1)], math.floor(round((n_rows or 0) * span, 6))
+    times = F.col(count) if count else F.lit(1)
+    loads = [F.sum(times).alias("n"), F.sum(times * F.col(value).cast("double")).alias("total")]
+    usable = rows.dropna(subset=[*axes, value]).where(times > 0)
+    sites, at = side_by_side(
+        spark,
+        lambda: materialize(usable.groupBy(*place).agg(*loads)),
+        lambda: np.unique(matrix(targets.select(*place).toArrow(), ["x", "y"]), axis=0),
+    )
+    extent = extent_of(sites, ["x", "y"])
+    low, high = extent.low, extent.high
+    at, nearest = at[((at >= low) & (at <= high)).all(axis=1)], math.floor(round(extent.n_rows * span, 6))
     if nearest < 1 or not len(at):
         return targets.withColumn("fitted", F.lit(None).cast("double"))
 
-    steps = partial(along_curve, sites, low, high), partial(_spreads, sites, n_rows, middle)
-    ordered, scale = side_by_side(spark, *steps)
+    steps = partial(along_curve, sites, low, high), partial(trimmed_deviations, sites, extent, TRIMMED_SHARE)
+    ordered, deviations = side_by_side(spark, *steps)
+    scale = [deviation or 1.0 for deviation in deviations]
     scaled = ordered.withColumns({axis: F.col(axis) / unit for axis, unit in zip("xy", scale, strict=True)})
     at = at[hilbert_positions(at, low, high, scale).argsort()]
-    radii = kth_distances(scaled, at / scale, min(nearest, n_rows), math.ceil(n_sites / coarse_cells))
+    radii = kth_distances(scaled, at / scale, min(nearest, extent.n_rows), math.ceil(extent.n_entries / coarse_cells))
 
     shared = spark.sparkContext.broadcast((at, scale, radii))
     parts = scaled.mapInArrow(partial(_sum_equations, shared), ", ".join(f"{n} double" for n in ["x", "y", *SUMS]))
@@ -77,19 +89,6 @@ def smooth_surface(
     return targets.join(fits, list(axes), "left").select(*targets.columns, "fitted")
 
 
-def _spreads(sites: DataFrame, n_rows: int, middle: np.ndarray) -> list[float]:
-    """The standard deviation of each axis without its lowest and highest rows; 1 if there is none."""
-    cut = math.ceil(round(n_rows * TRIMMED_SHARE, 6))
-    values = sites.selectExpr("posexplode(array(x, y)) AS (axis, value)", "x", "y", "n")
-    ranked = with_preceding_sum(values, ["axis"], ["value", "x", "y"], F.col("n"), "before")
-    kept = ranked.withColumn("n", F.expr(f"least(before + n, {n_rows - cut}) - greatest(before, {cut})")).where("n > 0")
-    # Deviations from a middle value keep their digits when they are squared.
-    offsets = kept.withColumn("offset", F.col("value") - F.get(F.lit(middle.tolist()), "axis"))
-    variance = "try_divide(sum(n * offset * offset) - pow(sum(n * offset), 2) / sum(n), sum(n) - 1)"
-    found = dict(offsets.groupBy("axis").agg(F.expr(f"IF(min(value) < max(value), {variance}, 0)")).collect())
-    return [math.sqrt(max(found.get(axis, 0), 0)) or 1.0 for axis in range(2)]
-
-
 def _tricube(reach: np.ndarray) -> np.ndarray:
     closeness = (1 - reach * reach * reach).clip(min=0)
     return closeness * closeness * closeness

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.operators.keys import lookup
 from hearthline.operators.surface import smooth_surface
 from hearthline.plans import market
 from hearthline.sources.workspace import StoreState
@@ -47,11 +48,15 @@ class Lattice(NamedTuple):
 
 
 def located_rates(store: StoreState, lattice: Lattice) -> DataFrame:
-    """Every reading with a geocode on the lattice and a believable price per square foot of total area."""
+    """The readings with a geocode on the lattice and a believable price per square foot of total area.
+
+    Most readings repeat a price, so a row stands for all ``n`` of a listing at one price, counted before the join.
+    """
     located = market.with_coordinates(market.metro_listings(store.properties), store.properties, store.geocodes)
     listings = located.where(f"osm_id IS NOT NULL AND {lattice.holds()}")
-    rates = market.observations(store.updates, listings).withColumn("rate", F.try_divide("price", "sqft_tla"))
-    return rates.where(F.col("rate") < IMPLAUSIBLE_RATE).select("prop_id", "lon", "lat", "rate")
+    prices = store.updates.where("datetime IS NOT NULL").groupBy("prop_id", "price").agg(F.expr("count(*) AS n"))
+    rates = lookup(prices, listings, ["prop_id"], "inner").withColumn("rate", F.try_divide("price", "sqft_tla"))
+    return rates.where(F.col("rate") < IMPLAUSIBLE_RATE).select("prop_id", "lon", "lat", "rate", "n")
 
 
 def cell_rates(store: StoreState, lattice: Lattice = Lattice()) -> DataFrame:
@@ -60,9 +65,9 @@ def cell_rates(store: StoreState, lattice: Lattice = Lattice()) -> DataFrame:
         located_rates(store, lattice)
         .groupBy(*map(F.expr, lattice.nearest_node()))
         .agg(
-            F.expr("count(*) AS n_points"),
+            F.expr("sum(n) AS n_points"),
             F.count_distinct("prop_id").alias("n_listings"),
-            F.avg("rate").alias("mean_rate"),
+            F.expr("sum(n * rate) / sum(n) AS mean_rate"),
         )
         .selectExpr("ix", "iy", *lattice.coordinates(), "n_points", "n_listings", "mean_rate")
     )
@@ -72,7 +77,7 @@ def price_surface(store: StoreState, lattice: Lattice = Lattice(), span: float =
     """The smoothed rate at every node, and its contour band. Both are null where the fit is not believable."""
     nodes = lattice.nodes(store.updates.sparkSession)
     return (
-        smooth_surface(located_rates(store, lattice), nodes, ["lon", "lat"], "rate", span)
+        smooth_surface(located_rates(store, lattice), nodes, ["lon", "lat"], "rate", span, count="n")
         .withColumn("per_sqft", F.when(F.col("fitted").between(*PLAUSIBLE_FIT), F.col("fitted")))
         .selectExpr("ix", "iy", "lon", "lat", "per_sqft", f"int(floor(per_sqft / {BAND_WIDTH}) * {BAND_WIDTH}) AS band")
     )

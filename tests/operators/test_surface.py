@@ -49,6 +49,15 @@ def test_a_hundred_thousand_spots_and_a_tower_with_a_third_of_the_rows(spark, ra
     np.testing.assert_allclose(*both_surfaces(spark, points, values, targets), rtol=1e-5)
 
 
+def test_a_counted_row_weighs_as_much_as_its_repeats(spark, random):
+    points, values, counts = random.random((800, 2)), random.normal(300, 30, 800), random.integers(0, 6, 800)
+    rows = from_pandas(spark, pd.DataFrame(points, columns=AXES).assign(rate=values, readings=counts))
+    targets = from_pandas(spark, pd.DataFrame(random.uniform(0.1, 0.9, (40, 2)), columns=AXES))
+    found = as_frame(smooth_surface(rows, targets, AXES, "rate", SPAN, count="readings"))
+    exact = brute_force.surface(np.repeat(points, counts, axis=0), np.repeat(values, counts), found[AXES].values)
+    np.testing.assert_allclose(found.fitted, exact, rtol=1e-6)
+
+
 def test_homes_along_two_streets_determine_no_quadratic(spark, random):
     along = random.random(2000)
     points = np.column_stack([along, along / 2 + 0.01 * random.integers(0, 2, 2000)])
