@@ -1,8 +1,8 @@
 """The drop folder, through which scrape runs hand their records to the load.
 
 A run is headerless text named ``listings_`` + yyyyMMdd + run number + ``.csv``, and renamed to ``.done``
-once it is loaded. The library always writes it as Spark writes text: a folder of that name with ordered
-parts, so that many tasks can share a run. Plain files that other tools put there are read just the same.
+once it is loaded. Many tasks share the writing of a run, and the file system joins their ordered parts into
+one file. Where it cannot, as on an object store, the run is the folder of those parts, which is read the same.
 
 A folder that is drained keeps no loaded runs. They pass in numbered batches through an *intake* folder beside
 it, which a stream reads, and on into an *archive*.
@@ -10,6 +10,7 @@ it, which a stream reads, and on into an *archive*.
 
 import re
 from collections.abc import Iterable
+from functools import partial
 from hashlib import sha256
 from itertools import count
 from uuid import uuid4
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.schemas import LONG, TEXT, struct
+from hearthline.session import side_by_side
 from hearthline.sources.literal import literal_rows
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
@@ -29,6 +31,9 @@ PENDING, DONE, SUPERSEDED, IGNORED = "pending", "done", "superseded", "ignored"
 
 PART_BYTES = 128 * 2**20
 
+# What a run is called while it waits in its folder of the outbox.
+CONTENT = "content=lines"
+
 # A stream would otherwise pass over files that are a week older than the newest that it has seen.
 ANY_AGE = "36500d"
 
@@ -117,12 +122,11 @@ class DropFolder:
             sizes[name], receipts[name] = size, self.outbox / f"{_alias(name)}-{size}-{digest}"
         unwritten = {name: sizes[name] for name, receipt in receipts.items() if not receipt.exists()}
         if unwritten:
-            for name, folder in self._write(lines, unwritten).items():
-                folder.move_to(receipts[name])
+            self._write(lines, unwritten, receipts)
 
         delivered, present = [], {*self.location.make_folder().names(), *(run.name for run in self._drained_runs())}
         for name, receipt in sorted(receipts.items()):
-            content = receipt / "content=lines"
+            content = receipt / CONTENT
             if content.exists():
                 free_name = _free_name(name, present, set(receipts)) if renumber else name
                 content.move_to(self.location / free_name)
@@ -138,15 +142,23 @@ class DropFolder:
         text = self.location.spark.read.schema("value string").text([run.path for run in runs], lineSep="\n")
         return with_line_places(_with_origin(text))
 
-    def _write(self, lines: DataFrame, sizes: dict[str, int]) -> dict[str, Location]:
-        """Write the runs into the outbox, cut into ranges of lines of about equal size."""
+    def _write(self, lines: DataFrame, sizes: dict[str, int], receipts: dict[str, Location]) -> None:
+        """Make each run's receipt, with the run in it. Tasks write ranges of lines of about equal size."""
         tasks = self.location.spark.sparkContext.defaultParallelism + sum(sizes.values()) // self.part_bytes
         named = lines.where(F.col("source_file").isin(*sizes)).withColumn("run", F.sha2("source_file", 256))
         ordered = named.repartitionByRange(tasks, "run", "line_id").sortWithinPartitions("run", "line_id")
         staging = self.outbox / f"_writing-{uuid4().hex}"
-        text = ordered.selectExpr("run", "'lines' AS content", "raw_line")
-        text.write.partitionBy("run", "content").text(staging.path)
-        return {name: staging / f"run={_alias(name)}" for name in sizes}
+        ordered.select("run", "raw_line").write.partitionBy("run").text(staging.path)
+        as_files = staging.can_concat()
+
+        def wrap_up(name: str) -> None:
+            run, wrapper = staging / f"run={_alias(name)}", (staging / _alias(name)).make_folder()
+            whole = (run / "whole").concat([run / part for part in run.names()]) if as_files else run
+            whole.move_to(wrapper / CONTENT)
+            wrapper.move_to(receipts[name])
+
+        side_by_side(staging.spark, *(partial(wrap_up, name) for name in sizes))
+        staging.file_system.delete(staging.hadoop_path, True)
 
 
 def with_line_places(lines: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from hearthline.session import is_local
+
+PATH_CLASS = "org.apache.hadoop.fs.Path"
+CAN_CONCAT = "fs.capability.paths.concat"
+
 
 class Location:
     """A file or folder, handled through Hadoop's file system API. Nothing here replaces what exists."""
@@ -27,7 +32,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return getattr(self.spark._jvm, PATH_CLASS)(self.path)
 
     @cached_property
     def file_system(self):
@@ -78,3 +83,22 @@ class Location:
             raise FileExistsError(target.path)
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self} to {target}")
+
+    def can_concat(self) -> bool:
+        """Whether ``concat`` works here: on HDFS, and on the disks of a session that runs on one machine."""
+        return self._joiner.hasPathCapability(self.hadoop_path, CAN_CONCAT)
+
+    def concat(self, parts: Sequence[Location]) -> Location:
+        """Have the file system create this file from files beside it. HDFS relinks their blocks and moves no byte."""
+        paths = self.spark.sparkContext._gateway.new_array(getattr(self.spark._jvm, PATH_CLASS), len(parts))
+        for index, part in enumerate(parts):
+            paths[index] = part.hadoop_path
+        self._joiner.create(self.hadoop_path, False).close()
+        self._joiner.concat(self.hadoop_path, paths)
+        return self
+
+    @cached_property
+    def _joiner(self):
+        """A disk joins files by copying them, below Hadoop's checksums. That is no work for a cluster's driver."""
+        on_own_disk = is_local(self.spark) and self.file_system.getUri().getScheme() == "file"
+        return self.file_system.getRawFileSystem() if on_own_disk else self.file_system

@@ -9,7 +9,8 @@ from hearthline.jobs.restore import restore
 from hearthline.schemas import DOUBLE, LONG, POSTAL_CODES, SCRAPE_LINES, TEXT, TIME, SchemaError, struct
 from hearthline.sources import scratch
 from hearthline.sources.csv_files import read_csv, write_csv
-from hearthline.sources.drop_folder import DropFolder, with_line_numbers
+from hearthline.sources.drop_folder import CONTENT, DropFolder, with_line_numbers
+from hearthline.sources.location import Location
 from hearthline.sources.snapshot import Snapshot
 from hearthline.sources.tables import Table
 from tests.builders import frame, write_snapshot
@@ -70,8 +71,10 @@ def test_writes_must_have_the_declared_columns(spark, workspace):
 def test_deliveries_overwrite_nothing_and_are_not_repeated(spark, workspace, stopped_at):
     drop = workspace.drop_folder
     first, second = (frame(spark, SCRAPE_LINES, [(2, RUN, "b"), (1, RUN, text)]) for text in ["a", "other"])
-    with stopped_at(f"drop/{RUN}"):
-        drop.deliver(first)
+    for step in [CONTENT, f"drop/{RUN}"]:
+        with stopped_at(step):
+            drop.deliver(first)
+        assert drop.location.names() == []
     assert drop.deliver(first) == [RUN]
     drop.mark_done([RUN])
     assert drop.deliver(first) == []
@@ -90,12 +93,27 @@ def test_a_long_name_is_restored_and_one_too_long_for_the_file_system_is_an_erro
         restore_run(f"listings_{'2' * 300}.csv")
 
 
-def test_runs_of_any_size_are_folders_that_many_tasks_write_and_read_in_order(spark, folder, configure):
+@pytest.mark.parametrize("can_concat", [True, False])
+def test_many_tasks_write_and_read_a_run_in_order(spark, folder, configure, monkeypatch, can_concat):
+    def counted(target: Location, parts: list[Location]) -> Location:
+        joined.append(len(parts))
+        return concat(target, parts)
+
+    joined, concat = [], Location.concat
+    monkeypatch.setattr(Location, "concat", counted)
+    # A cluster's mounted folder is a file system that cannot join files.
+    monkeypatch.setattr("hearthline.sources.location.is_local", lambda _: can_concat)
     drop = DropFolder(folder / "drop", folder / "outbox", part_bytes=2000)
     lines = [(n, RUN, f"line {n}" * (n % 7)) for n in range(1, 1001)] + [(1, "listings_2020090410.csv", "alone")]
     names = drop.deliver(frame(spark, SCRAPE_LINES, lines).repartition(4))
-    large, small = ((drop.location / name).names() for name in names)
-    assert len(large) > 1 and all(part.startswith("part-") for part in large + small)
+    if can_concat:
+        files = {file.name: file.read_text() for file in Path(drop.location.path).iterdir()}
+        assert files == {name: "".join(f"{text}\n" for _, run, text in lines if run == name) for name in names}
+        assert min(joined) == 1 and max(joined) > 8
+    else:
+        large, small = ((drop.location / name).names() for name in names)
+        assert len(large) > 1 and all(part.startswith("part-") for part in large + small)
+    assert not any(left.is_file() for left in Path(drop.outbox.path).rglob("*"))
 
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     assert tuples(with_line_numbers(scratch.materialize(drop.read(names)))) == sorted(lines)
