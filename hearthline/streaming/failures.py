@@ -1,30 +1,33 @@
 """Keeping the links that still need a retry as fetched pages stream in.
 
 What must be remembered of every link, its last success, lives in Spark's state store, and a batch touches
-only that of its own links. The quarantine holds nothing but open failures. They are rows of their own
-rather than a list in a link's state, since one dead link may have a third of all fetches.
+only that of its own links. The quarantine sums up open failures per link, so a dead link with a third of all
+fetches weighs no more there than another. Their times go to a log that is partitioned by day. It is read
+only when a late success falls between a link's open failures, and only from the day of that success on.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.functions.dates import utc_date
 from hearthline.functions.markup import resolved_parts, with_page_parts
-from hearthline.operators.keys import salted_lookup
+from hearthline.operators.keys import absent_from, lookup, salted_lookup
 from hearthline.plans.pages import clean_title, failed_to_load
-from hearthline.schemas import TEXT, TIME, struct
+from hearthline.schemas import DATE, LONG, TEXT, TIME, struct
 from hearthline.sources.location import Location
 from hearthline.sources.scratch import materialize
 from hearthline.sources.tables import Table
 from hearthline.streaming.job import Handover, StreamJob
 
-QUARANTINE = struct(url=TEXT, fetched_at=TIME, last_success=TIME)
+QUARANTINE = struct(url=TEXT, n_open=LONG, first_failed=TIME, last_failed=TIME, last_success=TIME)
+FAILURE_TIMES = struct(url=TEXT, fetched_at=TIME, failed_on=DATE)
 
 
 def open_failures(pages: DataFrame, folder: Location) -> StreamJob:
     """Quarantine failed fetches until their link has a success at the same time or later.
 
-    A success that arrives late may clear only some of a link's failures, so the quarantine has a row
-    for each failed fetch. A batch appends to it, and rewrites it only if a link in it has a newer success.
+    A batch appends one row for each link that has new open failures. Only if a quarantined link has a newer
+    success is the quarantine rewritten, with one row per link and without those that recovered.
     """
     parsed = with_page_parts(pages, title_only=True).withColumn("parts", resolved_parts(title_only=True))
     titled = parsed.withColumn("title", clean_title(F.col("parts.title")))
@@ -42,28 +45,42 @@ def open_failures(pages: DataFrame, folder: Location) -> StreamJob:
 
 def _keeper(outcomes: DataFrame, folder: Location) -> StreamJob:
     quarantine = Table(folder / "quarantine", QUARANTINE)
+    times = Table(folder / "failures", FAILURE_TIMES, sorted_by="fetched_at", dated_by="failed_on")
 
     def handle(batch: DataFrame, tag: str) -> None:
         rows = materialize(batch, folder.spark)
         successes = rows.where("latest IS NOT NULL").select("url", "latest")
-        failed = rows.where("failed").selectExpr("url", "fetched_at", "NULL::timestamp AS last_success")
-        sides = failed, quarantine.read()
-        new, held = (salted_lookup(side, successes, ["url"], "fetched_at", "left") for side in sides)
-        if held.where("latest IS NOT NULL AND NOT latest <=> last_success").isEmpty():
-            quarantine.append(_still_open(new), tag)
-        else:
-            quarantine.replace(_still_open(held.union(new)), tag)
-
-    def per_link() -> DataFrame:
-        figures = ["count(*) AS n_open", "min(fetched_at) AS first_failed", "max(fetched_at) AS last_failed"]
-        return quarantine.read().groupBy("url").agg(*map(F.expr, [*figures, "max(last_success) AS last_success"]))
+        opened = materialize(_uncleared(rows.where("failed"), successes, "left"))
+        times.log(opened.select("url", "first_failed", utc_date("first_failed")).toDF(*FAILURE_TIMES.names), tag)
+
+        held = lookup(quarantine.read(), successes, ["url"])
+        divided = F.expr("first_failed <= latest AND latest < last_failed")
+        touched = held.where("latest IS NOT NULL AND NOT latest <=> last_success")
+        n_touched, recount_from = touched.agg(F.count("*"), F.min(F.when(divided, utc_date("latest")))).first()
+        if not n_touched:
+            quarantine.append(_per_link(opened), tag)
+            return
+
+        current = held.withColumn("last_success", F.coalesce("latest", "last_success")).drop("latest")
+        spans = current.where("last_success IS NULL OR last_success < first_failed").unionByName(opened)
+        if recount_from:
+            links = held.where(divided).select("url", "latest").distinct()
+            recounted = _uncleared(times.read().where(F.col("failed_on") >= recount_from), links, "inner")
+            spans = absent_from(spans, links, ["url"]).unionByName(recounted)
+        quarantine.replace(_per_link(spans), tag)
 
     last_successes = outcomes.groupBy("url").agg(F.expr("max(IF(failed, NULL, fetched_at)) AS latest"))
     both = outcomes.where("failed").unionByName(last_successes, allowMissingColumns=True)
-    return StreamJob(both, folder, handle, per_link, "update")
+    return StreamJob(both, folder, handle, lambda: _per_link(quarantine.read()), "update")
 
 
-def _still_open(failures: DataFrame) -> DataFrame:
-    """The failures that their link's ``latest`` success, or the last one known before, does not clear."""
-    current = failures.selectExpr("url", "fetched_at", "coalesce(latest, last_success) AS last_success")
-    return current.where("last_success IS NULL OR last_success < fetched_at")
+def _uncleared(failures: DataFrame, successes: DataFrame, how: str) -> DataFrame:
+    """A row of the quarantine for each failure that its link's ``latest`` success does not clear."""
+    joined = salted_lookup(failures.select("url", "fetched_at"), successes, ["url"], "fetched_at", how)
+    still_open = joined.where("latest IS NULL OR latest < fetched_at")
+    return still_open.selectExpr("url", "1L", "fetched_at", "fetched_at", "latest").toDF(*QUARANTINE.names)
+
+
+def _per_link(spans: DataFrame) -> DataFrame:
+    figures = [F.sum("n_open"), F.min("first_failed"), F.max("last_failed"), F.max("last_success")]
+    return spans.groupBy("url").agg(*figures).toDF(*QUARANTINE.names)

@@ -2,6 +2,8 @@
 
 import os
 from dataclasses import replace
+from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -181,7 +183,7 @@ def test_the_quarantine_is_rewritten_only_when_a_link_in_it_recovers(folder):
         query.awaitTermination()
     quarantine = Table(folder / "job" / "keeper" / "quarantine", failures.QUARANTINE)
     written = [(commit.kind, quarantine.read([commit]).count()) for commit in quarantine.tagged("batch-*")]
-    assert written[::-1] == [("append", 5), ("append", 1), ("full", 5)]
+    assert written[::-1] == [("append", 5), ("append", 1), ("full", 4)]
     assert tuples(job.result(), "n_open") == [(1,), (1,), (1,), (2,)]
     assert (state_of(folder / "job" / "keeper").count(), query.lastProgress.numInputRows) == (6, 2)
 
@@ -193,11 +195,52 @@ def test_a_dead_link_with_a_third_of_the_fetches_is_spread_over_tasks(spark, fol
     fetches.write.mode("append").parquet(inbox.path)
     job = failures.open_failures(inbox.stream, folder / "job")
     job.catch_up()
-    dead = Table(folder / "job" / "keeper" / "quarantine", failures.QUARANTINE).read().where("url = '0'")
-    assert max(n for _, n in dead.groupBy("_metadata.file_name").count().collect()) < 3000
+    logged = Table(folder / "job" / "keeper" / "failures", failures.FAILURE_TIMES).read().where("url = '0'")
+    assert max(n for _, n in logged.groupBy("_metadata.file_name").count().collect()) < 3000
+    quarantine = Table(folder / "job" / "keeper" / "quarantine", failures.QUARANTINE).read()
+    assert tuples(quarantine.where("url = '0'"), "n_open") == [(10_000,)]
     assert tuples(job.result().where("url = '0'"), "n_open") == [(10_000,)]
 
 
+def test_recoveries_read_no_logged_failure_from_before_a_late_success(folder):
+    inbox = Inbox(folder, "listing_pages")
+    job = failures.open_failures(inbox.stream, folder / "job")
+    inbox.add(*(fetch(f"2020-09-0{day}", link, "") for day in (1, 2, 4, 5) for link in range(3)))
+    job.catch_up()
+    # The first days' files are deliberately corrupted, so opening one would fail the batch.
+    early = list(Path(folder.path).glob("job/keeper/failures/*/failed_on=2020-09-0[12]/*.parquet"))
+    for file in early:
+        file.write_text("no longer Parquet")
+
+    inbox.add(fetch("2020-09-06", 0, page()), fetch("2020-09-04", 1, page()), fetch("2020-09-07", 1, ""))
+    job.catch_up()
+    assert early and tuples(job.result(), "n_open", "first_failed") == [(2, utc("2020-09-05")), (4, utc("2020-09-01"))]
+
+
+def test_open_failures_are_those_of_all_fetches_so_far_in_any_order(folder, stopped_at):
+    def by_hand(fetches: list[dict]) -> list[tuple]:
+        rows = []
+        for url in sorted({one["url"] for one in fetches}):
+            own = [one for one in fetches if one["url"] == url]
+            success = max((one["fetched_at"] for one in own if one["html"]), default=None)
+            if later := [one["fetched_at"] for one in own if not success or one["fetched_at"] > success]:
+                rows.append((url, len(later), min(later), max(later), success))
+        return rows
+
+    random, inbox, arrived = Random(4), Inbox(folder, "listing_pages"), []
+    job = failures.open_failures(inbox.stream, folder / "job")
+    for stop in [None, "keeper/failures", "keeper/quarantine"]:
+        pages = random.choices(["", page()], [5, 1], k=150)
+        batch = [fetch(f"2020-09-0{random.randint(1, 9)}", random.randrange(40), html) for html in pages]
+        inbox.add(*batch)
+        arrived += batch
+        if stop:
+            with stopped_at(stop):
+                job.catch_up()
+        job.catch_up()
+        assert tuples(job.result()) == by_hand(arrived)
+
+
 def test_a_backlog_is_drained_in_whole_runs_and_archived_only_once_stored(spark, workspace, stopped_at):
     drop_folder, names = workspace.drop_folder, [f"listings_20200904{run}.csv" for run in (0, 1, 10, 2)]
     crawl = [(n, names[1], line(time=f"2020-09-04 13:00:{n:02}")) for n in range(40)]
