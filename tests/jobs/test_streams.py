@@ -9,6 +9,7 @@ import pytest
 
 from hearthline.plans.formula_models import train
 from hearthline.schemas import LONG, SCRAPE_LINES, struct
+from hearthline.sources.location import Location
 from hearthline.sources.snapshot import TABLES
 from hearthline.sources.tables import Table
 from hearthline.streaming import alerts, closing, failures, readings, scoring
@@ -241,7 +242,9 @@ def test_open_failures_are_those_of_all_fetches_so_far_in_any_order(folder, stop
         assert tuples(job.result()) == by_hand(arrived)
 
 
-def test_a_backlog_is_drained_in_whole_runs_and_archived_only_once_stored(spark, workspace, stopped_at):
+def test_a_backlog_is_drained_in_whole_runs_and_archived_only_once_stored(spark, workspace, stopped_at, monkeypatch):
+    # The crawl stays a folder of parts, which a bound on files per batch could split.
+    monkeypatch.setattr(Location, "can_concat", lambda _: False)
     drop_folder, names = workspace.drop_folder, [f"listings_20200904{run}.csv" for run in (0, 1, 10, 2)]
     crawl = [(n, names[1], line(time=f"2020-09-04 13:00:{n:02}")) for n in range(40)]
     drop_folder.deliver(frame(spark, SCRAPE_LINES, crawl))
