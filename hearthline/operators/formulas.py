@@ -43,7 +43,7 @@ class Formula:
         if len(sides) != 2:
             raise self._error("it needs exactly one '~'")
         left, right = map(self._tree, sides)
-        expanded = sorted(map(sorted, self._expand(right) | {frozenset()}))
+        expanded = sorted(map(sorted, _without_implied(self._expand(right) | {frozenset()})))
         self._inputs = dict(self.columns)
         self.target = self._number(left, arithmetic=False)
         self.terms, self._products = [], {}
@@ -144,3 +144,12 @@ def column_kinds(rows: DataFrame) -> dict[str, str]:
     """The columns that a formula can use, each as a number or a category."""
     usable = (field for field in rows.schema if isinstance(field.dataType, NumericType | StringType | BooleanType))
     return {field.name: NUMBER if isinstance(field.dataType, NumericType) else CATEGORY for field in usable}
+
+
+def _without_implied(terms: set[Factors]) -> set[Factors]:
+    """Leave out each term that another only divides by further categories, as ``a:b`` does ``a``. No fit changes."""
+
+    def divides(finer: Factors, term: Factors) -> bool:
+        return term < finer and all(kind == CATEGORY for kind, _ in finer - term)
+
+    return {term for term in terms if not any(divides(finer, term) for finer in terms)}

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.embedding import fit_map, place_on_map
+from hearthline.operators.formulas import Formula, FormulaModel, column_kinds
 from hearthline.operators.keys import first_per_key, lookup
 from hearthline.operators.medoids import Population
 from hearthline.operators.ordering import number_rows
-from hearthline.operators.regression import LinearModel, Term, fit_least_squares
 from hearthline.plans import market
 from hearthline.plans.valuation import with_value_scores
 from hearthline.schemas import DOUBLE, FLAG, INT, LONG, TEXT, struct
@@ -51,14 +51,8 @@ FEATURES = {
 }
 
 MODELS = {
-    "complex": [
-        Term(by=("area", "style_bin")),
-        Term("sqft_dummy", by=("area",)),
-        Term("bathrooms"),
-        Term("parcel_size"),
-        Term("height", by=("is_condo",)),
-    ],
-    "simple": [Term(), Term("sqft_tla", by=("area",))],
+    "complex": "price ~ area * (sqft_dummy + style_bin) + bathrooms + is_condo:(log2(storey + 1) + parcel_size)",
+    "simple": "price ~ area:sqft_tla",
 }
 
 # What homes are compared by when they are clustered, besides parcel size, age and agent.
@@ -103,22 +97,17 @@ def sales(features: DataFrame) -> DataFrame:
     return features.where(F.col("status") == SOLD)
 
 
-def _with_height(features: DataFrame) -> DataFrame:
-    return features.withColumn("height", F.expr("log2(storey + 1)"))
-
-
-def train(model_name: str, features: DataFrame) -> LinearModel:
+def train(model_name: str, features: DataFrame) -> FormulaModel:
     """Fit the 'complex' or the 'simple' model on the given rows."""
-    return fit_least_squares(_with_height(features), "price", MODELS[model_name])
+    return Formula(MODELS[model_name], column_kinds(features)).fit(features)
 
 
 def with_predictions(rows: DataFrame, training: DataFrame) -> DataFrame:
     """Train both models, and add their predictions to ``rows`` as ``complex_pred`` and ``simple_pred``."""
     models = side_by_side(rows.sparkSession, *(partial(train, name, training) for name in MODELS))
-    scored = _with_height(rows)
     for name, model in zip(MODELS, models, strict=True):
-        scored = model.score(scored, f"{name}_pred")
-    return scored.drop("height")
+        rows = model.predict(rows, f"{name}_pred")
+    return rows
 
 
 def price_offers(features: DataFrame) -> DataFrame:
@@ -128,13 +117,17 @@ def price_offers(features: DataFrame) -> DataFrame:
     return with_value_scores(narrow, "complex_pred")
 
 
+def _quality(model: FormulaModel) -> tuple:
+    return model.fit.n, model.fit.rank, model.fit.rmse, model.fit.aic
+
+
 def model_quality(features: DataFrame) -> DataFrame:
     """The fit and AIC of both models, trained on sales and on everything."""
     spark = features.sparkSession
     training_sets = {"sold": sales(features), "everything": features}
     trials = list(product(MODELS, training_sets))
     models = side_by_side(spark, *(partial(train, name, training_sets[rows]) for name, rows in trials))
-    figures = [(*trial, fit.n, fit.rank, fit.rmse, fit.aic) for trial, fit in zip(trials, models, strict=True)]
+    figures = [(*trial, *_quality(model)) for trial, model in zip(trials, models, strict=True)]
     return literal_rows(spark, figures, QUALITY_REPORT)
 
 
@@ -146,9 +139,11 @@ def tune_area_weight(updates: DataFrame, properties: DataFrame, percents: Sequen
     spark = updates.sparkSession
     sold = sales(model_features(updates, properties, {"sqft_mla": "sqft_mla"}))
     blends = (sold.withColumn("sqft_dummy", F.expr(BLENDED_AREA.format(percent / 100))) for percent in percents)
-    fits = dict(zip(percents, side_by_side(spark, *(partial(train, "complex", rows) for rows in blends)), strict=True))
-    _, best = min(((fit.rmse, percent) for percent, fit in fits.items() if fit.rmse is not None), default=(0, None))
-    figures = [(percent, fit.n, fit.rank, fit.rmse, fit.aic, percent == best) for percent, fit in fits.items()]
+    models = side_by_side(spark, *(partial(train, "complex", rows) for rows in blends))
+    trials = dict(zip(percents, models, strict=True)).items()
+    errors = ((model.fit.rmse, percent) for percent, model in trials if model.fit.rmse is not None)
+    _, best = min(errors, default=(0, None))
+    figures = [(percent, *_quality(model), percent == best) for percent, model in trials]
     return literal_rows(spark, figures, TUNING_REPORT)
 
 

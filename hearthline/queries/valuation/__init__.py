@@ -12,7 +12,7 @@ from hearthline.plans.formula_models import MLA_WEIGHT
 from hearthline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
 PRICE_FORMULAS = {
-    "complex": "price ~ area * (sqft_dummy + style_bin) + bathrooms + is_condo:(log2(storey + 1) + parcel_size)",
+    "complex": formula_models.MODELS["complex"],
     "assessed": "log2(price) ~ area + style_bin:assessment_k + sqft_dummy * building_age + condo_fee + agent_key",
 }
 

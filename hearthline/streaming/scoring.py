@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.regression import LinearModel
+from hearthline.operators.formulas import FormulaModel
 from hearthline.plans import market
 from hearthline.plans.formula_models import PRICE_LIMIT
 from hearthline.schemas import DOUBLE, LONG, TEXT, struct
@@ -16,17 +16,17 @@ from hearthline.vocabulary import FOR_SALE
 SCORED_READINGS = struct(row_no=LONG, prop_id=LONG, area=TEXT, price=DOUBLE, pred_price=DOUBLE)
 
 
-def save_model(model: LinearModel, location: Location) -> None:
+def save_model(model: FormulaModel, location: Location) -> None:
     """Save a model as the newest in a folder of models."""
     CommitFolder(location).commit(FULL, model.save)
 
 
-def load_model(location: Location) -> LinearModel:
+def load_model(location: Location) -> FormulaModel:
     """The newest model in a folder of models."""
     newest = CommitFolder(location).latest()
     if newest is None:
         raise FileNotFoundError(f"no model has been saved in {location}")
-    return LinearModel.load(newest.location)
+    return FormulaModel.load(newest.location)
 
 
 def price_scoring(readings: DataFrame, folder: Location, properties: DataFrame, saved_model: Location) -> StreamJob:
@@ -34,7 +34,7 @@ def price_scoring(readings: DataFrame, folder: Location, properties: DataFrame,
 
     The model's inputs are attributes of the listing, so each listing is priced once, at the start.
     """
-    priced = load_model(saved_model).score(market.homes(market.metro_listings(properties)), "pred_price")
+    priced = load_model(saved_model).predict(market.homes(market.metro_listings(properties)), "pred_price")
     listings = materialize(priced.select("prop_id", "area", "pred_price"))
     output = Table(folder / "scores", SCORED_READINGS)
 

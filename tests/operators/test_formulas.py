@@ -26,12 +26,18 @@ def expanded(text: str) -> tuple:
         ("y ~ (x + z):(class + flag)", "y ~ x:class + x:flag + z:class + z:flag"),
         ("y ~ x * z:class", "y ~ x + z:class + x:z:class"),
         ("y ~ x:x + x", "y~x"),
+        ("y ~ class * flag * x", "y ~ class:flag + class:flag:x"),
     ],
 )
 def test_formulas_that_mean_the_same(short, long):
     assert expanded(short) == expanded(long) != expanded("y ~ z")
 
 
+def test_only_further_categories_make_a_term_needless():
+    counts = {"y ~ class * flag": 1, "y ~ x * class": 2, "y ~ x:class": 2, "y ~ x * z": 4, "y ~ x * z:class": 4}
+    assert {text: len(Formula(text, KINDS).terms) for text in counts} == counts
+
+
 @pytest.mark.parametrize(
     "text",
     "y|y ~|~ x|y ~ x ~ z|y ~ x +|y ~ + x|y ~ (x|y ~ ()|y ~ x z|y ~ x ** z|y ~ x - 1|y ~ 2|y ~ X|y ~ sqrt(x)|y + z ~ x"
