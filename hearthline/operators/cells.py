@@ -18,12 +18,12 @@ from hearthline.operators.arrays import distances, hilbert_positions, kth_smalle
 from hearthline.session import task_count
 from hearthline.sources.scratch import materialize
 
-LEAF_SITES = 128
+LEAF_SITES = 64
 
 # First brackets come from about this many cells. Targets are dealt to a few tasks, and share searches in patches.
 COARSE_CELLS = 8192
 MAX_BANDS = 64
-PATCH_TARGETS = 64
+PATCH_TARGETS = 32
 
 # A narrowing pass cuts each open bracket into this many bins.
 BINS = 32
