@@ -68,7 +68,7 @@ def close_days(readings: DataFrame, folder: Location, delay: timedelta = DELAY)
             lambda: handover.put(_candidates_and_tallies(judged.where("NOT is_late")), tag),
         )
         # The closer takes each batch by itself, so the first arrival of an id is the one that it keeps.
-        closer.catch_up()
+        handover.pass_to(closer)
         # This comes last: a repeated batch must be judged against what came before it, not against itself.
         newest.replace(judged.select("micros").union(so_far).selectExpr("max(micros) AS micros"), tag)
 

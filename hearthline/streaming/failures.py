@@ -38,7 +38,7 @@ def open_failures(pages: DataFrame, folder: Location) -> StreamJob:
 
     def handle(batch: DataFrame, tag: str) -> None:
         handover.put(batch, tag)
-        keeper.catch_up()
+        handover.pass_to(keeper)
 
     return StreamJob(outcomes, folder, handle, keeper.result)
 

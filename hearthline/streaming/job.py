@@ -49,20 +49,32 @@ class StreamJob:
 
 
 class Handover:
-    """A folder through which the batches of one stream become the input of another."""
+    """A folder through which the batches of one stream become the input of another.
+
+    Spark lists a watched folder whole for every batch. Those that have been read therefore move to
+    the ``archive`` beside it, and a batch costs no more after years than on the first day.
+    """
 
     def __init__(self, folder: Location, schema: StructType):
         self.folder = folder.make_folder()
+        self.archive = Location(folder.spark, f"{folder}-archive").make_folder()
         self.stream = folder.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
 
     def put(self, rows: DataFrame, tag: str) -> None:
         """Make a batch's rows appear all at once, and only once."""
-        if not (self.folder / tag).exists():
+        if not (self.folder / tag).exists() and not (self.archive / tag).exists():
             # Spark passes over names that start with an underscore.
             hidden = self.folder / f"_{uuid4().hex}"
             rows.write.parquet(hidden.path)
             hidden.move_to(self.folder / tag)
 
+    def pass_to(self, reader: StreamJob) -> None:
+        """Have the job on ``stream`` process all that was put, and archive that once its checkpoint covers it."""
+        waiting = [name for name in self.folder.names() if not name.startswith("_")]
+        reader.catch_up()
+        for name in waiting:
+            (self.folder / name).move_to(self.archive / name)
+
 
 def append_output(table: Table, batch: DataFrame, tag: str) -> None:
     """Append a stateful stream's batch once. A repeated one is still computed, as that is when Spark saves state."""

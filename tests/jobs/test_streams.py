@@ -14,7 +14,7 @@ from hearthline.sources.snapshot import TABLES
 from hearthline.sources.tables import Table
 from hearthline.streaming import alerts, closing, failures, readings, scoring
 from hearthline.streaming.ingest import drain_drop_folder, scrape_ingest
-from hearthline.streaming.job import ChangeLog, StreamJob
+from hearthline.streaming.job import ChangeLog, Handover, StreamJob
 from tests.builders import frame, line, page, table
 from tests.helpers import tuples, utc
 from tests.jobs.test_batch_jobs import UNIT, drop_files, fetch
@@ -292,3 +292,22 @@ def test_a_log_of_changes_is_compacted_now_and_then(spark, folder, monkeypatch):
         log.append(frame(spark, schema, [(None, step), (step // 2, step)]), f"batch-{step}")
     assert tuples(log.current()) == [(0, 1), (1, 3), (2, 4), (None, 4)]
     assert len(log.table.live()) == 2
+
+
+def test_handed_over_batches_leave_the_watched_folder_and_count_once_across_stops(spark, folder, stopped_at):
+    schema = struct(k=LONG)
+    handover, output = Handover(folder / "handover", schema), Table(folder / "output", schema)
+    reader = StreamJob(handover.stream, folder / "reader", output.append, output.read)
+
+    def hand_over(number: int) -> None:
+        handover.put(frame(spark, schema, [(number,)]), f"batch-{number}")
+        handover.pass_to(reader)
+
+    for number, step in enumerate(["output/", "handover-archive/"]):
+        with stopped_at(step):
+            hand_over(number)
+        assert handover.folder.names() == [f"batch-{number}"]
+        for _ in range(2):
+            hand_over(number)
+            assert handover.folder.names() == []
+    assert tuples(reader.result()) == [(0,), (1,)] and handover.archive.names() == ["batch-0", "batch-1"]
