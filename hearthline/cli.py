@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     migration.add_argument("postal_csv")
     migration.add_argument("--minimum-rows", type=int, default=migrate.MINIMUM_ROWS)
     migration.add_argument("--null-marker", default=UNUSED_NULL_MARKER, help="a text that stands for null, such as NA")
-    migration.add_argument("--single-line", action="store_true", help="no cell has a line break, so tasks share a file")
+    migration.add_argument("--single-line", action="store_true", help="no cell has a line break, which saves a pass")
 
     rebuilding = command("rebuild", "recover a lost store in a new workspace from its raw sources", _rebuild)
     rebuilding.add_argument("snapshot", help="a folder with the flat file, postal codes, scrape lines and gazetteer")

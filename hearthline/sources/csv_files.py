@@ -3,9 +3,11 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.schemas import TEXT, require_columns, struct
+from hearthline.sources.csv_records import read_records
 
 DIALECT = {
     "header": True,
@@ -18,6 +20,9 @@ DIALECT = {
 # Empty cells are null anyway. Naming a null marker that no file holds keeps "" an empty text.
 UNUSED_NULL_MARKER = "\x00null"
 
+# A file of up to this size is no more than one task's usual share.
+WHOLE_FILE_BYTES = 128 * 2**20
+
 
 def snake_case(header: str) -> str:
     """'FSA-Province', 'Place Name' and 'PostalCode' become fsa_province, place_name and postal_code."""
@@ -26,20 +31,34 @@ def snake_case(header: str) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, null_marker: str = UNUSED_NULL_MARKER, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    null_marker: str = UNUSED_NULL_MARKER,
+    multi_line: bool = True,
+    split_above: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read the declared columns, found by their headers in snake case. A cell of the wrong type is an error.
 
-    A file whose cells may hold line breaks is read by one task. Turn ``multi_line`` off to declare that
-    none does, and many tasks share a large file.
+    Spark gives a file whose cells may hold line breaks to one task. If one has over ``split_above`` bytes,
+    many tasks find the records first; see ``read_records``. Turn ``multi_line`` off to declare that no cell
+    has a line break, which saves that step.
     """
     options = {**DIALECT, "multiLine": multi_line, "nullValue": null_marker, "mode": "FAILFAST"}
     headers = [snake_case(header) for header in spark.read.options(**options).csv(path).columns]
     require_columns(path, headers, schema.names)
     in_file = struct(**{name: schema[name].dataType if name in schema.names else TEXT for name in headers})
+    if multi_line and _has_file_above(spark, path, split_above):
+        cells = F.from_csv("record", F.lit(in_file.toDDL()), options).alias("cells")
+        return read_records(spark, path).select(cells).select("cells.*").selectExpr(*schema.names)
     return spark.read.options(**options).schema(in_file).csv(path).selectExpr(*schema.names)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files. Files with line breaks in cells cannot be split, so each task writes its own."""
+    """Write a new folder of CSV files, one for each task."""
     rows.write.options(**DIALECT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path)
+
+
+def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    """Only the files' lengths are read."""
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
