@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.jobs.report import build_report
 from hearthline.jobs.restore import STORE_TABLES, working_copy
-from hearthline.plans import flow, heat_map, identity, market, prices, sales
+from hearthline.plans import flow, heat_map, identity, market, prices, sales, time_on_market
 from hearthline.sources.scratch import materialize
 from hearthline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
@@ -87,6 +87,20 @@ def days_to_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.days_to_sale(_events(spark, data_dir), first_only=True)
 
 
+def time_on_market_curves(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The shares of listings that are sold, delisted and still open after each day on the market, per location bin."""
+    spells = time_on_market.listing_spells(*Snapshot(spark, data_dir).updates_and_properties(), as_of)
+    return time_on_market.sale_curves(spells)
+
+
+def open_listing_sale_chances(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, horizon: int = time_on_market.HORIZON_DAYS
+) -> DataFrame:
+    """Each open listing's chance to sell within the next days, from what became of others of its age and bin."""
+    spells = time_on_market.listing_spells(*Snapshot(spark, data_dir).updates_and_properties(), as_of)
+    return time_on_market.sale_chances(materialize(spells), horizon)
+
+
 def days_to_sale_weekly_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly box-plot figures of the days to sale, on a logarithmic scale."""
     return sales.weekly_box(days_to_sale(spark, data_dir))
