@@ -22,7 +22,7 @@ def extract_pages(workspace: Workspace, pages: DataFrame, run: str, tag: str | N
     """Deliver the pages' records as one scrape file per run, log the failed links, and return the records.
 
     ``run`` labels the log rows. Pages that the fetch log has are left out, and a link that it has for
-    the same scrape run is skipped. Only the pages' own days of that log are read. It is written last, so a
+    the same scrape run is skipped. Only the pages' own days of that log are read. It is committed last, so a
     stopped extraction is simply repeated.
     """
     read_before = None
@@ -38,12 +38,13 @@ def extract_pages(workspace: Workspace, pages: DataFrame, run: str, tag: str | N
     day = utc_date("fetched_at")
     labelled = records.withColumns({"run": F.lit(run), "failed_on": day, "fetched_on": day})
     failures = labelled.where(F.col("outcome") == plans.FAILED).select(*FAILURE_LOG.names)
-    side_by_side(
+    log_entry, *_ = side_by_side(
         workspace.spark,
+        lambda: workspace.fetches.draft(labelled.select(*FETCH_LOG.names), tag),
         lambda: workspace.drop_folder.deliver(plans.record_lines(records)),
         lambda: workspace.open_failures.append(absent_from(failures, workspace.open_failures.read(), ["fetch_id"])),
     )
-    workspace.fetches.log(labelled.select(*FETCH_LOG.names), tag)
+    log_entry.publish()
     return records
 
 

@@ -164,6 +164,10 @@ class Table(CommitFolder):
         """Like ``append``, without listing the written files to return their rows."""
         self._write(APPEND, rows, tag)
 
+    def draft(self, rows: DataFrame, tag: str | None = None) -> Draft:
+        """Write rows that are appended only once the draft is published."""
+        return self._draft(APPEND, rows, self.schema, tag)
+
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
         return self.read(self._write(FULL, rows, tag))

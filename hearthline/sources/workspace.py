@@ -65,11 +65,11 @@ class StoreTable(Table):
             self._file_schemas[base.number] = self.spark.read.parquet(base.data_path()).schema
         return self._file_schemas[base.number]
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame, tag: str | None = None) -> Draft:
         """Write rows for appending, numbered after all stored ones. Its figures count each required column's values."""
         numbered = self._completed(rows).withColumn("row_no", self.fresh_row_no())
         filled = (F.count(name).alias(name) for name in self.required)
-        return self._draft(APPEND, numbered, self.schema, None, F.max("row_no").alias("last_row_no"), *filled)
+        return self._draft(APPEND, numbered, self.schema, tag, F.max("row_no").alias("last_row_no"), *filled)
 
     def insert(self, rows: DataFrame) -> DataFrame:
         """Append rows with the declared columns, and return them as stored."""
