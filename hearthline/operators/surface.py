@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.arrays import hilbert_positions, matrix, pieces
 from hearthline.operators.cells import COARSE_CELLS, Cell, along_curve, farthest_in_box, kth_distances, nearest_in_box
-from hearthline.operators.trimming import extent_of, trimmed_deviations
+from hearthline.operators.trimming import trimmed_deviations, written_with_extent
 from hearthline.session import side_by_side
-from hearthline.sources.scratch import materialize
 
 # The share of rows at each end that is ignored when the spread of an axis is measured.
 TRIMMED_SHARE = 0.1
@@ -64,12 +63,11 @@ def smooth_surface(
     times = F.col(count) if count else F.lit(1)
     loads = [F.sum(times).alias("n"), F.sum(times * F.col(value).cast("double")).alias("total")]
     usable = rows.dropna(subset=[*axes, value]).where(times > 0)
-    sites, at = side_by_side(
+    (sites, extent), at = side_by_side(
         spark,
-        lambda: materialize(usable.groupBy(*place).agg(*loads)),
+        lambda: written_with_extent(usable.groupBy(*place).agg(*loads), ["x", "y"]),
         lambda: np.unique(matrix(targets.select(*place).toArrow(), ["x", "y"]), axis=0),
     )
-    extent = extent_of(sites, ["x", "y"])
     low, high = extent.low, extent.high
     at, nearest = at[((at >= low) & (at <= high)).all(axis=1)], math.floor(round(extent.n_rows * span, 6))
     if nearest < 1 or not len(at):
@@ -84,7 +82,7 @@ def smooth_surface(
 
     shared = spark.sparkContext.broadcast((at, scale, radii))
     parts = scaled.mapInArrow(partial(_sum_equations, shared), ", ".join(f"{n} double" for n in ["x", "y", *SUMS]))
-    equations = parts.groupBy("x", "y").agg(*(F.sum(name).alias(name) for name in SUMS))
+    equations = parts.groupBy("x", "y").sum(*SUMS).toDF("x", "y", *SUMS)
     fits = equations.mapInArrow(_solve_equations, "x double, y double, fitted double").toDF(*axes, "fitted")
     return targets.join(fits, list(axes), "left").select(*targets.columns, "fitted")
 

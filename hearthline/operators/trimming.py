@@ -11,9 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hearthline.sources.scratch import materialize
+
 SLICES = 16_384
 
 
@@ -28,12 +30,17 @@ class Extent(NamedTuple):
     high: np.ndarray
 
 
-def extent_of(counted: DataFrame, columns: Sequence[str]) -> Extent:
-    """Measure columns of finite doubles in rows that each count ``n`` times. Without rows the values are NaN."""
+def written_with_extent(counted: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Extent]:
+    """Write down rows that each count ``n`` times, and measure columns of finite doubles in the same pass.
+
+    Without rows the values are NaN.
+    """
     marks = ("min(`{}`)", "percentile_approx(`{}`, 0.5, 99)", "max(`{}`)")
-    measures = [mark.format(column) for mark in marks for column in columns]
-    n_entries, n_rows, *values = counted.selectExpr("count(*)", "zeroifnull(sum(n))", *measures).first()
-    return Extent(columns, n_entries, n_rows, *np.array(values, float).reshape(len(marks), -1))
+    measures = ["count(*)", "zeroifnull(sum(n))", *(mark.format(column) for mark in marks for column in columns)]
+    observation = Observation()
+    written = materialize(counted.observe(observation, *(F.expr(measure).alias(measure) for measure in measures)))
+    n_entries, n_rows, *values = map(observation.get.get, measures)
+    return written, Extent(columns, n_entries, n_rows, *np.array(values, float).reshape(len(marks), -1))
 
 
 def trimmed_deviations(counted: DataFrame, extent: Extent, share: float, slices: int = SLICES) -> list[float]:

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from hearthline.operators import trimming
-from hearthline.operators.trimming import extent_of, trimmed_deviations
+from hearthline.operators.trimming import trimmed_deviations, written_with_extent
 from tests.builders import frame, from_pandas
 
 
@@ -29,7 +29,7 @@ def test_deviations_equal_those_of_the_sorted_values(spark, monkeypatch, slices)
     counted = from_pandas(spark, pd.DataFrame(columns | {"n": n}))
     cut = math.ceil(n.sum() / 10)
     exact = [np.sort(np.repeat(values, n))[cut:-cut].std(ddof=1) for values in columns.values()]
-    found = trimmed_deviations(counted, extent_of(counted, list(columns)), 0.1, slices)
+    found = trimmed_deviations(*written_with_extent(counted, list(columns)), 0.1, slices)
     np.testing.assert_allclose(found, exact, rtol=1e-9)
 
 
@@ -45,4 +45,4 @@ def test_deviations_equal_those_of_the_sorted_values(spark, monkeypatch, slices)
 )
 def test_few_values(spark, rows, expected):
     counted = frame(spark, "value double, n bigint", rows)
-    assert trimmed_deviations(counted, extent_of(counted, ["value"]), 0.1) == [pytest.approx(expected)]
+    assert trimmed_deviations(*written_with_extent(counted, ["value"]), 0.1) == [pytest.approx(expected)]
