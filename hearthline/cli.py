@@ -15,6 +15,8 @@ from hearthline.sources.scratch import use_local_folder
 from hearthline.sources.snapshot import Snapshot
 from hearthline.sources.workspace import Workspace
 from hearthline.streaming.ingest import drain_drop_folder, scrape_ingest
+from hearthline.streaming.job import StreamJob
+from hearthline.streaming.named import STREAMS, named_stream
 
 SHOWN_ROWS = 200
 
@@ -61,6 +63,11 @@ def _parser() -> argparse.ArgumentParser:
     watching = command("watch", "load scrape files as they arrive", _watch)
     watching.add_argument("--every", help="such as '1 minute'; without it, load what is there and stop")
 
+    streaming = command("stream", "run a streaming job on the Parquet files that arrive in a folder", _stream)
+    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("inbox", help="a folder of readings, or of fetched pages for open-failures")
+    streaming.add_argument("--every", help="such as '1 minute'; without it, catch up, show the result and stop")
+
     reporting = command("report", "rebuild the report", lambda w, o: report.build_report(w, o.as_of, o.street))
     reporting.add_argument("--as-of", **as_of)
     reporting.add_argument("--street", default=WATCHED_STREET, help="the street to watch")
@@ -148,8 +155,17 @@ def _backfill(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
 
 
 def _watch(workspace: Workspace, options: argparse.Namespace) -> None:
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    scrape_ingest(workspace).start(**trigger).awaitTermination()
+    _run_stream(scrape_ingest(workspace), options.every)
+
+
+def _stream(workspace: Workspace, options: argparse.Namespace) -> DataFrame:
+    job = named_stream(workspace, options.job, options.inbox)
+    _run_stream(job, options.every)
+    return job.result()
+
+
+def _run_stream(job: StreamJob, every: str | None) -> None:
+    job.start(**({"processingTime": every} if every else {"availableNow": True})).awaitTermination()
 
 
 def _migrate(workspace: Workspace, options: argparse.Namespace) -> DataFrame:

@@ -2,18 +2,40 @@
 
 import re
 
+import pytest
+
 from hearthline import cli
+from hearthline.streaming.named import STREAMS, named_stream
 from tests.builders import LINK, page, table
 from tests.helpers import utc
 
 
-def test_a_day_in_the_life_of_a_workspace(spark, data_root, tmp_path, capsys, monkeypatch):
+@pytest.fixture
+def run(spark, tmp_path, capsys, monkeypatch):
+    """Run a command on one workspace, and return what it prints without the padding of cells."""
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
-    def run(command: str, *arguments: object) -> str:
+    def printed(command: str, *arguments: object) -> str:
         cli.main([command, str(tmp_path / "work"), *map(str, arguments)])
         return re.sub(r" *\|", "|", capsys.readouterr().out)
 
+    return printed
+
+
+def test_a_stream_resumes_where_the_last_command_left_it(spark, tmp_path, run):
+    for day, price in [(1, 100.0), (2, 90.0)]:
+        reading = {"row_no": day, "prop_id": 7, "datetime": utc(f"2020-06-0{day}"), "price": price}
+        table(spark, "listing_updates", [reading]).write.parquet(str(tmp_path / "inbox" / str(day)))
+        shown = run("stream", "price-alerts", tmp_path / "inbox")
+        assert shown.count("|90.0|100.0|") == day - 1
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_named_stream_starts_out_empty(workspace, folder, name):
+    assert named_stream(workspace, name, (folder / "inbox").make_folder().path).result().isEmpty()
+
+
+def test_a_day_in_the_life_of_a_workspace(spark, data_root, tmp_path, run):
     run("restore", data_root / "sf0.001")
     assert "|inserted|" in run("upsert")
     run("watch")
