@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.jobs import models
 from hearthline.jobs.restore import working_copy
-from hearthline.plans import formula_models, listing_tables, valuation
+from hearthline.plans import formula_models, listing_tables, price_index, valuation
 from hearthline.plans.formula_models import MLA_WEIGHT
 from hearthline.sources.snapshot import DEFAULT_AS_OF, Snapshot
 
@@ -124,6 +124,11 @@ def formula_model_quality(spark: SparkSession, data_dir: str, mla_weight: float
     return formula_models.model_quality(formula_model_features(spark, data_dir, mla_weight))
 
 
+def weekly_price_index(spark: SparkSession, data_dir: str, quality: str = price_index.QUALITY) -> DataFrame:
+    """Each week's sale prices against the first week's, split into the change at constant quality and the mix."""
+    return price_index.weekly_index(formula_model_features(spark, data_dir), quality)
+
+
 def tune_area_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detailed model's fit to sales for five weights between the main and the total living area."""
     return formula_models.tune_area_weight(*Snapshot(spark, data_dir).updates_and_properties())

@@ -242,3 +242,18 @@ def test_map_keeps_similar_homes_together(results, offers):
     on_map = np.linalg.norm(places[:, None] - places, axis=2) + np.diag(np.full(len(ids), np.inf))
     true_ranks = apart.argsort(axis=1).argsort(axis=1) / len(ids)
     assert np.take_along_axis(true_ranks, on_map.argsort(axis=1)[:, :5], 1).mean() < 0.15 + 3 / len(ids)
+
+
+def test_the_price_index_follows_the_weeks_levels_in_a_dense_fit(results):
+    rows = results.by_sql("formula_model_features").query("status == 'Sold' and price > 0 and sqft_tla > 0")
+    sold = rows[rows.datetime > utc("2020-04-06")].dropna(subset=["area", "bathrooms"])
+    week, level = sold.datetime.dt.tz_localize(None).dt.to_period("W"), np.log2(sold.price)
+    traits = [pd.get_dummies(sold[["area", "style_bin"]]), np.log2(sold.sqft_tla), sold.bathrooms]
+    fitted = np.linalg.lstsq(np.column_stack([pd.get_dummies(week), *traits]), level)[0][: week.nunique()]
+    means = level.groupby(week).mean().to_numpy()
+
+    found = results.frame("weekly_price_index").sort_values("week_start")
+    assert found.n_sales.tolist() == level.groupby(week).size().tolist() and len(found) > 1
+    np.testing.assert_allclose(found.price_index, 100 * 2 ** (fitted - fitted[0]), rtol=1e-6)
+    np.testing.assert_allclose(found.raw_index, 100 * 2 ** (means - means[0]))
+    np.testing.assert_allclose(found.price_index * found.mix_index, 100 * found.raw_index)
