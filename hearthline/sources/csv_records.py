@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.sources.scratch import materialize
@@ -60,12 +60,18 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def _settle_blocks(guessed: DataFrame) -> DataFrame:
     """Per block: the start of the record ``carried`` into it, if any, and its file's ``header`` and ``has_crlf``."""
+
+    def at_end(guess: str) -> Column:
+        # Aggregating the struct as a whole would make Spark sort all lines.
+        goes_on, start = F.max_by(f"{guess}.goes_on", "slot"), F.max(f"{guess}.start")
+        return F.struct(goes_on.alias("goes_on"), start.alias("start")).alias(guess)
+
     blocks = guessed.groupBy("file", "split", "block").agg(
-        F.max_by("if_outside", "slot").alias("if_outside"),
-        F.max_by("if_inside", "slot").alias("if_inside"),
+        at_end("if_outside"),
+        at_end("if_inside"),
         F.expr(r"min(slot) FILTER (WHERE line NOT IN ('', '\r')) AS first_text"),
-        F.expr(r"min(slot) FILTER (WHERE endswith(line, '\r')) <=> block AS has_crlf"),
-        F.expr(r"min(slot) FILTER (WHERE instr(line, '\r') BETWEEN 1 AND length(line) - 1) <=> block AS has_bare_cr"),
+        F.expr(r"bool_or(slot = block AND endswith(line, '\r')) AS has_crlf"),
+        F.expr(r"bool_or(slot = block AND instr(line, '\r') BETWEEN 1 AND length(line) - 1) AS has_bare_cr"),
     )
     of_file = Window.partitionBy("file").orderBy("split", "block")
     earlier = of_file.rowsBetween(Window.unboundedPreceding, -1)
