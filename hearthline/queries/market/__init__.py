@@ -93,7 +93,7 @@ def time_on_market_curves(spark: SparkSession, data_dir: str, as_of: datetime =
     return time_on_market.sale_curves(spells)
 
 
-def open_listing_sale_chances(
+def listing_sale_chances(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, horizon: int = time_on_market.HORIZON_DAYS
 ) -> DataFrame:
     """Each open listing's chance to sell within the next days, from what became of others of its age and bin."""

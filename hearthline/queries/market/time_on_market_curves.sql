@@ -14,7 +14,8 @@ WITH counted AS (
     WINDOW so_far AS (PARTITION BY loc_bin ORDER BY day)
 )
 SELECT * EXCLUDE (before),
-       nullif(share_open, 0) * sqrt(sum(n_ended / n_at_risk / nullif(n_at_risk - n_ended, 0)) OVER so_far) AS open_error,
+       nullif(share_open, 0)
+           * sqrt(sum(n_ended / n_at_risk / nullif(n_at_risk - n_ended, 0)) OVER so_far) AS open_error,
        sum(coalesce(before, 1) * n_sold / n_at_risk) OVER so_far AS share_sold,
        sum(coalesce(before, 1) * n_delisted / n_at_risk) OVER so_far AS share_delisted
 FROM shares
