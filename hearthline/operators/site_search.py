@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.operators.arrays import distances, hilbert_positions, kth_smallest, matrix
+from hearthline.operators.arrays import cores_and_rings, distances, hilbert_positions, kth_smallest, matrix, pieces
 from hearthline.operators.ordering import number_rows
 from hearthline.session import side_by_side, task_count
 from hearthline.sources.literal import literal_rows
@@ -28,8 +28,9 @@ from hearthline.sources.scratch import materialize
 
 XY = ["x", "y"]
 
-# Tasks work on this many neighbouring places at a time.
+# Tasks work on this many neighbouring places at a time, or on fewer if they make more pairs with their sites.
 GROUP_PLACES = 32
+GROUP_PAIRS = 250_000
 
 
 class Sites(NamedTuple):
@@ -76,7 +77,7 @@ def search_sites(
     places: DataFrame, sites: DataFrame, extent: Extent, reach: Reach, answer: Answer, schema: str, layout: Layout
 ) -> DataFrame:
     """Apply ``answer`` to all distinct ``places``, each with those of the stored ``sites`` within its reach."""
-    answers = partial(_answers, answer, reach.scale)
+    answers = partial(_answers, answer, reach)
     if not extent.count:
         return literal_rows(sites.sparkSession, [], StructType.fromDDL(schema))
 
@@ -94,18 +95,35 @@ def search_sites(
 
     chosen = by_tile(tiles).applyInArrow(lambda tile: _choose(tile, top_boxes, reach), chosen_schema)
     while True:
-        paired = by_tile(tiles).cogroup(by_tile(_open(chosen, levels.pop(), layout)))
+        boxes = _open(chosen, levels.pop(), layout)
+        paired = by_tile(tiles).cogroup(by_tile(boxes if levels else boxes.select(*XY, "n", "total", "tile")))
         if not levels:
             return paired.applyInArrow(lambda tile, near: pa.Table.from_batches(answers(tile, near)), schema)
         chosen = paired.applyInArrow(lambda tile, near: _choose(tile, near.drop_columns("tile"), reach), chosen_schema)
 
 
 def _answers(
-    answer: Answer, scale: Sequence[float], places: pa.Table | pa.RecordBatch, near: pa.Table
+    answer: Answer, reach: Reach, places: pa.Table | pa.RecordBatch, near: pa.Table
 ) -> Iterator[pa.RecordBatch]:
     if places.num_rows and near.num_rows:
         sites = Sites(matrix(near, XY), *matrix(near, ["n", "total"]).T)
-        yield pa.concat_batches([answer(group, sites) for group in _groups(places, scale)])
+        parts = (part for group in _groups(places, reach.scale) for part in _narrowed(group, sites, reach))
+        yield pa.concat_batches([answer(*part) for part in parts])
+
+
+def _narrowed(group: np.ndarray, sites: Sites, reach: Reach) -> Iterator[tuple[np.ndarray, Sites]]:
+    """Parts of a group, each with the sites that it may need: one place, or at most ``GROUP_PAIRS`` pairs.
+
+    Scattered places reach nearly all sites between them, and each half of them reaches fewer.
+    """
+    if len(group) * len(sites.n) > GROUP_PAIRS:
+        ((core, ring),) = cores_and_rings(group, sites.locations, sites.n, reach.scale, [max(reach.ks)])
+        sites = Sites(*(column[core | ring] for column in sites))
+    if len(group) == 1 or len(group) * len(sites.n) <= GROUP_PAIRS:
+        yield group, sites
+    else:
+        for half in np.array_split(group, 2):
+            yield from _narrowed(half, sites, reach)
 
 
 def _groups(places: pa.Table | pa.RecordBatch, scale: Sequence[float]) -> list[np.ndarray]:
@@ -184,8 +202,9 @@ def _choose(tile: pa.Table, offered: pa.Table, reach: Reach) -> pa.Table:
             needed[within] = True
             opened[within] |= (n[within] > most) | (magnitude[within] > most * usual_magnitude)
         doubtful = needed & ~opened & (level > 0) & (diagonal >= reach.box_angle * least_gap)
-        gap = boxes.only(doubtful).distances_from(group)[0].min(axis=0)
-        opened[doubtful] = diagonal[doubtful] >= reach.box_angle * gap
+        for some in pieces(np.flatnonzero(doubtful), len(group)):
+            gap = boxes.only(some).distances_from(group)[0].min(axis=0)
+            opened[some] = diagonal[some] >= reach.box_angle * gap
     marked = offered.append_column("opened", pa.array(opened & (level > 0)))
     return marked.append_column("tile", pa.repeat(tile["tile"][0], offered.num_rows)).filter(needed)
 
@@ -201,8 +220,15 @@ def _reached(group: np.ndarray, boxes: Boxes, n: np.ndarray, ks: Sequence[int])
     from_centre, farthest = boxes.distances_from(centre)
     radii = kth_smallest(farthest, n, ks) + slack
     near = np.flatnonzero(from_centre <= radii.max())
-    nearest = from_centre[:, near]
-    if 3 * slack > radii.min():
-        nearest, farthest = boxes.only(near).distances_from(group)
-        radii = kth_smallest(farthest, n[near], ks)
-    return from_centre[0] - slack, [near[(nearest <= radius[:, None]).any(axis=0)] for radius in radii.T]
+    scattered = 3 * slack > radii.min()
+    within = _reached_by_any(group, boxes.only(near), n[near], ks) if scattered else from_centre[:, near] <= radii.T
+    return from_centre[0] - slack, [near[mask] for mask in within]
+
+
+def _reached_by_any(group: np.ndarray, boxes: Boxes, n: np.ndarray, ks: Sequence[int]) -> np.ndarray:
+    """Per k and box, whether some place of the group may reach it."""
+    within = np.zeros((len(ks), len(n)), bool)
+    for places in pieces(group, len(n)):
+        nearest, farthest = boxes.distances_from(places)
+        within |= [(nearest <= radius[:, None]).any(axis=0) for radius in kth_smallest(farthest, n, ks).T]
+    return within

@@ -1,8 +1,11 @@
 """Neighbour searches against brute force, with the default boxes and with several levels of small ones."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from hearthline.operators.neighbours import Neighbours
@@ -63,3 +66,29 @@ def test_means_over_merged_distant_points_are_within_half_a_percent(spark, layou
         apart, values = distances_from(points, query)[others], points.value.to_numpy()[others]
         exact = [brute_force.inverse_distance_mean(apart, values, k) for k in ks]
         assert list(query.means) == pytest.approx(exact, rel=5e-3)
+
+
+def test_scattered_places_that_reach_most_points_take_little_memory(spark, monkeypatch):
+    def bounded(step):
+        def run(tile, near):
+            tracemalloc.start()
+            result = step(tile, near)
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 20e6:
+                raise MemoryError(f"a tile took {peak} bytes")
+            return result
+
+        return run
+
+    apply = PandasCogroupedOps.applyInArrow
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", lambda both, step, out: apply(both, bounded(step), out))
+    points = pd.DataFrame(np.random.default_rng(5).random((40_000, 3)), columns=["x", "y", "value"])
+    points, ks = points.reset_index(names="id"), [400, 4000]
+    sales = Neighbours(from_pandas(spark, points))
+    found = as_frame(sales.with_means(from_pandas(spark, points[:32]), ks, own_value=F.col("value")))
+    assert len(found) == 32
+    for query in found.itertuples():
+        others = (points.id != query.id).to_numpy()
+        apart, values = distances_from(points, query)[others], points.value.to_numpy()[others]
+        assert list(query.means) == pytest.approx([brute_force.inverse_distance_mean(apart, values, k) for k in ks])
