@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hearthline.operators.arrays import distances
-from hearthline.operators.medoids import Population, Traits, nearest_medoids
+from hearthline.operators.medoids import Population, Traits, in_pieces, nearest_medoids
 
 SIDE = 16
 RADII = np.geomspace(5, 1, 16)
@@ -38,7 +38,7 @@ def place_on_map(population: Population, prototypes: np.ndarray, medoids: pa.Tab
     """Each row's ``id``, its place ``x``, ``y``, its nearest ``medoid`` and the ``distance`` to that."""
 
     def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             apart = _distances(Traits.of(batch), prototypes)
             closeness = np.exp((apart.min(axis=1, keepdims=True) - apart) / PLACING_SOFTNESS)
             weights = closeness * _kernel(PLACING_RADIUS)[apart.argmin(axis=1)]

@@ -30,6 +30,9 @@ LEAST_GAIN = 0.002
 # Distances are summed in millionths, because sums of whole numbers do not depend on the order of rows.
 COST_UNITS = 1_000_000
 
+# Comparing a row takes thousands of numbers, so tasks work on this many at a time, however long a batch is.
+PIECE_ROWS = 512
+
 
 class Traits(NamedTuple):
     """Rows as arrays: numbers as shares of their range, and hashes of texts. Unknown ones are NaN."""
@@ -96,7 +99,7 @@ class Population:
     def assign(self, medoids: pa.Table) -> DataFrame:
         """Each row's ``id``, its nearest ``medoid`` and the exact ``distance`` to it."""
         return self.rows.mapInArrow(
-            lambda batches: (nearest_medoids(batch, medoids) for batch in batches),
+            lambda batches: (nearest_medoids(batch, medoids) for batch in in_pieces(batches)),
             "id bigint, medoid bigint, distance double",
         )
 
@@ -105,7 +108,7 @@ class Population:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(np.prod(shape), np.int64)
-            for batch in batches:
+            for batch in in_pieces(batches):
                 sums += figures(Traits.of(batch)).ravel().astype(np.int64)
             yield pa.record_batch({"cell": np.flatnonzero(sums), "figure": sums[sums != 0]})
 
@@ -118,6 +121,11 @@ class Population:
         return others.orderBy(F.xxhash64(F.lit(number), "id"), "id").limit(size).toArrow()
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``PIECE_ROWS``."""
+    return (batch.slice(start, PIECE_ROWS) for batch in batches for start in range(0, batch.num_rows, PIECE_ROWS))
+
+
 def nearest_medoids(rows: pa.RecordBatch, medoids: pa.Table) -> pa.RecordBatch:
     """Distances that differ only by floating-point noise are ties, and go to the lower id."""
     apart = Traits.of(rows).distances_to(Traits.of(medoids))

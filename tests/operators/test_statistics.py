@@ -1,5 +1,6 @@
 """Quantiles, least squares, smoothing and clustering, against plain versions in NumPy."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -152,3 +153,26 @@ def test_medoids_are_nearly_the_best_and_the_map_keeps_kinds_together(spark, ran
     places = placed[["x", "y"]].to_numpy()
     next_door = (np.linalg.norm(places[:, None] - places, axis=2) + np.diag(np.full(900, np.inf))).argmin(axis=1)
     assert (kind[next_door] == kind).mean() > 0.9
+
+
+def test_long_batches_are_clustered_and_mapped_in_little_memory(spark, random, monkeypatch):
+    def bounded(step):
+        def run(batches):
+            held = list(batches)
+            tracemalloc.start()
+            result = list(step(iter(held)))
+            _, peak = tracemalloc.get_traced_memory()
+            tracemalloc.stop()
+            if peak > 60e6:
+                raise MemoryError(f"a task took {peak} bytes")
+            return iter(result)
+
+        return run
+
+    traits = pd.DataFrame(random.random((8000, 24))).add_prefix("trait")
+    rows = from_pandas(spark, traits.reset_index(names="key")).repartition(1)
+    apply = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", lambda rows, step, schema: apply(rows, bounded(step), schema))
+    population = Population(rows, "key", list(traits), [])
+    placed = place_on_map(population, fit_map(population), population.medoids(2, candidates=8))
+    assert sorted(as_frame(placed).dropna().id) == list(range(8000))
