@@ -32,9 +32,12 @@ def _eligible(listings: DataFrame) -> DataFrame:
     return homes.where(F.col("loc_bin") != REST_OF_PROVINCE)
 
 
+def _described(rows: DataFrame) -> DataFrame:
+    return rows.where(F.length("description") > LONGEST_STUB)
+
+
 def _words_of(rows: DataFrame, key: str) -> DataFrame:
-    described = rows.where(F.length("description") > LONGEST_STUB)
-    return described.select(key, F.explode(tokens("description")).alias("word"))
+    return _described(rows).select(key, F.explode(tokens("description")).alias("word"))
 
 
 def sentiment_counts(listings: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -72,8 +75,17 @@ def price_scores(shares: DataFrame) -> DataFrame:
 
 
 def vocabulary(properties: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Every word of the stored descriptions with its uses, its listings and its sentiments."""
-    per_listing = _words_of(first_stored(properties, "prop_id"), "prop_id").groupBy("prop_id", "word").count()
-    words = per_listing.groupBy("word").agg(F.sum("count").alias("n_uses"), F.expr("count(*) AS n_listings"))
+    """Every word of the stored descriptions with its uses, its listings and its sentiments.
+
+    A listing is one row, which gives all its words and then each distinct one again, to count for the listing.
+    A task therefore holds two counts per word, and none per pair of listing and word.
+    """
+    listings = _described(first_stored(properties, "prop_id")).select(tokens("description").alias("words"))
+    words = (
+        listings.selectExpr("words", "size(words) AS n_words")
+        .selectExpr("n_words", "posexplode(concat(words, array_distinct(words))) AS (place, word)")
+        .groupBy("word")
+        .agg(F.expr("count_if(place < n_words) AS n_uses"), F.expr("count_if(place >= n_words) AS n_listings"))
+    )
     known = lexicon.groupBy("word").agg(F.expr("array_join(array_sort(collect_set(sentiment)), ',') AS sentiments"))
     return words.join(known, "word", "left").fillna({"sentiments": FILLER})

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from hearthline.plans import formula_models, loading, scrape_files
+from hearthline.plans import descriptions, formula_models, loading, scrape_files
 from hearthline.queries import cleaning, market, valuation
 from hearthline.sources.snapshot import Snapshot
-from tests.builders import table
+from tests.builders import frame, table
 from tests.helpers import assert_same_rows, final_plan, tuples, utc
 
 
@@ -30,6 +30,22 @@ def test_lines_are_repaired_once_and_without_python(spark, small):
     assert "Python" not in plan
 
 
+def test_the_vocabulary_is_counted_without_a_group_per_listing_and_word(spark):
+    texts = [(1, "Sun, sun and SUN by the sea"), (1, "A later row is not counted"), (2, "The sea, the sea, the sun")]
+    texts += [(3, "a stub"), (4, None), (5, "-" * 30), (None, "A row that belongs to no listing")]
+    properties = table(spark, "listing_properties", [{"prop_id": id, "description": text} for id, text in texts])
+    lexicon = frame(spark, "word string, sentiment string", [("sun", "trust"), ("sun", "joy"), ("sun", "joy")])
+    words = descriptions.vocabulary(properties, lexicon)
+    assert set(re.findall(r"Aggregate\(keys?=\[(.*?)\]", re.sub(r"#\d+L?", "", final_plan(words)))) == {"word"}
+    assert tuples(words) == [
+        ("and", 1, 1, "filler"),
+        ("by", 1, 1, "filler"),
+        ("sea", 3, 2, "filler"),
+        ("sun", 4, 2, "joy,trust"),
+        ("the", 4, 2, "filler"),
+    ]
+
+
 def test_a_long_backlog_is_joined_and_gives_the_same_lines(spark, small):
     lines = Snapshot(spark, small)["scrape_lines"]
     listed, joined = (scrape_files.pending_lines(lines, scrape_files.file_ledger(lines), bound) for bound in (1000, 2))
