@@ -46,7 +46,7 @@ def load_drop_folder(
     drop_folder = workspace.drop_folder
     pending = drop_folder.names_in(PENDING)
     lines = drop_folder.read_all() if reprocess else drop_folder.read(pending)
-    load = load_lines(workspace, parsing.parse_lines(lines), geocode=geocode, min_filled_pct=min_filled_pct)
+    load = load_lines(workspace, parsing.parse_readings(lines), geocode=geocode, min_filled_pct=min_filled_pct)
     drop_folder.mark_done(pending)
     return load
 
@@ -59,7 +59,7 @@ def load_lines(
     min_filled_pct: int = 0,
     announce: Announce | None = None,
 ) -> Load:
-    """Add what parsed lines of the drop folder bring to the store, and log it."""
+    """Add what lines of the drop folder, as ``parse_readings`` gives them, bring to the store, and log it."""
     if not 0 <= min_filled_pct <= 100:
         raise ValueError(f"min_filled_pct must lie between 0 and 100, not {min_filled_pct}")
     spark, parsed = workspace.spark, _located(workspace, lines)
@@ -69,7 +69,7 @@ def load_lines(
         identified = identity.with_property_ids(listings, workspace.properties.read())
         return side_by_side(
             spark,
-            lambda: workspace.properties.draft(loading.new_properties(identified)),
+            lambda: workspace.properties.draft(loading.new_properties(parsing.with_attributes(identified))),
             lambda: workspace.updates.draft(_new_updates(workspace, identified)),
         )
 

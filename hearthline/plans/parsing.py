@@ -30,6 +30,9 @@ FIXED_CELLS = 4
 
 TEXT_COLUMNS = tuple(fields.TEXT_LABELS.values())
 
+# The text columns that a reading needs. The others describe its property.
+READING_TEXTS = ("status", "mls_no")
+
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Repair and split each ``raw_line``. Adds its ``verdict`` and, if that is 'ok', its cells."""
@@ -85,24 +88,35 @@ def with_text_fields(lines: DataFrame, columns: Collection[str] = TEXT_COLUMNS)
 
 def with_number_fields(lines: DataFrame) -> DataFrame:
     """Add the amounts, measures and the list date, and the days on the market that follow from it."""
-    for columns in _number_steps():
-        lines = lines.withColumns(columns)
+    return _with_measures(_with_amounts(lines))
+
+
+def _with_measures(lines: DataFrame) -> DataFrame:
     measures = _elements("_measures", fields.NUMBER_LABELS.values())
-    return lines.selectExpr("* EXCEPT (_fields, _measures, _others, _amounts)", *measures)
+    return lines.withColumn("_measures", _measures()).selectExpr("* EXCEPT (_measures)", *measures)
+
+
+@cache
+def _measures() -> Column:
+    labels = fields.NUMBER_LABELS
+    return F.transform(fields.last_labelled(fields.mentioning("field_texts", labels), labels, labels), number_in)
+
+
+def _with_amounts(lines: DataFrame) -> DataFrame:
+    for columns in _amount_steps():
+        lines = lines.withColumns(columns)
+    return lines.drop("_others", "_amounts")
 
 
 @cache
-def _number_steps() -> list[dict[str, Column]]:
+def _amount_steps() -> list[dict[str, Column]]:
     """Columns to add, each step using those before it."""
-    measured, others = fields.NUMBER_LABELS, fields.OTHER_LABELS
+    others = fields.OTHER_LABELS
     field = {column: F.get("_others", index) for index, column in enumerate(others.values())}
     amount = {column: F.get("_amounts", index) for index, column in enumerate(others.values())}
+    mentioned = fields.mentioning("field_texts", others)
     return [
-        {"_fields": fields.mentioning("field_texts", [*measured, *others])},
-        {
-            "_measures": F.transform(fields.last_labelled("_fields", measured, measured), number_in),
-            "_others": fields.last_containing("_fields", others),
-        },
+        {"_others": using(mentioned, lambda texts: fields.last_containing(texts, others))},
         {
             "_amounts": F.transform("_others", lambda text: money_in(text)),
             "assessment_year": first_match(field["assessment"], r"(?<=\()\d{4}(?=\))").cast("int"),
@@ -163,6 +177,27 @@ def with_location(listings: DataFrame, postals: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, text_columns: Collection[str] = TEXT_COLUMNS) -> DataFrame:
     """Everything that a line says by itself. Only a rejected line keeps its raw text."""
     parsed = with_text_fields(with_number_fields(with_address(split_lines(lines))), {"mls_no", *text_columns})
+    return _finished(parsed)
+
+
+def parse_readings(lines: DataFrame) -> DataFrame:
+    """Like ``parse_lines``, leaving the measures and the texts that describe a property to ``with_attributes``.
+
+    Most lines are of listings that are stored already, and a load never asks for their attributes.
+    """
+    parsed = with_text_fields(_with_amounts(with_address(split_lines(lines))), READING_TEXTS)
+    # No field holds a tab, and one text is cheaper to store than an array of them.
+    return _finished(parsed.withColumn("joined_fields", F.array_join("field_texts", "\t")))
+
+
+def with_attributes(readings: DataFrame) -> DataFrame:
+    """Complete rows of ``parse_readings``. Spark does so only for those that pass later filters on other columns."""
+    lines = readings.withColumn("field_texts", F.split("joined_fields", "\t"))
+    described = with_text_fields(_with_measures(lines), set(TEXT_COLUMNS) - set(READING_TEXTS))
+    return described.drop("joined_fields", "field_texts")
+
+
+def _finished(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "update_id": update_id("datetime", F.col("mls_no")),

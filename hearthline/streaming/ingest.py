@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hearthline.jobs.load import load_lines
 from hearthline.plans.market import with_places
-from hearthline.plans.parsing import parse_lines
+from hearthline.plans.parsing import parse_readings
 from hearthline.schemas import LONG, TEXT, struct
 from hearthline.sources.drop_folder import SUPERSEDED, with_line_places
 from hearthline.sources.tables import Table
@@ -35,7 +35,7 @@ def scrape_ingest(workspace: Workspace) -> StreamJob:
         readings = updates.join(added.read(), "update_id", "left_semi")
         return with_places(readings, properties, geocodes).drop("row_no", "days_on_market", "mls_no")
 
-    return StreamJob(parse_lines(drop_folder.stream()), folder, handle, appended_readings)
+    return StreamJob(parse_readings(drop_folder.stream()), folder, handle, appended_readings)
 
 
 def drain_drop_folder(workspace: Workspace, max_files: int = 10) -> DataFrame:
@@ -60,7 +60,7 @@ def drain_drop_folder(workspace: Workspace, max_files: int = 10) -> DataFrame:
 
         load_lines(workspace, with_line_places(lines), announce=note)
 
-    job = StreamJob(parse_lines(drop_folder.stream(drop_folder.intake)), folder, handle, added.read)
+    job = StreamJob(parse_readings(drop_folder.stream(drop_folder.intake)), folder, handle, added.read)
     while batch := drop_folder.admit(max_files):
         job.catch_up()
         drop_folder.archive_batch(batch)

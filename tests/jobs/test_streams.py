@@ -6,7 +6,9 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from hearthline.functions.fields import text_values
 from hearthline.plans.formula_models import train
 from hearthline.schemas import LONG, SCRAPE_LINES, struct
 from hearthline.sources.location import Location
@@ -266,6 +268,24 @@ def test_a_backlog_is_drained_in_whole_runs_and_archived_only_once_stored(spark,
     assert drop_folder.deliver(frame(spark, SCRAPE_LINES, [(1, names[0], "more")])) == ["listings_202009043.csv"]
 
 
+def test_draining_reads_attributes_only_from_the_lines_that_describe_a_new_property(spark, workspace, monkeypatch):
+    def guarded(texts, wanted):
+        needless = F.array_contains(texts, "Roof: Unread") & F.lit("Roof:" in wanted)
+        return F.when(needless, F.raise_error("an attribute was read in vain")).otherwise(text_values(texts, wanted))
+
+    monkeypatch.setattr("hearthline.functions.fields.text_values", guarded)
+    stored = {"prop_id": 1, "address": "5 Elm Street, Halifax", "mls_no": 710012300}
+    workspace.properties.replace(table(spark, "listing_properties", [stored]))
+    known = line(stored["address"], 710012300, "2020-09-04 12:00:00", "Roof: Unread")
+    new = line(UNIT, 710099900, "2020-09-04 12:00:00", "Roof: Slate", "Bedrooms: 3")
+    again = line(UNIT, 710099900, "2020-09-04 13:00:00", "Roof: Unread")
+    drop_files(workspace, {"listings_202009040.csv": [known, new], "listings_202009041.csv": [again]})
+    drain_drop_folder(workspace)
+    assert tuples(workspace.properties.read(), "prop_id", "roof", "bedrooms") == [(1, None, None), (2, "Slate", 3)]
+    expected = [(prop_id, "For Sale", 400_000) for prop_id in (1, 2, 2)]
+    assert tuples(workspace.updates.read(), "prop_id", "status", "price") == expected
+
+
 def test_watching_the_drop_folder_loads_each_file_once(workspace, stopped_at):
     job = scrape_ingest(workspace)
     superseded = {"listings_202009030.csv": [line("1 Skipped Street", 1)], "listings_202009030.done": [line()]}
