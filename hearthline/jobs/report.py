@@ -17,6 +17,10 @@ from hearthline.sources.workspace import StoreState, Workspace
 
 HEADER = "header"
 
+# What the events, the valuation and the heat map use of a listing's states, besides the model's attributes.
+STATE_COLUMNS = """prop_id status price n datetime row_no stored_datetime stored_row_no mls_no pid address unit loc_bin
+    area postal_first prop_type list_date sqft_mla sqft_tla assessment assessment_year lat lon osm_id""".split()
+
 
 def build_report(workspace: Workspace, as_of: datetime, street: str = listing_tables.WATCHED_STREET) -> DataFrame:
     """Write a new edition of the report and return its header.
@@ -27,11 +31,12 @@ def build_report(workspace: Workspace, as_of: datetime, street: str = listing_ta
     spark, store = workspace.spark, workspace.store_state()
 
     def write_edition(edition: Location) -> None:
+        states = materialize(market.listing_states(*store).select(*STATE_COLUMNS, *valuation.MODEL_ATTRIBUTES))
         side_by_side(
             spark,
-            partial(_write_valuations, edition, store, as_of, street),
-            partial(_write_market, edition, store, as_of),
-            partial(_write, edition, "price_surface", heat_map.price_surface, store),
+            partial(_write_valuations, edition, store, states, as_of, street),
+            partial(_write_market, edition, store, states, as_of),
+            partial(_write, edition, "price_surface", partial(heat_map.price_surface, store, states=states)),
         )
 
     with scratch_scope(spark):
@@ -53,11 +58,19 @@ def _write(edition: Location, name: str, plan: Callable[..., DataFrame], *argume
     return edition.spark.read.schema(table.schema).parquet(path)
 
 
-def _write_market(edition: Location, store: StoreState, as_of: datetime) -> None:
-    """Everything that follows from the market events, which are computed once."""
-    events = materialize(market.events(store.updates, store.properties))
+def _write_market(edition: Location, store: StoreState, states: DataFrame, as_of: datetime) -> None:
+    """Everything that follows from the market events, which are a filter on the written ``states``."""
+    events = market.events(store.updates, store.properties, states)
     write = partial(_write, edition)
 
+    def daily_flows() -> None:
+        counts = write("daily_status_flow", flow.daily_status_flow, events)
+        write("daily_net_flow", flow.daily_net_flow, events, counts)
+
+    def weekly_flows() -> None:
+        counts = write("weekly_status_flow", flow.weekly_status_flow, events)
+        write("weekly_net_flow", flow.weekly_net_flow, events, as_of, counts)
+
     def price_changes() -> None:
         changes = write("price_changes", prices.price_changes, events)
         write("recent_price_change", prices.recent_change, changes, as_of)
@@ -70,19 +83,17 @@ def _write_market(edition: Location, store: StoreState, as_of: datetime) -> None
         lambda: write("price_area_points", prices.price_area_points, events),
         lambda: write("price_area_fits", prices.price_area_fits, events),
         lambda: write("rate_trend_smooth", prices.rate_trends, events),
-        lambda: write("daily_net_flow", flow.daily_net_flow, events),
-        lambda: write("daily_status_flow", flow.daily_status_flow, events),
-        lambda: write("weekly_net_flow", flow.weekly_net_flow, events, as_of),
-        lambda: write("weekly_status_flow", flow.weekly_status_flow, events),
+        daily_flows,
+        weekly_flows,
         lambda: write("assessment_ratio_bands", sales.assessment_bands, events),
         lambda: write("latest_sold_histories", sales.latest_histories, events),
         lambda: write(HEADER, _header, store, events, as_of),
     )
 
 
-def _write_valuations(edition: Location, store: StoreState, as_of: datetime, street: str) -> None:
+def _write_valuations(edition: Location, store: StoreState, states: DataFrame, as_of: datetime, street: str) -> None:
     """The tables of valued listings, from one run of the valuation."""
-    valued = valuation.listings_to_show(store)
+    valued = materialize(valuation.listings_to_show(store, states))
     write = partial(_write, edition)
     side_by_side(
         edition.spark,

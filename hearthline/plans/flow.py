@@ -28,12 +28,13 @@ def _status_flow(events: DataFrame, period: Column) -> DataFrame:
     return counts.withColumn("signed_n", F.col("n") * _direction())
 
 
-def _net_flow(events: DataFrame, period: Column) -> DataFrame:
+def _net_flow(counts: DataFrame, period: str) -> DataFrame:
+    """Entries, exits and their difference per period, from rows that each stand for ``n`` events of a status."""
     return (
-        events.withColumn("direction", _direction())
+        counts.withColumn("direction", _direction())
         .where(F.col("status").isin(FOR_SALE, *EXIT_STATUSES))
         .groupBy(period)
-        .agg(F.expr("count_if(direction > 0) AS n_enter"), F.expr("count_if(direction < 0) AS n_exit"))
+        .agg(F.expr("sum(IF(direction > 0, n, 0)) AS n_enter"), F.expr("sum(IF(direction < 0, n, 0)) AS n_exit"))
         .withColumn("net_change", F.expr("n_enter - n_exit"))
     )
 
@@ -44,9 +45,14 @@ def since_yesterday(events: DataFrame, as_of: datetime) -> DataFrame:
     return events.where(F.col("datetime") > datetime.combine(yesterday, time(), timezone.utc))
 
 
-def daily_net_flow(events: DataFrame) -> DataFrame:
-    """Entries, exits and the net change in inventory per day. A new asking price counts as an entry."""
-    return _net_flow(events, utc_date("datetime").alias("obs_date"))
+def daily_net_flow(events: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Entries, exits and the net change in inventory per day. A new asking price counts as an entry.
+
+    ``counts``, the events' ``daily_status_flow``, saves reading them.
+    """
+    if counts is None:
+        counts = events.withColumns({"obs_date": utc_date("datetime"), "n": F.lit(1)})
+    return _net_flow(counts, "obs_date")
 
 
 def daily_status_flow(
@@ -73,9 +79,14 @@ def weekly_status_flow(events: DataFrame) -> DataFrame:
     return counts.selectExpr("week_start", "status", "date_add(week_start, 6) AS week_end", "n", "signed_n")
 
 
-def weekly_net_flow(events: DataFrame, as_of: datetime) -> DataFrame:
-    """Entries, exits and the net change per week. The unfinished week of ``as_of`` has no net change."""
-    weeks = _net_flow(market.once_per_instant(events), week_start("datetime").alias("week_start"))
+def weekly_net_flow(events: DataFrame, as_of: datetime, counts: DataFrame | None = None) -> DataFrame:
+    """Entries, exits and the net change per week. The unfinished week of ``as_of`` has no net change.
+
+    ``counts``, the events' ``weekly_status_flow``, saves reading them.
+    """
+    if counts is None:
+        counts = market.once_per_instant(events).withColumns({"week_start": week_start("datetime"), "n": F.lit(1)})
+    weeks = _net_flow(counts, "week_start")
     finished = F.col("week_start") != week_start(F.lit(as_utc(as_of)))
     return weeks.withColumn("net_change", F.when(finished, F.col("net_change")))
 

@@ -77,7 +77,8 @@ def model_features(
     A missing building age becomes the mean of the known ones.
     """
     listings = market.metro_listings(properties).where("sqft_mla IS NOT NULL AND sqft_tla IS NOT NULL")
-    states = market.homes(market.parcel_states(updates.where(F.col("price") < PRICE_LIMIT), listings))
+    per_listing = market.stored_states(updates.where(F.col("price") < PRICE_LIMIT), listings)
+    states = market.homes(market.parcel_states(per_listing))
     columns = FEATURES | {"sqft_dummy": BLENDED_AREA.format(mla_weight)} | (extras or {})
     derived = (f"{expression} AS {name}" for name, expression in columns.items())
     rows = materialize(states.selectExpr("row_no", "pid", "mls_no", "datetime", "status", "price", *derived))

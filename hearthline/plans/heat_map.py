@@ -47,15 +47,18 @@ class Lattice(NamedTuple):
         return indices.selectExpr("*", *self.coordinates())
 
 
-def located_rates(store: StoreState, lattice: Lattice) -> DataFrame:
+def located_rates(store: StoreState, lattice: Lattice, states: DataFrame | None = None) -> DataFrame:
     """The readings with a geocode on the lattice and a believable price per square foot of total area.
 
-    Most readings repeat a price, so a row stands for all ``n`` of a listing at one price, counted before the join.
+    Most readings repeat a price, so a row stands for ``n`` of a listing at one price, counted before the join.
+    ``states``, the store's ``listing_states``, saves counting and joining them.
     """
-    located = market.with_coordinates(market.metro_listings(store.properties), store.properties, store.geocodes)
-    listings = located.where(f"osm_id IS NOT NULL AND {lattice.holds()}")
-    prices = store.updates.where("datetime IS NOT NULL").groupBy("prop_id", "price").agg(F.expr("count(*) AS n"))
-    rates = lookup(prices, listings, ["prop_id"], "inner").withColumn("rate", F.try_divide("price", "sqft_tla"))
+    if states is None:
+        located = market.with_coordinates(market.metro_listings(store.properties), store.properties, store.geocodes)
+        prices = store.updates.where("datetime IS NOT NULL").groupBy("prop_id", "price").agg(F.expr("count(*) AS n"))
+        states = lookup(prices, located, ["prop_id"], "inner")
+    on_lattice = states.where(f"osm_id IS NOT NULL AND {lattice.holds()}")
+    rates = on_lattice.withColumn("rate", F.try_divide("price", "sqft_tla"))
     return rates.where(F.col("rate") < IMPLAUSIBLE_RATE).select("prop_id", "lon", "lat", "rate", "n")
 
 
@@ -73,11 +76,13 @@ def cell_rates(store: StoreState, lattice: Lattice = Lattice()) -> DataFrame:
     )
 
 
-def price_surface(store: StoreState, lattice: Lattice = Lattice(), span: float = SPAN) -> DataFrame:
+def price_surface(
+    store: StoreState, lattice: Lattice = Lattice(), span: float = SPAN, states: DataFrame | None = None
+) -> DataFrame:
     """The smoothed rate at every node, and its contour band. Both are null where the fit is not believable."""
     nodes = lattice.nodes(store.updates.sparkSession)
     return (
-        smooth_surface(located_rates(store, lattice), nodes, ["lon", "lat"], "rate", span, count="n")
+        smooth_surface(located_rates(store, lattice, states), nodes, ["lon", "lat"], "rate", span, count="n")
         .withColumn("per_sqft", F.when(F.col("fitted").between(*PLAUSIBLE_FIT), F.col("fitted")))
         .selectExpr("ix", "iy", "lon", "lat", "per_sqft", f"int(floor(per_sqft / {BAND_WIDTH}) * {BAND_WIDTH}) AS band")
     )

@@ -58,14 +58,36 @@ def of_listings(reduced: DataFrame, listings: DataFrame) -> DataFrame:
     return reduced.join(listings, "prop_id")
 
 
-def events(updates: DataFrame, properties: DataFrame) -> DataFrame:
+def listing_states(updates: DataFrame, properties: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """One row for each status and price of a metropolitan listing, with its coordinates.
+
+    A row stands for ``n`` dated readings. It has the ``datetime`` and ``row_no`` of the earliest, and those of the
+    one inserted first as ``stored_datetime`` and ``stored_row_no``. Events, valuation and heat map all follow
+    from these rows, so a job that needs several of them can read and join the store once.
+    """
+    merged = (
+        updates.where("datetime IS NOT NULL")
+        .groupBy(*STATE)
+        .agg(
+            F.expr("count(*) AS n"),
+            F.expr("min(struct(datetime, row_no)) AS seen"),
+            F.expr("min(struct(row_no, datetime)) AS stored"),
+        )
+        .selectExpr(*STATE, "n", "seen.*", "stored.datetime AS stored_datetime", "stored.row_no AS stored_row_no")
+    )
+    return of_listings(merged, with_coordinates(metro_listings(properties), properties, geocodes))
+
+
+def events(updates: DataFrame, properties: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """The first sight of each status and price of a metropolitan listing.
 
     Most readings repeat the one before, so they are dropped before the join rather than after it.
+    ``states``, the tables' ``listing_states``, saves both steps.
     """
-    readings = updates.where("datetime IS NOT NULL AND status IS NOT NULL")
-    listings = metro_listings(properties).where("prop_type IS NOT NULL")
-    firsts = of_listings(first_per_key(readings, STATE, ["datetime", "row_no"]), listings)
+    if states is None:
+        earliest = first_per_key(updates.where("datetime IS NOT NULL"), STATE, ["datetime", "row_no"])
+        states = of_listings(earliest, metro_listings(properties))
+    firsts = states.where("status IS NOT NULL AND prop_type IS NOT NULL")
     return firsts.withColumn("unit_address", with_unit(F.col("unit"), F.col("address"))).selectExpr(*EVENT_COLUMNS)
 
 
@@ -74,7 +96,11 @@ def once_per_instant(market_events: DataFrame) -> DataFrame:
     return first_per_key(market_events, ["datetime", "mls_no"], ["row_no"])
 
 
-def parcel_states(updates: DataFrame, listings: DataFrame) -> DataFrame:
-    """The first stored reading of each status and price of a land parcel, over all of its listings."""
-    per_listing = first_per_key(updates.where("datetime IS NOT NULL"), STATE, ["row_no"])
-    return first_per_key(of_listings(per_listing, listings), ["pid", "status", "price"], ["row_no"])
+def stored_states(updates: DataFrame, listings: DataFrame) -> DataFrame:
+    """The first stored reading of each status and price of one of the listings."""
+    return of_listings(first_per_key(updates.where("datetime IS NOT NULL"), STATE, ["row_no"]), listings)
+
+
+def parcel_states(per_listing: DataFrame) -> DataFrame:
+    """The first stored reading of each status and price of a land parcel, among its listings' ``stored_states``."""
+    return first_per_key(per_listing, ["pid", "status", "price"], ["row_no"])

@@ -20,7 +20,7 @@ from hearthline.plans import market
 from hearthline.schemas import DOUBLE, FLAG, INT, LONG, struct
 from hearthline.session import side_by_side
 from hearthline.sources.literal import literal_rows
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import materialize, materialize_measured
 from hearthline.sources.workspace import StoreState
 from hearthline.vocabulary import FOR_SALE, SOLD
 
@@ -48,19 +48,28 @@ TUNING_REPORT = struct(share_pct=INT, k=LONG, n=LONG, rmse=DOUBLE, mae=DOUBLE, i
 
 
 def valuation_rows(
-    updates: DataFrame, properties: DataFrame, geocodes: DataFrame | None = None, attributes: Sequence[str] = ()
+    updates: DataFrame,
+    properties: DataFrame,
+    geocodes: DataFrame | None = None,
+    attributes: Sequence[str] = (),
+    states: DataFrame | None = None,
 ) -> DataFrame:
     """The 'sold' rows to learn from and the 'open' rows to value, which are those of parcels never sold.
 
     They have coordinates if ``geocodes`` is given, and any further ``attributes`` of their property.
+    ``states``, the tables' ``listing_states``, saves reading and joining them.
     """
-    listings = market.homes(market.metro_listings(properties)).where("sqft_mla IS NOT NULL OR sqft_tla IS NOT NULL")
-    readings = updates.where(F.col("status").isin(FOR_SALE, SOLD) & (F.col("price") < PRICE_LIMIT))
-    states = market.parcel_states(readings, listings)
+    if states is None:
+        per_listing = market.stored_states(updates, market.metro_listings(properties))
+    else:
+        per_listing = states.withColumns({"datetime": F.col("stored_datetime"), "row_no": F.col("stored_row_no")})
+    sized = market.homes(per_listing).where("sqft_mla IS NOT NULL OR sqft_tla IS NOT NULL")
+    parcels = market.parcel_states(sized.where(F.col("status").isin(FOR_SALE, SOLD) & (F.col("price") < PRICE_LIMIT)))
     if geocodes is not None:
-        states, attributes = market.with_coordinates(states, properties, geocodes), ["lat", "lon", *attributes]
+        parcels = market.with_coordinates(parcels, properties, geocodes) if states is None else parcels
+        attributes = ["lat", "lon", *attributes]
     rows = materialize(
-        states.withColumn("row_role", F.when(F.col("status") == SOLD, "sold").otherwise("open"))
+        parcels.withColumn("row_role", F.when(F.col("status") == SOLD, "sold").otherwise("open"))
         .withColumn("sqft", F.expr("coalesce((sqft_mla + sqft_tla) / 2, sqft_mla, sqft_tla)"))
         .withColumn("per_sqft", F.try_divide("price", "sqft"))
         .selectExpr(*ROW_COLUMNS, *attributes)
@@ -120,15 +129,12 @@ def with_local_rates(rows: DataFrame, percent: int = NEIGHBOUR_PERCENT, *, exclu
 
     A sale is its own nearest neighbour unless ``exclude_self`` is set.
     """
-    homes, sales, sold_count, means = side_by_side(
-        rows.sparkSession,
-        lambda: materialize(_on_plane(rows)),
-        lambda: _located_sales(rows),
-        _in_role(rows, "sold").count,
-        lambda: materialize(area_mean_rates(rows)),
+    homes, counts = materialize_measured(_on_plane(rows), sold=F.expr("count_if(row_role = 'sold')"))
+    sales, means = side_by_side(
+        rows.sparkSession, lambda: _located_sales(homes), lambda: materialize(area_mean_rates(homes))
     )
     own_rate = F.expr("IF(row_role = 'sold', per_sqft, NULL)") if exclude_self else None
-    rated = sales.with_means(homes, [_neighbour_count(sold_count, percent, sales.count)], own_rate)
+    rated = sales.with_means(homes, [_neighbour_count(counts["sold"], percent, sales.count)], own_rate)
     for level, key in {"postal": "postal_first", "area": "area"}.items():
         fallback = means.where(F.col("area_level") == level).selectExpr(f"area_name AS {key}", f"mean_rate AS _{level}")
         rated = lookup(rated, fallback, [key], nulls_match=True)
@@ -177,15 +183,12 @@ def with_value_scores(rows: DataFrame, prediction: str) -> DataFrame:
 
 def predict_open(rows: DataFrame, *, exclude_self: bool = False) -> DataFrame:
     """Train both stages on the 'sold' rows, and return the 'open' rows with ``pred_price``, which may be null."""
-    rated, aged = side_by_side(
-        rows.sparkSession,
-        lambda: materialize(with_local_rates(rows, exclude_self=exclude_self)),
-        _in_role(rows, "sold").selectExpr("avg(building_age) AS usual_age").first,
-    )
+    age_of_sold = F.expr("avg(IF(row_role = 'sold', building_age, NULL))")
+    rated, usual = materialize_measured(with_local_rates(rows, exclude_self=exclude_self), age=age_of_sold)
     features = rated.withColumns(
         {
             "local_price": F.expr("rate * nullif(sqft, 0)"),
-            "age": F.coalesce("building_age", F.lit(aged.usual_age)),
+            "age": F.coalesce("building_age", F.lit(usual["age"])),
             "water_access": F.expr("coalesce(contains(waterfront, 'Access:'), false)"),
         }
     )
@@ -193,18 +196,18 @@ def predict_open(rows: DataFrame, *, exclude_self: bool = False) -> DataFrame:
     return model.score(_in_role(features, "open"), "pred_price")
 
 
-def value_open_listings(store: StoreState, *, exclude_self: bool = False) -> DataFrame:
+def value_open_listings(store: StoreState, *, exclude_self: bool = False, states: DataFrame | None = None) -> DataFrame:
     """The open rows that the model can value, with ``prop_id``, ``pred_price`` and value scores."""
-    rows = valuation_rows(*store, attributes=["prop_id", *MODEL_ATTRIBUTES])
+    rows = valuation_rows(*store, attributes=["prop_id", *MODEL_ATTRIBUTES], states=states)
     predicted = predict_open(rows, exclude_self=exclude_self)
     narrow = materialize(predicted.selectExpr(*ROW_COLUMNS, "prop_id", "pred_price"))
     return with_value_scores(narrow.where(F.col("pred_price") < PREDICTION_LIMIT), "pred_price")
 
 
-def listings_to_show(store: StoreState) -> DataFrame:
+def listings_to_show(store: StoreState, states: DataFrame | None = None) -> DataFrame:
     """The valued listings with the attributes that the report shows, which join only now."""
     shown = first_stored(store.properties, "prop_id").select("prop_id", *DISPLAY_ATTRIBUTES)
-    return market.of_listings(value_open_listings(store), shown)
+    return market.of_listings(value_open_listings(store, states=states), shown)
 
 
 def backtest(store: StoreState, cutoff: datetime) -> DataFrame:

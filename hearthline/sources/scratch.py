@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from hearthline.session import is_local
 from hearthline.sources.location import Location
@@ -31,6 +31,13 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(target)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, also returning the named aggregates, which are taken in the pass that writes the rows."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return written, observation.get
+
+
 def scratch_location(spark: SparkSession, purpose: str) -> Location:
     """An unused path that lasts until the enclosing ``scratch_scope`` or the application ends."""
     return (_scope.get() or _process_folder(spark)) / f"{purpose}-{uuid4().hex}"

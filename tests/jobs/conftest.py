@@ -1,6 +1,7 @@
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hearthline.sources.location import Location
 
@@ -24,3 +25,17 @@ def stopped_at():
             yield
 
     return stop
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> list[str]:
+    """The physical plan behind each Parquet write, as the writes happen. Scans name their files in full."""
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
