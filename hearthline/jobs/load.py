Stop repeating lookups in each batch of stream_drain_drop_folder

Symptom: Every batch of stream_drain_drop_folder scanned the stored properties three times for the highest id and ran joins only to find ranges of names and ids, and the final count matched a file's path again for each line.
Evidence: At sf0.1 on three executors it read 1,346,154 rows in 145 scans and 254 stages, with 111 exchanges, 12 MB shuffled and 51 MB in the largest task; the final count took 7.9 CPU seconds.
Fix: The highest id is read once per batch, the ranges come from the parsed lines without a join, only the range of files with rejects is numbered, the load log is one aggregation, and paths are matched after counting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1576 -> 1230 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 4.93 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 187 -> 187 MB; at 6 GB of input CPU 5646 -> 3490 s, shuffle 14.47 -> 14.12 GB, spill 0.00 -> 0.00 GB, read 29.53 -> 28.82 GB, longest task 37 -> 18 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 1451 -> 1185 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 4.93 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.jobs.expectations import FillCheck, require_filled
@@ -18,7 +18,7 @@ from hearthline.plans import geocoding, identity, loading, parsing
 from hearthline.schemas import GEOCODES, REJECTED_LINES
 from hearthline.session import side_by_side
 from hearthline.sources.drop_folder import PENDING, with_line_numbers
-from hearthline.sources.scratch import materialize
+from hearthline.sources.scratch import materialize, materialize_measured
 from hearthline.sources.tables import Draft, Table
 from hearthline.sources.workspace import Workspace
 
@@ -62,22 +62,26 @@ def load_lines(
     """Add what lines of the drop folder, as ``parse_readings`` gives them, bring to the store, and log it."""
     if not 0 <= min_filled_pct <= 100:
         raise ValueError(f"min_filled_pct must lie between 0 and 100, not {min_filled_pct}")
-    spark, parsed = workspace.spark, _located(workspace, lines)
-    listings = parsing.accepted(parsed)
+    parsed, flawed = _located(workspace, lines)
+    spark, listings = workspace.spark, parsing.accepted(parsed)
 
     def draft_listings() -> list[Draft]:
         identified = identity.with_property_ids(listings, workspace.properties.read())
         return side_by_side(
             spark,
             lambda: workspace.properties.draft(loading.new_properties(parsing.with_attributes(identified))),
-            lambda: workspace.updates.draft(_new_updates(workspace, identified)),
+            lambda: workspace.updates.draft(_new_updates(workspace, identified, listings)),
         )
 
+    def log_rejects() -> None:
+        if flawed is not None:
+            set_aside_rejects(workspace, with_line_numbers(parsed.where(flawed)), flawed)
+
     (properties, updates), geocodes, _ = side_by_side(
         spark,
         draft_listings,
         lambda: geocode and workspace.geocodes.draft(_new_geocodes(workspace, listings).select(*GEOCODES.names)),
-        lambda: set_aside_rejects(workspace, with_line_numbers(parsed)),
+        log_rejects,
     )
     # Properties go first: no stored reading may carry an id that a later load could give away.
     drafts = [properties, updates, geocodes] if geocode else [properties, updates]
@@ -93,12 +97,13 @@ def clean_drop_folder(workspace: Workspace) -> DataFrame:
     """The pending files as typed listing rows, with line numbers as ``line_id``. The store is left alone."""
     drop_folder = workspace.drop_folder
     lines = drop_folder.read(drop_folder.names_in(PENDING))
-    parsed = with_line_numbers(_located(workspace, parsing.parse_lines(lines)))
+    located, flawed = _located(workspace, parsing.parse_lines(lines))
+    parsed = with_line_numbers(located)
     listings = parsing.accepted(parsed)
     cleaned, _ = side_by_side(
         workspace.spark,
         lambda: identity.with_property_ids(listings, workspace.properties.read()),
-        lambda: set_aside_rejects(workspace, parsed),
+        lambda: flawed is not None and set_aside_rejects(workspace, parsed, flawed),
     )
     return cleaned
 
@@ -110,7 +115,7 @@ def insert_properties(workspace: Workspace, listings: DataFrame) -> DataFrame:
 
 def insert_updates(workspace: Workspace, listings: DataFrame) -> DataFrame:
     """Store the new readings among listings that carry their ids, and return them."""
-    return workspace.updates.insert(_new_updates(workspace, listings))
+    return workspace.updates.insert(_new_updates(workspace, listings, listings))
 
 
 def insert_geocodes(workspace: Workspace, listings: DataFrame) -> DataFrame:
@@ -120,19 +125,18 @@ def insert_geocodes(workspace: Workspace, listings: DataFrame) -> DataFrame:
     return lookups
 
 
-def set_aside_rejects(workspace: Workspace, parsed: DataFrame) -> DataFrame:
+def set_aside_rejects(workspace: Workspace, parsed: DataFrame, flawed: Column) -> DataFrame:
     """Keep each rejected line once, with its file, its line number and the reason.
 
-    Only earlier rejects in the range of these files' names are read.
+    ``flawed`` is a condition on ``source_file`` that all files with rejects meet. Only such earlier rejects are read.
     """
-    rejects = parsing.rejected(parsed)
-    names = rejects.agg(F.min("source_file"), F.max("source_file")).first()
-    earlier = workspace.rejected_lines.read().where(F.col("source_file").between(*names))
+    rejects, earlier = parsing.rejected(parsed), workspace.rejected_lines.read().where(flawed)
     return workspace.rejected_lines.append(absent_from(rejects, earlier, REJECTED_LINES.names))
 
 
-def _new_updates(workspace: Workspace, listings: DataFrame) -> DataFrame:
-    return loading.new_updates(listings, within_key_ranges(workspace.updates.read(), listings, "update_id"))
+def _new_updates(workspace: Workspace, identified: DataFrame, listings: DataFrame) -> DataFrame:
+    """The ranges of update ids are taken from ``listings``: the same rows, which need not be joined to their ids."""
+    return loading.new_updates(identified, within_key_ranges(workspace.updates.read(), listings, "update_id"))
 
 
 def _new_geocodes(workspace: Workspace, listings: DataFrame) -> DataFrame:
@@ -151,13 +155,20 @@ def _log_additions(workspace: Workspace, listings: DataFrame) -> DataFrame:
     covered = map(int, last_entry.tag.split("-")) if last_entry and last_entry.tag else repeat(0)
     properties, updates, geocodes = map(Table.appended_after, tables, covered)
     geocodes = geocodes.join(listings.groupBy("address").agg(F.min("source_file").alias("source_file")), "address")
-    counts = (
-        added.groupBy("source_file").agg(F.lit(table.name).alias("table_name"), F.expr("count(*) AS rows_added"))
+    origins = (
+        added.select("source_file", F.lit(table.name).alias("table_name"))
         for table, added in zip(tables, [properties, updates, geocodes], strict=True)
     )
-    return workspace.loads.append(reduce(DataFrame.unionByName, counts), versions)
+    per_file = reduce(DataFrame.unionByName, origins).groupBy("source_file", "table_name")
+    return workspace.loads.append(per_file.agg(F.expr("count(*) AS rows_added")), versions)
 
 
-def _located(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Add the location bins. Parsing is the costly step, so its result is written down for all that follow."""
-    return materialize(parsing.with_location(lines, workspace.postals.read()))
+def _located(workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, Column | None]:
+    """Add the location bins. Parsing is the costly step, so its result is written down for all that follow.
+
+    That pass also finds the range of the names of files with rejected lines, as a condition; None if there are none.
+    """
+    name = F.when(F.col("verdict") != parsing.OK, F.col("source_file"))
+    located = parsing.with_location(lines, workspace.postals.read())
+    parsed, names = materialize_measured(located, first=F.min(name), last=F.max(name))
+    return parsed, None if names["first"] is None else F.col("source_file").between(names["first"], names["last"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.components import connected_components
 from hearthline.operators.keys import first_stored, lookup, salted_lookup
 from hearthline.operators.ordering import number_rows
+from hearthline.session import side_by_side
 from hearthline.sources.scratch import materialize
 
 # What tells listings apart, in the order in which new ones are numbered. Null equals null.
@@ -23,14 +24,18 @@ def assign_property_ids(listings: DataFrame, properties: DataFrame) -> DataFrame
     """
     stored = properties.where("prop_id IS NOT NULL")
     figures = [F.min("source_file").alias("first_file"), F.expr("count(*) AS n_lines")]
-    seen = materialize(listings.groupBy(*IDENTITY).agg(*figures))
+    # As a subquery, the highest id would be looked for again by every reader of the result.
+    seen, (highest,) = side_by_side(
+        listings.sparkSession,
+        lambda: materialize(listings.groupBy(*IDENTITY).agg(*figures)),
+        stored.agg(F.zeroifnull(F.max("prop_id"))).first,
+    )
     # A day's identities are few enough for Spark to broadcast, and then only their stored rows are shuffled.
     candidates = lookup(stored, seen.select(*IDENTITY), IDENTITY, "left_semi", nulls_match=True)
     known = candidates.groupBy(*IDENTITY).agg(F.min("prop_id").alias("prop_id"))
     matched = lookup(seen, known, IDENTITY, nulls_match=True).withColumn("is_new", F.isnull("prop_id"))
 
     new_ones_first = [F.desc("is_new"), "first_file", *map(F.asc_nulls_last, IDENTITY)]
-    highest = F.coalesce(stored.agg(F.max("prop_id")).scalar(), F.lit(0))
     numbered = number_rows(matched, new_ones_first, "_number")
     return numbered.withColumn("prop_id", F.coalesce("prop_id", highest + F.col("_number"))).drop("_number")
 

@@ -18,6 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.operators.keys import lookup
 from hearthline.schemas import LONG, TEXT, struct
 from hearthline.session import side_by_side
 from hearthline.sources.literal import literal_rows
@@ -98,11 +99,16 @@ class DropFolder:
         for number in self.archive.names():
             places |= {(name, int(number)): self.archive / number / name for name in (self.archive / number).names()}
         text = spark.read.schema("value string").text([place.path for place in places.values()], lineSep="\n")
-        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        counts = text.groupBy(F.regexp_extract(path, r"([^/]+/[^/]+)(/part-[^/]*)?\z", 1).alias("place")).count()
+        # Lines are counted first, so that a path is decoded and matched once and not for each of them.
+        per_path = text.groupBy(F.col("_metadata.file_path").alias("path")).count()
+        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        run = F.regexp_extract(path, r"([^/]+/[^/]+)(/part-[^/]*)?\z", 1)
+        counts = per_path.groupBy(run.alias("place")).agg(F.sum("count").alias("count"))
         listed = [(*file, "/".join(place.path.split("/")[-2:])) for file, place in places.items()]
         files = literal_rows(spark, listed, struct(source_file=TEXT, batch_no=LONG, place=TEXT))
-        return files.join(counts, "place", "left").selectExpr("source_file", "zeroifnull(count) AS n_lines", "batch_no")
+        # A plain equality would add a test for null on the place, which Spark would again run for each line.
+        counted = lookup(files, counts, ["place"], nulls_match=True)
+        return counted.selectExpr("source_file", "zeroifnull(count) AS n_lines", "batch_no")
 
     def mark_done(self, names: Iterable[str]) -> None:
         """Rename pending files to ``.done``."""

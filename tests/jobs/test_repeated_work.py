@@ -1,14 +1,17 @@
 """Jobs share what several of their steps need, and odd rows come out as they do without sharing."""
 
 import re
+from pathlib import Path
 
 from hearthline.jobs.report import build_report, read_report
-from hearthline.plans import flow, heat_map, market, valuation
+from hearthline.plans import flow, heat_map, identity, market, valuation
 from hearthline.sources.scratch import materialize
 from hearthline.sources.snapshot import DEFAULT_AS_OF
 from hearthline.sources.workspace import StoreState
-from tests.builders import table
-from tests.helpers import assert_same_rows, tuples, utc
+from hearthline.streaming.ingest import drain_drop_folder
+from tests.builders import frame, line, table
+from tests.helpers import assert_same_rows, final_plan, tuples, utc
+from tests.jobs.test_batch_jobs import drop_files
 
 
 def scans(plans: list[str], name: str) -> list[set[str]]:
@@ -66,3 +69,36 @@ def test_a_report_merges_and_joins_the_readings_once(spark, workspace, written_p
     events = market.events(store.updates, store.properties)
     assert_same_rows(read_report(workspace, "daily_net_flow"), flow.daily_net_flow(events))
     assert_same_rows(read_report(workspace, "weekly_net_flow"), flow.weekly_net_flow(events, DEFAULT_AS_OF))
+
+
+def test_assigned_ids_are_read_without_scanning_the_store_again(spark, workspace):
+    stored = [{"prop_id": 7, "address": "5 Elm"}, {"prop_id": 4, "address": "5 Elm"}, {"address": "6 Elm"}]
+    scraped = [("b", "5 Elm"), ("b", "6 Elm"), ("b", "6 Elm"), ("a", None)]
+    columns = "source_file string, address string, mls_no bigint, unit string"
+    listings = frame(spark, columns, [(*row, None, None) for row in scraped])
+    from_nothing = identity.assign_property_ids(listings, workspace.properties.read())
+    assert tuples(from_nothing, "address", "prop_id") == [("5 Elm", 2), ("6 Elm", 3), (None, 1)]
+
+    properties = workspace.properties.replace(table(spark, "listing_properties", stored))
+    ids = identity.assign_property_ids(listings, properties)
+    assert tuples(ids, "address", "prop_id", "n_lines") == [("5 Elm", 4, 1), ("6 Elm", 9, 2), (None, 8, 1)]
+    assert final_plan(ids).count("FileScan") == 1 and "Subquery" not in final_plan(ids)
+
+
+def test_draining_numbers_only_the_lines_of_batches_with_rejects(workspace, written_plans):
+    # Made-up runs. The second has a blank, a repeated and a deliberately broken line.
+    clean, flawed = "listings_202009040.csv", "listings_202009041.csv"
+    drop_files(workspace, {clean: [line(), line(mls=None)], flawed: ["", line(), "junk", "junk"]})
+    drained = drain_drop_folder(workspace, max_files=1)
+    assert tuples(drained, "source_file", "n_lines", "n_updates_added") == [(clean, 2, 1), (flawed, 4, 0)]
+    assert tuples(workspace.rejected_lines.read(), "source_file", "line_id") == [(flawed, 1), (flawed, 3), (flawed, 4)]
+    assert sum("last_slot" in plan for plan in written_plans) == 1
+
+
+def test_an_inventory_matches_each_path_once_and_adds_up_the_parts_of_a_run(workspace):
+    Path(workspace.drop_folder.location.path, "listings_202009040.csv").mkdir(parents=True)
+    parts = {"listings_202009040.csv/part-0": ["a", ""], "listings_202009040.csv/part-1": ["a"]}
+    drop_files(workspace, parts | {"listings_202009041.csv": [], "a+b c.txt": ["a", "a"]})
+    files = workspace.drop_folder.inventory().select("source_file", "n_lines")
+    assert tuples(files) == [("a+b c.txt", 2), ("listings_202009040.csv", 3), ("listings_202009041.csv", 0)]
+    assert "regexp_extract" not in final_plan(files).rpartition("partial_count")[2]
