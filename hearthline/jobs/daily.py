@@ -29,15 +29,24 @@ def run_daily(spark: SparkSession, folder: object, as_of: datetime) -> DataFrame
         retries = extract.retry_extracted(workspace, run, as_of.date())
         if workspace.drop_folder.names_in(PENDING):
             load.load_drop_folder(workspace)
-    report.build_report(workspace, as_of)
+    header = report.build_report(workspace, as_of)
 
     outcome = F.col("outcome")
     fetches = extract.fetches_of_run(workspace, run)
-    measures = {
-        "pages_scraped": fetches.where(outcome == SCRAPED),
-        "pages_failed": fetches.where(outcome == FAILED),
-        "urls_recovered": retries.where(outcome == RECOVERED),
-        **{table.name: table.read() for table in workspace.store_tables},
+    # The report has just counted the properties and the readings of the loaded store.
+    (scraped, failed), recovered, reported, geocodes = side_by_side(
+        spark,
+        fetches.agg(F.count_if(outcome == SCRAPED), F.count_if(outcome == FAILED)).first,
+        retries.where(outcome == RECOVERED).count,
+        header.first,
+        workspace.geocodes.read().count,
+    )
+    counts = {
+        "pages_scraped": scraped,
+        "pages_failed": failed,
+        "urls_recovered": recovered,
+        workspace.properties.name: reported.n_properties,
+        workspace.updates.name: reported.n_updates,
+        workspace.geocodes.name: geocodes,
     }
-    counts = side_by_side(spark, *(rows.count for rows in measures.values()))
-    return literal_rows(spark, zip(measures, counts, strict=True), struct(measure=TEXT, n=LONG))
+    return literal_rows(spark, counts.items(), struct(measure=TEXT, n=LONG))
